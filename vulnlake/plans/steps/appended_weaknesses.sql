@@ -1,0 +1,2 @@
+-- uses: accepted_children
+SELECT _parent_id, doc ->> 'cwe_id' AS cwe_id FROM accepted_children WHERE folder = 'advisories_cwes'

@@ -1,0 +1,6 @@
+-- uses: accepted_children
+SELECT _parent_id, doc ->> 'package__ecosystem' AS package__ecosystem, doc ->> 'package__name' AS package__name,
+       doc ->> 'first_patched_version' AS first_patched_version,
+       doc ->> 'vulnerable_version_range' AS vulnerable_version_range
+FROM accepted_children
+WHERE folder = 'advisories_vulnerabilities'
