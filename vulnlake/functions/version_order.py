@@ -19,13 +19,17 @@ _END = "6"
 _NUMBER = "9"
 _WORD_RANKS = {
     "pypi": "dev=0 a=1 alpha=1 b=2 beta=2 c=4 rc=4 pre=4 preview=4 post=7 rev=7 r=7",
-    "maven": "a=1 alpha=1 b=2 beta=2 m=3 milestone=3 rc=4 cr=4 snapshot=5 ga= final= release= sp=7 *=8",
+    "maven": "a=1 alpha=1 b=2 beta=2 m=3 milestone=3 rc=4 cr=4 snapshot=5 "
+    "ga= final= release= sp=7 *=8",
     "rubygems": "*=1",
     "packagist": "dev=0 a=1 alpha=1 b=2 beta=2 rc=4 stable= p=7 pl=7 patch=7",
 }
 
 # Epoch, release, suffix; build metadata after a plus is ignored, and a commit hash is no version.
-_VERSION = r"^(?!\p{XDigit}{40}\z)[vV]?(?:(\d{1,18})!)?(\d{1,18}(?:\.\d{1,18})*+)(?!\d)([\w.-]*)(?:\+[\w.-]+)?\z"
+_VERSION = (
+    r"^(?!\p{XDigit}{40}\z)[vV]?(?:(\d{1,18})!)?(\d{1,18}(?:\.\d{1,18})*+)(?!\d)"
+    r"([\w.-]*)(?:\+[\w.-]+)?\z"
+)
 _DIGITS = 19
 
 
@@ -49,7 +53,8 @@ def is_bare_release(version: Column) -> Column:
 
 def series_floor(version: Column, numbers: Column) -> Column:
     """The bound just below the release ``numbers`` and its pre-releases, in ``version``'s epoch."""
-    text = F.concat(F.lit("0"), _part(version, 1), F.lit("."), F.array_join(numbers.cast("array<string>"), "."))
+    release = F.array_join(numbers.cast("array<string>"), ".")
+    text = F.concat(F.lit("0"), _part(version, 1), F.lit("."), release)
     return F.concat(_padded(F.regexp_replace(text, r"(?:\.0)++\z", "")), F.lit(" "))
 
 
@@ -72,7 +77,7 @@ def _ranked_words(ecosystem: Column, suffix: Column) -> Column:
     tables = F.create_map(*(F.lit(text) for pair in _WORD_RANKS.items() for text in pair))
     ranks = F.str_to_map(F.try_element_at(tables, ecosystem), F.lit(" "), F.lit("="))
     spelled_out = (
-        F.when(ecosystem == "pypi", F.regexp_replace(suffix, r"^-(?=\d)", "post"))
+        F.when(ecosystem == "pypi", F.regexp_replace(suffix, r"(?<!\D)-(?=\d)", "post"))
         .when(ecosystem == "rubygems", F.replace(suffix, F.lit("-"), F.lit(".pre.")))
         .otherwise(suffix)
     )
@@ -95,7 +100,8 @@ def _semantic_prerelease(suffix: Column) -> Column:
 
     def ranked(identifier: Column) -> Column:
         number = F.concat(F.lit("0"), _padded(identifier))
-        return F.when(identifier.rlike(r"^\d+\z"), number).otherwise(F.concat(F.lit("1"), identifier))
+        word = F.concat(F.lit("1"), identifier)
+        return F.when(identifier.rlike(r"^\d+\z"), number).otherwise(word)
 
     identifiers = F.split(F.regexp_replace(suffix, "^[-.]", ""), r"\.")
     return F.when(suffix == "", _END).otherwise(F.array_join(F.transform(identifiers, ranked), "!"))

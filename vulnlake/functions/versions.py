@@ -46,16 +46,20 @@ def version_range(text: Column) -> Column:
     """The interval of comma-separated comparisons like ``>= 1.2, < 2``; null if unreadable."""
     squeezed = _squeezed(text)
 
-    def narrow(interval: Column, comparison: Column) -> Column:
+    def parsed(comparison: Column) -> Column:
         sign = F.regexp_extract(comparison, "^[<>=]+", 0)
-        at = _point(_numbers_after("[<>=]+", comparison))
-        above = just_above(at)
+        at = _point(_numbers(F.ltrim(comparison, F.lit("<>="))))
+        return F.struct(sign.alias("sign"), at.alias("at"))
+
+    def narrow(interval: Column, comparison: Column) -> Column:
+        sign, at, above = comparison.sign, comparison.at, just_above(comparison.at)
         low = F.when(sign.isin(">=", "="), at).when(sign == ">", above)
         high = F.when(sign.isin("<=", "="), above).when(sign == "<", at)
         return _interval(F.greatest(interval.low, low), F.least(interval.high, high))
 
     readable = squeezed.rlike(rf"^{_COMPARISON}(?:,{_COMPARISON})*+\z")
-    return F.when(readable, F.aggregate(F.split(squeezed, ","), _every_version(), narrow))
+    comparisons = F.transform(F.split(squeezed, ","), parsed)
+    return F.when(readable, F.aggregate(comparisons, _every_version(), narrow))
 
 
 def allowed_versions(requirement: Column) -> Column:
@@ -121,8 +125,8 @@ def _numbers(version: Column) -> Column:
 
 
 def _numbers_after(prefix: str, text: Column) -> Column:
-    version = F.regexp_extract(text, rf"^{prefix}({_PLAIN})\z", 1)
-    return _numbers(F.nullif(version, F.lit("")))
+    version = F.substr(text, F.lit(len(prefix) + 1))
+    return F.when(text.rlike(rf"^{prefix}{_PLAIN}\z"), _numbers(version))
 
 
 def _point(numbers: Column) -> Column:

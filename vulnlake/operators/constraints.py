@@ -19,6 +19,7 @@ from vulnlake.functions.version_order import (
     series_floor,
     version_key,
 )
+from vulnlake.operators.evaluation import computed_once
 
 # Where a requirement like "4" or "1.2" stands for the whole series, not for 4.0.0 or 1.2.0.
 _FLOATING_ECOSYSTEMS = ("npm", "githubactions")
@@ -58,9 +59,10 @@ def constraint_intervals(constraints: DataFrame) -> DataFrame:
     text = F.col("text")
     for pattern, replacement in _NOTATIONS:
         text = F.regexp_replace(text, pattern, replacement)
+    each_alternative = F.posexplode(F.split(text, r"\|\|?")).alias("number", "alternative")
     words = F.regexp_extract_all("alternative", F.lit(r"[^,\s]+"), 0)
     clauses = (
-        constraints.select(*key, F.posexplode(F.split(text, r"\|\|?")).alias("number", "alternative"))
+        constraints.select(*key, each_alternative)
         .withColumn("clause", F.explode_outer(words))
         .fillna({"clause": "*"})
     )
@@ -122,32 +124,28 @@ def _with_bounds(clauses: DataFrame) -> DataFrame:
     fixed = F.col("fixed")
     next_series = F.array_append(F.slice(numbers, 1, fixed - 1), F.element_at(numbers, fixed) + 1)
     lowest, highest = F.lit(LOWEST_KEY), F.lit(HIGHEST_KEY)
+    # Advisories write ">= 0" for every version, pre-releases of 0.0.0 included.
+    allows_all = F.col("clause").rlike(r"^(?:>=0\z|(?:>?=|==)?[*xX](?:\.[*xX])*+\z)")
     bounds = (
-        F.when(operand.rlike("^" + _WILDCARDS) & sign.isin("", "=", "==", ">="), _interval(lowest, highest))
+        F.when(allows_all, _interval(lowest, highest))
         .when(sign.isin("", "=", "==", "===", "!=", "^", "~", "~>", "~="), _interval(at, after))
         .when(sign == ">=", _interval(at, highest))
         .when(sign == ">", _interval(after, highest))
         .when(sign == "<=", _interval(lowest, after))
         .when(sign == "<", _interval(lowest, at))
     )
-    # A generator hands on the parsed parts once; projections would be inlined into every use.
-    parts = F.struct(
-        release_numbers(version).alias("numbers"), version_key(ecosystem, version).alias("at")
+    split = clauses.withColumns(
+        {
+            "sign": F.regexp_extract("clause", "^[<>=!~^]*", 0),
+            "version": F.regexp_replace(operand, _WILDCARDS, ""),
+        }
     )
-    return (
-        clauses.withColumns(
-            {
-                "sign": F.regexp_extract("clause", "^[<>=!~^]*", 0),
-                "version": F.regexp_replace(operand, _WILDCARDS, ""),
-            }
-        )
-        .select("*", F.inline(F.array(parts)))
-        .withColumn("fixed", F.when(at.isNotNull(), fixed_numbers.cast("int")))
-        .withColumn(
-            "after", F.when(fixed.isNull(), key_above(at)).otherwise(series_floor(version, next_series))
-        )
-        .withColumn("bounds", F.explode(F.array(bounds)))
+    parsed = computed_once(
+        split, numbers=release_numbers(version), at=version_key(ecosystem, version)
     )
+    end = F.when(fixed.isNull(), key_above(at)).otherwise(series_floor(version, next_series))
+    spans = parsed.withColumn("fixed", F.when(at.isNotNull(), fixed_numbers.cast("int")))
+    return computed_once(spans.withColumn("after", end), bounds=bounds)
 
 
 def _interval(low: Column, high: Column) -> Column:

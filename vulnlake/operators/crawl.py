@@ -118,11 +118,13 @@ def dependency_edges(entries: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def build_dependency_graph(visited: DataFrame) -> DependencyGraph:
-    """The vertices and edges of :func:`visited_snapshots`, each row with its ``request_id``."""
+def build_dependency_graph(
+    visited: DataFrame, keep: Sequence[str] = ("request_id",)
+) -> DependencyGraph:
+    """The vertices and edges of :func:`visited_snapshots`, each led by the columns ``keep``."""
     return DependencyGraph(
-        components=union_components(visited, ["request_id"]),
-        dependency_relations=dependency_edges(explode_dependencies(visited), ["request_id"]),
+        components=union_components(visited, keep),
+        dependency_relations=dependency_edges(explode_dependencies(visited), keep),
     )
 
 

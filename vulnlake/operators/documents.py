@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vulnlake.operators.evaluation import computed_once
+
 _OPENINGS = {"object": r"^\s*\{", "array": r"^\s*\["}
 _END_MARK = "end of the parsed document"
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
@@ -15,8 +17,7 @@ def with_document(rows: DataFrame, text: Column, kind: str) -> DataFrame:
     """Add ``document``: ``text`` as a variant if it is one complete JSON ``kind``, else null.
 
     Spark's parsers stop after the first value and overlook whatever follows it. The text is
-    therefore parsed as the head of a list whose next element must be a mark. Going through a
-    generator keeps the optimizer from repeating the parse in every filter on the result.
+    therefore parsed as the head of a list whose next element must be a mark.
 
     Args:
         rows: A batch or a stream.
@@ -27,14 +28,14 @@ def with_document(rows: DataFrame, text: Column, kind: str) -> DataFrame:
     parsed = F.try_parse_json(F.when(text.rlike(_OPENINGS[kind]), marked))
     complete = F.try_variant_get("_parsed", "$[1]", "string") == _END_MARK
     return (
-        rows.withColumn("_parsed", F.explode(F.array(parsed)))
+        computed_once(rows, _parsed=parsed)
         .withColumn("document", F.when(complete, F.try_variant_get("_parsed", "$[0]", "variant")))
         .drop("_parsed")
     )
 
 
 def read_as(document: Column, schema: T.DataType) -> Column:
-    """A document under a declared schema: unknown fields go, absent and unreadable ones are null."""
+    """A document under a schema: unknown fields go, absent and unreadable ones are null."""
     return F.try_variant_get(document, "$", schema.simpleString())
 
 

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vulnlake.functions.times import try_parse_timestamp
@@ -18,7 +18,7 @@ from vulnlake.operators.documents import fingerprint, read_as, with_document
 from vulnlake.operators.joins import skew_join
 from vulnlake.operators.nested import assign_row_lineage, unnest_child_tables
 from vulnlake.operators.responses import successful_body
-from vulnlake.schemas import ADVISORY_RECORD
+from vulnlake.schemas import ADVISORY_RECORD, record
 from vulnlake.session import materialize
 
 INITIAL_CURSOR = datetime(2026, 1, 1, tzinfo=UTC)
@@ -76,36 +76,29 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     return with_document(pages, successful_body(), "array")
 
 
-def page_records(parsed_pages: DataFrame, *, keep_pages: bool = False) -> DataFrame:
-    """One row per record of the readable pages.
+def page_records(
+    parsed_pages: DataFrame, fields: Sequence[str] = tuple(ADVISORY_RECORD.names)
+) -> DataFrame:
+    """One row per record of the readable pages, beside the columns of its page.
 
-    Returns :data:`ORIGIN`, the declared fields, ``updated`` (``updated_at`` as a timestamp) and
-    a ``fingerprint`` of all fields, declared or not. With ``keep_pages`` a page without records
-    leaves one row with a null ``position``, and ``is_bad_page`` tells if it was unreadable.
+    Adds ``position``, the declared ``fields``, ``updated`` (``updated_at`` as a timestamp) and the
+    whole record as the variant ``element``.
     """
-    explode = F.posexplode_outer if keep_pages else F.posexplode
-    elements = F.try_variant_get("document", "$", "array<variant>")
+    element = F.col("element")
+    typed = read_as(element, record(**{name: ADVISORY_RECORD[name].dataType for name in fields}))
     return (
-        parsed_pages.withColumn("is_bad_page", F.col("document").isNull())
-        .select("*", explode(elements).alias("position", "element"))
-        .withColumn("record", read_as(F.col("element"), ADVISORY_RECORD))
-        .select(
-            *ORIGIN,
-            "is_bad_page",
-            "record.*",
-            try_parse_timestamp(F.col("record.updated_at")).alias("updated"),
-            fingerprint(F.col("element")).alias("fingerprint"),
-        )
+        parsed_pages.select("*", F.posexplode(_elements()).alias("position", "element"))
+        .withColumns({"updated": _updated(element), **{name: typed[name] for name in fields}})
+        .drop("body", "document")
     )
 
 
-def track_cursor(records: DataFrame, start: datetime) -> DataFrame:
+def track_cursor(parsed_pages: DataFrame, start: datetime) -> DataFrame:
     """One row per run with the cursor around it. A run with any bad page leaves the cursor."""
-    opens_page = F.zeroifnull("position") == 0
-    runs = records.groupBy("run_at").agg(
-        F.count_if(opens_page).alias("pages"),
-        F.count_if("is_bad_page").alias("bad_pages"),
-        F.max("updated").alias("newest"),
+    runs = parsed_pages.groupBy("run_at").agg(
+        F.count("*").alias("pages"),
+        F.count_if(F.col("document").isNull()).alias("bad_pages"),
+        F.max(F.array_max(F.transform(_elements(), _updated))).alias("newest"),
     )
     newest = F.max(F.when(F.col("bad_pages") == 0, F.col("newest")))
     # One row per run: twelve a day, however large the feed is.
@@ -121,46 +114,49 @@ def track_cursor(records: DataFrame, start: datetime) -> DataFrame:
 
 
 def dedup_cursor_boundary(records: DataFrame, boundary: DataFrame | None) -> DataFrame:
-    """Of the records at exactly their run's ``cursor_before``, mark those loaded by an earlier run.
+    """Change the ``outcome`` of records that an earlier run has loaded to ``already_seen``.
 
-    No other record can be a repeat, and only a record at its own run's ``cursor_after`` can be
-    repeated, so the comparison never touches the bulk of the feed. Repeats within a run stay.
+    Repeats within a run stay. Only records with a ``fingerprint`` are compared.
     """
-    seen = records.where(F.col("updated") == F.col("cursor_after")).select("fingerprint", "run_at")
+    seen = records.where(F.col("fingerprint").isNotNull()).select("fingerprint", "run_at")
     if boundary is not None:
         seen = seen.unionByName(boundary, allowMissingColumns=True)
     first_seen = seen.groupBy("fingerprint").agg(
         F.min("run_at").alias("first_run"), F.bool_or(F.col("run_at").isNull()).alias("was_saved")
     )
     repeated = F.col("was_saved") | (F.col("first_run") < F.col("run_at"))
-    at_cursor = records.where(F.col("updated") == F.col("cursor_before"))
     return (
-        skew_join(at_cursor, first_seen, "fingerprint", "left")
-        .withColumn("outcome", F.when(repeated, "already_seen").otherwise("loaded"))
+        skew_join(records, materialize(first_seen), "fingerprint", "left")
+        .withColumn("outcome", F.when(repeated, "already_seen").otherwise(F.col("outcome")))
         .drop("first_run", "was_saved")
     )
 
 
 def incremental_load(
-    pages: DataFrame, cursor: Cursor = Cursor(), fields: Sequence[str] = ADVISORY_RECORD.names
+    pages: DataFrame,
+    cursor: Cursor = Cursor(),
+    fields: Sequence[str] = tuple(ADVISORY_RECORD.names),
 ) -> FeedLoad:
     """Decide for every record of every run whether it is loaded, starting from ``cursor``.
 
-    The pages are parsed once; only the record ``fields`` that the caller needs are kept.
+    Only a record at exactly a cursor can repeat another or be repeated, so only those get a
+    fingerprint. Of the declared fields, just ``fields`` are kept.
     """
-    parsed = materialize(
-        page_records(parse_pages(pages), keep_pages=True).select(
-            *ORIGIN, *fields, "updated", "fingerprint", "is_bad_page"
-        )
-    )
-    runs = materialize(track_cursor(parsed, cursor.time))
-    successful = runs.where(F.col("bad_pages") == 0).drop("pages", "bad_pages")
-    records = skew_join(parsed.where(F.col("position").isNotNull()), successful, "run_at")
+    runs = materialize(track_cursor(parse_pages(pages), cursor.time))
+    successful = skew_join(pages, runs.where(F.col("bad_pages") == 0), "run_at")
 
     updated, before = F.col("updated"), F.col("cursor_before")
     outcome = F.when(updated.isNull(), "undated").when(updated < before, "late").otherwise("loaded")
-    off_cursor = records.where(~updated.eqNullSafe(before)).withColumn("outcome", outcome)
-    return FeedLoad(runs, off_cursor.unionByName(dedup_cursor_boundary(records, cursor.boundary)))
+    at_cursor = updated.isin(before, F.col("cursor_after"))
+    records = page_records(parse_pages(successful), fields).select(
+        *ORIGIN,
+        *fields,
+        updated,
+        before,
+        outcome.alias("outcome"),
+        F.when(at_cursor, fingerprint(F.col("element"))).alias("fingerprint"),
+    )
+    return FeedLoad(runs, dedup_cursor_boundary(materialize(records), cursor.boundary))
 
 
 def advisory_tables(records: DataFrame, inherit: Sequence[str] = ()) -> dict[str, DataFrame]:
@@ -169,11 +165,17 @@ def advisory_tables(records: DataFrame, inherit: Sequence[str] = ()) -> dict[str
     return unnest_child_tables(identified, "advisories", inherit)
 
 
-def with_child_counts(
-    advisories: DataFrame, children: dict[str, DataFrame]
-) -> DataFrame:
-    """Add, under each name in ``children``, how many of that table's rows point to the revision."""
+def with_child_counts(advisories: DataFrame, children: dict[str, DataFrame]) -> DataFrame:
+    """Add, under each name in ``children``, how many of that table's rows point to a revision."""
     for name, rows in children.items():
         counts = rows.groupBy(F.col("_parent_id").alias("_row_id")).agg(F.count("*").alias(name))
         advisories = skew_join(advisories, counts, "_row_id", "left")
     return advisories.fillna(0, list(children))
+
+
+def _elements() -> Column:
+    return F.try_variant_get("document", "$", "array<variant>")
+
+
+def _updated(element: Column) -> Column:
+    return try_parse_timestamp(F.try_variant_get(element, "$.updated_at", "string"))

@@ -3,7 +3,8 @@
 A *match* ties a package to one affected-package entry of an advisory revision, and a *finding*
 is an edge together with a match of its package. Names decide; versions are not compared, so a
 finding means "this package has an advisory". Matches are worked out first, among distinct
-packages, so that the edges, by far the largest input, pass through a single join.
+packages, and written out. The edges, by far the largest input, then pass through a single join,
+and as Spark knows the true size of the matches, they are not shuffled at all if that is small.
 """
 
 from __future__ import annotations
@@ -20,6 +21,18 @@ from vulnlake.functions.times import date_key, to_milliseconds, utc_day
 from vulnlake.operators.dimensions import distinct_packages, project_advisories
 from vulnlake.operators.history import current_edges
 from vulnlake.operators.joins import skew_join
+from vulnlake.session import materialize
+
+# What a finding takes from its match.
+_FINDING_COLUMNS = (
+    "dependency_id",
+    "internal_id",
+    "advisory_id",
+    "severity_label",
+    "severity_score",
+    "is_vulnerable",
+    "has_patch",
+)
 
 
 def match_affected_packages(
@@ -56,15 +69,22 @@ def package_matches(
     components: DataFrame,
     vulnerabilities: DataFrame,
     advisories: DataFrame,
+    keep: Sequence[str] = (),
     aliases: Mapping[str, str] = FEED_ALIASES,
 ) -> DataFrame:
-    """The matches of each ``dependency_id`` with the given silver revisions, repeats included."""
+    """The matches of each package with the given silver revisions, repeats included.
+
+    They have the columns of the package, of the entry, those that a finding needs, and the
+    columns ``keep`` of the revision.
+    """
     matches = match_affected_packages(distinct_packages(components), vulnerabilities, aliases)
-    return exposure_flags(join_advisory_details(matches, project_advisories(advisories)))
+    detailed = exposure_flags(join_advisory_details(matches, project_advisories(advisories)))
+    further = [name for name in matches.columns if name not in _FINDING_COLUMNS]
+    return materialize(detailed.select(*_FINDING_COLUMNS, *further, *keep))
 
 
 def fact_edges(relations: DataFrame) -> DataFrame:
-    """The edges whose ``parent_id`` is a UUID, with ``repo_id``, its lower case, and ``scanned_on``."""
+    """The edges whose ``parent_id`` is a UUID, with its lower case as ``repo_id`` and their day."""
     return relations.where(is_uuid(F.col("parent_id"))).select(
         "parent_id",
         F.lower("parent_id").alias("repo_id"),
@@ -99,14 +119,18 @@ def fact_from_dimensions(
     dim_dependency: DataFrame,
     vulnerabilities: DataFrame,
     dim_advisory: DataFrame,
-    extra: Sequence[Column] = (),
+    keep: Sequence[str] = (),
     aliases: Mapping[str, str] = FEED_ALIASES,
 ) -> DataFrame:
-    """The same fact from built dimensions, which saves a scan of components and a hash per row."""
+    """The same fact from built dimensions, which saves a scan of components and a hash per row.
+
+    The columns ``keep`` of ``dim_advisory`` follow those of the fact.
+    """
     matches = match_affected_packages(dim_dependency, vulnerabilities, aliases)
     matches = exposure_flags(join_advisory_details(matches, dim_advisory))
+    matches = materialize(matches.select(*_FINDING_COLUMNS, "version", "unique_id", *keep))
     findings = join_dependency_versions(fact_edges(relations), matches)
-    return findings.select(*_fact_columns(F.col("unique_id")), *extra)
+    return findings.select(*_fact_columns(F.col("unique_id")), *keep)
 
 
 def advisories_by_package(live_matches: DataFrame) -> DataFrame:
@@ -138,7 +162,9 @@ def finding_totals(
     need each other, so each gets rows of its own: those with a ``repo_id`` carry the measures,
     and those with an ``advisory_id`` only witness that advisory.
     """
-    usage = edges.groupBy("dependency_id", "repo_id", *edge_columns).agg(F.count("*").alias("edges"))
+    usage = edges.groupBy("dependency_id", "repo_id", *edge_columns).agg(
+        F.count("*").alias("edges")
+    )
     weights = matches.groupBy("dependency_id", *match_columns).agg(
         F.count("*").alias("matches"),
         F.sum("has_patch").alias("patched"),

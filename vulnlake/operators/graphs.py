@@ -92,7 +92,8 @@ def propagate(
     is_news = F.struct(*combined) != F.struct(*known)
 
     def send(senders: DataFrame, routes: DataFrame) -> DataFrame:
-        return skew_join(routes, senders, "id").select("dst", "hops", *carried).toDF("id", "hops", *names)
+        sent = skew_join(routes, senders, "id").select("dst", "hops", *carried)
+        return sent.toDF("id", "hops", *names)
 
     state, senders = values, values.dropna(how="all", subset=names)
     for routes in _routes_by_pass(values.select("id"), links):
@@ -149,7 +150,8 @@ def weak_components(graph: Graph) -> DataFrame:
         )
         pairs = materialize(
             to_least_neighbour(downward, downward)
-            .select(F.explode(F.array("center", "other")).alias("high"), F.col("least").alias("low"))
+            .select(F.explode(F.array("center", "other")), "least")
+            .toDF("high", "low")
             .where(F.col("high") != F.col("low"))
             .distinct()
         )
@@ -202,7 +204,7 @@ def component_links(links: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def longest_chains(vertices: DataFrame, links: DataFrame) -> DataFrame:
-    """For each ``id`` of an acyclic graph, the ``length`` of the longest chain that starts there."""
+    """For each ``id`` of an acyclic graph, the ``length`` of the longest chain from it."""
     lengths = vertices.select("id", F.lit(0).alias("length"))
     return propagate(lengths, reverse(links), F.max, count_hops=True)
 
@@ -260,6 +262,8 @@ def pagerank(graph: Graph, damping: float, iterations: int) -> DataFrame:
     for steps_of_pass in itertools.batched(range(1, iterations + 1), _STEPS_PER_PASS):
         fresh = []
         for steps in steps_of_pass:
+            # The next join would push this filter into its own copy of the step. Stating it
+            # here keeps both copies equal, so that they share one shuffle.
             walk = (
                 skew_join(routes, walk, "id")
                 .where(F.col("dst").isNotNull())

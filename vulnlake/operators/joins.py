@@ -39,5 +39,7 @@ def skew_join(
     if null_safe:
         # Structs compare their null fields as equal.
         route = F.struct(route.alias("hash"), *null_safe)
-    lookup = other.withColumn(_ROUTE, route).drop(*null_safe)
-    return rows.withColumn(_ROUTE, route).join(lookup, [*keys, _ROUTE], how).drop(_ROUTE)
+    rows, other = rows.withColumn(_ROUTE, route), other.withColumn(_ROUTE, route)
+    if null_safe:
+        other = other.drop(*null_safe)
+    return rows.join(other, [*keys, _ROUTE], how).drop(_ROUTE)

@@ -56,7 +56,8 @@ def regress(examples: DataFrame, *, fallback: float, min_share: float) -> DataFr
 
     vectorizer = _vectorizer(vocabulary)
     # The lasso's penalty shrinks with the square root of the sample, as chance correlations do.
-    lasso = LinearRegression(labelCol="target", elasticNetParam=1.0, regParam=0.3 * spread / size**0.5)
+    penalty = 0.3 * spread / size**0.5
+    lasso = LinearRegression(labelCol="target", elasticNetParam=1.0, regParam=penalty)
     return lasso.fit(vectorizer.transform(training)).transform(vectorizer.transform(examples))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from vulnlake.functions.identity import canonical_uuid
 from vulnlake.functions.times import try_parse_timestamp
 from vulnlake.operators.documents import read_as, with_document
+from vulnlake.operators.evaluation import computed_once
 from vulnlake.schemas import INT, SILVER, STRING, TIMESTAMP, record
 
 RequiredFields = Mapping[str, Sequence[str]]
@@ -34,11 +35,19 @@ def is_data_file() -> Column:
     return F.col("file_name").contains(".jsonl")
 
 
+def line_documents(lines: DataFrame) -> DataFrame:
+    """The lines of data files that are JSON objects, each with its parsed ``document``."""
+    parsed = with_document(lines.where(is_data_file()), F.col("line"), "object")
+    return parsed.where(F.col("document").isNotNull())
+
+
 def check_lines(
     lines: DataFrame, table: str, required: RequiredFields = REQUIRED_FIELDS
 ) -> DataFrame:
     """The lines meant for ``table``, with its typed columns and a ``problem``, null if accepted.
 
+    Only rejected lines keep their text.
+
     Args:
         lines: A batch or stream with ``folder``, ``file_name`` and ``line``; other columns stay.
         table: The name of a silver table.
@@ -52,12 +61,13 @@ def check_lines(
         problem = problem.when(F.col(name).isNull(), f"{name} is missing or unreadable")
 
     meant = lines.where((F.col("folder") == table) & is_data_file())
-    typed = F.struct(*(_typed(field, F.col("raw")[field.name]) for field in schema))
+    parsed = with_document(meant, F.col("line"), "object")
+    raw = parsed.withColumn("raw", read_as(F.col("document"), raw_schema))
+    typed = {field.name: _typed(field, F.col("raw")[field.name]) for field in schema}
     return (
-        with_document(meant, F.col("line"), "object")
-        .withColumn("raw", read_as(F.col("document"), raw_schema))
-        .select("*", F.inline(F.array(typed)))
+        computed_once(raw, **typed)
         .select(*lines.columns, *schema.names, problem.alias("problem"))
+        .withColumn("line", F.when(F.col("problem").isNotNull(), F.col("line")))
     )
 
 
@@ -73,10 +83,8 @@ def rejected(checked: DataFrame) -> DataFrame:
 
 def _typed(field: T.StructField, raw: Column) -> Column:
     if field.dataType == TIMESTAMP:
-        value = try_parse_timestamp(raw)
-    elif field.dataType == INT:
+        return try_parse_timestamp(raw)
+    if field.dataType == INT:
         # A cast alone would also take "2", 2.5 and true.
-        value = F.when(F.schema_of_variant(raw) == "BIGINT", raw.try_cast("int"))
-    else:
-        value = canonical_uuid(raw) if field.name == "id" else raw
-    return value.alias(field.name)
+        return F.when(F.schema_of_variant(raw) == "BIGINT", raw.try_cast("int"))
+    return canonical_uuid(raw) if field.name == "id" else raw

@@ -79,7 +79,8 @@ def explode_dependencies(
     ``version``, ``has_dependencies``, and the package's ``source`` repository and ``github_url``.
     """
     plain = [name for name in snapshots.columns if name not in ("data", "errors")]
-    manifests = snapshots.select(*plain, F.posexplode(MANIFESTS).alias("manifest_no", "file")).select(
+    files = snapshots.select(*plain, F.posexplode(MANIFESTS).alias("manifest_no", "file"))
+    manifests = files.select(
         *plain,
         "manifest_no",
         F.col("file.filename").alias("manifest"),

@@ -1,21 +1,46 @@
 """Order-dependent operations that never sort a whole group in one task.
 
 A window function gathers each group on one executor, which fails when one package or advisory
-holds a third of a table. These operators work on slices of a group and then on slice summaries.
+holds a third of a table. Here a distributed sort cuts the rows into even ranges instead, and a
+second window over one summary per range supplies what lies beyond a range's ends.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vulnlake.functions.times import utc_hour
 from vulnlake.operators.joins import skew_join
 from vulnlake.session import materialize
 
 
+class Running(NamedTuple):
+    """An aggregate of ``value`` over all rows before each row, or all rows after it."""
+
+    value: Column
+    aggregate: Callable[[Column], Column]
+    merge: Callable[[Column, Column], Column]
+    after: bool = False
+
+
+def running_total(value: Column, *, after: bool = False) -> Running:
+    """The sum of the values before or after a row; 0 if there are none."""
+    return Running(value, F.sum, lambda near, far: F.zeroifnull(near) + F.zeroifnull(far), after)
+
+
+def greatest_before(value: Column) -> Running:
+    """The greatest value before a row. A struct led by the sort key gives the previous row."""
+    return Running(value, F.max, F.greatest)
+
+
+def least_after(value: Column) -> Running:
+    """The least value after a row. A struct led by the sort key gives the next row."""
+    return Running(value, F.min, F.least, after=True)
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that is greatest in the ``order`` columns, nulls counting as least."""
     rest = [name for name in rows.columns if name not in keys]
@@ -23,135 +48,77 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return rows.groupBy(*keys).agg(latest.alias("_latest")).select(*keys, "_latest.*")
 
 
-def numbered(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Add an ``id`` that ascends in a total ``order``; writing the rows fixes the numbers.
+def numbered(rows: DataFrame, order: Sequence[Column | str], name: str = "id") -> DataFrame:
+    """Add a number that ascends in ``order``; writing the rows fixes the numbers.
 
-    IDs are consecutive within each ``id_range`` of the distributed sort and jump between them.
+    They have gaps between the ranges of the sort, which ``<name>_range`` tells apart.
     """
-    numbers = {"id": F.monotonically_increasing_id(), "id_range": F.spark_partition_id()}
+    numbers = {name: F.monotonically_increasing_id(), f"{name}_range": F.spark_partition_id()}
     return materialize(rows.orderBy(*order).withColumns(numbers))
 
 
-def with_position(rows: DataFrame, key: str, order: Sequence[Column | str]) -> DataFrame:
-    """Add each row's ``position`` from 1 among the rows of its key, in a total ``order``."""
-    ordered = numbered(rows, [key, *order])
-    rows_before = F.sum("size").over(Window.partitionBy(key).orderBy("id_range")) - F.col("size")
-    offsets = (
-        ordered.groupBy(key, "id_range")
-        .agg(F.count("*").alias("size"), F.min("id").alias("first"))
-        .select(key, "id_range", (rows_before - F.col("first") + 1).alias("offset"))
-    )
-    return skew_join(ordered, offsets, [key, "id_range"]).select(
-        *rows.columns, (F.col("id") + F.col("offset")).alias("position")
-    )
-
-
-def with_neighbours(
-    rows: DataFrame, key: str, time: str, carry: Sequence[str] = ()
+def with_running(
+    rows: DataFrame, key: str, order: Sequence[Column | str], **columns: Running
 ) -> DataFrame:
-    """Place each row in the timeline of its key. Rows must be distinct in ``key`` and ``time``.
+    """Add running aggregates over the rows of each non-null ``key``, taken in ``order``."""
+    ordered = numbered(rows, [key, *order], "_place")
+    stretch = [key, "_place_range"]
 
-    Adds ``position`` (from 1), ``previous`` (a struct of the time and ``carry`` columns of the
-    row before) and ``next_time``. Each hour of a key is sorted apart, and a second window over
-    one summary per hour supplies what lies beyond the hour's ends.
-    """
-    rows = rows.withColumn("_hour", utc_hour(F.col(time)))
-    entry = F.struct(time, *carry)
-    by_hour = Window.partitionBy(key).orderBy("_hour")
-    borders = (
-        rows.groupBy(key, "_hour")
-        .agg(F.count("*").alias("size"), F.min(time).alias("first"), F.max(entry).alias("last"))
-        .select(
-            key,
-            "_hour",
-            (F.sum("size").over(by_hour) - F.col("size")).alias("_rows_before"),
-            F.lag("last").over(by_hour).alias("_last_before"),
-            F.lead("first").over(by_hour).alias("_first_after"),
-        )
-    )
-    in_hour = Window.partitionBy(key, "_hour").orderBy(time)
-    neighbours = {
-        "position": F.col("_rows_before") + F.row_number().over(in_hour),
-        "previous": F.coalesce(F.lag(entry).over(in_hour), "_last_before"),
-        "next_time": F.coalesce(F.lead(time).over(in_hour), "_first_after"),
-    }
-    return (
-        rows.join(borders, [key, "_hour"])
-        .withColumns(neighbours)
-        .drop("_hour", "_rows_before", "_last_before", "_first_after")
-    )
+    def over(running: Running, value: Column, group: Sequence[str], position: str) -> Column:
+        window = Window.partitionBy(*group).orderBy(F.desc(position) if running.after else position)
+        return running.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
+    summaries, beyond, merged = [], [], []
+    for name, running in columns.items():
+        summaries.append(running.aggregate(running.value).alias(name))
+        beyond.append(over(running, F.col(name), [key], "_place_range").alias(name))
+        within = over(running, running.value, stretch, "_place")
+        merged.append(running.merge(within, F.col(name)).alias(name))
+    borders = ordered.groupBy(*stretch).agg(*summaries).select(*stretch, *beyond)
+    return ordered.join(borders, stretch).select(*rows.columns, *merged)
 
-def fold_before(
-    rows: DataFrame,
-    keys: Sequence[str],
-    place: str,
-    value: str,
-    combine: Callable[[str], Column] = F.sum,
-) -> DataFrame:
-    """For each key and place, combine the values at all lower places of that key.
 
-    ``place`` is an array of numbers of one length, ordered element by element. The places below
-    ``[a, b]`` are those starting below ``a`` plus those starting with ``a`` and going on below
-    ``b``, so one window per prefix suffices, and it sees only the distinct numbers that follow
-    that prefix. ``combine`` must be an aggregate that can be applied to its own results.
+def with_neighbours(rows: DataFrame, key: str, time: str, carry: Sequence[str] = ()) -> DataFrame:
+    """Place each row in the timeline of its key. Rows must be distinct in ``key`` and ``time``.
 
-    Returns:
-        ``keys``, ``place``, the combined ``value`` at it, and ``before`` (null at the lowest).
+    Adds ``position`` (from 0), ``previous`` (a struct of the time and ``carry`` columns of the
+    row before) and ``next_time``.
     """
-    places = rows.groupBy(*keys, place).agg(combine(value).alias(value))
-    steps = places.select("*", F.posexplode(place).alias("_level", "_number")).withColumn(
-        "_prefix", F.slice(place, 1, F.col("_level"))
-    )
-    step = [*keys, "_prefix", "_number"]
-    lower = (
-        Window.partitionBy(*keys, "_prefix")
-        .orderBy("_number")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    below = (
-        steps.groupBy(*step)
-        .agg(combine(value).alias(value))
-        .select(*step, combine(value).over(lower).alias("before"))
-    )
-    return (
-        skew_join(steps, below, step)
-        .groupBy(*keys, place, value)
-        .agg(combine("before").alias("before"))
+    return with_running(
+        rows,
+        key,
+        [time],
+        position=running_total(F.lit(1)),
+        previous=greatest_before(F.struct(time, *carry)),
+        next_time=least_after(F.col(time)),
     )
 
 
 def competition_rank(rows: DataFrame, counts: Sequence[str], name: str) -> DataFrame:
     """Add 1 plus the number of rows ahead, by the non-null ``counts`` columns descending."""
-    placed = rows.withColumn("_place", F.array(*(-F.col(count) for count in counts)))
-    ahead = fold_before(placed.select("_place", F.lit(1).alias("rows")), [], "_place", "rows")
-    ranks = ahead.select("_place", (F.coalesce("before", F.lit(0)) + 1).alias(name))
-    return skew_join(placed, ranks, "_place").drop("_place")
+    ties = rows.groupBy(F.lit(True).alias("_all"), *counts).agg(F.count("*").alias("_rows"))
+    order = [F.desc(count) for count in counts]
+    ranks = with_running(ties, "_all", order, _ahead=running_total(F.col("_rows")))
+    return skew_join(rows, ranks, counts).select(*rows.columns, (F.col("_ahead") + 1).alias(name))
 
 
 def weighted_quantiles(
-    rows: DataFrame,
-    key: str,
-    quantiles: Mapping[str, float],
-    *,
-    slice_width: float,
-    interpolate: bool,
+    rows: DataFrame, key: str, quantiles: Mapping[str, float], *, interpolate: bool
 ) -> DataFrame:
     """Exact quantiles per key of the column ``value``, each row counting ``weight`` times.
 
     Quantile ``q`` lies at position ``q * (total - 1)`` from 0. Between two values it is
-    interpolated, or else is the lower one. Values are ranked in slices of ``slice_width``.
+    interpolated, or else is the lower one.
 
     Returns:
         ``key``, the ``total`` weight, and one column for each name in ``quantiles``.
     """
-    place = F.array(F.floor(F.col("value") / slice_width), F.col("value"))
-    ranked = fold_before(rows.select(key, place.alias("place"), "weight"), [key], "place", "weight")
-    totals = rows.groupBy(key).agg(F.sum("weight").alias("total"))
-    first_position = F.coalesce("before", F.lit(0))
+    weight = F.col("weight")
+    histogram = rows.groupBy(key, "value").agg(F.sum(weight).alias("weight"))
+    sides = {"below": running_total(weight), "above": running_total(weight, after=True)}
 
     def value_at(position: Column) -> Column:
-        return F.max(F.when(first_position <= position, F.col("place")[1]))
+        return F.max(F.when(F.col("below") <= position, F.col("value")))
 
     def quantile(share: float) -> Column:
         position = (F.col("total") - 1) * share
@@ -161,7 +128,8 @@ def weighted_quantiles(
         return lower + (value_at(F.ceil(position)) - lower) * (position - F.floor(position))
 
     return (
-        skew_join(ranked, totals, key)
+        with_running(histogram, key, ["value"], **sides)
+        .withColumn("total", F.col("below") + weight + F.col("above"))
         .groupBy(key, "total")
         .agg(*(quantile(share).alias(name) for name, share in quantiles.items()))
     )

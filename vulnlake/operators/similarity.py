@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vulnlake.functions.identity import set_digest
+from vulnlake.operators.evaluation import spread
 from vulnlake.operators.joins import skew_join
 from vulnlake.operators.ordering import numbered
 from vulnlake.session import materialize
@@ -51,8 +52,9 @@ def frequent_pairs(members: DataFrame, min_together: int, tile_size: int = TILE_
         counts = _add_deferred(materialize(_count_in_tiles(proposing, tile_size)), deferred, wide)
 
     pairs = counts.where(F.col("together") >= min_together)
+    items = items.select("id", "item", "baskets")
     for side in "ab":
-        details = items.select("id", "item", "baskets").toDF(side, f"item_{side}", f"baskets_{side}")
+        details = items.toDF(side, f"item_{side}", f"baskets_{side}")
         pairs = skew_join(pairs, details, side).drop(side)
     return pairs
 
@@ -103,7 +105,7 @@ def similar_sets(
     for side in "ab":
         pairs = skew_join(pairs, tiles.toDF(side, f"tile_{side}"), side)
     return (
-        _spread(pairs)
+        spread(pairs)
         .withColumn("first", F.explode("tile_a"))
         .withColumn("second", F.explode("tile_b"))
         .where((F.col("a") != F.col("b")) | (F.col("first") < F.col("second")))
@@ -128,17 +130,16 @@ def one_edit_pairs(names: DataFrame, others: DataFrame, group: str) -> DataFrame
         name, cut = F.col(column), F.col("cut")
         left, right = F.left(name, F.floor(cut / 2)), F.substr(name, F.ceil(cut / 2) + 1)
         cuts = F.explode(F.sequence(F.lit(0), 2 * F.length(name)))
-        return rows.withColumn("cut", cuts).select(group, column, F.xxhash64(left, right).alias("key"))
-
-    def near_in_length(rows: DataFrame, column: str, to: DataFrame, its_column: str) -> DataFrame:
-        size = F.length(its_column)
-        sizes = to.select(group, F.explode(F.sequence(size - 1, size + 1)).alias("size")).distinct()
-        return skew_join(rows.withColumn("size", F.length(column)), sizes, [group, "size"], "left_semi")
-
-    names = names.select(group, "name")
-    others = others.select(group, F.col("name").alias("other_name"))
+        key = F.xxhash64(left, right).alias("key")
+        return rows.withColumn("cut", cuts).select(group, column, key)
+
+    # Keys cost the square of a name's length, so names of a length that no other has go first.
+    size = F.length("name")
+    sizes = others.select(group, F.explode(F.sequence(size - 1, size + 1)).alias("size")).distinct()
+    names = skew_join(names.withColumn("size", size), sizes, [group, "size"], "left_semi")
+    others = others.withColumnRenamed("name", "other_name")
     return (
-        keyed(near_in_length(names, "name", others, "other_name"), "name")
+        keyed(names, "name")
         .join(keyed(others, "other_name"), [group, "key"])
         .select(group, "name", "other_name")
         .where(F.col("name") != F.col("other_name"))
@@ -154,16 +155,11 @@ def _tiles(rows: DataFrame, group: str, member: str, size: Column, tile_size: in
     return tiles.select(group, "tile")
 
 
-def _spread(rows: DataFrame) -> DataFrame:
-    """Deal out rows that are about to multiply; by their present size they would share a task."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
-
 def _count_in_tiles(sized: DataFrame, tile_size: int) -> DataFrame:
     tiles = _tiles(sized, "basket", "id", F.col("size"), tile_size)
     tile_pairs = skew_join(tiles.toDF("basket", "left"), tiles.toDF("basket", "right"), "basket")
     return (
-        _spread(tile_pairs.groupBy("left", "right").count())
+        spread(tile_pairs.groupBy("left", "right").count())
         .withColumn("a", F.explode("left"))
         .withColumn("b", F.explode("right"))
         .where(F.col("a") < F.col("b"))

@@ -35,7 +35,7 @@ def advisory_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("ghsa_id").alias("advisory_id"),
         F.col("updated_at").alias("valid_from"),
         F.col("next_time").alias("valid_to"),
-        F.col("position").cast("int").alias("revision_no"),
+        (F.col("position") + 1).cast("int").alias("revision_no"),
         F.col("_row_id").alias("internal_id"),
         "severity_label",
         "cvss__score",
@@ -97,14 +97,10 @@ def patch_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     days = F.col("value")
     kinds = {"patched_at_once": days == 0, "patched_later": days > 0, "unpatched": days.isNull()}
+    weights = {name: F.when(test, F.col("weight")).otherwise(0) for name, test in kinds.items()}
     counts = waits.groupBy("ecosystem").agg(
-        *(F.sum(F.when(test, F.col("weight")).otherwise(0)).alias(name) for name, test in kinds.items())
-    )
-    quantiles = weighted_quantiles(
-        waits.where(days > 0),
-        "ecosystem",
-        {"median_days": 0.5, "p90_days": 0.9},
-        slice_width=1 / 24,
-        interpolate=True,
+        *(F.sum(weight).alias(name) for name, weight in weights.items())
     )
+    shares = {"median_days": 0.5, "p90_days": 0.9}
+    quantiles = weighted_quantiles(waits.where(days > 0), "ecosystem", shares, interpolate=True)
     return counts.join(quantiles.drop("total"), "ecosystem", "left")

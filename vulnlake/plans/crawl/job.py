@@ -13,7 +13,7 @@ from vulnlake.session import materialize, run_together, work_folder
 from vulnlake.sources.bronze import read_bronze, route_tables
 from vulnlake.sources.lake import Lake
 from vulnlake.sources.stores import AppendTable
-from vulnlake.sources.tables import read_table
+from vulnlake.sources.tables import Tables
 
 _log = logging.getLogger(__name__)
 
@@ -60,20 +60,14 @@ def crawl_components(
 
 def crawl_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repositories that each request reaches, at what depth, and whether they were fetched."""
-    return crawl_visits(*crawl_inputs(spark, data_dir)).drop("snapshot_id")
-
-
-def crawl_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The requests and the snapshots in a data folder."""
-    return (
-        read_table(spark, data_dir, "crawl_requests"),
-        read_table(spark, data_dir, "dependency_snapshots"),
-    )
+    tables = Tables(spark, data_dir)
+    return crawl_visits(tables.requests, tables.snapshots).drop("snapshot_id")
 
 
 def _crawled(
     spark: SparkSession, data_dir: str, output: str | None, load_id: int, table: str
 ) -> DataFrame:
     lake = Lake.under(output or work_folder(spark, "crawl"))
-    run_crawl(*crawl_inputs(spark, data_dir), lake, load_id)
+    tables = Tables(spark, data_dir)
+    run_crawl(tables.requests, tables.snapshots, lake, load_id)
     return read_bronze(spark, lake.bronze, table, record(record(request_id=BIGINT), SILVER[table]))

@@ -11,8 +11,8 @@ from vulnlake.functions.ecosystems import UNKNOWN
 from vulnlake.operators import manifests
 from vulnlake.operators.manifests import MANIFESTS, PAGE_SIZE, entry_count, repository_name
 from vulnlake.operators.responses import parse_responses, unusable_responses, usable_snapshots
-from vulnlake.session import cached, run_together, work_folder, write_and_reread
-from vulnlake.sources.tables import read_table
+from vulnlake.session import cached, work_folder, write_and_reread
+from vulnlake.sources.tables import Tables, read_table
 
 
 def read_dependency_responses(
@@ -25,12 +25,9 @@ def read_dependency_responses(
     """
     output = output or work_folder(spark, "responses")
     with cached(parse_responses(read_table(spark, data_dir, "dependency_responses"))) as parsed:
-        usable, unusable = usable_snapshots(parsed), unusable_responses(parsed)
-        snapshots, dropped = run_together(
-            spark,
-            lambda: write_and_reread(usable, f"{output}/dependency_snapshots.parquet"),
-            lambda: write_and_reread(unusable, f"{output}/quarantine"),
-        )
+        table = f"{output}/dependency_snapshots.parquet"
+        snapshots = write_and_reread(usable_snapshots(parsed), table)
+        dropped = write_and_reread(unusable_responses(parsed), f"{output}/quarantine")
     sizes = snapshots.select(
         F.col("snapshot_id").alias("response_id"),
         "owner",
@@ -82,7 +79,7 @@ def cap_manifest_entries(
 
 def manifest_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record per dependency that any successful snapshot declares."""
-    return successful_entries(spark, data_dir).drop("owner", "repo", "fetched_at", "source")
+    return Tables(spark, data_dir).entries.drop("owner", "repo", "fetched_at", "source")
 
 
 def repository_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,11 +88,11 @@ def repository_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unknown_manifest_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The manifest file names that no ecosystem rule covers, and how much goes unscanned in them."""
+    """The manifest file names that no ecosystem rule covers, and how much goes unscanned."""
     file_name = F.lower(F.substring_index(F.coalesce("manifest", F.lit("")), "/", -1))
     return (
-        successful_entries(spark, data_dir)
-        .where(F.col("ecosystem") == UNKNOWN)
+        Tables(spark, data_dir)
+        .entries.where(F.col("ecosystem") == UNKNOWN)
         .groupBy(file_name.alias("file_name"))
         .agg(
             F.count("*").alias("entries"),
@@ -123,7 +120,10 @@ def recrawl_backlog(
     needed = (
         requested.union(linked)
         .groupBy("repository")
-        .agg(F.count_if("is_request").alias("requests"), F.count_if("is_dependent").alias("dependents"))
+        .agg(
+            F.count_if("is_request").alias("requests"),
+            F.count_if("is_dependent").alias("dependents"),
+        )
     )
     newest = snapshots.select(F.max(F.unix_micros("fetched_at"))).scalar()
     reason = (
@@ -143,9 +143,3 @@ def recrawl_backlog(
         )
         .where(F.col("reason").isNotNull())
     )
-
-
-def successful_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flattened entries of all successful snapshots, with the columns of their snapshot."""
-    snapshots = read_table(spark, data_dir, "dependency_snapshots")
-    return manifests.explode_dependencies(manifests.drop_failed_snapshots(snapshots))

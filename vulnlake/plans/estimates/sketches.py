@@ -13,7 +13,7 @@ from vulnlake.operators.graphs import estimate_ancestors, with_degrees
 from vulnlake.operators.joins import skew_join
 from vulnlake.operators.ordering import weighted_quantiles
 from vulnlake.plans.graph.structure import snapshot_graph
-from vulnlake.session import materialize, work_folder
+from vulnlake.session import work_folder
 from vulnlake.sources.stores import MergedTable
 from vulnlake.sources.tables import Tables
 
@@ -83,13 +83,9 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         "dependency_id", "ecosystem", rated_score(F.col("severity_score")).alias("value")
     ).dropna()
     usage = fact_edges(tables.relations).groupBy("dependency_id").count()
-    histogram = materialize(
-        skew_join(scored, usage, "dependency_id")
-        .groupBy("ecosystem", "value")
-        .agg(F.sum("count").alias("weight"))
-    )
+    weighted = skew_join(scored, usage.withColumnRenamed("count", "weight"), "dependency_id")
     shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    quantiles = weighted_quantiles(histogram, "ecosystem", shares, slice_width=0.001, interpolate=False)
+    quantiles = weighted_quantiles(weighted, "ecosystem", shares, interpolate=False)
     return quantiles.withColumnRenamed("total", "scored_findings")
 
 
@@ -109,6 +105,8 @@ def approx_frequent_requirements(
     tracked = F.lit(math.ceil(2 * _FREQUENT_ITEMS_ERROR / min_share))
     sketch = F.call_function("approx_top_k_accumulate", F.col("item"), tracked)
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    estimates = F.call_function("approx_top_k_estimate", F.col("sketch"), reported)
+    # Both merges are grouped, because merging no sketches at all, for an empty table, is an error.
     return (
         requirements.select(
             F.to_json(F.struct("*")).alias("item"),
@@ -116,8 +114,9 @@ def approx_frequent_requirements(
         )
         .groupBy("group")
         .agg(sketch.alias("sketch"), F.count("*").alias("total"))
+        .groupBy(F.lit("all").alias("group"))
         .agg(merged.alias("sketch"), F.sum("total").alias("total"))
-        .select("total", F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), reported)))
+        .select("total", F.inline(estimates))
         .where(F.col("count") / F.col("total") >= min_share)
         .withColumn("item", F.from_json("item", requirements.schema))
         .select("item.*", F.col("count").alias("edges"))
@@ -128,7 +127,7 @@ def approx_transitive_dependents(
     spark: SparkSession, data_dir: str, precision: int = 10
 ) -> DataFrame:
     """About how many repositories depend on each one at any distance, beside the direct count."""
-    graph = snapshot_graph(spark, data_dir)
+    graph = snapshot_graph(Tables(spark, data_dir).snapshots)
     return (
         with_degrees(graph)
         .join(estimate_ancestors(graph, precision), "id")

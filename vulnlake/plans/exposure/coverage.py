@@ -35,11 +35,13 @@ def missed_matches(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("loose_name", loose_name(F.col("package__name")))
         .withColumn("ecosystem", F.explode(loosely_accepted))
     )
-    packages = distinct_packages(tables.components).withColumn("loose_name", loose_name(F.col("name")))
+    packages = distinct_packages(tables.components)
+    packages = packages.withColumn("loose_name", loose_name(F.col("name")))
 
     package = ["ecosystem", "name"]
     same_name = F.col("name") == F.col("package__name")
-    is_strict = same_name & F.array_contains(accepted_ecosystems(feed_ecosystem), F.col("ecosystem"))
+    same_ecosystem = F.array_contains(accepted_ecosystems(feed_ecosystem), F.col("ecosystem"))
+    is_strict = same_name & same_ecosystem
     missed = materialize(
         skew_join(entries, packages, ["loose_name", "ecosystem"])
         .groupBy("dependency_id", *package, "advisory_id")

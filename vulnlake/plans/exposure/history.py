@@ -7,11 +7,7 @@ from pyspark.sql import functions as F
 
 from vulnlake.functions.severity import SEVERITY_LABELS, severity_of_rank, severity_rank
 from vulnlake.functions.times import month_key, utc_day, weekend_flag
-from vulnlake.operators.dimensions import (
-    CALENDAR_DAYS,
-    CALENDAR_START,
-    date_spine,
-)
+from vulnlake.operators.dimensions import CALENDAR_DAYS, CALENDAR_START, date_spine
 from vulnlake.operators.findings import (
     fact_edges,
     finding_totals,
@@ -21,11 +17,8 @@ from vulnlake.operators.findings import (
 )
 from vulnlake.operators.history import dated_edges, revision_timeline
 from vulnlake.operators.joins import skew_join
-from vulnlake.session import materialize
 from vulnlake.sources.tables import Tables
 
-_MEASURED = ("dependency_id", "advisory_id", "severity_label", "severity_score", "has_patch")
-
 
 def exposure_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each of the four labels, its findings, patches, repositories and advisories."""
@@ -59,8 +52,8 @@ def weakness_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Findings by the weakness classes of their revision; those without any count as ``none``."""
     tables = Tables(spark, data_dir)
     weaknesses = tables.cwes.dropna().toDF("internal_id", "cwe_id").distinct()
-    matches = skew_join(tables.matches, weaknesses, "internal_id", "left").fillna({"cwe_id": "none"})
-    matches = materialize(matches.select(*_MEASURED, "cwe_id"))
+    matches = skew_join(tables.matches, weaknesses, "internal_id", "left")
+    matches = matches.fillna({"cwe_id": "none"})
     totals = finding_totals(fact_edges(tables.relations), matches, [], ["cwe_id"])
     return summarise_findings(totals, ["cwe_id"]).select(
         "cwe_id", "findings", "severe_findings", "repositories", "advisories", "max_score"
@@ -74,11 +67,9 @@ def exposure_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     edges = fact_edges(tables.relations).withColumn("month", month_key(F.col("scanned_on")))
-    matches = materialize(tables.matches.select(*_MEASURED, "ecosystem"))
     bits = {"month": 4, "ecosystem": 2, "severity_label": 1}
-    finest = merge_totals(
-        finding_totals(edges, matches, ["month"], ["ecosystem", "severity_label"]), list(bits)
-    )
+    totals = finding_totals(edges, tables.matches, ["month"], ["ecosystem", "severity_label"])
+    finest = merge_totals(totals, list(bits))
     rolled_up = F.col("rolled_up")
     cells = finest.withColumn("rolled_up", F.explode(F.lit(list(range(8))))).withColumns(
         {name: F.when(rolled_up.bitwiseAND(bit) == 0, F.col(name)) for name, bit in bits.items()}
@@ -147,16 +138,14 @@ def findings_as_of_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     join on package and day, so none is compared with the whole history of an advisory.
     """
     tables = Tables(spark, data_dir)
-    columns = ["_row_id", "ghsa_id", "updated_at", "severity", "withdrawn_at"]
+    columns = ["_row_id", "ghsa_id", "updated_at", "severity", "cvss__score", "withdrawn_at"]
     in_force = revision_timeline(tables.advisories.select(*columns)).where(
         F.col("withdrawn_at").isNull()
     )
     revision = ["internal_id", "advisory_id", "severity_label"]
-    periods = (
-        package_matches(tables.components, tables.vulnerabilities, in_force)
-        .select("dependency_id", *revision, "updated_at", "next_time")
-        .distinct()
-    )
+    period = ["updated_at", "next_time"]
+    matches = package_matches(tables.components, tables.vulnerabilities, in_force, period)
+    periods = matches.select("dependency_id", *revision, *period).distinct()
     start, end = F.col("updated_at"), F.col("next_time")
     edges = dated_edges(tables.relations)
     package_day = ["dependency_id", "scanned_on"]
@@ -173,8 +162,7 @@ def findings_as_of_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _totals(tables: Tables, by: list[str]) -> DataFrame:
-    matches = materialize(tables.matches.select(*dict.fromkeys([*_MEASURED, *by])))
-    return finding_totals(fact_edges(tables.relations), matches, [], by)
+    return finding_totals(fact_edges(tables.relations), tables.matches, [], by)
 
 
 def _each_label() -> Column:

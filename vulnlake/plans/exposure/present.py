@@ -54,20 +54,24 @@ def repository_risk_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def owner_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open findings by the owner of the repository, with the advisory that is most widespread."""
     tables = Tables(spark, data_dir)
+    owner = F.split_part("purl", F.lit("/"), F.lit(2))
     owners = (
         tables.components.where(F.col("ecosystem") == REPOSITORY_ECOSYSTEM)
         .where(F.col("purl").startswith(f"pkg:{REPOSITORY_ECOSYSTEM}/"))
-        .select(F.col("id").alias("repo_id"), F.split_part("purl", F.lit("/"), F.lit(2)).alias("owner"))
+        .select(F.col("id").alias("repo_id"), owner.alias("owner"))
         .distinct()
     )
     exposures = findings.open_findings(tables.relations, tables.live_matches).select(
         "repo_id", "advisory_id", (F.col("severity_label") == "critical").alias("is_critical")
     )
     # One row per repository of an owner, and one per advisory.
+    groupings = [["owner", "repo_id"], ["owner", "advisory_id"]]
     members = (
         skew_join(owners, exposures.distinct(), "repo_id", "left")
-        .groupingSets([["owner", "repo_id"], ["owner", "advisory_id"]], "owner", "repo_id", "advisory_id")
-        .agg(F.count("is_critical").alias("exposures"), F.bool_or("is_critical").alias("is_critical"))
+        .groupingSets(groupings, "owner", "repo_id", "advisory_id")
+        .agg(
+            F.count("is_critical").alias("exposures"), F.bool_or("is_critical").alias("is_critical")
+        )
     )
     is_repository, is_advisory = F.col("repo_id").isNotNull(), F.col("advisory_id").isNotNull()
     widest_first = F.when(is_advisory, F.struct(-F.col("exposures"), "advisory_id"))

@@ -83,8 +83,9 @@ def unnest_advisory_lists(
     with cached(parse_pages(read_table(spark, data_dir, "advisory_pages"))) as pages:
         tables = advisory_tables(page_records(pages), inherit=["page_id", "position", "ghsa_id"])
         tables["quarantine"] = pages.where(F.col("document").isNull()).drop("document")
-        writes = [partial(write_and_reread, rows, f"{output}/{name}") for name, rows in tables.items()]
-        written = dict(zip(tables, run_together(spark, *writes), strict=True))
+        written = {
+            name: write_and_reread(rows, f"{output}/{name}") for name, rows in tables.items()
+        }
     cwes, vulnerabilities = (
         written[f"advisories_{name}"].withColumn("list_name", F.lit(name))
         for name in ("cwes", "vulnerabilities")

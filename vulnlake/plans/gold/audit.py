@@ -12,7 +12,6 @@ from vulnlake.functions.times import date_key
 from vulnlake.operators.findings import fact_edges
 from vulnlake.operators.joins import skew_join
 from vulnlake.plans.gold.build import DIMENSIONS
-from vulnlake.session import materialize
 from vulnlake.sources.tables import Tables
 
 # The column of each dimension that analysts join the fact to.
@@ -55,21 +54,22 @@ def gold_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _findings_by_key(tables: Tables) -> DataFrame:
-    matches = materialize(
-        tables.matches.groupBy("dependency_id", "advisory_id").agg(F.count("*").alias("matches"))
-    )
-    per_package = matches.groupBy("dependency_id").agg(F.sum("matches").alias("findings"))
+    per_package = tables.matches.groupBy("dependency_id").agg(F.count("*").alias("findings"))
     edges = fact_edges(tables.relations)
-    keys = F.stack(
-        F.lit(3),
-        *(F.lit("dim_repository"), "repo_id"),
-        *(F.lit("dim_dependency"), dependency_key(F.col("dependency_id"), F.col("version")).cast("string")),
-        *(F.lit("dim_date"), date_key(F.col("scanned_on")).cast("string")),
-    )
-    of_edges = skew_join(edges, per_package, "dependency_id").select(
-        keys.alias("dimension", "key"), "findings", F.lit(0).alias("partners")
+    requirement = dependency_key(F.col("dependency_id"), F.col("version"))
+    of_edges = (
+        skew_join(edges, per_package, "dependency_id")
+        .select(
+            "findings",
+            F.col("repo_id").alias("dim_repository"),
+            requirement.cast("string").alias("dim_dependency"),
+            date_key(F.col("scanned_on")).cast("string").alias("dim_date"),
+        )
+        .unpivot("findings", None, "dimension", "key")
+        .select("dimension", "key", "findings")
     )
-    of_advisories = skew_join(matches, edges.groupBy("dependency_id").count(), "dependency_id").select(
-        F.lit("dim_advisory"), "advisory_id", F.col("matches") * F.col("count"), F.lit(0)
+    usage = edges.groupBy("dependency_id").count()
+    of_advisories = skew_join(tables.matches, usage, "dependency_id").select(
+        F.lit("dim_advisory"), "advisory_id", "count"
     )
-    return of_edges.union(of_advisories)
+    return of_edges.union(of_advisories).withColumn("partners", F.lit(0))

@@ -52,7 +52,7 @@ def publish_gold(
 
 
 def build_gold(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Rebuild the gold folder ``output`` from the silver in ``data_dir``, and measure each table."""
+    """Rebuild the gold folder ``output`` from the silver in ``data_dir``; measure each table."""
     published = publish_gold(Tables(spark, data_dir), output or work_folder(spark, "gold"))
     sizes = [
         published[name].select(

@@ -11,62 +11,86 @@ from pyspark.sql import functions as F
 from vulnlake.operators.findings import fact_from_dimensions
 from vulnlake.operators.joins import skew_join
 from vulnlake.operators.lines import FEED_REQUIRED_FIELDS
-from vulnlake.plans.crawl.job import crawl_inputs, run_crawl
+from vulnlake.plans.crawl.job import run_crawl
 from vulnlake.plans.feed.job import run_feed_load
 from vulnlake.plans.gold.build import publish_gold
 from vulnlake.schemas import ADVISORY_TABLES, GRAPH_TABLES
 from vulnlake.session import run_together, work_folder
 from vulnlake.sources.gold import FACT
 from vulnlake.sources.lake import Lake
-from vulnlake.sources.silver import silver_table
 from vulnlake.sources.tables import Tables, read_table
 from vulnlake.streaming.ingest import resume_ingest
 
 
-def sync_advisories(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def run_sync(pages: DataFrame, lake: Lake, history: str | None = None) -> dict[str, DataFrame]:
     """The two-hourly job: load new advisories, then refresh the gold tables that depend on them.
 
-    ``data_dir`` holds the pages and the silver history, and is neither changed nor copied: new
-    revisions go to the warehouse ``output``, and gold is built from both. The dependency
-    dimension is rebuilt too, or edges to newly seen requirements would drop out of the fact.
+    The dependency dimension is rebuilt too, or edges to newly seen requirements would drop out
+    of the fact.
+
+    Args:
+        pages: The landed pages of the feed, loaded or not.
+        lake: The warehouse to bring up to date.
+        history: A folder of earlier silver tables, which is neither changed nor copied. Gold is
+            built from its rows and the warehouse's together.
 
     Returns:
-        The rows of the new fact, with ``is_new`` for those whose revision came from the feed.
+        Scans of the published tables, by name.
+    """
+    _feed_to_silver(pages, lake)
+    silver = _silver(pages.sparkSession, lake, history)
+    return publish_gold(silver, lake.gold, ["dim_advisory", "dim_dependency"])
+
+
+def run_scan(
+    requests: DataFrame, snapshots: DataFrame, pages: DataFrame, lake: Lake, load_id: int
+) -> dict[str, DataFrame]:
+    """Crawl, load the feed, ingest both, and publish the star schema once silver is complete.
+
+    A further crawl into the same warehouse needs a ``load_id`` of its own.
+
+    Returns:
+        Scans of the published tables, by name.
+    """
+    spark = requests.sparkSession
+
+    def crawl_to_silver() -> None:
+        run_crawl(requests, snapshots, lake, load_id)
+        resume_ingest(spark, lake.bronze, lake.silver, GRAPH_TABLES)
+
+    run_together(spark, crawl_to_silver, lambda: _feed_to_silver(pages, lake))
+    return publish_gold(Tables(spark, lake.silver), lake.gold)
+
+
+def sync_advisories(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Sync the pages of ``data_dir`` on top of its silver tables, in the warehouse ``output``.
+
+    Returns the rows of the new fact, with ``is_new`` for those whose revision came from the feed.
     """
     lake = Lake.under(output or work_folder(spark, "warehouse"))
-    _feed_to_silver(spark, data_dir, lake)
-    silver = Tables(spark, data_dir, lake.silver)
-    gold = publish_gold(silver, lake.gold, ["dim_advisory", "dim_dependency"])
+    gold = run_sync(Tables(spark, data_dir).pages, lake, history=data_dir)
 
-    from_feed = silver_table(spark, lake.silver, "advisories").read()
-    revisions = gold["dim_advisory"].join(
-        from_feed.select("_row_id"), F.col("internal_id") == F.col("_row_id"), "left"
+    # The fact does not keep the revision of a finding, so its last join is repeated to mark them.
+    silver = _silver(spark, lake, data_dir)
+    from_feed = read_table(spark, lake.silver, "advisories").select(
+        F.col("_row_id").alias("internal_id"), F.lit(True).alias("is_new")
     )
-    is_new = F.col("_row_id").isNotNull().alias("is_new")
+    revisions = gold["dim_advisory"].join(from_feed, "internal_id", "left").fillna(False)
     return fact_from_dimensions(
-        silver.relations, gold["dim_dependency"], silver.vulnerabilities, revisions, [is_new]
+        silver.relations, gold["dim_dependency"], silver.vulnerabilities, revisions, ["is_new"]
     )
 
 
 def scan_raw_to_gold(
     spark: SparkSession, data_dir: str, output: str | None = None, load_id: int = 1
 ) -> DataFrame:
-    """Crawl, load the feed, ingest both and build gold in the warehouse ``output``.
+    """Run everything on the landed input of ``data_dir``, in the warehouse ``output``.
 
-    Only the requests, snapshots and pages of ``data_dir`` are read. A further crawl into the
-    same warehouse needs a ``load_id`` of its own.
-
-    Returns:
-        Which repository has which advisory, with the number of findings behind that.
+    Returns which repository has which advisory, with the number of findings behind that.
     """
     lake = Lake.under(output or work_folder(spark, "warehouse"))
-
-    def crawl_to_silver() -> None:
-        run_crawl(*crawl_inputs(spark, data_dir), lake, load_id)
-        resume_ingest(spark, lake.bronze, lake.silver, GRAPH_TABLES)
-
-    run_together(spark, crawl_to_silver, lambda: _feed_to_silver(spark, data_dir, lake))
-    gold = publish_gold(Tables(spark, lake.silver), lake.gold)
+    landed = Tables(spark, data_dir)
+    gold = run_scan(landed.requests, landed.snapshots, landed.pages, lake, load_id)
 
     names = gold["dim_repository"].groupBy("repo_id").agg(F.min("repo_name").alias("repo_name"))
     keys = ["repo_id", "advisory_id", "severity_label"]
@@ -84,6 +108,14 @@ def scan_raw_to_gold(
     )
 
 
-def _feed_to_silver(spark: SparkSession, data_dir: str, lake: Lake) -> None:
-    run_feed_load(read_table(spark, data_dir, "advisory_pages"), lake.state, lake.bronze)
-    resume_ingest(spark, lake.bronze, lake.silver, ADVISORY_TABLES, required=FEED_REQUIRED_FIELDS)
+def _feed_to_silver(pages: DataFrame, lake: Lake) -> None:
+    run_feed_load(pages, lake.state, lake.bronze)
+    resume_ingest(
+        pages.sparkSession, lake.bronze, lake.silver, ADVISORY_TABLES, required=FEED_REQUIRED_FIELDS
+    )
+
+
+def _silver(spark: SparkSession, lake: Lake, history: str | None) -> Tables:
+    if history is None or history.rstrip("/") == lake.silver.rstrip("/"):
+        return Tables(spark, lake.silver)
+    return Tables(spark, history, lake.silver)

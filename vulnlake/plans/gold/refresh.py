@@ -10,8 +10,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vulnlake.operators.findings import fact_from_matches
-from vulnlake.session import materialize, run_together, work_folder
+from vulnlake.operators.findings import fact_from_matches, package_matches
+from vulnlake.session import run_together, work_folder
 from vulnlake.sources.stores import AppendTable
 from vulnlake.sources.tables import Tables
 
@@ -63,7 +63,7 @@ def refresh_fact_incrementally(
     """
     tables = Tables(spark, data_dir)
     edges, advisories = tables.relations, tables.advisories
-    matches = materialize(tables.matches.drop("summary", "description"))
+    matches = package_matches(tables.components, tables.vulnerabilities, advisories, ["updated_at"])
 
     def findings(number: int, of_edges: Column, of_revisions: Column) -> DataFrame:
         refresh_no = [F.lit(number).alias("refresh_no")]
@@ -74,7 +74,8 @@ def refresh_fact_incrementally(
     for cutoff in cutoffs:
         done = fact.batches()
         note = fact.batch(done[-1]).read_note() if done else {}
-        old_edges, old_revisions = (Progress(**note.get(name, {})) for name in ("edges", "revisions"))
+        old_edges = Progress(**note.get("edges", {}))
+        old_revisions = Progress(**note.get("revisions", {}))
         all_edges, all_revisions = run_together(
             spark,
             partial(old_edges.advanced, edges, "detected_at", cutoff),

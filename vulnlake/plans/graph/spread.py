@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulnlake.functions.identity import set_digest
@@ -29,7 +32,7 @@ def warehouse_repository_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transitive_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per crawl request, the advisories in force anywhere in its reach, and where each is nearest."""
+    """Per crawl request, the advisories in force within its reach, and where each is nearest."""
     tables = Tables(spark, data_dir)
     snapshots = tables.read("dependency_snapshots")
     visits = materialize(crawl_visits(tables.read("crawl_requests"), snapshots))
@@ -64,11 +67,10 @@ def advisory_blast_radius(spark: SparkSession, data_dir: str, max_links: int = 2
     advisory = ["advisory_id", "severity_label"]
     declared = current_edges(tables.relations, "repo_id", "dependency_id")
     dependents = graphs.reverse(warehouse_links(tables.relations, tables.components))
-    named, dependents = run_together(
-        spark,
-        lambda: materialize(tables.live_matches.select("dependency_id", *advisory).distinct()),
-        lambda: materialize(dependents),
+    matches, dependents = run_together(
+        spark, lambda: tables.live_matches, partial(materialize, dependents)
     )
+    named = matches.select("dependency_id", *advisory).distinct()
     searches = named.groupBy(*advisory).agg(set_digest("dependency_id").alias("seed"))
     packages = skew_join(named, searches, advisory).select("dependency_id", "seed").distinct()
     seeds = skew_join(declared, packages, "dependency_id").select(
@@ -80,7 +82,8 @@ def advisory_blast_radius(spark: SparkSession, data_dir: str, max_links: int = 2
         )
         for distance in range(max(max_links, 2) + 1)
     ]
-    sizes = bounded_bfs(dependents, seeds.distinct()).groupBy("seed").agg(*rings, F.count("*").alias("total"))
+    reached = bounded_bfs(dependents, seeds.distinct())
+    sizes = reached.groupBy("seed").agg(*rings, F.count("*").alias("total"))
     return skew_join(searches, sizes, "seed").drop("seed")
 
 
@@ -102,7 +105,8 @@ def inherited_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     Vertices are numbered worst first, so the least ID that reaches one names the origin.
     """
     graph = _ranked_graph(Tables(spark, data_dir), [F.desc("own_rank"), "name"])
-    exposed = graph.vertices.select("id", F.when(F.col("own_rank") > 0, F.col("id")).alias("origin"))
+    origin = F.when(F.col("own_rank") > 0, F.col("id"))
+    exposed = graph.vertices.select("id", origin.alias("origin"))
     inherited = graphs.propagate(exposed, graphs.reverse(graph.links), F.min)
     scanned = graph.vertices.where(F.col("own_rank").isNotNull()).join(inherited, "id")
     origins = graph.vertices.select("id", "own_rank", "name").toDF("origin", "rank", "origin_id")
@@ -114,7 +118,7 @@ def inherited_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _ranked_graph(tables: Tables, order: list) -> Graph:
+def _ranked_graph(tables: Tables, order: Sequence[Column | str]) -> Graph:
     """The warehouse's graph; ``own_rank`` is 0 without open findings and null without edges."""
     worst = tables.live_matches.groupBy("dependency_id").agg(
         F.max(severity_rank(F.col("severity_label"))).alias("rank")

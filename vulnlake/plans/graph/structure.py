@@ -10,12 +10,11 @@ from vulnlake.operators.graphs import Graph
 from vulnlake.operators.joins import skew_join
 from vulnlake.operators.manifests import drop_failed_snapshots, repository_links, repository_name
 from vulnlake.session import materialize
-from vulnlake.sources.tables import read_table
+from vulnlake.sources.tables import Tables
 
 
-def snapshot_graph(spark: SparkSession, data_dir: str) -> Graph:
+def snapshot_graph(snapshots: DataFrame) -> Graph:
     """The graph of all successfully fetched repositories and all that they link to."""
-    snapshots = read_table(spark, data_dir, "dependency_snapshots")
     fetched = drop_failed_snapshots(snapshots).select(repository_name().alias("name")).distinct()
     return graphs.build_graph(fetched, repository_links(snapshots))
 
@@ -24,7 +23,7 @@ def repository_pagerank(
     spark: SparkSession, data_dir: str, damping: float = 0.85, iterations: int = 20
 ) -> DataFrame:
     """How much of the whole graph rests on each repository. The scores sum to 1."""
-    graph = snapshot_graph(spark, data_dir)
+    graph = snapshot_graph(Tables(spark, data_dir).snapshots)
     return (
         graphs.with_degrees(graph)
         .join(graphs.pagerank(graph, damping, iterations), "id")
@@ -39,7 +38,7 @@ def repository_pagerank(
 
 def repository_islands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repository's island, named after its least member; no link leaves an island."""
-    graph = snapshot_graph(spark, data_dir)
+    graph = snapshot_graph(Tables(spark, data_dir).snapshots)
     members = graphs.weak_components(graph)
     islands = members.groupBy("component").agg(
         F.min("name").alias("island"), F.count("*").alias("island_size")
@@ -51,7 +50,7 @@ def repository_islands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dependency_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repositories that depend on each other in a circle, and so must be patched together."""
-    graph = snapshot_graph(spark, data_dir)
+    graph = snapshot_graph(Tables(spark, data_dir).snapshots)
     members = materialize(graphs.strong_components(graph))
     inner_links = (
         graphs.component_links(graph.links, members)
@@ -74,7 +73,7 @@ def upgrade_waves(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Repositories on a common cycle form one ``unit`` and share a wave.
     """
-    graph = snapshot_graph(spark, data_dir)
+    graph = snapshot_graph(Tables(spark, data_dir).snapshots)
     members = materialize(graphs.strong_components(graph))
     between_units = materialize(
         graphs.component_links(graph.links, members).where(F.col("src") != F.col("dst")).distinct()

@@ -49,7 +49,7 @@ def dependency_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     # An edge is the new side of its own scan's comparison, and the old side of the next one's.
     sides = F.stack(
         F.lit(2), "scanned_on", "previous_on", F.lit(True), "next_on", "scanned_on", F.lit(False)
-    )
+    ).alias("scanned_on", "previous_on", "is_new")
     version, is_new = F.coalesce("version", F.lit("")), F.col("is_new")
     change = (
         F.when(F.size("old_versions") == 0, "added")
@@ -59,7 +59,7 @@ def dependency_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     comparison = ["repo_id", "scanned_on", "dependency_id", "previous_on"]
     return (
         skew_join(dated_edges(relations), scan_sequence(relations), ["repo_id", "scanned_on"])
-        .select("repo_id", "dependency_id", "version", sides.alias("scanned_on", "previous_on", "is_new"))
+        .select("repo_id", "dependency_id", "version", sides)
         .dropna(subset=["scanned_on", "previous_on"])
         .groupBy(*comparison)
         .agg(
@@ -88,10 +88,10 @@ def export_bill_of_materials(
         .groupBy("repo_id", "scanned_on")
         .agg(
             _sorted_set(F.when(is_known, item)).alias("packages"),
-            F.size(F.collect_set(F.when(~is_known, F.col("dependency_id")))).alias("unresolved"),
+            F.count_distinct(F.when(~is_known, F.col("dependency_id"))).alias("unresolved"),
         )
         .join(purls.toDF("repo_id", "repo_purl"), "repo_id", "left")
-        .select("repo_id", "repo_purl", "scanned_on", "packages", F.col("unresolved").cast("bigint"))
+        .select("repo_id", "repo_purl", "scanned_on", "packages", "unresolved")
     )
     output = output or work_folder(spark, "bills")
     bills.write.json(output, ignoreNullFields=False)

@@ -29,8 +29,9 @@ def infer_manifest_ecosystem(
     snapshots = drop_failed_snapshots(read_table(spark, data_dir, "dependency_snapshots"))
     entries, ecosystem = F.col("file.dependencies.nodes"), F.col("target")
     role = F.when(ecosystem == UNKNOWN, "unlabelled").when(F.col("fetched_at") < split, "train")
+    each_manifest = F.posexplode(MANIFESTS).alias("manifest_no", "file")
     examples = materialize(
-        snapshots.select("snapshot_id", "fetched_at", F.posexplode(MANIFESTS).alias("manifest_no", "file"))
+        snapshots.select("snapshot_id", "fetched_at", each_manifest)
         .where(F.array_size(entries) > 0)
         .withColumn("target", classify_ecosystem(F.col("file.filename")))
         .select(
@@ -42,7 +43,8 @@ def infer_manifest_ecosystem(
         )
     )
     classifier = NaiveBayes(smoothing=0.1)
-    return classify(examples, classifier, fallback=UNKNOWN, max_tokens=20_000, min_share=0.001).select(
+    predicted = classify(examples, classifier, fallback=UNKNOWN, max_tokens=20_000, min_share=0.001)
+    return predicted.select(
         "snapshot_id",
         "manifest_no",
         "role",

@@ -27,7 +27,8 @@ _MIN_TOKEN_SHARE = 0.01
 
 def predict_severity(spark: SparkSession, data_dir: str, split: datetime = SPLIT) -> DataFrame:
     """A label for each advisory from its text and weaknesses, by logistic regression."""
-    examples = _examples(Tables(spark, data_dir), stated_severity(F.col("severity")), F.array(), split)
+    known = stated_severity(F.col("severity"))
+    examples = _examples(Tables(spark, data_dir), known, F.array(), split)
     classifier = LogisticRegression(regParam=0.02, maxIter=15)
     predicted = classify(
         examples, classifier, fallback="low", max_tokens=20_000, min_share=_MIN_TOKEN_SHARE
@@ -43,9 +44,8 @@ def predict_severity(spark: SparkSession, data_dir: str, split: datetime = SPLIT
 def estimate_cvss_score(spark: SparkSession, data_dir: str, split: datetime = SPLIT) -> DataFrame:
     """A score for each advisory from its severity, text and weaknesses, by linear regression."""
     label = F.concat(F.lit("severity:"), stated_severity(F.trim("severity")))
-    examples = _examples(
-        Tables(spark, data_dir), rated_score(F.col("cvss__score")), F.array_compact(F.array(label)), split
-    )
+    known = rated_score(F.col("cvss__score"))
+    examples = _examples(Tables(spark, data_dir), known, F.array_compact(F.array(label)), split)
     score = F.round(F.least(F.greatest("prediction", F.lit(0.0)), F.lit(10.0)), 1)
     return regress(examples, fallback=5.0, min_share=_MIN_TOKEN_SHARE).select(
         "advisory_id", "role", F.col("target").alias("known_score"), score.alias("estimated_score")

@@ -13,6 +13,9 @@ from vulnlake.operators.joins import skew_join
 from vulnlake.session import materialize, run_together, work_folder, write_and_reread
 from vulnlake.sources.tables import Tables
 
+# The table that a check looks at, and the rows that fail it.
+_Check = tuple[DataFrame, DataFrame]
+
 
 def silver_integrity_audit(
     spark: SparkSession, data_dir: str, output: str | None = None
@@ -38,11 +41,12 @@ def silver_integrity_audit(
     return reduce(DataFrame.union, run_together(spark, *(partial(run, name) for name in checks)))
 
 
-def _checks(tables: Tables) -> dict[str, tuple[DataFrame, DataFrame]]:
-    """For each check, the table that it looks at and the rows that fail it."""
+def _checks(tables: Tables) -> dict[str, _Check]:
     components, edges, advisories = tables.components, tables.relations, tables.advisories
+    entries = tables.vulnerabilities
     copies = F.count("*").alias("copies")
     identities = materialize(components.groupBy("id", "purl", "name", "ecosystem").agg(copies))
+    miscomputed = identities.where(F.col("id") != component_id(F.col("purl")))
     ambiguous = (
         identities.groupBy("id")
         .agg(F.count_distinct("name", "ecosystem").alias("names"))
@@ -50,18 +54,18 @@ def _checks(tables: Tables) -> dict[str, tuple[DataFrame, DataFrame]]:
     )
     surplus = edges.groupBy(*edges.columns).agg((F.count("*") - 1).alias("copies"))
 
-    def lacking(rows: DataFrame, key: str, partners: DataFrame, partner_key: str) -> tuple[DataFrame, DataFrame]:
+    def lacking(rows: DataFrame, key: str, partners: DataFrame, partner_key: str) -> _Check:
         keys = partners.select(F.col(partner_key).alias(key)).distinct()
         return rows, skew_join(rows, keys, key, "left_anti")
 
     return {
-        "id_not_from_purl": (components, identities.where(F.col("id") != component_id(F.col("purl")))),
+        "id_not_from_purl": (components, miscomputed),
         "id_with_several_names": (components, skew_join(identities, ambiguous, "id", "left_semi")),
         "malformed_parent": (edges, malformed_edges(edges)),
         "unknown_parent": lacking(edges, "parent_id", identities, "id"),
         "unknown_child": lacking(edges, "child_id", identities, "id"),
         "repeated_edge": (edges, surplus.where(F.col("copies") > 0)),
-        "no_affected_package": lacking(advisories, "_row_id", tables.vulnerabilities, "_parent_id"),
+        "no_affected_package": lacking(advisories, "_row_id", entries, "_parent_id"),
         "orphan_cwe": lacking(tables.cwes, "_parent_id", advisories, "_row_id"),
-        "orphan_vulnerability": lacking(tables.vulnerabilities, "_parent_id", advisories, "_row_id"),
+        "orphan_vulnerability": lacking(entries, "_parent_id", advisories, "_row_id"),
     }

@@ -47,11 +47,8 @@ def _load(lines: DataFrame, given: DataFrame, silver: str, name: str) -> DataFra
     table, quarantine = silver_table(spark, silver, name), quarantine_table(spark, silver, name)
     loads = given.where(F.col("folder") == name)
     with cached(check_lines(lines, name)) as checked:
-        run_together(
-            spark,
-            lambda: table.replace_loads(accepted(checked), loads),
-            lambda: quarantine.replace_loads(rejected(checked), loads),
-        )
+        table.replace_loads(accepted(checked), loads)
+        quarantine.replace_loads(rejected(checked), loads)
     load = [F.lit(name).alias("folder"), "load_id"]
     appended = table.read().select(*load, F.lit(1).alias("appended"), F.lit(0).alias("rejected"))
     return appended.union(quarantine.read().select(*load, F.lit(0), F.lit(1)))

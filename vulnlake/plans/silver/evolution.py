@@ -8,11 +8,10 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vulnlake.operators.documents import with_document
 from vulnlake.operators.evolution import evolve_schema, field_catalog
-from vulnlake.operators.lines import is_data_file
+from vulnlake.operators.lines import line_documents
 from vulnlake.session import materialize, run_together, work_folder
-from vulnlake.sources.tables import read_table
+from vulnlake.sources.tables import Tables
 
 
 def evolve_bronze_schema(
@@ -24,7 +23,7 @@ def evolve_bronze_schema(
     that the declared silver schemas still ignore.
     """
     output = output or work_folder(spark, "evolved")
-    documents = bronze_documents(spark, data_dir)
+    documents = line_documents(Tables(spark, data_dir).lines)
     catalog = materialize(field_catalog(documents))
 
     def deliver(folder: str) -> None:
@@ -35,9 +34,3 @@ def evolve_bronze_schema(
     folders = catalog.select("folder").distinct().collect()
     run_together(spark, *(partial(deliver, row.folder) for row in folders))
     return catalog.drop("column_type")
-
-
-def bronze_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of finished files that are JSON objects, each with its parsed ``document``."""
-    lines = read_table(spark, data_dir, "bronze_lines").where(is_data_file())
-    return with_document(lines, F.col("line"), "object").where(F.col("document").isNotNull())

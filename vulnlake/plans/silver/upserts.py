@@ -60,12 +60,13 @@ def merge_sightings(sightings: DataFrame) -> DataFrame:
         F.sum("sightings").alias("sightings"),
     ]
     origin = F.when(F.min("origin") == F.max("origin"), F.min("origin")).otherwise("both")
+    newest = F.max(F.struct("last_update", *_DESCRIPTION))
     # Most sightings differ only in time; a hash aggregate shrinks them before the sorting one.
     return (
         sightings.groupBy("id", *_DESCRIPTION, "origin")
         .agg(*totals)
         .groupBy("id")
-        .agg(F.max(F.struct("last_update", *_DESCRIPTION)).alias("newest"), *totals, origin.alias("origin"))
+        .agg(newest.alias("newest"), *totals, origin.alias("origin"))
         .select(
             "id",
             *(f"newest.{name}" for name in _DESCRIPTION),

@@ -7,19 +7,12 @@ from pyspark.sql import functions as F
 
 from vulnlake.functions.identity import component_id
 from vulnlake.operators import crawl
-from vulnlake.operators.manifests import (
-    drop_failed_snapshots,
-    explode_dependencies,
-    repository_links,
-    repository_name,
-)
+from vulnlake.operators.manifests import drop_failed_snapshots, repository_links, repository_name
 from vulnlake.operators.traversal import bounded_bfs, exclude_visited, follow_links
-from vulnlake.plans.crawl.job import crawl_inputs
-from vulnlake.plans.crawl.snapshots import successful_entries
 from vulnlake.schemas import BIGINT, record
 from vulnlake.session import materialize, work_folder
 from vulnlake.sources.bronze import read_bronze, route_tables
-from vulnlake.sources.tables import read_table
+from vulnlake.sources.tables import Tables
 
 _ENTRY = ("snapshot_id", "manifest_no", "entry_no")
 
@@ -31,7 +24,7 @@ def successful_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flattened_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each manifest entry beside the repository that declares it and the one it comes from."""
-    return successful_entries(spark, data_dir).select(
+    return Tables(spark, data_dir).entries.select(
         *_ENTRY, repository_name(), "manifest", "name", "has_dependencies", "source"
     )
 
@@ -58,7 +51,7 @@ def entry_requirements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recomputed_component_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored ID beside the one that its package URL gives."""
-    identities = read_table(spark, data_dir, "components").select("id", "purl").distinct()
+    identities = Tables(spark, data_dir).components.select("id", "purl").distinct()
     return identities.withColumn("id_from_purl", component_id(F.col("purl")))
 
 
@@ -75,7 +68,7 @@ def repository_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def package_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vertices that each snapshot gives for its packages."""
-    return crawl.package_components(successful_entries(spark, data_dir), ["snapshot_id"])
+    return crawl.package_components(Tables(spark, data_dir).entries, ["snapshot_id"])
 
 
 def snapshot_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +78,7 @@ def snapshot_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges that each snapshot gives when its repository is crawled on its own."""
-    entries = successful_entries(spark, data_dir).withColumn("depth", F.lit(1))
+    entries = Tables(spark, data_dir).entries.withColumn("depth", F.lit(1))
     return crawl.dependency_edges(entries, ["snapshot_id"])
 
 
@@ -93,43 +86,40 @@ def routed_row_counts(spark: SparkSession, data_dir: str, output: str | None = N
     """Land all snapshots in the two bronze graph tables, and count each one's rows in both."""
     output = output or work_folder(spark, "bronze")
     snapshots = _successful(spark, data_dir).withColumn("depth", F.lit(1))
-    tables = {
-        "components": crawl.union_components(snapshots, ["snapshot_id"]),
-        "dependency_relations": crawl.dependency_edges(explode_dependencies(snapshots), ["snapshot_id"]),
-    }
+    tables = crawl.build_dependency_graph(snapshots, ["snapshot_id"])._asdict()
     route_tables(snapshots, tables, output, load_id=1)
-    vertices, edges = (read_bronze(spark, output, name, record(snapshot_id=BIGINT)) for name in tables)
-    return _graph_sizes(vertices, edges, "snapshot_id")
+    landed = [read_bronze(spark, output, name, record(snapshot_id=BIGINT)) for name in tables]
+    return _graph_sizes(*landed, "snapshot_id")
 
 
 def crawl_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many vertices and edges each request would land, without landing them."""
-    requests, snapshots = crawl_inputs(spark, data_dir)
-    visits = materialize(crawl.crawl_visits(requests, snapshots))
-    graph = crawl.build_dependency_graph(crawl.visited_snapshots(visits, snapshots))
+    tables = Tables(spark, data_dir)
+    visits = materialize(crawl.crawl_visits(tables.requests, tables.snapshots))
+    graph = crawl.build_dependency_graph(crawl.visited_snapshots(visits, tables.snapshots))
     return _graph_sizes(*graph, "request_id")
 
 
 def second_crawl_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each requested repository (``seed``) links to that a crawl has not yet visited."""
-    requests, snapshots = crawl_inputs(spark, data_dir)
-    start = _seeds(requests).withColumn("depth", F.lit(1))
-    return exclude_visited(follow_links(start, repository_links(snapshots)), start)
+    tables = Tables(spark, data_dir)
+    start = _seeds(tables.requests).withColumn("depth", F.lit(1))
+    return exclude_visited(follow_links(start, repository_links(tables.snapshots)), start)
 
 
 def requested_neighbourhoods(spark: SparkSession, data_dir: str, max_depth: int = 3) -> DataFrame:
     """What each requested repository reaches if all are searched to the same depth."""
-    requests, snapshots = crawl_inputs(spark, data_dir)
-    seeds = _seeds(requests).withColumn("max_depth", F.lit(max_depth))
-    return bounded_bfs(materialize(repository_links(snapshots)), seeds)
+    tables = Tables(spark, data_dir)
+    seeds = _seeds(tables.requests).withColumn("max_depth", F.lit(max_depth))
+    return bounded_bfs(materialize(repository_links(tables.snapshots)), seeds)
 
 
 def _successful(spark: SparkSession, data_dir: str) -> DataFrame:
-    return drop_failed_snapshots(read_table(spark, data_dir, "dependency_snapshots"))
+    return drop_failed_snapshots(Tables(spark, data_dir).snapshots)
 
 
 def _entries_by(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return successful_entries(spark, data_dir).groupBy(*columns).agg(F.count("*").alias("entries"))
+    return Tables(spark, data_dir).entries.groupBy(*columns).agg(F.count("*").alias("entries"))
 
 
 def _seeds(requests: DataFrame) -> DataFrame:

@@ -9,14 +9,13 @@ from vulnlake.functions.times import to_milliseconds
 from vulnlake.operators.evolution import evolve_schema, field_catalog
 from vulnlake.operators.feed import ORIGIN, incremental_load, page_records, parse_pages
 from vulnlake.operators.history import live_revisions
-from vulnlake.operators.lines import accepted, check_lines
+from vulnlake.operators.lines import accepted, check_lines, line_documents
 from vulnlake.operators.nested import assign_row_lineage, flatten_structs, unnest_child_tables
-from vulnlake.plans.silver.evolution import bronze_documents
 from vulnlake.session import work_folder
 from vulnlake.sources.bronze import read_bronze, write_bronze
 from vulnlake.sources.gold import replace_table
 from vulnlake.sources.silver import append_silver
-from vulnlake.sources.tables import read_table, stream_table
+from vulnlake.sources.tables import Tables, read_table, stream_table
 from vulnlake.streaming.ingest import stream_to_silver
 from vulnlake.streaming.runner import Pace, await_all
 
@@ -39,7 +38,7 @@ def feed_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unnested_snapshot_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The innermost table that generic unnesting makes of the snapshots: their entries."""
-    snapshots = read_table(spark, data_dir, "dependency_snapshots").select(
+    snapshots = Tables(spark, data_dir).snapshots.select(
         F.col("snapshot_id").cast("string").alias("_row_id"),
         F.col("data.repository.dependencyGraphManifests.nodes").alias("manifests"),
     )
@@ -48,26 +47,26 @@ def unnested_snapshot_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loadable_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that the cursor lets through, with the cursor that their run started from."""
-    load = incremental_load(read_table(spark, data_dir, "advisory_pages"), fields=["ghsa_id"])
+    load = incremental_load(Tables(spark, data_dir).pages, fields=["ghsa_id"])
     return load.with_outcome("loaded").select(*ORIGIN, "ghsa_id", "updated", "cursor_before")
 
 
 def cursor_boundary_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records dated exactly at their run's cursor, each as ``loaded`` or ``already_seen``."""
-    load = incremental_load(read_table(spark, data_dir, "advisory_pages"), fields=["ghsa_id"])
+    load = incremental_load(Tables(spark, data_dir).pages, fields=["ghsa_id"])
     at_cursor = load.records.where(F.col("updated") == F.col("cursor_before"))
     return at_cursor.select(*ORIGIN, "ghsa_id", "updated", "outcome")
 
 
 def landed_edge_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time of each landed edge line as the fact would have it; null where it is unreadable."""
-    edges = check_lines(read_table(spark, data_dir, "bronze_lines"), "dependency_relations")
+    edges = check_lines(Tables(spark, data_dir).lines, "dependency_relations")
     return edges.select("line_id", to_milliseconds(F.col("detected_at")).alias("detected_at"))
 
 
 def evolved_lines(spark: SparkSession, data_dir: str, folder: str = "components") -> DataFrame:
     """The landed lines of one folder, with a column for every field that any of its loads has."""
-    documents = bronze_documents(spark, data_dir).where(F.col("folder") == folder)
+    documents = line_documents(Tables(spark, data_dir).lines).where(F.col("folder") == folder)
     return evolve_schema(documents, field_catalog(documents))
 
 
@@ -82,7 +81,7 @@ def exported_edges(spark: SparkSession, data_dir: str, output: str | None = None
 def appended_weaknesses(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append the acceptable landed weakness lines to silver in one batch; return that table."""
     output, table = output or work_folder(spark, "silver"), "advisories_cwes"
-    lines = read_table(spark, data_dir, "bronze_lines")
+    lines = Tables(spark, data_dir).lines
     append_silver(accepted(check_lines(lines, table)), output, table, batch="landed")
     return read_table(spark, output, table)
 
@@ -101,9 +100,9 @@ def published_live_advisories(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Replace the gold table ``live_advisories`` by the revisions now in force, and return it."""
-    live = live_revisions(read_table(spark, data_dir, "advisories")).drop("withdrawn_at")
+    live = live_revisions(Tables(spark, data_dir).advisories).drop("withdrawn_at")
     return replace_table(live, output or work_folder(spark, "gold"), "live_advisories")
 
 
 def _feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return page_records(parse_pages(read_table(spark, data_dir, "advisory_pages")))
+    return page_records(parse_pages(Tables(spark, data_dir).pages))

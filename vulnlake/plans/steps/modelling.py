@@ -58,8 +58,9 @@ def edges_with_dependency_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def canonical_parent_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ``parent_id`` with its edges and its ``repo_id`` in the fact, null if it is malformed."""
-    parents = Tables(spark, data_dir).relations.groupBy("parent_id").agg(F.count("*").alias("edges"))
+    """Each ``parent_id`` with its edges and its ``repo_id`` in the fact, null if malformed."""
+    edges = Tables(spark, data_dir).relations
+    parents = edges.groupBy("parent_id").agg(F.count("*").alias("edges"))
     return parents.withColumn("repo_id", canonical_uuid(F.col("parent_id")))
 
 

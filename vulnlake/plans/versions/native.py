@@ -30,12 +30,12 @@ def native_version_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     package, advisory = ["dependency_id", "ecosystem"], ["advisory_id", "severity_label"]
     range_text = F.nullif(F.trim("vulnerable_version_range"), F.lit("")).alias("text")
-    declared, entries = run_together(
+    declared, matches = run_together(
         spark,
         lambda: materialize(current_edges(tables.relations, "repo_id", "dependency_id", "version")),
-        lambda: materialize(tables.live_matches.select(*package, *advisory, range_text).distinct()),
+        lambda: tables.live_matches,
     )
-    entries = entries.withColumn("is_requirement", F.lit(False))
+    entries = matches.select(*package, *advisory, range_text, F.lit(False).alias("is_requirement"))
     requirements = skew_join(
         declared.select("dependency_id", "version").distinct(),
         entries.select(*package).distinct(),
@@ -46,7 +46,9 @@ def native_version_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     texts = requirements.select(*constraint).union(entries.select(*constraint)).distinct()
     intervals = materialize(constraint_intervals(texts))
     allowed = skew_join(requirements, intervals, constraint, "left")
-    ranges = skew_join(entries, intervals, constraint, "left").select(*package, *advisory, "low", "high")
+    ranges = skew_join(entries, intervals, constraint, "left").select(
+        *package, *advisory, "low", "high"
+    )
     vulnerable = (
         merge_intervals(ranges, package + advisory)
         .union(ranges.where(F.col("low").isNull() | (F.col("low") >= F.col("high"))))
@@ -60,7 +62,7 @@ def native_version_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _verdicts(pairs: DataFrame, finding: list[str]) -> DataFrame:
-    """Reduce pairs of an allowed (``low``, ``high``) and a vulnerable (``from``, ``until``) interval."""
+    """Compare allowed (``low``, ``high``) with vulnerable (``from``, ``until``) intervals."""
     low, high, start, end = F.col("low"), F.col("high"), F.col("from"), F.col("until")
     per_interval = pairs.groupBy(*finding, "ecosystem", low, high).agg(
         (F.count_if((low >= high) | ((start <= low) & (high <= end))) > 0).alias("is_covered"),

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from vulnlake.functions.versions import (
     allowed_versions,
     holds,
-    just_above,
     overlap,
     pinned_version,
     plain_version,
@@ -20,9 +19,10 @@ from vulnlake.functions.versions import (
     version_range,
     version_text,
 )
+from vulnlake.operators.evaluation import computed_once
 from vulnlake.operators.history import current_edges, dated_edges, scan_sequence
 from vulnlake.operators.joins import skew_join
-from vulnlake.operators.ordering import fold_before
+from vulnlake.operators.ordering import greatest_before, least_after, running_total, with_running
 from vulnlake.session import materialize, run_together
 from vulnlake.sources.tables import Tables
 
@@ -49,8 +49,7 @@ def requirement_styles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def version_aware_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each open finding as ``unpinned``, ``affected``, ``unreadable_range`` or ``safe``."""
-    tables = Tables(spark, data_dir)
-    declared = materialize(current_edges(tables.relations, "repo_id", *_REQUIREMENT))
+    declared, matches = _declared_and_matches(Tables(spark, data_dir))
     verdict = (
         F.when(F.bool_or(F.col("pin").isNull()), "unpinned")
         .when(F.bool_or(_is_affected()), "affected")
@@ -58,7 +57,7 @@ def version_aware_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("safe")
     )
     verdicts = (
-        skew_join(_pins(declared), _ranges(tables.live_matches), "dependency_id")
+        skew_join(_pins(declared), _ranges(matches), "dependency_id")
         .groupBy(*_REQUIREMENT, "advisory_id", "severity_label")
         .agg(verdict.alias("verdict"))
     )
@@ -84,33 +83,28 @@ def requirement_range_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upgrade_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each affected pin, the lowest patched version above it that no advisory in force holds."""
-    tables = Tables(spark, data_dir)
-    usage = current_edges(tables.relations, "repo_id", *_REQUIREMENT).groupBy(*_REQUIREMENT)
-    declared, matches = run_together(
-        spark,
-        lambda: materialize(usage.agg(F.count("*").alias("repositories"))),
-        lambda: materialize(_ranges(tables.live_matches, "first_patched_version")),
-    )
+    """For each affected pin, the lowest patched version above it that escapes every advisory."""
+    declared, matches = _declared_and_matches(Tables(spark, data_dir))
+    usage = declared.groupBy(*_REQUIREMENT).agg(F.count("*").alias("repositories"))
     affected = (
-        skew_join(declared.withColumn("pin", pinned_version(F.col("version"))), matches, "dependency_id")
+        skew_join(_with_pin(usage), _ranges(matches), "dependency_id")
         .where(_is_affected())
-        .groupBy(*_REQUIREMENT, "pin", "repositories")
+        .groupBy(*_REQUIREMENT, F.col("pin").alias("point"), "repositories")
         .agg(F.count_distinct("advisory_id").alias("advisories"))
-        .withColumn("place", _descending("pin"))
     )
-    offers = _safe_patches(matches).select(
-        "dependency_id", _descending("point").alias("place"), F.struct("point", "text").alias("offer")
-    )
-    places = materialize(affected.unionByName(offers, allowMissingColumns=True))
-    lowest_above = fold_before(places, ["dependency_id"], "place", "offer", F.min)
-    pins = places.where(F.col("pin").isNotNull())
-    return skew_join(pins, lowest_above, ["dependency_id", "place"]).select(
-        *_REQUIREMENT,
-        "repositories",
-        "advisories",
-        F.col("before.text").alias("target"),
-        (F.col("before.point")[0] != F.col("pin")[0]).alias("crosses_major"),
+    # A patch has no requirement text, so it sorts ahead of the pins of the same version.
+    points = affected.unionByName(_safe_patches(matches), allowMissingColumns=True)
+    patch = F.when(F.col("text").isNotNull(), F.struct("point", "text"))
+    return (
+        with_running(points, "dependency_id", ["point", "version"], target=least_after(patch))
+        .where(F.col("version").isNotNull())
+        .select(
+            *_REQUIREMENT,
+            "repositories",
+            "advisories",
+            F.col("target.text").alias("target"),
+            (F.col("target.point")[0] != F.col("point")[0]).alias("crosses_major"),
+        )
     )
 
 
@@ -122,16 +116,17 @@ def exposure_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     edges = dated_edges(tables.relations)
-    affected = (
+    affected = materialize(
         skew_join(_pins(edges), _ranges(tables.live_matches), "dependency_id")
         .where(_is_affected())
         .select(*_REQUIREMENT, "advisory_id")
         .distinct()
     )
-    exposed = skew_join(edges, affected, _REQUIREMENT).select("repo_id", "scanned_on", "advisory_id")
+    scan = ["repo_id", "scanned_on"]
+    exposed = skew_join(edges, affected, _REQUIREMENT).select(*scan, "advisory_id").distinct()
     in_order = Window.partitionBy("repo_id", "advisory_id").orderBy("scan_no")
     return (
-        skew_join(exposed.distinct(), scan_sequence(tables.relations), ["repo_id", "scanned_on"])
+        skew_join(exposed, scan_sequence(tables.relations), scan)
         .withColumn("unexposed_before", F.col("scan_no") - F.row_number().over(in_order))
         .groupBy("repo_id", "advisory_id", "unexposed_before")
         .agg(
@@ -148,62 +143,70 @@ def exposure_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def outdated_pins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current pins that lie below a version that any repository has ever pinned."""
     relations = Tables(spark, data_dir).relations
-    pins = materialize(
-        _pins(dated_edges(relations))
-        .where(F.col("pin").isNotNull())
-        .withColumn("place", _descending("pin"))
-    )
-    known = pins.select("dependency_id", "place").distinct().withColumn("versions", F.lit(1))
-    higher = fold_before(known, ["dependency_id"], "place", "versions").dropna()
-    newest = pins.groupBy("dependency_id").agg(F.max("pin").alias("newest"))
-    outdated = skew_join(pins.join(higher, ["dependency_id", "place"]), newest, "dependency_id").select(
+    pins = materialize(_pins(dated_edges(relations)).where(F.col("pin").isNotNull()))
+    known = with_running(
+        pins.select("dependency_id", "pin").distinct(),
+        "dependency_id",
+        [F.desc("pin")],
+        versions_behind=running_total(F.lit(1)),
+        newest=greatest_before(F.col("pin")),
+    )
+    outdated = pins.join(known.dropna(), ["dependency_id", "pin"]).select(
         *_REQUIREMENT,
         version_text(F.col("newest")).alias("newest_version"),
-        F.col("before").alias("versions_behind"),
+        "versions_behind",
         (F.col("newest")[0] - F.col("pin")[0]).cast("int").alias("majors_behind"),
     )
     declared = current_edges(relations, "repo_id", *_REQUIREMENT)
     return skew_join(declared, outdated, _REQUIREMENT).select("repo_id", *outdated.columns)
 
 
+def _declared_and_matches(tables: Tables) -> list[DataFrame]:
+    """Each repository's distinct current requirements, and the matches that are in force."""
+    declared = current_edges(tables.relations, "repo_id", *_REQUIREMENT)
+    return run_together(tables.spark, lambda: materialize(declared), lambda: tables.live_matches)
+
+
 def _pins(edges: DataFrame) -> DataFrame:
     """The distinct requirements, with the version that they ``pin``, if any."""
-    return edges.select(*_REQUIREMENT).distinct().withColumn("pin", pinned_version(F.col("version")))
+    return _with_pin(edges.select(*_REQUIREMENT).distinct())
+
+
+def _with_pin(requirements: DataFrame) -> DataFrame:
+    return computed_once(requirements, pin=pinned_version(F.col("version")))
 
 
-def _ranges(matches: DataFrame, *extra: str) -> DataFrame:
+def _ranges(matches: DataFrame) -> DataFrame:
     """The distinct entries of each package and advisory, with their ``range`` if readable."""
     text = F.col("vulnerable_version_range")
-    return (
-        matches.select("dependency_id", "advisory_id", "severity_label", text, *extra)
-        .distinct()
-        .withColumn("range", version_range(text))
-    )
+    entries = matches.select("dependency_id", "advisory_id", "severity_label", text)
+    return computed_once(entries.distinct(), range=version_range(text))
 
 
 def _is_affected() -> Column:
     return holds(F.col("range"), F.col("pin"))
 
 
-def _descending(point: str) -> Column:
-    return F.transform(point, lambda number: -number)
-
-
-def _safe_patches(ranges: DataFrame) -> DataFrame:
+def _safe_patches(matches: DataFrame) -> DataFrame:
     """Each package's patched versions (``point``, ``text``) that lie in none of its ranges.
 
-    A sweep counts the ranges that are open at each version, instead of trying every pair.
+    A sweep counts the ranges that are open at each version, instead of trying every pair. The
+    ends of ranges have no text, so they are passed before a patch at the same point.
     """
-    text = F.replace("first_patched_version", F.lit(" "))
-    patches = (
-        ranges.select("dependency_id", text.alias("text"), plain_version(text).alias("point"))
-        .dropna()
-        .withColumn("place", just_above(F.col("point")))
-    )
+    text = F.replace("first_patched_version", F.lit(" ")).alias("text")
+    texts = matches.select("dependency_id", text).distinct()
+    patches = computed_once(texts, point=plain_version(F.col("text"))).dropna()
+
     low, high = F.col("range.low"), F.col("range.high")
-    ends = F.stack(F.lit(2), low, F.lit(1), high, F.lit(-1)).alias("place", "opened")
-    events = ranges.where(low < high).select("dependency_id", ends)
-    probes = patches.select("dependency_id", "place", F.lit(0))
-    depths = fold_before(events.union(probes), ["dependency_id"], "place", "opened")
-    uncovered = depths.where(F.zeroifnull("before") == 0)
-    return skew_join(patches, uncovered, ["dependency_id", "place"], "left_semi")
+    ends = F.stack(F.lit(2), low, F.lit(1), high, F.lit(-1)).alias("point", "opened")
+    steps = (
+        _ranges(matches)
+        .where(low < high)
+        .select("dependency_id", ends)
+        .groupBy("dependency_id", "point")
+        .agg(F.sum("opened").alias("opened"))
+        .unionByName(patches, allowMissingColumns=True)
+    )
+    open_ranges = running_total(F.col("opened"))
+    swept = with_running(steps, "dependency_id", ["point", "text"], open_ranges=open_ranges)
+    return swept.where(F.col("open_ranges") == 0).select(*patches.columns).dropna()

@@ -9,7 +9,6 @@ BOOLEAN = T.BooleanType()
 INT = T.IntegerType()
 BIGINT = T.LongType()
 DOUBLE = T.DoubleType()
-DATE = T.DateType()
 TIMESTAMP = T.TimestampType()
 
 

@@ -70,8 +70,11 @@ def stream_bronze_files(
     spark: SparkSession, bronze: str, table: str, options: Mapping[str, str]
 ) -> DataFrame:
     """The lines of one table's loads as a stream, in the shape of :func:`read_bronze_lines`."""
-    files = spark.readStream.options(**options)
-    return _located(files.text(f"{bronze}/{table}/{_LOADS}", recursiveFileLookup=True), table)
+    folder = Folder(spark, bronze) / table
+    folder.create()
+    # Unfinished uploads are left out of the listing, as they may be gone when they are read.
+    files = spark.readStream.options(**options, pathGlobFilter=f"{{{_LOADS},part-*}}")
+    return _located(files.text(folder.path, recursiveFileLookup=True), table)
 
 
 def _located(text: DataFrame, folder: str) -> DataFrame:

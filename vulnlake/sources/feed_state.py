@@ -44,10 +44,12 @@ class FeedState:
 
     def report(self, table: str, rows: DataFrame, load_id: int) -> None:
         """Add one load's rows to a report table, once."""
-        AppendTable(self._spark, (self._folder / table).path, rows.schema).append(rows, str(load_id))
+        reports = AppendTable(self._spark, (self._folder / table).path, rows.schema)
+        reports.append(rows, str(load_id))
 
     def save(self, last_run: datetime, cursor: Cursor) -> None:
         """Record in one step that all runs up to ``last_run`` are loaded."""
+        times = {"last_run": last_run.isoformat(), "cursor": cursor.time.isoformat()}
         with self._cursors.next_version() as staging:
             cursor.boundary.write.parquet(staging.path)
-            staging.write_note({"last_run": last_run.isoformat(), "cursor": cursor.time.isoformat()})
+            staging.write_note(times)

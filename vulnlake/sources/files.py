@@ -11,6 +11,7 @@ import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -28,17 +29,32 @@ class Folder:
 
     def exists(self) -> bool:
         """Whether anything is at this path."""
-        system, path = self._resolve()
+        system, path = self._handle
         return system.exists(path)
 
+    def is_folder(self) -> bool:
+        """Whether what is at this path is a folder, and not a file."""
+        system, path = self._handle
+        return system.getFileStatus(path).isDirectory()
+
+    def create(self) -> None:
+        """Make the folder, if it is not there."""
+        system, path = self._handle
+        system.mkdirs(path)
+
+    def modified(self) -> int:
+        """When the entry last changed, in milliseconds."""
+        system, path = self._handle
+        return system.getFileStatus(path).getModificationTime()
+
     def has_match(self, pattern: str) -> bool:
         """Whether the name of any entry matches a glob pattern."""
-        system, path = (self / pattern)._resolve()
+        system, path = (self / pattern)._handle
         return bool(system.globStatus(path))
 
     def names(self, prefix: str) -> list[str]:
         """The sorted names of the entries that start with ``prefix``, without that prefix."""
-        system, path = self._resolve()
+        system, path = self._handle
         if not system.exists(path):
             return []
         names = (status.getPath().getName() for status in system.listStatus(path))
@@ -53,12 +69,12 @@ class Folder:
         """
         staging_name = f"_staging-{uuid.uuid4().hex}"
         staging, target = self / staging_name, self / name
-        system, staging_path = staging._resolve()
+        system, staging_path = staging._handle
         try:
             yield staging
             if target.exists():
                 raise FileExistsError(target.path)
-            if not system.rename(staging_path, target._resolve()[1]):
+            if not system.rename(staging_path, target._handle[1]):
                 raise OSError(f"could not rename {staging.path} to {target.path}")
         except BaseException:
             system.delete(staging_path, True)
@@ -69,7 +85,7 @@ class Folder:
 
     def write_note(self, note: dict[str, Any]) -> None:
         """Keep a few values beside the folder's data, in a file that table scans pass over."""
-        system, path = (self / "_note.json")._resolve()
+        system, path = (self / "_note.json")._handle
         stream = system.create(path, False)
         try:
             stream.write(json.dumps(note).encode())
@@ -78,13 +94,15 @@ class Folder:
 
     def read_note(self) -> dict[str, Any]:
         """The values given to :meth:`write_note`."""
-        system, path = (self / "_note.json")._resolve()
+        system, path = (self / "_note.json")._handle
         stream = system.open(path)
         try:
             return json.loads(stream.readAllBytes())
         finally:
             stream.close()
 
-    def _resolve(self) -> tuple[Any, Any]:
+    @cached_property
+    def _handle(self) -> tuple[Any, Any]:
+        """Hadoop's file system and path objects."""
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

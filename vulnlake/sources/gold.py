@@ -46,7 +46,10 @@ def publishing(spark: SparkSession, gold: str, names: Sequence[str]) -> Iterator
     """
     stores = {name: VersionedTable(spark, f"{gold}/{name}") for name in names}
     with ExitStack() as stack:
-        release = Release({n: stack.enter_context(stores[n].next_version()) for n in reversed(names)})
+        # The stack unwinds last in, first out.
+        release = Release(
+            {name: stack.enter_context(stores[name].next_version()) for name in reversed(names)}
+        )
         yield release
     for name, store in stores.items():
         release.tables[name] = scan_folders(spark, release.tables[name].schema, [store.current()])

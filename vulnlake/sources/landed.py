@@ -39,7 +39,8 @@ def read_dependency_snapshots(spark: SparkSession, path: str) -> DataFrame:
     return (
         with_document(spark.read.text(path), F.col("value"), "object")
         .withColumn("snapshot", read_as(document, schema))
-        .select(*(snapshot[name].alias(name) for name in identity), errors.alias("errors"), "snapshot.data")
+        .withColumn("snapshot", snapshot.withField("errors", errors))
+        .select("snapshot.*")
     )
 
 

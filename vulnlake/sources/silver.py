@@ -56,8 +56,8 @@ class LoadTable:
         if self._rows.batches():
             stored = _with_batch(self._rows.read()).select(*_REPLACED_LOAD.names).distinct()
             redone = loads.select(F.col("load_id").alias("redone"))
-            outdated = stored.join(redone, F.col("load_id").eqNullSafe(F.col("redone")), "left_semi")
-            self._replaced.append(outdated, batch)
+            is_redone = F.col("load_id").eqNullSafe(F.col("redone"))
+            self._replaced.append(stored.join(redone, is_redone, "left_semi"), batch)
         self.append(rows, batch)
 
     def read(self) -> DataFrame:
@@ -71,7 +71,8 @@ class LoadTable:
             return scan
         in_effect = [self._replaced.batch(name) for name in self._rows.batches() if name in lists]
         outdated = scan_folders(self._spark, _REPLACED_LOAD, in_effect)
-        kept = skew_join(_with_batch(scan), outdated, "stored_in", "left_anti", null_safe=["load_id"])
+        located = _with_batch(scan)
+        kept = skew_join(located, outdated, "stored_in", "left_anti", null_safe=["load_id"])
         return kept.select(*scan.columns)
 
 

@@ -5,9 +5,8 @@ A data folder holds ``<name>.parquet``, a file or a folder, for each table that
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping
-from functools import cached_property, reduce
+from functools import cached_property, lru_cache, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +15,7 @@ from pyspark.sql import types as T
 from vulnlake.functions.times import parse_timestamp
 from vulnlake.operators.findings import package_matches
 from vulnlake.operators.history import live_revisions
+from vulnlake.operators.manifests import drop_failed_snapshots, explode_dependencies
 from vulnlake.schemas import SILVER, STRING, TABLES, TIMESTAMP
 from vulnlake.sources.files import Folder
 from vulnlake.sources.silver import silver_table
@@ -28,23 +28,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         FileNotFoundError: The table is not in the folder.
         ValueError: It lacks a declared column.
     """
-    rows = spark.read.parquet(_existing_path(spark, data_dir, name))
-    columns = _declared_columns(name, rows.schema)
+    path, stored = _open(spark, data_dir, name)
+    rows = spark.read.schema(stored).parquet(path)
     if name in SILVER:
         rows = silver_table(spark, data_dir, name).without_replaced(rows)
-    return rows.select(columns)
+    return rows.select(_declared_columns(name, stored))
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, options: Mapping[str, str]
 ) -> DataFrame:
-    """A table as a stream of the files that are added to it."""
-    path = _existing_path(spark, data_dir, name)
-    stored = spark.read.parquet(path, recursiveFileLookup=True).schema
+    """A table as a stream of the files that are added to it; a redone load comes a second time."""
+    path, stored = _open(spark, data_dir, name)
     # The file source takes a single file only if it is given as a pattern.
-    pattern = re.sub(r"t$", "[t]", path)
-    files = spark.readStream.schema(stored).options(**options)
-    return files.parquet(pattern, recursiveFileLookup=True).select(_declared_columns(name, stored))
+    source = path if Folder(spark, path).is_folder() else f"{data_dir}/{{{name}}}.parquet"
+    files = spark.readStream.schema(stored).options(**options).parquet(source)
+    return files.select(_declared_columns(name, stored))
 
 
 class Tables:
@@ -65,6 +64,26 @@ class Tables:
         parts = [read_table(self.spark, folder, name) for folder in (self._data_dir, *folders)]
         return reduce(DataFrame.union, parts)
 
+    @cached_property
+    def requests(self) -> DataFrame:
+        """One row per crawl that someone asked for."""
+        return self.read("crawl_requests")
+
+    @cached_property
+    def snapshots(self) -> DataFrame:
+        """One parsed answer per fetch of a repository."""
+        return self.read("dependency_snapshots")
+
+    @cached_property
+    def pages(self) -> DataFrame:
+        """One row per page that the advisory feed served."""
+        return self.read("advisory_pages")
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        """One row per line of a landed bronze file."""
+        return self.read("bronze_lines")
+
     @cached_property
     def components(self) -> DataFrame:
         """One row per sighting of a repository or package."""
@@ -90,6 +109,11 @@ class Tables:
         """One row per affected-package entry of a revision."""
         return self.read("advisories_vulnerabilities")
 
+    @cached_property
+    def entries(self) -> DataFrame:
+        """The flattened entries of all successful snapshots."""
+        return explode_dependencies(drop_failed_snapshots(self.snapshots))
+
     @cached_property
     def matches(self) -> DataFrame:
         """The matches of packages with every revision: what the fact is built from."""
@@ -106,11 +130,17 @@ def _path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def _existing_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    path = _path(data_dir, name)
-    if not Folder(spark, path).exists():
+def _open(spark: SparkSession, data_dir: str, name: str) -> tuple[str, T.StructType]:
+    table = Folder(spark, _path(data_dir, name))
+    if not table.exists():
         raise FileNotFoundError(f"table {name} is missing from {data_dir}")
-    return path
+    return table.path, _stored_schema(spark, table.path, table.modified())
+
+
+@lru_cache(maxsize=64)
+def _stored_schema(spark: SparkSession, path: str, modified: int) -> T.StructType:
+    """Finding out a schema takes a Spark job, so it is remembered until the table is modified."""
+    return spark.read.parquet(path).schema
 
 
 def _declared_columns(name: str, stored: T.StructType) -> list[Column | str]:

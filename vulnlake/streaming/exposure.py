@@ -29,7 +29,7 @@ def stream_findings(
     """
     output = output or work_folder(spark, "findings")
     edges = stream_table(spark, data_dir, "dependency_relations", pace.source_options())
-    matches = materialize(Tables(spark, data_dir).matches.drop("summary", "description"))
+    matches = Tables(spark, data_dir).matches
     findings = AppendTable(spark, f"{output}/findings", fact_from_matches(edges, matches).schema)
     quarantine = AppendTable(spark, f"{output}/quarantined_edges", edges.schema)
 
@@ -84,7 +84,8 @@ def _severe_entries(pages: DataFrame) -> DataFrame:
         & F.col("withdrawn_at").isNull()
         & is_severe(stated_severity(F.col("severity")))
     )
-    records = page_records(parse_pages(pages)).where(alarming)
+    fields = ["ghsa_id", "withdrawn_at", "severity", "vulnerabilities"]
+    records = page_records(parse_pages(pages), fields).where(alarming)
     return flatten_structs(
         records.select(F.col("ghsa_id").alias("_parent_id"), F.inline("vulnerabilities"))
     )

@@ -16,7 +16,7 @@ from vulnlake.operators.lines import (
     rejected,
 )
 from vulnlake.schemas import SILVER
-from vulnlake.session import cached, run_together
+from vulnlake.session import cached
 from vulnlake.sources.bronze import stream_bronze_files
 from vulnlake.sources.silver import append_silver, quarantine_table, silver_table
 from vulnlake.sources.tables import Tables
@@ -46,11 +46,8 @@ def stream_to_silver(
     def store(batch: DataFrame, number: str) -> None:
         spark, name = batch.sparkSession, f"{source}-{number}"
         with cached(check_lines(batch, table, required)) as checked:
-            run_together(
-                spark,
-                lambda: append_silver(accepted(checked), silver, table, name),
-                lambda: quarantine_table(spark, silver, table).append(rejected(checked), name),
-            )
+            append_silver(accepted(checked), silver, table, name)
+            quarantine_table(spark, silver, table).append(rejected(checked), name)
 
     return start_batches(lines, store, f"{silver}/checkpoints/{source}/{table}", pace)
 
