@@ -20,7 +20,8 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     for name in TABLES:
         path = Path(data_dir, f"{name}.parquet")
         if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(name)
     return connection
 
 
@@ -47,7 +48,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     have, want = bag(actual), bag(expected)
     extra, missing = list((have - want).elements()), list((want - have).elements())
     assert not extra and not missing, (
-        f"{len(extra)} unexpected rows, such as {extra[:3]}; {len(missing)} missing, such as {missing[:3]}"
+        f"{len(extra)} unexpected rows, such as {extra[:3]}; "
+        f"{len(missing)} missing, such as {missing[:3]}"
     )
 
 
