@@ -23,7 +23,10 @@ def spark() -> SparkSession:
         "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "8g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        # On tables this small, the optimising compiler costs more than it gains.
+        "spark.driver.extraJavaOptions": (
+            "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+        ),
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

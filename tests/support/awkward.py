@@ -178,8 +178,8 @@ def _response(random: Random, number: int) -> dict:
     return {
         "response_id": number,
         "owner": "acme",
-        "repo": " r",
-        "fetched_at": at(),
+        "repo": f" r{number % 7}",
+        "fetched_at": at(hours=number // 2 * 3),
         "http_status": status,
         "body": text,
     }

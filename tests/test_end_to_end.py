@@ -1,4 +1,4 @@
-"""Whole runs, through the command line and across simulated stops."""
+"""Whole runs, from the command line and across stops. The cut-off line is made up for the test."""
 
 from __future__ import annotations
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import rows
 from tests.support.comparison import assert_same_rows, bag, defined_rows
 from vulnlake.plans.gold import build
-from vulnlake.plans.gold.refresh import MONTHLY_CUTOFFS, LateRowsError, refresh_fact_incrementally
+from vulnlake.plans.gold.refresh import MONTHLY_CUTOFFS, RetractionError, refresh_fact_incrementally
 from vulnlake.schemas import SILVER
 from vulnlake.sources.gold import FACT, GOLD_KEYS, QUARANTINED_EDGES, read_gold, register_gold
 from vulnlake.sources.tables import read_table
@@ -69,14 +69,22 @@ def test_refreshes_resume_and_add_nothing_twice(spark, awkward_rows, tmp_path):
     repeated = refresh_fact_incrementally(spark, silver, fact)
     assert_same_rows(repeated, defined_rows(silver, "refresh_fact_incrementally"))
     assert set(earlier_files) < set(repeated.inputFiles())
+    assert len(list((tmp_path / "fact").iterdir())) == 3
 
-    edges = awkward_rows["dependency_relations"]
-    rows.write_tables(
-        tmp_path, dependency_relations=[e | {"detected_at": rows.at(999)} for e in edges]
-    )
-    extended = refresh_fact_incrementally(spark, silver, fact, [None])
-    assert_same_rows(extended.drop("refresh_no"), defined_rows(silver, FACT))
 
-    rows.write_tables(tmp_path, dependency_relations=edges[:1])
-    with pytest.raises(LateRowsError):
-        refresh_fact_incrementally(spark, silver, fact, [None])
+def test_refreshes_take_in_late_rows_of_every_table(spark, awkward_rows, awkward_dir, tmp_path):
+    for part in range(3):
+        arrived = {name: awkward_rows[name][part::3] for name in SILVER}
+        silver = rows.write_tables(tmp_path, **arrived)
+        fact = refresh_fact_incrementally(spark, silver, f"{tmp_path}/fact", [None])
+    assert_same_rows(fact.drop("refresh_no"), defined_rows(awkward_dir, FACT))
+
+
+@pytest.mark.parametrize("table", ["dependency_relations", "advisories"])
+def test_a_refresh_notices_that_rows_are_gone(spark, awkward_rows, tmp_path, table):
+    silver = rows.write_tables(tmp_path, **silver_rows(awkward_rows))
+    refresh_fact_incrementally(spark, silver, f"{tmp_path}/fact", [None])
+    (stored,) = (tmp_path / f"{table}.parquet").iterdir()
+    pq.write_table(pq.read_table(stored)[30:], stored)
+    with pytest.raises(RetractionError):
+        refresh_fact_incrementally(spark, silver, f"{tmp_path}/fact", [None])

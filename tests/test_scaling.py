@@ -61,5 +61,11 @@ def test_the_fact_reads_edges_once_and_no_long_text(spark, sample_dir):
     assert not re.search("description|summary|purl|github_url", scanned)
 
 
+def test_links_are_made_without_reading_package_names(spark, sample_dir):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plan = executed_plan(all_queries()["repository_links"](spark, sample_dir))
+    assert "login:string" in plan and "packageName" not in plan
+
+
 def test_failed_snapshots_are_dropped_in_the_scan(spark, sample_dir):
     assert "DataFilters: [isnull(errors" in executed_plan(Tables(spark, sample_dir).entries)

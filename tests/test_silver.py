@@ -18,7 +18,7 @@ from vulnlake.plans.silver.audit import silver_integrity_audit
 from vulnlake.plans.silver.backfill import backfill_silver
 from vulnlake.plans.silver.upserts import upsert_current_components, upsert_latest_advisories
 from vulnlake.schemas import ADVISORY_TABLES
-from vulnlake.sources.bronze import read_bronze_lines
+from vulnlake.sources.bronze import read_bronze_lines, stream_bronze_files
 from vulnlake.sources.silver import quarantine_table
 from vulnlake.sources.tables import read_table
 from vulnlake.streaming import ingest
@@ -95,6 +95,22 @@ def test_a_batch_that_stopped_halfway_is_completed(spark, tmp_path, monkeypatch)
     assert (parents(spark, tmp_path), quarantined(spark, tmp_path).total()) == ("a", 1)
 
 
+def test_a_running_stream_takes_files_as_they_land(spark, tmp_path):
+    pace = Pace(every="200 milliseconds")
+    lines = stream_bronze_files(spark, f"{tmp_path}/bronze", EDGES, pace.source_options())
+    query = ingest.stream_to_silver(lines, f"{tmp_path}/silver", EDGES, pace=pace)
+    try:
+        for load, seen in enumerate(["a", "ab"]):
+            upload = land(tmp_path, f"{load}.tmp", edge_line(seen[-1]))
+            upload.rename(upload.with_suffix(".jsonl"))
+            # The first call may be answered by a listing that began before the file landed.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert parents(spark, tmp_path) == seen
+    finally:
+        query.stop()
+
+
 def test_children_wait_for_their_parent(spark, tmp_path):
     land(tmp_path, "1.jsonl", *['{"_parent_id": "r"}'] * 2, table="advisories_cwes")
     resume(spark, tmp_path, ADVISORY_TABLES)

@@ -105,13 +105,11 @@ def join_dependency_versions(edges: DataFrame, dependencies: DataFrame) -> DataF
     return skew_join(edges, dependencies, "dependency_id", null_safe=["version"])
 
 
-def fact_from_matches(
-    relations: DataFrame, matches: DataFrame, extra: Sequence[Column] = ()
-) -> DataFrame:
+def fact_from_matches(relations: DataFrame, matches: DataFrame) -> DataFrame:
     """The fact rows of some edges, given :func:`package_matches`; needs no dimension."""
     findings = skew_join(fact_edges(relations), matches, "dependency_id")
     key = dependency_key(F.col("dependency_id"), F.col("version"))
-    return findings.select(*_fact_columns(key), *extra)
+    return findings.select(*_fact_columns(key))
 
 
 def fact_from_dimensions(

@@ -86,21 +86,19 @@ def propagate(
         count_hops: Add 1 to a value for each link that it crosses.
     """
     names = [name for name in values.columns if name != "id"]
-    carried = [(F.col(name) + F.col("hops") if count_hops else F.col(name)) for name in names]
-    combined = [combine(F.col(name)).alias(name) for name in names]
+    carried = {name: F.col(name) + F.col("hops") if count_hops else F.col(name) for name in names}
+    combined = [combine(carried[name]).alias(name) for name in names]
     known = [combine(F.when(F.col("hops") == 0, F.col(name))).alias(name) for name in names]
-    is_news = F.struct(*combined) != F.struct(*known)
-
-    def send(senders: DataFrame, routes: DataFrame) -> DataFrame:
-        sent = skew_join(routes, senders, "id").select("dst", "hops", *carried)
-        return sent.toDF("id", "hops", *names)
+    is_news = (F.struct(*combined) != F.struct(*known)).alias("is_news")
+    receiver = F.col("dst").alias("id")
 
     state, senders = values, values.dropna(how="all", subset=names)
     for routes in _routes_by_pass(values.select("id"), links):
         for _ in range(_STEPS_PER_PASS - 1):
-            senders = send(senders, routes).groupBy("id").agg(*combined)
-        messages = send(senders, routes).union(state.select("id", F.lit(0), *names))
-        state = materialize(messages.groupBy("id").agg(*combined, is_news.alias("is_news")))
+            senders = skew_join(routes, senders, "id").groupBy(receiver).agg(*combined)
+        messages = skew_join(routes, senders, "id").select("dst", "hops", *names)
+        with_own = messages.union(state.select("id", F.lit(0), *names))
+        state = materialize(with_own.groupBy(receiver).agg(*combined, is_news))
         senders = state.where("is_news").drop("is_news")
         if senders.isEmpty():
             break
@@ -116,7 +114,7 @@ def _routes_by_pass(vertices: DataFrame, links: DataFrame) -> Iterator[DataFrame
     steps = links.select(F.col("src").alias("id"), "dst", F.lit(1).alias("hops"))
     routes = steps.union(vertices.select("id", "id", F.lit(0)))
     yield from itertools.repeat(routes, _PASSES_BEFORE_SHORTCUTS)
-    jumps = links.groupBy("dst").agg(F.min_by("src", F.xxhash64("src", "dst")).alias("id"))
+    jumps = materialize(_chain_predecessors(links))
     for level in range(1, _SHORTCUT_LEVELS + 1):
         near, far = jumps.withColumnRenamed("id", "via"), jumps.withColumnRenamed("dst", "via")
         jumps = materialize(skew_join(near, far, "via").select("id", "dst"))
@@ -126,6 +124,20 @@ def _routes_by_pass(vertices: DataFrame, links: DataFrame) -> Iterator[DataFrame
     yield from itertools.repeat(routes)
 
 
+def _chain_predecessors(links: DataFrame) -> DataFrame:
+    """For each ``dst``, the ``id`` before it that is likeliest to lie on a long chain.
+
+    That is one with a predecessor of its own, and among those the least like a hub.
+    """
+    fan_out = links.groupBy("src").count()
+    continuing = fan_out.join(reverse(links).select("src").distinct(), "src")
+    return (
+        skew_join(links, continuing, "src")
+        .groupBy("dst")
+        .agg(F.min_by("src", F.struct("count", "src")).alias("id"))
+    )
+
+
 def weak_components(graph: Graph) -> DataFrame:
     """The vertices with ``component``, the least ID that links join them to in any direction.
 
@@ -169,7 +181,7 @@ def strong_components(graph: Graph) -> DataFrame:
     and are dropped. That shatters the graph, and the small remainder is treated the same way.
     """
     links = graph.links
-    settled = [graph.vertices.select("id", F.col("id").alias("component")).limit(0)]
+    settled = [graph.vertices.select("id", F.col("id").alias("component")).where(F.lit(False))]
     for attempt in itertools.count():
         inner = materialize(links.select("src").intersect(links.select("dst")).toDF("id"))
         if inner.isEmpty():

@@ -31,10 +31,18 @@ def last_scans(relations: DataFrame) -> DataFrame:
 
 
 def current_edges(relations: DataFrame, *columns: str) -> DataFrame:
-    """The distinct values of some columns of :func:`dated_edges` among the current edges."""
+    """The distinct values of some columns of :func:`dated_edges` among the current edges.
+
+    The history shrinks to the last day of each value before anything is shuffled.
+    """
     scan = ["repo_id", "scanned_on"]
-    current = skew_join(dated_edges(relations), last_scans(relations), scan, "left_semi")
-    return current.select(*columns).distinct()
+    last_seen = (
+        dated_edges(relations)
+        .groupBy("repo_id", *(name for name in columns if name not in scan))
+        .agg(F.max("scanned_on").alias("scanned_on"))
+    )
+    current = skew_join(last_seen, last_scans(relations), scan).select(*columns)
+    return current if "repo_id" in columns else current.distinct()
 
 
 def scan_sequence(relations: DataFrame) -> DataFrame:

@@ -88,7 +88,7 @@ def explode_dependencies(
         F.col("file.dependencies.nodes").alias("entries"),
     )
     name = F.coalesce("entry.packageName", F.lit(UNKNOWN))
-    source = source_name(F.col("entry.repository.owner.login"), F.col("entry.repository.name"))
+    source = _entry_source()
     return manifests.select("*", F.posexplode("entries").alias("entry_no", "entry")).select(
         *plain,
         "manifest_no",
@@ -110,8 +110,14 @@ def repository_links(snapshots: DataFrame) -> DataFrame:
     ``entries`` counts the entries behind a link. Self-links stay.
     """
     return (
-        explode_dependencies(latest_snapshots(snapshots))
-        .where(F.col("source").isNotNull())
-        .groupBy(repository_name().alias("src"), F.col("source").alias("dst"))
+        latest_snapshots(snapshots)
+        .select(repository_name(), F.explode(f"{MANIFESTS}.dependencies.nodes").alias("entries"))
+        .withColumn("entry", F.explode("entries"))
+        .groupBy(F.col("repository").alias("src"), _entry_source().alias("dst"))
         .agg(F.count("*").alias("entries"))
+        .where(F.col("dst").isNotNull())
     )
+
+
+def _entry_source() -> Column:
+    return source_name(F.col("entry.repository.owner.login"), F.col("entry.repository.name"))

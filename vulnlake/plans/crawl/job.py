@@ -61,7 +61,7 @@ def crawl_components(
 def crawl_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repositories that each request reaches, at what depth, and whether they were fetched."""
     tables = Tables(spark, data_dir)
-    return crawl_visits(tables.requests, tables.snapshots).drop("snapshot_id")
+    return crawl_visits(tables.requests, tables.snapshot_sources).drop("snapshot_id")
 
 
 def _crawled(

@@ -8,9 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulnlake.functions.ecosystems import UNKNOWN
+from vulnlake.functions.times import utc_day
 from vulnlake.operators import manifests
 from vulnlake.operators.manifests import MANIFESTS, PAGE_SIZE, entry_count, repository_name
-from vulnlake.operators.responses import parse_responses, unusable_responses, usable_snapshots
+from vulnlake.operators.responses import (
+    USABLE_STATUSES,
+    parse_responses,
+    unusable_responses,
+    usable_snapshots,
+)
 from vulnlake.session import cached, work_folder, write_and_reread
 from vulnlake.sources.tables import Tables, read_table
 
@@ -40,6 +46,31 @@ def read_dependency_responses(
     return sizes.unionByName(reasons, allowMissingColumns=True)
 
 
+def fetch_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how fetching went for the repositories tried, and so whether retrying pays.
+
+    A repository is ``fetched_at_once`` if an answer at the time of its first attempt was usable,
+    ``recovered`` if only a later one was, and otherwise ``lost`` for that day.
+    """
+    answers = parse_responses(read_table(spark, data_dir, "dependency_responses"))
+    time, succeeded = F.col("fetched_at"), F.col("first_success")
+    return (
+        answers.groupBy(utc_day(time).alias("fetched_on"), repository_name())
+        .agg(
+            F.count("*").alias("attempts"),
+            F.min(time).alias("first_attempt"),
+            F.min(F.when(F.col("status").isin(*USABLE_STATUSES), time)).alias("first_success"),
+        )
+        .groupBy("fetched_on")
+        .agg(
+            F.sum("attempts").alias("attempts"),
+            F.count_if(succeeded == F.col("first_attempt")).alias("fetched_at_once"),
+            F.count_if(succeeded > F.col("first_attempt")).alias("recovered"),
+            F.count_if(succeeded.isNull()).alias("lost"),
+        )
+    )
+
+
 def cap_manifest_entries(
     spark: SparkSession,
     data_dir: str,
@@ -48,7 +79,7 @@ def cap_manifest_entries(
     max_entries: int = PAGE_SIZE,
 ) -> DataFrame:
     """Write the snapshots as the API's limits would leave them, and show what gets cut off."""
-    snapshots = read_table(spark, data_dir, "dependency_snapshots")
+    snapshots = Tables(spark, data_dir).snapshots
     sized = snapshots.select(
         "*",
         F.zeroifnull(F.array_size(MANIFESTS)).alias("manifests"),
@@ -84,7 +115,7 @@ def manifest_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repository_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repository-to-repository graph that crawls and graph jobs walk."""
-    return manifests.repository_links(read_table(spark, data_dir, "dependency_snapshots"))
+    return manifests.repository_links(Tables(spark, data_dir).snapshot_sources)
 
 
 def unknown_manifest_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,8 +141,9 @@ def recrawl_backlog(
 
     Age is measured from the newest snapshot of any repository, not from the clock.
     """
-    snapshots = read_table(spark, data_dir, "dependency_snapshots")
-    requested = read_table(spark, data_dir, "crawl_requests").select(
+    tables = Tables(spark, data_dir)
+    snapshots = tables.snapshot_sources
+    requested = tables.requests.select(
         repository_name(), F.lit(True).alias("is_request"), F.lit(False).alias("is_dependent")
     )
     linked = manifests.repository_links(snapshots).select(

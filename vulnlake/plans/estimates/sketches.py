@@ -127,7 +127,7 @@ def approx_transitive_dependents(
     spark: SparkSession, data_dir: str, precision: int = 10
 ) -> DataFrame:
     """About how many repositories depend on each one at any distance, beside the direct count."""
-    graph = snapshot_graph(Tables(spark, data_dir).snapshots)
+    graph = snapshot_graph(Tables(spark, data_dir).snapshot_sources)
     return (
         with_degrees(graph)
         .join(estimate_ancestors(graph, precision), "id")

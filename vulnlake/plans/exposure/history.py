@@ -15,7 +15,7 @@ from vulnlake.operators.findings import (
     package_matches,
     summarise_findings,
 )
-from vulnlake.operators.history import dated_edges, revision_timeline
+from vulnlake.operators.history import dated_edges, latest_revisions, revision_timeline
 from vulnlake.operators.joins import skew_join
 from vulnlake.sources.tables import Tables
 
@@ -131,6 +131,28 @@ def daily_exposure_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def superseded_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per advisory, how far the fact overstates it by keeping every revision.
+
+    Its findings are ``live`` on the revision in force, ``withdrawn`` on a latest revision that is
+    withdrawn, and ``superseded`` on any earlier one.
+    """
+    tables = Tables(spark, data_dir)
+    latest = latest_revisions(tables.advisories).select(
+        F.col("_row_id").alias("internal_id"),
+        F.when(F.col("withdrawn_at").isNull(), "live").otherwise("withdrawn").alias("standing"),
+    )
+    matches = skew_join(tables.matches, latest, "internal_id", "left")
+    usage = fact_edges(tables.relations).groupBy("dependency_id").count()
+    return (
+        skew_join(matches.fillna({"standing": "superseded"}), usage, "dependency_id")
+        .groupBy("advisory_id")
+        .pivot("standing", ["live", "withdrawn", "superseded"])
+        .sum("count")
+        .fillna(0)
+    )
+
+
 def findings_as_of_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """What was known when: each fetch against only the revisions in force at that moment.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,34 +20,37 @@ DIMENSIONS: dict[str, Callable[[Tables], DataFrame]] = {
     "dim_advisory": lambda silver: dimensions.dim_advisory(silver.advisories, silver.cwes),
     "dim_date": lambda silver: dimensions.dim_date(dimensions.date_spine(silver.spark)),
 }
+_READ_BY_FACT = ("dim_dependency", "dim_advisory")
 
 
-def publish_gold(
-    silver: Tables, gold: str, dimension_names: Sequence[str] = tuple(DIMENSIONS)
-) -> dict[str, DataFrame]:
-    """Rebuild dimensions, then the fact from them, and publish all once all are written.
+def publish_gold(silver: Tables, gold: str, *, all_dimensions: bool = True) -> dict[str, DataFrame]:
+    """Rebuild the dimensions, then the fact from them, and publish all once all are written.
 
-    ``dimension_names`` must include ``dim_dependency`` and ``dim_advisory``, which the fact
-    reads. Edges that cannot enter the fact are published as ``quarantined_edges``.
+    Without ``all_dimensions``, only the two that the fact reads are rebuilt. Edges that cannot
+    enter the fact are published as ``quarantined_edges``.
 
     Returns:
         Scans of the published tables, by name.
     """
-    with publishing(silver.spark, gold, [*dimension_names, QUARANTINED_EDGES, FACT]) as release:
+    spark = silver.spark
+    others = [name for name in DIMENSIONS if all_dimensions and name not in _READ_BY_FACT]
+    with publishing(spark, gold, [*_READ_BY_FACT, *others, QUARANTINED_EDGES, FACT]) as release:
 
-        def build(name: str) -> None:
-            release.write(name, DIMENSIONS[name](silver))
+        def dimension(name: str) -> DataFrame:
+            return release.write(name, DIMENSIONS[name](silver))
+
+        def fact() -> None:
+            builds = [partial(dimension, name) for name in _READ_BY_FACT]
+            dependencies, revisions = run_together(spark, *builds)
+            edges, entries = silver.relations, silver.vulnerabilities
+            release.write(FACT, fact_from_dimensions(edges, dependencies, entries, revisions))
 
         run_together(
-            silver.spark,
-            partial(release.write, QUARANTINED_EDGES, malformed_edges(silver.relations)),
-            *(partial(build, name) for name in dimension_names),
-        )
-        built = release.tables
-        fact = fact_from_dimensions(
-            silver.relations, built["dim_dependency"], silver.vulnerabilities, built["dim_advisory"]
+            spark,
+            fact,
+            lambda: release.write(QUARANTINED_EDGES, malformed_edges(silver.relations)),
+            *(partial(dimension, name) for name in others),
         )
-        release.write(FACT, fact)
     return release.tables
 
 

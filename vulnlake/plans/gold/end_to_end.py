@@ -39,7 +39,7 @@ def run_sync(pages: DataFrame, lake: Lake, history: str | None = None) -> dict[s
     """
     _feed_to_silver(pages, lake)
     silver = _silver(pages.sparkSession, lake, history)
-    return publish_gold(silver, lake.gold, ["dim_advisory", "dim_dependency"])
+    return publish_gold(silver, lake.gold, all_dimensions=False)
 
 
 def run_scan(

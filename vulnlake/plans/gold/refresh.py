@@ -1,49 +1,36 @@
-"""Keeping the fact up to date by adding to it instead of rebuilding it."""
+"""Keeping the fact up to date by adding to it instead of rebuilding it.
+
+The fact is edges joined with matches, so what is new in it is the new edges with all matches,
+and the old edges with the new matches. Times alone cannot tell old from new, since loads arrive
+late. Each refresh therefore saves which edge files it read and which matches it added.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vulnlake.operators.findings import fact_from_matches, package_matches
-from vulnlake.session import run_together, work_folder
-from vulnlake.sources.stores import AppendTable
-from vulnlake.sources.tables import Tables
+from vulnlake.operators.joins import skew_join
+from vulnlake.schemas import BIGINT, STRING, TIMESTAMP, record
+from vulnlake.session import materialize, run_together, work_folder
+from vulnlake.sources.files import Folder
+from vulnlake.sources.stores import scan_folders
+from vulnlake.sources.tables import Tables, read_table
 
 MONTHLY_CUTOFFS = (datetime(2026, 5, 1, tzinfo=UTC), datetime(2026, 6, 1, tzinfo=UTC), None)
 
+_END_OF_TIME = datetime.max.replace(tzinfo=UTC)
+_EDGE_FILE = record(file=STRING, newest=TIMESTAMP, rows=BIGINT)
 
-class LateRowsError(RuntimeError):
-    """An input changed behind the point that the fact has reached; only a rebuild is right."""
-
-
-@dataclass(frozen=True)
-class Progress:
-    """How far one input has been processed: its newest time in microseconds, and its row count."""
-
-    newest: int | None = None
-    rows: int = 0
-
-    def covers(self, time: str) -> Column:
-        """Whether a row with this time column has been processed."""
-        if self.newest is None:
-            return F.lit(False)
-        return F.col(time) <= F.timestamp_micros(F.lit(self.newest))
 
-    def advanced(self, table: DataFrame, time: str, cutoff: datetime | None) -> Progress:
-        """The progress once the rows before ``cutoff``, or else all rows, are processed too."""
-        seen = table if cutoff is None else table.where(self.covers(time) | (F.col(time) < cutoff))
-        newest, rows, covered = seen.select(
-            F.max(F.unix_micros(time)), F.count("*"), F.count_if(self.covers(time))
-        ).first()
-        if covered != self.rows:
-            raise LateRowsError(f"{covered} rows now lie behind the saved {time}, not {self.rows}")
-        return Progress(newest, rows)
+class RetractionError(RuntimeError):
+    """Rows that the fact was built on are gone, as after a redone load. It needs a rebuild."""
 
 
 def refresh_fact_incrementally(
@@ -54,44 +41,111 @@ def refresh_fact_incrementally(
 ) -> DataFrame:
     """Refresh the fact in ``output`` once per cutoff, and return it with each row's ``refresh_no``.
 
-    A refresh sees the edges and revisions before its cutoff (``None`` for all), and appends the
-    new edges' findings and the older edges' findings on new revisions. Its rows and its progress
-    are stored in one step, and a refresh that was already done is skipped.
-
-    Raises:
-        LateRowsError: Rows have arrived with times that earlier refreshes had passed.
+    A refresh sees the edges and revisions dated before its cutoff, or all of them for ``None``.
     """
     tables = Tables(spark, data_dir)
-    edges, advisories = tables.relations, tables.advisories
-    matches = package_matches(tables.components, tables.vulnerabilities, advisories, ["updated_at"])
+    fact = GrowingFact(
+        Folder(spark, output or work_folder(spark, "fact")),
+        read_table(spark, data_dir, "dependency_relations", with_file=True),
+        package_matches(
+            tables.components, tables.vulnerabilities, tables.advisories, keep=["updated_at"]
+        ),
+    )
+    for cutoff in cutoffs:
+        fact.refresh(cutoff)
+    return fact.read()
 
-    def findings(number: int, of_edges: Column, of_revisions: Column) -> DataFrame:
-        refresh_no = [F.lit(number).alias("refresh_no")]
-        return fact_from_matches(edges.where(of_edges), matches.where(of_revisions), refresh_no)
 
-    schema = findings(0, F.lit(False), F.lit(False)).schema
-    fact = AppendTable(spark, output or work_folder(spark, "fact"), schema)
-    for cutoff in cutoffs:
-        done = fact.batches()
-        note = fact.batch(done[-1]).read_note() if done else {}
-        old_edges = Progress(**note.get("edges", {}))
-        old_revisions = Progress(**note.get("revisions", {}))
-        all_edges, all_revisions = run_together(
-            spark,
-            partial(old_edges.advanced, edges, "detected_at", cutoff),
-            partial(old_revisions.advanced, advisories, "updated_at", cutoff),
+class GrowingFact:
+    """A fact table made of refreshes, each stored in one step together with its progress.
+
+    Args:
+        folder: Where the refreshes are kept.
+        edges: All silver edges, each with its ``file``.
+        matches: All matches, each with the ``updated_at`` of its revision.
+    """
+
+    def __init__(self, folder: Folder, edges: DataFrame, matches: DataFrame) -> None:
+        self._folder = folder
+        self._edges = edges
+        self._matches = matches
+
+    def read(self) -> DataFrame:
+        """The findings of all refreshes so far."""
+        schema = _findings(self._edges, self._matches, 0).schema
+        return self._saved("findings", schema, self._refreshes())
+
+    def refresh(self, cutoff: datetime | None) -> None:
+        """Append the findings that are newly possible.
+
+        A cutoff before the last one was dealt with long ago. The last one again makes a further
+        refresh only if rows have arrived since.
+
+        Raises:
+            RetractionError: An input has lost rows since the last refresh.
+        """
+        done = self._refreshes()
+        reach = (cutoff or _END_OF_TIME).timestamp()
+        reached = done[-1].read_note()["cutoff"] if done else -math.inf
+        if reach < reached:
+            return
+
+        read_before = self._saved("edge_files", _EDGE_FILE, done[-1:])
+        edges = skew_join(
+            self._edges.where(_before("detected_at", cutoff)), read_before, "file", "left"
+        ).withColumn("is_old", (F.col("detected_at") <= F.col("newest")).eqNullSafe(True))
+        matches = self._matches.where(_before("updated_at", cutoff))
+        files, new_matches = run_together(
+            self._folder.spark,
+            lambda: _file_progress(edges, read_before),
+            lambda: _added_rows(matches, self._saved("matches", matches.schema, done)),
         )
-        reach = (cutoff or datetime.max.replace(tzinfo=UTC)).timestamp()
-        is_repeat = bool(done) and reach <= note["reach"]
-        if is_repeat and (all_edges, all_revisions) == (old_edges, old_revisions):
-            continue
+        if reach == reached and files.where("rows > old_rows").isEmpty() and new_matches.isEmpty():
+            return
 
         number = len(done) + 1
-        was_edge, was_revision = old_edges.covers("detected_at"), old_revisions.covers("updated_at")
-        is_edge, is_revision = all_edges.covers("detected_at"), all_revisions.covers("updated_at")
-        added = findings(number, is_edge & ~was_edge, is_revision).union(
-            findings(number, was_edge, is_revision & ~was_revision)
+        added = _findings(edges.where("NOT is_old"), matches, number).union(
+            _findings(edges.where("is_old"), new_matches, number)
         )
-        progress = {"edges": asdict(all_edges), "revisions": asdict(all_revisions), "reach": reach}
-        fact.append(added, f"{number:010d}", progress)
-    return fact.read()
+        with self._folder.creating(f"refresh={number:010d}") as staging:
+            staging.write_note({"cutoff": reach})
+            run_together(
+                self._folder.spark,
+                lambda: added.write.parquet(f"{staging.path}/findings"),
+                lambda: files.write.parquet(f"{staging.path}/edge_files"),
+                lambda: new_matches.write.parquet(f"{staging.path}/matches"),
+            )
+
+    def _refreshes(self) -> list[Folder]:
+        return [self._folder / f"refresh={name}" for name in self._folder.names("refresh=")]
+
+    def _saved(self, part: str, schema: T.StructType, refreshes: Sequence[Folder]) -> DataFrame:
+        return scan_folders(self._folder.spark, schema, [folder / part for folder in refreshes])
+
+
+def _file_progress(edges: DataFrame, read_before: DataFrame) -> DataFrame:
+    """How far each file will have been read, once it is sure to hold what was read before."""
+    files = materialize(
+        edges.groupBy("file").agg(
+            F.max("detected_at").alias("newest"),
+            F.count("*").alias("rows"),
+            F.count_if("is_old").alias("old_rows"),
+        )
+    )
+    if not read_before.select("file", "rows").exceptAll(files.select("file", "old_rows")).isEmpty():
+        raise RetractionError("edges that are in the fact are no longer in silver")
+    return files
+
+
+def _added_rows(matches: DataFrame, old_matches: DataFrame) -> DataFrame:
+    if not old_matches.exceptAll(matches).isEmpty():
+        raise RetractionError("matches that are in the fact no longer follow from silver")
+    return materialize(matches.exceptAll(old_matches))
+
+
+def _before(time: str, cutoff: datetime | None) -> Column:
+    return F.lit(True) if cutoff is None else F.col(time) < cutoff
+
+
+def _findings(edges: DataFrame, matches: DataFrame, number: int) -> DataFrame:
+    return fact_from_matches(edges, matches).withColumn("refresh_no", F.lit(number))

@@ -34,9 +34,9 @@ def warehouse_repository_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def transitive_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per crawl request, the advisories in force within its reach, and where each is nearest."""
     tables = Tables(spark, data_dir)
-    snapshots = tables.read("dependency_snapshots")
-    visits = materialize(crawl_visits(tables.read("crawl_requests"), snapshots))
-    used = snapshots.join(visits.select("snapshot_id").distinct(), "snapshot_id", "left_semi")
+    visits = materialize(crawl_visits(tables.requests, tables.snapshot_sources))
+    visited = visits.select("snapshot_id").distinct()
+    used = tables.snapshots.join(visited, "snapshot_id", "left_semi")
     packages = explode_dependencies(used).select("snapshot_id", "name", "ecosystem")
 
     live = project_advisories(live_revisions(tables.advisories))

@@ -23,7 +23,7 @@ def repository_pagerank(
     spark: SparkSession, data_dir: str, damping: float = 0.85, iterations: int = 20
 ) -> DataFrame:
     """How much of the whole graph rests on each repository. The scores sum to 1."""
-    graph = snapshot_graph(Tables(spark, data_dir).snapshots)
+    graph = snapshot_graph(Tables(spark, data_dir).snapshot_sources)
     return (
         graphs.with_degrees(graph)
         .join(graphs.pagerank(graph, damping, iterations), "id")
@@ -38,7 +38,7 @@ def repository_pagerank(
 
 def repository_islands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repository's island, named after its least member; no link leaves an island."""
-    graph = snapshot_graph(Tables(spark, data_dir).snapshots)
+    graph = snapshot_graph(Tables(spark, data_dir).snapshot_sources)
     members = graphs.weak_components(graph)
     islands = members.groupBy("component").agg(
         F.min("name").alias("island"), F.count("*").alias("island_size")
@@ -50,7 +50,7 @@ def repository_islands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dependency_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repositories that depend on each other in a circle, and so must be patched together."""
-    graph = snapshot_graph(Tables(spark, data_dir).snapshots)
+    graph = snapshot_graph(Tables(spark, data_dir).snapshot_sources)
     members = materialize(graphs.strong_components(graph))
     inner_links = (
         graphs.component_links(graph.links, members)
@@ -73,7 +73,7 @@ def upgrade_waves(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Repositories on a common cycle form one ``unit`` and share a wave.
     """
-    graph = snapshot_graph(Tables(spark, data_dir).snapshots)
+    graph = snapshot_graph(Tables(spark, data_dir).snapshot_sources)
     members = materialize(graphs.strong_components(graph))
     between_units = materialize(
         graphs.component_links(graph.links, members).where(F.col("src") != F.col("dst")).distinct()

@@ -43,7 +43,7 @@ def upsert_current_components(
 
     if table.current() is None:
         stored = _sightings(read_table(spark, data_dir, "components"), "stored")
-        save(stored, lines.select(*_FILE).limit(0))
+        save(stored, lines.select(*_FILE).where(F.lit(False)))
     merged_files = saved("merged_files")
     fresh = skew_join(lines, merged_files, _FILE, "left_anti")
     if not fresh.isEmpty():

@@ -95,7 +95,7 @@ def routed_row_counts(spark: SparkSession, data_dir: str, output: str | None = N
 def crawl_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many vertices and edges each request would land, without landing them."""
     tables = Tables(spark, data_dir)
-    visits = materialize(crawl.crawl_visits(tables.requests, tables.snapshots))
+    visits = materialize(crawl.crawl_visits(tables.requests, tables.snapshot_sources))
     graph = crawl.build_dependency_graph(crawl.visited_snapshots(visits, tables.snapshots))
     return _graph_sizes(*graph, "request_id")
 
@@ -104,14 +104,14 @@ def second_crawl_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each requested repository (``seed``) links to that a crawl has not yet visited."""
     tables = Tables(spark, data_dir)
     start = _seeds(tables.requests).withColumn("depth", F.lit(1))
-    return exclude_visited(follow_links(start, repository_links(tables.snapshots)), start)
+    return exclude_visited(follow_links(start, repository_links(tables.snapshot_sources)), start)
 
 
 def requested_neighbourhoods(spark: SparkSession, data_dir: str, max_depth: int = 3) -> DataFrame:
     """What each requested repository reaches if all are searched to the same depth."""
     tables = Tables(spark, data_dir)
     seeds = _seeds(tables.requests).withColumn("max_depth", F.lit(max_depth))
-    return bounded_bfs(materialize(repository_links(tables.snapshots)), seeds)
+    return bounded_bfs(materialize(repository_links(tables.snapshot_sources)), seeds)
 
 
 def _successful(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,20 +18,26 @@ def record(*bases: T.StructType, **fields: T.DataType) -> T.StructType:
     return T.StructType(inherited + [T.StructField(name, kind) for name, kind in fields.items()])
 
 
-MANIFEST_ENTRY = record(
-    packageName=STRING,
-    requirements=STRING,
-    hasDependencies=BOOLEAN,
-    repository=record(name=STRING, owner=record(login=STRING)),
-)
-MANIFEST = record(filename=STRING, dependencies=record(nodes=T.ArrayType(MANIFEST_ENTRY)))
+def _answer(**entry_fields: T.DataType) -> T.StructType:
+    entries = record(nodes=T.ArrayType(record(**entry_fields)))
+    manifests = record(nodes=T.ArrayType(record(filename=STRING, dependencies=entries)))
+    return record(
+        errors=T.ArrayType(record(message=STRING)),
+        data=record(repository=record(dependencyGraphManifests=manifests)),
+    )
+
+
+_FETCH = record(snapshot_id=BIGINT, owner=STRING, repo=STRING, fetched_at=TIMESTAMP)
+_SOURCE = record(name=STRING, owner=record(login=STRING))
 
 # The body of one answer of the dependency API.
-DEPENDENCY_ANSWER = record(
-    errors=T.ArrayType(record(message=STRING)),
-    data=record(repository=record(dependencyGraphManifests=record(nodes=T.ArrayType(MANIFEST)))),
+DEPENDENCY_ANSWER = _answer(
+    packageName=STRING, requirements=STRING, hasDependencies=BOOLEAN, repository=_SOURCE
 )
 
+# The part of a snapshot that the repository graph is made from.
+SNAPSHOT_SOURCES = record(_FETCH, _answer(repository=_SOURCE))
+
 # One element of a page of the advisory feed. Times are ISO-8601 text.
 ADVISORY_RECORD = record(
     ghsa_id=STRING,
@@ -57,10 +63,7 @@ LANDED = {
     "crawl_requests": record(
         request_id=BIGINT, owner=STRING, repo=STRING, max_depth=INT, requested_at=TIMESTAMP
     ),
-    "dependency_snapshots": record(
-        record(snapshot_id=BIGINT, owner=STRING, repo=STRING, fetched_at=TIMESTAMP),
-        DEPENDENCY_ANSWER,
-    ),
+    "dependency_snapshots": record(_FETCH, DEPENDENCY_ANSWER),
     "dependency_responses": record(
         response_id=BIGINT,
         owner=STRING,

@@ -16,23 +16,27 @@ from vulnlake.functions.times import parse_timestamp
 from vulnlake.operators.findings import package_matches
 from vulnlake.operators.history import live_revisions
 from vulnlake.operators.manifests import drop_failed_snapshots, explode_dependencies
-from vulnlake.schemas import SILVER, STRING, TABLES, TIMESTAMP
+from vulnlake.schemas import SILVER, SNAPSHOT_SOURCES, STRING, TABLES, TIMESTAMP
 from vulnlake.sources.files import Folder
 from vulnlake.sources.silver import silver_table
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The declared columns of a table, in their declared types.
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, *, with_file: bool = False
+) -> DataFrame:
+    """The declared columns of a table in their declared types, and if asked each row's ``file``.
 
     Raises:
         FileNotFoundError: The table is not in the folder.
         ValueError: It lacks a declared column.
     """
     path, stored = _open(spark, data_dir, name)
-    rows = spark.read.schema(stored).parquet(path)
+    rows, columns = spark.read.schema(stored).parquet(path), _declared_columns(name, stored)
+    if with_file:
+        rows, columns = rows.withColumn("file", F.col("_metadata.file_path")), [*columns, "file"]
     if name in SILVER:
         rows = silver_table(spark, data_dir, name).without_replaced(rows)
-    return rows.select(_declared_columns(name, stored))
+    return rows.select(columns)
 
 
 def stream_table(
@@ -74,6 +78,15 @@ class Tables:
         """One parsed answer per fetch of a repository."""
         return self.read("dependency_snapshots")
 
+    @cached_property
+    def snapshot_sources(self) -> DataFrame:
+        """The snapshots with only the source repository of each entry: all that links need.
+
+        Spark does not prune fields inside a list of lists, so the scan is given a narrower schema.
+        """
+        path, _ = _open(self.spark, self._data_dir, "dependency_snapshots")
+        return self.spark.read.schema(SNAPSHOT_SOURCES).parquet(path)
+
     @cached_property
     def pages(self) -> DataFrame:
         """One row per page that the advisory feed served."""
@@ -116,12 +129,12 @@ class Tables:
 
     @cached_property
     def matches(self) -> DataFrame:
-        """The matches of packages with every revision: what the fact is built from."""
+        """The matches of packages with every revision. Computed on first use."""
         return package_matches(self.components, self.vulnerabilities, self.advisories)
 
     @cached_property
     def live_matches(self) -> DataFrame:
-        """The matches of packages with the advisories in force."""
+        """The matches of packages with the advisories in force. Computed on first use."""
         live = live_revisions(self.advisories)
         return package_matches(self.components, self.vulnerabilities, live)
 
@@ -134,7 +147,11 @@ def _open(spark: SparkSession, data_dir: str, name: str) -> tuple[str, T.StructT
     table = Folder(spark, _path(data_dir, name))
     if not table.exists():
         raise FileNotFoundError(f"table {name} is missing from {data_dir}")
-    return table.path, _stored_schema(spark, table.path, table.modified())
+    stored = _stored_schema(spark, table.path, table.modified())
+    missing = [column for column in TABLES[name].names if column not in stored.names]
+    if missing:
+        raise ValueError(f"table {name} lacks the columns {', '.join(missing)}")
+    return table.path, stored
 
 
 @lru_cache(maxsize=64)
@@ -144,9 +161,6 @@ def _stored_schema(spark: SparkSession, path: str, modified: int) -> T.StructTyp
 
 
 def _declared_columns(name: str, stored: T.StructType) -> list[Column | str]:
-    missing = [column for column in TABLES[name].names if column not in stored.names]
-    if missing:
-        raise ValueError(f"table {name} lacks the columns {', '.join(missing)}")
     return [_conformed(field, stored[field.name].dataType) for field in TABLES[name]]
 
 
