@@ -53,9 +53,8 @@ def test_every_manifest_with_entries_gets_an_ecosystem(spark, awkward_dir):
     entries = defined_rows(awkward_dir, "manifest_entries").select(
         ["snapshot_id", "manifest_no", "ecosystem"]
     )
-    assert bag(
-        result.select("snapshot_id", "manifest_no", "rule_ecosystem")
-    ) == Counter(set(bag(entries)))
+    manifests = result.select("snapshot_id", "manifest_no", "rule_ecosystem")
+    assert bag(manifests) == Counter(set(bag(entries)))
 
 
 @pytest.mark.parametrize(
@@ -85,9 +84,8 @@ def test_held_out_answers_do_not_leak(spark, sample_dir, tmp_path, model, change
 def test_ratings_need_no_training_rows(spark, awkward_dir, model, fallback):
     untrained = model(spark, awkward_dir, split=rows.at(-30_000)).collect()
     assert {row[-1] for row in untrained} == {fallback}
-    assert len(
-        [row for row in model(spark, awkward_dir).collect() if row[-1] is not None]
-    ) == len(untrained)
+    trained = model(spark, awkward_dir).collect()
+    assert len(trained) == len(untrained) and all(row[-1] is not None for row in trained)
 
 
 @pytest.mark.parametrize("folder, count", [("large_sample_dir", 10), ("awkward_dir", 25)])

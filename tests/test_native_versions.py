@@ -96,9 +96,8 @@ def test_python_order_equals_that_of_packaging(spark):
 
 
 def test_other_text_has_no_key(spark):
-    assert set(
-        keys_of(spark, "pypi", ["main", "1.0-nightly", "", "1" * 40, None]).values()
-    ) == {None}
+    texts = ["main", "1.0-nightly", "", "1" * 40, None]
+    assert keys_of(spark, "pypi", texts) == dict.fromkeys(texts)
 
 
 def test_verdicts(spark, tmp_path):

@@ -142,6 +142,16 @@ def test_a_retried_load_replaces_its_own_rows_only(spark, tmp_path):
     assert quarantined(spark, tmp_path) == {("1.jsonl", "withdrawn", "not a JSON object", 1): 1}
 
 
+def test_streams_and_backfills_take_turns_without_doubling(spark, tmp_path):
+    land(tmp_path, "1.jsonl", edge_line("a"))
+    resume(spark, tmp_path)
+    land(tmp_path, "2.jsonl", edge_line("b"))
+    backfill_silver(read_bronze_lines(spark, f"{tmp_path}/bronze"), f"{tmp_path}/silver")
+    land(tmp_path, "2.late.jsonl", edge_line("c"))
+    resume(spark, tmp_path)
+    assert parents(spark, tmp_path) == "abc"
+
+
 def test_component_loads_merge_in_any_order_and_only_once(
     spark, awkward_rows, awkward_dir, tmp_path
 ):

@@ -48,9 +48,8 @@ def test_a_giant_basket_is_counted_without_pairing_its_items(spark):
     items = spark.range(200_000).toDF("item")
     small = items.select((F.col("item") / 2).cast("int").alias("basket"), "item")
     result = frequent_pairs(small.union(items.select(F.lit(-1), "item")), min_together=2)
-    assert bag(
-        result.groupBy("together", F.col("item_b") - F.col("item_a")).count()
-    ) == {(2, 1, 100_000): 1}
+    shapes = result.groupBy("together", F.col("item_b") - F.col("item_a")).count()
+    assert bag(shapes) == {(2, 1, 100_000): 1}
 
 
 @pytest.mark.parametrize("limit, min_size", [(0.8, 8), (0.45, 1), (1.0, 3)])

@@ -54,9 +54,8 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    assert shared_folder(
-        SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "/x/"})
-    ) == "/x"
+    configured = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "/x/"})
+    assert shared_folder(configured) == "/x"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 

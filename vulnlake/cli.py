@@ -83,8 +83,11 @@ def _scan(spark: SparkSession, arguments: Arguments) -> None:
 
 def _query(spark: SparkSession, arguments: Arguments) -> None:
     """Run a query by name on a data folder."""
+    query = all_queries()[arguments.name]
+    if arguments.output and "output" not in inspect.signature(query).parameters:
+        raise ValueError(f"{arguments.name} keeps no tables; use --save to store its result")
     stored = {"output": arguments.output} if arguments.output else {}
-    _deliver(all_queries()[arguments.name](spark, arguments.data, **stored), arguments)
+    _deliver(query(spark, arguments.data, **stored), arguments)
 
 
 def _sql(spark: SparkSession, arguments: Arguments) -> None:

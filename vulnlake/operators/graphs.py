@@ -109,7 +109,8 @@ def _routes_by_pass(vertices: DataFrame, links: DataFrame) -> Iterator[DataFrame
     """The routes (``id``, ``dst``, ``hops``) for each pass: every link, and staying in place.
 
     If a few passes do not suffice, the graph has long chains. Each vertex then also hears from
-    one ancestor 2, 4, 8... links back, so a chain takes a logarithmic number of passes.
+    one ancestor 2, 4, 8... links back, so a plain chain takes a logarithmic number of passes.
+    These shortcuts only ever save passes; the result does not depend on them.
     """
     steps = links.select(F.col("src").alias("id"), "dst", F.lit(1).alias("hops"))
     routes = steps.union(vertices.select("id", "id", F.lit(0)))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -10,15 +11,15 @@ from pyspark.sql import functions as F
 from vulnlake.operators.lines import accepted, check_lines, is_data_file, rejected
 from vulnlake.schemas import SILVER
 from vulnlake.session import cached, materialize, run_together
-from vulnlake.sources.silver import quarantine_table, silver_table
+from vulnlake.sources.silver import backfilled_files, quarantine_table, silver_table
 
 
 def backfill_silver(lines: DataFrame, silver: str) -> DataFrame:
     """Load bronze lines into the five silver tables, by the same rules as the streams.
 
     Each load among the lines replaces whatever silver and quarantine held of it, so it must be
-    given whole; other loads are left alone. The streams keep their own record of files, so a
-    stream that is started afterwards on the same files would add them again.
+    given whole; other loads are left alone. Stop the streams for the duration; afterwards they
+    pass over the files that were backfilled.
 
     Returns:
         Per ``folder`` and ``load_id``, how many ``lines`` were given and how many of them were
@@ -27,7 +28,7 @@ def backfill_silver(lines: DataFrame, silver: str) -> DataFrame:
     spark = lines.sparkSession
     is_ignored = ~(is_data_file() & F.col("folder").isin(*SILVER))
     given = materialize(
-        lines.groupBy("folder", "load_id").agg(
+        lines.groupBy("folder", "load_id", "file_name").agg(
             F.count("*").alias("lines"), F.count_if(is_ignored).alias("ignored")
         )
     )
@@ -45,10 +46,12 @@ def _load(lines: DataFrame, given: DataFrame, silver: str, name: str) -> DataFra
     """Load one table, and return a row for each line that is now stored for it."""
     spark = lines.sparkSession
     table, quarantine = silver_table(spark, silver, name), quarantine_table(spark, silver, name)
-    loads = given.where(F.col("folder") == name)
+    files = given.where(F.col("folder") == name)
     with cached(check_lines(lines, name)) as checked:
-        table.replace_loads(accepted(checked), loads)
-        quarantine.replace_loads(rejected(checked), loads)
+        table.replace_loads(accepted(checked), files)
+        quarantine.replace_loads(rejected(checked), files)
+    backfilled_files(spark, silver, name).append(files, uuid.uuid4().hex)
+
     load = [F.lit(name).alias("folder"), "load_id"]
     appended = table.read().select(*load, F.lit(1).alias("appended"), F.lit(0).alias("rejected"))
     return appended.union(quarantine.read().select(*load, F.lit(0), F.lit(1)))

@@ -1,6 +1,6 @@
 """Folder operations on any file system that Spark can reach.
 
-Every writer in this package fills a hidden folder and then renames it into place. Readers
+Every table writer here fills a staging folder and then renames it into place. Readers
 therefore see all of a write or none of it, and no existing file is ever changed or removed. The
 file system must rename folders atomically, as Structured Streaming's checkpoints also assume.
 """
@@ -61,27 +61,31 @@ class Folder:
         return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
 
     @contextmanager
-    def creating(self, name: str) -> Iterator[Folder]:
-        """Yield a hidden folder that becomes the entry ``name`` if the block succeeds.
+    def creating(self, name: str, *, hidden: bool = True) -> Iterator[Folder]:
+        """Yield a staging folder that becomes the entry ``name`` if the block succeeds.
+
+        Spark's scans of this folder pass over a ``hidden`` staging folder. On failure the staging
+        folder, and only that, is removed.
 
         Raises:
             FileExistsError: Another writer made the entry first.
         """
-        staging_name = f"_staging-{uuid.uuid4().hex}"
+        staging_name = ("_" if hidden else "") + f"staging-{uuid.uuid4().hex}"
         staging, target = self / staging_name, self / name
-        system, staging_path = staging._handle
+        system, target_path = target._handle
         try:
             yield staging
             if target.exists():
                 raise FileExistsError(target.path)
-            if not system.rename(staging_path, target._handle[1]):
+            if not system.rename(staging._handle[1], target_path):
                 raise OSError(f"could not rename {staging.path} to {target.path}")
+            # Renaming onto a folder that has only just appeared puts the source inside it.
+            staging = target / staging_name
+            if staging.exists():
+                raise FileExistsError(target.path)
         except BaseException:
-            system.delete(staging_path, True)
+            system.delete(staging._handle[1], True)
             raise
-        # Renaming onto a folder that has just appeared puts the source inside it, still hidden.
-        if (target / staging_name).exists():
-            raise FileExistsError(target.path)
 
     def write_note(self, note: dict[str, Any]) -> None:
         """Keep a few values beside the folder's data, in a file that table scans pass over."""

@@ -86,6 +86,11 @@ def quarantine_table(spark: SparkSession, silver: str, name: str) -> LoadTable:
     return LoadTable(spark, f"{silver}/quarantine/{name}", _REJECTED_LINE)
 
 
+def backfilled_files(spark: SparkSession, silver: str, name: str) -> AppendTable:
+    """The bronze files of a table that a backfill has loaded, and that streams must pass over."""
+    return AppendTable(spark, f"{silver}/backfilled/{name}", record(file_name=STRING))
+
+
 def append_silver(rows: DataFrame, silver: str, name: str, batch: str) -> None:
     """Append typed rows, which have a ``load_id``, to a silver table in its stored order."""
     silver_table(rows.sparkSession, silver, name).append(rows, batch)

@@ -66,7 +66,8 @@ class VersionedTable:
 
     def next_version(self) -> AbstractContextManager[Folder]:
         """A folder to fill, which becomes the current version if the block succeeds."""
-        return self.folder.creating(f"version={self._current_number() + 1}")
+        # Readers only look at versions, and the writer may want to read back what it has staged.
+        return self.folder.creating(f"version={self._current_number() + 1}", hidden=False)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the current version and return a scan of it."""

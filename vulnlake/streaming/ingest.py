@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from vulnlake.operators.feed import with_child_counts
+from vulnlake.operators.joins import skew_join
 from vulnlake.operators.lines import (
     REQUIRED_FIELDS,
     RequiredFields,
@@ -18,7 +19,7 @@ from vulnlake.operators.lines import (
 from vulnlake.schemas import SILVER
 from vulnlake.session import cached
 from vulnlake.sources.bronze import stream_bronze_files
-from vulnlake.sources.silver import append_silver, quarantine_table, silver_table
+from vulnlake.sources.silver import append_silver, backfilled_files, quarantine_table, silver_table
 from vulnlake.sources.tables import Tables
 from vulnlake.streaming.runner import Pace, await_all, start_batches
 
@@ -45,6 +46,9 @@ def stream_to_silver(
 
     def store(batch: DataFrame, number: str) -> None:
         spark, name = batch.sparkSession, f"{source}-{number}"
+        backfilled = backfilled_files(spark, silver, table)
+        if backfilled.batches():
+            batch = skew_join(batch, backfilled.read(), "file_name", "left_anti")
         with cached(check_lines(batch, table, required)) as checked:
             append_silver(accepted(checked), silver, table, name)
             quarantine_table(spark, silver, table).append(rejected(checked), name)
