@@ -60,6 +60,12 @@ def component_names(members):
     return {row.name: names[row.component] for row in rows}
 
 
+def counted_writes(monkeypatch):
+    writes, write = [], graphs.materialize
+    monkeypatch.setattr(graphs, "materialize", lambda rows: writes.append(rows) or write(rows))
+    return writes
+
+
 @pytest.fixture(scope="module")
 def tangled(spark):
     return graph_of(spark, tangle())
@@ -104,9 +110,7 @@ def test_strong_components(tangled):
 
 
 def test_a_long_chain_takes_few_passes(chained, monkeypatch):
-    writes = []
-    write = graphs.materialize
-    monkeypatch.setattr(graphs, "materialize", lambda rows: writes.append(1) or write(rows))
+    writes = counted_writes(monkeypatch)
     lengths = graphs.longest_chains(chained.vertices, chained.links).join(chained.vertices, "id")
     assert {
         row.length: row.name for row in lengths.collect()
@@ -114,6 +118,17 @@ def test_a_long_chain_takes_few_passes(chained, monkeypatch):
     assert len(writes) < 25
 
 
+def test_links_that_skip_ahead_do_not_slow_a_long_chain(spark, monkeypatch):
+    names = chain(1000)
+    skipping = [(name, ahead) for n, name in enumerate(names) for ahead in names[n + 1 : n + 3]]
+    graph = graph_of(spark, skipping + [(name, "hub") for name in names])
+    writes = counted_writes(monkeypatch)
+    lengths = graphs.longest_chains(graph.vertices, graph.links).join(graph.vertices, "id")
+    assert [row.name for row in lengths.orderBy(F.desc("length")).collect()] == [*names, "hub"]
+    assert lengths.select(F.max("length")).first()[0] == 1000
+    assert len(writes) < 80
+
+
 def test_shortest_paths_take_the_least_chain(tangled):
     links, targets = tangle(), {"v1", "v20", "v33", "r6a", "o0"}
     paths = {target: (target,) for target in targets}

@@ -11,7 +11,8 @@ from tests.support.comparison import assert_same_rows, bag, defined_rows
 from tests.support.sessions import executed_plan, settings
 from vulnlake.catalog import all_queries
 from vulnlake.operators.findings import fact_from_matches
-from vulnlake.operators.joins import skew_join
+from vulnlake.operators.joins import restricted_to, skew_join
+from vulnlake.session import materialize
 from vulnlake.sources.tables import Tables
 
 # Makes kilobytes behave like the gigabytes of a cluster: nothing is small enough to broadcast.
@@ -54,6 +55,13 @@ def test_results_hold_without_broadcasts(spark, awkward_dir, name):
         assert_same_rows(all_queries()[name](spark, awkward_dir), defined_rows(awkward_dir, name))
 
 
+@pytest.mark.parametrize("keys, is_pushed_down", [(0, False), (3, True), (500, False)])
+def test_a_batch_with_few_keys_filters_the_scan_of_history(spark, keys, is_pushed_down):
+    near = restricted_to(materialize(spark.range(1000)), spark.range(keys), "id")
+    assert bag(near) == bag(spark.range(keys))
+    assert ("PushedFilters: [In(id" in executed_plan(near)) == is_pushed_down
+
+
 def test_the_fact_reads_edges_once_and_no_long_text(spark, sample_dir):
     tables = Tables(spark, sample_dir)
     scanned = scanned_columns(fact_from_matches(tables.relations, tables.matches))

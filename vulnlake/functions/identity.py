@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Where the crawled repositories are hosted.
 REPOSITORY_HOST = "https://github.com/"
 
 _UUID = r"^\p{XDigit}{8}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{12}\z"

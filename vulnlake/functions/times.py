@@ -1,4 +1,4 @@
-"""Timestamps and calendar attributes. Days and hours are always those of UTC."""
+"""Timestamps and calendar attributes. Days are always those of UTC."""
 
 from __future__ import annotations
 
@@ -39,11 +39,6 @@ def to_milliseconds(time: Column) -> Column:
     return F.timestamp_millis(F.unix_millis(time))
 
 
-def utc_hour(time: Column) -> Column:
-    """The start of the hour of a timestamp."""
-    return F.timestamp_seconds(F.floor(F.unix_seconds(time) / SECONDS_PER_HOUR) * SECONDS_PER_HOUR)
-
-
 def utc_day(time: Column) -> Column:
     """The date of a timestamp."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / SECONDS_PER_DAY).cast("int"))

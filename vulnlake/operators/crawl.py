@@ -20,6 +20,7 @@ from vulnlake.operators.manifests import (
 from vulnlake.operators.traversal import bounded_bfs
 from vulnlake.session import materialize
 
+# The levels that a request without a limit crawls: its repository and that one's sources.
 DEFAULT_DEPTH = 2
 
 

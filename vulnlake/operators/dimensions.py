@@ -16,6 +16,7 @@ from vulnlake.functions.severity import normalize_severity
 from vulnlake.functions.times import calendar_names, calendar_parts, date_key, weekend_flag
 from vulnlake.operators.joins import skew_join
 
+# The span of the date dimension, which ends on 2028-02-08.
 CALENDAR_START = date(2024, 1, 1)
 CALENDAR_DAYS = 1500
 
@@ -106,6 +107,11 @@ def dim_dependency(components: DataFrame, relations: DataFrame) -> DataFrame:
     return distinct_package_versions(components, relations).select(key.alias("unique_id"), "*")
 
 
+def join_dependency_versions(edges: DataFrame, dependencies: DataFrame) -> DataFrame:
+    """Join edges to their rows of the dependency dimension, where a null version matches null."""
+    return skew_join(edges, dependencies, "dependency_id", null_safe=["version"])
+
+
 def dim_advisory(advisories: DataFrame, cwes: DataFrame) -> DataFrame:
     """One row per loaded revision, withdrawn or not. The key is ``internal_id``."""
     return attach_cwes(project_advisories(advisories), collect_cwes(cwes)).select(

@@ -21,7 +21,10 @@ from vulnlake.operators.responses import successful_body
 from vulnlake.schemas import ADVISORY_RECORD, record
 from vulnlake.session import materialize
 
+# Where the feed is loaded from when no cursor has been saved.
 INITIAL_CURSOR = datetime(2026, 1, 1, tzinfo=UTC)
+
+# What can become of a record; the first that applies counts.
 OUTCOMES = ("undated", "late", "already_seen", "loaded")
 
 # The columns that locate a record in the feed.

@@ -23,17 +23,6 @@ from vulnlake.operators.history import current_edges
 from vulnlake.operators.joins import skew_join
 from vulnlake.session import materialize
 
-# What a finding takes from its match.
-_FINDING_COLUMNS = (
-    "dependency_id",
-    "internal_id",
-    "advisory_id",
-    "severity_label",
-    "severity_score",
-    "is_vulnerable",
-    "has_patch",
-)
-
 
 def match_affected_packages(
     packages: DataFrame, vulnerabilities: DataFrame, aliases: Mapping[str, str] = FEED_ALIASES
@@ -65,22 +54,36 @@ def exposure_flags(matches: DataFrame) -> DataFrame:
     return matches.withColumns({"is_vulnerable": F.lit(1), "has_patch": has_patch})
 
 
+def gold_matches(
+    packages: DataFrame,
+    vulnerabilities: DataFrame,
+    revisions: DataFrame,
+    keep: Sequence[str] = (),
+    aliases: Mapping[str, str] = FEED_ALIASES,
+) -> DataFrame:
+    """The matches of packages with revisions, repeats included, both under gold column names.
+
+    Args:
+        packages: Distinct ``dependency_id``, ``name`` and ``ecosystem``.
+        vulnerabilities: The silver table of affected-package entries.
+        revisions: Rows of the advisory dimension, or :func:`project_advisories`.
+        keep: Columns of ``revisions`` to have besides those that a finding needs.
+        aliases: The feed's ecosystem names, and what components call the same ecosystem.
+    """
+    matches = match_affected_packages(packages, vulnerabilities, aliases)
+    details = revisions.select("internal_id", "advisory_id", "severity_label", "cvss__score", *keep)
+    return materialize(exposure_flags(join_advisory_details(matches, details)))
+
+
 def package_matches(
     components: DataFrame,
     vulnerabilities: DataFrame,
     advisories: DataFrame,
     keep: Sequence[str] = (),
-    aliases: Mapping[str, str] = FEED_ALIASES,
 ) -> DataFrame:
-    """The matches of each package with the given silver revisions, repeats included.
-
-    They have the columns of the package, of the entry, those that a finding needs, and the
-    columns ``keep`` of the revision.
-    """
-    matches = match_affected_packages(distinct_packages(components), vulnerabilities, aliases)
-    detailed = exposure_flags(join_advisory_details(matches, project_advisories(advisories)))
-    further = [name for name in matches.columns if name not in _FINDING_COLUMNS]
-    return materialize(detailed.select(*_FINDING_COLUMNS, *further, *keep))
+    """The same matches straight from silver tables."""
+    packages, revisions = distinct_packages(components), project_advisories(advisories)
+    return gold_matches(packages, vulnerabilities, revisions, keep)
 
 
 def fact_edges(relations: DataFrame) -> DataFrame:
@@ -100,16 +103,24 @@ def malformed_edges(relations: DataFrame) -> DataFrame:
     return relations.where(~is_uuid(F.coalesce("parent_id", F.lit(""))))
 
 
-def join_dependency_versions(edges: DataFrame, dependencies: DataFrame) -> DataFrame:
-    """Join edges to rows of the dependency dimension, where a null version matches null."""
-    return skew_join(edges, dependencies, "dependency_id", null_safe=["version"])
-
-
-def fact_from_matches(relations: DataFrame, matches: DataFrame) -> DataFrame:
-    """The fact rows of some edges, given :func:`package_matches`; needs no dimension."""
-    findings = skew_join(fact_edges(relations), matches, "dependency_id")
-    key = dependency_key(F.col("dependency_id"), F.col("version"))
-    return findings.select(*_fact_columns(key))
+def fact_from_matches(
+    relations: DataFrame, matches: DataFrame, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The fact rows of some edges, followed by the columns ``keep`` of their match."""
+    scan_id = surrogate_key(F.col("parent_id"), F.col("dependency_id"), F.col("internal_id"))
+    return skew_join(fact_edges(relations), matches, "dependency_id").select(
+        scan_id.alias("scan_id"),
+        date_key(F.col("scanned_on")).alias("date_id"),
+        "repo_id",
+        dependency_key(F.col("dependency_id"), F.col("version")).alias("dependency_key"),
+        "advisory_id",
+        "severity_label",
+        "severity_score",
+        "is_vulnerable",
+        "has_patch",
+        to_milliseconds(F.col("detected_at")).alias("detected_at"),
+        *keep,
+    )
 
 
 def fact_from_dimensions(
@@ -118,17 +129,15 @@ def fact_from_dimensions(
     vulnerabilities: DataFrame,
     dim_advisory: DataFrame,
     keep: Sequence[str] = (),
-    aliases: Mapping[str, str] = FEED_ALIASES,
 ) -> DataFrame:
-    """The same fact from built dimensions, which saves a scan of components and a hash per row.
+    """The fact from dimensions that were built from the same edges.
 
-    The columns ``keep`` of ``dim_advisory`` follow those of the fact.
+    Only the packages are taken from the dependency dimension. An edge's key in it is a hash of
+    the edge's own columns, and computing that again is cheaper than shuffling all edges to it.
     """
-    matches = match_affected_packages(dim_dependency, vulnerabilities, aliases)
-    matches = exposure_flags(join_advisory_details(matches, dim_advisory))
-    matches = materialize(matches.select(*_FINDING_COLUMNS, "version", "unique_id", *keep))
-    findings = join_dependency_versions(fact_edges(relations), matches)
-    return findings.select(*_fact_columns(F.col("unique_id")), *keep)
+    packages = dim_dependency.select("dependency_id", "name", "ecosystem").distinct()
+    matches = gold_matches(packages, vulnerabilities, dim_advisory, keep)
+    return fact_from_matches(relations, matches, keep)
 
 
 def advisories_by_package(live_matches: DataFrame) -> DataFrame:
@@ -160,8 +169,10 @@ def finding_totals(
     need each other, so each gets rows of its own: those with a ``repo_id`` carry the measures,
     and those with an ``advisory_id`` only witness that advisory.
     """
-    usage = edges.groupBy("dependency_id", "repo_id", *edge_columns).agg(
-        F.count("*").alias("edges")
+    usage = materialize(
+        skew_join(edges, matches.select("dependency_id").distinct(), "dependency_id", "left_semi")
+        .groupBy("dependency_id", "repo_id", *edge_columns)
+        .agg(F.count("*").alias("edges"))
     )
     weights = matches.groupBy("dependency_id", *match_columns).agg(
         F.count("*").alias("matches"),
@@ -180,7 +191,7 @@ def finding_totals(
         "max_score",
         "max_rank",
     )
-    declared = edges.select("dependency_id", *edge_columns).distinct()
+    declared = usage.select("dependency_id", *edge_columns).distinct()
     by_advisory = skew_join(matches, declared, "dependency_id").select(
         *edge_columns, *match_columns, "advisory_id"
     )
@@ -208,19 +219,3 @@ def summarise_findings(totals: DataFrame, by: Sequence[str]) -> DataFrame:
 def _measures() -> list[Column]:
     sums = [F.sum(name).alias(name) for name in ("findings", "patched_findings", "severe_findings")]
     return sums + [F.max(name).alias(name) for name in ("max_score", "max_rank")]
-
-
-def _fact_columns(key: Column) -> list[Column]:
-    scan_id = surrogate_key(F.col("parent_id"), F.col("dependency_id"), F.col("internal_id"))
-    return [
-        scan_id.alias("scan_id"),
-        date_key(F.col("scanned_on")).alias("date_id"),
-        F.col("repo_id"),
-        key.alias("dependency_key"),
-        F.col("advisory_id"),
-        F.col("severity_label"),
-        F.col("severity_score"),
-        F.col("is_vulnerable"),
-        F.col("has_patch"),
-        to_milliseconds(F.col("detected_at")).alias("detected_at"),
-    ]

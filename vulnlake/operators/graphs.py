@@ -74,6 +74,7 @@ def propagate(
     combine: Callable[[Column], Column],
     *,
     count_hops: bool = False,
+    is_bulky: bool = False,
 ) -> DataFrame:
     """Let values flow from ``src`` to ``dst`` until no vertex learns anything new.
 
@@ -84,6 +85,8 @@ def propagate(
         links: ``src`` and ``dst``. Like ``values``, it is read repeatedly.
         combine: An aggregate that ignores nulls, repeats and order, such as ``min``.
         count_hops: Add 1 to a value for each link that it crosses.
+        is_bulky: The values are large and often equal, so the size of their files understates
+            them. This keeps Spark from broadcasting them on the strength of it.
     """
     names = [name for name in values.columns if name != "id"]
     carried = {name: F.col(name) + F.col("hops") if count_hops else F.col(name) for name in names}
@@ -93,7 +96,13 @@ def propagate(
     receiver = F.col("dst").alias("id")
 
     state, senders = values, values.dropna(how="all", subset=names)
-    for routes in _routes_by_pass(values.select("id"), links):
+
+    def worthwhile_links() -> DataFrame:
+        return _winning_links(links, state, combine) if count_hops else links
+
+    for routes in _routes_by_pass(values.select("id"), links, worthwhile_links):
+        if is_bulky:
+            senders = senders.hint("merge")
         for _ in range(_STEPS_PER_PASS - 1):
             senders = skew_join(routes, senders, "id").groupBy(receiver).agg(*combined)
         messages = skew_join(routes, senders, "id").select("dst", "hops", *names)
@@ -105,24 +114,39 @@ def propagate(
     return state.drop("is_news")
 
 
-def _routes_by_pass(vertices: DataFrame, links: DataFrame) -> Iterator[DataFrame]:
+def _routes_by_pass(
+    vertices: DataFrame, links: DataFrame, worthwhile_links: Callable[[], DataFrame]
+) -> Iterator[DataFrame]:
     """The routes (``id``, ``dst``, ``hops``) for each pass: every link, and staying in place.
 
     If a few passes do not suffice, the graph has long chains. Each vertex then also hears from
-    one ancestor 2, 4, 8... links back, so a plain chain takes a logarithmic number of passes.
-    These shortcuts only ever save passes; the result does not depend on them.
+    one ancestor 2, 4, 8... links back, so that a chain takes a logarithmic number of passes. Once
+    these shortcuts can grow no longer they are laid anew, along the links that matter by then.
+    They only ever save passes; the result does not depend on them.
     """
     steps = links.select(F.col("src").alias("id"), "dst", F.lit(1).alias("hops"))
-    routes = steps.union(vertices.select("id", "id", F.lit(0)))
-    yield from itertools.repeat(routes, _PASSES_BEFORE_SHORTCUTS)
-    jumps = materialize(_chain_predecessors(links))
-    for level in range(1, _SHORTCUT_LEVELS + 1):
-        near, far = jumps.withColumnRenamed("id", "via"), jumps.withColumnRenamed("dst", "via")
-        jumps = materialize(skew_join(near, far, "via").select("id", "dst"))
-        routes = routes.union(jumps.withColumn("hops", F.lit(2**level)))
-        if level % 2 == 0:
-            yield routes
-    yield from itertools.repeat(routes)
+    plain = steps.union(vertices.select("id", "id", F.lit(0)))
+    yield from itertools.repeat(plain, _PASSES_BEFORE_SHORTCUTS)
+    while True:
+        routes, jumps = plain, materialize(_chain_predecessors(worthwhile_links()))
+        for level in range(1, _SHORTCUT_LEVELS + 1):
+            near, far = jumps.withColumnRenamed("id", "via"), jumps.withColumnRenamed("dst", "via")
+            jumps = materialize(skew_join(near, far, "via").select("id", "dst"))
+            if jumps.isEmpty():
+                break
+            routes = routes.union(jumps.withColumn("hops", F.lit(2**level)))
+            if level % 2 == 0:
+                yield routes
+        yield from itertools.repeat(routes, _PASSES_BEFORE_SHORTCUTS)
+
+
+def _winning_links(
+    links: DataFrame, state: DataFrame, combine: Callable[[Column], Column]
+) -> DataFrame:
+    """The links that now offer their ``dst`` the best first value."""
+    offers = skew_join(links, state.select(state.columns[:2]).toDF("src", "offer"), "src")
+    best = offers.groupBy("dst").agg(combine(F.col("offer")).alias("offer"))
+    return materialize(skew_join(offers, best, ["dst", "offer"], "left_semi"))
 
 
 def _chain_predecessors(links: DataFrame) -> DataFrame:
@@ -306,7 +330,8 @@ def estimate_ancestors(graph: Graph, precision: int) -> DataFrame:
     sketches = materialize(
         graph.vertices.groupBy("id").agg(F.theta_sketch_agg("name", precision).alias("sketch"))
     )
-    merged = propagate(sketches, graph.links, lambda sketch: F.theta_union_agg(sketch, precision))
+    union = partial(F.theta_union_agg, lgNomEntries=precision)
+    merged = propagate(sketches, graph.links, union, is_bulky=True)
     return merged.select("id", (F.theta_sketch_estimate("sketch") - 1).alias("ancestors"))
 
 

@@ -1,4 +1,4 @@
-"""An equi-join that stays parallel when one key holds a large share of the rows."""
+"""Equi-joins that stay parallel when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _ROUTE = "_route"
+_MAX_LISTED_KEYS = 100
 
 
 def skew_join(
@@ -43,3 +44,15 @@ def skew_join(
     if null_safe:
         other = other.drop(*null_safe)
     return rows.join(other, [*keys, _ROUTE], how).drop(_ROUTE)
+
+
+def restricted_to(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose ``key``, a number or a text, occurs in ``batch``.
+
+    A few keys become a filter, with which the scan skips most of a long history; more are joined.
+    """
+    keys = batch.select(key).distinct()
+    listed = [row[key] for row in keys.take(_MAX_LISTED_KEYS + 1)]
+    if len(listed) <= _MAX_LISTED_KEYS:
+        return stored.where(F.col(key).isin(listed))
+    return skew_join(stored, keys, key, "left_semi")

@@ -1,3 +1,4 @@
+-- The latest successful snapshot of each repository.
 SELECT snapshot_id, owner || '/' || repo AS repository, fetched_at
 FROM dependency_snapshots
 WHERE errors IS NULL

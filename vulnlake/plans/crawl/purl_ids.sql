@@ -1,4 +1,5 @@
 -- uses: successful_entries
+-- The version 5 UUID of every package URL that occurs.
 WITH purls AS (
     SELECT purl FROM successful_entries
     UNION SELECT 'pkg:github/' || owner || '/' || repo FROM dependency_snapshots

@@ -1,3 +1,4 @@
+-- The entries of all successful snapshots. The CASE lists the manifest path rules, in order.
 WITH manifests AS (
     SELECT snapshot_id, owner, repo, fetched_at,
            generate_subscripts(data.repository.dependencyGraphManifests.nodes, 1) - 1 AS manifest_no,

@@ -1,4 +1,5 @@
 -- uses: feed_records, feed_runs
+-- What becomes of each record of the successful runs.
 WITH contents AS (
     SELECT _row_id,
            list((node.fullkey, coalesce(try_cast(node.atom AS DOUBLE)::VARCHAR, node.atom::VARCHAR, node.type))

@@ -1,4 +1,5 @@
 -- uses: feed_pages
+-- Every record of every readable page.
 WITH elements AS (
     SELECT page_id, run_at, (generate_subscripts(records, 1) - 1)::INT AS position, unnest(records) AS doc
     FROM feed_pages

@@ -1,4 +1,5 @@
 -- uses: feed_pages, feed_records
+-- Each run with the cursor around it, followed from one run to the next.
 WITH RECURSIVE runs AS (
     SELECT run_at, row_number() OVER (ORDER BY run_at) AS run_no,
            count(*) AS pages, count(*) FILTER (records IS NULL) AS bad_pages

@@ -1,4 +1,5 @@
 -- uses: edge_matches
+-- The fact, followed by columns that the reports group by.
 SELECT md5_number_upper(parent_id || child_id || internal_id)::DECIMAL(20, 0) AS scan_id,
        strftime(detected_at, '%Y%m%d')::INT AS date_id, lower(parent_id) AS repo_id,
        md5_number_upper(child_id || coalesce(version, ''))::DECIMAL(20, 0) AS dependency_key,

@@ -116,6 +116,6 @@ def _feed_to_silver(pages: DataFrame, lake: Lake) -> None:
 
 
 def _silver(spark: SparkSession, lake: Lake, history: str | None) -> Tables:
-    if history is None or history.rstrip("/") == lake.silver.rstrip("/"):
+    if history is None or str(history).rstrip("/") == lake.silver.rstrip("/"):
         return Tables(spark, lake.silver)
     return Tables(spark, history, lake.silver)

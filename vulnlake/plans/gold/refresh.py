@@ -23,6 +23,7 @@ from vulnlake.sources.files import Folder
 from vulnlake.sources.stores import scan_folders
 from vulnlake.sources.tables import Tables, read_table
 
+# The default schedule: two month starts, and then everything.
 MONTHLY_CUTOFFS = (datetime(2026, 5, 1, tzinfo=UTC), datetime(2026, 6, 1, tzinfo=UTC), None)
 
 _END_OF_TIME = datetime.max.replace(tzinfo=UTC)

@@ -1,4 +1,5 @@
 -- uses: bronze_documents
+-- The advisory lines that may enter silver.
 SELECT line_id, doc ->> '_row_id' AS _row_id, doc ->> 'ghsa_id' AS ghsa_id, doc ->> 'cve_id' AS cve_id,
        doc ->> 'severity' AS severity, doc ->> 'summary' AS summary,
        try_cast(doc ->> 'cvss__score' AS DOUBLE) AS cvss__score,

@@ -1,4 +1,5 @@
 -- uses: bronze_documents
+-- The component lines that may enter silver.
 SELECT line_id, load_id, lower(doc ->> 'id') AS id, doc ->> 'purl' AS purl, doc ->> 'name' AS name,
        doc ->> 'ecosystem' AS ecosystem, doc ->> 'github_url' AS github_url,
        try_cast(doc ->> 'last_update' AS TIMESTAMPTZ) AS last_update

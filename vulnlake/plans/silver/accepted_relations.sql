@@ -1,4 +1,5 @@
 -- uses: bronze_documents
+-- The edge lines that may enter silver.
 SELECT line_id, load_id, doc ->> 'parent_id' AS parent_id, doc ->> 'child_id' AS child_id,
        doc ->> 'version' AS version, try_cast(doc ->> 'depth' AS INT) AS depth,
        try_cast(doc ->> 'detected_at' AS TIMESTAMPTZ) AS detected_at

@@ -52,7 +52,7 @@ def edges_with_dependency_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each edge with the rows of the dependency dimension that it joins."""
     tables = Tables(spark, data_dir)
     dependencies = dimensions.dim_dependency(tables.components, tables.relations)
-    return findings.join_dependency_versions(dated_edges(tables.relations), dependencies).select(
+    return dimensions.join_dependency_versions(dated_edges(tables.relations), dependencies).select(
         "repo_id", "detected_at", *dependencies.columns
     )
 

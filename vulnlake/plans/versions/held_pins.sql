@@ -1,4 +1,5 @@
 -- uses: edge_matches, version_pins, range_comparisons
+-- The pins and ranges that meet in a match, where the range holds the pin.
 SELECT version, vulnerable_version_range
 FROM (SELECT DISTINCT version, vulnerable_version_range FROM edge_matches)
 JOIN version_pins USING (version)

@@ -1,3 +1,4 @@
+-- Every plain version that occurs in any text, as written and padded to four numbers.
 WITH texts AS (
     SELECT replace(version, ' ', '') AS text FROM dependency_relations
     UNION SELECT replace(vulnerable_version_range, ' ', '') FROM advisories_vulnerabilities

@@ -1,4 +1,5 @@
 -- uses: plain_versions
+-- The comparisons of every text that is a readable range.
 WITH parts AS (
     SELECT text, unnest(string_split(replace(text, ' ', ''), ',')) AS part
     FROM (SELECT version AS text FROM dependency_relations

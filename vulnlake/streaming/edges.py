@@ -12,9 +12,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vulnlake.functions.times import utc_hour
+from vulnlake.functions.times import SECONDS_PER_HOUR
 from vulnlake.functions.versions import normalize_requirement
-from vulnlake.operators.joins import skew_join
+from vulnlake.operators.joins import restricted_to, skew_join
 from vulnlake.operators.lines import accepted, check_lines
 from vulnlake.schemas import BIGINT, STRING, record
 from vulnlake.session import run_together, work_folder
@@ -120,9 +120,9 @@ def stream_hourly_volume(
     Distinct counts cannot be added up, so a second table remembers which repositories each hour
     has seen, and a batch adds only those that are new to it.
     """
-    visit = ["hour_start", "depth", "parent_id"]
+    visit = ["hour", "depth", "parent_id"]
     edges = _edge_stream(spark, data_dir, pace).select(
-        utc_hour(F.col("detected_at")).alias("hour_start"),
+        F.floor(F.unix_seconds("detected_at") / SECONDS_PER_HOUR).alias("hour"),
         "depth",
         "parent_id",
         _one("edges"),
@@ -138,15 +138,16 @@ def stream_hourly_volume(
     counts = MergedTable(spark, f"{output}/counts", counts_schema, partial(summed, keys=visit[:2]))
 
     def store(batch: DataFrame, name: str) -> None:
-        visits.append(summed(batch, visit).sortWithinPartitions("hour_start"), name)
+        visits.append(summed(batch, visit).sortWithinPartitions("hour"), name)
         fresh = visits.read([name])
         earlier = visits.read([other for other in visits.batches() if other < name])
-        known = _near(earlier, fresh, "hour_start").select(*visit, F.lit(0).alias("repositories"))
+        known = restricted_to(earlier, fresh, "hour").select(*visit, F.lit(0).alias("repositories"))
         marked = fresh.join(known.distinct(), visit, "left").fillna({"repositories": 1})
         counts.merge(marked.drop("parent_id"), name)
 
     run_batches(edges, store, output, pace)
-    return counts.read()
+    start = F.timestamp_seconds(F.col("hour") * SECONDS_PER_HOUR)
+    return counts.read().select(start.alias("hour_start"), "*").drop("hour")
 
 
 def stream_resolve_edges(
@@ -177,8 +178,9 @@ def stream_resolve_edges(
             lambda: edges.append(accepted(check_lines(lines, "dependency_relations")), name),
             lambda: purls.append(least_purls(accepted(check_lines(lines, "components"))), name),
         )
-        touched = _near(edges.read(), lines, "load_id")
-        known = least_purls(_near(purls.read(), lines, "load_id"))
+        loads = edges.read([name]).select("load_id").union(purls.read([name]).select("load_id"))
+        touched = restricted_to(edges.read(), loads, "load_id")
+        known = least_purls(restricted_to(purls.read(), loads, "load_id"))
         for end in ("parent", "child"):
             named = known.toDF("load_id", f"{end}_id", f"{end}_purl")
             touched = skew_join(touched, named, [f"{end}_id", "load_id"], "left")
@@ -195,8 +197,3 @@ def _edge_stream(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
 
 def _one(name: str) -> Column:
     return F.lit(1).cast("bigint").alias(name)
-
-
-def _near(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The stored rows with a value of ``column`` that the batch has; only they get shuffled."""
-    return skew_join(stored, batch.select(column).distinct(), column, "left_semi")

@@ -10,7 +10,7 @@ from vulnlake.operators.dimensions import distinct_packages
 from vulnlake.operators.feed import page_records, parse_pages
 from vulnlake.operators.findings import fact_from_matches, malformed_edges, match_affected_packages
 from vulnlake.operators.history import current_edges
-from vulnlake.operators.joins import skew_join
+from vulnlake.operators.joins import restricted_to, skew_join
 from vulnlake.operators.nested import flatten_structs
 from vulnlake.schemas import STRING, record
 from vulnlake.session import materialize, run_together, work_folder
@@ -67,10 +67,11 @@ def stream_advisory_alerts(
             .select("dependency_id", F.col("internal_id").alias("advisory_id"))
             .distinct()
         )
-        hits = skew_join(declared, affected, "dependency_id").select(*alerts.schema.names)
-        # Only the earlier alerts of this batch's advisories need to be shuffled.
-        sent = skew_join(alerts.read(), affected, "advisory_id", "left_semi")
-        alerts.append(hits.distinct().join(sent, alerts.schema.names, "left_anti"), name)
+        hits = skew_join(declared, affected, "dependency_id").select(alerts.schema.names).distinct()
+        if alerts.batches():
+            sent = restricted_to(alerts.read(), affected, "advisory_id")
+            hits = hits.join(sent, alerts.schema.names, "left_anti")
+        alerts.append(hits.sortWithinPartitions("advisory_id"), name)
 
     pages = stream_table(spark, data_dir, "advisory_pages", pace.source_options())
     run_batches(pages, store, output, pace)
