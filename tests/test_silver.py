@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.support import rows
 from tests.support.comparison import assert_same_rows, bag, defined_rows
+from tests.support.sessions import settings
 from vulnlake.operators.lines import accepted, check_lines
 from vulnlake.plans.silver.audit import silver_integrity_audit
 from vulnlake.plans.silver.backfill import backfill_silver
@@ -111,6 +112,17 @@ def test_a_running_stream_takes_files_as_they_land(spark, tmp_path):
         query.stop()
 
 
+def test_a_large_gzipped_file_is_parsed_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("vulnlake.sources.bronze._LARGE_GZIP_BYTES", 1000)
+    land(tmp_path, "1.jsonl.gz", *(edge_line(str(number)) for number in range(5000)))
+    land(tmp_path, "2.jsonl.gz", edge_line("small"))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        resume(spark, tmp_path)
+    stored = read_table(spark, f"{tmp_path}/silver", EDGES)
+    assert stored.count() == 5001
+    assert len(stored.inputFiles()) > 4
+
+
 def test_children_wait_for_their_parent(spark, tmp_path):
     land(tmp_path, "1.jsonl", *['{"_parent_id": "r"}'] * 2, table="advisories_cwes")
     resume(spark, tmp_path, ADVISORY_TABLES)

@@ -67,6 +67,20 @@ def test_similar_sets(spark, limit, min_size):
     assert {row[:3]: row.similarity for row in result} == expected
 
 
+def test_many_sets_that_are_not_quite_similar_are_not_paired(spark):
+    own = [F.concat_ws("/", "id", F.lit(number)) for number in range(2)]
+    items = F.array(*(F.lit(f"common{number}") for number in range(10)), *own)
+    alike = spark.range(50_000).select(F.col("id").alias("basket"), F.explode(items).alias("item"))
+    assert similar_sets(alike, 0.8, 10).isEmpty()
+
+
+def test_very_long_names_are_compared_whole(spark):
+    name = "ab" * 2500
+    names = frame(spark, "kind int, name string", [(1, name + end) for end in ("", "c", "dd")])
+    pairs = one_edit_pairs(names, names, "kind").select(F.length("name"), F.length("other_name"))
+    assert bag(pairs) == {(5000, 5001): 1, (5001, 5000): 1}
+
+
 def test_one_edit_pairs(spark):
     words = [
         "".join(word)

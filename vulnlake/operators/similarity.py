@@ -123,28 +123,29 @@ def one_edit_pairs(names: DataFrame, others: DataFrame, group: str) -> DataFrame
 
     Each name is keyed by what lies left and right of every gap between its characters and of
     every character. Two names share a key exactly if they differ at most there, so a key holds no
-    more names than there are characters, however many start alike.
+    more names than there are characters, however many start alike. Only hashes are shuffled, and
+    the few pairs that meet are then checked on their text.
     """
+    name, cut, size = F.col("name"), F.col("cut"), F.length("name")
+    digest = F.xxhash64(group, name)
+    key = F.xxhash64(group, F.left(name, F.floor(cut / 2)), F.substr(name, F.ceil(cut / 2) + 1))
 
-    def keyed(rows: DataFrame, column: str) -> DataFrame:
-        name, cut = F.col(column), F.col("cut")
-        left, right = F.left(name, F.floor(cut / 2)), F.substr(name, F.ceil(cut / 2) + 1)
-        cuts = F.explode(F.sequence(F.lit(0), 2 * F.length(name)))
-        key = F.xxhash64(left, right).alias("key")
-        return rows.withColumn("cut", cuts).select(group, column, key)
+    def keyed(rows: DataFrame, side: str) -> DataFrame:
+        cuts = F.explode(F.sequence(F.lit(0), 2 * size))
+        return rows.withColumn(side, digest).withColumn("cut", cuts).select(key.alias("key"), side)
 
     # Keys cost the square of a name's length, so names of a length that no other has go first.
-    size = F.length("name")
     sizes = others.select(group, F.explode(F.sequence(size - 1, size + 1)).alias("size")).distinct()
-    names = skew_join(names.withColumn("size", size), sizes, [group, "size"], "left_semi")
-    others = others.withColumnRenamed("name", "other_name")
+    comparable = skew_join(names.withColumn("size", size), sizes, [group, "size"], "left_semi")
+    # Spark's size estimates do not see that keys outnumber names, so it must not broadcast them.
+    candidates = keyed(comparable, "a").join(keyed(others, "b").hint("merge"), "key")
     return (
-        keyed(names, "name")
-        .join(keyed(others, "other_name"), [group, "key"])
-        .select(group, "name", "other_name")
-        .where(F.col("name") != F.col("other_name"))
+        candidates.select("a", "b")
         .distinct()
+        .join(names.select(digest.alias("a"), group, name), "a")
+        .join(others.select(digest.alias("b"), group, name.alias("other_name")), ["b", group])
         .where(F.levenshtein("name", "other_name", 1) == 1)
+        .select(group, "name", "other_name")
     )
 
 
@@ -190,34 +191,35 @@ def _add_deferred(counts: DataFrame, deferred: DataFrame, wide: DataFrame) -> Da
 
 def _prefix_candidates(items: DataFrame, min_similarity: float) -> DataFrame:
     """Pairs of contents that share a rare item and pass two cheap upper bounds on similarity."""
-    # Equally frequent items enter a prefix together, so only a histogram per set is sorted.
-    rarest_first = Window.partitionBy("content").orderBy("frequency")
-    rarer = F.sum("count").over(rarest_first) - F.col("count")
-    cuts = (
-        items.groupBy("content", "size", "frequency")
+    # Items of one tier enter a prefix together, so only a histogram per set is sorted.
+    tiered = items.withColumn("tier", F.struct("frequency", F.pmod(F.xxhash64("item"), 64)))
+    rarest_first = Window.partitionBy("content").orderBy("tier")
+    tiers = (
+        tiered.groupBy("content", "size", "tier")
         .count()
-        .withColumn("rarer", rarer)
+        .withColumn("rarer", F.sum("count").over(rarest_first) - F.col("count"))
         .where(F.col("rarer") <= F.col("size") * (1 - min_similarity + _SLACK))
-        .groupBy("content")
-        .agg(F.max("frequency").alias("cut"))
+        .select("content", "tier", "rarer")
     )
-    prefixes = (
-        skew_join(items.where(F.col("frequency") > 1), cuts, "content")
-        .where(F.col("frequency") <= F.col("cut"))
-        .select("item", "content", "size", "bitmap")
+    prefixes = skew_join(tiered.where(F.col("frequency") > 1), tiers, ["content", "tier"])
+
+    # The share of two sets' items that may be in only one. At most this share of the smaller set
+    # can be missing from the larger, which makes the prefix of the smaller shorter still.
+    tolerated = (1 - min_similarity) / (1 + min_similarity) + _SLACK
+    short_prefixes = prefixes.where(F.col("rarer") <= F.col("size") * tolerated)
+    smaller, larger = (
+        rows.select("item", "content", "size", "bitmap").toDF("item", s, f"size_{s}", f"bitmap_{s}")
+        for s, rows in (("a", short_prefixes), ("b", prefixes))
     )
-    first, second = (prefixes.toDF("item", s, f"size_{s}", f"bitmap_{s}") for s in "ab")
     # Every item that only one set holds flips one bit, so differing bits bound their number.
-    differing = F.greatest(
-        F.bit_count(F.col("bitmap_a").bitwiseXOR(F.col("bitmap_b"))),
-        F.abs(F.col("size_a") - F.col("size_b")),
-    )
-    tolerated = (1 - min_similarity) / (1 + min_similarity) + _SLACK
+    flipped = F.bit_count(F.col("bitmap_a").bitwiseXOR(F.col("bitmap_b")))
+    size_a, size_b = F.col("size_a"), F.col("size_b")
+    differing = F.greatest(flipped, size_b - size_a)
     return (
-        skew_join(first, second, "item")
-        .where(F.col("a") < F.col("b"))
-        .where(differing <= (F.col("size_a") + F.col("size_b")) * tolerated)
-        .select("a", "b", (F.col("size_a") + F.col("size_b")).alias("sizes"))
+        skew_join(smaller, larger, "item")
+        .where((size_a < size_b) | ((size_a == size_b) & (F.col("a") < F.col("b"))))
+        .where(differing <= (size_a + size_b) * tolerated)
+        .select("a", "b", (size_a + size_b).alias("sizes"))
         .distinct()
     )
 

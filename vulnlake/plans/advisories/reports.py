@@ -16,12 +16,12 @@ from vulnlake.operators.history import latest_revisions, revision_timeline
 from vulnlake.operators.joins import skew_join
 from vulnlake.operators.ordering import weighted_quantiles
 from vulnlake.session import materialize
-from vulnlake.sources.tables import Tables, read_table
+from vulnlake.sources.tables import Tables
 
 
 def advisory_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each advisory as gapless validity periods, showing when its severity was changed."""
-    revisions = read_table(spark, data_dir, "advisories").select(
+    revisions = Tables(spark, data_dir).advisories.select(
         "ghsa_id",
         "updated_at",
         "_row_id",
@@ -48,7 +48,7 @@ def duplicate_advisories(spark: SparkSession, data_dir: str) -> DataFrame:
     """CVE numbers that the latest revisions of several advisories share."""
     rank = severity_rank(normalize_severity(F.col("severity")))
     return (
-        latest_revisions(read_table(spark, data_dir, "advisories"))
+        latest_revisions(Tables(spark, data_dir).advisories)
         .where(F.col("cve_id") != "")
         .groupBy("cve_id")
         .agg(
@@ -65,8 +65,8 @@ def severity_score_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revisions by label and score band; ``is_fallback`` marks those that are low by default."""
     severity = F.col("severity")
     return (
-        read_table(spark, data_dir, "advisories")
-        .groupBy(
+        Tables(spark, data_dir)
+        .advisories.groupBy(
             normalize_severity(severity).alias("severity_label"),
             stated_severity(severity).isNull().alias("is_fallback"),
             score_band(F.col("cvss__score")).alias("score_band"),

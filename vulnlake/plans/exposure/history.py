@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vulnlake.functions.severity import SEVERITY_LABELS, severity_of_rank, severity_rank
 from vulnlake.functions.times import month_key, utc_day, weekend_flag
 from vulnlake.operators.dimensions import CALENDAR_DAYS, CALENDAR_START, date_spine
+from vulnlake.operators.evaluation import across_cores
 from vulnlake.operators.findings import (
     fact_edges,
     finding_totals,
@@ -176,7 +177,7 @@ def findings_as_of_detection(spark: SparkSession, data_dir: str) -> DataFrame:
         & (end.isNull() | (F.col("scanned_on") <= utc_day(end)))
     )
     return (
-        skew_join(edges, by_day, package_day)
+        skew_join(across_cores(edges), by_day, package_day)
         .where((start <= F.col("detected_at")) & (end.isNull() | (F.col("detected_at") < end)))
         .select("repo_id", *package_day, *revision)
         .distinct()

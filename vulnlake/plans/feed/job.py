@@ -22,7 +22,7 @@ from vulnlake.session import cached, run_together, work_folder, write_and_reread
 from vulnlake.sources.bronze import read_bronze, write_bronze
 from vulnlake.sources.feed_state import FeedState
 from vulnlake.sources.lake import Lake
-from vulnlake.sources.tables import read_table
+from vulnlake.sources.tables import Tables
 
 _log = logging.getLogger(__name__)
 
@@ -51,7 +51,7 @@ def run_feed_load(pages: DataFrame, state_folder: str, bronze: str) -> None:
 def load_advisory_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the feed loader, and return the records in bronze with the sizes of their lists."""
     lake = Lake.under(output or work_folder(spark, "feed"))
-    run_feed_load(read_table(spark, data_dir, "advisory_pages"), lake.state, lake.bronze)
+    run_feed_load(Tables(spark, data_dir).pages, lake.state, lake.bronze)
 
     def landed(table: str) -> DataFrame:
         origin = record(page_id=BIGINT, position=INT, run_at=TIMESTAMP)
@@ -69,7 +69,7 @@ def load_advisory_feed(spark: SparkSession, data_dir: str, output: str | None =
 
 def advisory_cursor_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every run, where the cursor stood and what became of its records. Loads nothing."""
-    return incremental_load(read_table(spark, data_dir, "advisory_pages"), fields=()).run_log()
+    return incremental_load(Tables(spark, data_dir).pages, fields=()).run_log()
 
 
 def unnest_advisory_lists(
@@ -80,7 +80,7 @@ def unnest_advisory_lists(
     Unreadable pages go to ``<output>/quarantine``. Returns the rows of both child tables.
     """
     output = output or work_folder(spark, "unnested")
-    with cached(parse_pages(read_table(spark, data_dir, "advisory_pages"))) as pages:
+    with cached(parse_pages(Tables(spark, data_dir).pages)) as pages:
         tables = advisory_tables(page_records(pages), inherit=["page_id", "position", "ghsa_id"])
         tables["quarantine"] = pages.where(F.col("document").isNull()).drop("document")
         written = {

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulnlake.operators import dimensions
+from vulnlake.operators.evaluation import across_cores
 from vulnlake.operators.findings import fact_from_dimensions, fact_from_matches, malformed_edges
 from vulnlake.session import run_together, work_folder
 from vulnlake.sources.gold import FACT, GOLD_KEYS, QUARANTINED_EDGES, publishing, replace_table
@@ -42,7 +43,7 @@ def publish_gold(silver: Tables, gold: str, *, all_dimensions: bool = True) -> d
         def fact() -> None:
             builds = [partial(dimension, name) for name in _READ_BY_FACT]
             dependencies, revisions = run_together(spark, *builds)
-            edges, entries = silver.relations, silver.vulnerabilities
+            edges, entries = across_cores(silver.relations), silver.vulnerabilities
             release.write(FACT, fact_from_dimensions(edges, dependencies, entries, revisions))
 
         run_together(
@@ -81,7 +82,7 @@ def fact_vulnerability_scan(
     with publishing(spark, gold, [QUARANTINED_EDGES, FACT]) as release:
         run_together(
             spark,
-            lambda: release.write(FACT, fact_from_matches(edges, silver.matches)),
+            lambda: release.write(FACT, fact_from_matches(across_cores(edges), silver.matches)),
             lambda: release.write(QUARANTINED_EDGES, malformed_edges(edges)),
         )
     return release.tables[FACT]

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vulnlake.operators.evaluation import across_cores
 from vulnlake.operators.findings import fact_from_dimensions
 from vulnlake.operators.joins import skew_join
 from vulnlake.operators.lines import FEED_REQUIRED_FIELDS
@@ -76,9 +77,8 @@ def sync_advisories(spark: SparkSession, data_dir: str, output: str | None = Non
         F.col("_row_id").alias("internal_id"), F.lit(True).alias("is_new")
     )
     revisions = gold["dim_advisory"].join(from_feed, "internal_id", "left").fillna(False)
-    return fact_from_dimensions(
-        silver.relations, gold["dim_dependency"], silver.vulnerabilities, revisions, ["is_new"]
-    )
+    edges, entries = across_cores(silver.relations), silver.vulnerabilities
+    return fact_from_dimensions(edges, gold["dim_dependency"], entries, revisions, ["is_new"])
 
 
 def scan_raw_to_gold(

@@ -11,7 +11,7 @@ from vulnlake.operators.lines import accepted, check_lines
 from vulnlake.operators.ordering import latest_per_key
 from vulnlake.session import run_together, work_folder
 from vulnlake.sources.stores import VersionedTable
-from vulnlake.sources.tables import read_table
+from vulnlake.sources.tables import Tables
 
 _DESCRIPTION = ("purl", "name", "ecosystem", "github_url")
 _FILE = ("file_name", "load_id")
@@ -28,7 +28,8 @@ def upsert_current_components(
     known load still gets in.
     """
     table = VersionedTable(spark, output or work_folder(spark, "current-components"))
-    lines = read_table(spark, data_dir, "bronze_lines").where(F.col("folder") == "components")
+    tables = Tables(spark, data_dir)
+    lines = tables.lines.where(F.col("folder") == "components")
 
     def save(components: DataFrame, files: DataFrame) -> None:
         with table.next_version() as staging:
@@ -42,7 +43,7 @@ def upsert_current_components(
         return spark.read.parquet(f"{table.current().path}/{part}")
 
     if table.current() is None:
-        stored = _sightings(read_table(spark, data_dir, "components"), "stored")
+        stored = _sightings(tables.components, "stored")
         save(stored, lines.select(*_FILE).where(F.lit(False)))
     merged_files = saved("merged_files")
     fresh = skew_join(lines, merged_files, _FILE, "left_anti")
@@ -88,20 +89,20 @@ def upsert_latest_advisories(
     remembers where each winner came from, so repeating a merge changes nothing.
     """
     table = VersionedTable(spark, output or work_folder(spark, "latest-advisories"))
+    tables = Tables(spark, data_dir)
     is_withdrawn = F.col("withdrawn_at").isNotNull().alias("is_withdrawn")
 
     def stored() -> DataFrame:
         if table.current() is not None:
             return table.read()
-        revisions = read_table(spark, data_dir, "advisories").select(
+        revisions = tables.advisories.select(
             *_REVISION, "cvss__score", "updated_at", is_withdrawn, "_row_id"
         )
         latest = latest_per_key(revisions, ["ghsa_id"], ["updated_at", "_row_id"])
         return table.replace(latest.drop("_row_id").withColumn("was_stored", F.lit(True)))
 
     def incoming() -> DataFrame:
-        pages = read_table(spark, data_dir, "advisory_pages")
-        load = incremental_load(pages, fields=[*_REVISION, "cvss", "withdrawn_at"])
+        load = incremental_load(tables.pages, fields=[*_REVISION, "cvss", "withdrawn_at"])
         return (
             load.with_outcome("loaded")
             .where(F.col("ghsa_id").isNotNull())

@@ -21,6 +21,8 @@ SETTINGS = {
     # Rows multiply in the joins with advisories, so a hot partition is split at a smaller size.
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    # Sketches and sets are otherwise aggregated by sorting as soon as a task sees 128 groups.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # The default, INT96, has no statistics, so filters on time could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # One job generates more classes than the default of 100, and would compile them repeatedly.

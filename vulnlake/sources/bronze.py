@@ -20,6 +20,10 @@ from vulnlake.sources.files import Folder
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 _LOADS = "*.jsonl*"
+
+# A gzipped file is read by one task. Above this size its lines are dealt out for parsing.
+_LARGE_GZIP_BYTES = 32 << 20
+
 _LINES = "folder string, file_name string, load_id bigint, landed_at timestamp, line string"
 
 
@@ -81,10 +85,15 @@ def _located(text: DataFrame, folder: str) -> DataFrame:
     # The path is a URI, in which a plus stands for itself and not for a space.
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     file_name = F.substring_index(path, f"/{folder}/", -1)
-    return text.select(
+    columns = [
         F.lit(folder).alias("folder"),
         file_name.alias("file_name"),
         F.substring_index(file_name, ".", 1).try_cast("bigint").alias("load_id"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("value").alias("line"),
-    )
+    ]
+    # These filters choose whole files, so none is read twice.
+    is_gzipped = F.col("_metadata.file_name").endswith(".gz")
+    is_large = is_gzipped & (F.col("_metadata.file_size") > _LARGE_GZIP_BYTES)
+    dealt_out = text.where(is_large).select(columns).hint("rebalance")
+    return text.where(~is_large).select(columns).union(dealt_out)

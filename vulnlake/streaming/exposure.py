@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vulnlake.functions.severity import is_severe, stated_severity
 from vulnlake.operators.dimensions import distinct_packages
+from vulnlake.operators.evaluation import across_cores
 from vulnlake.operators.feed import page_records, parse_pages
 from vulnlake.operators.findings import fact_from_matches, malformed_edges, match_affected_packages
 from vulnlake.operators.history import current_edges
@@ -36,7 +37,7 @@ def stream_findings(
     def store(batch: DataFrame, name: str) -> None:
         run_together(
             spark,
-            lambda: findings.append(fact_from_matches(batch, matches), name),
+            lambda: findings.append(fact_from_matches(across_cores(batch), matches), name),
             lambda: quarantine.append(malformed_edges(batch), name),
         )
 
