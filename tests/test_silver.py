@@ -18,8 +18,8 @@ from vulnlake.operators.lines import accepted, check_lines
 from vulnlake.plans.silver.audit import silver_integrity_audit
 from vulnlake.plans.silver.backfill import backfill_silver
 from vulnlake.plans.silver.upserts import upsert_current_components, upsert_latest_advisories
-from vulnlake.schemas import ADVISORY_TABLES
-from vulnlake.sources.bronze import read_bronze_lines, stream_bronze_files
+from vulnlake.schemas import ADVISORY_TABLES, SILVER
+from vulnlake.sources.bronze import read_bronze, read_bronze_lines, stream_bronze_files
 from vulnlake.sources.silver import quarantine_table
 from vulnlake.sources.tables import read_table
 from vulnlake.streaming import ingest
@@ -87,6 +87,14 @@ def test_each_file_enters_once_however_late(spark, tmp_path):
     }
 
 
+def test_silver_rejects_glued_lines_that_the_unchecked_scan_half_reads(spark, tmp_path):
+    land(tmp_path, "1.jsonl", edge_line("a") + edge_line("b"), edge_line("c"))
+    scanned = read_bronze(spark, f"{tmp_path}/bronze", EDGES, SILVER[EDGES])
+    assert bag(scanned.select("parent_id")) == {("a",): 1, ("c",): 1}
+    resume(spark, tmp_path)
+    assert (parents(spark, tmp_path), quarantined(spark, tmp_path).total()) == ("c", 1)
+
+
 def test_a_batch_that_stopped_halfway_is_completed(spark, tmp_path, monkeypatch):
     land(tmp_path, "1.jsonl", edge_line("a"), "")
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):

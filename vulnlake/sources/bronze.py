@@ -51,8 +51,9 @@ def route_tables(
 def read_bronze(spark: SparkSession, bronze: str, table: str, schema: T.StructType) -> DataFrame:
     """A typed, unchecked scan of one table's loads.
 
-    Unknown fields are dropped and whatever cannot be read is null. Silver does not rely on this
-    scan; it reads whole lines so that it can quarantine the bad ones.
+    Unknown fields are dropped, whatever cannot be read is null, and text after a line's first
+    value is overlooked. Silver does not rely on this scan; it checks whole lines, so that it can
+    quarantine the bad ones.
     """
     folder = Folder(spark, bronze) / table
     paths = [f"{folder.path}/{_LOADS}"] if folder.has_match(_LOADS) else []
