@@ -19,11 +19,3 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out rows that are about to multiply; by their present size they would share a task."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
-
-def across_cores(scan: DataFrame) -> DataFrame:
-    """Deal out a scan with so few splits that most cores would idle; leave any other as it is."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if 2 * scan.rdd.getNumPartitions() >= cores:
-        return scan
-    return scan.repartition(cores, *scan.columns)
