@@ -36,7 +36,8 @@ def skew_join(
         null_safe: Further key columns, in which null matches null.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    route = F.hash(F.col(keys[0]).cast("string"))
+    # A single bit is enough, and adds next to nothing to the compressed shuffle.
+    route = F.hash(F.col(keys[0]).cast("string")).bitwiseAND(1)
     if null_safe:
         # Structs compare their null fields as equal.
         route = F.struct(route.alias("hash"), *null_safe)

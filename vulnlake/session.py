@@ -8,10 +8,13 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from vulnlake.sources.files import hadoop_path
+
 # Results do not depend on any of these, so the library also runs in a session made elsewhere.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -31,6 +34,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -73,7 +79,32 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, a written table has a true size for the planner to choose joins by,
     and later steps read only the columns they need.
     """
-    return write_and_reread(rows, work_folder(rows.sparkSession, "step"))
+    folder = work_folder(rows.sparkSession, "step")
+    step = write_and_reread(rows, folder)
+    _STEP_FOLDERS[step] = folder
+    return step
+
+
+def release(*steps: DataFrame) -> None:
+    """Remove what :func:`materialize` wrote for these steps, once nothing will read them again.
+
+    A DataFrame that came from anywhere else is left alone.
+    """
+    for step in steps:
+        if folder := _STEP_FOLDERS.pop(step, None):
+            system, path = hadoop_path(step.sparkSession, folder)
+            system.delete(path, True)
+
+
+@contextmanager
+def transient_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each action's shuffle files when it ends, and not at some later time."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 @contextmanager

@@ -17,6 +17,12 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
+def hadoop_path(spark: SparkSession, location: str) -> tuple[Any, Any]:
+    """Hadoop's file system and path objects for a location."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 class Folder:
     """A folder that need not exist yet."""
 
@@ -107,6 +113,4 @@ class Folder:
 
     @cached_property
     def _handle(self) -> tuple[Any, Any]:
-        """Hadoop's file system and path objects."""
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        return hadoop_path(self.spark, self.path)
