@@ -135,3 +135,44 @@ def test_planted_stacks_are_found_despite_a_package_that_all_use(spark, tmp_path
         stack = row.repo_id[:4]
         assert (row.stack_id, row.stack_size, row.typical_declared) == (f"{stack}-00", 20, 3)
         assert sorted(row.typical_packages) == [f"pkg:npm/{name}" for name in stack]
+
+
+@pytest.mark.parametrize(
+    "model, answer, usual, rare",
+    [
+        (ratings.predict_severity, "severity", "low", "critical"),
+        (ratings.estimate_cvss_score, "cvss__score", 2.0, 9.8),
+    ],
+)
+def test_a_rare_word_can_decide_a_prediction(spark, tmp_path, model, answer, usual, rare):
+    examples = [("a flaw", usual)] * 560 + [("a flaw", rare)] * 440
+    examples += [("a flaw, a worm", rare)] * 6 + [("a flaw, a worm", None)]
+    advisories = [
+        {"_row_id": str(number), "ghsa_id": str(number), "updated_at": rows.at()}
+        | {"summary": text, answer: value}
+        for number, (text, value) in enumerate(examples)
+    ]
+    data_dir = rows.write_tables(tmp_path, advisories=advisories, advisories_cwes=[])
+    (unrated,) = by_role(model(spark, data_dir))["unrated"]
+    assert unrated[-1] == pytest.approx(rare, abs=1.5)
+
+
+def test_the_paths_of_test_manifests_do_not_affect_predictions(spark, sample_dir, tmp_path):
+    snapshots = table_rows(sample_dir, "dependency_snapshots")
+    for row in snapshots:
+        repository = row["fetched_at"] >= ecosystems.SPLIT and (row["data"] or {}).get("repository")
+        listing = repository and repository["dependencyGraphManifests"]
+        for manifest in filter(None, listing and listing["nodes"] or []):
+            manifest["filename"] = "go.mod"
+    altered = rows.write_tables(tmp_path, dependency_snapshots=snapshots)
+    before, after = (ecosystems.infer_manifest_ecosystem(spark, d) for d in (sample_dir, altered))
+    assert {row.rule_ecosystem for row in by_role(after)["test"]} == {"golang"}
+    assert bag(before.drop("role", "rule_ecosystem")) == bag(after.drop("role", "rule_ecosystem"))
+
+
+def test_later_and_repeated_edges_do_not_affect_suggestions(spark, sample_dir, tmp_path):
+    edges = table_rows(sample_dir, "dependency_relations")
+    earlier = [edge for edge in edges if edge["detected_at"] < adoption.SPLIT]
+    altered = rows.write_tables(tmp_path, dependency_relations=earlier + earlier[::3])
+    before, after = (adoption.predict_next_dependencies(spark, d) for d in (sample_dir, altered))
+    assert bag(before) == bag(after)

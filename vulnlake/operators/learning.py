@@ -1,19 +1,21 @@
 """Spark ML models over bags of tokens, trained on the rows whose ``role`` is ``train``.
 
 Each function takes rows with ``role``, ``tokens`` and a ``target``, reads them more than once,
-and adds a ``prediction`` to all of them. Vocabularies are bounded, and with them the models.
+and adds a ``prediction`` to all of them. Every token is hashed to a feature, however rare it is,
+and regularisation keeps the rare ones from counting for much.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The most features for which Spark solves least squares in a single pass.
-_MAX_REGRESSION_FEATURES = 4096
+_FEATURES = 2**16
 
 
 def words(text: Column, prefix: str) -> Column:
@@ -24,53 +26,48 @@ def words(text: Column, prefix: str) -> Column:
 
 def classify(
     examples: DataFrame,
-    classifier: LogisticRegression | NaiveBayes,
+    classifier: Callable[[int], LogisticRegression | NaiveBayes],
     *,
     fallback: str,
-    max_tokens: int,
-    min_share: float,
 ) -> DataFrame:
-    """Predict one of the few labels that occur in training, or ``fallback`` if there are none."""
+    """Predict one of the few labels that occur in training, or ``fallback`` if there are none.
+
+    ``classifier`` is given the number of training rows.
+    """
     training = examples.where(F.col("role") == "train")
     counts = training.groupBy("target").count().orderBy(F.desc("count"), "target").collect()
     labels = [row.target for row in counts]
-    vocabulary = _vocabulary(training, max_tokens, min_share * sum(row["count"] for row in counts))
-    if len(labels) < 2 or not vocabulary:
+    if len(labels) < 2:
         return examples.withColumn("prediction", F.lit(labels[0] if labels else fallback))
 
-    vectorizer = _vectorizer(vocabulary)
     label_number = F.array_position(F.lit(labels), F.col("target")) - 1
-    model = classifier.fit(vectorizer.transform(training).withColumn("label", label_number))
+    learner = classifier(sum(row["count"] for row in counts))
+    model = learner.fit(_with_features(training).withColumn("label", label_number))
     model.setRawPredictionCol("").setProbabilityCol("")
     label = F.get(F.lit(labels), F.col("prediction").cast("int"))
-    return model.transform(vectorizer.transform(examples)).withColumn("prediction", label)
+    return model.transform(_with_features(examples)).withColumn("prediction", label)
+
+
+def logistic_regression(size: int) -> LogisticRegression:
+    """A classifier whose penalty weighs as much as a few of so many training rows."""
+    return LogisticRegression(regParam=3 / size, standardization=False, maxIter=25)
 
 
-def regress(examples: DataFrame, *, fallback: float, min_share: float) -> DataFrame:
+def regress(examples: DataFrame, *, fallback: float) -> DataFrame:
     """Predict a number by a sparse linear model, or ``fallback`` if there is no training row."""
     training = examples.where(F.col("role") == "train")
     size, mean, spread = training.select(F.count("*"), F.avg("target"), F.stddev("target")).first()
-    vocabulary = _vocabulary(training, _MAX_REGRESSION_FEATURES, max(min_share * size, 2))
-    if not spread or not vocabulary:
+    if not spread:
         return examples.withColumn("prediction", F.lit(fallback if mean is None else mean))
 
-    vectorizer = _vectorizer(vocabulary)
     # The lasso's penalty shrinks with the square root of the sample, as chance correlations do.
-    penalty = 0.3 * spread / size**0.5
-    lasso = LinearRegression(labelCol="target", elasticNetParam=1.0, regParam=penalty)
-    return lasso.fit(vectorizer.transform(training)).transform(vectorizer.transform(examples))
-
-
-def _vocabulary(training: DataFrame, max_tokens: int, min_rows: float) -> list[str]:
-    """The commonest tokens. Ties are broken by text, which Spark's own vectorizer leaves open."""
-    common = (
-        training.select(F.explode("tokens").alias("token"))
-        .groupBy("token")
-        .count()
-        .where(F.col("count") >= min_rows)
+    penalty = 0.6 * spread / size**0.5
+    lasso = LinearRegression(
+        labelCol="target", solver="l-bfgs", elasticNetParam=1.0, regParam=penalty, maxIter=30
     )
-    return [row.token for row in common.orderBy(F.desc("count"), "token").take(max_tokens)]
+    return lasso.fit(_with_features(training)).transform(_with_features(examples))
 
 
-def _vectorizer(vocabulary: list[str]) -> CountVectorizerModel:
-    return CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features", binary=True)
+def _with_features(examples: DataFrame) -> DataFrame:
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_FEATURES, binary=True)
+    return hashing.transform(examples)

@@ -42,9 +42,7 @@ def infer_manifest_ecosystem(
             F.array_distinct(F.flatten(F.transform(entries, _entry_tokens))).alias("tokens"),
         )
     )
-    classifier = NaiveBayes(smoothing=0.1)
-    predicted = classify(examples, classifier, fallback=UNKNOWN, max_tokens=20_000, min_share=0.001)
-    return predicted.select(
+    return classify(examples, lambda _: NaiveBayes(smoothing=0.005), fallback=UNKNOWN).select(
         "snapshot_id",
         "manifest_no",
         "role",

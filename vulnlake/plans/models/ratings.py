@@ -8,32 +8,24 @@ from __future__ import annotations
 
 from datetime import UTC, datetime
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulnlake.functions.severity import rated_score, stated_severity
 from vulnlake.operators.dimensions import attach_cwes, collect_cwes
 from vulnlake.operators.history import latest_revisions
-from vulnlake.operators.learning import classify, regress, words
+from vulnlake.operators.learning import classify, logistic_regression, regress, words
 from vulnlake.session import materialize
 from vulnlake.sources.tables import Tables
 
 SPLIT = datetime(2026, 5, 15, tzinfo=UTC)
 
-# Rarer words, such as package names, would only let a model memorise single advisories.
-_MIN_TOKEN_SHARE = 0.01
-
 
 def predict_severity(spark: SparkSession, data_dir: str, split: datetime = SPLIT) -> DataFrame:
     """A label for each advisory from its text and weaknesses, by logistic regression."""
     known = stated_severity(F.col("severity"))
     examples = _examples(Tables(spark, data_dir), known, F.array(), split)
-    classifier = LogisticRegression(regParam=0.02, maxIter=15)
-    predicted = classify(
-        examples, classifier, fallback="low", max_tokens=20_000, min_share=_MIN_TOKEN_SHARE
-    )
-    return predicted.select(
+    return classify(examples, logistic_regression, fallback="low").select(
         "advisory_id",
         "role",
         F.col("target").alias("known_label"),
@@ -47,7 +39,7 @@ def estimate_cvss_score(spark: SparkSession, data_dir: str, split: datetime = SP
     known = rated_score(F.col("cvss__score"))
     examples = _examples(Tables(spark, data_dir), known, F.array_compact(F.array(label)), split)
     score = F.round(F.least(F.greatest("prediction", F.lit(0.0)), F.lit(10.0)), 1)
-    return regress(examples, fallback=5.0, min_share=_MIN_TOKEN_SHARE).select(
+    return regress(examples, fallback=5.0).select(
         "advisory_id", "role", F.col("target").alias("known_score"), score.alias("estimated_score")
     )
 
