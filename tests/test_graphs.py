@@ -9,10 +9,12 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support import rows
 from tests.support.comparison import bag, defined_rows
 from tests.support.sessions import frame
 from vulnlake.operators import graphs
 from vulnlake.operators.traversal import bounded_bfs
+from vulnlake.plans.graph.spread import advisory_blast_radius
 from vulnlake.plans.graph.structure import repository_pagerank
 
 
@@ -55,9 +57,9 @@ def graph_of(spark, links):
 
 
 def component_names(members):
-    rows = members.collect()
-    names = {row.id: row.name for row in rows}
-    return {row.name: names[row.component] for row in rows}
+    found = members.collect()
+    names = {row.id: row.name for row in found}
+    return {row.name: names[row.component] for row in found}
 
 
 def counted_writes(monkeypatch):
@@ -164,3 +166,32 @@ def test_pagerank_equals_plain_power_iteration(spark, awkward_dir):
     assert {row.repository: (row.dependents, row.dependencies) for row in result} == {
         name: (sum(b == name for _, b in links), len(targets[name])) for name in names
     }
+
+
+def test_the_blast_radius_on_a_graph_with_hubs_and_cycles(spark, tmp_path):
+    links = tangle() | {(f"fan{n}", f"v{n % 3}") for n in range(300)} | {("v0", "o0"), ("o3", "v0")}
+    names, random = vertices_of(links), Random(5)
+    named = {f"GHSA-{n}": random.sample(names[300:], 1 + n % 3) for n in range(40)}
+    data_dir = rows.write_tables(
+        tmp_path,
+        components=[
+            rows.component(ecosystem, name, rows.at(), name) | {"id": prefix + name}
+            for name in names
+            for ecosystem, prefix in (("github", ""), ("npm", "package of "))
+        ],
+        dependency_relations=[rows.edge(src, f"package of {dst}", rows.at()) for src, dst in links],
+        advisories=[{"_row_id": key, "ghsa_id": key, "updated_at": rows.at()} for key in named],
+        advisories_vulnerabilities=[
+            {"_parent_id": key, "package__ecosystem": "npm", "package__name": name}
+            for key, packages in named.items()
+            for name in packages
+        ],
+    )
+    backwards = {(dst, src) for src, dst in links}
+    expected = {}
+    for key, packages in named.items():
+        direct = {(key, src) for src, dst in links if dst in packages}
+        found = list(distances(backwards | direct, key).values())
+        if rings := direct and [found.count(distance) for distance in range(1, 5)]:
+            expected[key, "low", *rings, sum(rings)] = 1
+    assert bag(advisory_blast_radius(spark, data_dir, max_links=3)) == expected

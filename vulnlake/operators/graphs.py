@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from vulnlake.operators.joins import skew_join
 from vulnlake.operators.ordering import numbered
-from vulnlake.session import materialize, run_together
+from vulnlake.session import materialize, release, run_together
 
 # Steps that are planned as one job. More save job starts but may overshoot the last needed step.
 _STEPS_PER_PASS = 5
@@ -107,7 +107,9 @@ def propagate(
             senders = skew_join(routes, senders, "id").groupBy(receiver).agg(*combined)
         messages = skew_join(routes, senders, "id").select("dst", "hops", *names)
         with_own = messages.union(state.select("id", F.lit(0), *names))
-        state = materialize(with_own.groupBy(receiver).agg(*combined, is_news))
+        earlier, state = state, materialize(with_own.groupBy(receiver).agg(*combined, is_news))
+        if earlier is not values:
+            release(earlier)
         senders = state.where("is_news").drop("is_news")
         if senders.isEmpty():
             break
@@ -185,13 +187,14 @@ def weak_components(graph: Graph) -> DataFrame:
             .select(F.col("other").alias("center"), F.col("least").alias("other"))
             .distinct()
         )
-        pairs = materialize(
+        earlier, pairs = pairs, materialize(
             to_least_neighbour(downward, downward)
             .select(F.explode(F.array("center", "other")), "least")
             .toDF("high", "low")
             .where(F.col("high") != F.col("low"))
             .distinct()
         )
+        release(earlier)
         leaves_and_centers = pairs.select("high").union(pairs.select("low").distinct())
         if leaves_and_centers.groupBy("high").count().where(F.col("count") > 1).isEmpty():
             return _with_component(graph, pairs.toDF("id", "component"))
@@ -273,13 +276,14 @@ def shortest_paths(graph: Graph, is_target: Column) -> DataFrame:
         )
     )
     while not paths.where(F.col("next").isNotNull()).isEmpty():
-        paths = materialize(
+        earlier, paths = paths, materialize(
             skew_join(paths, paths.toDF("next", "rest", "beyond"), "next", "left").select(
                 "id",
                 F.concat("path", F.coalesce("rest", F.array())).alias("path"),
                 F.col("beyond").alias("next"),
             )
         )
+        release(earlier)
     return paths.drop("next")
 
 
@@ -335,6 +339,33 @@ def estimate_ancestors(graph: Graph, precision: int) -> DataFrame:
     return merged.select("id", (F.theta_sketch_estimate("sketch") - 1).alias("ancestors"))
 
 
+def ancestor_bitmaps(graph: Graph, max_links: int) -> DataFrame:
+    """For each ``id``, the vertices from which at most 0, 1... ``max_links`` links lead to it.
+
+    The sets are never listed. A row covers the 64 IDs of one ``word``, and has a bit for each in
+    the columns ``within_0``, ``within_1`` and so on. Sets are united by :func:`united_bitmaps`.
+    """
+    own_bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("id") % 64).cast("int"))
+    own = graph.vertices.select("id", F.shiftright("id", 6).alias("word"), own_bit.alias("own"))
+    sets = own.withColumnRenamed("own", "within_0")
+    for limit in range(1, max_links + 1):
+        names = [f"within_{links}" for links in range(limit + 1)]
+        passed_on = skew_join(graph.links, sets.withColumnRenamed("id", "src"), "src")
+        sets = united_bitmaps(
+            own.select("id", "word", *(F.col("own").alias(name) for name in names)).union(
+                passed_on.select("dst", "word", F.lit(0), *names[:-1])
+            ),
+            "id",
+        )
+    return sets
+
+
+def united_bitmaps(sets: DataFrame, key: str) -> DataFrame:
+    """The union of the :func:`ancestor_bitmaps` of each ``key``."""
+    names = [name for name in sets.columns if name.startswith("within_")]
+    return sets.groupBy(key, "word").agg(*(F.bit_or(name).alias(name) for name in names))
+
+
 def with_degrees(graph: Graph) -> DataFrame:
     """The vertices with their numbers of ``incoming`` and ``outgoing`` links."""
     vertices = graph.vertices

@@ -18,7 +18,6 @@ from vulnlake.operators.graphs import Graph
 from vulnlake.operators.history import current_edges, live_revisions, warehouse_links
 from vulnlake.operators.joins import skew_join
 from vulnlake.operators.manifests import explode_dependencies
-from vulnlake.operators.traversal import bounded_bfs
 from vulnlake.session import materialize, run_together
 from vulnlake.sources.tables import Tables
 
@@ -60,30 +59,38 @@ def transitive_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 def advisory_blast_radius(spark: SparkSession, data_dir: str, max_links: int = 2) -> DataFrame:
     """Per advisory in force, how many repositories it hits directly and one or two links away.
 
-    With a higher ``max_links`` there are further columns ``3_hops`` and so on. Advisories that
-    name the same packages share one search.
+    With a higher ``max_links`` there are further columns ``3_hops`` and so on. The counts are
+    exact, yet no advisory is ever paired with a repository: each repository's dependents are
+    gathered once as bitmaps, and those are united per package and then per set of packages.
     """
     tables = Tables(spark, data_dir)
     advisory = ["advisory_id", "severity_label"]
-    declared = current_edges(tables.relations, "repo_id", "dependency_id")
-    dependents = graphs.reverse(warehouse_links(tables.relations, tables.components))
-    matches, dependents = run_together(
-        spark, lambda: tables.live_matches, partial(materialize, dependents)
+    scanned = tables.relations.select(F.col("parent_id").alias("name")).distinct()
+    links = warehouse_links(tables.relations, tables.components)
+    matches, graph = run_together(
+        spark, lambda: tables.live_matches, partial(graphs.build_graph, scanned, links)
     )
     named = matches.select("dependency_id", *advisory).distinct()
     searches = named.groupBy(*advisory).agg(set_digest("dependency_id").alias("seed"))
     packages = skew_join(named, searches, advisory).select("dependency_id", "seed").distinct()
-    seeds = skew_join(declared, packages, "dependency_id").select(
-        "seed", F.col("repo_id").alias("vertex"), F.lit(max_links + 1).alias("max_depth")
-    )
+
+    declared = current_edges(tables.relations, "repo_id", "dependency_id")
+    exposed = skew_join(declared, named.select("dependency_id").distinct(), "dependency_id")
+    users = skew_join(exposed, graph.vertices.withColumnRenamed("name", "repo_id"), "repo_id")
+    sets = graphs.ancestor_bitmaps(graph, max_links)
+    sets = graphs.united_bitmaps(skew_join(users, sets, "id"), "dependency_id")
+    sets = graphs.united_bitmaps(skew_join(packages, sets, "dependency_id"), "seed")
+
+    def within(distance: int) -> Column:
+        return F.sum(F.bit_count(f"within_{min(distance, max_links)}"))
+
     rings = [
-        F.count_if(F.col("depth") == distance + 1).alias(
+        (within(distance) - (within(distance - 1) if distance else 0)).alias(
             _DISTANCE_COLUMNS.get(distance, f"{distance}_hops")
         )
         for distance in range(max(max_links, 2) + 1)
     ]
-    reached = bounded_bfs(dependents, seeds.distinct())
-    sizes = reached.groupBy("seed").agg(*rings, F.count("*").alias("total"))
+    sizes = sets.groupBy("seed").agg(*rings, within(max_links).alias("total"))
     return skew_join(searches, sizes, "seed").drop("seed")
 
 
