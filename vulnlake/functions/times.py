@@ -9,23 +9,32 @@ SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 MICROS_PER_SECOND = 1_000_000
 
-_MINUTE = r"^\d{4}-\d\d-\d\dT\d\d:\d\d"
-_SECOND = r":\d\d(\.\d+)?"
-_ZONE = r"(Z|[+-]\d\d(:?\d\d)?)"
+_ZONE = r"Z|[+-]\d\d(?::?\d\d)?"
+_USUAL_TIME = rf"^\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:{_ZONE})\z"
+_ANY_TIME = (
+    r"^(\d{4})-?(\d\d)-?(\d\d)T(\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](?<fraction>\d+))?)?)?"
+    rf"(?<zone>{_ZONE})?\z"
+)
+
+# Rewrites, in order, of any time into the usual form: separators, minutes, seconds and zone.
+_TO_USUAL_TIME = (
+    (_ANY_TIME, "$1-$2-$3T$4:$5:$6.${fraction}0${zone}"),
+    (r":(?=[:.])", ":00"),
+    (r"\.\d+\z", "$0Z"),
+)
 
 
 def try_parse_timestamp(text: Column) -> Column:
-    """An ISO-8601 date and time to the microsecond, or null. No zone means UTC.
+    """An ISO-8601 calendar date and time to the microsecond, or null. No zone means UTC.
 
+    Separators, seconds and minutes may be left out, and a comma may stand for the decimal point.
     A bare cast would also take a lone year or time of day, and would apply the session's zone.
     """
-    zoned = (
-        F.when(text.rlike(rf"{_MINUTE}{_SECOND}{_ZONE}\z"), text)
-        .when(text.rlike(rf"{_MINUTE}{_SECOND}\z"), F.concat(text, F.lit("Z")))
-        .when(text.rlike(rf"{_MINUTE}{_ZONE}\z"), F.regexp_replace(text, _MINUTE, "$0:00"))
-        .when(text.rlike(rf"{_MINUTE}\z"), F.concat(text, F.lit(":00Z")))
-    )
-    return zoned.try_cast("timestamp")
+    rewritten = text
+    for pattern, replacement in _TO_USUAL_TIME:
+        rewritten = F.regexp_replace(rewritten, pattern, replacement)
+    usual = F.when(text.rlike(_USUAL_TIME), text).when(text.rlike(_ANY_TIME), rewritten)
+    return usual.try_cast("timestamp")
 
 
 def parse_timestamp(text: Column) -> Column:

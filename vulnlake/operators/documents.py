@@ -9,31 +9,57 @@ from pyspark.sql import types as T
 from vulnlake.operators.evaluation import computed_once
 
 _OPENINGS = {"object": r"^\s*\{", "array": r"^\s*\["}
-_END_MARK = "end of the parsed document"
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
+# Spark's JSON reader, held to the standard and without its limit on the length of a string.
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+}
+
+# Spark cannot hold a larger document as a variant.
+MAX_DOCUMENT_BYTES = 128 << 20
+
 
 def with_document(rows: DataFrame, text: Column, kind: str) -> DataFrame:
     """Add ``document``: ``text`` as a variant if it is one complete JSON ``kind``, else null.
 
     Spark's parsers stop after the first value and overlook whatever follows it. The text is
-    therefore parsed as the head of a list whose next element must be a mark.
+    therefore parsed as the head of a list, whose only other element must be the text's own hash.
+
+    Of a repeated key, the last value counts. Spark offers that only as a setting of the session,
+    which is switched on here. A document beyond :data:`MAX_DOCUMENT_BYTES`, or nested a thousand
+    levels deep, cannot be read.
 
     Args:
         rows: A batch or a stream.
         text: The JSON text.
         kind: ``object`` or ``array``.
     """
-    marked = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
-    parsed = F.try_parse_json(F.when(text.rlike(_OPENINGS[kind]), marked))
-    complete = F.try_variant_get("_parsed", "$[1]", "string") == _END_MARK
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    mark = F.xxhash64(text)
+    marked = F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]"))
+    parsed = F.from_json(F.when(text.rlike(_OPENINGS[kind]), marked), "array<variant>", _STRICT)
+    complete = F.try_variant_get(F.get("_parsed", 1), "$", "bigint") == mark
     return (
         computed_once(rows, _parsed=parsed)
-        .withColumn("document", F.when(complete, F.try_variant_get("_parsed", "$[0]", "variant")))
+        .withColumn("document", F.when((F.size("_parsed") == 2) & complete, F.get("_parsed", 0)))
         .drop("_parsed")
     )
 
 
+def kind_of(stored_as: Column) -> Column:
+    """The JSON kind of a non-null value, given how :func:`storage_type` describes it."""
+    named = stored_as.isin("STRING", "BOOLEAN", "ARRAY", "OBJECT")
+    return F.when(named, F.lower(stored_as)).otherwise("number")
+
+
+def storage_type(value: Column) -> Column:
+    """How a variant is stored, such as ``BIGINT`` or ``OBJECT``, regardless of what it contains."""
+    return F.substring_index(F.schema_of_variant(value), "<", 1)
+
+
 def read_as(document: Column, schema: T.DataType) -> Column:
     """A document under a schema: unknown fields go, absent and unreadable ones are null."""
     return F.try_variant_get(document, "$", schema.simpleString())

@@ -61,9 +61,9 @@ def stream_advisory_alerts(
     )
     alerts = AppendTable(spark, f"{output}/alerts", record(repo_id=STRING, advisory_id=STRING))
 
-    def store(pages: DataFrame, name: str) -> None:
+    def store(entries: DataFrame, name: str) -> None:
         affected = (
-            match_affected_packages(packages, _severe_entries(pages))
+            match_affected_packages(packages, entries)
             .select("dependency_id", F.col("internal_id").alias("advisory_id"))
             .distinct()
         )
@@ -74,7 +74,7 @@ def stream_advisory_alerts(
         alerts.append(hits.sortWithinPartitions("advisory_id"), name)
 
     pages = stream_table(spark, data_dir, "advisory_pages", pace.source_options())
-    run_batches(pages, store, output, pace)
+    run_batches(_severe_entries(pages), store, output, pace)
     return alerts.read()
 
 
