@@ -5,14 +5,16 @@ from __future__ import annotations
 import itertools
 
 import pytest
+from packaging.specifiers import Specifier
 from packaging.version import Version
 from pyspark.sql import functions as F
 
 from tests.support import rows
 from tests.support.comparison import defined_rows, records
-from tests.support.sessions import evaluate
+from tests.support.sessions import evaluate, frame
 from vulnlake.functions.version_order import version_key
-from vulnlake.plans.versions.native import native_version_matching
+from vulnlake.operators.constraints import constraint_intervals
+from vulnlake.plans.versions.native import native_notation_findings, native_version_matching
 
 # Ascending versions; those joined by "=" are equal.
 ORDERS = {
@@ -43,6 +45,13 @@ VERDICTS = (
     ("npm", "= 2.0.0-rc1", "< 2.0.0", "affected"),
     ("npm", None, ">= 0", "affected"),
     ("npm", ">2.0.0 <1.0.0", ">= 0", "safe"),
+    ("npm", ">=1.0.0 <2.0.0", ">= 2.0.0-beta.1, < 2.0.1", "safe"),
+    ("npm", "^1.0.0", ">= 1.5.0-beta.1, < 1.5.0", "safe"),
+    ("npm", "^1.5.0-alpha", ">= 1.5.0-beta.1, < 1.5.0", "possibly_affected"),
+    ("npm", ">1.2", ">= 1.3.0", "affected"),
+    ("packagist", "<2.0", ">= 2.0.0-RC1", "safe"),
+    ("pypi", "<2.0", ">= 2.0.0a1, < 2.0.1", "safe"),
+    ("pypi", ">1.0", "<= 1.0.post1", "safe"),
     ("pypi", "= 2.0.0-rc1", ">= 2.0.0b1, < 2.0.0", "affected"),
     ("pypi", "== 2.0.post1", "<= 2.0", "safe"),
     ("pypi", "~= 1.4.2", ">= 1.5", "safe"),
@@ -95,6 +104,31 @@ def test_python_order_equals_that_of_packaging(spark):
     assert [(a, b) for a, b in pairs if (keys[a] < keys[b]) != (parsed[a] < parsed[b])] == []
 
 
+def test_python_specifiers_allow_what_packaging_allows(spark):
+    suffixes = ("", ".dev1", "a1", "a1.post1", "a2", "rc1", ".post1", ".post1.dev1", ".post2")
+    versions = [number + suffix for number in ("1.0", "1.0.1", "1.1", "2.0") for suffix in suffixes]
+    signs = ("<", "<=", ">", ">=", "==", "!=", "~=")
+    texts = [sign + version for sign in signs for version in versions] + ["==1.0.*", "!=1.1.*"]
+    columns = "ecosystem string, text string, is_requirement boolean"
+    intervals = constraint_intervals(frame(spark, columns, [("pypi", text, True) for text in texts]))
+    keys = keys_of(spark, "pypi", versions)
+    allowed = {
+        (row.text, version)
+        for row in intervals.collect()
+        for version in versions
+        if row.low <= keys[version] < row.high
+    }
+    pairs = itertools.product(texts, versions)
+    assert allowed == {pair for pair in pairs if Specifier(pair[0]).contains(pair[1], True)}
+
+
+def test_the_native_tables_add_findings_whose_notations_are_all_read(spark, sample_dir):
+    findings = native_notation_findings(spark, sample_dir)
+    own_notation = findings.where(F.col("version").rlike(r"^(==|~=|\[|v?\d+\.\d)"))
+    verdicts = [row.verdict for row in own_notation.collect()]
+    assert {"safe", "affected"} <= set(verdicts) and verdicts.count("unversioned") == 0
+
+
 def test_other_text_has_no_key(spark):
     texts = ["main", "1.0-nightly", "", "1" * 40, None]
     assert keys_of(spark, "pypi", texts) == dict.fromkeys(texts)
@@ -133,9 +167,9 @@ def test_every_open_finding_gets_a_verdict_that_agrees_on_full_pins(request, spa
 
     data_dir = request.getfixturevalue(folder)
     result = native_version_matching(spark, data_dir).toArrow()
-    native, plain = by_finding(result), by_finding(defined_rows(data_dir, "version_aware_findings"))
-    assert result.num_rows == len(plain) and native.keys() == plain.keys()
+    found, plain = by_finding(result), by_finding(defined_rows(data_dir, "version_aware_findings"))
+    assert result.num_rows == len(plain) and found.keys() == plain.keys()
     decided = [
         key for key in plain if plain[key] in ("affected", "safe") and key[2].count(".") >= 2
     ]
-    assert decided and all(native[key] == plain[key] for key in decided)
+    assert decided and all(found[key] == plain[key] for key in decided)

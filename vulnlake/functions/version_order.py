@@ -16,6 +16,7 @@ HIGHEST_KEY = "~"
 # Ranks of what may follow the release numbers. Words rank from 0 to 8, and those with an empty
 # rank mean the plain release. "*" is the rank of any other word, where other words are allowed.
 _END = "6"
+_ABOVE_POSTRELEASE = "8"
 _NUMBER = "9"
 _WORD_RANKS = {
     "pypi": "dev=0 a=1 alpha=1 b=2 beta=2 c=4 rc=4 pre=4 preview=4 post=7 rev=7 r=7",
@@ -63,6 +64,26 @@ def key_above(key: Column) -> Column:
     return F.concat(key, F.lit(" "))
 
 
+def below_prereleases(key: Column) -> Column:
+    """The bound that lies below a release and below all its pre-releases."""
+    return F.left(key, F.length(key) - len(_END))
+
+
+def above_postreleases(key: Column) -> Column:
+    """The bound that lies above a Python version and above all its post-releases."""
+    return F.concat(below_prereleases(key), F.lit(_ABOVE_POSTRELEASE))
+
+
+def release_key(bound: Column) -> Column:
+    """The key of the plain release that has the same numbers as a key or a bound."""
+    return F.concat(F.substring_index(bound, " ", 1), F.lit(f" {_END}"))
+
+
+def is_prerelease(key: Column) -> Column:
+    """Whether a bound is the key of a version that comes before its plain release."""
+    return key.rlike(r" \S") & (key < release_key(key))
+
+
 def _part(version: Column, group: int) -> Column:
     return F.regexp_extract(version, _VERSION, group)
 

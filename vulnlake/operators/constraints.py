@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 from vulnlake.functions.version_order import (
     HIGHEST_KEY,
     LOWEST_KEY,
+    above_postreleases,
+    below_prereleases,
     is_bare_release,
+    is_prerelease,
     key_above,
+    release_key,
     release_numbers,
     series_floor,
     version_key,
@@ -37,6 +41,7 @@ _NOTATIONS = (
     (r"([^\s|]+)\s+-\s+([^\s|]+)", ">=$1,<=$2"),
     (r"([<>=~^])\s+", "$1"),
 )
+_PYTHON_POST_OR_DEV = r"(?i)dev|post|rev|(?<![a-z])r(?![a-z])|\d-\d"
 _WILDCARDS = r"(?:^|\.)[*xX](?:\.[*xX])*+\z"
 
 
@@ -44,8 +49,9 @@ def constraint_intervals(constraints: DataFrame) -> DataFrame:
     """The intervals that each constraint allows, one row apiece.
 
     Reads alternatives, comparisons, exclusions, wildcards, the caret, tilde and compatible-release
-    operators, and bracket and hyphen ranges. Pre-releases count wherever they fall in the order,
-    even where an installer would pass over them, which errs on the side of reporting exposure.
+    operators, and bracket and hyphen ranges. In a requirement for Python or Composer, "less than" a
+    release excludes its pre-releases, and for Python "more than" one excludes its post-releases.
+    For npm's stricter rule, see :func:`next_installable`.
 
     Args:
         constraints: Distinct ``ecosystem``, ``text`` and ``is_requirement`` (as opposed to the
@@ -89,6 +95,20 @@ def constraint_intervals(constraints: DataFrame) -> DataFrame:
     return alternatives.select(*key, F.inline(F.transform("holes", stretch_before)))
 
 
+def next_installable(bound: Column) -> Column:
+    """A bound, moved up past the versions that the row's allowed interval could never install.
+
+    npm passes over every pre-release, unless the requirement itself names one of the same release.
+    The row has the ``ecosystem`` and the interval's ``low`` and ``high``.
+    """
+    release = release_key(bound)
+    low_names_it, high_names_it = (
+        is_prerelease(end) & (release_key(end) == release) for end in (F.col("low"), F.col("high"))
+    )
+    is_passed_over = (F.col("ecosystem") == "npm") & ~(low_names_it | high_names_it)
+    return F.when(is_passed_over & bound.contains(" "), F.greatest(bound, release)).otherwise(bound)
+
+
 def merge_intervals(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join each key's non-empty intervals where they touch or overlap."""
     in_order = Window.partitionBy(*keys).orderBy("low", "high")
@@ -126,12 +146,20 @@ def _with_bounds(clauses: DataFrame) -> DataFrame:
     lowest, highest = F.lit(LOWEST_KEY), F.lit(HIGHEST_KEY)
     # Advisories write ">= 0" for every version, pre-releases of 0.0.0 included.
     allows_all = F.col("clause").rlike(r"^(?:>=0\z|(?:>?=|==)?[*xX](?:\.[*xX])*+\z)")
+    for_python = F.col("is_requirement") & (ecosystem == "pypi")
+    for_composer = F.col("is_requirement") & (ecosystem == "packagist")
+    is_unstable = is_prerelease(at) | version.rlike("(?i)dev")
+    skips_prereleases = (for_python | for_composer) & ~is_unstable
+    skips_postreleases = for_python & ~version.rlike(_PYTHON_POST_OR_DEV)
     bounds = (
         F.when(allows_all, _interval(lowest, highest))
+        .when(for_python & is_series & sign.isin("==", "!="), _interval(below_prereleases(at), after))
         .when(sign.isin("", "=", "==", "===", "!=", "^", "~", "~>", "~="), _interval(at, after))
         .when(sign == ">=", _interval(at, highest))
+        .when((sign == ">") & skips_postreleases, _interval(above_postreleases(at), highest))
         .when(sign == ">", _interval(after, highest))
         .when(sign == "<=", _interval(lowest, after))
+        .when((sign == "<") & skips_prereleases, _interval(lowest, below_prereleases(at)))
         .when(sign == "<", _interval(lowest, at))
     )
     split = clauses.withColumns(

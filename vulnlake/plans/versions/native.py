@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vulnlake.operators.constraints import constraint_intervals, merge_intervals
-from vulnlake.operators.history import current_edges
+from vulnlake.operators.constraints import constraint_intervals, merge_intervals, next_installable
+from vulnlake.operators.findings import package_matches
+from vulnlake.operators.history import current_edges, live_revisions
 from vulnlake.operators.joins import skew_join
 from vulnlake.session import materialize, run_together
 from vulnlake.sources.tables import Tables
@@ -28,12 +29,31 @@ def native_version_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     ecosystems gets the most alarming of their verdicts.
     """
     tables = Tables(spark, data_dir)
+    return _judged_findings(tables, tables.relations, tables.vulnerabilities)
+
+
+def native_notation_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdicts of :func:`native_version_matching` once the native tables are added to silver.
+
+    ``native_requirements`` holds further edges and ``native_ranges`` further affected-package
+    entries, written as each ecosystem's own tools write them.
+    """
+    tables = Tables(spark, data_dir)
+    return _judged_findings(
+        tables,
+        tables.relations.union(tables.read("native_requirements")),
+        tables.vulnerabilities.union(tables.read("native_ranges")),
+    )
+
+
+def _judged_findings(tables: Tables, relations: DataFrame, vulnerabilities: DataFrame) -> DataFrame:
     package, advisory = ["dependency_id", "ecosystem"], ["advisory_id", "severity_label"]
     range_text = F.nullif(F.trim("vulnerable_version_range"), F.lit("")).alias("text")
+    live = live_revisions(tables.advisories)
     declared, matches = run_together(
-        spark,
-        lambda: materialize(current_edges(tables.relations, "repo_id", "dependency_id", "version")),
-        lambda: tables.live_matches,
+        tables.spark,
+        lambda: materialize(current_edges(relations, "repo_id", "dependency_id", "version")),
+        lambda: package_matches(tables.components, vulnerabilities, live),
     )
     entries = matches.select(*package, *advisory, range_text, F.lit(False).alias("is_requirement"))
     requirements = skew_join(
@@ -64,6 +84,9 @@ def native_version_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 def _verdicts(pairs: DataFrame, finding: list[str]) -> DataFrame:
     """Compare allowed (``low``, ``high``) with vulnerable (``from``, ``until``) intervals."""
     low, high, start, end = F.col("low"), F.col("high"), F.col("from"), F.col("until")
+    pairs = pairs.withColumns(
+        {name: next_installable(F.col(name)) for name in ("low", "high", "from", "until")}
+    )
     per_interval = pairs.groupBy(*finding, "ecosystem", low, high).agg(
         (F.count_if((low >= high) | ((start <= low) & (high <= end))) > 0).alias("is_covered"),
         F.bool_or((low < high) & (start < end) & (low < end) & (start < high)).alias("overlaps"),

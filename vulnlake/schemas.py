@@ -122,4 +122,13 @@ SILVER = {
 GRAPH_TABLES = ("components", "dependency_relations")
 ADVISORY_TABLES = ("advisories", "advisories_cwes", "advisories_vulnerabilities")
 
-TABLES = LANDED | SILVER
+# Further edges and affected-package entries, written in each ecosystem's own version notation.
+NATIVE = {
+    "native_requirements": SILVER["dependency_relations"],
+    "native_ranges": SILVER["advisories_vulnerabilities"],
+}
+
+TABLES = LANDED | SILVER | NATIVE
+
+# The feed loader's bronze loads are named ``<load id>.<this>.jsonl``.
+FEED_WRITER = "feed-loader"
