@@ -71,3 +71,14 @@ def test_a_silver_table_can_be_streamed_as_it_grows(spark, awkward_dir, tmp_path
         append_silver(stored, str(tmp_path), "dependency_relations", f"load-{loads}")
         lifetimes = edges.stream_edge_lifetimes(spark, str(tmp_path), f"{tmp_path}/out")
         assert lifetimes.select(F.sum("sightings")).first()[0] == loads * stored.count()
+
+
+def test_a_load_in_many_batches_stores_each_edge_a_bounded_number_of_times(spark, tmp_path):
+    package = rows.component("npm", "liba", rows.at())
+    edge = ("dependency_relations", rows.edge("repository", package["id"], rows.at()))
+    for number, (folder, row) in enumerate([edge, ("components", package)] * 2):
+        line = {"line_id": number, "folder": folder, "file_name": "1.jsonl", "load_id": 1}
+        data_dir = rows.write_tables(tmp_path, bronze_lines=[line | {"line": rows.json_line(row)}])
+    resolved = edges.stream_resolve_edges(spark, data_dir, f"{tmp_path}/out", Pace(max_files=1))
+    assert bag(resolved.select("child_purl")) == {(package["purl"],): 2}
+    assert spark.read.parquet(f"{tmp_path}/out/resolved/changes").count() <= 4

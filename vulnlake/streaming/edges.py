@@ -17,7 +17,7 @@ from vulnlake.functions.versions import normalize_requirement
 from vulnlake.operators.joins import restricted_to, skew_join
 from vulnlake.operators.lines import accepted, check_lines
 from vulnlake.schemas import BIGINT, STRING, record
-from vulnlake.session import run_together, work_folder
+from vulnlake.session import materialize, release, run_together, work_folder
 from vulnlake.sources.stores import AppendTable, MergedTable
 from vulnlake.sources.tables import stream_table
 from vulnlake.streaming.runner import Pace, run_batches
@@ -155,8 +155,8 @@ def stream_resolve_edges(
 ) -> DataFrame:
     """Each landed edge with the package URLs of its ends, from the components of the same load.
 
-    Either file may land first. An end stays null until its component comes; whenever anything
-    of a load lands, the edges of that load are resolved again and upserted.
+    Either file may land first. An end stays null until its component comes. A batch upserts its
+    own edges, and of the earlier ones only those for which it brings a new or lesser URL.
     """
     output = output or work_folder(spark, "resolved-edges")
     edges = AppendTable(spark, f"{output}/edges", _EDGE_LINE)
@@ -178,19 +178,36 @@ def stream_resolve_edges(
             lambda: edges.append(accepted(check_lines(lines, "dependency_relations")), name),
             lambda: purls.append(least_purls(accepted(check_lines(lines, "components"))), name),
         )
-        loads = edges.read([name]).select("load_id").union(purls.read([name]).select("load_id"))
-        touched = restricted_to(edges.read(), loads, "load_id")
-        known = least_purls(restricted_to(purls.read(), loads, "load_id"))
-        for end in ("parent", "child"):
-            named = known.toDF("load_id", f"{end}_id", f"{end}_purl")
-            touched = skew_join(touched, named, [f"{end}_id", "load_id"], "left")
-        resolved.merge(touched, name)
+        earlier = [other for other in edges.batches() if other < name]
+        new_edges, new_purls = edges.read([name]), purls.read([name])
+        loads = new_edges.select("load_id").union(new_purls.select("load_id"))
+        known = materialize(
+            restricted_to(purls.read(earlier), loads, "load_id")
+            .withColumn("before", F.col("purl"))
+            .unionByName(new_purls, allowMissingColumns=True)
+            .groupBy("load_id", "id")
+            .agg(F.min("purl").alias("purl"), F.min("before").alias("before"))
+        )
+        changes = _with_ends(new_edges, known)
+        if earlier:
+            news = known.where(~F.col("purl").eqNullSafe(F.col("before")))
+            revised = _with_ends(restricted_to(edges.read(earlier), news, "load_id"), news)
+            changes = changes.union(revised.dropna(how="all", subset=["parent_purl", "child_purl"]))
+        resolved.merge(changes, name)
+        release(known)
 
     lines = stream_table(spark, data_dir, "bronze_lines", pace.source_options())
     run_batches(lines, store, output, pace)
     return resolved.read()
 
 
+def _with_ends(edges: DataFrame, purls: DataFrame) -> DataFrame:
+    for end in ("parent", "child"):
+        named = purls.select(_PURL.names).toDF("load_id", f"{end}_id", f"{end}_purl")
+        edges = skew_join(edges, named, [f"{end}_id", "load_id"], "left")
+    return edges
+
+
 def _edge_stream(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
     return stream_table(spark, data_dir, "dependency_relations", pace.source_options())
 
