@@ -38,7 +38,7 @@ def records(rows: DataFrame | pa.Table) -> list[dict]:
 
 def bag(rows: DataFrame | pa.Table) -> Counter:
     """How often each row occurs, as a tuple. Floats keep twelve significant digits."""
-    return Counter(tuple(map(_comparable, row.values())) for row in records(rows))
+    return Counter(tuple(map(comparable, row.values())) for row in records(rows))
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
@@ -66,11 +66,12 @@ def _columns(table: pa.Table) -> list[str]:
     return [f"{field.name} {kind(field.type)}" for field in table.schema]
 
 
-def _comparable(value: object) -> object:
+def comparable(value: object) -> object:
+    """A value in the hashable, rounded form that :func:`bag` gives it."""
     if isinstance(value, float):
         return "NaN" if value != value else float(f"{value:.12g}")
     if isinstance(value, list):
-        return tuple(map(_comparable, value))
+        return tuple(map(comparable, value))
     if isinstance(value, dict):
-        return tuple(map(_comparable, value.values()))
+        return tuple(map(comparable, value.values()))
     return value

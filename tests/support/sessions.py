@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from unittest import mock
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -46,3 +47,22 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 def executed_plan(rows: DataFrame) -> str:
     """The physical plan, as far as it has run."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Yield a list that gets the physical plan of everything that any thread writes meanwhile."""
+    plans = []
+
+    def recording(write: Callable) -> Callable:
+        def record_and_write(writer: DataFrameWriter, *args: object, **options: object) -> None:
+            plans.append(writer._df._jdf.queryExecution().sparkPlan().toString())
+            write(writer, *args, **options)
+
+        return record_and_write
+
+    with ExitStack() as stack:
+        for name in ("parquet", "json", "save"):
+            patched = recording(getattr(DataFrameWriter, name))
+            stack.enter_context(mock.patch.object(DataFrameWriter, name, patched))
+        yield plans

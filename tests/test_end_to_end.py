@@ -123,3 +123,37 @@ def test_a_stopped_or_repeated_sync_gives_the_same_tables(
     second = end_to_end.sync_advisories(spark, awkward_dir, str(tmp_path))
     assert bag(first) == bag(second) == bag(defined_rows(awkward_dir, "sync_advisories"))
     assert bag(read_gold(spark, f"{tmp_path}/gold", FACT)) == bag(second.drop("is_new"))
+
+
+@pytest.mark.parametrize("route", ["load-feed ingest", "load-feed backfill ingest"])
+def test_a_record_without_a_summary_reaches_silver_by_any_route(spark, tmp_path, route):
+    page = rows.page(1, rows.at(10), [rows.feed_record(None, rows.at(1), summary=None)])
+    data = ["--data", rows.write_tables(tmp_path / "landed", advisory_pages=[page])]
+    for command in route.split():
+        assert main([command, "--warehouse", str(tmp_path), *data * (command == "load-feed")]) == 0
+    assert read_table(spark, f"{tmp_path}/silver", "advisories").count() == 1
+
+
+def test_settings_reach_every_stage_and_names_outlast_the_session(spark, tmp_path):
+    (tmp_path / "settings.toml").write_text(
+        """
+        first_cursor = 2025-01-01T00:00:00Z
+        whole_records = true
+        calendar_start = 2026-03-01
+        calendar_days = 2
+        database = "scans"
+        aliases = { go = "golang" }
+        manifest_rules = { pypi = ["requirements-"] }
+        """
+    )
+    options = f"--warehouse {tmp_path} --data {landed(tmp_path)} --settings {tmp_path}/settings.toml"
+    assert main(f"scan {options} --load-id 1".split()) == 0
+    other = spark.newSession()
+    # One more finding comes from the alias, and two from the further manifest.
+    assert other.table(f"scans.{FACT}").count() == SIZES[2][4] + 3
+    assert bag(other.table("scans.dim_date").select("date_id")) == {(20260301,): 1, (20260302,): 1}
+    assert other.table("scans.dim_advisory").where("advisory_id = 'GHSA-0'").count() == 1
+
+    rows.write_tables(tmp_path / "landed", advisory_pages=[story.SECOND_RUN])
+    assert main(f"sync {options}".split()) == 0
+    assert other.table(f"scans.{FACT}").toArrow().shape == (SIZES[2][4] + 4, 10)

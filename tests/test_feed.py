@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import rows, story
 from tests.support.comparison import assert_same_rows, bag, defined_rows
-from vulnlake.plans.feed import job
+from vulnlake.plans.feed import job, loader
 from vulnlake.sources.feed_state import FeedState
 
 
@@ -21,7 +21,7 @@ def test_loading_run_by_run_equals_loading_at_once(spark, awkward_rows, awkward_
     replayed = job.load_advisory_feed(spark, data_dir, data_dir)
     assert_same_rows(replayed, defined_rows(awkward_dir, "load_advisory_feed"))
     log = defined_rows(awkward_dir, "advisory_cursor_log")
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/state/runs").drop("batch"), log)
+    assert_same_rows(FeedState(spark, f"{tmp_path}/state").runs(), log)
     assert spark.read.parquet(
         f"{tmp_path}/state/undated"
     ).count() == sum(log["undated"].to_pylist())
@@ -29,18 +29,18 @@ def test_loading_run_by_run_equals_loading_at_once(spark, awkward_rows, awkward_
 
 @pytest.mark.parametrize("stop", ["between tables", "before the cursor"])
 def test_a_stop_loses_and_repeats_nothing_though_more_runs_land(spark, tmp_path, monkeypatch, stop):
-    write_bronze = job.write_bronze
+    write_bronze = loader.write_bronze
 
     def stopped(*args):
         raise InterruptedError
 
-    def write_parents_only(records, bronze, table, load_id):
-        (write_bronze if table == "advisories" else stopped)(records, bronze, table, load_id)
+    def write_parents_only(records, bronze, table, *load):
+        (write_bronze if table == "advisories" else stopped)(records, bronze, table, *load)
 
     data_dir = rows.write_tables(tmp_path, advisory_pages=[story.FIRST_RUN])
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         if stop == "between tables":
-            patch.setattr(job, "write_bronze", write_parents_only)
+            patch.setattr(loader, "write_bronze", write_parents_only)
         patch.setattr(FeedState, "save", stopped)
         job.load_advisory_feed(spark, data_dir, data_dir)
 
@@ -53,5 +53,28 @@ def test_a_stop_loses_and_repeats_nothing_though_more_runs_land(spark, tmp_path,
         ("GHSA-4", 2): 1,
         ("GHSA-5", 0): 1,
     }
-    last_run, cursor = FeedState(spark, f"{tmp_path}/state").read()
-    assert (last_run, cursor.time) == (rows.at(11), rows.at(4))
+    cursors = bag(FeedState(spark, f"{tmp_path}/state").runs().select("run_at", "cursor_after"))
+    assert max(cursors) == (rows.at(11), rows.at(4))
+
+
+def test_loading_page_by_page_equals_loading_at_once(spark, tmp_path):
+    def page(number, run, *days):
+        records = [rows.feed_record(f"GHSA-{day}", rows.at(day)) for day in days]
+        return rows.page(number, rows.at(run), [*records, rows.feed_record("undated", None)])
+
+    for arrived in ([page(1, 10, 5)], [page(2, 10, 2, 6), page(3, 11, 6, 8)], [page(4, 10, 1, 6)]):
+        data_dir = rows.write_tables(tmp_path, advisory_pages=arrived)
+        loaded = job.load_advisory_feed(spark, data_dir, data_dir)
+    assert_same_rows(loaded, defined_rows(data_dir, "load_advisory_feed"))
+    runs = FeedState(spark, f"{tmp_path}/state").runs()
+    assert_same_rows(runs, defined_rows(data_dir, "advisory_cursor_log"))
+    assert spark.read.parquet(f"{tmp_path}/state/undated").count() == 4
+
+
+def test_a_late_bad_page_sends_the_cursor_back(spark, tmp_path):
+    newer, older = (rows.feed_record(f"GHSA-{day}", rows.at(day)) for day in (5, 2))
+    retry = [rows.page(2, rows.at(10), "", 503), rows.page(3, rows.at(11), [newer, older])]
+    for arrived in ([rows.page(1, rows.at(10), [newer])], retry):
+        data_dir = rows.write_tables(tmp_path, advisory_pages=arrived)
+        loaded = job.load_advisory_feed(spark, data_dir, data_dir)
+    assert bag(loaded.select("ghsa_id")) == {("GHSA-5",): 1, ("GHSA-2",): 1}

@@ -54,7 +54,7 @@ def test_first_manifest_rule_wins_and_matching_is_literal(spark):
 
 
 def test_manifest_rules_can_be_extended(spark):
-    rules = {**ecosystems.MANIFEST_RULES, "cargo": ("cargo.toml",)}
+    rules = (*ecosystems.MANIFEST_RULES, ("cargo", ("cargo.toml",)))
     expected = {"Cargo.toml": "cargo", "go.mod": "golang"}
     assert_maps(spark, lambda path: ecosystems.classify_ecosystem(path, rules), expected)
 
@@ -84,6 +84,11 @@ def test_times_are_iso_8601_and_default_to_utc(spark):
         "2026-03-01T14:00+02:00": noon,
         "2026-03-01T06:30:00-0530": noon,
         "2026-03-01T13:00:00+01": noon,
+        "2026-03-01T12Z": noon,
+        "20260301T120000Z": noon,
+        "20260301T1330+0130": noon,
+        "2026-03-01T12:00:00,5Z": noon.replace(microsecond=500000),
+        "20260301T120000.25": noon.replace(microsecond=250000),
         "2026-03-01T12:00:00.123456789Z": noon.replace(microsecond=123456),
         **dict.fromkeys(["2026-02-30T00:00:00Z", "2026-03-01T25:00:00", "2026-03-01", "2026"]),
         **dict.fromkeys(["12:00:00", "now", "epoch", "2026-03-01T12:00:00Z\n", "", None]),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -88,3 +90,23 @@ def test_a_refresh_notices_that_rows_are_gone(spark, awkward_rows, tmp_path, tab
     pq.write_table(pq.read_table(stored)[30:], stored)
     with pytest.raises(RetractionError):
         refresh_fact_incrementally(spark, silver, f"{tmp_path}/fact", [None])
+
+
+def test_a_refresh_without_new_matches_opens_only_new_edge_files(
+    spark, awkward_rows, awkward_dir, tmp_path
+):
+    edges = awkward_rows["dependency_relations"]
+    tables = silver_rows(awkward_rows) | {"dependency_relations": edges[::2]}
+    silver = rows.write_tables(tmp_path, **tables)
+    refresh_fact_incrementally(spark, silver, f"{tmp_path}/fact", [None])
+
+    # The pages of the first file are deliberately corrupted, so that reading them would fail.
+    (first,) = (tmp_path / "dependency_relations.parquet").iterdir()
+    status, content = first.stat(), first.read_bytes()
+    footer = pq.read_metadata(first).serialized_size + 8
+    first.write_bytes(content[-footer:].rjust(len(content), b"\xff"))
+    os.utime(first, ns=(status.st_atime_ns, status.st_mtime_ns))
+
+    rows.write_tables(tmp_path, dependency_relations=edges[1::2])
+    fact = refresh_fact_incrementally(spark, silver, f"{tmp_path}/fact", [None])
+    assert_same_rows(fact.drop("refresh_no"), defined_rows(awkward_dir, FACT))

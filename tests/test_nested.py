@@ -10,13 +10,11 @@ from tests.support import rows
 from tests.support.comparison import bag, records
 from tests.support.sessions import frame
 from vulnlake.operators.documents import fingerprint, with_document
-from vulnlake.operators.evolution import evolve_schema, field_catalog
-from vulnlake.operators.lines import line_documents
+from vulnlake.operators.evolution import LINEAGE
 from vulnlake.operators.nested import assign_row_lineage, flatten_structs, unnest_child_tables
-from vulnlake.plans.feed.job import unnest_advisory_lists
+from vulnlake.plans.feed.job import advisory_cursor_log, unnest_advisory_lists
 from vulnlake.plans.silver.evolution import evolve_bronze_schema
 from vulnlake.plans.steps.loading import evolved_lines
-from vulnlake.sources.tables import Tables
 
 LOADS = (
     {"id": 1, "stars": 5, "ratio": 1, "huge": 2**62 + 1},
@@ -30,7 +28,7 @@ def documents(spark, texts):
     )
 
 
-def changing_lines(folder):
+def changing_lines(folder, loads=LOADS):
     lines = [
         {
             "folder": "components",
@@ -39,7 +37,7 @@ def changing_lines(folder):
             "landed_at": rows.at(n),
             "line": json.dumps(line),
         }
-        for n, line in enumerate(LOADS)
+        for n, line in enumerate(loads)
     ]
     return rows.write_tables(folder, bronze_lines=lines)
 
@@ -51,6 +49,10 @@ def test_only_one_complete_value_is_a_document(spark):
         "{}{}",
         "{},{}",
         "{}]",
+        "{},1]",
+        '{},"end of the parsed document"',
+        '{"a": 01}',
+        '{"a": 1,}',
         '{"a": ',
         "{'a': 1}",
         '{"a": NaN}',
@@ -62,6 +64,18 @@ def test_only_one_complete_value_is_a_document(spark):
     assert [row.text for row in parsed.select("text").collect()] == good
 
 
+def test_repeated_keys_and_very_long_strings_are_valid_in_any_session(spark, tmp_path):
+    plain = spark.newSession()
+    texts = ['{"a": {"x": 1, "x": "last"}}', json.dumps({"a": {"x": "y" * 21_000_000}})]
+    lengths = documents(plain, texts).select(F.length(F.variant_get("document", "$.a.x", "string")))
+    assert bag(lengths) == {(4,): 1, (21_000_000,): 1}
+
+    body = '[{"updated_at": "20260701T100000Z", "x": 1, "x": 2}]'
+    data_dir = rows.write_tables(tmp_path, advisory_pages=[rows.page(1, rows.at(), body)])
+    log = advisory_cursor_log(spark.newSession(), data_dir)
+    assert bag(log.select("bad_pages", "loaded")) == {(0, 1): 1}
+
+
 def test_fingerprints_tell_content_from_spelling(spark):
     same = [
         '{"a": 1, "b": [{"c": "x"}]}',
@@ -124,14 +138,14 @@ def test_evolution_loses_no_value(spark, tmp_path):
     evolve_bronze_schema(spark, data_dir, f"{tmp_path}/out")
     delivered = spark.read.parquet(f"{tmp_path}/out/folder=components")
     assert bag(delivered) == bag(evolved_lines(spark, data_dir))
-    assert records(delivered.drop("_load_id", "_file_name", "_landed_at").orderBy("id")) == [
+    assert records(delivered.drop(*LINEAGE).orderBy("id")) == [
         {"huge": str(2**62 + 1), "id": 1, "ratio": 1.0, "stars": "5", "ID_": None, "tags": None},
         {"huge": "0.5", "id": 2, "ratio": 0.5, "stars": "5k", "ID_": True, "tags": '["a"]'},
     ]
 
 
-def test_fields_beyond_the_column_limit_stay_in_the_line(spark, tmp_path):
-    parsed = line_documents(Tables(spark, changing_lines(tmp_path)).lines)
-    table = evolve_schema(parsed, field_catalog(parsed), max_columns=2).orderBy("_load_id")
-    assert table.columns[3:] == ["huge", "id", "_line"]
-    assert tuple(json.loads(row["_line"]) for row in records(table)) == LOADS
+def test_every_field_gets_a_column_however_many_there_are(spark, tmp_path):
+    wide = {f"field_{number:04d}": number for number in range(1005)}
+    evolve_bronze_schema(spark, changing_lines(tmp_path, [wide]), f"{tmp_path}/out")
+    delivered = spark.read.parquet(f"{tmp_path}/out/folder=components")
+    assert records(delivered.drop(*LINEAGE)) == [wide]

@@ -8,9 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.comparison import assert_same_rows, bag, defined_rows
-from tests.support.sessions import executed_plan, settings
+from tests.support.sessions import executed_plan, settings, written_plans
 from vulnlake.catalog import all_queries
-from vulnlake.operators.findings import fact_from_matches
 from vulnlake.operators.joins import restricted_to, skew_join
 from vulnlake.session import materialize
 from vulnlake.sources.tables import Tables
@@ -24,8 +23,8 @@ AS_IF_LARGE = {
 }
 
 
-def scanned_columns(rows):
-    return " ".join(re.findall(r"FileScan parquet \[(.*?)\]", executed_plan(rows)))
+def scanned_columns(plan):
+    return " ".join(re.findall(r"FileScan parquet \[(.*?)\]", plan))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -63,10 +62,26 @@ def test_a_batch_with_few_keys_filters_the_scan_of_history(spark, keys, is_pushe
 
 
 def test_the_fact_reads_edges_once_and_no_long_text(spark, sample_dir):
-    tables = Tables(spark, sample_dir)
-    scanned = scanned_columns(fact_from_matches(tables.relations, tables.matches))
-    assert scanned.count("child_id") == 1
-    assert not re.search("description|summary|purl|github_url", scanned)
+    with written_plans() as plans:
+        all_queries()["fact_vulnerability_scan"](spark, sample_dir)
+    (fact,) = (plan for plan in plans if "scan_id" in plan)
+    assert scanned_columns(fact).count("child_id") == 1
+    scanned = " ".join(map(scanned_columns, plans))
+    assert "ghsa_id" in scanned and not re.search("description|summary|purl|github_url", scanned)
+
+
+def test_a_sync_parses_its_pages_once_and_builds_its_fact_once(spark, sample_dir):
+    with written_plans() as plans:
+        returned = executed_plan(all_queries()["sync_advisories"](spark, sample_dir))
+    assert sum("body#" in scanned_columns(plan) for plan in plans) == 1
+    assert sum("scan_id" in plan for plan in plans) == 1 and "Join" not in returned
+
+
+def test_a_crawl_hashes_entries_before_it_repeats_them(spark, sample_dir):
+    with written_plans() as plans:
+        all_queries()["crawl_dependency_graph"](spark, sample_dir)
+    (hashing,) = (plan for plan in plans if "sha1" in plan)
+    assert "request_id" not in hashing
 
 
 def test_links_are_made_without_reading_package_names(spark, sample_dir):

@@ -15,6 +15,7 @@ from tests.support import rows
 from tests.support.comparison import assert_same_rows, bag, defined_rows
 from tests.support.sessions import settings
 from vulnlake.operators.lines import accepted, check_lines
+from vulnlake.plans.gold.refresh import refresh_fact_incrementally
 from vulnlake.plans.silver.audit import silver_integrity_audit
 from vulnlake.plans.silver.backfill import backfill_silver
 from vulnlake.plans.silver.upserts import upsert_current_components, upsert_latest_advisories
@@ -23,6 +24,7 @@ from vulnlake.sources.bronze import read_bronze, read_bronze_lines, stream_bronz
 from vulnlake.sources.silver import quarantine_table
 from vulnlake.sources.tables import read_table
 from vulnlake.streaming import ingest
+from vulnlake.streaming.edges import stream_edge_lifetimes
 from vulnlake.streaming.runner import Pace
 
 EDGES = "dependency_relations"
@@ -160,6 +162,22 @@ def test_a_retried_load_replaces_its_own_rows_only(spark, tmp_path):
     assert (EDGES, 1, 2, 1, 1, 0) in backfill(1)
     assert parents(spark, tmp_path) == "b"
     assert quarantined(spark, tmp_path) == {("1.jsonl", "withdrawn", "not a JSON object", 1): 1}
+    assert bag(stream_edge_lifetimes(spark, f"{tmp_path}/silver").select("parent_id")) == {("b",): 1}
+
+
+def test_a_repeated_backfill_changes_no_file_that_a_reader_sees(spark, awkward_dir, tmp_path):
+    lines, silver = read_table(spark, awkward_dir, "bronze_lines"), f"{tmp_path}/silver"
+
+    def load_and_follow(given):
+        backfill_silver(given, silver)
+        refresh_fact_incrementally(spark, silver, f"{tmp_path}/fact", [None])
+        return set(tmp_path.glob("silver/*.parquet*/**/*")) | set(tmp_path.glob("fact/*"))
+
+    load_and_follow(lines.where("line_id < 300"))
+    assert load_and_follow(lines) == load_and_follow(lines)
+    edges = defined_rows(awkward_dir, "accepted_relations").num_rows
+    assert spark.read.parquet(f"{silver}/{EDGES}.parquet").count() == edges
+    assert stream_edge_lifetimes(spark, silver).select(F.sum("sightings")).first()[0] == edges
 
 
 def test_streams_and_backfills_take_turns_without_doubling(spark, tmp_path):

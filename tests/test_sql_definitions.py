@@ -5,10 +5,12 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.comparison import assert_same_rows, defined_rows
-from tests.support.sessions import executed_plan
+from tests.support.sessions import executed_plan, written_plans
 from vulnlake.catalog import all_queries
+from vulnlake.session import materialize
 from vulnlake.sql_definitions import definition_files
 
 QUERIES = all_queries()
@@ -21,9 +23,12 @@ UNDEFINED = (
     "approx_rolling_exposure",
     "approx_transitive_dependents",
     "cluster_repository_stacks",
+    "crawl_raw_responses",
     "estimate_cvss_score",
     "evolved_lines",
     "infer_manifest_ecosystem",
+    "land_whole_advisories",
+    "native_notation_findings",
     "native_version_matching",
     "predict_next_dependencies",
     "predict_severity",
@@ -33,8 +38,19 @@ UNDEFINED = (
 UNWANTED_OPERATORS = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas", "InArrow")
 
 
+def unwanted(plans):
+    return {operator for plan in plans for operator in UNWANTED_OPERATORS if operator in plan}
+
+
+@pytest.fixture(scope="module")
+def written():
+    """Most jobs return a scan of what they stored, so their work shows only in what they write."""
+    with written_plans() as plans:
+        yield plans
+
+
 @pytest.fixture(scope="module")
-def outcomes(request, spark):
+def outcomes(request, spark, written):
     """Rows and plan of each selected case. Small queries mostly wait, so they run together."""
 
     def run(name, data_dir):
@@ -63,7 +79,7 @@ def test_every_query_is_checked_somewhere():
 def test_query_equals_its_definition(request, outcomes, name, folder):
     rows, plan = outcomes[name, folder].result()
     assert_same_rows(rows, defined_rows(request.getfixturevalue(folder), name))
-    assert not [operator for operator in UNWANTED_OPERATORS if operator in plan]
+    assert not unwanted([plan])
 
 
 @pytest.mark.parametrize("folder", ["empty_dir"])
@@ -71,3 +87,13 @@ def test_query_equals_its_definition(request, outcomes, name, folder):
 def test_empty_tables_give_no_rows(outcomes, name, folder):
     rows, _ = outcomes[name, folder].result()
     assert rows.num_rows == 0
+
+
+def test_no_written_stage_has_a_cross_join_or_python(spark, outcomes, written):
+    for outcome in outcomes.values():
+        outcome.exception()
+    assert not unwanted(written)
+
+    numbers = spark.range(2)
+    materialize(numbers.crossJoin(numbers.toDF("other")).select(F.udf(str)("id").alias("text")))
+    assert unwanted(written) == {"NestedLoopJoin", "EvalPython"}

@@ -11,7 +11,7 @@ from tests.support.comparison import bag
 from vulnlake.operators import manifests
 from vulnlake.plans.crawl.snapshots import cap_manifest_entries, read_dependency_responses
 from vulnlake.schemas import BIGINT, record
-from vulnlake.session import materialize, shared_folder
+from vulnlake.session import materialize, release, shared_folder, write_and_reread
 from vulnlake.sources.files import Folder
 from vulnlake.sources.stores import MergedTable
 from vulnlake.sources.tables import Tables
@@ -52,6 +52,15 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     )
 
 
+def test_only_materialised_steps_are_released(spark, tmp_path):
+    step, table = materialize(spark.range(3)), write_and_reread(spark.range(3), f"{tmp_path}/table")
+    files = [Folder(spark, rows.inputFiles()[0]) for rows in (step, table)]
+    release(step.select("id"))
+    assert files[0].exists()
+    release(step, table)
+    assert [file.exists() for file in files] == [False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     configured = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "/x/"})
@@ -72,6 +81,6 @@ def test_capped_snapshots_keep_their_shape_and_order(spark, awkward_dir, tmp_pat
 def test_responses_become_snapshots_or_are_kept_whole(spark, awkward_dir, tmp_path):
     read_dependency_responses(spark, awkward_dir, str(tmp_path))
     given = bag(Tables(spark, awkward_dir).read("dependency_responses"))
-    dropped = bag(spark.read.parquet(f"{tmp_path}/quarantine").drop("status"))
+    dropped = bag(spark.read.parquet(f"{tmp_path}/quarantine").drop("status", "batch"))
     assert dropped < given
     assert Tables(spark, str(tmp_path)).snapshots.count() == given.total() - dropped.total()

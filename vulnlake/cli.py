@@ -10,17 +10,18 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from vulnlake.catalog import all_queries
-from vulnlake.plans.crawl.job import run_crawl
-from vulnlake.plans.feed.job import run_feed_load
+from vulnlake.plans.crawl.job import run_crawl, run_crawl_with_answers
+from vulnlake.plans.feed.loader import run_feed_load
 from vulnlake.plans.gold.build import build_gold
 from vulnlake.plans.gold.end_to_end import run_scan, run_sync
 from vulnlake.plans.silver.backfill import backfill_silver
 from vulnlake.session import build_session
+from vulnlake.settings import Settings, read_settings
 from vulnlake.sources.bronze import read_bronze_lines
 from vulnlake.sources.gold import register_gold
 from vulnlake.sources.lake import Lake
 from vulnlake.sources.landed import read_advisory_pages, read_dependency_snapshots, single_request
-from vulnlake.sources.tables import read_table
+from vulnlake.sources.tables import has_table, read_table
 from vulnlake.streaming.ingest import resume_ingest
 from vulnlake.streaming.runner import Pace
 
@@ -44,13 +45,19 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _crawl(spark: SparkSession, arguments: Arguments) -> None:
     """Crawl the requested repositories into bronze."""
-    lake, load_id = arguments.warehouse, arguments.load_id
-    run_crawl(_requests(spark, arguments), _snapshots(spark, arguments), lake, load_id)
+    requests, snapshots = _requests(spark, arguments), _snapshots(spark, arguments)
+    lake, responses = arguments.warehouse, _responses(spark, arguments)
+    target = lake, arguments.load_id, arguments.settings
+    if responses is None:
+        run_crawl(requests, snapshots, *target)
+    else:
+        run_crawl_with_answers(requests, responses, lake.answers, *target, snapshots)
 
 
 def _load_feed(spark: SparkSession, arguments: Arguments) -> None:
     """Load new advisory revisions into bronze."""
-    run_feed_load(_pages(spark, arguments), arguments.warehouse.state, arguments.warehouse.bronze)
+    lake = arguments.warehouse
+    run_feed_load(_pages(spark, arguments), lake.state, lake.bronze, arguments.settings)
 
 
 def _ingest(spark: SparkSession, arguments: Arguments) -> None:
@@ -67,27 +74,29 @@ def _backfill(spark: SparkSession, arguments: Arguments) -> None:
 
 def _build_gold(spark: SparkSession, arguments: Arguments) -> None:
     """Rebuild the star schema from silver."""
-    build_gold(spark, arguments.silver, arguments.gold).show(truncate=False)
+    build_gold(spark, arguments.silver, arguments.gold, arguments.settings).show(truncate=False)
 
 
 def _sync(spark: SparkSession, arguments: Arguments) -> None:
     """Load new advisories and refresh gold; meant to be scheduled every two hours."""
-    run_sync(_pages(spark, arguments), arguments.warehouse, arguments.history)
+    run_sync(_pages(spark, arguments), arguments.warehouse, arguments.history, arguments.settings)
 
 
 def _scan(spark: SparkSession, arguments: Arguments) -> None:
     """Run the crawl, the feed load, the ingestion and the gold build."""
     inputs = _requests(spark, arguments), _snapshots(spark, arguments), _pages(spark, arguments)
-    run_scan(*inputs, arguments.warehouse, arguments.load_id)
+    responses = _responses(spark, arguments)
+    run_scan(*inputs, arguments.warehouse, arguments.load_id, arguments.settings, responses)
 
 
 def _query(spark: SparkSession, arguments: Arguments) -> None:
     """Run a query by name on a data folder."""
     query = all_queries()[arguments.name]
-    if arguments.output and "output" not in inspect.signature(query).parameters:
-        raise ValueError(f"{arguments.name} keeps no tables; use --save to store its result")
-    stored = {"output": arguments.output} if arguments.output else {}
-    _deliver(query(spark, arguments.data, **stored), arguments)
+    options = {name: getattr(arguments, name) for name in ("output", "settings", "proposed")}
+    given = {name: value for name, value in options.items() if value is not None}
+    if unused := given.keys() - inspect.signature(query).parameters.keys():
+        raise ValueError(f"{arguments.name} does not take --{unused.pop()}")
+    _deliver(query(spark, arguments.data, **given), arguments)
 
 
 def _sql(spark: SparkSession, arguments: Arguments) -> None:
@@ -102,12 +111,18 @@ def _requests(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return _landed_table(spark, arguments, "crawl_requests")
 
 
-def _snapshots(spark: SparkSession, arguments: Arguments) -> DataFrame:
+def _snapshots(spark: SparkSession, arguments: Arguments) -> DataFrame | None:
     if arguments.snapshot_files:
         return read_dependency_snapshots(spark, arguments.snapshot_files)
+    if arguments.responses and not has_table(spark, arguments.data, "dependency_snapshots"):
+        return None
     return _landed_table(spark, arguments, "dependency_snapshots")
 
 
+def _responses(spark: SparkSession, arguments: Arguments) -> DataFrame | None:
+    return _landed_table(spark, arguments, "dependency_responses") if arguments.responses else None
+
+
 def _pages(spark: SparkSession, arguments: Arguments) -> DataFrame:
     if arguments.page_files:
         return read_advisory_pages(spark, arguments.page_files)
@@ -128,15 +143,17 @@ def _deliver(rows: DataFrame, arguments: Arguments) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    warehouse, landed, crawl, feed, result = (
-        argparse.ArgumentParser(add_help=False) for _ in range(5)
+    warehouse, landed, crawl, feed, result, chosen = (
+        argparse.ArgumentParser(add_help=False) for _ in range(6)
     )
+    chosen.add_argument("--settings", type=read_settings, default=Settings(), help="a TOML file")
     warehouse.add_argument("--warehouse", required=True, type=Lake.under, help="its root folder")
     landed.add_argument("--data", help="folder of landed tables, for inputs not given otherwise")
     crawl.add_argument("--load-id", required=True, type=int, help="reuse it only to restart")
     crawl.add_argument("--repository", nargs=2, metavar=("OWNER", "REPO"), help="crawl just this")
     crawl.add_argument("--depth", type=int, help="levels to crawl for --repository (default: 2)")
     crawl.add_argument("--snapshot-files", help="snapshots as JSON lines")
+    crawl.add_argument("--responses", action="store_true", help="take in the raw answers of --data")
     feed.add_argument("--page-files", help="feed pages as <run time>/<page number>.json")
     result.add_argument("--save", help="write all rows to this new folder instead of showing some")
 
@@ -149,20 +166,22 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser
 
-    command(_crawl, warehouse, landed, crawl)
-    command(_load_feed, warehouse, landed, feed)
+    command(_crawl, warehouse, landed, crawl, chosen)
+    command(_load_feed, warehouse, landed, feed, chosen)
     command(_ingest, warehouse).add_argument("--every", help='keep running, such as "1 minute"')
     command(_backfill, warehouse, result)
-    build = command(_build_gold)
+    build = command(_build_gold, chosen)
     build.add_argument("--silver", required=True, help="folder of the silver tables")
     build.add_argument("--gold", required=True, help="folder to publish in")
-    sync = command(_sync, warehouse, landed, feed)
+    sync = command(_sync, warehouse, landed, feed, chosen)
     sync.add_argument("--history", help="earlier silver tables to build on, left unchanged")
-    command(_scan, warehouse, landed, crawl, feed)
+    command(_scan, warehouse, landed, crawl, feed, chosen)
     query = command(_query, result)
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")
     query.add_argument("--data", required=True, help="folder of the tables that it reads")
     query.add_argument("--output", help="where a query that keeps tables has them")
+    query.add_argument("--settings", type=read_settings, help="a TOML file, for jobs that take one")
+    query.add_argument("--proposed", type=read_settings, help="another, for rule_change_impact")
     sql = command(_sql, result)
     sql.add_argument("statement")
     sql.add_argument("--gold", required=True, help="folder of the star schema")

@@ -13,29 +13,30 @@ from pyspark.sql import functions as F
 UNKNOWN = "unknown"
 REPOSITORY_ECOSYSTEM = "github"
 
+ManifestRules = Sequence[tuple[str, Sequence[str]]]
+
 # Ecosystems and the texts in a manifest path that announce them. The first match wins.
-MANIFEST_RULES = {
-    "pypi": ("requirements.txt", "pyproject", "setup.py", "pipfile"),
-    "npm": ("package.json", "yarn.lock"),
-    "maven": ("pom.xml",),
-    "rubygems": ("gemfile",),
-    "packagist": ("composer.json",),
-    "golang": ("go.mod",),
-    "githubactions": (".github/workflows",),
-}
+MANIFEST_RULES: ManifestRules = (
+    ("pypi", ("requirements.txt", "pyproject", "setup.py", "pipfile")),
+    ("npm", ("package.json", "yarn.lock")),
+    ("maven", ("pom.xml",)),
+    ("rubygems", ("gemfile",)),
+    ("packagist", ("composer.json",)),
+    ("golang", ("go.mod",)),
+    ("githubactions", (".github/workflows",)),
+)
 
 # Ecosystem names of the advisory feed, and the name that components use for the same one.
 FEED_ALIASES = {"pip": "pypi", "composer": "packagist", "actions": "githubactions"}
 
 
-def classify_ecosystem(
-    manifest: Column, rules: Mapping[str, Sequence[str]] = MANIFEST_RULES
-) -> Column:
+def classify_ecosystem(manifest: Column, rules: ManifestRules = MANIFEST_RULES) -> Column:
     """The ecosystem of the first rule that the lower-cased path meets, else ``unknown``."""
     path = F.lower(manifest)
     verdict = F.when(path.isNull(), UNKNOWN)
-    for ecosystem, markers in rules.items():
-        verdict = verdict.when(reduce(operator.or_, map(path.contains, markers)), ecosystem)
+    for ecosystem, markers in rules:
+        is_announced = reduce(operator.or_, (path.contains(text.lower()) for text in markers))
+        verdict = verdict.when(is_announced, ecosystem)
     return verdict.otherwise(UNKNOWN)
 
 

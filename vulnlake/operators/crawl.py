@@ -8,8 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vulnlake.functions.ecosystems import REPOSITORY_ECOSYSTEM
+from vulnlake.functions.ecosystems import MANIFEST_RULES, REPOSITORY_ECOSYSTEM, ManifestRules
 from vulnlake.functions.identity import component_id, package_url, repository_url
+from vulnlake.operators.evaluation import spread
 from vulnlake.operators.joins import skew_join
 from vulnlake.operators.manifests import (
     explode_dependencies,
@@ -18,11 +19,15 @@ from vulnlake.operators.manifests import (
     repository_name,
 )
 from vulnlake.operators.traversal import bounded_bfs
+from vulnlake.schemas import SILVER
 from vulnlake.session import materialize
 
 # The levels that a request without a limit crawls: its repository and that one's sources.
 DEFAULT_DEPTH = 2
 
+# The visits of a popular repository are dealt out in lanes of about this size, a task for each.
+_VISITS_PER_LANE = 1000
+
 
 class DependencyGraph(NamedTuple):
     """The rows of a crawl, under the names of the tables that they go to."""
@@ -59,16 +64,6 @@ def crawl_visits(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
     )
 
 
-def visited_snapshots(visits: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """The snapshot of each fetched visit, with its ``request_id`` and ``depth``.
-
-    A popular repository is copied once per request that reaches it, so the copies are spread
-    evenly before their entries are flattened.
-    """
-    fetched = visits.select("request_id", "depth", "snapshot_id")
-    return skew_join(fetched, snapshots, "snapshot_id").hint("rebalance")
-
-
 def stamp_observed(rows: DataFrame, column: str) -> DataFrame:
     """Add the time of the fetch as ``column``, or the present time where that is not recorded."""
     recorded = [F.col("fetched_at")] if "fetched_at" in rows.columns else []
@@ -120,12 +115,48 @@ def dependency_edges(entries: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def build_dependency_graph(
-    visited: DataFrame, keep: Sequence[str] = ("request_id",)
+    visits: DataFrame,
+    snapshots: DataFrame,
+    rules: ManifestRules = MANIFEST_RULES,
+    keep: Sequence[str] = (),
 ) -> DependencyGraph:
-    """The vertices and edges of :func:`visited_snapshots`, each led by the columns ``keep``."""
+    """The vertices and edges of some :func:`crawl_visits`, each led by its ``request_id``.
+
+    Each visited snapshot is flattened and hashed once, and only the finished rows are repeated
+    for every request that reaches it.
+
+    Args:
+        visits: Read repeatedly, so best materialised.
+        snapshots: The snapshots that the visits refer to.
+        rules: How manifests get their ecosystem.
+        keep: Columns of the snapshots to end each row with.
+    """
+    fetched = visits.where(F.col("snapshot_id").isNotNull())
+    used = fetched.groupBy("snapshot_id").agg(F.ceil(F.count("*") / _VISITS_PER_LANE).alias("lanes"))
+    visited = spread(snapshots.join(used, "snapshot_id")).withColumn(
+        "parent_id", component_id(_repository_purl())
+    )
+    carried = ["snapshot_id", "lanes", *keep]
+    entries = explode_dependencies(visited, rules)
+    packages = package_components(entries, [*carried, "parent_id", "version"])
+    sightings = materialize(
+        packages.unionByName(repository_components(visited, carried), allowMissingColumns=True)
+    )
+    repositories = sightings.where(F.col("parent_id").isNull()).select("snapshot_id", "lanes")
+    own_lane = F.pmod(F.xxhash64("request_id"), "lanes").alias("lane")
+    rows = skew_join(
+        sightings.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))),
+        skew_join(fetched, repositories, "snapshot_id").select(
+            "snapshot_id", own_lane, "request_id", "depth"
+        ),
+        ["snapshot_id", "lane"],
+    )
+    edges = rows.where(F.col("parent_id").isNotNull()).withColumnsRenamed(
+        {"id": "child_id", "last_update": "detected_at"}
+    )
     return DependencyGraph(
-        components=union_components(visited, keep),
-        dependency_relations=dependency_edges(explode_dependencies(visited), keep),
+        rows.select("request_id", *SILVER["components"].names, *keep),
+        edges.select("request_id", *SILVER["dependency_relations"].names, *keep),
     )
 
 

@@ -73,8 +73,13 @@ def project_advisories(advisories: DataFrame) -> DataFrame:
 
 def collect_cwes(cwes: DataFrame) -> DataFrame:
     """Per revision (``internal_id``), the sorted ``cwe_list`` with repeats and without nulls."""
-    return cwes.groupBy(F.col("_parent_id").alias("internal_id")).agg(
-        F.sort_array(F.collect_list("cwe_id")).alias("cwe_list")
+    # Repeats are counted before the shuffle, so a revision's rows do not all travel to one task.
+    counts = cwes.groupBy("_parent_id", "cwe_id").count()
+    named = F.when(F.col("cwe_id").isNotNull(), F.struct("cwe_id", "count"))
+    runs = F.sort_array(F.collect_list(named))
+    repeated = F.transform(runs, lambda run: F.array_repeat(run.cwe_id, run["count"].cast("int")))
+    return counts.groupBy(F.col("_parent_id").alias("internal_id")).agg(
+        F.flatten(repeated).alias("cwe_list")
     )
 
 

@@ -2,43 +2,49 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vulnlake.operators.documents import kind_of, storage_type
 from vulnlake.operators.joins import skew_join
 
-# Wider schemas overwhelm query planning. Fields beyond this many stay available as JSON text.
-MAX_COLUMNS = 1000
-
-LINEAGE = ("_load_id", "_file_name", "_landed_at")
-_WHOLE_LINE = "_line"
+LINEAGE = ("_folder", "_load_id", "_file_name", "_landed_at")
 
 # A double holds any decimal number of up to this many digits.
 _DOUBLE_DIGITS = 15
 
 
-def field_catalog(documents: DataFrame) -> DataFrame:
+def line_fields(documents: DataFrame) -> DataFrame:
+    """Replace each ``line`` and its ``document`` by ``fields``: a map of its non-null values.
+
+    Each has its ``text`` and how it was ``stored_as``, so nothing needs the JSON again.
+    """
+    members = F.map_filter(
+        F.col("document").cast("map<string, variant>"), lambda _, value: ~F.is_variant_null(value)
+    )
+    fields = F.transform_values(
+        members,
+        lambda _, value: F.struct(
+            value.cast("string").alias("text"), storage_type(value).alias("stored_as")
+        ),
+    )
+    return documents.withColumn("fields", fields).drop("line", "document")
+
+
+def field_catalog(lines: DataFrame) -> DataFrame:
     """Describe each top-level field of each folder that has a value in at least one line.
 
     Args:
-        documents: ``folder``, ``landed_at`` and a ``document`` that is a JSON object.
+        lines: ``folder``, ``landed_at`` and the :func:`line_fields`.
 
     Returns:
         ``folder``, ``field``, its JSON ``kinds``, ``first_landed_at``, ``filled_rows``,
         ``null_rows``, and the narrowest ``column_type`` that loses none of its values.
     """
-    fields = F.explode(F.col("document").cast("map<string, variant>")).alias("field", "value")
     stored_as = F.col("stored_as")
-    kind = (
-        F.when(stored_as == "STRING", "string")
-        .when(stored_as == "BOOLEAN", "boolean")
-        .when(stored_as == "ARRAY", "array")
-        .when(stored_as == "OBJECT", "object")
-        .otherwise("number")
-    )
-    digits = F.length(F.col("value").cast("string"))
+    kind, digits = kind_of(stored_as), F.length("text")
     fits_double = (stored_as == "DOUBLE") | ((kind == "number") & (digits <= _DOUBLE_DIGITS))
     column_type = (
         F.when(F.bool_and(stored_as == "BOOLEAN"), "boolean")
@@ -47,9 +53,8 @@ def field_catalog(documents: DataFrame) -> DataFrame:
         .otherwise("string")
     )
     catalog = (
-        documents.select("folder", "landed_at", fields)
-        .where(~F.is_variant_null("value"))
-        .withColumn("stored_as", F.substring_index(F.schema_of_variant("value"), "<", 1))
+        lines.select("folder", "landed_at", F.explode("fields").alias("field", "value"))
+        .select("folder", "landed_at", "field", "value.*")
         .groupBy("folder", "field", "stored_as", fits_double.alias("fits_double"))
         .agg(F.min("landed_at").alias("landed_at"), F.count("*").alias("rows"))
         .groupBy("folder", "field")
@@ -61,41 +66,36 @@ def field_catalog(documents: DataFrame) -> DataFrame:
         )
     )
     return (
-        skew_join(catalog, documents.groupBy("folder").count(), "folder")
+        skew_join(catalog, lines.groupBy("folder").count(), "folder")
         .withColumn("null_rows", F.col("count") - F.col("filled_rows"))
         .drop("count")
     )
 
 
-def evolve_schema(
-    documents: DataFrame, catalog: DataFrame, max_columns: int = MAX_COLUMNS
-) -> DataFrame:
-    """The lines of one folder as a table with a column for each field of its ``catalog``.
+def folder_columns(catalog: DataFrame) -> Iterator[tuple[str, list[tuple[str, str]]]]:
+    """Each folder of a catalog in turn, with its fields and their types in order of appearance."""
+    columns = F.sort_array(F.collect_list(F.struct("first_landed_at", "field", "column_type")))
+    for folder, fields in catalog.groupBy("folder").agg(columns).toLocalIterator():
+        yield folder, [(field, column_type) for _, field, column_type in fields]
+
 
-    Lines from before a field appeared read null in it, and a field that changes kind becomes
-    text. Columns come in order of appearance, after :data:`LINEAGE`. If there are more than
-    ``max_columns`` fields, the whole line is kept in ``_line`` as well, so nothing is lost.
+def evolve_schema(lines: DataFrame, fields: Sequence[tuple[str, str]]) -> DataFrame:
+    """Lines as a table of :data:`LINEAGE` and a column for each of the :func:`folder_columns`.
+
+    Lines from before a field appeared read null in it, and a field that changes kind becomes text.
     """
-    fields = (
-        catalog.orderBy("first_landed_at", "field")
-        .select("field", "column_type")
-        .take(max_columns + 1)
-    )
     lineage = [F.col(name.removeprefix("_")).alias(name) for name in LINEAGE]
-    overflow = [F.col("line").alias(_WHOLE_LINE)] if len(fields) > max_columns else []
-    return documents.withColumn("values", F.col("document").cast("map<string, string>")).select(
-        *lineage, *_field_columns(fields[:max_columns]), *overflow
-    )
+    return lines.select(*lineage, *_field_columns(fields))
 
 
 def _field_columns(fields: Sequence[tuple[str, str]]) -> list[Column]:
     """Column names ignore case, so a field that would repeat one gets a trailing underscore."""
-    taken = {"", _WHOLE_LINE, *LINEAGE}
+    taken = {"", *LINEAGE}
     columns = []
     for field, column_type in fields:
         name = field
         while name.lower() in taken:
             name += "_"
         taken.add(name.lower())
-        columns.append(F.col("values")[field].cast(column_type).alias(name))
+        columns.append(F.col("fields")[field]["text"].cast(column_type).alias(name))
     return columns

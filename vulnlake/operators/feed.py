@@ -14,12 +14,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vulnlake.functions.times import try_parse_timestamp
-from vulnlake.operators.documents import fingerprint, read_as, with_document
+from vulnlake.operators.documents import fingerprint, with_document
 from vulnlake.operators.joins import skew_join
 from vulnlake.operators.nested import assign_row_lineage, unnest_child_tables
 from vulnlake.operators.responses import successful_body
-from vulnlake.schemas import ADVISORY_RECORD, record
-from vulnlake.session import materialize
+from vulnlake.schemas import ADVISORY_RECORD
+from vulnlake.session import materialize, release
 
 # Where the feed is loaded from when no cursor has been saved.
 INITIAL_CURSOR = datetime(2026, 1, 1, tzinfo=UTC)
@@ -36,7 +36,7 @@ class Cursor:
     """How far the feed has been loaded.
 
     The bound is inclusive, because more records may yet appear at the same instant. ``boundary``
-    holds the ``fingerprint`` of each record that was already loaded at exactly ``time``.
+    holds the ``fingerprint`` and ``run_at`` of the records from ``time`` on that are loaded already.
     """
 
     time: datetime = INITIAL_CURSOR
@@ -49,15 +49,15 @@ class FeedLoad:
 
     Attributes:
         runs: Per ``run_at``: ``pages``, ``bad_pages``, ``cursor_before`` and ``cursor_after``.
-        records: The records of the successful runs, each with its ``outcome``.
+        records: Those of the successful runs, each whole as ``element`` and with its ``outcome``.
     """
 
     runs: DataFrame
     records: DataFrame
 
-    def with_outcome(self, outcome: str) -> DataFrame:
-        """The records with one of the :data:`OUTCOMES`."""
-        return self.records.where(F.col("outcome") == outcome)
+    def with_outcome(self, *outcomes: str) -> DataFrame:
+        """The records with some of the :data:`OUTCOMES`."""
+        return self.records.where(F.col("outcome").isin(*outcomes))
 
     def run_log(self) -> DataFrame:
         """The runs, with the number of their records under each outcome."""
@@ -66,13 +66,6 @@ class FeedLoad:
         )
         return self.runs.join(counts, "run_at", "left").fillna(0, OUTCOMES)
 
-    def cursor_after(self, before: Cursor, time: datetime) -> Cursor:
-        """The cursor to resume from, given the ``time`` at which the last run left it."""
-        boundary = self.with_outcome("loaded").where(F.col("updated") == time).select("fingerprint")
-        if time == before.time and before.boundary is not None:
-            boundary = boundary.unionByName(before.boundary)
-        return Cursor(time, boundary.distinct())
-
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Add ``document``, which is null unless the page has status 200 and a JSON array as body."""
@@ -87,21 +80,34 @@ def page_records(
     Adds ``position``, the declared ``fields``, ``updated`` (``updated_at`` as a timestamp) and the
     whole record as the variant ``element``.
     """
-    element = F.col("element")
-    typed = read_as(element, record(**{name: ADVISORY_RECORD[name].dataType for name in fields}))
-    return (
-        parsed_pages.select("*", F.posexplode(_elements()).alias("position", "element"))
-        .withColumns({"updated": _updated(element), **{name: typed[name] for name in fields}})
-        .drop("body", "document")
+    records = parsed_pages.select("*", F.posexplode(_elements()).alias("position", "element"))
+    dated = records.withColumn("updated", _updated(F.col("element")))
+    return with_fields(dated.drop("body", "document"), fields)
+
+
+def with_fields(
+    records: DataFrame, fields: Sequence[str] = tuple(ADVISORY_RECORD.names)
+) -> DataFrame:
+    """Add some declared fields of each ``element`` as typed columns."""
+    return records.withColumns(
+        {
+            name: F.try_variant_get(
+                "element", f"$.{name}", ADVISORY_RECORD[name].dataType.simpleString()
+            )
+            for name in fields
+        }
     )
 
 
-def track_cursor(parsed_pages: DataFrame, start: datetime) -> DataFrame:
-    """One row per run with the cursor around it. A run with any bad page leaves the cursor."""
-    runs = parsed_pages.groupBy("run_at").agg(
+def track_cursor(pages: DataFrame, start: datetime) -> DataFrame:
+    """One row per run with the cursor around it. A run with any bad page leaves the cursor.
+
+    Each page has its ``run_at`` and the ``times`` of its records, which are null if it is bad.
+    """
+    runs = pages.groupBy("run_at").agg(
         F.count("*").alias("pages"),
-        F.count_if(F.col("document").isNull()).alias("bad_pages"),
-        F.max(F.array_max(F.transform(_elements(), _updated))).alias("newest"),
+        F.count_if(F.col("times").isNull()).alias("bad_pages"),
+        F.max(F.array_max("times")).alias("newest"),
     )
     newest = F.max(F.when(F.col("bad_pages") == 0, F.col("newest")))
     # One row per run: twelve a day, however large the feed is.
@@ -117,49 +123,56 @@ def track_cursor(parsed_pages: DataFrame, start: datetime) -> DataFrame:
 
 
 def dedup_cursor_boundary(records: DataFrame, boundary: DataFrame | None) -> DataFrame:
-    """Change the ``outcome`` of records that an earlier run has loaded to ``already_seen``.
+    """Change the ``outcome`` of records that another run has loaded to ``already_seen``.
 
-    Repeats within a run stay. Only records with a ``fingerprint`` are compared.
+    Each ``fingerprint`` belongs to the run that loaded it before, or else to the first that has
+    it. Repeats within that run stay.
     """
-    seen = records.where(F.col("fingerprint").isNotNull()).select("fingerprint", "run_at")
+    claims = records.select("fingerprint", "run_at", F.lit(False).alias("is_saved"))
     if boundary is not None:
-        seen = seen.unionByName(boundary, allowMissingColumns=True)
-    first_seen = seen.groupBy("fingerprint").agg(
-        F.min("run_at").alias("first_run"), F.bool_or(F.col("run_at").isNull()).alias("was_saved")
-    )
-    repeated = F.col("was_saved") | (F.col("first_run") < F.col("run_at"))
+        claims = claims.union(boundary.select("fingerprint", "run_at", F.lit(True)))
+    owner = F.coalesce(F.min(F.when(F.col("is_saved"), F.col("run_at"))), F.min("run_at"))
+    is_repeat = F.col("owner") != F.col("run_at")
     return (
-        skew_join(records, materialize(first_seen), "fingerprint", "left")
-        .withColumn("outcome", F.when(repeated, "already_seen").otherwise(F.col("outcome")))
-        .drop("first_run", "was_saved")
+        skew_join(records, claims.groupBy("fingerprint").agg(owner.alias("owner")), "fingerprint")
+        .withColumn("outcome", F.when(is_repeat, "already_seen").otherwise(F.col("outcome")))
+        .drop("owner")
     )
 
 
-def incremental_load(
-    pages: DataFrame,
-    cursor: Cursor = Cursor(),
-    fields: Sequence[str] = tuple(ADVISORY_RECORD.names),
-) -> FeedLoad:
+def incremental_load(pages: DataFrame, cursor: Cursor = Cursor()) -> FeedLoad:
     """Decide for every record of every run whether it is loaded, starting from ``cursor``.
 
-    Only a record at exactly a cursor can repeat another or be repeated, so only those get a
-    fingerprint. Of the declared fields, just ``fields`` are kept.
+    Each page is parsed once. Only a record at exactly a cursor can repeat another or be repeated,
+    so only those get a fingerprint and are shuffled. Late records lose their ``element``.
     """
-    runs = materialize(track_cursor(parse_pages(pages), cursor.time))
-    successful = skew_join(pages, runs.where(F.col("bad_pages") == 0), "run_at")
+    parsed = materialize(
+        parse_pages(pages)
+        .select("run_at", "page_id", _elements().alias("elements"))
+        .withColumn("times", F.transform("elements", _updated))
+    )
+    runs = materialize(track_cursor(parsed, cursor.time))
 
     updated, before = F.col("updated"), F.col("cursor_before")
     outcome = F.when(updated.isNull(), "undated").when(updated < before, "late").otherwise("loaded")
-    at_cursor = updated.isin(before, F.col("cursor_after"))
-    records = page_records(parse_pages(successful), fields).select(
-        *ORIGIN,
-        *fields,
-        updated,
-        before,
-        outcome.alias("outcome"),
-        F.when(at_cursor, fingerprint(F.col("element"))).alias("fingerprint"),
+    # Parquet would first work out a schema for a bare variant; within a list it is just stored.
+    listed = F.when(outcome != "late", F.array(F.col("elements")[F.col("position")]))
+    at_cursor = F.coalesce(updated.isin(before, F.col("cursor_after")), F.lit(False))
+    records = (
+        skew_join(parsed, runs.where(F.col("bad_pages") == 0), "run_at")
+        .select("*", F.posexplode("times").alias("position", "updated"))
+        .withColumns({"outcome": outcome, "listed": listed, "at_cursor": at_cursor})
+        .select(*ORIGIN, updated, before, "outcome", "listed", "at_cursor")
+    )
+    element = F.get("listed", 0)
+    compared = records.where("at_cursor").withColumn("fingerprint", fingerprint(element))
+    judged = materialize(
+        records.where("NOT at_cursor").unionByName(
+            dedup_cursor_boundary(compared, cursor.boundary), allowMissingColumns=True
+        )
     )
-    return FeedLoad(runs, dedup_cursor_boundary(materialize(records), cursor.boundary))
+    release(parsed)
+    return FeedLoad(runs, judged.withColumn("element", element).drop("listed", "at_cursor"))
 
 
 def advisory_tables(records: DataFrame, inherit: Sequence[str] = ()) -> dict[str, DataFrame]:

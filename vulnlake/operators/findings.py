@@ -80,10 +80,11 @@ def package_matches(
     vulnerabilities: DataFrame,
     advisories: DataFrame,
     keep: Sequence[str] = (),
+    aliases: Mapping[str, str] = FEED_ALIASES,
 ) -> DataFrame:
     """The same matches straight from silver tables."""
     packages, revisions = distinct_packages(components), project_advisories(advisories)
-    return gold_matches(packages, vulnerabilities, revisions, keep)
+    return gold_matches(packages, vulnerabilities, revisions, keep, aliases)
 
 
 def fact_edges(relations: DataFrame) -> DataFrame:
@@ -129,6 +130,7 @@ def fact_from_dimensions(
     vulnerabilities: DataFrame,
     dim_advisory: DataFrame,
     keep: Sequence[str] = (),
+    aliases: Mapping[str, str] = FEED_ALIASES,
 ) -> DataFrame:
     """The fact from dimensions that were built from the same edges.
 
@@ -136,7 +138,7 @@ def fact_from_dimensions(
     the edge's own columns, and computing that again is cheaper than shuffling all edges to it.
     """
     packages = dim_dependency.select("dependency_id", "name", "ecosystem").distinct()
-    matches = gold_matches(packages, vulnerabilities, dim_advisory, keep)
+    matches = gold_matches(packages, vulnerabilities, dim_advisory, keep, aliases)
     return fact_from_matches(relations, matches, keep)
 
 

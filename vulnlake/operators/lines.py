@@ -2,22 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vulnlake.functions.identity import canonical_uuid
 from vulnlake.functions.times import try_parse_timestamp
-from vulnlake.operators.documents import read_as, with_document
+from vulnlake.operators.documents import MAX_DOCUMENT_BYTES, read_as, with_document
 from vulnlake.operators.evaluation import computed_once
-from vulnlake.schemas import INT, SILVER, STRING, TIMESTAMP, record
-
-RequiredFields = Mapping[str, Sequence[str]]
+from vulnlake.schemas import FEED_WRITER, INT, SILVER, STRING, TIMESTAMP, record
 
 # The fields without which a line is rejected.
-REQUIRED_FIELDS: RequiredFields = {
+REQUIRED_FIELDS = {
     "components": ("id", "purl", "name", "ecosystem", "last_update"),
     "dependency_relations": ("parent_id", "child_id", "depth", "detected_at"),
     "advisories": ("_row_id", "ghsa_id", "summary", "updated_at"),
@@ -25,9 +21,9 @@ REQUIRED_FIELDS: RequiredFields = {
     "advisories_vulnerabilities": ("_parent_id",),
 }
 
-# For the feed loader's own output. Once the cursor has passed a record, the feed will not serve
-# it again, so it must reach silver even without an advisory ID or a summary.
-FEED_REQUIRED_FIELDS: RequiredFields = {**REQUIRED_FIELDS, "advisories": ("_row_id", "updated_at")}
+# Once the cursor has passed a record, the feed will not serve it again. What the feed loader has
+# written must therefore reach silver even without these.
+_OPTIONAL_FROM_FEED = ("ghsa_id", "summary")
 
 
 def is_data_file() -> Column:
@@ -41,9 +37,7 @@ def line_documents(lines: DataFrame) -> DataFrame:
     return parsed.where(F.col("document").isNotNull())
 
 
-def check_lines(
-    lines: DataFrame, table: str, required: RequiredFields = REQUIRED_FIELDS
-) -> DataFrame:
+def check_lines(lines: DataFrame, table: str) -> DataFrame:
     """The lines meant for ``table``, with its typed columns and a ``problem``, null if accepted.
 
     Only rejected lines keep their text.
@@ -51,14 +45,17 @@ def check_lines(
     Args:
         lines: A batch or stream with ``folder``, ``file_name`` and ``line``; other columns stay.
         table: The name of a silver table.
-        required: The fields that must be present and readable, by table.
     """
     schema = SILVER[table]
     as_written = {TIMESTAMP: STRING, INT: T.VariantType()}
     raw_schema = record(**{f.name: as_written.get(f.dataType, f.dataType) for f in schema})
-    problem = F.when(F.col("document").isNull(), "not a JSON object")
-    for name in required[table]:
-        problem = problem.when(F.col(name).isNull(), f"{name} is missing or unreadable")
+    unparsed = F.when(F.octet_length("line") > MAX_DOCUMENT_BYTES, "too large to parse")
+    problem = F.when(F.col("document").isNull(), unparsed.otherwise("not a JSON object"))
+    for name in REQUIRED_FIELDS[table]:
+        is_lacking = F.col(name).isNull()
+        if name in _OPTIONAL_FROM_FEED:
+            is_lacking &= ~F.col("file_name").contains(f".{FEED_WRITER}.jsonl/")
+        problem = problem.when(is_lacking, f"{name} is missing or unreadable")
 
     meant = lines.where((F.col("folder") == table) & is_data_file())
     parsed = with_document(meant, F.col("line"), "object")

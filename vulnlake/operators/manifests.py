@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vulnlake.functions.ecosystems import MANIFEST_RULES, UNKNOWN, classify_ecosystem
+from vulnlake.functions.ecosystems import MANIFEST_RULES, UNKNOWN, ManifestRules, classify_ecosystem
 from vulnlake.functions.identity import full_name, package_url, repository_url, source_name
 from vulnlake.functions.versions import normalize_requirement
 
@@ -70,9 +68,7 @@ def entry_count(manifests: Column) -> Column:
     )
 
 
-def explode_dependencies(
-    snapshots: DataFrame, rules: Mapping[str, Sequence[str]] = MANIFEST_RULES
-) -> DataFrame:
+def explode_dependencies(snapshots: DataFrame, rules: ManifestRules = MANIFEST_RULES) -> DataFrame:
     """One row per manifest entry, repeats included, beside the snapshot's plain columns.
 
     Adds ``manifest_no``, ``entry_no``, ``manifest``, ``ecosystem``, ``name``, ``purl``,

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,6 +65,12 @@ def unnest_child_tables(
     return tables
 
 
+def stacked(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of several tables, each with its ``table_name`` and nulls in the others' columns."""
+    named = (rows.select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items())
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), named)
+
+
 def _named(name: str) -> Column:
     """The column of exactly this name, even if it holds dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")

@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vulnlake.operators.documents import has_value, read_as, with_document
-from vulnlake.schemas import DEPENDENCY_ANSWER, LANDED
+from vulnlake.schemas import BIGINT, DEPENDENCY_ANSWER, LANDED, STRING, record
 
 USABLE_STATUSES = ("ok", "no_repository")
 
+# Whether a snapshot came ready parsed or as a raw response, and its ID among those.
+SNAPSHOT_ORIGIN = record(origin=STRING, origin_id=BIGINT)
+
 
 def successful_body() -> Column:
     """The ``body`` of an answer with HTTP status 200, else null."""
@@ -49,3 +52,21 @@ def usable_snapshots(parsed: DataFrame) -> DataFrame:
 def unusable_responses(parsed: DataFrame) -> DataFrame:
     """The other answers as they came, with the ``status`` that says why they were dropped."""
     return parsed.where(~F.col("status").isin(*USABLE_STATUSES)).drop(*DEPENDENCY_ANSWER.names)
+
+
+def with_answers(snapshots: DataFrame | None, answers: DataFrame) -> DataFrame:
+    """Ready-parsed snapshots and those made from answers, each with its :data:`SNAPSHOT_ORIGIN`.
+
+    The two kinds number themselves independently, so ``snapshot_id`` becomes a pair that is
+    distinct across both and ranks any answer above any ready-parsed snapshot.
+    """
+
+    def marked(rows: DataFrame, origin: str) -> DataFrame:
+        own_id = F.col("snapshot_id")
+        pair = F.struct(F.lit(origin == "response").alias("is_response"), own_id.alias("id"))
+        return rows.select(LANDED["dependency_snapshots"].names).withColumns(
+            {"snapshot_id": pair, "origin": F.lit(origin), "origin_id": own_id}
+        )
+
+    responses = marked(answers, "response")
+    return responses if snapshots is None else responses.unionByName(marked(snapshots, "snapshot"))

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vulnlake.operators.crawl import build_dependency_graph, crawl_visits, visited_snapshots
+from vulnlake.operators.crawl import build_dependency_graph, crawl_visits
+from vulnlake.operators.responses import SNAPSHOT_ORIGIN, with_answers
 from vulnlake.schemas import BIGINT, INT, SILVER, STRING, record
 from vulnlake.session import materialize, run_together, work_folder
+from vulnlake.settings import Settings
+from vulnlake.sources.answers import AnswerStore
 from vulnlake.sources.bronze import read_bronze, route_tables
 from vulnlake.sources.lake import Lake
 from vulnlake.sources.stores import AppendTable
@@ -20,42 +24,98 @@ _log = logging.getLogger(__name__)
 _FAILED_FETCH = record(request_id=BIGINT, repository=STRING, depth=INT, status=STRING)
 
 
-def run_crawl(requests: DataFrame, snapshots: DataFrame, lake: Lake, load_id: int) -> None:
+def run_crawl(
+    requests: DataFrame,
+    snapshots: DataFrame,
+    lake: Lake,
+    load_id: int,
+    settings: Settings = Settings(),
+    keep: Sequence[str] = (),
+) -> None:
     """Crawl all requests and land their vertices and edges in bronze as one load.
 
     Repositories that could not be fetched are reported in :func:`failed_fetches` and skipped.
-    Running a load again completes it if it was interrupted, and otherwise adds nothing.
+    Running a load again completes it if it was interrupted, and otherwise adds nothing. Each row
+    also has the columns ``keep`` of its snapshot.
     """
     spark = requests.sparkSession
     visits = materialize(crawl_visits(requests, snapshots))
-    visited = visited_snapshots(visits, snapshots)
-    graph = build_dependency_graph(visited)
+    graph = build_dependency_graph(visits, snapshots, settings.manifest_rules, keep)
     failures = failed_fetches(spark, lake)
     run_together(
         spark,
-        lambda: route_tables(visited, graph._asdict(), lake.bronze, load_id),
+        lambda: route_tables(graph._asdict(), lake.bronze, load_id),
         lambda: failures.append(visits.where(F.col("status") != "fetched"), str(load_id)),
     )
     _log.info("load %d landed; failed fetches are listed in %s", load_id, failures.folder.path)
 
 
+def run_crawl_with_answers(
+    requests: DataFrame,
+    responses: DataFrame,
+    store: str,
+    lake: Lake,
+    load_id: int,
+    settings: Settings = Settings(),
+    snapshots: DataFrame | None = None,
+) -> None:
+    """Add raw answers to the snapshots in the folder ``store``, then crawl over all that it holds.
+
+    A repository's newest usable answer counts, so a failed one replaces nothing. It competes with
+    any ready-parsed ``snapshots``, and wins a tie. Each row in bronze says where it came from.
+    """
+    answers = AnswerStore(requests.sparkSession, store)
+    answers.add(responses)
+    known = with_answers(snapshots, answers.snapshots.read())
+    run_crawl(requests, known, lake, load_id, settings, SNAPSHOT_ORIGIN.names)
+
+
 def failed_fetches(spark: SparkSession, lake: Lake) -> AppendTable:
     """The ``failed`` and ``missing`` repositories of all crawls, in one batch per load."""
     return AppendTable(spark, f"{lake.state}/failed_fetches", _FAILED_FETCH)
 
 
 def crawl_dependency_graph(
-    spark: SparkSession, data_dir: str, output: str | None = None, load_id: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    load_id: int = 1,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Run the crawl and return its edges as read back from bronze, by request."""
-    return _crawled(spark, data_dir, output, load_id, "dependency_relations")
+    return _crawled(spark, data_dir, output, load_id, settings, "dependency_relations")
 
 
 def crawl_components(
-    spark: SparkSession, data_dir: str, output: str | None = None, load_id: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    load_id: int = 1,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Run the crawl and return its repositories and packages as read back from bronze."""
-    return _crawled(spark, data_dir, output, load_id, "components")
+    return _crawled(spark, data_dir, output, load_id, settings, "components")
+
+
+def crawl_raw_responses(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    load_id: int = 1,
+    settings: Settings = Settings(),
+) -> DataFrame:
+    """Crawl over the snapshots and the raw answers together, and return the edges in bronze.
+
+    Each edge's ``origin`` is ``snapshot`` or ``response``, and ``origin_id`` is the ID there.
+    """
+    lake, table = Lake.under(output or work_folder(spark, "crawl")), "dependency_relations"
+    tables = Tables(spark, data_dir)
+    responses = tables.read("dependency_responses")
+    run_crawl_with_answers(
+        tables.requests, responses, lake.answers, lake, load_id, settings, tables.snapshots
+    )
+    schema = record(record(request_id=BIGINT), SILVER[table], SNAPSHOT_ORIGIN)
+    return read_bronze(spark, lake.bronze, table, schema)
 
 
 def crawl_reach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,9 +125,14 @@ def crawl_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _crawled(
-    spark: SparkSession, data_dir: str, output: str | None, load_id: int, table: str
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None,
+    load_id: int,
+    settings: Settings,
+    table: str,
 ) -> DataFrame:
     lake = Lake.under(output or work_folder(spark, "crawl"))
     tables = Tables(spark, data_dir)
-    run_crawl(tables.requests, tables.snapshots, lake, load_id)
+    run_crawl(tables.requests, tables.snapshots, lake, load_id, settings)
     return read_bronze(spark, lake.bronze, table, record(record(request_id=BIGINT), SILVER[table]))

@@ -11,13 +11,9 @@ from vulnlake.functions.ecosystems import UNKNOWN
 from vulnlake.functions.times import utc_day
 from vulnlake.operators import manifests
 from vulnlake.operators.manifests import MANIFESTS, PAGE_SIZE, entry_count, repository_name
-from vulnlake.operators.responses import (
-    USABLE_STATUSES,
-    parse_responses,
-    unusable_responses,
-    usable_snapshots,
-)
-from vulnlake.session import cached, work_folder, write_and_reread
+from vulnlake.operators.responses import USABLE_STATUSES, parse_responses
+from vulnlake.session import work_folder
+from vulnlake.sources.answers import AnswerStore
 from vulnlake.sources.tables import Tables, read_table
 
 
@@ -26,15 +22,13 @@ def read_dependency_responses(
 ) -> DataFrame:
     """Parse raw answers, and return the status and the size of each.
 
-    Usable ones are written as the table ``dependency_snapshots`` of ``output``, ready for a
-    crawl; the others go to ``<output>/quarantine`` with their body.
+    Usable ones are added to the table ``dependency_snapshots`` of ``output``, ready for a crawl;
+    the others go to ``<output>/quarantine`` with their body. Given the same ``output`` again, it
+    adds only the answers that are new, and reports on all.
     """
-    output = output or work_folder(spark, "responses")
-    with cached(parse_responses(read_table(spark, data_dir, "dependency_responses"))) as parsed:
-        table = f"{output}/dependency_snapshots.parquet"
-        snapshots = write_and_reread(usable_snapshots(parsed), table)
-        dropped = write_and_reread(unusable_responses(parsed), f"{output}/quarantine")
-    sizes = snapshots.select(
+    store = AnswerStore(spark, output or work_folder(spark, "responses"))
+    store.add(read_table(spark, data_dir, "dependency_responses"))
+    sizes = store.snapshots.read().select(
         F.col("snapshot_id").alias("response_id"),
         "owner",
         "repo",
@@ -42,7 +36,7 @@ def read_dependency_responses(
         F.zeroifnull(F.array_size(MANIFESTS)).alias("manifest_count"),
         entry_count(F.col(MANIFESTS)).alias("entry_count"),
     )
-    reasons = dropped.select("response_id", "owner", "repo", "status")
+    reasons = store.quarantine.read().select("response_id", "owner", "repo", "status")
     return sizes.unionByName(reasons, allowMissingColumns=True)
 
 

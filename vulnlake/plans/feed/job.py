@@ -1,14 +1,14 @@
-"""The feed loader, and queries on the pages that it reads."""
+"""Queries that run the feed loader, or look at the pages that it reads."""
 
 from __future__ import annotations
 
-import logging
-from datetime import UTC, datetime, timedelta
-from functools import partial
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vulnlake.functions.times import try_parse_timestamp
+from vulnlake.operators.documents import kind_of, storage_type
 from vulnlake.operators.feed import (
     Cursor,
     advisory_tables,
@@ -17,59 +17,83 @@ from vulnlake.operators.feed import (
     parse_pages,
     with_child_counts,
 )
-from vulnlake.schemas import BIGINT, INT, SILVER, TIMESTAMP, record
-from vulnlake.session import cached, run_together, work_folder, write_and_reread
-from vulnlake.sources.bronze import read_bronze, write_bronze
-from vulnlake.sources.feed_state import FeedState
+from vulnlake.operators.lines import line_documents
+from vulnlake.operators.whole_records import BOOKKEEPING
+from vulnlake.plans.feed.loader import run_feed_load
+from vulnlake.schemas import BIGINT, INT, SILVER, STRING, TIMESTAMP, record
+from vulnlake.session import cached, work_folder, write_and_reread
+from vulnlake.settings import Settings
+from vulnlake.sources.bronze import read_bronze, read_bronze_lines
 from vulnlake.sources.lake import Lake
 from vulnlake.sources.tables import Tables
 
-_log = logging.getLogger(__name__)
 
-_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
-
-
-def run_feed_load(pages: DataFrame, state_folder: str, bronze: str) -> None:
-    """Load the runs that have landed since the last call, and save the cursor.
-
-    New records go to three bronze tables. ``<state_folder>/runs`` accounts for every run, failed
-    ones included, and ``<state_folder>/undated`` keeps the records that have no usable time.
-    After a stop at any point, the next call loses and repeats nothing. Land each run whole:
-    pages that are added to a run after it was loaded are not read.
-    """
-    state = FeedState(pages.sparkSession, state_folder)
-    newest_run = _greatest_time(pages, "run_at")
-    while newest_run is not None:
-        last_run, cursor = state.read()
-        if last_run is not None and last_run >= newest_run:
-            break
-        final_run = state.claim_runs(last_run, newest_run)
-        unread = pages if last_run is None else pages.where(F.col("run_at") > last_run)
-        _load_runs(unread.where(F.col("run_at") <= final_run), final_run, cursor, state, bronze)
-
-
-def load_advisory_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Run the feed loader, and return the records in bronze with the sizes of their lists."""
+def load_advisory_feed(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = Settings()
+) -> DataFrame:
+    """Land the declared fields of new records; return those in bronze with their lists' sizes."""
     lake = Lake.under(output or work_folder(spark, "feed"))
-    run_feed_load(Tables(spark, data_dir).pages, lake.state, lake.bronze)
+    declared = replace(settings, whole_records=False)
+    run_feed_load(Tables(spark, data_dir).pages, lake.state, lake.bronze, declared)
 
     def landed(table: str) -> DataFrame:
-        origin = record(page_id=BIGINT, position=INT, run_at=TIMESTAMP)
-        return read_bronze(spark, lake.bronze, table, record(origin, SILVER[table]))
+        kinds = {field.name: field.dataType for field in SILVER[table]} | {"updated_at": STRING}
+        schema = record(page_id=BIGINT, position=INT, run_at=TIMESTAMP, **kinds)
+        return read_bronze(spark, lake.bronze, table, schema)
 
     lists = {
         "cwe_count": landed("advisories_cwes"),
         "vulnerability_count": landed("advisories_vulnerabilities"),
     }
-    records = landed("advisories").drop("published_at", "withdrawn_at", "description")
+    records = (
+        landed("advisories")
+        .withColumn("updated_at", try_parse_timestamp(F.col("updated_at")))
+        .drop("published_at", "withdrawn_at", "description")
+    )
     return with_child_counts(records, lists).select(
         *records.columns, *(F.col(name).cast("int") for name in lists)
     )
 
 
-def advisory_cursor_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def land_whole_advisories(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = Settings()
+) -> DataFrame:
+    """Land new records with all their fields and lists, known or not, and return what is in bronze.
+
+    Returns:
+        One row for each string, number and boolean: its record's ``page_id`` and ``position``,
+        its ``table_name``, the list positions that lead to it (``item``), its ``column_name``,
+        its ``kind``, and its ``text_value`` or ``number_value``.
+    """
+    lake = Lake.under(output or work_folder(spark, "feed"))
+    whole = replace(settings, whole_records=True)
+    run_feed_load(Tables(spark, data_dir).pages, lake.state, lake.bronze, whole)
+
+    members, value, kind = F.col("members"), F.col("value"), F.col("kind")
+    return (
+        line_documents(read_bronze_lines(spark, lake.bronze))
+        .select(F.col("document").cast("map<string, variant>").alias("members"))
+        .select(
+            members["_page_id"].cast("bigint").alias("page_id"),
+            members["_position"].cast("int").alias("position"),
+            members["_table"].cast("string").alias("table_name"),
+            members["_item"].cast("string").alias("item"),
+            F.map_filter(members, lambda name, _: ~name.isin(*BOOKKEEPING)).alias("cells"),
+        )
+        .where(F.col("table_name").isNotNull())
+        .select("*", F.explode("cells").alias("column_name", "value"))
+        .withColumn("kind", kind_of(storage_type(value)))
+        .withColumn("text_value", F.when(kind != "number", value.cast("string")))
+        .withColumn("number_value", F.when(kind == "number", value.cast("double")))
+        .drop("cells", "value")
+    )
+
+
+def advisory_cursor_log(
+    spark: SparkSession, data_dir: str, settings: Settings = Settings()
+) -> DataFrame:
     """For every run, where the cursor stood and what became of its records. Loads nothing."""
-    return incremental_load(Tables(spark, data_dir).pages, fields=()).run_log()
+    return incremental_load(Tables(spark, data_dir).pages, Cursor(settings.first_cursor)).run_log()
 
 
 def unnest_advisory_lists(
@@ -103,28 +127,3 @@ def unnest_advisory_lists(
         "first_patched_version",
         "vulnerable_version_range",
     )
-
-
-def _load_runs(
-    pages: DataFrame, final_run: datetime, cursor: Cursor, state: FeedState, bronze: str
-) -> None:
-    load_id = (final_run - _EPOCH) // timedelta(microseconds=1)
-    load = incremental_load(pages, cursor)
-    tables = advisory_tables(load.with_outcome("loaded"))
-    cursor_time, failed_runs, *_ = run_together(
-        pages.sparkSession,
-        partial(_greatest_time, load.runs, "cursor_after"),
-        load.runs.where(F.col("bad_pages") > 0).count,
-        partial(state.report, "runs", load.run_log(), load_id),
-        partial(state.report, "undated", load.with_outcome("undated"), load_id),
-        *(partial(write_bronze, rows, bronze, name, load_id) for name, rows in tables.items()),
-    )
-    state.save(final_run, load.cursor_after(cursor, cursor_time))
-    if failed_runs:
-        _log.warning("%d feed runs had bad pages and loaded nothing", failed_runs)
-
-
-def _greatest_time(rows: DataFrame, column: str) -> datetime | None:
-    """Goes by way of a number, as a collected timestamp would be in this machine's zone."""
-    micros = rows.select(F.max(F.unix_micros(column))).first()[0]
-    return None if micros is None else _EPOCH + timedelta(microseconds=micros)

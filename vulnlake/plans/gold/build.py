@@ -11,39 +11,72 @@ from pyspark.sql import functions as F
 from vulnlake.operators import dimensions
 from vulnlake.operators.findings import fact_from_dimensions, fact_from_matches, malformed_edges
 from vulnlake.session import run_together, work_folder
-from vulnlake.sources.gold import FACT, GOLD_KEYS, QUARANTINED_EDGES, publishing, replace_table
+from vulnlake.settings import Settings
+from vulnlake.sources.gold import (
+    AUDIT_PREFIX,
+    FACT,
+    GOLD_KEYS,
+    QUARANTINED_EDGES,
+    publishing,
+    replace_table,
+)
 from vulnlake.sources.tables import Tables
 
+# The audit column of the fact that marks the findings of new revisions.
+IS_NEW = f"{AUDIT_PREFIX}is_new"
+
+
+def _calendar(silver: Tables) -> DataFrame:
+    start, days = silver.settings.calendar_start, silver.settings.calendar_days
+    return dimensions.dim_date(dimensions.date_spine(silver.spark, start, days))
+
+
 DIMENSIONS: dict[str, Callable[[Tables], DataFrame]] = {
     "dim_repository": lambda silver: dimensions.dim_repository(silver.components, silver.relations),
     "dim_dependency": lambda silver: dimensions.dim_dependency(silver.components, silver.relations),
     "dim_advisory": lambda silver: dimensions.dim_advisory(silver.advisories, silver.cwes),
-    "dim_date": lambda silver: dimensions.dim_date(dimensions.date_spine(silver.spark)),
+    "dim_date": _calendar,
 }
 _READ_BY_FACT = ("dim_dependency", "dim_advisory")
 
 
-def publish_gold(silver: Tables, gold: str, *, all_dimensions: bool = True) -> dict[str, DataFrame]:
+def publish_gold(
+    silver: Tables,
+    gold: str,
+    *,
+    all_dimensions: bool = True,
+    new_revisions: DataFrame | None = None,
+) -> dict[str, DataFrame]:
     """Rebuild the dimensions, then the fact from them, and publish all once all are written.
 
-    Without ``all_dimensions``, only the two that the fact reads are rebuilt. Edges that cannot
-    enter the fact are published as ``quarantined_edges``.
+    Edges that cannot enter the fact are published as ``quarantined_edges``.
+
+    Args:
+        silver: The tables to build from, and the settings to build by.
+        gold: The folder to publish in.
+        all_dimensions: Whether to rebuild more than the two that the fact reads.
+        new_revisions: Silver revisions whose findings are to be marked in :data:`IS_NEW`.
 
     Returns:
-        Scans of the published tables, by name.
+        Scans of the stored tables, by name.
     """
-    spark = silver.spark
+    spark, settings = silver.spark, silver.settings
     others = [name for name in DIMENSIONS if all_dimensions and name not in _READ_BY_FACT]
-    with publishing(spark, gold, [*_READ_BY_FACT, *others, QUARANTINED_EDGES, FACT]) as release:
+    names = [*_READ_BY_FACT, *others, QUARANTINED_EDGES, FACT]
+    with publishing(spark, gold, names, settings.database) as release:
 
         def dimension(name: str) -> DataFrame:
             return release.write(name, DIMENSIONS[name](silver))
 
         def fact() -> None:
             builds = [partial(dimension, name) for name in _READ_BY_FACT]
-            dependencies, revisions = run_together(spark, *builds)
-            edges, entries = silver.relations, silver.vulnerabilities
-            release.write(FACT, fact_from_dimensions(edges, dependencies, entries, revisions))
+            (dependencies, revisions), marks = run_together(spark, *builds), []
+            if new_revisions is not None:
+                marked = new_revisions.select("_row_id", F.lit(True)).toDF("internal_id", IS_NEW)
+                revisions = revisions.join(marked.distinct(), "internal_id", "left").fillna(False)
+                marks = [IS_NEW]
+            inputs = silver.relations, dependencies, silver.vulnerabilities, revisions
+            release.write(FACT, fact_from_dimensions(*inputs, marks, settings.aliases))
 
         run_together(
             spark,
@@ -54,9 +87,12 @@ def publish_gold(silver: Tables, gold: str, *, all_dimensions: bool = True) -> d
     return release.tables
 
 
-def build_gold(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def build_gold(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = Settings()
+) -> DataFrame:
     """Rebuild the gold folder ``output`` from the silver in ``data_dir``; measure each table."""
-    published = publish_gold(Tables(spark, data_dir), output or work_folder(spark, "gold"))
+    silver = Tables(spark, data_dir, settings=settings)
+    published = publish_gold(silver, output or work_folder(spark, "gold"))
     sizes = [
         published[name].select(
             F.lit(name).alias("table_name"),
@@ -69,16 +105,16 @@ def build_gold(spark: SparkSession, data_dir: str, output: str | None = None) ->
 
 
 def fact_vulnerability_scan(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
     """Replace the fact alone: one row per edge and advisory entry that names its package.
 
     Repeated edges, entries and revisions all multiply, so ``scan_id`` is not unique.
     """
-    silver = Tables(spark, data_dir)
+    silver = Tables(spark, data_dir, settings=settings)
     edges = silver.relations
     gold = output or work_folder(spark, "gold")
-    with publishing(spark, gold, [QUARANTINED_EDGES, FACT]) as release:
+    with publishing(spark, gold, [QUARANTINED_EDGES, FACT], settings.database) as release:
         run_together(
             spark,
             lambda: release.write(FACT, fact_from_matches(edges, silver.matches)),
@@ -87,23 +123,29 @@ def fact_vulnerability_scan(
     return release.tables[FACT]
 
 
-def dim_repository(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def dim_repository(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = Settings()
+) -> DataFrame:
     """Replace the dimension of repositories that have a URL and declare something."""
-    return _replace_dimension(spark, data_dir, output, "dim_repository")
+    return _replace_dimension(spark, data_dir, output, settings, "dim_repository")
 
 
-def dim_dependency(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def dim_dependency(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = Settings()
+) -> DataFrame:
     """Replace the dimension of packages with each requirement text declared for them."""
-    return _replace_dimension(spark, data_dir, output, "dim_dependency")
+    return _replace_dimension(spark, data_dir, output, settings, "dim_dependency")
 
 
-def dim_advisory(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def dim_advisory(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = Settings()
+) -> DataFrame:
     """Replace the dimension of advisory revisions with their severity and weaknesses."""
-    return _replace_dimension(spark, data_dir, output, "dim_advisory")
+    return _replace_dimension(spark, data_dir, output, settings, "dim_advisory")
 
 
 def _replace_dimension(
-    spark: SparkSession, data_dir: str, output: str | None, name: str
+    spark: SparkSession, data_dir: str, output: str | None, settings: Settings, name: str
 ) -> DataFrame:
-    rows = DIMENSIONS[name](Tables(spark, data_dir))
-    return replace_table(rows, output or work_folder(spark, "gold"), name)
+    rows = DIMENSIONS[name](Tables(spark, data_dir, settings=settings))
+    return replace_table(rows, output or work_folder(spark, "gold"), name, settings.database)

@@ -8,21 +8,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vulnlake.operators.findings import fact_from_dimensions
 from vulnlake.operators.joins import skew_join
-from vulnlake.operators.lines import FEED_REQUIRED_FIELDS
-from vulnlake.plans.crawl.job import run_crawl
-from vulnlake.plans.feed.job import run_feed_load
-from vulnlake.plans.gold.build import publish_gold
+from vulnlake.plans.crawl.job import run_crawl, run_crawl_with_answers
+from vulnlake.plans.feed.loader import run_feed_load
+from vulnlake.plans.gold.build import IS_NEW, publish_gold
 from vulnlake.schemas import ADVISORY_TABLES, GRAPH_TABLES
 from vulnlake.session import run_together, work_folder
+from vulnlake.settings import Settings
 from vulnlake.sources.gold import FACT
 from vulnlake.sources.lake import Lake
 from vulnlake.sources.tables import Tables, read_table
 from vulnlake.streaming.ingest import resume_ingest
 
 
-def run_sync(pages: DataFrame, lake: Lake, history: str | None = None) -> dict[str, DataFrame]:
+def run_sync(
+    pages: DataFrame, lake: Lake, history: str | None = None, settings: Settings = Settings()
+) -> dict[str, DataFrame]:
     """The two-hourly job: load new advisories, then refresh the gold tables that depend on them.
 
     The dependency dimension is rebuilt too, or edges to newly seen requirements would drop out
@@ -33,21 +34,37 @@ def run_sync(pages: DataFrame, lake: Lake, history: str | None = None) -> dict[s
         lake: The warehouse to bring up to date.
         history: A folder of earlier silver tables, which is neither changed nor copied. Gold is
             built from its rows and the warehouse's together.
+        settings: Those of the feed load and of the gold build apply.
 
     Returns:
-        Scans of the published tables, by name.
+        Scans of the stored tables, by name. The fact's audit column tells the findings of the
+        warehouse's own revisions from those of the history.
     """
-    _feed_to_silver(pages, lake)
-    silver = _silver(pages.sparkSession, lake, history)
-    return publish_gold(silver, lake.gold, all_dimensions=False)
+    spark, folders = pages.sparkSession, [lake.silver]
+    if history is not None and str(history).rstrip("/") != lake.silver.rstrip("/"):
+        folders.insert(0, history)
+    _feed_to_silver(pages, lake, settings)
+    return publish_gold(
+        Tables(spark, *folders, settings=settings),
+        lake.gold,
+        all_dimensions=False,
+        new_revisions=read_table(spark, lake.silver, "advisories"),
+    )
 
 
 def run_scan(
-    requests: DataFrame, snapshots: DataFrame, pages: DataFrame, lake: Lake, load_id: int
+    requests: DataFrame,
+    snapshots: DataFrame | None,
+    pages: DataFrame,
+    lake: Lake,
+    load_id: int,
+    settings: Settings = Settings(),
+    responses: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """Crawl, load the feed, ingest both, and publish the star schema once silver is complete.
 
-    A further crawl into the same warehouse needs a ``load_id`` of its own.
+    A further crawl into the same warehouse needs a ``load_id`` of its own. It goes over the
+    ``snapshots``, the raw ``responses``, or both.
 
     Returns:
         Scans of the published tables, by name.
@@ -55,33 +72,35 @@ def run_scan(
     spark = requests.sparkSession
 
     def crawl_to_silver() -> None:
-        run_crawl(requests, snapshots, lake, load_id)
+        target = lake, load_id, settings
+        if responses is None:
+            run_crawl(requests, snapshots, *target)
+        else:
+            run_crawl_with_answers(requests, responses, lake.answers, *target, snapshots)
         resume_ingest(spark, lake.bronze, lake.silver, GRAPH_TABLES)
 
-    run_together(spark, crawl_to_silver, lambda: _feed_to_silver(pages, lake))
-    return publish_gold(Tables(spark, lake.silver), lake.gold)
+    run_together(spark, crawl_to_silver, lambda: _feed_to_silver(pages, lake, settings))
+    return publish_gold(Tables(spark, lake.silver, settings=settings), lake.gold)
 
 
-def sync_advisories(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def sync_advisories(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = Settings()
+) -> DataFrame:
     """Sync the pages of ``data_dir`` on top of its silver tables, in the warehouse ``output``.
 
     Returns the rows of the new fact, with ``is_new`` for those whose revision came from the feed.
     """
     lake = Lake.under(output or work_folder(spark, "warehouse"))
-    gold = run_sync(Tables(spark, data_dir).pages, lake, history=data_dir)
-
-    # The fact does not keep the revision of a finding, so its last join is repeated to mark them.
-    silver = _silver(spark, lake, data_dir)
-    from_feed = read_table(spark, lake.silver, "advisories").select(
-        F.col("_row_id").alias("internal_id"), F.lit(True).alias("is_new")
-    )
-    revisions = gold["dim_advisory"].join(from_feed, "internal_id", "left").fillna(False)
-    edges, entries = silver.relations, silver.vulnerabilities
-    return fact_from_dimensions(edges, gold["dim_dependency"], entries, revisions, ["is_new"])
+    gold = run_sync(Tables(spark, data_dir).pages, lake, data_dir, settings)
+    return gold[FACT].withColumnRenamed(IS_NEW, "is_new")
 
 
 def scan_raw_to_gold(
-    spark: SparkSession, data_dir: str, output: str | None = None, load_id: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    load_id: int = 1,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Run everything on the landed input of ``data_dir``, in the warehouse ``output``.
 
@@ -89,7 +108,7 @@ def scan_raw_to_gold(
     """
     lake = Lake.under(output or work_folder(spark, "warehouse"))
     landed = Tables(spark, data_dir)
-    gold = run_scan(landed.requests, landed.snapshots, landed.pages, lake, load_id)
+    gold = run_scan(landed.requests, landed.snapshots, landed.pages, lake, load_id, settings)
 
     names = gold["dim_repository"].groupBy("repo_id").agg(F.min("repo_name").alias("repo_name"))
     keys = ["repo_id", "advisory_id", "severity_label"]
@@ -107,14 +126,6 @@ def scan_raw_to_gold(
     )
 
 
-def _feed_to_silver(pages: DataFrame, lake: Lake) -> None:
-    run_feed_load(pages, lake.state, lake.bronze)
-    resume_ingest(
-        pages.sparkSession, lake.bronze, lake.silver, ADVISORY_TABLES, required=FEED_REQUIRED_FIELDS
-    )
-
-
-def _silver(spark: SparkSession, lake: Lake, history: str | None) -> Tables:
-    if history is None or str(history).rstrip("/") == lake.silver.rstrip("/"):
-        return Tables(spark, lake.silver)
-    return Tables(spark, history, lake.silver)
+def _feed_to_silver(pages: DataFrame, lake: Lake, settings: Settings) -> None:
+    run_feed_load(pages, lake.state, lake.bronze, settings)
+    resume_ingest(pages.sparkSession, lake.bronze, lake.silver, ADVISORY_TABLES)

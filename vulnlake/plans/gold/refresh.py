@@ -2,7 +2,8 @@
 
 The fact is edges joined with matches, so what is new in it is the new edges with all matches,
 and the old edges with the new matches. Times alone cannot tell old from new, since loads arrive
-late. Each refresh therefore saves which edge files it read and which matches it added.
+late. Each refresh therefore saves which edge files it read and which matches it added. A file
+that has been read to its end is opened again only for the packages of new matches.
 """
 
 from __future__ import annotations
@@ -15,19 +16,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vulnlake.operators.findings import fact_from_matches, package_matches
-from vulnlake.operators.joins import skew_join
-from vulnlake.schemas import BIGINT, STRING, TIMESTAMP, record
+from vulnlake.operators.findings import fact_from_matches
+from vulnlake.operators.joins import restricted_to, skew_join
+from vulnlake.schemas import BIGINT, BOOLEAN, STRING, TIMESTAMP, record
 from vulnlake.session import materialize, run_together, work_folder
 from vulnlake.sources.files import Folder
 from vulnlake.sources.stores import scan_folders
-from vulnlake.sources.tables import Tables, read_table
+from vulnlake.sources.tables import Tables, read_table, table_files
 
 # The default schedule: two month starts, and then everything.
 MONTHLY_CUTOFFS = (datetime(2026, 5, 1, tzinfo=UTC), datetime(2026, 6, 1, tzinfo=UTC), None)
 
 _END_OF_TIME = datetime.max.replace(tzinfo=UTC)
-_EDGE_FILE = record(file=STRING, newest=TIMESTAMP, rows=BIGINT)
+_EDGE_FILE = record(file=STRING, stamp=BIGINT, newest=TIMESTAMP, rows=BIGINT, is_finished=BOOLEAN)
 
 
 class RetractionError(RuntimeError):
@@ -47,10 +48,9 @@ def refresh_fact_incrementally(
     tables = Tables(spark, data_dir)
     fact = GrowingFact(
         Folder(spark, output or work_folder(spark, "fact")),
+        materialize(table_files(spark, data_dir, "dependency_relations")),
         read_table(spark, data_dir, "dependency_relations", with_file=True),
-        package_matches(
-            tables.components, tables.vulnerabilities, tables.advisories, keep=["updated_at"]
-        ),
+        tables.matches_with(tables.advisories, keep=["updated_at"]),
     )
     for cutoff in cutoffs:
         fact.refresh(cutoff)
@@ -62,12 +62,16 @@ class GrowingFact:
 
     Args:
         folder: Where the refreshes are kept.
+        files: Each ``file`` of the edges with its ``stamp``, listed before the edges were opened.
         edges: All silver edges, each with its ``file``.
         matches: All matches, each with the ``updated_at`` of its revision.
     """
 
-    def __init__(self, folder: Folder, edges: DataFrame, matches: DataFrame) -> None:
+    def __init__(
+        self, folder: Folder, files: DataFrame, edges: DataFrame, matches: DataFrame
+    ) -> None:
         self._folder = folder
+        self._files = files
         self._edges = edges
         self._matches = matches
 
@@ -92,22 +96,35 @@ class GrowingFact:
             return
 
         read_before = self._saved("edge_files", _EDGE_FILE, done[-1:])
+        settled = read_before.where("is_finished").join(self._files, ["file", "stamp"], "left_semi")
+        unsettled = materialize(self._files.join(settled, "file", "left_anti"))
+        # As a list of names, the choice of files keeps the scan from opening any other.
+        is_unsettled = F.col("file").isin([row.file for row in unsettled.collect()])
+        is_old = (F.col("detected_at") <= F.col("newest")).eqNullSafe(True)
         edges = skew_join(
-            self._edges.where(_before("detected_at", cutoff)), read_before, "file", "left"
-        ).withColumn("is_old", (F.col("detected_at") <= F.col("newest")).eqNullSafe(True))
+            self._edges.where(is_unsettled), read_before.select("file", "newest"), "file", "left"
+        ).withColumns({"is_old": is_old, "is_due": _before("detected_at", cutoff)})
+
         matches = self._matches.where(_before("updated_at", cutoff))
         files, new_matches = run_together(
             self._folder.spark,
-            lambda: _file_progress(edges, read_before),
+            lambda: _file_progress(edges, unsettled, read_before.join(settled, "file", "left_anti")),
             lambda: _added_rows(matches, self._saved("matches", matches.schema, done)),
         )
-        if reach == reached and files.where("rows > old_rows").isEmpty() and new_matches.isEmpty():
+        has_new_matches = not new_matches.isEmpty()
+        if reach == reached and not has_new_matches and files.where("rows > old_rows").isEmpty():
             return
 
         number = len(done) + 1
-        added = _findings(edges.where("NOT is_old"), matches, number).union(
-            _findings(edges.where("is_old"), new_matches, number)
-        )
+        added = _findings(edges.where("is_due AND NOT is_old"), matches, number)
+        if done and has_new_matches:
+            old_edges = edges.where("is_old").select(self._edges.columns)
+            old_edges = old_edges.union(self._edges.where(~is_unsettled))
+            packages = new_matches.select(F.col("dependency_id").alias("child_id"))
+            affected = restricted_to(old_edges, packages, "child_id")
+            known = skew_join(affected, read_before, "file", "left_semi")
+            added = added.union(_findings(known, new_matches, number))
+        files = settled.unionByName(files.drop("old_rows"))
         with self._folder.creating(f"refresh={number:010d}") as staging:
             staging.write_note({"cutoff": reach})
             run_together(
@@ -124,24 +141,35 @@ class GrowingFact:
         return scan_folders(self._folder.spark, schema, [folder / part for folder in refreshes])
 
 
-def _file_progress(edges: DataFrame, read_before: DataFrame) -> DataFrame:
-    """How far each file will have been read, once it is sure to hold what was read before."""
-    files = materialize(
-        edges.groupBy("file").agg(
-            F.max("detected_at").alias("newest"),
-            F.count("*").alias("rows"),
-            F.count_if("is_old").alias("old_rows"),
-        )
+def _file_progress(edges: DataFrame, listed: DataFrame, read_before: DataFrame) -> DataFrame:
+    """How far each listed file will have been read, once it is sure to hold what was read before."""
+    counts = edges.groupBy("file").agg(
+        F.max(F.when(F.col("is_due"), F.col("detected_at"))).alias("newest"),
+        F.count_if("is_due").alias("rows"),
+        F.bool_and("is_due").alias("is_finished"),
+        F.count_if("is_old").alias("old_rows"),
     )
-    if not read_before.select("file", "rows").exceptAll(files.select("file", "old_rows")).isEmpty():
+    if_empty = {"rows": 0, "is_finished": True, "old_rows": 0}
+    files = materialize(listed.join(counts, "file", "left").fillna(if_empty))
+    expected = read_before.where("rows > 0").select("file", "rows")
+    if not expected.exceptAll(files.select("file", "old_rows")).isEmpty():
         raise RetractionError("edges that are in the fact are no longer in silver")
     return files
 
 
 def _added_rows(matches: DataFrame, old_matches: DataFrame) -> DataFrame:
-    if not old_matches.exceptAll(matches).isEmpty():
+    """One comparison shows both what is new and whether anything is gone."""
+    gain = F.col("gain")
+    changes = materialize(
+        matches.withColumn("gain", F.lit(1))
+        .union(old_matches.withColumn("gain", F.lit(-1)))
+        .groupBy(matches.columns)
+        .agg(F.sum(gain).alias("gain"))
+        .where(gain != 0)
+    )
+    if not changes.where(gain < 0).isEmpty():
         raise RetractionError("matches that are in the fact no longer follow from silver")
-    return materialize(matches.exceptAll(old_matches))
+    return changes.withColumn("gain", F.explode(F.sequence(F.lit(1), gain))).drop("gain")
 
 
 def _before(time: str, cutoff: datetime | None) -> Column:

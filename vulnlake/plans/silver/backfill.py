@@ -18,8 +18,8 @@ def backfill_silver(lines: DataFrame, silver: str) -> DataFrame:
     """Load bronze lines into the five silver tables, by the same rules as the streams.
 
     Each load among the lines replaces whatever silver and quarantine held of it, so it must be
-    given whole; other loads are left alone. Stop the streams for the duration; afterwards they
-    pass over the files that were backfilled.
+    given whole; other loads are left alone, and an unchanged one is not written again. Stop the
+    streams for the duration; afterwards they pass over the files that were backfilled.
 
     Returns:
         Per ``folder`` and ``load_id``, how many ``lines`` were given and how many of them were
@@ -50,7 +50,8 @@ def _load(lines: DataFrame, given: DataFrame, silver: str, name: str) -> DataFra
     with cached(check_lines(lines, name)) as checked:
         table.replace_loads(accepted(checked), files)
         quarantine.replace_loads(rejected(checked), files)
-    backfilled_files(spark, silver, name).append(files, uuid.uuid4().hex)
+    backfilled = backfilled_files(spark, silver, name)
+    backfilled.append(files.join(backfilled.read(), "file_name", "left_anti"), uuid.uuid4().hex)
 
     load = [F.lit(name).alias("folder"), "load_id"]
     appended = table.read().select(*load, F.lit(1).alias("appended"), F.lit(0).alias("rejected"))

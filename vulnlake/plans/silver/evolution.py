@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from functools import partial
-from urllib.parse import quote
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from vulnlake.operators.evolution import evolve_schema, field_catalog
+from vulnlake.operators.evolution import evolve_schema, field_catalog, folder_columns, line_fields
 from vulnlake.operators.lines import line_documents
-from vulnlake.session import materialize, run_together, work_folder
+from vulnlake.session import materialize, run_each, work_folder
+from vulnlake.sources.files import entry_name
+from vulnlake.sources.stores import SplitTable
 from vulnlake.sources.tables import Tables
 
 
@@ -23,14 +21,13 @@ def evolve_bronze_schema(
     that the declared silver schemas still ignore.
     """
     output = output or work_folder(spark, "evolved")
-    documents = line_documents(Tables(spark, data_dir).lines)
-    catalog = materialize(field_catalog(documents))
+    lines = SplitTable(line_fields(line_documents(Tables(spark, data_dir).lines)), "folder")
+    catalog = materialize(field_catalog(lines.rows))
 
-    def deliver(folder: str) -> None:
-        is_own = F.col("folder") == folder
-        table = evolve_schema(documents.where(is_own), catalog.where(is_own))
-        table.write.parquet(f"{output}/folder={quote(folder, safe='')}")
+    def deliver(described: tuple[str, list]) -> None:
+        folder, fields = described
+        table = evolve_schema(lines.part(folder), fields)
+        table.write.parquet(f"{output}/folder={entry_name(folder)}")
 
-    folders = catalog.select("folder").distinct().collect()
-    run_together(spark, *(partial(deliver, row.folder) for row in folders))
+    run_each(spark, deliver, folder_columns(catalog))
     return catalog.drop("column_type")

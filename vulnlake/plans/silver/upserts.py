@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vulnlake.operators.feed import ORIGIN, incremental_load
+from vulnlake.operators.feed import ORIGIN, incremental_load, with_fields
 from vulnlake.operators.joins import skew_join
 from vulnlake.operators.lines import accepted, check_lines
 from vulnlake.operators.ordering import latest_per_key
@@ -102,9 +102,9 @@ def upsert_latest_advisories(
         return table.replace(latest.drop("_row_id").withColumn("was_stored", F.lit(True)))
 
     def incoming() -> DataFrame:
-        load = incremental_load(tables.pages, fields=[*_REVISION, "cvss", "withdrawn_at"])
+        loaded = incremental_load(tables.pages).with_outcome("loaded")
         return (
-            load.with_outcome("loaded")
+            with_fields(loaded, [*_REVISION, "cvss", "withdrawn_at"])
             .where(F.col("ghsa_id").isNotNull())
             .select(
                 *_REVISION,

@@ -85,9 +85,9 @@ def snapshot_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 def routed_row_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land all snapshots in the two bronze graph tables, and count each one's rows in both."""
     output = output or work_folder(spark, "bronze")
-    snapshots = _successful(spark, data_dir).withColumn("depth", F.lit(1))
-    tables = crawl.build_dependency_graph(snapshots, ["snapshot_id"])._asdict()
-    route_tables(snapshots, tables, output, load_id=1)
+    vertices, edges = snapshot_vertices(spark, data_dir), snapshot_edges(spark, data_dir)
+    tables = crawl.DependencyGraph(vertices, edges)._asdict()
+    route_tables(tables, output, load_id=1)
     landed = [read_bronze(spark, output, name, record(snapshot_id=BIGINT)) for name in tables]
     return _graph_sizes(*landed, "snapshot_id")
 
@@ -96,7 +96,7 @@ def crawl_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many vertices and edges each request would land, without landing them."""
     tables = Tables(spark, data_dir)
     visits = materialize(crawl.crawl_visits(tables.requests, tables.snapshot_sources))
-    graph = crawl.build_dependency_graph(crawl.visited_snapshots(visits, tables.snapshots))
+    graph = crawl.build_dependency_graph(visits, tables.snapshots)
     return _graph_sizes(*graph, "request_id")
 
 

@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vulnlake.functions.times import to_milliseconds
-from vulnlake.operators.evolution import evolve_schema, field_catalog
-from vulnlake.operators.feed import ORIGIN, incremental_load, page_records, parse_pages
+from vulnlake.operators.evolution import evolve_schema, field_catalog, folder_columns, line_fields
+from vulnlake.operators.feed import ORIGIN, incremental_load, page_records, parse_pages, with_fields
 from vulnlake.operators.history import live_revisions
 from vulnlake.operators.lines import accepted, check_lines, line_documents
-from vulnlake.operators.nested import assign_row_lineage, flatten_structs, unnest_child_tables
-from vulnlake.session import work_folder
+from vulnlake.operators.nested import (
+    assign_row_lineage,
+    flatten_structs,
+    stacked,
+    unnest_child_tables,
+)
+from vulnlake.schemas import ADVISORY_RECORD, SILVER
+from vulnlake.session import materialize, run_each, work_folder
 from vulnlake.sources.bronze import read_bronze, write_bronze
 from vulnlake.sources.gold import replace_table
-from vulnlake.sources.silver import append_silver
+from vulnlake.sources.silver import SORT_KEYS, append_silver, silver_table
 from vulnlake.sources.tables import Tables, read_table, stream_table
 from vulnlake.streaming.ingest import stream_to_silver
 from vulnlake.streaming.runner import Pace, await_all
@@ -27,8 +34,8 @@ def stored_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flat_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single-valued fields of every readable feed record, nested ones flattened."""
-    records = _feed_records(spark, data_dir)
-    return flatten_structs(records.select(*ORIGIN, "ghsa_id", "severity", "summary", "cvss"))
+    single = [each.name for each in ADVISORY_RECORD if not isinstance(each.dataType, T.ArrayType)]
+    return flatten_structs(_feed_records(spark, data_dir).select(*ORIGIN, *single))
 
 
 def feed_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,14 +54,14 @@ def unnested_snapshot_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loadable_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that the cursor lets through, with the cursor that their run started from."""
-    load = incremental_load(Tables(spark, data_dir).pages, fields=["ghsa_id"])
-    return load.with_outcome("loaded").select(*ORIGIN, "ghsa_id", "updated", "cursor_before")
+    loaded = incremental_load(Tables(spark, data_dir).pages).with_outcome("loaded")
+    return with_fields(loaded, ["ghsa_id"]).select(*ORIGIN, "ghsa_id", "updated", "cursor_before")
 
 
 def cursor_boundary_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records dated exactly at their run's cursor, each as ``loaded`` or ``already_seen``."""
-    load = incremental_load(Tables(spark, data_dir).pages, fields=["ghsa_id"])
-    at_cursor = load.records.where(F.col("updated") == F.col("cursor_before"))
+    records = with_fields(incremental_load(Tables(spark, data_dir).pages).records, ["ghsa_id"])
+    at_cursor = records.where(F.col("updated") == F.col("cursor_before"))
     return at_cursor.select(*ORIGIN, "ghsa_id", "updated", "outcome")
 
 
@@ -64,10 +71,11 @@ def landed_edge_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return edges.select("line_id", to_milliseconds(F.col("detected_at")).alias("detected_at"))
 
 
-def evolved_lines(spark: SparkSession, data_dir: str, folder: str = "components") -> DataFrame:
-    """The landed lines of one folder, with a column for every field that any of its loads has."""
-    documents = line_documents(Tables(spark, data_dir).lines).where(F.col("folder") == folder)
-    return evolve_schema(documents, field_catalog(documents))
+def evolved_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All landed lines in one table, with a column for every field that any load has."""
+    lines = materialize(line_fields(line_documents(Tables(spark, data_dir).lines)))
+    catalog = field_catalog(lines.withColumn("folder", F.lit("all")))
+    return evolve_schema(lines, dict(folder_columns(catalog)).get("all", []))
 
 
 def exported_edges(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -78,22 +86,40 @@ def exported_edges(spark: SparkSession, data_dir: str, output: str | None = None
     return read_bronze(spark, output, "dependency_relations", edges.schema)
 
 
-def appended_weaknesses(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Append the acceptable landed weakness lines to silver in one batch; return that table."""
-    output, table = output or work_folder(spark, "silver"), "advisories_cwes"
-    lines = Tables(spark, data_dir).lines
-    append_silver(accepted(check_lines(lines, table)), output, table, batch="landed")
-    return read_table(spark, output, table)
+def appended_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Append the acceptable landed lines to the five silver tables, and return their rows.
 
+    Each row says what its table is ``stored_by``, and whether it ``is_in_order`` in its file.
+    """
+    output, lines = output or work_folder(spark, "silver"), Tables(spark, data_dir).lines
 
-def streamed_vulnerabilities(
+    def append(table: str) -> None:
+        append_silver(accepted(check_lines(lines, table)), output, table, batch="landed")
+
+    def stored(table: str) -> DataFrame:
+        key = F.struct(*SORT_KEYS[table])
+        in_file = Window.partitionBy("_metadata.file_path").orderBy("_metadata.row_index")
+        return silver_table(spark, output, table).read().select(
+            *SILVER[table].names,
+            F.lit(",".join(SORT_KEYS[table])).alias("stored_by"),
+            F.coalesce(F.lag(key).over(in_file) <= key, F.lit(True)).alias("is_in_order"),
+        )
+
+    run_each(spark, append, SILVER)
+    rows, order = stacked({table: stored(table) for table in SILVER}), ["stored_by", "is_in_order"]
+    return rows.select(*rows.drop(*order).columns, *order)
+
+
+def streamed_lines(
     spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Stream the landed affected-package lines from their table into silver; return that table."""
-    output, table = output or work_folder(spark, "silver"), "advisories_vulnerabilities"
+    """Stream the landed lines from their table into the five silver tables; return their rows."""
+    output = output or work_folder(spark, "silver")
     lines = stream_table(spark, data_dir, "bronze_lines", pace.source_options())
-    await_all([stream_to_silver(lines, output, table, source="bronze_lines", pace=pace)])
-    return read_table(spark, output, table)
+    await_all(
+        stream_to_silver(lines, output, table, source="bronze_lines", pace=pace) for table in SILVER
+    )
+    return stacked({table: read_table(spark, output, table) for table in SILVER})
 
 
 def published_live_advisories(

@@ -7,13 +7,13 @@ Other producers land single files there; this package lands a folder of parts.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial, reduce
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vulnlake.session import cached, run_together
+from vulnlake.session import run_each
 from vulnlake.sources.files import Folder
 
 # Spark's default format would cut timestamps to milliseconds.
@@ -27,25 +27,30 @@ _LARGE_GZIP_BYTES = 32 << 20
 _LINES = "folder string, file_name string, load_id bigint, landed_at timestamp, line string"
 
 
-def write_bronze(rows: DataFrame, bronze: str, table: str, load_id: int) -> None:
+def write_bronze(
+    rows: DataFrame, bronze: str, table: str, load_id: int, writer: str | None = None
+) -> None:
     """Land ``rows`` as one load, unless it is there already. Nothing is merged or deduplicated.
 
     A retry must not rewrite a load, since a watching stream would take the new files as well.
+    The ``writer`` becomes part of the load's name.
     """
-    folder = Folder(rows.sparkSession, bronze) / table
-    name = f"{load_id}.jsonl"
-    if not (folder / name).exists():
-        with folder.creating(name) as staging:
-            rows.write.options(**JSON_OPTIONS).json(staging.path, compression="gzip")
+    files = rows.write.format("json").options(**JSON_OPTIONS)
+    _land(files, Folder(rows.sparkSession, bronze) / table, load_id, writer)
 
 
-def route_tables(
-    source: DataFrame, tables: Mapping[str, DataFrame], bronze: str, load_id: int
+def write_bronze_lines(
+    rows: DataFrame, bronze: str, table: str, load_id: int, writer: str | None = None
 ) -> None:
-    """Land several tables that derive from one ``source``, computing that source once."""
-    writes = [partial(write_bronze, rows, bronze, name, load_id) for name, rows in tables.items()]
-    with cached(source):
-        run_together(source.sparkSession, *writes)
+    """Like :func:`write_bronze`, for rows that each have their finished JSON ``line``."""
+    files = rows.select("line").write.format("text")
+    _land(files, Folder(rows.sparkSession, bronze) / table, load_id, writer)
+
+
+def route_tables(tables: Mapping[str, DataFrame], bronze: str, load_id: int) -> None:
+    """Land the tables of one load side by side. A source that they share is best materialised."""
+    spark = next(iter(tables.values())).sparkSession
+    run_each(spark, lambda name: write_bronze(tables[name], bronze, name, load_id), tables)
 
 
 def read_bronze(spark: SparkSession, bronze: str, table: str, schema: T.StructType) -> DataFrame:
@@ -82,6 +87,13 @@ def stream_bronze_files(
     return _located(files.text(folder.path, recursiveFileLookup=True), table)
 
 
+def _land(files: DataFrameWriter, folder: Folder, load_id: int, writer: str | None) -> None:
+    name = f"{load_id}.{writer}.jsonl" if writer else f"{load_id}.jsonl"
+    if not (folder / name).exists():
+        with folder.creating(name) as staging:
+            files.save(staging.path, compression="gzip")
+
+
 def _located(text: DataFrame, folder: str) -> DataFrame:
     # The path is a URI, in which a plus stands for itself and not for a space.
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))

@@ -2,54 +2,67 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
-from vulnlake.operators.feed import Cursor
-from vulnlake.schemas import STRING, record
+from vulnlake.operators.feed import OUTCOMES
+from vulnlake.operators.ordering import latest_per_key
+from vulnlake.schemas import BIGINT, INT, STRING, TIMESTAMP, record
 from vulnlake.sources.files import Folder
-from vulnlake.sources.stores import AppendTable, VersionedTable, scan_folders
+from vulnlake.sources.stores import AppendTable
+
+_PAGE = record(run_at=TIMESTAMP, page_id=BIGINT)
+_RUN = record(
+    run_at=TIMESTAMP,
+    pages=BIGINT,
+    bad_pages=BIGINT,
+    cursor_before=TIMESTAMP,
+    cursor_after=TIMESTAMP,
+    **dict.fromkeys([*OUTCOMES, "load_id"], BIGINT),
+)
+
+# What is remembered of each record that was loaded or set aside.
+HANDLED_RECORD = record(_PAGE, position=INT, updated=TIMESTAMP, fingerprint=STRING)
 
 
 class FeedState:
-    """The saved cursor, the load in progress, and the reports of past loads."""
+    """Small tables with one batch for each load. A batch counts once its load is finished."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
         self._folder = Folder(spark, path)
-        self._cursors = VersionedTable(spark, f"{path}/cursor")
-
-    def read(self) -> tuple[datetime | None, Cursor]:
-        """The last run that was dealt with, if any, and the cursor after it."""
-        saved = self._cursors.current()
-        if saved is None:
-            return None, Cursor()
-        times = {name: datetime.fromisoformat(text) for name, text in saved.read_note().items()}
-        boundary = scan_folders(self._spark, record(fingerprint=STRING), [saved])
-        return times["last_run"], Cursor(times["cursor"], boundary)
-
-    def claim_runs(self, last_run: datetime | None, newest_run: datetime) -> datetime:
-        """Fix the final run of the load that follows ``last_run``, before any of it is written.
-
-        If that load was begun before, its earlier claim stands. Otherwise a restart could finish
-        the remaining tables with more runs than the ones already written have.
+
+    def finished_loads(self) -> list[int]:
+        """The IDs of the loads whose rows are all in bronze."""
+        return sorted(map(int, (self._folder / "finished").names("load=")))
+
+    def unfinished_load(self) -> tuple[int, DataFrame] | None:
+        """A load that was begun but not finished, with the ``run_at`` and ``page_id`` of its pages."""
+        claims = self._table("claims", _PAGE)
+        unfinished = set(claims.batches()) - set(map(str, self.finished_loads()))
+        return next(((int(name), claims.read([name])) for name in unfinished), None)
+
+    def claim(self, pages: DataFrame, load_id: int) -> None:
+        """Fix the pages of a load before any of it is written.
+
+        Otherwise a restart could finish the remaining tables from more pages than the first had.
         """
-        claims = self._folder / "claims"
-        name = "first" if last_run is None else f"after-{last_run:%Y%m%dT%H%M%S.%f}"
-        if not (claims / name).exists():
-            with claims.creating(name) as staging:
-                staging.write_note({"final_run": newest_run.isoformat()})
-        return datetime.fromisoformat((claims / name).read_note()["final_run"])
+        self._table("claims", _PAGE).append(pages, str(load_id))
 
     def report(self, table: str, rows: DataFrame, load_id: int) -> None:
-        """Add one load's rows to a report table, once."""
-        reports = AppendTable(self._spark, (self._folder / table).path, rows.schema)
-        reports.append(rows, str(load_id))
-
-    def save(self, last_run: datetime, cursor: Cursor) -> None:
-        """Record in one step that all runs up to ``last_run`` are loaded."""
-        times = {"last_run": last_run.isoformat(), "cursor": cursor.time.isoformat()}
-        with self._cursors.next_version() as staging:
-            cursor.boundary.write.parquet(staging.path)
-            staging.write_note(times)
+        """Add one load's rows to a table, once."""
+        self._table(table, rows.schema).append(rows, str(load_id))
+
+    def save(self, load_id: int) -> None:
+        """Finish a load, which in one step moves the cursor to where its last run left it."""
+        (self._folder / "finished" / f"load={load_id}").create()
+
+    def read(self, table: str, schema: T.StructType) -> DataFrame:
+        """What the finished loads have reported to a table."""
+        return self._table(table, schema).read(list(map(str, self.finished_loads())))
+
+    def runs(self) -> DataFrame:
+        """Each run with the cursor around it, as the last load that looked at it found them."""
+        return latest_per_key(self.read("runs", _RUN), ["run_at"], ["load_id"]).drop("load_id")
+
+    def _table(self, name: str, schema: T.StructType) -> AppendTable:
+        return AppendTable(self._folder.spark, (self._folder / name).path, schema)

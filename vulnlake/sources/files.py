@@ -7,15 +7,27 @@ file system must rename folders atomically, as Structured Streaming's checkpoint
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cached_property
 from typing import Any
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
+_LONGEST_NAME = 200
+
+
+def entry_name(text: str) -> str:
+    """A distinct folder name for any text: percent-encoded, and if long, ended by a digest."""
+    name = quote(text, safe="")
+    if len(name) <= _LONGEST_NAME:
+        return name
+    return f"{name[:_LONGEST_NAME]}-{hashlib.sha256(text.encode()).hexdigest()[:32]}"
+
 
 def hadoop_path(spark: SparkSession, location: str) -> tuple[Any, Any]:
     """Hadoop's file system and path objects for a location."""
@@ -38,6 +50,11 @@ class Folder:
         system, path = self._handle
         return system.exists(path)
 
+    def location(self) -> str:
+        """The path in full, so that it means the same in any other process."""
+        system, path = self._handle
+        return system.makeQualified(path).toString()
+
     def is_folder(self) -> bool:
         """Whether what is at this path is a folder, and not a file."""
         system, path = self._handle

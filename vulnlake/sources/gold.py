@@ -14,6 +14,9 @@ from vulnlake.sources.stores import VersionedTable, scan_folders
 FACT = "fact_vulnerability_scan"
 QUARANTINED_EDGES = "quarantined_edges"
 
+# Columns whose names start like this are stored with a table, but are not published.
+AUDIT_PREFIX = "_audit_"
+
 # The tables of the star schema, each with the column that others join it by.
 GOLD_KEYS = {
     "dim_repository": "repo_id",
@@ -38,11 +41,14 @@ class Release:
 
 
 @contextmanager
-def publishing(spark: SparkSession, gold: str, names: Sequence[str]) -> Iterator[Release]:
+def publishing(
+    spark: SparkSession, gold: str, names: Sequence[str], database: str | None = None
+) -> Iterator[Release]:
     """Yield a release for the tables ``names``, and publish them in that order if all goes well.
 
-    Afterwards ``Release.tables`` holds scans of the published tables, and each has a view of
-    its name in the session. After a failure the earlier versions stay current.
+    Afterwards ``Release.tables`` holds scans of what was stored, and each table has a view of its
+    name in the session. With a ``database``, it also has a lasting one there, for all sessions
+    that share the catalog. After a failure the earlier versions stay current.
     """
     stores = {name: VersionedTable(spark, f"{gold}/{name}") for name in names}
     with ExitStack() as stack:
@@ -53,22 +59,40 @@ def publishing(spark: SparkSession, gold: str, names: Sequence[str]) -> Iterator
         yield release
     for name, store in stores.items():
         release.tables[name] = scan_folders(spark, release.tables[name].schema, [store.current()])
-        release.tables[name].createOrReplaceTempView(name)
+        published = _published(release.tables[name])
+        published.createOrReplaceTempView(name)
+        if database:
+            _create_lasting_view(store.current(), published.columns, database, name)
 
 
-def replace_table(rows: DataFrame, gold: str, name: str) -> DataFrame:
+def replace_table(rows: DataFrame, gold: str, name: str, database: str | None = None) -> DataFrame:
     """Publish ``rows`` in place of one gold table, and return a scan of what was published."""
-    with publishing(rows.sparkSession, gold, [name]) as release:
+    with publishing(rows.sparkSession, gold, [name], database) as release:
         release.write(name, rows)
     return release.tables[name]
 
 
 def read_gold(spark: SparkSession, gold: str, name: str) -> DataFrame:
     """The current version of a gold table."""
-    return VersionedTable(spark, f"{gold}/{name}").read()
+    return _published(VersionedTable(spark, f"{gold}/{name}").read())
 
 
 def register_gold(spark: SparkSession, gold: str) -> None:
     """Make the current star schema available to SQL in a session that did not build it."""
     for name in GOLD_KEYS:
         read_gold(spark, gold, name).createOrReplaceTempView(name)
+
+
+def _published(stored: DataFrame) -> DataFrame:
+    return stored.drop(*(name for name in stored.columns if name.startswith(AUDIT_PREFIX)))
+
+
+def _create_lasting_view(files: Folder, columns: Sequence[str], database: str, name: str) -> None:
+    def quoted(identifier: str) -> str:
+        return "`" + identifier.replace("`", "``") + "`"
+
+    files.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
+    files.spark.sql(
+        f"CREATE OR REPLACE VIEW {quoted(database)}.{quoted(name)} AS "
+        f"SELECT {', '.join(map(quoted, columns))} FROM parquet.{quoted(files.location())}"
+    )

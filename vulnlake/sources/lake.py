@@ -21,6 +21,11 @@ class Lake:
     gold: str
     state: str
 
+    @property
+    def answers(self) -> str:
+        """Where raw answers of the dependency API are kept once they have been parsed."""
+        return f"{self.state}/answers"
+
     @classmethod
     def under(cls, root: str) -> Lake:
         """A warehouse whose folders lie side by side."""

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from vulnlake.operators.joins import skew_join
 from vulnlake.schemas import BIGINT, SILVER, STRING, record
+from vulnlake.session import materialize
 from vulnlake.sources.stores import AppendTable, scan_folders
 
 # The order of the rows within each stored file, which lets lookups skip row groups.
@@ -28,8 +29,10 @@ _REPLACED_LOAD = record(stored_in=STRING, load_id=BIGINT)
 class LoadTable:
     """An append-only table whose rows carry their ``load_id``, so that a load can be redone.
 
-    Redoing a load rewrites nothing. Its new rows are appended, and a small side table lists the
-    batches whose rows of that load no longer count; the list takes effect with the append.
+    Redoing a load rewrites nothing. If it is unchanged, nothing happens, and if it has only gained
+    rows, just those are appended. If it has lost any, all its rows are appended, and a small side
+    table lists the batches whose rows of that load no longer count; the list takes effect with
+    the append.
     """
 
     def __init__(
@@ -52,24 +55,34 @@ class LoadTable:
 
     def replace_loads(self, rows: DataFrame, loads: DataFrame) -> None:
         """Make ``rows`` the only rows of each ``load_id`` in ``loads``, leaving other loads."""
-        batch = f"loads-{uuid.uuid4().hex}"
+        batch, columns = f"loads-{uuid.uuid4().hex}", self._rows.schema.names
+        rows = rows.select(columns)
         if self._rows.batches():
-            stored = _with_batch(self._rows.read()).select(*_REPLACED_LOAD.names).distinct()
-            redone = loads.select(F.col("load_id").alias("redone"))
-            is_redone = F.col("load_id").eqNullSafe(F.col("redone"))
-            self._replaced.append(stored.join(redone, is_redone, "left_semi"), batch)
+            changed = _differing_loads(rows, _of_loads(self.read(), loads))
+            if changed.isEmpty():
+                return
+            rows, stored = _of_loads(rows, changed), _of_loads(self.read(), changed)
+            shrunk = materialize(stored.exceptAll(rows).select("load_id").distinct())
+            rows = rows.exceptAll(_of_loads(stored, shrunk, "left_anti"))
+            if not shrunk.isEmpty():
+                outdated = _of_loads(_with_batch(self._rows.read()), shrunk)
+                self._replaced.append(outdated.select(_REPLACED_LOAD.names).distinct(), batch)
         self.append(rows, batch)
 
+    def replacements(self) -> list[str]:
+        """The batches that have taken back rows of earlier ones."""
+        lists = self._replaced.batches()
+        return [name for name in lists if self._rows.batch(name).exists()]
+
     def read(self) -> DataFrame:
         """The rows that count."""
         return self.without_replaced(self._rows.read())
 
     def without_replaced(self, scan: DataFrame) -> DataFrame:
-        """A scan of this table's files, less the rows of loads that were redone since."""
-        lists = set(self._replaced.batches())
-        if not lists:
+        """A scan or a stream of this table's files, less the rows that have been taken back."""
+        in_effect = list(map(self._replaced.batch, self.replacements()))
+        if not in_effect:
             return scan
-        in_effect = [self._replaced.batch(name) for name in self._rows.batches() if name in lists]
         outdated = scan_folders(self._spark, _REPLACED_LOAD, in_effect)
         located = _with_batch(scan)
         kept = skew_join(located, outdated, "stored_in", "left_anti", null_safe=["load_id"])
@@ -96,6 +109,26 @@ def append_silver(rows: DataFrame, silver: str, name: str, batch: str) -> None:
     silver_table(rows.sparkSession, silver, name).append(rows, batch)
 
 
+def _of_loads(rows: DataFrame, loads: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Lines that name no load belong together, so here null is a load like any other."""
+    load = F.struct("load_id").alias("load")
+    chosen = skew_join(rows.select("*", load), loads.select(load).distinct(), "load", how)
+    return chosen.select(rows.columns)
+
+
+def _differing_loads(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each ``load_id`` whose rows on the two sides differ in number or in the sum of their hashes."""
+    # A hash passes over nulls, so their places are hashed as well.
+    digest = F.xxhash64(*rows.columns, *(F.col(name).isNull() for name in rows.columns))
+    sides = [
+        side.select("load_id", F.lit(sign).alias("sign"), digest.cast("decimal(19)").alias("digest"))
+        for side, sign in ((rows, 1), (stored, -1))
+    ]
+    differs = (F.sum("sign") != 0) | (F.sum(F.col("sign") * F.col("digest")) != 0)
+    compared = DataFrame.union(*sides).groupBy("load_id").agg(differs.alias("differs"))
+    return materialize(compared.where("differs").select("load_id"))
+
+
 def _with_batch(scan: DataFrame) -> DataFrame:
     folder = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-2))
     return scan.withColumn("stored_in", folder)

@@ -9,17 +9,42 @@ from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vulnlake.session import work_folder
 from vulnlake.sources.files import Folder
 
+_SPLIT_FOLDERS = 256
+
 
 def scan_folders(spark: SparkSession, schema: T.StructType, folders: Sequence[Folder]) -> DataFrame:
     """The Parquet rows in ``folders``; no folders give no rows."""
     return spark.read.schema(schema).parquet(*(folder.path for folder in folders))
 
 
+class SplitTable:
+    """Intermediate ``rows``, computed once and stored so that those of one ``key`` read alone."""
+
+    def __init__(self, rows: DataFrame, key: str) -> None:
+        folder = work_folder(rows.sparkSession, "step")
+        split = rows.withColumn("split", self._split(F.col(key)))
+        split.write.partitionBy("split").parquet(folder)
+        self._key, self._stored = key, rows.sparkSession.read.schema(split.schema).parquet(folder)
+        self.rows = self._stored.drop("split")
+
+    def part(self, value: str) -> DataFrame:
+        """The rows whose key is ``value``."""
+        is_own = (F.col("split") == self._split(F.lit(value))) & (F.col(self._key) == value)
+        return self._stored.where(is_own).drop("split")
+
+    @staticmethod
+    def _split(key: Column) -> Column:
+        """Keys may be any text, so a hash of them names the folders."""
+        return F.pmod(F.hash(key), F.lit(_SPLIT_FOLDERS))
+
+
 class AppendTable:
     """A table that grows by named batches, ``<path>/batch=<name>``, each written at most once."""
 

@@ -5,7 +5,7 @@ A data folder holds ``<name>.parquet``, a file or a folder, for each table that
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import cached_property, lru_cache, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,10 +17,16 @@ from vulnlake.operators.findings import package_matches
 from vulnlake.operators.history import live_revisions
 from vulnlake.operators.manifests import drop_failed_snapshots, explode_dependencies
 from vulnlake.schemas import SILVER, SNAPSHOT_SOURCES, STRING, TABLES, TIMESTAMP
+from vulnlake.settings import Settings
 from vulnlake.sources.files import Folder
 from vulnlake.sources.silver import silver_table
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a table is in a data folder."""
+    return Folder(spark, _path(data_dir, name)).exists()
+
+
 def read_table(
     spark: SparkSession, data_dir: str, name: str, *, with_file: bool = False
 ) -> DataFrame:
@@ -42,14 +48,31 @@ def read_table(
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, options: Mapping[str, str]
 ) -> DataFrame:
-    """A table as a stream of the files that are added to it; a redone load comes a second time."""
+    """A table as a stream of the files that are added to it.
+
+    Rows that a backfill has taken back by the time the stream starts are left out. What a stream
+    has passed on before that cannot be recalled; give its job a new output folder.
+    """
     path, stored = _open(spark, data_dir, name)
     # The file source takes a single file only if it is given as a pattern.
     source = path if Folder(spark, path).is_folder() else f"{data_dir}/{{{name}}}.parquet"
     files = spark.readStream.schema(stored).options(**options).parquet(source)
+    if name in SILVER:
+        files = silver_table(spark, data_dir, name).without_replaced(files)
     return files.select(_declared_columns(name, stored))
 
 
+def table_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Each ``file`` of a silver table, with a ``stamp`` that changes whenever its rows may have.
+
+    The files are only listed, not read.
+    """
+    listing = spark.read.load(_path(data_dir, name), "binaryFile", recursiveFileLookup=True)
+    replacements = len(silver_table(spark, data_dir, name).replacements())
+    stamp = F.xxhash64("length", "modificationTime", F.lit(replacements))
+    return listing.select(F.col("_metadata.file_path").alias("file"), stamp.alias("stamp"))
+
+
 class Tables:
     """The tables of one or more data folders, each opened on first use.
 
@@ -57,14 +80,17 @@ class Tables:
     read. That way new loads can extend a history without copying or changing it.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, *additions: str) -> None:
+    def __init__(
+        self, spark: SparkSession, data_dir: str, *additions: str, settings: Settings = Settings()
+    ) -> None:
         self.spark = spark
+        self.settings = settings
         self._data_dir = data_dir
         self._additions = additions
 
     def read(self, name: str) -> DataFrame:
         """Any table by its name."""
-        folders = [f for f in self._additions if Folder(self.spark, _path(f, name)).exists()]
+        folders = [f for f in self._additions if has_table(self.spark, f, name)]
         parts = [read_table(self.spark, folder, name) for folder in (self._data_dir, *folders)]
         return reduce(DataFrame.union, parts)
 
@@ -125,18 +151,23 @@ class Tables:
     @cached_property
     def entries(self) -> DataFrame:
         """The flattened entries of all successful snapshots."""
-        return explode_dependencies(drop_failed_snapshots(self.snapshots))
+        successful = drop_failed_snapshots(self.snapshots)
+        return explode_dependencies(successful, self.settings.manifest_rules)
 
     @cached_property
     def matches(self) -> DataFrame:
         """The matches of packages with every revision. Computed on first use."""
-        return package_matches(self.components, self.vulnerabilities, self.advisories)
+        return self.matches_with(self.advisories)
 
     @cached_property
     def live_matches(self) -> DataFrame:
         """The matches of packages with the advisories in force. Computed on first use."""
-        live = live_revisions(self.advisories)
-        return package_matches(self.components, self.vulnerabilities, live)
+        return self.matches_with(live_revisions(self.advisories))
+
+    def matches_with(self, revisions: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """The matches of packages with some revisions, whose columns ``keep`` they carry along."""
+        aliases = self.settings.aliases
+        return package_matches(self.components, self.vulnerabilities, revisions, keep, aliases)
 
 
 def _path(data_dir: str, name: str) -> str:

@@ -9,13 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vulnlake.operators.feed import with_child_counts
 from vulnlake.operators.joins import skew_join
-from vulnlake.operators.lines import (
-    REQUIRED_FIELDS,
-    RequiredFields,
-    accepted,
-    check_lines,
-    rejected,
-)
+from vulnlake.operators.lines import accepted, check_lines, rejected
 from vulnlake.schemas import SILVER
 from vulnlake.session import cached
 from vulnlake.sources.bronze import stream_bronze_files
@@ -31,7 +25,6 @@ def stream_to_silver(
     *,
     source: str = "bronze",
     pace: Pace = Pace(),
-    required: RequiredFields = REQUIRED_FIELDS,
 ) -> StreamingQuery:
     """Start appending a stream of lines to a silver table, and its bad lines to quarantine.
 
@@ -41,7 +34,6 @@ def stream_to_silver(
         table: The table to fill.
         source: A name for the stream. Streams that feed the same table need different ones.
         pace: Whether to keep running.
-        required: The fields without which a line is rejected.
     """
 
     def store(batch: DataFrame, number: str) -> None:
@@ -49,7 +41,7 @@ def stream_to_silver(
         backfilled = backfilled_files(spark, silver, table)
         if backfilled.batches():
             batch = skew_join(batch, backfilled.read(), "file_name", "left_anti")
-        with cached(check_lines(batch, table, required)) as checked:
+        with cached(check_lines(batch, table)) as checked:
             append_silver(accepted(checked), silver, table, name)
             quarantine_table(spark, silver, table).append(rejected(checked), name)
 
@@ -63,24 +55,15 @@ def resume_ingest(
     tables: Iterable[str] = tuple(SILVER),
     *,
     pace: Pace = Pace(),
-    required: RequiredFields = REQUIRED_FIELDS,
 ) -> None:
     """Ingest each bronze file that silver has not taken yet, in any order and however old.
 
     The tables are independent streams, so child rows may enter before their parents.
     """
-    tables = list(tables)
-    await_all(
-        stream_to_silver(
-            stream_bronze_files(spark, bronze, table, pace.source_options()),
-            silver,
-            table,
-            pace=pace,
-            required=required,
-        )
-        for table in tables
-    )
-    for table in tables:
+    options = pace.source_options()
+    streams = {table: stream_bronze_files(spark, bronze, table, options) for table in tables}
+    await_all(stream_to_silver(lines, silver, table, pace=pace) for table, lines in streams.items())
+    for table in streams:
         silver_table(spark, silver, table).create()
 
 

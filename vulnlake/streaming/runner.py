@@ -27,12 +27,12 @@ class Pace:
         every: An interval such as ``"1 minute"`` to keep running. Without one, the stream takes
             what has landed and stops.
         max_files: The most files per batch. Without it, ``max_bytes`` applies.
-        max_bytes: About the most bytes per batch.
+        max_bytes: About the most bytes per batch, which the executors may have to cache.
     """
 
     every: str | None = None
     max_files: int | None = None
-    max_bytes: int = 1 << 40
+    max_bytes: int = 16 << 30
 
     def source_options(self) -> dict[str, str]:
         """Options for a file source."""
