@@ -53,7 +53,7 @@ def test_only_a_usable_answer_supersedes_and_each_is_added_once(spark, tmp_path)
     assert records(store.quarantine.read()) == [responses[1] | {"status": "unreadable"}]
 
 
-def test_answers_crawl_like_the_snapshots_that_they_hold(spark, awkward_rows, awkward_dir, tmp_path):
+def test_answers_crawl_like_the_snapshots_they_hold(spark, awkward_rows, awkward_dir, tmp_path):
     statuses = records(defined_rows(awkward_dir, "read_dependency_responses"))
     usable = {row["response_id"] for row in statuses if row["status"] in ("ok", "no_repository")}
     responses = [
@@ -61,7 +61,7 @@ def test_answers_crawl_like_the_snapshots_that_they_hold(spark, awkward_rows, aw
         for row in awkward_rows["dependency_responses"]
     ]
     parsed = [
-        row | {"snapshot_id": 1000 + row["response_id"], "data": json.loads(row["body"]).get("data")}
+        row | json.loads(row["body"]) | {"snapshot_id": 1000 + row["response_id"]}
         for row in responses
         if row["response_id"] in usable
     ]

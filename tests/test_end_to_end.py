@@ -135,7 +135,7 @@ def test_a_record_without_a_summary_reaches_silver_by_any_route(spark, tmp_path,
 
 
 def test_settings_reach_every_stage_and_names_outlast_the_session(spark, tmp_path):
-    (tmp_path / "settings.toml").write_text(
+    (tmp_path / "own.toml").write_text(
         """
         first_cursor = 2025-01-01T00:00:00Z
         whole_records = true
@@ -146,7 +146,7 @@ def test_settings_reach_every_stage_and_names_outlast_the_session(spark, tmp_pat
         manifest_rules = { pypi = ["requirements-"] }
         """
     )
-    options = f"--warehouse {tmp_path} --data {landed(tmp_path)} --settings {tmp_path}/settings.toml"
+    options = f"--warehouse {tmp_path} --data {landed(tmp_path)} --settings {tmp_path}/own.toml"
     assert main(f"scan {options} --load-id 1".split()) == 0
     other = spark.newSession()
     # One more finding comes from the alias, and two from the further manifest.

@@ -110,11 +110,11 @@ def test_python_specifiers_allow_what_packaging_allows(spark):
     signs = ("<", "<=", ">", ">=", "==", "!=", "~=")
     texts = [sign + version for sign in signs for version in versions] + ["==1.0.*", "!=1.1.*"]
     columns = "ecosystem string, text string, is_requirement boolean"
-    intervals = constraint_intervals(frame(spark, columns, [("pypi", text, True) for text in texts]))
+    requirements = frame(spark, columns, [("pypi", text, True) for text in texts])
     keys = keys_of(spark, "pypi", versions)
     allowed = {
         (row.text, version)
-        for row in intervals.collect()
+        for row in constraint_intervals(requirements).collect()
         for version in versions
         if row.low <= keys[version] < row.high
     }

@@ -162,7 +162,8 @@ def test_a_retried_load_replaces_its_own_rows_only(spark, tmp_path):
     assert (EDGES, 1, 2, 1, 1, 0) in backfill(1)
     assert parents(spark, tmp_path) == "b"
     assert quarantined(spark, tmp_path) == {("1.jsonl", "withdrawn", "not a JSON object", 1): 1}
-    assert bag(stream_edge_lifetimes(spark, f"{tmp_path}/silver").select("parent_id")) == {("b",): 1}
+    streamed = stream_edge_lifetimes(spark, f"{tmp_path}/silver")
+    assert bag(streamed.select("parent_id")) == {("b",): 1}
 
 
 def test_a_repeated_backfill_changes_no_file_that_a_reader_sees(spark, awkward_dir, tmp_path):

@@ -49,7 +49,8 @@ def test_fields_and_lists_may_appear_change_type_and_collide(spark, tmp_path):
         epss="high",
         EPSS=True,
         credits=[{"user": {"tags": ["x", None, [[7]]]}}, None, "anonymous", {}],
-        **{'odd/"näme".%*' * 12: [{"": "12", "page_id": 2**70}], "empty": {"list": [], "null": None}},
+        empty={"list": [], "null": None},
+        **{'odd/"näme".%*' * 12: [{"": "12", "page_id": 2**70}]},
     )
     pages = [rows.page(1, rows.at(10), [first]), rows.page(2, rows.at(11), [first, second])]
     for page in pages:

@@ -151,9 +151,10 @@ def _with_bounds(clauses: DataFrame) -> DataFrame:
     is_unstable = is_prerelease(at) | version.rlike("(?i)dev")
     skips_prereleases = (for_python | for_composer) & ~is_unstable
     skips_postreleases = for_python & ~version.rlike(_PYTHON_POST_OR_DEV)
+    is_python_prefix = for_python & is_series & sign.isin("==", "!=")
     bounds = (
         F.when(allows_all, _interval(lowest, highest))
-        .when(for_python & is_series & sign.isin("==", "!="), _interval(below_prereleases(at), after))
+        .when(is_python_prefix, _interval(below_prereleases(at), after))
         .when(sign.isin("", "=", "==", "===", "!=", "^", "~", "~>", "~="), _interval(at, after))
         .when(sign == ">=", _interval(at, highest))
         .when((sign == ">") & skips_postreleases, _interval(above_postreleases(at), highest))

@@ -132,7 +132,8 @@ def build_dependency_graph(
         keep: Columns of the snapshots to end each row with.
     """
     fetched = visits.where(F.col("snapshot_id").isNotNull())
-    used = fetched.groupBy("snapshot_id").agg(F.ceil(F.count("*") / _VISITS_PER_LANE).alias("lanes"))
+    lanes = F.ceil(F.count("*") / _VISITS_PER_LANE).alias("lanes")
+    used = fetched.groupBy("snapshot_id").agg(lanes)
     visited = spread(snapshots.join(used, "snapshot_id")).withColumn(
         "parent_id", component_id(_repository_purl())
     )

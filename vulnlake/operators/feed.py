@@ -36,7 +36,7 @@ class Cursor:
     """How far the feed has been loaded.
 
     The bound is inclusive, because more records may yet appear at the same instant. ``boundary``
-    holds the ``fingerprint`` and ``run_at`` of the records from ``time`` on that are loaded already.
+    holds the ``fingerprint`` and ``run_at`` of the loaded records from ``time`` on.
     """
 
     time: datetime = INITIAL_CURSOR

@@ -112,7 +112,9 @@ def _next_level(containers: DataFrame) -> DataFrame:
     )
 
 
-def _nodes(source: DataFrame, row: Column, table: Column, column: Column, value: Column) -> DataFrame:
+def _nodes(
+    source: DataFrame, row: Column, table: Column, column: Column, value: Column
+) -> DataFrame:
     def keyless(element: Column) -> Column:
         return F.struct(F.lit(None).cast("string").alias("key"), element.alias("value"))
 

@@ -99,7 +99,9 @@ def finding_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
             .when(F.col(f"advisory_id_{bound}") != day, "repository")
             .otherwise("both")
         )
-        return F.struct(day.alias("changed_on"), F.lit(change).alias("change"), cause.alias("cause"))
+        return F.struct(
+            day.alias("changed_on"), F.lit(change).alias("change"), cause.alias("cause")
+        )
 
     start = F.greatest("repo_id_from", "advisory_id_from")
     end = F.least("repo_id_until", "advisory_id_until")

@@ -105,10 +105,11 @@ class GrowingFact:
             self._edges.where(is_unsettled), read_before.select("file", "newest"), "file", "left"
         ).withColumns({"is_old": is_old, "is_due": _before("detected_at", cutoff)})
 
+        reopened = read_before.join(settled, "file", "left_anti")
         matches = self._matches.where(_before("updated_at", cutoff))
         files, new_matches = run_together(
             self._folder.spark,
-            lambda: _file_progress(edges, unsettled, read_before.join(settled, "file", "left_anti")),
+            lambda: _file_progress(edges, unsettled, reopened),
             lambda: _added_rows(matches, self._saved("matches", matches.schema, done)),
         )
         has_new_matches = not new_matches.isEmpty()
@@ -142,7 +143,7 @@ class GrowingFact:
 
 
 def _file_progress(edges: DataFrame, listed: DataFrame, read_before: DataFrame) -> DataFrame:
-    """How far each listed file will have been read, once it is sure to hold what was read before."""
+    """How far each listed file will have been read, provided it still holds what was read."""
     counts = edges.groupBy("file").agg(
         F.max(F.when(F.col("is_due"), F.col("detected_at"))).alias("newest"),
         F.count_if("is_due").alias("rows"),

@@ -50,7 +50,7 @@ class Settings:
 
 
 def read_settings(path: str | Path) -> Settings:
-    """Settings from a TOML file. Its tables ``manifest_rules`` and ``aliases`` extend the defaults."""
+    """Settings from a TOML file. Its ``manifest_rules`` and ``aliases`` extend the defaults."""
     values = tomllib.loads(Path(path).read_text(encoding="utf-8"))
     rules, aliases = values.pop("manifest_rules", {}), values.pop("aliases", {})
     if not all(texts and isinstance(texts, list) for texts in rules.values()):

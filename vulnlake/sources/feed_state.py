@@ -36,7 +36,7 @@ class FeedState:
         return sorted(map(int, (self._folder / "finished").names("load=")))
 
     def unfinished_load(self) -> tuple[int, DataFrame] | None:
-        """A load that was begun but not finished, with the ``run_at`` and ``page_id`` of its pages."""
+        """A load that was left unfinished, with the ``run_at`` and ``page_id`` of its pages."""
         claims = self._table("claims", _PAGE)
         unfinished = set(claims.batches()) - set(map(str, self.finished_loads()))
         return next(((int(name), claims.read([name])) for name in unfinished), None)

@@ -117,11 +117,12 @@ def _of_loads(rows: DataFrame, loads: DataFrame, how: str = "left_semi") -> Data
 
 
 def _differing_loads(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each ``load_id`` whose rows on the two sides differ in number or in the sum of their hashes."""
+    """Each ``load_id`` whose two sets of rows differ in size or in the sum of their hashes."""
     # A hash passes over nulls, so their places are hashed as well.
-    digest = F.xxhash64(*rows.columns, *(F.col(name).isNull() for name in rows.columns))
+    nulls = (F.col(name).isNull() for name in rows.columns)
+    digest = F.xxhash64(*rows.columns, *nulls).cast("decimal(19)").alias("digest")
     sides = [
-        side.select("load_id", F.lit(sign).alias("sign"), digest.cast("decimal(19)").alias("digest"))
+        side.select("load_id", F.lit(sign).alias("sign"), digest)
         for side, sign in ((rows, 1), (stored, -1))
     ]
     differs = (F.sum("sign") != 0) | (F.sum(F.col("sign") * F.col("digest")) != 0)
