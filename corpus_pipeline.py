@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vulnlake.llm.byte_pairs import decode_documents, encode_documents, read_ranks
+from vulnlake.llm.byte_pairs import encode_documents, read_ranks
 from vulnlake.llm.decontamination import find_benchmark_leaks
 from vulnlake.llm.documents import whole_text
 from vulnlake.llm.line_dedup import drop_common_lines
@@ -55,7 +55,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids``, and say whether they decode to that text again."""
     ranks = read_ranks(vocabulary_file(RANKS_FILE))
-    return decode_documents(encode_documents(docs, ranks), ranks).select(
+    return encode_documents(docs, ranks, ["token_ids", "decoded"]).select(
         "doc_id",
         "lang",
         "source",

@@ -14,12 +14,11 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, sha256, stored
-from tests.support.sessions import evaluate, frame
+from tests.support.sessions import frame
 from vulnlake.llm.byte_pairs import (
     build_vocabulary,
     decode_documents,
     encode_documents,
-    packed_ids,
     piece_encoder,
     read_ranks,
 )
@@ -80,9 +79,13 @@ def test_ids_that_are_no_tokens_decode_to_null(spark):
     assert decoded == [b"hi", b"", None, None, None, None, b"i"]
 
 
-def test_ids_are_packed_little_endian(spark):
-    packed = evaluate(spark, packed_ids, [[1, 258], None, []], "array<int>")
-    assert packed == [b"\1\0\0\0\2\1\0\0", None, b""]
+def test_all_forms_of_the_result_come_from_one_pass(spark):
+    forms = ["token_ids", "packed_ids", "decoded"]
+    rows = by_id(encode_documents(documents(spark, ["hi!", None]), SINGLE_BYTES | {b"hi": 258}, forms))
+    assert [[row[form] for form in forms] for row in rows] == [
+        [[258, 33], b"\2\1\0\0!\0\0\0", b"hi!"],
+        [[], b"", b""],
+    ]
 
 
 def test_the_sample_encodes_as_the_library_does(spark, sample_dir):

@@ -9,7 +9,7 @@ takes the longest token that matches, and falls back to shorter ones where neigh
 from __future__ import annotations
 
 import base64
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from operator import add
 from pathlib import Path
@@ -17,14 +17,14 @@ from pathlib import Path
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vulnlake.llm.documents import per_text, with_results
 from vulnlake.llm.pretokens import BYTE_LEVEL_PATTERN, Memo, splitter
 
 _NO_RANK = 2**31
+_RESULT_TYPES = {"token_ids": "array<int>", "packed_ids": "binary", "decoded": "binary"}
 
 
 @dataclass(frozen=True)
@@ -51,9 +51,16 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
 
 
 def encode_documents(
-    docs: DataFrame, ranks: dict[bytes, int], pattern: str = BYTE_LEVEL_PATTERN
+    docs: DataFrame,
+    ranks: dict[bytes, int],
+    results: Sequence[str] = ("token_ids",),
+    pattern: str = BYTE_LEVEL_PATTERN,
 ) -> DataFrame:
-    """Add ``token_ids``: each match of ``pattern`` encoded on its own, without special tokens.
+    """Encode each match of ``pattern`` on its own, without special tokens, and add ``results``.
+
+    - ``token_ids``: the list of IDs.
+    - ``packed_ids``: the same as little-endian 32-bit integers, the form that trainers read.
+    - ``decoded``: the bytes that the IDs decode to, for checking the round trip in the same pass.
 
     A null or empty text has no tokens, malformed UTF-8 is read as U+FFFD, and ``doc_id`` is not
     read. See :mod:`vulnlake.llm.documents` for the other rules.
@@ -61,19 +68,23 @@ def encode_documents(
     Raises:
         ValueError: Some single byte is not a token, so that not every text could be encoded.
     """
+    fields = ", ".join(f"{name}: {_RESULT_TYPES[name]}" for name in results)
     split = splitter(pattern)
-    tables = docs.sparkSession.sparkContext.broadcast(vars(build_vocabulary(ranks)))
+    shared = docs.sparkSession.sparkContext.broadcast((vars(build_vocabulary(ranks)), ranks))
 
-    def prepare() -> Callable[[bytes], tuple[np.ndarray]]:
-        encoded = Memo(piece_encoder(Vocabulary(**tables.value)))
+    def prepare() -> Callable[[bytes], tuple]:
+        tables, byte_ranks = shared.value
+        encoded, decode = Memo(piece_encoder(Vocabulary(**tables))), decoder(byte_ranks)
+        forms = {"token_ids": np.asarray, "packed_ids": np.ndarray.tobytes, "decoded": decode}
 
-        def encode(text: bytes) -> tuple[np.ndarray]:
+        def encode(text: bytes) -> tuple:
             pieces = split(text.decode(errors="replace"))
-            return (np.frombuffer(b"".join(map(encoded.__getitem__, pieces)), "<i4"),)
+            ids = np.frombuffer(b"".join(map(encoded.__getitem__, pieces)), "<i4")
+            return tuple(forms[name](ids) for name in results)
 
         return encode
 
-    return with_results(docs, per_text("struct<token_ids: array<int>>", prepare))
+    return with_results(docs, per_text(f"struct<{fields}>", prepare))
 
 
 def decode_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -81,33 +92,33 @@ def decode_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     It is null where the list is null, or holds a null or an ID that no token has.
     """
-    by_id = {rank: token for token, rank in ranks.items()}
-    unknown = max(by_id, default=-1) + 1
-    listed = [by_id.get(rank) for rank in range(unknown + 1)]
-    tokens = docs.sparkSession.sparkContext.broadcast(listed)
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = pa.array(tokens.value, pa.binary())
+    def decode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        decode = decoder(shared.value)
         for lists in batches:
-            # Read as unsigned, negative IDs lie beyond the table like any other unknown one.
-            ids = np.minimum(lists.values.fill_null(unknown).to_numpy().view(np.uint32), unknown)
-            pieces = pa.ListArray.from_arrays(lists.offsets, table.take(ids))
-            yield pc.if_else(lists.is_valid(), pc.binary_join(pieces, b""), None)
+            texts = (decode(ids.values.to_numpy()) if ids.is_valid else None for ids in lists)
+            yield pa.array(texts, pa.binary())
 
-    decoded = F.arrow_udf(decode, "binary")(F.col("token_ids").cast("array<int>"))
+    complete = F.when(~F.exists("token_ids", F.isnull), F.col("token_ids").cast("array<int>"))
+    decoded = F.arrow_udf(decode_batches, "binary")(complete)
     return with_results(docs, F.struct(decoded.alias("decoded")))
 
 
-def packed_ids(token_ids: Column) -> Column:
-    """A list of IDs as little-endian 32-bit integers, the form in which trainers read them."""
+def decoder(ranks: dict[bytes, int]) -> Callable[[np.ndarray], bytes | None]:
+    """A function that gives the bytes of some 32-bit IDs, or None if one of them is no token's."""
+    by_id = {rank: token for token, rank in ranks.items()}
+    unknown = max(by_id, default=-1) + 1
+    tokens = pa.array([by_id.get(rank) for rank in range(unknown + 1)], pa.binary())
 
-    def pack(lists: pa.Array) -> pa.Array:
-        ids = lists.values.to_numpy().astype("<i4", copy=False)
-        buffers = [None, pa.py_buffer(lists.offsets.to_numpy() * 4), pa.py_buffer(ids)]
-        packed = pa.Array.from_buffers(pa.binary(), len(lists), buffers)
-        return pc.if_else(lists.is_valid(), packed, None)
+    def decode(ids: np.ndarray) -> bytes | None:
+        # Read as unsigned, negative IDs lie beyond the table like any other unknown one.
+        pieces = tokens.take(np.minimum(ids.view(np.uint32), unknown))
+        if pieces.null_count:
+            return None
+        return pieces.buffers()[2][: pieces.total_values_length].to_pybytes()
 
-    return F.arrow_udf(pack, "binary")(token_ids.cast("array<int>"))
+    return decode
 
 
 def build_vocabulary(byte_ranks: dict[bytes, int]) -> Vocabulary:

@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from vulnlake.operators.joins import skew_join
 
-# Only so many rows of an Arrow batch exist as Python objects at a time.
+# An Arrow batch is worked through, and its results are handed back, in slices of so many rows.
 _ROWS_AT_ONCE = 256
 
 
@@ -52,12 +52,10 @@ def per_text(ddl: str, prepare: Callable[[], Callable[..., Any]], *others: Colum
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = prepare()
         for batch in batches:
-            results = [pa.array([], arrow_kind)]
             for start in range(0, len(batch), _ROWS_AT_ONCE):
                 columns = batch.slice(start, _ROWS_AT_ONCE).flatten()
                 values = map(function, *(column.to_pylist() for column in columns))
-                results.append(pa.array(list(values), arrow_kind))
-            yield pa.concat_arrays(results)
+                yield pa.array(list(values), arrow_kind)
 
     return F.arrow_udf(compute, kind)(F.struct(whole_text().cast("binary"), *others))
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vulnlake.llm.byte_pairs import decode_documents, encode_documents, packed_ids, read_ranks
+from vulnlake.llm.byte_pairs import encode_documents, read_ranks
 from vulnlake.llm.decontamination import find_benchmark_leaks
 from vulnlake.llm.license_scan import scan_licenses
 from vulnlake.llm.license_templates import FAMILY_NAMES, NOTICES
@@ -48,11 +48,11 @@ def encoding_round_trips(
 ) -> DataFrame:
     """Each document's number of BPE tokens, and digests of its IDs and of what they decode to."""
     ranks = read_ranks(vocabulary_file(RANKS_FILE, tokenizer_dir))
-    encoded = encode_documents(read_corpus_table(spark, data_dir), ranks)
-    return decode_documents(encoded, ranks).select(
+    docs = read_corpus_table(spark, data_dir)
+    return encode_documents(docs, ranks, ["packed_ids", "decoded"]).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(packed_ids(F.col("token_ids")), 256).alias("ids_sha256"),
+        (F.length("packed_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
