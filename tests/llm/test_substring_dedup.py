@@ -5,14 +5,14 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import hypothesis
 import numpy as np
 import pytest
-from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, by_id, defined_rows, documents, prose
 from tests.support.comparison import assert_same_rows, bag
-from tests.support.sessions import frame
+from tests.support.sessions import executed_plan, frame, settings
 from vulnlake.llm.fm_index import FmIndex
 from vulnlake.llm.queries import deduplicated_substrings
 from vulnlake.llm.substring_dedup import remove_repeated_substrings
@@ -35,8 +35,8 @@ def assert_removes_the_repeats(spark, texts, window, **options):
         assert row["n_removed"] == sum(span["end"] - span["start"] for span in row["removed"])
 
 
-@settings(max_examples=300, deadline=None, database=None)
-@given(
+@hypothesis.settings(max_examples=300, deadline=None, database=None)
+@hypothesis.given(
     st.lists(st.text("123", max_size=40), min_size=1, max_size=6),
     st.lists(st.text("12349", max_size=25), max_size=3),
     st.integers(1, 3),
@@ -59,10 +59,13 @@ def test_matching_statistics_equal_a_plain_search(indexed, others, least):
     assert found.tolist() == expected
 
 
-def test_the_sample_equals_its_definition(spark, sample_dir):
+def test_the_sample_equals_its_definition_and_is_shuffled_once(spark, sample_dir):
     expected = defined_rows(sample_dir, "deduplicated_substrings")
     assert sum(expected["n_removed"].to_pylist()) > 0
-    assert_same_rows(deduplicated_substrings(spark, sample_dir), expected)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = deduplicated_substrings(spark, sample_dir)
+        assert_same_rows(result, expected)
+    assert "ReusedExchange [document" in executed_plan(result)
 
 
 def test_repeats_at_the_threshold_within_a_text_and_in_a_very_long_one(spark):

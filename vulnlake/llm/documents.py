@@ -33,8 +33,10 @@ def whole_text() -> Column:
 
 def document_key() -> Column:
     """The ``document`` that results are filed under. It tells apart texts that share an ID."""
-    parts = F.col("doc_id").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash")
-    return F.struct(*parts).alias("document")
+    # The hash may be null, as a stored one always may. A key of another type would be cast in each
+    # join, and Spark could then not use one shuffle of the texts for two steps.
+    text_hash = F.when(whole_text() != "", F.xxhash64(whole_text())).alias("text_hash")
+    return F.struct(F.col("doc_id").alias("doc_id"), text_hash).alias("document")
 
 
 def per_text(ddl: str, prepare: Callable[[], Callable[..., Any]], *others: Column) -> Column:
@@ -93,7 +95,7 @@ def with_lookup(
 
     ``found`` has the columns ``document`` and ``value``. Documents that it lacks get a null value.
     """
-    places = [f"column_{place}" for place in range(len(docs.columns))]
+    places = [name if name == "text" else f"column_{at}" for at, name in enumerate(docs.columns)]
     keyed = docs.select(document_key(), "*").toDF("document", *places)
     # The ID travels through the shuffle once, inside the key.
     restored = [
