@@ -25,6 +25,7 @@ from vulnlake.session import materialize
 _SEED = 42
 _HASHES_AT_ONCE = 2**16 - 1
 _SHARD_ROWS = 250_000
+_SINGLE_BITS = [*(1 << bit for bit in range(63)), -(1 << 63)]
 
 
 def near_duplicate_groups(
@@ -131,7 +132,8 @@ def _small_groups(fingerprints: DataFrame, parts: int, trie_size: int) -> DataFr
     """
     mask, varying = F.col("mask"), F.col("varying")
     group = F.xxhash64(mask, F.col("fingerprint").bitwiseAND(mask))
-    dividing = fingerprints.withColumn("masks", _dealt_bits(F.lit(-1), F.lit(0), parts))
+    first_masks = [sum(_SINGLE_BITS[part::parts]) for part in range(parts)]
+    dividing = fingerprints.withColumn("masks", F.lit(first_masks).cast("array<long>"))
     settled = []
     while True:
         members = dividing.select("fingerprint", F.explode("masks").alias("mask"))
@@ -154,11 +156,10 @@ def _small_groups(fingerprints: DataFrame, parts: int, trie_size: int) -> DataFr
 
 def _dealt_bits(free: Column, fixed: Column, parts: int) -> Column:
     """So many masks, each with the ``fixed`` bits and its share of the ``free`` ones."""
-    single_bits = F.lit([1 << bit for bit in range(63)] + [-(1 << 63)])
-    bits = F.filter(single_bits, lambda bit: bit.bitwiseAND(free) != 0)
+    bits = F.filter(F.lit(_SINGLE_BITS), lambda bit: bit.bitwiseAND(free) != 0)
 
     def share(part: Column) -> Column:
         dealt = F.filter(bits, lambda _, place: place % parts == part)
-        return F.aggregate(dealt, fixed.cast("long"), lambda mask, bit: mask.bitwiseOR(bit))
+        return F.aggregate(dealt, fixed, lambda mask, bit: mask.bitwiseOR(bit))
 
     return F.transform(F.sequence(F.lit(0), F.lit(parts - 1)), share)
