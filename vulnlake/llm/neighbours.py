@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vulnlake.llm.binary_codes import CODE_BITS, Coder, MultiIndex, learn_coder
+from vulnlake.llm.sampling import hash_sample
 from vulnlake.session import materialize
 
 _CALIBRATION_QUERIES = 256
@@ -47,9 +48,10 @@ def build_index(
         shard_values: About how many components a task holds of the index, and of the queries.
     """
     usable = _usable(vectors)
-    dimensions = usable.agg(F.mode(F.size("embedding"), deterministic=True)).first()[0] or 1
+    lengths = usable.groupBy(F.size("embedding").alias("length")).count()
+    dimensions, total = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
     fitting = usable.where(F.size("embedding") == dimensions)
-    sample = _sample(fitting, max(sample_values // dimensions, 1)).toArrow()
+    sample = hash_sample(fitting, "vec_id", max(sample_values // dimensions, 1), total).toArrow()
     coder = learn_coder(_matrix(sample) if len(sample) else np.zeros((1, dimensions)))
     rows = materialize(_coded(usable, coder))
     return VectorIndex(rows, coder, max(shard_values // dimensions, 1))
@@ -90,7 +92,8 @@ def exact_neighbours(index: VectorIndex, queries: DataFrame, k: int = 10) -> Dat
 
 def calibrated_radius(index: VectorIndex, k: int = 10, recall: float = 0.97) -> int:
     """The least radius that holds this share of the true neighbours of 256 sampled rows."""
-    truth = exact_neighbours(index, _sample(index.rows, _CALIBRATION_QUERIES), k)
+    probes = hash_sample(index.rows, "vec_id", _CALIBRATION_QUERIES, index.rows.count())
+    truth = exact_neighbours(index, probes, k)
     return math.ceil(truth.agg(F.percentile("code_distance", recall)).first()[0] or 0)
 
 
@@ -112,10 +115,6 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.where(F.col("vec_id").isNotNull() & is_finite & is_nonzero)
 
 
-def _sample(rows: DataFrame, size: int) -> DataFrame:
-    return rows.orderBy(F.xxhash64("vec_id")).limit(size)
-
-
 def _matrix(rows: pa.Table) -> np.ndarray:
     values = rows["embedding"].combine_chunks().flatten().to_numpy()
     return values.astype(np.float64).reshape(len(rows), -1)

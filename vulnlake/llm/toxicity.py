@@ -11,6 +11,7 @@ from xxhash import xxh32_intdigest
 
 from vulnlake.llm.documents import document_key, per_text, with_results
 from vulnlake.llm.factorization import FactorizationMachine, Training, fit_machine
+from vulnlake.llm.sampling import hash_sample
 from vulnlake.llm.words import fold
 from vulnlake.session import materialize, release
 
@@ -36,21 +37,19 @@ def train_toxicity(
         max_terms: The most distinct terms that the examples may have, summed over them.
         training: How the machine is fitted.
     """
-    drawn = (
+    usable = materialize(
         labels.select("doc_id", F.col("toxic").cast("int").alias("toxic"))
         .where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.max("toxic").alias("toxic"))
         .join(docs.select("doc_id").distinct(), "doc_id")
-        .withColumn("draw", F.xxhash64("doc_id"))
-        .orderBy("draw")
-        .limit(max_examples)
     )
+    drawn = hash_sample(usable, "doc_id", max_examples, usable.count())
     terms = per_text("array<int>", lambda: hashed_terms)
     examples = materialize(
         docs.select("doc_id", "text")
         .join(F.broadcast(drawn), "doc_id")
-        .select("draw", "toxic", document_key(), terms.alias("terms"))
+        .select(F.xxhash64("doc_id").alias("draw"), "toxic", document_key(), terms.alias("terms"))
         .groupBy("draw", "toxic")
         .agg(F.min_by("terms", "document").alias("terms"))
     )
@@ -58,7 +57,7 @@ def train_toxicity(
     beyond = sizes["draw"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) > max_terms]
     within = examples.where(F.col("draw") < int(beyond[0])) if len(beyond) else examples
     sample = within.toArrow().sort_by("draw")
-    release(examples)
+    release(usable, examples)
     lists = [each.values.to_numpy() for each in sample["terms"]]
     return fit_machine(lists, sample["toxic"].to_numpy(), training)
 
