@@ -31,7 +31,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def strip_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out lines that many documents share. A text that loses none stays as it is, even null."""
+    """Take out lines that many documents share. Any other text stays as it is, even null."""
     is_changed = F.col("n_dropped") > 0
     changes = {
         "text": F.when(is_changed, F.col("kept_text")).otherwise(F.col("text")),

@@ -46,7 +46,8 @@ def test_pieces_lead_to_every_match_within_the_budget(spark, block_length):
     def edited(text):
         for _ in range(generator.randint(0, 16)):
             at = generator.randrange(len(text))
-            text = text[:at] + letters(generator.randint(0, 1)) + text[at + generator.randint(0, 1) :]
+            added, removed = generator.randint(0, 1), generator.randint(0, 1)
+            text = text[:at] + letters(added) + text[at + removed :]
         return letters(generator.choice([0, 30])) + text + letters(generator.choice([0, 30]))
 
     items = list(enumerate(letters(size) for size in (24, 30, 50, 64, 65, 130)))

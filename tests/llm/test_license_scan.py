@@ -32,7 +32,7 @@ def plain_search(text):
 
 
 def test_every_place_of_a_name_is_found(spark):
-    parts = ["GNU general ", "public_", "License.", "license ", "MIT\n", "apache-", "CC ", "by ", "é"]
+    parts = "GNU general |public_|License.|license |MIT\n|apache-|CC |by |é".split("|")
     generator = random.Random(1)
     texts = [
         *ODD_TEXTS,
@@ -54,7 +54,7 @@ def test_each_notice_matches_itself_in_full(spark):
 def test_a_notice_may_vary_but_not_in_its_key_phrases(spark):
     notice = next(each.text for each in NOTICES if each.label == "mit")
     texts = [
-        notice.replace("this software and", "the program together with").replace("a copy", "copies"),
+        notice.replace("this software and", "the program along with").replace("a copy", "copies"),
         notice.replace("free of charge", "for a fee"),
         " ".join(reversed(notice.split())),
     ]

@@ -28,8 +28,8 @@ def ranked(found):
 
 
 def true_neighbours(matrix, query, k):
-    distances = [(math.dist(matrix[query], row), at) for at, row in enumerate(matrix) if at != query]
-    return sorted(distances)[:k]
+    others = (at for at in range(len(matrix)) if at != query)
+    return sorted((math.dist(matrix[query], matrix[at]), at) for at in others)[:k]
 
 
 @pytest.mark.parametrize("size", [1, 300, 70_000])

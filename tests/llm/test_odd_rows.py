@@ -1,4 +1,4 @@
-"""Every operator on documents keeps the rules for nulls, repeats, empty tables and other columns."""
+"""Every operator keeps the rules for nulls, repeats, empty tables and other columns."""
 
 from __future__ import annotations
 

@@ -18,7 +18,9 @@ from tests.support.sessions import evaluate, executed_plan
 from vulnlake.llm.queries import secret_spans
 from vulnlake.llm.secret_scan import peak_entropy, scan_secrets
 
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+)
 FORMS = {
     "assign": (ASSIGNMENT, 2, 12),
     "access": ("AKIA[A-Z0-9]+", 0, 18),
@@ -61,7 +63,7 @@ def test_sliding_counts_give_the_entropy_of_the_best_window(spark):
         return -sum(n / len(window) * math.log2(n / len(window)) for n in Counter(window).values())
 
     generator = random.Random(2)
-    runs = ["".join(generator.choices("abcdef", [9, 5, 3, 1, 1, 1], k=size)) for size in range(1, 60)]
+    runs = ["".join(generator.choices("abcdef", [9, 5, 3, 1, 1, 1], k=n)) for n in range(1, 60)]
     runs.append("a" * 30)
     expected = [
         max((entropy(run[at : at + 8]) for at in range(len(run) - 7)), default=None) for run in runs

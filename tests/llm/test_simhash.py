@@ -108,7 +108,8 @@ def test_null_and_repeated_rows_and_other_columns(spark):
     docs = frame(spark, "doc_id long, text string", [*rows, (7, None), (8, " ")])
     docs = docs.withColumns({name: F.lit(1) for name in ("fingerprint", "_document", "document")})
     groups = near_duplicate_groups(docs).select("doc_id", "component_id")
-    assert bag(groups) == {(5, 5): 3, (None, 5): 1, (9, 5): 1, (None, None): 1, (7, 7): 1, (8, 7): 1}
+    expected = {(5, 5): 3, (None, 5): 1, (9, 5): 1, (None, None): 1, (7, 7): 1, (8, 7): 1}
+    assert bag(groups) == expected
     kept = [(5, first), (5, second), (None, third), (7, None)]
     assert bag(drop_near_duplicates(docs)) == {(*row, 1, 1, 1): 1 for row in kept}
 

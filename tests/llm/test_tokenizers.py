@@ -80,8 +80,8 @@ def test_ids_that_are_no_tokens_decode_to_null(spark):
 
 
 def test_all_forms_of_the_result_come_from_one_pass(spark):
-    forms = ["token_ids", "packed_ids", "decoded"]
-    rows = by_id(encode_documents(documents(spark, ["hi!", None]), SINGLE_BYTES | {b"hi": 258}, forms))
+    ranks, forms = SINGLE_BYTES | {b"hi": 258}, ["token_ids", "packed_ids", "decoded"]
+    rows = by_id(encode_documents(documents(spark, ["hi!", None]), ranks, forms))
     assert [[row[form] for form in forms] for row in rows] == [
         [[258, 33], b"\2\1\0\0!\0\0\0", b"hi!"],
         [[], b"", b""],

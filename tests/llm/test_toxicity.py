@@ -1,4 +1,4 @@
-"""The toxicity model by its accuracy on held-out rows. The insults here are made up for the test."""
+"""The toxicity model by its accuracy on held-out rows. The insults are made up for the test."""
 
 from __future__ import annotations
 
@@ -77,7 +77,8 @@ def test_an_insult_is_found_at_the_end_of_a_very_long_text(spark):
     odd_labels = [(0, 0), (1, None), (2, 7), (None, 1), (999, 1)]
     machine = train_toxicity(documents(spark, texts), frame(spark, LABELS, labels + odd_labels))
     long = prose(1, 200_000, vocabulary=50_000)
-    rows = by_id(score_toxicity(documents(spark, [f"{long} “GROBBLE”!", long, *ODD_TEXTS]), machine))
+    docs = documents(spark, [f"{long} “GROBBLE”!", long, *ODD_TEXTS])
+    rows = by_id(score_toxicity(docs, machine))
     assert [row["doc_id"] for row in rows if row["toxicity"] >= 0.5] == [0]
 
 

@@ -70,7 +70,7 @@ class MultiIndex:
             self._tables.append((low, buckets[-1], flips, borders, np.argsort(keys)))
 
     def within_radius(self, code: np.int64) -> np.ndarray:
-        """The ascending places of all codes that differ from ``code`` in at most ``radius`` bits."""
+        """The ascending places of all codes that are at most ``radius`` bits from ``code``."""
         probed = []
         for low, mask, flips, borders, places in self._tables:
             buckets = (code >> low & mask) ^ flips

@@ -120,7 +120,7 @@ class _DualAveraging:
         return pulls * (share * self._rate / np.sqrt(self._squares[rows]))[:, None]
 
     def charge(self, penalties: np.ndarray) -> None:
-        """Add one pass's penalties. Rows that have grown large pay less, so as not to be stunted."""
+        """Add one pass's penalties. Large rows pay less, so as not to be stunted."""
         self._penalties += penalties / (1 + np.square(self.values(slice(None))).sum(axis=1))
 
     def step(self, rows: Sequence[int], gradients: np.ndarray) -> None:

@@ -30,7 +30,7 @@ _FOUND = "query_id long, vec_id long, score double, code_distance int"
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """Stored ``rows`` of ``vec_id``, ``embedding`` and ``code``, and how to code further vectors."""
+    """Stored ``rows`` of ``vec_id``, ``embedding`` and ``code``, and how to code others."""
 
     rows: DataFrame
     coder: Coder

@@ -56,7 +56,7 @@ def splitter(pattern: str = BYTE_LEVEL_PATTERN) -> Callable[[str], Iterable[str]
 
 
 class Memo(dict):
-    """Remembers what ``compute`` gives for short keys, and starts afresh after ``capacity`` of them.
+    """Remembers what ``compute`` gives for short keys, and starts afresh when it is full.
 
     Entries that are ``known`` from the start are never forgotten.
     """

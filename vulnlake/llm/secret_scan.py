@@ -29,7 +29,7 @@ class Rule:
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """A run of ``alphabet`` is random if some ``window`` of it has ``min_entropy`` bits a character."""
+    """A run of ``alphabet`` is random if its :func:`peak_entropy` reaches ``min_entropy``."""
 
     kind: str
     alphabet: str
@@ -119,9 +119,10 @@ def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
 
     def recounted(before: Column, symbol: Column, by: int, is_full: Column) -> Column:
         counts, count = before["counts"], before["counts"][symbol]
-        parts = F.slice(counts, 1, symbol), F.array(count + by), F.slice(counts, symbol + 2, outside)
+        head, tail = F.slice(counts, 1, symbol), F.slice(counts, symbol + 2, outside)
         load = before["load"] + terms[count + by] - terms[count]
-        return state(F.concat(*parts), load, F.least(before["least"], F.when(is_full, load)))
+        least = F.least(before["least"], F.when(is_full, load))
+        return state(F.concat(head, F.array(count + by), tail), load, least)
 
     def least_load(symbols: Column) -> Column:
         def slide(before: Column, at: Column) -> Column:
@@ -188,7 +189,7 @@ def _span(match: Column, order: int, offset: Column | int = 0) -> Column:
 
 
 def _located_matches(text: Column, pattern: str) -> Column:
-    """The ``start`` and ``value`` of every match, from the lengths of the matches and their gaps."""
+    """The ``start`` and ``value`` of every match, from the lengths of matches and gaps."""
 
     def locate(values: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(values))
@@ -213,5 +214,6 @@ def _running_totals(numbers: Column) -> Column:
             totals, lambda total, at: total + F.coalesce(F.get(totals, at - stride), F.lit(0))
         )
 
-    strides = F.filter(F.lit([2**power for power in range(31)]), lambda each: each < F.size(numbers))
+    powers = F.lit([2**power for power in range(31)])
+    strides = F.filter(powers, lambda stride: stride < F.size(numbers))
     return F.aggregate(strides, numbers, add_stride)
