@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vulnlake.llm.documents import per_text, with_results
+from vulnlake.llm.documents import per_text, per_worker, with_results
 from vulnlake.llm.pretokens import BYTE_LEVEL_PATTERN, Memo, splitter
 
 _NO_RANK = 2**31
@@ -70,10 +70,9 @@ def encode_documents(
     """
     fields = ", ".join(f"{name}: {_RESULT_TYPES[name]}" for name in results)
     split = splitter(pattern)
-    shared = docs.sparkSession.sparkContext.broadcast((vars(build_vocabulary(ranks)), ranks))
 
-    def prepare() -> Callable[[bytes], tuple]:
-        tables, byte_ranks = shared.value
+    def build(shared: tuple[dict, dict]) -> Callable[[bytes], tuple]:
+        tables, byte_ranks = shared
         encoded, decode = Memo(piece_encoder(Vocabulary(**tables))), decoder(byte_ranks)
         forms = {"token_ids": np.asarray, "packed_ids": np.ndarray.tobytes, "decoded": decode}
 
@@ -84,6 +83,7 @@ def encode_documents(
 
         return encode
 
+    prepare = per_worker(docs, (vars(build_vocabulary(ranks)), ranks), build)
     return with_results(docs, per_text(f"struct<{fields}>", prepare))
 
 

@@ -62,6 +62,23 @@ def per_text(ddl: str, prepare: Callable[[], Callable[..., Any]], *others: Colum
     return F.arrow_udf(compute, kind)(F.struct(whole_text().cast("binary"), *others))
 
 
+def per_worker(docs: DataFrame, data: Any, build: Callable[[Any], Any]) -> Callable[[], Any]:
+    """A ``prepare`` for :func:`per_text` that gives ``build(data)``, made once in each worker.
+
+    ``data`` must be of bounded size, as it is broadcast. A Python worker keeps a broadcast from
+    task to task, and so it also keeps what was built from it, and whatever that has memoised.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast({"data": data})
+
+    def prepare() -> Any:
+        held = shared.value
+        if "built" not in held:
+            held["built"] = build(held["data"])
+        return held["built"]
+
+    return prepare
+
+
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` evaluated once however often or deeply it is referred to."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]
