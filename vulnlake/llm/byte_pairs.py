@@ -9,6 +9,7 @@ takes the longest token that matches, and falls back to shorter ones where neigh
 from __future__ import annotations
 
 import base64
+import io
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from operator import add
@@ -77,8 +78,9 @@ def encode_documents(
         forms = {"token_ids": np.asarray, "packed_ids": np.ndarray.tobytes, "decoded": decode}
 
         def encode(text: bytes) -> tuple:
-            pieces = split(text.decode(errors="replace"))
-            ids = np.frombuffer(b"".join(map(encoded.__getitem__, pieces)), "<i4")
+            packed = io.BytesIO()
+            packed.writelines(map(encoded.__getitem__, split(text.decode(errors="replace"))))
+            ids = np.frombuffer(packed.getvalue(), "<i4")
             return tuple(forms[name](ids) for name in results)
 
         return encode

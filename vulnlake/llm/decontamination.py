@@ -147,7 +147,9 @@ def _index(block: Iterable[tuple[int | None, str]], tolerance: Tolerance) -> dic
             budget = int(len(pattern) * tolerance.error_rate)
             cuts = [len(pattern) * part // (budget + 1) for part in range(budget + 2)]
             for start, end in itertools.pairwise(cuts):
-                owners[pattern[start:end]].append((len(patterns), end - 1))
+                # How far a match may reach on either side of the piece's last character.
+                before, after = end - 1 + budget, len(pattern) - end + 1 + budget
+                owners[pattern[start:end]].append((len(patterns), before, after))
             patterns.append((item, pattern, budget))
     pieces = ahocorasick.Automaton()
     for piece, places in owners.items():
@@ -172,18 +174,14 @@ def _leaks(
     pieces: ahocorasick.Automaton | None,
 ) -> list[tuple]:
     letters = _letters(text)
-    alignments = defaultdict(set)
-    for last, places in pieces.iter(letters) if pieces else ():
-        for number, place in places:
-            alignments[number].add(last - place)
-
+    hits = pieces.iter(letters) if pieces else ()
     whole, in_part = {letters: 0} if letters in item_ids else {}, {}
-    for number, starts in sorted(alignments.items()):
+    for number, regions in sorted(_surroundings(hits).items()):
         item, pattern, budget = patterns[number]
         if item in whole or in_part.get(item) == 0:
             continue
         found = whole if pattern == item else in_part
-        for start, end in _surroundings(starts, len(pattern), budget):
+        for start, end in regions:
             region = letters[start:end]
             edits = 0 if pattern in region else least_edits(pattern, region)
             if edits <= found.get(item, budget):
@@ -196,13 +194,14 @@ def _leaks(
     ]
 
 
-def _surroundings(starts: set[int], length: int, budget: int) -> list[list[int]]:
-    """Where a pattern aligned at these starts may lie, merged so that no place is read twice."""
-    regions: list[list[int]] = []
-    for start in sorted(starts):
-        low, high = max(start - budget, 0), start + length + budget
-        if regions and low <= regions[-1][1]:
-            regions[-1][1] = high
-        else:
-            regions.append([low, high])
+def _surroundings(hits: Iterable[tuple[int, list]]) -> dict[int, list[tuple[int, int]]]:
+    """Where each pattern may lie, given the hits of its pieces. Regions that meet are merged."""
+    regions = defaultdict(list)
+    for last, owners in hits:
+        for number, before, after in owners:
+            start, end, own = max(last - before, 0), last + after, regions[number]
+            while own and start <= own[-1][1]:
+                earlier_start, earlier_end = own.pop()
+                start, end = min(start, earlier_start), max(end, earlier_end)
+            own.append((start, end))
     return regions
