@@ -95,5 +95,5 @@ def test_no_written_stage_has_a_cross_join_or_python(spark, outcomes, written):
     assert not unwanted(written)
 
     numbers = spark.range(2)
-    materialize(numbers.crossJoin(numbers.toDF("other")).select(F.udf(str)("id").alias("text")))
+    materialize(numbers.crossJoin(numbers.toDF("other")).select(F.udf(lambda _: "")("id")))
     assert unwanted(written) == {"NestedLoopJoin", "EvalPython"}

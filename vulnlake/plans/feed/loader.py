@@ -40,7 +40,7 @@ def run_feed_load(
     run's earlier records stay, and the cursor returns to where that run found it.
 
     Args:
-        pages: The landed pages, loaded or not. Old runs may be left out, but only as a whole.
+        pages: The landed pages, loaded or not. Runs before the first new page may be left out.
         state_folder: Where the loader keeps its progress and its reports.
         bronze: The bronze folder.
         settings: Its ``first_cursor`` and ``whole_records`` apply.
@@ -52,11 +52,9 @@ def run_feed_load(
         own_pages = pages.join(claimed, claimed.columns, "left_semi")
         _load(own_pages, first_run, load_id, state, bronze, settings)
 
-    loads, changed = state.finished_loads(), pages
-    if loads:
-        sizes = pages.groupBy("run_at").agg(F.count("*").alias("pages"))
-        changed = sizes.join(state.runs(), sizes.columns, "left_anti")
-    first_run, last_run = _times(changed, F.min("run_at"), F.max("run_at"))
+    loads = state.finished_loads()
+    unseen = state.unseen(pages) if loads else pages
+    first_run, last_run = _times(unseen, F.min("run_at"), F.max("run_at"))
     if first_run is not None:
         load_id = max([(last_run - _EPOCH) // _MICROSECOND, *(load + 1 for load in loads[-1:])])
         _load(pages, first_run, load_id, state, bronze, settings)

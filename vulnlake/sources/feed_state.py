@@ -41,6 +41,10 @@ class FeedState:
         unfinished = set(claims.batches()) - set(map(str, self.finished_loads()))
         return next(((int(name), claims.read([name])) for name in unfinished), None)
 
+    def unseen(self, pages: DataFrame) -> DataFrame:
+        """The pages that no finished load has looked at."""
+        return pages.join(self.read("claims", _PAGE), _PAGE.names, "left_anti")
+
     def claim(self, pages: DataFrame, load_id: int) -> None:
         """Fix the pages of a load before any of it is written.
 
