@@ -49,6 +49,18 @@ def test_factors_learn_what_no_sum_of_weights_can():
     assert accuracy(Training()) > 0.97
 
 
+def test_an_insult_is_recognised_in_a_form_that_no_example_has():
+    forms = itertools.cycle(["grobbler", "grobblers", "grobbling", "grobbled"])
+    labels = np.array([seed % 5 == 0 for seed in range(400)], int)
+    texts = [f"{prose(seed, 30)} {next(forms) if bad else ''}" for seed, bad in enumerate(labels)]
+    machine = fit_machine([hashed_terms(text.encode()) for text in texts], labels, Training())
+
+    def score(word):
+        return machine.probability(hashed_terms(f"{prose(999, 30)} {word}".encode()))
+
+    assert score("grobblesome") > 0.5 > score("grocery")
+
+
 def test_held_out_accuracy_on_the_sample(spark, large_sample_dir):
     labels = {row["doc_id"]: row["toxic"] for row in stored(large_sample_dir, "labels")}
     rows = by_id(toxicity_scores(spark, large_sample_dir))

@@ -1,4 +1,4 @@
-"""Scoring texts for toxicity with a factorization machine over their hashed words."""
+"""Scoring texts for toxicity with a factorization machine over their hashed words and stems."""
 
 from __future__ import annotations
 
@@ -15,6 +15,9 @@ from vulnlake.llm.sampling import hash_sample
 from vulnlake.llm.words import fold
 from vulnlake.session import materialize, release
 
+# A stem is so many bytes from the start of a word. That needs no dictionary of any language.
+_STEM_BYTES = 6
+
 
 def train_toxicity(
     docs: DataFrame,
@@ -78,7 +81,11 @@ def score_toxicity(docs: DataFrame, machine: FactorizationMachine) -> DataFrame:
 
 
 def hashed_terms(text: bytes) -> np.ndarray:
-    """The distinct 32-bit hashes of a text's words, in ascending order."""
-    words = set(fold(text).split())
-    hashes = np.sort(np.fromiter(map(xxh32_intdigest, words), np.uint32, len(words)).view(np.int32))
+    """The distinct 32-bit hashes of a text's words and of their stems, in ascending order.
+
+    Through its stem, what is learned of a word carries over to forms that no example has.
+    """
+    terms = set(fold(text).split())
+    terms.update([word[:_STEM_BYTES] for word in terms if len(word) > _STEM_BYTES])
+    hashes = np.sort(np.fromiter(map(xxh32_intdigest, terms), np.uint32, len(terms)).view(np.int32))
     return np.append(hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]])
