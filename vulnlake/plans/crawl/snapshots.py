@@ -13,6 +13,7 @@ from vulnlake.operators import manifests
 from vulnlake.operators.manifests import MANIFESTS, PAGE_SIZE, entry_count, repository_name
 from vulnlake.operators.responses import USABLE_STATUSES, parse_responses
 from vulnlake.session import work_folder
+from vulnlake.settings import Settings
 from vulnlake.sources.answers import AnswerStore
 from vulnlake.sources.tables import Tables, read_table
 
@@ -102,9 +103,12 @@ def cap_manifest_entries(
     )
 
 
-def manifest_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def manifest_entries(
+    spark: SparkSession, data_dir: str, settings: Settings = Settings()
+) -> DataFrame:
     """One record per dependency that any successful snapshot declares."""
-    return Tables(spark, data_dir).entries.drop("owner", "repo", "fetched_at", "source")
+    entries = Tables(spark, data_dir, settings=settings).entries
+    return entries.drop("owner", "repo", "fetched_at", "source")
 
 
 def repository_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,11 +116,13 @@ def repository_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifests.repository_links(Tables(spark, data_dir).snapshot_sources)
 
 
-def unknown_manifest_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def unknown_manifest_report(
+    spark: SparkSession, data_dir: str, settings: Settings = Settings()
+) -> DataFrame:
     """The manifest file names that no ecosystem rule covers, and how much goes unscanned."""
     file_name = F.lower(F.substring_index(F.coalesce("manifest", F.lit("")), "/", -1))
     return (
-        Tables(spark, data_dir)
+        Tables(spark, data_dir, settings=settings)
         .entries.where(F.col("ecosystem") == UNKNOWN)
         .groupBy(file_name.alias("file_name"))
         .agg(

@@ -14,6 +14,7 @@ from vulnlake.operators.joins import skew_join
 from vulnlake.operators.ordering import weighted_quantiles
 from vulnlake.plans.graph.structure import snapshot_graph
 from vulnlake.session import work_folder
+from vulnlake.settings import Settings
 from vulnlake.sources.stores import MergedTable
 from vulnlake.sources.tables import Tables
 
@@ -50,12 +51,14 @@ def approx_package_dependents(
     return stored.read().select("dependency_id", "edges", repositories.alias("repositories"))
 
 
-def approx_rolling_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_rolling_exposure(
+    spark: SparkSession, data_dir: str, settings: Settings = Settings()
+) -> DataFrame:
     """Per day and label, the findings, and about how many repositories had one within 30 days.
 
     Each day is sketched once, and it is the sketches that are copied into the 30 windows.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, settings=settings)
     label = "severity_label"
     weights = tables.matches.groupBy("dependency_id", label).agg(F.count("*").alias("findings"))
     return (
@@ -72,13 +75,15 @@ def approx_rolling_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_score_quantiles(
+    spark: SparkSession, data_dir: str, settings: Settings = Settings()
+) -> DataFrame:
     """The median, 90th and 99th percentile of the scores of each ecosystem's findings.
 
     The summary is a histogram in which each match weighs as much as its package has edges. There
     are few distinct scores, so it is smaller than a quantile sketch and has no rank error.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, settings=settings)
     scored = tables.matches.select(
         "dependency_id", "ecosystem", rated_score(F.col("severity_score")).alias("value")
     ).dropna()

@@ -80,7 +80,9 @@ def rule_change_impact(
     )
 
 
-def finding_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def finding_change_log(
+    spark: SparkSession, data_dir: str, settings: Settings = Settings()
+) -> DataFrame:
     """The days on which each finding ``opened`` or ``closed``, and what was the ``cause``.
 
     A finding is open while the repository's latest scan declares the package and the advisory's
@@ -88,7 +90,7 @@ def finding_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     ``repository``, the ``advisory`` or ``both``. No day is replayed: each of the two conditions is
     reduced to its unbroken periods, and a finding is open wherever two of them overlap.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, settings=settings)
     declared, named = run_together(
         spark, lambda: _declared_periods(tables), lambda: _named_periods(tables)
     )

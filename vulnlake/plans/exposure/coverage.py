@@ -5,28 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vulnlake.functions.ecosystems import FEED_ALIASES, UNKNOWN, accepted_ecosystems, loose_name
+from vulnlake.functions.ecosystems import UNKNOWN, accepted_ecosystems, loose_name
 from vulnlake.operators.dimensions import distinct_packages
 from vulnlake.operators.joins import skew_join
 from vulnlake.session import materialize
+from vulnlake.settings import Settings
 from vulnlake.sources.tables import Tables
 
-_LOOSE_ALIASES = FEED_ALIASES | {"go": "golang"}
+_LOOSE_ALIASES = {"go": "golang"}
 
 
-def missed_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def missed_matches(
+    spark: SparkSession, data_dir: str, settings: Settings = Settings()
+) -> DataFrame:
     """Advisories that match a declared package loosely, but not by the rules of the fact.
 
     Loose matching folds case and separators in names, folds case in the feed's ecosystem, knows
     that ``go`` is ``golang``, and lets a package from an unclassified manifest match any ecosystem.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, settings=settings)
     revisions = tables.advisories.select(
         F.col("_row_id").alias("_parent_id"), F.col("ghsa_id").alias("advisory_id")
     )
     feed_ecosystem = F.col("package__ecosystem")
+    folded_aliases = {name.lower(): alias for name, alias in settings.aliases.items()}
     loosely_accepted = F.array_union(
-        accepted_ecosystems(F.lower(feed_ecosystem), _LOOSE_ALIASES), F.lit([UNKNOWN])
+        accepted_ecosystems(F.lower(feed_ecosystem), _LOOSE_ALIASES | folded_aliases),
+        F.lit([UNKNOWN]),
     )
     entries = (
         skew_join(tables.vulnerabilities, revisions, "_parent_id")
@@ -40,8 +45,8 @@ def missed_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
     package = ["ecosystem", "name"]
     same_name = F.col("name") == F.col("package__name")
-    same_ecosystem = F.array_contains(accepted_ecosystems(feed_ecosystem), F.col("ecosystem"))
-    is_strict = same_name & same_ecosystem
+    accepted = accepted_ecosystems(feed_ecosystem, settings.aliases)
+    is_strict = same_name & F.array_contains(accepted, F.col("ecosystem"))
     missed = materialize(
         skew_join(entries, packages, ["loose_name", "ecosystem"])
         .groupBy("dependency_id", *package, "advisory_id")

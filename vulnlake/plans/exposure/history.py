@@ -7,22 +7,24 @@ from pyspark.sql import functions as F
 
 from vulnlake.functions.severity import SEVERITY_LABELS, severity_of_rank, severity_rank
 from vulnlake.functions.times import month_key, utc_day, weekend_flag
-from vulnlake.operators.dimensions import CALENDAR_DAYS, CALENDAR_START, date_spine
+from vulnlake.operators.dimensions import date_spine
 from vulnlake.operators.findings import (
     fact_edges,
     finding_totals,
     merge_totals,
-    package_matches,
     summarise_findings,
 )
 from vulnlake.operators.history import dated_edges, latest_revisions, revision_timeline
 from vulnlake.operators.joins import skew_join
+from vulnlake.settings import Settings
 from vulnlake.sources.tables import Tables
 
 
-def exposure_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+def exposure_by_severity(
+    spark: SparkSession, data_dir: str, settings: Settings = Settings()
+) -> DataFrame:
     """For each of the four labels, its findings, patches, repositories and advisories."""
-    totals = _totals(Tables(spark, data_dir), ["severity_label"])
+    totals = _totals(Tables(spark, data_dir, settings=settings), ["severity_label"])
     labels = spark.range(1, numPartitions=1).select(_each_label())
     counts = ["findings", "patched_findings", "repositories", "advisories"]
     return (
@@ -33,14 +35,16 @@ def exposure_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def top_exposed_packages(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
+def top_exposed_packages(
+    spark: SparkSession, data_dir: str, top: int = 20, settings: Settings = Settings()
+) -> DataFrame:
     """The packages of each ecosystem that bring advisories into the most repositories."""
     package = ["ecosystem", "name"]
     widest_first = Window.partitionBy("ecosystem").orderBy(
         F.desc("repositories"), F.desc("advisories"), "name"
     )
     return (
-        summarise_findings(_totals(Tables(spark, data_dir), package), package)
+        summarise_findings(_totals(Tables(spark, data_dir, settings=settings), package), package)
         .withColumn("place", F.row_number().over(widest_first))
         .where(F.col("place") <= top)
         .withColumn("worst_severity", severity_of_rank(F.col("max_rank")))
@@ -48,9 +52,11 @@ def top_exposed_packages(spark: SparkSession, data_dir: str, top: int = 20) -> D
     )
 
 
-def weakness_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+def weakness_exposure(
+    spark: SparkSession, data_dir: str, settings: Settings = Settings()
+) -> DataFrame:
     """Findings by the weakness classes of their revision; those without any count as ``none``."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, settings=settings)
     weaknesses = tables.cwes.dropna().toDF("internal_id", "cwe_id").distinct()
     matches = skew_join(tables.matches, weaknesses, "internal_id", "left")
     matches = matches.fillna({"cwe_id": "none"})
@@ -60,12 +66,12 @@ def weakness_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def exposure_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def exposure_cube(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Totals for every combination of month, ecosystem and severity.
 
     A column that is left out is null and sets a bit of ``rolled_up``: 4, 2 and 1 in that order.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, settings=settings)
     edges = fact_edges(tables.relations).withColumn("month", month_key(F.col("scanned_on")))
     bits = {"month": 4, "ecosystem": 2, "severity_label": 1}
     totals = finding_totals(edges, tables.matches, ["month"], ["ecosystem", "severity_label"])
@@ -84,17 +90,20 @@ def exposure_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def daily_exposure_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_exposure_trend(
+    spark: SparkSession, data_dir: str, settings: Settings = Settings()
+) -> DataFrame:
     """Findings per calendar day and label, quiet days included, with a seven-day total.
 
     ``new_repositories`` are those that had no finding of the label on an earlier day. Findings
     outside the date dimension play no part.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, settings=settings)
+    start, days = settings.calendar_start, settings.calendar_days
     day, label = "full_date", "severity_label"
     usage = (
         fact_edges(tables.relations)
-        .where(F.datediff("scanned_on", F.lit(CALENDAR_START)).between(0, CALENDAR_DAYS - 1))
+        .where(F.datediff("scanned_on", F.lit(start)).between(0, days - 1))
         .withColumnRenamed("scanned_on", day)
     )
     weights = tables.matches.groupBy("dependency_id", label).agg(F.count("*").alias("findings"))
@@ -114,7 +123,7 @@ def daily_exposure_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     any_label = F.max("findings").over(Window.partitionBy(day))
     all_days = Window.partitionBy(label)
     return (
-        date_spine(spark)
+        date_spine(spark, start, days)
         .select(day, _each_label(), weekend_flag(F.col(day)).alias("is_weekend"))
         .join(daily, [day, label], "left")
         .fillna(0)
@@ -131,13 +140,15 @@ def daily_exposure_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def superseded_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+def superseded_findings(
+    spark: SparkSession, data_dir: str, settings: Settings = Settings()
+) -> DataFrame:
     """Per advisory, how far the fact overstates it by keeping every revision.
 
     Its findings are ``live`` on the revision in force, ``withdrawn`` on a latest revision that is
     withdrawn, and ``superseded`` on any earlier one.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, settings=settings)
     latest = latest_revisions(tables.advisories).select(
         F.col("_row_id").alias("internal_id"),
         F.when(F.col("withdrawn_at").isNull(), "live").otherwise("withdrawn").alias("standing"),
@@ -153,20 +164,22 @@ def superseded_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def findings_as_of_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+def findings_as_of_detection(
+    spark: SparkSession, data_dir: str, settings: Settings = Settings()
+) -> DataFrame:
     """What was known when: each fetch against only the revisions in force at that moment.
 
     A revision is first tied to the days in its period on which its package was seen. Edges then
     join on package and day, so none is compared with the whole history of an advisory.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, settings=settings)
     columns = ["_row_id", "ghsa_id", "updated_at", "severity", "cvss__score", "withdrawn_at"]
     in_force = revision_timeline(tables.advisories.select(*columns)).where(
         F.col("withdrawn_at").isNull()
     )
     revision = ["internal_id", "advisory_id", "severity_label"]
     period = ["updated_at", "next_time"]
-    matches = package_matches(tables.components, tables.vulnerabilities, in_force, period)
+    matches = tables.matches_with(in_force, period)
     periods = matches.select("dependency_id", *revision, *period).distinct()
     start, end = F.col("updated_at"), F.col("next_time")
     edges = dated_edges(tables.relations)

@@ -13,18 +13,21 @@ from vulnlake.operators.history import current_edges
 from vulnlake.operators.joins import skew_join
 from vulnlake.operators.ordering import competition_rank
 from vulnlake.session import materialize
+from vulnlake.settings import Settings
 from vulnlake.sources.tables import Tables
 
 
-def open_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_findings(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """What each repository declared when last fetched, against each advisory in force."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, settings=settings)
     return findings.open_findings(tables.relations, tables.live_matches)
 
 
-def repository_risk_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def repository_risk_scorecard(
+    spark: SparkSession, data_dir: str, settings: Settings = Settings()
+) -> DataFrame:
     """Every repository with its open advisories by label, ranked from the most critical."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, settings=settings)
     declared = current_edges(tables.relations, "repo_id", "scanned_on", "dependency_id")
     scan = ["repo_id", "scanned_on"]
     package, advisory = ["dependency_id"], ["advisory_id", "severity_label"]
@@ -51,9 +54,11 @@ def repository_risk_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return competition_rank(cards, worst_first, "risk_rank")
 
 
-def owner_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+def owner_exposure(
+    spark: SparkSession, data_dir: str, settings: Settings = Settings()
+) -> DataFrame:
     """Open findings by the owner of the repository, with the advisory that is most widespread."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, settings=settings)
     owner = F.split_part("purl", F.lit("/"), F.lit(2))
     owners = (
         tables.components.where(F.col("ecosystem") == REPOSITORY_ECOSYSTEM)

@@ -12,6 +12,7 @@ from vulnlake.functions.times import date_key
 from vulnlake.operators.findings import fact_edges
 from vulnlake.operators.joins import skew_join
 from vulnlake.plans.gold.build import DIMENSIONS
+from vulnlake.settings import Settings
 from vulnlake.sources.tables import Tables
 
 # The column of each dimension that analysts join the fact to.
@@ -23,12 +24,14 @@ _JOIN_COLUMNS = {
 }
 
 
-def gold_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_key_audit(
+    spark: SparkSession, data_dir: str, settings: Settings = Settings()
+) -> DataFrame:
     """Per dimension, how many findings a join to it would lose or multiply.
 
     Neither the fact nor the joins are built: both sides are counted per key and compared.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, settings=settings)
     partners = [
         DIMENSIONS[name](tables).select(F.lit(name), F.col(key).cast("string"), F.lit(0), F.lit(1))
         for name, key in _JOIN_COLUMNS.items()

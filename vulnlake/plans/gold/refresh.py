@@ -20,6 +20,7 @@ from vulnlake.operators.findings import fact_from_matches
 from vulnlake.operators.joins import restricted_to, skew_join
 from vulnlake.schemas import BIGINT, BOOLEAN, STRING, TIMESTAMP, record
 from vulnlake.session import materialize, run_together, work_folder
+from vulnlake.settings import Settings
 from vulnlake.sources.files import Folder
 from vulnlake.sources.stores import scan_folders
 from vulnlake.sources.tables import Tables, read_table, table_files
@@ -40,12 +41,13 @@ def refresh_fact_incrementally(
     data_dir: str,
     output: str | None = None,
     cutoffs: Sequence[datetime | None] = MONTHLY_CUTOFFS,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Refresh the fact in ``output`` once per cutoff, and return it with each row's ``refresh_no``.
 
     A refresh sees the edges and revisions dated before its cutoff, or all of them for ``None``.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, settings=settings)
     fact = GrowingFact(
         Folder(spark, output or work_folder(spark, "fact")),
         materialize(table_files(spark, data_dir, "dependency_relations")),

@@ -19,6 +19,7 @@ from vulnlake.operators.history import current_edges, live_revisions, warehouse_
 from vulnlake.operators.joins import skew_join
 from vulnlake.operators.manifests import explode_dependencies
 from vulnlake.session import materialize, run_together
+from vulnlake.settings import Settings
 from vulnlake.sources.tables import Tables
 
 _DISTANCE_COLUMNS = {0: "direct", 1: "one_hop", 2: "two_hops"}
@@ -30,18 +31,22 @@ def warehouse_repository_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse_links(tables.relations, tables.components).toDF("src_id", "dst_id", "packages")
 
 
-def transitive_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+def transitive_exposure(
+    spark: SparkSession, data_dir: str, settings: Settings = Settings()
+) -> DataFrame:
     """Per crawl request, the advisories in force within its reach, and where each is nearest."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, settings=settings)
     visits = materialize(crawl_visits(tables.requests, tables.snapshot_sources))
     visited = visits.select("snapshot_id").distinct()
     used = tables.snapshots.join(visited, "snapshot_id", "left_semi")
-    packages = explode_dependencies(used).select("snapshot_id", "name", "ecosystem")
+    entries = explode_dependencies(used, settings.manifest_rules)
+    packages = entries.select("snapshot_id", "name", "ecosystem")
 
+    matches = match_affected_packages(packages, tables.vulnerabilities, settings.aliases)
     live = project_advisories(live_revisions(tables.advisories))
     advisory = ["advisory_id", "severity_label"]
     hits = (
-        join_advisory_details(match_affected_packages(packages, tables.vulnerabilities), live)
+        join_advisory_details(matches, live)
         .select("snapshot_id", *advisory)
         .distinct()
     )
@@ -56,14 +61,16 @@ def transitive_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def advisory_blast_radius(spark: SparkSession, data_dir: str, max_links: int = 2) -> DataFrame:
+def advisory_blast_radius(
+    spark: SparkSession, data_dir: str, max_links: int = 2, settings: Settings = Settings()
+) -> DataFrame:
     """Per advisory in force, how many repositories it hits directly and one or two links away.
 
     With a higher ``max_links`` there are further columns ``3_hops`` and so on. The counts are
     exact, yet no advisory is ever paired with a repository: each repository's dependents are
     gathered once as bitmaps, and those are united per package and then per set of packages.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, settings=settings)
     advisory = ["advisory_id", "severity_label"]
     scanned = tables.relations.select(F.col("parent_id").alias("name")).distinct()
     links = warehouse_links(tables.relations, tables.components)
@@ -94,9 +101,11 @@ def advisory_blast_radius(spark: SparkSession, data_dir: str, max_links: int = 2
     return skew_join(searches, sizes, "seed").drop("seed")
 
 
-def critical_exposure_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+def critical_exposure_paths(
+    spark: SparkSession, data_dir: str, settings: Settings = Settings()
+) -> DataFrame:
     """For each repository that can reach a critical open finding, a shortest chain that does."""
-    graph = _ranked_graph(Tables(spark, data_dir), ["name"])
+    graph = _ranked_graph(Tables(spark, data_dir, settings=settings), ["name"])
     is_critical = F.col("own_rank") == severity_rank(F.lit("critical"))
     return graphs.shortest_paths(graph, is_critical).select(
         F.element_at("path", 1).alias("repo_id"),
@@ -106,12 +115,14 @@ def critical_exposure_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def inherited_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+def inherited_severity(
+    spark: SparkSession, data_dir: str, settings: Settings = Settings()
+) -> DataFrame:
     """Each repository's worst open severity, and the worst among all that it depends on.
 
     Vertices are numbered worst first, so the least ID that reaches one names the origin.
     """
-    graph = _ranked_graph(Tables(spark, data_dir), [F.desc("own_rank"), "name"])
+    graph = _ranked_graph(Tables(spark, data_dir, settings=settings), [F.desc("own_rank"), "name"])
     origin = F.when(F.col("own_rank") > 0, F.col("id"))
     exposed = graph.vertices.select("id", origin.alias("origin"))
     inherited = graphs.propagate(exposed, graphs.reverse(graph.links), F.min)

@@ -10,13 +10,16 @@ from vulnlake.operators.findings import package_matches
 from vulnlake.operators.history import current_edges, live_revisions
 from vulnlake.operators.joins import skew_join
 from vulnlake.session import materialize, run_together
+from vulnlake.settings import Settings
 from vulnlake.sources.tables import Tables
 
 # From the least to the most alarming.
 VERDICTS = ("safe", "unreadable_range", "unversioned", "possibly_affected", "affected")
 
 
-def native_version_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+def native_version_matching(
+    spark: SparkSession, data_dir: str, settings: Settings = Settings()
+) -> DataFrame:
     """Give each open finding a ``verdict`` by the notation and version order of its ecosystem.
 
     - ``affected``: the advisory's ranges cover every version that the requirement allows.
@@ -28,17 +31,19 @@ def native_version_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     Each distinct text is parsed once per ecosystem. A package that has been seen under several
     ecosystems gets the most alarming of their verdicts.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, settings=settings)
     return _judged_findings(tables, tables.relations, tables.vulnerabilities)
 
 
-def native_notation_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+def native_notation_findings(
+    spark: SparkSession, data_dir: str, settings: Settings = Settings()
+) -> DataFrame:
     """The verdicts of :func:`native_version_matching` once the native tables are added to silver.
 
     ``native_requirements`` holds further edges and ``native_ranges`` further affected-package
     entries, written as each ecosystem's own tools write them.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, settings=settings)
     return _judged_findings(
         tables,
         tables.relations.union(tables.read("native_requirements")),
@@ -49,11 +54,11 @@ def native_notation_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def _judged_findings(tables: Tables, relations: DataFrame, vulnerabilities: DataFrame) -> DataFrame:
     package, advisory = ["dependency_id", "ecosystem"], ["advisory_id", "severity_label"]
     range_text = F.nullif(F.trim("vulnerable_version_range"), F.lit("")).alias("text")
-    live = live_revisions(tables.advisories)
+    live, aliases = live_revisions(tables.advisories), tables.settings.aliases
     declared, matches = run_together(
         tables.spark,
         lambda: materialize(current_edges(relations, "repo_id", "dependency_id", "version")),
-        lambda: package_matches(tables.components, vulnerabilities, live),
+        lambda: package_matches(tables.components, vulnerabilities, live, aliases=aliases),
     )
     entries = matches.select(*package, *advisory, range_text, F.lit(False).alias("is_requirement"))
     requirements = skew_join(

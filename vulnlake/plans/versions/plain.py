@@ -24,6 +24,7 @@ from vulnlake.operators.history import current_edges, dated_edges, scan_sequence
 from vulnlake.operators.joins import skew_join
 from vulnlake.operators.ordering import greatest_before, least_after, running_total, with_running
 from vulnlake.session import materialize, run_together
+from vulnlake.settings import Settings
 from vulnlake.sources.tables import Tables
 
 _REQUIREMENT = ["dependency_id", "version"]
@@ -47,9 +48,11 @@ def requirement_styles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def version_aware_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+def version_aware_findings(
+    spark: SparkSession, data_dir: str, settings: Settings = Settings()
+) -> DataFrame:
     """Each open finding as ``unpinned``, ``affected``, ``unreadable_range`` or ``safe``."""
-    declared, matches = _declared_and_matches(Tables(spark, data_dir))
+    declared, matches = _declared_and_matches(Tables(spark, data_dir, settings=settings))
     verdict = (
         F.when(F.bool_or(F.col("pin").isNull()), "unpinned")
         .when(F.bool_or(_is_affected()), "affected")
@@ -66,9 +69,11 @@ def version_aware_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def requirement_range_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def requirement_range_overlap(
+    spark: SparkSession, data_dir: str, settings: Settings = Settings()
+) -> DataFrame:
     """For each requirement and range that meet in an open finding, how far the two overlap."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, settings=settings)
     text = "vulnerable_version_range"
     ranges = tables.live_matches.select("dependency_id", text).distinct()
     return (
@@ -82,9 +87,11 @@ def requirement_range_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def upgrade_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+def upgrade_targets(
+    spark: SparkSession, data_dir: str, settings: Settings = Settings()
+) -> DataFrame:
     """For each affected pin, the lowest patched version above it that escapes every advisory."""
-    declared, matches = _declared_and_matches(Tables(spark, data_dir))
+    declared, matches = _declared_and_matches(Tables(spark, data_dir, settings=settings))
     usage = declared.groupBy(*_REQUIREMENT).agg(F.count("*").alias("repositories"))
     affected = (
         skew_join(_with_pin(usage), _ranges(matches), "dependency_id")
@@ -108,13 +115,15 @@ def upgrade_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def exposure_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def exposure_episodes(
+    spark: SparkSession, data_dir: str, settings: Settings = Settings()
+) -> DataFrame:
     """How long each repository stayed on a version that an advisory in force names.
 
     An episode is a longest run of consecutive scans that are exposed to one advisory. The next
     scan closes it, if there is one.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, settings=settings)
     edges = dated_edges(tables.relations)
     affected = materialize(
         skew_join(_pins(edges), _ranges(tables.live_matches), "dependency_id")

@@ -14,13 +14,18 @@ from vulnlake.operators.joins import restricted_to, skew_join
 from vulnlake.operators.nested import flatten_structs
 from vulnlake.schemas import STRING, record
 from vulnlake.session import materialize, run_together, work_folder
+from vulnlake.settings import Settings
 from vulnlake.sources.stores import AppendTable
 from vulnlake.sources.tables import Tables, stream_table
 from vulnlake.streaming.runner import Pace, run_batches
 
 
 def stream_findings(
-    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    pace: Pace = Pace(),
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Append the fact rows of edges as they arrive, and return the table so far.
 
@@ -29,7 +34,7 @@ def stream_findings(
     """
     output = output or work_folder(spark, "findings")
     edges = stream_table(spark, data_dir, "dependency_relations", pace.source_options())
-    matches = Tables(spark, data_dir).matches
+    matches = Tables(spark, data_dir, settings=settings).matches
     findings = AppendTable(spark, f"{output}/findings", fact_from_matches(edges, matches).schema)
     quarantine = AppendTable(spark, f"{output}/quarantined_edges", edges.schema)
 
@@ -45,7 +50,11 @@ def stream_findings(
 
 
 def stream_advisory_alerts(
-    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    pace: Pace = Pace(),
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Alert each repository once per high or critical advisory on a package it now declares.
 
@@ -53,7 +62,7 @@ def stream_advisory_alerts(
     advisory is served or revised, and never retracted. Returns the alerts so far.
     """
     output = output or work_folder(spark, "alerts")
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, settings=settings)
     packages, declared = run_together(
         spark,
         lambda: materialize(distinct_packages(tables.components)),
@@ -63,7 +72,7 @@ def stream_advisory_alerts(
 
     def store(entries: DataFrame, name: str) -> None:
         affected = (
-            match_affected_packages(packages, entries)
+            match_affected_packages(packages, entries, settings.aliases)
             .select("dependency_id", F.col("internal_id").alias("advisory_id"))
             .distinct()
         )
