@@ -15,9 +15,10 @@ from vulnlake.llm.decontamination import find_benchmark_leaks
 from vulnlake.llm.license_scan import scan_licenses
 from vulnlake.llm.line_dedup import drop_common_lines
 from vulnlake.llm.pretokens import vocabulary_file
-from vulnlake.llm.queries import RANKS_FILE, TOKENIZER_FILE
+from vulnlake.llm.queries import PIECES_FILE, RANKS_FILE, TOKENIZER_FILE
 from vulnlake.llm.secret_scan import scan_secrets
 from vulnlake.llm.substring_dedup import remove_repeated_substrings
+from vulnlake.llm.token_alignment import align_documents, count_links, tokenizer_pair
 from vulnlake.llm.token_counts import count_tokens
 from vulnlake.llm.toxicity import score_toxicity, train_toxicity
 
@@ -48,6 +49,11 @@ def leaks(docs):
     return find_benchmark_leaks(docs, benchmark, block_length=1)
 
 
+def alignments(docs, **options):
+    tokenizers = tokenizer_pair(docs, *map(vocabulary_file, (TOKENIZER_FILE, PIECES_FILE)))
+    return align_documents(docs, tokenizers, dictionary=count_links(docs, tokenizers), **options)
+
+
 OPERATORS = {
     "encode": lambda docs: encode_documents(docs, read_ranks(vocabulary_file(RANKS_FILE))),
     "count": lambda docs: count_tokens(docs, vocabulary_file(TOKENIZER_FILE)),
@@ -57,6 +63,8 @@ OPERATORS = {
     "leaks": leaks,
     "licenses": scan_licenses,
     "substrings": remove_repeated_substrings,
+    "alignments": alignments,
+    "joined alignments": lambda docs: alignments(docs, max_broadcast_pairs=-1),
 }
 
 

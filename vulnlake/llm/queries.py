@@ -1,6 +1,6 @@
 """Each corpus operator applied to a whole table of a data folder, with its results in brief.
 
-The folder holds ``documents``, ``labels``, ``benchmark`` and ``embeddings`` as ``<name>.parquet``.
+The folder holds ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings`` as Parquet.
 Texts and token lists are reported by their SHA-256; the operators themselves return them in full.
 """
 
@@ -19,13 +19,25 @@ from vulnlake.llm.pretokens import vocabulary_file
 from vulnlake.llm.secret_scan import RULES, scan_secrets
 from vulnlake.llm.simhash import near_duplicate_groups
 from vulnlake.llm.substring_dedup import remove_repeated_substrings
+from vulnlake.llm.token_alignment import align_documents, count_links, tokenizer_pair
 from vulnlake.llm.token_counts import count_tokens
 from vulnlake.llm.toxicity import score_toxicity, train_toxicity
+from vulnlake.llm.url_filter import ALLOW, BLOCK, filter_urls, rule_table
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECES_FILE = "piece_bpe_32k.model"
 TOXIC_FROM = 0.5
 
+# Each rule is a verdict, a host and the start of a path.
+URL_RULES = (
+    (ALLOW, "com", "/"),
+    (BLOCK, "example.com", "/en/"),
+    (ALLOW, "www.example.com", "/en/"),
+    (BLOCK, "net", "/es/"),
+    (BLOCK, "net", "/fr/"),
+)
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """One of the corpus tables, as it is stored."""
@@ -154,3 +166,22 @@ def deduplicated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_substrings(read_corpus_table(spark, data_dir), window=35).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
     )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed: by its rule, or by its likeness to the pages that have one."""
+    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
+    return filter_urls(pages, rule_table(spark, URL_RULES)).drop("url")
+
+
+def tokenizer_alignments(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How two tokenizers' tokens group in each document, and how usual its links are."""
+    docs = read_corpus_table(spark, data_dir)
+    files = (vocabulary_file(name, tokenizer_dir) for name in (TOKENIZER_FILE, PIECES_FILE))
+    tokenizers = tokenizer_pair(docs, *files)
+    aligned = align_documents(docs, tokenizers, ["notation"], count_links(docs, tokenizers))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("notation", 256)).otherwise("")
+    sizes = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+    return aligned.select("doc_id", *sizes, digest.alias("groups_sha256"))
