@@ -26,7 +26,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.driver.memory": "8g",
         # On tables this small, the optimising compiler costs more than it gains.
         "spark.driver.extraJavaOptions": (
-            "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            "-XX:+UseParallelGC -Xmn512m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
         ),
     }
     session = build_session("local[*]", settings)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
+from typing import Any
 from unittest import mock
 
 import pyarrow as pa
@@ -49,6 +50,17 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """How many rows the shuffles of a finished query have written, without adaptive execution."""
+
+    def below(node: Any) -> int:
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(at)) for at in range(children.size()))
+
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def written_plans() -> Iterator[list[str]]:
     """Yield a list that gets the physical plan of everything that any thread writes meanwhile."""

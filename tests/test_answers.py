@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 
+import pytest
+
 from tests.support import rows
 from tests.support.comparison import assert_same_rows, bag, defined_rows, records
 from vulnlake.plans.crawl.job import crawl_dependency_graph, crawl_raw_responses
@@ -53,6 +55,20 @@ def test_only_a_usable_answer_supersedes_and_each_is_added_once(spark, tmp_path)
     assert records(store.quarantine.read()) == [responses[1] | {"status": "unreadable"}]
 
 
+def test_a_crawl_after_more_answers_is_a_load_of_its_own(spark, tmp_path):
+    data_dir = rows.write_tables(
+        tmp_path, crawl_requests=[rows.request(1, "a/app")], dependency_snapshots=[]
+    )
+    older, newer = (response(day, "a/app", day, declaring(f"= {day}")) for day in (1, 2))
+    for arrived, version in (([older], "= 1"), ([newer], "= 2"), ([], "= 2")):
+        rows.write_tables(tmp_path, dependency_responses=arrived)
+        edges = crawl_raw_responses(spark, data_dir, data_dir)
+        assert bag(edges.select("version")) == {(version,): 1}
+    assert len(list(tmp_path.glob("bronze/dependency_relations/*"))) == 2
+    with pytest.raises(ValueError, match="new load ID"):
+        crawl_raw_responses(spark, data_dir, data_dir, load_id=1)
+
+
 def test_answers_crawl_like_the_snapshots_they_hold(spark, awkward_rows, awkward_dir, tmp_path):
     statuses = records(defined_rows(awkward_dir, "read_dependency_responses"))
     usable = {row["response_id"] for row in statuses if row["status"] in ("ok", "no_repository")}

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import rows, story
+from tests.support.bucket import on_bucket
 from tests.support.comparison import bag, defined_rows
 from vulnlake.cli import main
 from vulnlake.plans.crawl.job import failed_fetches
@@ -60,7 +61,7 @@ def test_a_scan_that_stops_after_each_stage_repeats_nothing(spark, tmp_path, mon
     result = end_to_end.scan_raw_to_gold(spark, data_dir, str(tmp_path))
 
     assert sizes(spark, tmp_path) == SIZES[2]
-    assert {path.name for path in (tmp_path / "bronze").iterdir()} == set(SILVER)
+    assert {path.name for path in tmp_path.glob("bronze/[!_]*")} == set(SILVER)
     assert set(bag(result.drop("repo_id", "max_score"))) == {
         ("GHSA-1", "moderate", "app", 4, 2),
         ("GHSA-2", "low", "app", 1, 0),
@@ -73,7 +74,7 @@ def test_a_scan_that_stops_after_each_stage_repeats_nothing(spark, tmp_path, mon
     assert bag(failures) == {(1, "acme/checkout", 2, "failed"): 1}
 
 
-def test_commands_one_by_one_from_files(spark, tmp_path):
+def test_commands_one_by_one_from_files_onto_a_bucket(spark, tmp_path):
     (tmp_path / "snapshots.jsonl").write_text(
         "\n".join([*map(rows.json_line, story.SNAPSHOTS), '{"cut'])
     )
@@ -82,14 +83,18 @@ def test_commands_one_by_one_from_files(spark, tmp_path):
     (run_folder / "1.json").write_text(story.FIRST_RUN["body"])
     (run_folder / "2.json").write_text("[]")
 
-    warehouse = f"--warehouse {tmp_path}"
+    root = on_bucket(spark, tmp_path)
+    warehouse = f"--warehouse {root}"
     for command in (
         f"crawl {warehouse} --load-id 7 --repository acme app --depth 3 "
         f"--snapshot-files {tmp_path}/snapshots.jsonl",
         f"load-feed {warehouse} --page-files {tmp_path}/pages",
         f"ingest {warehouse}",
+        f"recover {warehouse} --page-files {tmp_path}/pages",
+        f"compact {warehouse} --target-rows 4",
         f"backfill {warehouse}",
-        f"build-gold --silver {tmp_path}/silver --gold {tmp_path}/gold",
+        f"build-gold --silver {root}/silver --gold {root}/gold",
+        f"correct-gold {warehouse}",
         f"query open_findings --data {tmp_path}/silver --save {tmp_path}/open",
     ):
         assert main(command.split()) == 0
@@ -123,6 +128,7 @@ def test_a_stopped_or_repeated_sync_gives_the_same_tables(
     second = end_to_end.sync_advisories(spark, awkward_dir, str(tmp_path))
     assert bag(first) == bag(second) == bag(defined_rows(awkward_dir, "sync_advisories"))
     assert bag(read_gold(spark, f"{tmp_path}/gold", FACT)) == bag(second.drop("is_new"))
+    assert set(first.inputFiles()) == set(second.inputFiles())
 
 
 @pytest.mark.parametrize("route", ["load-feed ingest", "load-feed backfill ingest"])

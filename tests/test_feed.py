@@ -6,7 +6,8 @@ import pytest
 
 from tests.support import rows, story
 from tests.support.comparison import assert_same_rows, bag, defined_rows
-from vulnlake.plans.feed import job, loader
+from vulnlake.plans.feed import job
+from vulnlake.sources.bronze import Landing
 from vulnlake.sources.feed_state import FeedState
 
 
@@ -29,18 +30,18 @@ def test_loading_run_by_run_equals_loading_at_once(spark, awkward_rows, awkward_
 
 @pytest.mark.parametrize("stop", ["between tables", "before the cursor"])
 def test_a_stop_loses_and_repeats_nothing_though_more_runs_land(spark, tmp_path, monkeypatch, stop):
-    write_bronze = loader.write_bronze
+    write = Landing.write
 
     def stopped(*args):
         raise InterruptedError
 
-    def write_parents_only(records, bronze, table, *load):
-        (write_bronze if table == "advisories" else stopped)(records, bronze, table, *load)
+    def write_parents_only(landing, records, table):
+        (write if table == "advisories" else stopped)(landing, records, table)
 
     data_dir = rows.write_tables(tmp_path, advisory_pages=[story.FIRST_RUN])
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         if stop == "between tables":
-            patch.setattr(loader, "write_bronze", write_parents_only)
+            patch.setattr(Landing, "write", write_parents_only)
         patch.setattr(FeedState, "save", stopped)
         job.load_advisory_feed(spark, data_dir, data_dir)
 

@@ -8,13 +8,16 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tests.support import rows
 from tests.support.comparison import assert_same_rows, bag, defined_rows
+from tests.support.sessions import executed_plan
 from vulnlake.plans.gold import build
 from vulnlake.plans.gold.refresh import MONTHLY_CUTOFFS, RetractionError, refresh_fact_incrementally
 from vulnlake.schemas import SILVER
+from vulnlake.settings import Settings
 from vulnlake.sources.gold import FACT, GOLD_KEYS, QUARANTINED_EDGES, read_gold, register_gold
 from vulnlake.sources.tables import read_table
 
@@ -30,7 +33,7 @@ def test_builds_replace_tables_whole_or_not_at_all(
     build.build_gold(spark, awkward_dir, gold)
     with monkeypatch.context() as patch, pytest.raises(PySparkException, match="lost"):
         broken = spark.range(1).select(F.raise_error("lost").cast("int").alias("x"))
-        patch.setattr(build, "fact_from_dimensions", lambda *tables: broken)
+        patch.setattr(build, "fact_from_matches", lambda *tables: broken)
         build.build_gold(spark, empty_dir, gold)
 
     reader = spark.newSession()
@@ -44,6 +47,25 @@ def test_builds_replace_tables_whole_or_not_at_all(
         assert_same_rows(reader.table(name), defined_rows(awkward_dir, name))
 
 
+def test_lasting_names_switch_together(spark, awkward_dir, empty_dir, tmp_path, monkeypatch):
+    chosen, sql = Settings(database="released"), SparkSession.sql
+    build.build_gold(spark, empty_dir, str(tmp_path), chosen)
+
+    def stop_after_one_view(session, statement):
+        sql(session, statement)
+        if "VIEW" in statement:
+            raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(SparkSession, "sql", stop_after_one_view)
+        build.build_gold(spark, awkward_dir, str(tmp_path), chosen)
+    reader = spark.newSession()
+    for name in GOLD_KEYS:
+        assert_same_rows(reader.table(f"released.{name}"), defined_rows(awkward_dir, name))
+    plan = executed_plan(reader.sql(f"SELECT repo_id FROM released.{FACT} WHERE date_id = 1"))
+    assert plan.count("FileScan") == 1 and "EqualTo(date_id,1)" in plan and "scan_id" not in plan
+
+
 def test_a_missing_table_or_column_fails_the_build(spark, awkward_rows, tmp_path):
     silver = rows.write_tables(tmp_path, **silver_rows(awkward_rows, "advisories_cwes"))
     with pytest.raises(FileNotFoundError, match="advisories_cwes"):
@@ -71,7 +93,7 @@ def test_refreshes_resume_and_add_nothing_twice(spark, awkward_rows, tmp_path):
     repeated = refresh_fact_incrementally(spark, silver, fact)
     assert_same_rows(repeated, defined_rows(silver, "refresh_fact_incrementally"))
     assert set(earlier_files) < set(repeated.inputFiles())
-    assert len(list((tmp_path / "fact").iterdir())) == 3
+    assert len(list(tmp_path.glob("fact/refresh=*"))) == 3
 
 
 def test_refreshes_take_in_late_rows_of_every_table(spark, awkward_rows, awkward_dir, tmp_path):
@@ -82,14 +104,18 @@ def test_refreshes_take_in_late_rows_of_every_table(spark, awkward_rows, awkward
     assert_same_rows(fact.drop("refresh_no"), defined_rows(awkward_dir, FACT))
 
 
-@pytest.mark.parametrize("table", ["dependency_relations", "advisories"])
-def test_a_refresh_notices_that_rows_are_gone(spark, awkward_rows, tmp_path, table):
+def test_a_refresh_notices_that_rows_of_plain_files_are_gone(spark, awkward_rows, tmp_path):
+    def refreshed_without_some(table):
+        (stored,) = (tmp_path / f"{table}.parquet").iterdir()
+        pq.write_table(pq.read_table(stored)[30:], stored)
+        return refresh_fact_incrementally(spark, silver, f"{tmp_path}/fact", [None])
+
     silver = rows.write_tables(tmp_path, **silver_rows(awkward_rows))
     refresh_fact_incrementally(spark, silver, f"{tmp_path}/fact", [None])
-    (stored,) = (tmp_path / f"{table}.parquet").iterdir()
-    pq.write_table(pq.read_table(stored)[30:], stored)
+    fact = refreshed_without_some("advisories")
+    assert_same_rows(fact.drop("refresh_no"), defined_rows(silver, FACT))
     with pytest.raises(RetractionError):
-        refresh_fact_incrementally(spark, silver, f"{tmp_path}/fact", [None])
+        refreshed_without_some("dependency_relations")
 
 
 def test_a_refresh_without_new_matches_opens_only_new_edge_files(

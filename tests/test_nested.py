@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import itertools
 import json
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from tests.support import rows
 from tests.support.comparison import bag, records
 from tests.support.sessions import frame
-from vulnlake.operators.documents import fingerprint, with_document
+from vulnlake.operators.documents import fingerprint, plain_json, with_document
 from vulnlake.operators.evolution import LINEAGE
 from vulnlake.operators.nested import assign_row_lineage, flatten_structs, unnest_child_tables
 from vulnlake.plans.feed.job import advisory_cursor_log, unnest_advisory_lists
@@ -76,6 +78,35 @@ def test_repeated_keys_and_very_long_strings_are_valid_in_any_session(spark, tmp
     assert bag(log.select("bad_pages", "loaded")) == {(0, 1): 1}
 
 
+def test_text_beyond_the_limits_of_the_parser_is_read_only_if_it_is_valid(spark):
+    def deep(core, levels=2500):
+        return "[" * levels + core + "]" * levels
+
+    long_key = '"' + "k" * 60_000 + '"'
+    good = ["1" * 1001, "-0." + "1" * 5000 + "e-7", f"{{{long_key} : 1}}", deep('"]["', 100_000)]
+    good += [deep(f'{{"é": [{deep("1")}, {deep("")}]}}', levels) for levels in range(995, 1001)]
+    bad = [deep("1,"), deep("01"), deep("{]"), deep("1 2"), deep("1")[:-1], deep("1") + "]"]
+    bad += [deep("[}"), deep('"\\x"'), "0" + "1" * 1001, "1" * 1001 + ".", deep("1") + "} {"]
+    bad += [f'{{{long_key[:-1]}\\x": 1}}', f'{{{long_key[:-1]}\\x":}}']
+    parsed = documents(spark, [f'{{"id": {n}, "x": {x}}}' for n, x in enumerate(good + bad)])
+    ids = bag(parsed.select(F.variant_get("document", "$.id", "int")))
+    assert ids == {(number,): 1 for number in range(len(good))} | {(None,): len(bad)}
+
+
+def test_numbers_have_one_fingerprint_for_each_value(spark):
+    digits = ["0", "0.0", "7", "7.00", "70", "0.07", "123.45", "9" * 38, "9" * 38 + ".0", "9" * 39]
+    digits += ["0." + "0" * 37 + "7", "0." + "0" * 38 + "7", "7" + "0" * 37, "7" + "0" * 38]
+    exponents = ["", "e0", "E+1", "e-1", "e-2", "e37", "e38", "e-38", "e-39", "e-400", "e0400"]
+    numbers = list(map("".join, itertools.product(["", "-"], digits, exponents)))
+    texts = frame(spark, "number string", [(number,) for number in numbers])
+    parsed = with_document(texts, F.format_string("[%s ]", "number"), "array", exact_numbers=True)
+    value = F.variant_get("document", "$[0]", "variant")
+    found = bag(parsed.select("number", plain_json(value), fingerprint(F.col("document"))))
+    assert all(Decimal(number) == Decimal(read) for number, read, _ in found)
+    pairs = {(Decimal(number), digest) for number, _, digest in found}
+    assert len(pairs) == len(set(map(Decimal, numbers))) == len({digest for _, digest in pairs})
+
+
 def test_fingerprints_tell_content_from_spelling(spark):
     same = [
         '{"a": 1, "b": [{"c": "x"}]}',

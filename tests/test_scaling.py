@@ -7,11 +7,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support import rows
 from tests.support.comparison import assert_same_rows, bag, defined_rows
-from tests.support.sessions import executed_plan, settings, written_plans
+from tests.support.sessions import executed_plan, settings, shuffled_rows, written_plans
 from vulnlake.catalog import all_queries
+from vulnlake.operators.bloom import might_be_among
+from vulnlake.operators.findings import fact_from_matches
 from vulnlake.operators.joins import restricted_to, skew_join
 from vulnlake.session import materialize
+from vulnlake.sources.gold import FACT
 from vulnlake.sources.tables import Tables
 
 # Makes kilobytes behave like the gigabytes of a cluster: nothing is small enough to broadcast.
@@ -70,6 +74,40 @@ def test_the_fact_reads_edges_once_and_no_long_text(spark, sample_dir):
     assert "ghsa_id" in scanned and not re.search("description|summary|purl|github_url", scanned)
 
 
+def test_the_bloom_filter_passes_every_key_and_few_others(spark):
+    keys, numbers = spark.range(0, 100_000, 10), spark.range(100_000)
+    for max_words, most_passed in ((1 << 20, 11_500), (500, 60_000)):
+        passed = numbers.where(might_be_among(F.col("id"), keys, max_words))
+        total, of_keys = passed.select(F.count("*"), F.count_if(F.col("id") % 10 == 0)).first()
+        assert of_keys == 10_000 <= total < most_passed
+
+
+def test_unmatched_edges_stay_out_of_the_shuffle(spark, large_sample_dir):
+    tables = Tables(spark, large_sample_dir)
+    edges, packages = tables.relations, tables.matches.select("dependency_id").toDF("child_id")
+    unmatched = edges.join(packages, "child_id", "left_anti").count()
+    with settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
+        fact = fact_from_matches(edges, tables.matches)
+        assert fact.toArrow().num_rows == defined_rows(large_sample_dir, FACT).num_rows
+    shuffled = shuffled_rows(fact) - tables.matches.count()
+    assert unmatched > edges.count() / 2 > shuffled
+    assert shuffled < edges.count() - 0.95 * unmatched
+
+
+@pytest.mark.parametrize("parent, scans", [(rows.purl_id("app"), 1), ("no UUID", 2)])
+@pytest.mark.parametrize("has_matches", [True, False])
+def test_edges_are_scanned_again_only_if_some_are_malformed(
+    spark, awkward_rows, tmp_path, parent, scans, has_matches
+):
+    own = {"dependency_relations": [rows.edge(parent, "child", rows.at())]}
+    own["advisories"] = awkward_rows["advisories"] if has_matches else []
+    data_dir = rows.write_tables(tmp_path, **awkward_rows | own)
+    with written_plans() as plans:
+        all_queries()[FACT](spark, data_dir)
+    assert spark.table("quarantined_edges").count() == scans - 1
+    assert sum("child_id" in scanned_columns(plan) for plan in plans) == scans or not has_matches
+
+
 def test_a_sync_parses_its_pages_once_and_builds_its_fact_once(spark, sample_dir):
     with written_plans() as plans:
         returned = executed_plan(all_queries()["sync_advisories"](spark, sample_dir))

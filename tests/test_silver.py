@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import os
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.support import rows
+from tests.support.bucket import on_bucket
 from tests.support.comparison import assert_same_rows, bag, defined_rows
 from tests.support.sessions import settings
 from vulnlake.operators.lines import accepted, check_lines
@@ -20,12 +22,14 @@ from vulnlake.plans.silver.audit import silver_integrity_audit
 from vulnlake.plans.silver.backfill import backfill_silver
 from vulnlake.plans.silver.upserts import upsert_current_components, upsert_latest_advisories
 from vulnlake.schemas import ADVISORY_TABLES, SILVER
-from vulnlake.sources.bronze import read_bronze, read_bronze_lines, stream_bronze_files
-from vulnlake.sources.silver import quarantine_table
+from vulnlake.sources.bronze import Landing, read_bronze, read_bronze_lines, route_tables
+from vulnlake.sources.files import Folder
+from vulnlake.sources.silver import quarantine_table, silver_table
 from vulnlake.sources.tables import read_table
 from vulnlake.streaming import ingest
 from vulnlake.streaming.edges import stream_edge_lifetimes
 from vulnlake.streaming.runner import Pace
+from vulnlake.streaming.watch import stream_bronze_files
 
 EDGES = "dependency_relations"
 
@@ -89,6 +93,45 @@ def test_each_file_enters_once_however_late(spark, tmp_path):
     }
 
 
+def test_files_are_remembered_in_the_ledger_and_not_by_the_stream(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("vulnlake.streaming.watch._NAMES_AT_ONCE", 2)
+    for letter in "abc":
+        land(tmp_path, f"1.[{letter}]{{*}}.jsonl", edge_line(letter))
+    resume(spark, tmp_path)
+    land(tmp_path, "2.jsonl", edge_line("d"))
+    (tmp_path / "silver" / "ledgers" / EDGES / "stopped.json").write_text('{"file_name": "2.js')
+    resume(spark, tmp_path)
+    assert parents(spark, tmp_path) == "abcd"
+    checkpoint = [path for path in tmp_path.glob("silver/checkpoints/**/*") if path.is_file()]
+    assert checkpoint and not any(b".jsonl" in path.read_bytes() for path in checkpoint)
+
+
+def test_a_stopped_load_is_unseen_and_its_retry_enters_once(spark, tmp_path, monkeypatch):
+    root = on_bucket(spark, tmp_path)
+    given = rows.write_tables(tmp_path, dependency_relations=[rows.edge("a", "b", rows.at())])
+    edges, write = read_table(spark, given, EDGES), Landing.write
+
+    def write_edges_only(landing, records, table):
+        if table != EDGES:
+            raise InterruptedError
+        write(landing, records, table)
+
+    def seen():
+        resume(spark, root)
+        scanned = read_bronze(spark, f"{root}/bronze", EDGES, SILVER[EDGES])
+        lines = read_bronze_lines(spark, f"{root}/bronze")
+        return parents(spark, root), scanned.count(), lines.count()
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Landing, "write", write_edges_only)
+        patch.setattr(Folder, "remove_own", lambda folder: False)
+        route_tables({EDGES: edges, "copy": edges}, f"{root}/bronze", 1)
+    assert any(tmp_path.glob(f"bronze/{EDGES}/*/part-*")) and seen() == ("", 0, 0)
+    for _ in range(2):
+        route_tables({EDGES: edges, "copy": edges}, f"{root}/bronze", 1)
+    assert seen() == ("a", 1, 2)
+
+
 def test_silver_rejects_glued_lines_that_the_unchecked_scan_half_reads(spark, tmp_path):
     land(tmp_path, "1.jsonl", edge_line("a") + edge_line("b"), edge_line("c"))
     scanned = read_bronze(spark, f"{tmp_path}/bronze", EDGES, SILVER[EDGES])
@@ -108,15 +151,16 @@ def test_a_batch_that_stopped_halfway_is_completed(spark, tmp_path, monkeypatch)
 
 def test_a_running_stream_takes_files_as_they_land(spark, tmp_path):
     pace = Pace(every="200 milliseconds")
-    lines = stream_bronze_files(spark, f"{tmp_path}/bronze", EDGES, pace.source_options())
+    lines = stream_bronze_files(spark, f"{tmp_path}/bronze", EDGES, f"{tmp_path}/ledger", pace)
+    silver_table(spark, f"{tmp_path}/silver", EDGES).create()
     query = ingest.stream_to_silver(lines, f"{tmp_path}/silver", EDGES, pace=pace)
     try:
         for load, seen in enumerate(["a", "ab"]):
             upload = land(tmp_path, f"{load}.tmp", edge_line(seen[-1]))
             upload.rename(upload.with_suffix(".jsonl"))
-            # The first call may be answered by a listing that began before the file landed.
-            query.processAllAvailable()
-            query.processAllAvailable()
+            deadline = time.monotonic() + 120
+            while parents(spark, tmp_path) != seen and time.monotonic() < deadline:
+                query.awaitTermination(1)
             assert parents(spark, tmp_path) == seen
     finally:
         query.stop()

@@ -23,6 +23,7 @@ UNDEFINED = (
     "approx_rolling_exposure",
     "approx_transitive_dependents",
     "cluster_repository_stacks",
+    "compact_silver",
     "crawl_raw_responses",
     "estimate_cvss_score",
     "evolved_lines",

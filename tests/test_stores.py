@@ -5,30 +5,56 @@ from __future__ import annotations
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
+from tests.support.bucket import on_bucket
 from tests.support.comparison import bag
 from vulnlake.operators import manifests
 from vulnlake.plans.crawl.snapshots import cap_manifest_entries, read_dependency_responses
 from vulnlake.schemas import BIGINT, record
 from vulnlake.session import materialize, release, shared_folder, write_and_reread
-from vulnlake.sources.files import Folder
-from vulnlake.sources.stores import MergedTable
+from vulnlake.sources.files import Folder, hadoop_path, last_number
+from vulnlake.sources.stores import AppendTable, MergedTable
 from vulnlake.sources.tables import Tables
 
 
-def test_a_folder_appears_whole_or_not_at_all(spark, tmp_path):
+def test_an_entry_appears_whole_or_not_at_all(spark, tmp_path):
     root = Folder(spark, str(tmp_path))
-    with pytest.raises(InterruptedError), root.creating("entry") as staging:
-        staging.write_note({"writer": 0})
+    with pytest.raises(InterruptedError), root.creating("entry") as attempt:
+        (attempt / "file").write_text("0")
         raise InterruptedError
-    assert root.names("") == []
+    assert (root.commits(""), list(root.entries())) == ([], [])
 
-    with pytest.raises(FileExistsError), root.creating("entry") as slower:
-        slower.write_note({"writer": 1})
-        with root.creating("entry") as faster:
-            faster.write_note({"writer": 2})
-    assert (root.names(""), (root / "entry").read_note()) == (["entry"], {"writer": 2})
+    with pytest.raises(FileExistsError), root.creating("entry", {"writer": 1}) as slower:
+        (slower / "file").write_text("1")
+        with root.creating("entry", {"writer": 2}) as faster:
+            (faster / "file").write_text("2")
+    assert (root.commits(""), root.note("entry")["writer"]) == (["entry"], 2)
+    assert [entry.name for entry in root.entries()] == [root.committed("entry").name]
+
+
+def test_a_marker_that_a_stop_left_empty_commits_nothing(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), record(id=BIGINT))
+    (tmp_path / "_commits").mkdir()
+    (tmp_path / "_commits" / "batch=1").touch()
+    assert table.batches() == []
+    table.append(spark.range(2), "1")
+    assert table.read().count() == 2
+
+
+@pytest.mark.parametrize("count", [0, 1, 2, 3, 7, 8, 1000])
+def test_the_last_marker_is_found_in_a_few_probes(count):
+    probes = []
+    assert last_number(lambda at: probes.append(at) or ({} if at <= count else None)) == count
+    assert len(probes) <= 2 * count.bit_length() + 1
+
+
+def test_the_made_up_bucket_refuses_to_rename_folders(spark, tmp_path):
+    (tmp_path / "folder").mkdir()
+    system, path = hadoop_path(spark, f"{on_bucket(spark, tmp_path)}/folder")
+    with pytest.raises(Py4JJavaError, match="cannot rename"):
+        system.rename(path, path.suffix("-moved"))
 
 
 def test_merged_batches_count_once_across_rewrites(spark, tmp_path):

@@ -73,3 +73,15 @@ def test_fields_and_lists_may_appear_change_type_and_collide(spark, tmp_path):
     names = dict(numbers.select("number_value", "column_name").collect())
     assert names[1] == names[3] == "a__b"
     assert names[2].startswith("a__b~") and names[4].startswith("_row_id~")
+
+
+def test_numbers_land_with_all_their_digits(spark, tmp_path):
+    numbers = {"huge": "1e999", "long": "1" * 1200, "small": "-25e-61"}
+    members = "".join(f', "{name}": {number}' for name, number in numbers.items())
+    body = f'[{{"updated_at": "2026-02-01T00:00:00Z"{members}}}]'
+    data_dir = rows.write_tables(tmp_path, advisory_pages=[rows.page(1, rows.at(40), body)])
+    landed = land_whole_advisories(spark, data_dir, data_dir).where("kind = 'number'")
+    values = dict(landed.select("column_name", "number_value").collect())
+    assert values == {name: float(number) for name, number in numbers.items()}
+    ((line,),) = spark.read.text(f"{tmp_path}/bronze/advisories/*").collect()
+    assert all(f'"{name}":{number}' in line for name, number in numbers.items())

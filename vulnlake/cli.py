@@ -12,9 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from vulnlake.catalog import all_queries
 from vulnlake.plans.crawl.job import run_crawl, run_crawl_with_answers
 from vulnlake.plans.feed.loader import run_feed_load
+from vulnlake.plans.feed.recovery import run_recovery
 from vulnlake.plans.gold.build import build_gold
+from vulnlake.plans.gold.correction import correct_gold
 from vulnlake.plans.gold.end_to_end import run_scan, run_sync
 from vulnlake.plans.silver.backfill import backfill_silver
+from vulnlake.plans.silver.compaction import TARGET_ROWS, import_history, run_compaction
+from vulnlake.plans.silver.repair import run_repair
 from vulnlake.session import build_session
 from vulnlake.settings import Settings, read_settings
 from vulnlake.sources.bronze import read_bronze_lines
@@ -60,6 +64,13 @@ def _load_feed(spark: SparkSession, arguments: Arguments) -> None:
     run_feed_load(_pages(spark, arguments), lake.state, lake.bronze, arguments.settings)
 
 
+def _recover(spark: SparkSession, arguments: Arguments) -> None:
+    """Land the advisory revisions that came late or in a failed run."""
+    lake, pages = arguments.warehouse, _pages(spark, arguments)
+    silver = arguments.history or lake.silver
+    run_recovery(pages, lake.state, silver, lake.bronze, settings=arguments.settings)
+
+
 def _ingest(spark: SparkSession, arguments: Arguments) -> None:
     """Move new bronze files into silver."""
     lake = arguments.warehouse
@@ -72,6 +83,29 @@ def _backfill(spark: SparkSession, arguments: Arguments) -> None:
     _deliver(backfill_silver(read_bronze_lines(spark, lake.bronze), lake.silver), arguments)
 
 
+def _import_history(spark: SparkSession, arguments: Arguments) -> None:
+    """Copy silver tables from plain Parquet files into the warehouse."""
+    import_history(spark, arguments.history, arguments.warehouse.silver)
+
+
+def _compact(spark: SparkSession, arguments: Arguments) -> None:
+    """Merge silver's batches into ordered files, and print the folders that may now expire."""
+    for folder in run_compaction(spark, arguments.warehouse.silver, arguments.target_rows):
+        print(folder)
+
+
+def _repair(spark: SparkSession, arguments: Arguments) -> None:
+    """Clean silver of doubled loads and broken IDs, and correct gold."""
+    lake = arguments.warehouse
+    _deliver(run_repair(spark, lake.silver, lake.gold, arguments.settings), arguments)
+
+
+def _correct_gold(spark: SparkSession, arguments: Arguments) -> None:
+    """Carry silver's changes into gold without rebuilding the fact."""
+    lake = arguments.warehouse
+    _deliver(correct_gold(spark, lake.silver, lake.gold, arguments.settings), arguments)
+
+
 def _build_gold(spark: SparkSession, arguments: Arguments) -> None:
     """Rebuild the star schema from silver."""
     build_gold(spark, arguments.silver, arguments.gold, arguments.settings).show(truncate=False)
@@ -168,8 +202,16 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_crawl, warehouse, landed, crawl, chosen)
     command(_load_feed, warehouse, landed, feed, chosen)
+    recover = command(_recover, warehouse, landed, feed, chosen)
+    recover.add_argument("--history", help="earlier silver tables, whose revisions are not missed")
     command(_ingest, warehouse).add_argument("--every", help='keep running, such as "1 minute"')
     command(_backfill, warehouse, result)
+    history = command(_import_history, warehouse)
+    history.add_argument("--history", required=True, help="folder of the silver tables")
+    compact = command(_compact, warehouse)
+    compact.add_argument("--target-rows", type=int, default=TARGET_ROWS, help="rows per file")
+    command(_repair, warehouse, chosen, result)
+    command(_correct_gold, warehouse, chosen, result)
     build = command(_build_gold, chosen)
     build.add_argument("--silver", required=True, help="folder of the silver tables")
     build.add_argument("--gold", required=True, help="folder to publish in")

@@ -36,6 +36,12 @@ class DependencyGraph(NamedTuple):
     dependency_relations: DataFrame
 
 
+def requested_searches(requests: DataFrame) -> DataFrame:
+    """Each ``request_id`` with its repository as ``seed``, and a ``max_depth`` of at least 1."""
+    limit = F.greatest(F.coalesce("max_depth", F.lit(DEFAULT_DEPTH)), F.lit(1))
+    return requests.select("request_id", repository_name().alias("seed"), limit.alias("max_depth"))
+
+
 def crawl_visits(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The repositories that each request reaches through the sources of its dependencies.
 
@@ -46,8 +52,7 @@ def crawl_visits(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
         ``request_id``, ``repository``, ``depth``, ``status`` (``fetched``, ``failed`` or
         ``missing``) and, if fetched, the ``snapshot_id`` to use.
     """
-    limit = F.greatest(F.coalesce("max_depth", F.lit(DEFAULT_DEPTH)), F.lit(1))
-    asked = requests.select("request_id", repository_name().alias("seed"), limit.alias("max_depth"))
+    asked = requested_searches(requests)
     seeds = asked.groupBy("seed", F.col("seed").alias("vertex")).agg(
         F.max("max_depth").alias("max_depth")
     )

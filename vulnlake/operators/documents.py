@@ -1,7 +1,16 @@
-"""Strict parsing of JSON text that may be blank, cut off or not JSON at all."""
+"""Strict parsing of JSON text that may be blank, cut off or not JSON at all.
+
+Spark's parser refuses some valid JSON: a number of over 1,000 digits, a key of over 50,000
+characters, or 1,000 levels of nesting. Such a text is given to it a second time, with stand-ins
+for just those parts. A stand-in is a string, and two are equal only if what they stand for is.
+"""
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,35 +27,42 @@ _STRICT = {
     "maxStringLen": str(2**31 - 1),
 }
 
+# The reader's other limits. It allows one level more, which the list around a document takes.
+_MAX_DEPTH, _MAX_NUMBER_LENGTH, _MAX_KEY_BYTES = 999, 1_000, 50_000
+
 # Spark cannot hold a larger document as a variant.
 MAX_DOCUMENT_BYTES = 128 << 20
 
+# A variant holds a number exactly if it has no exponent and at most so many digits.
+_EXACT_DIGITS = 38
+_MAY_BE_ROUNDED = rf"\d(?:[eE][-+]?\d++\s*+(?:[,\]}}]|\z)|[\d.]{{{_EXACT_DIGITS}}})"
+_NUMBER = r"^(-?)(0|[1-9]\d*+)(?:\.(\d++))?(?:[eE]([-+]?\d++))?\z"
 
-def with_document(rows: DataFrame, text: Column, kind: str) -> DataFrame:
-    """Add ``document``: ``text`` as a variant if it is one complete JSON ``kind``, else null.
+# What the stand-in of a number starts with. A cast to double takes it for white space.
+_NUMBER_MARK = "\x1f\x1e\x1d\x1c"
 
-    Spark's parsers stop after the first value and overlook whatever follows it. The text is
-    therefore parsed as the head of a list, whose only other element must be the text's own hash.
+
+def with_document(
+    rows: DataFrame, text: Column, kind: str, *, exact_numbers: bool = False
+) -> DataFrame:
+    """Add ``document``: ``text`` as a variant if it is one complete JSON ``kind``, else null.
 
     Of a repeated key, the last value counts. Spark offers that only as a setting of the session,
-    which is switched on here. A document beyond :data:`MAX_DOCUMENT_BYTES`, or nested a thousand
-    levels deep, cannot be read.
+    which is switched on here. An overlong key, and whatever lies more than 999 levels deep, is
+    checked and replaced by a digest. A document beyond :data:`MAX_DOCUMENT_BYTES` cannot be read.
 
     Args:
         rows: A batch or a stream.
         text: The JSON text.
         kind: ``object`` or ``array``.
+        exact_numbers: Give numbers of one value one form, and round none, at the cost of a search
+            for those that need it. See :func:`is_long_number`.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    mark = F.xxhash64(text)
-    marked = F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]"))
-    parsed = F.from_json(F.when(text.rlike(_OPENINGS[kind]), marked), "array<variant>", _STRICT)
-    complete = F.try_variant_get(F.get("_parsed", 1), "$", "bigint") == mark
-    return (
-        computed_once(rows, _parsed=parsed)
-        .withColumn("document", F.when((F.size("_parsed") == 2) & complete, F.get("_parsed", 0)))
-        .drop("_parsed")
-    )
+    parsed = computed_once(rows.withColumn("_text", text), _parsed=_parsed(kind, exact_numbers))
+    is_marked = F.try_variant_get(F.get("_parsed", 1), "$", "bigint") == F.xxhash64("_text")
+    document = F.when((F.size("_parsed") == 2) & is_marked, F.get("_parsed", 0))
+    return parsed.withColumn("document", document).drop("_text", "_parsed")
 
 
 def kind_of(stored_as: Column) -> Column:
@@ -60,6 +76,17 @@ def storage_type(value: Column) -> Column:
     return F.substring_index(F.schema_of_variant(value), "<", 1)
 
 
+def is_long_number(value: Column) -> Column:
+    """Whether a plain value is the stand-in of a number that a variant could not hold exactly."""
+    return F.try_variant_get(value, "$", "string").startswith(_NUMBER_MARK)
+
+
+def plain_json(value: Column) -> Column:
+    """The JSON text of a string, a boolean or a number, with all the digits of a long one."""
+    digits = F.substr(value.cast("string"), F.lit(len(_NUMBER_MARK) + 1))
+    return F.when(is_long_number(value), digits).otherwise(F.to_json(value))
+
+
 def read_as(document: Column, schema: T.DataType) -> Column:
     """A document under a schema: unknown fields go, absent and unreadable ones are null."""
     return F.try_variant_get(document, "$", schema.simpleString())
@@ -74,8 +101,137 @@ def has_value(document: Column, path: str) -> Column:
 def fingerprint(document: Column) -> Column:
     """A digest that ignores field order, white space, and whether a field is null or absent.
 
+    If the document was read with exact numbers, it also ignores how those were spelled.
+
     A variant prints with sorted keys. Null members and the comma that they may leave behind
     are then struck out; each pattern steps over whole strings so as to leave their content alone.
     """
-    text = F.regexp_replace(F.to_json(document), f"{_JSON_STRING}:null,?|({_JSON_STRING})", "$1")
-    return F.sha2(F.regexp_replace(text, rf",(?=\}})|({_JSON_STRING})", "$1"), 256)
+    to_null_member = rf'\G((?:[^"]++|{_JSON_STRING}(?!:null))*+)(?:{_JSON_STRING}:null,?)?'
+    to_last_comma = rf'\G((?:[^",]++|{_JSON_STRING}|,(?!\}}))*+),?'
+    text = F.regexp_replace(F.to_json(document), to_null_member, "$1")
+    return F.sha2(F.regexp_replace(text, to_last_comma, "$1"), 256)
+
+
+@cache
+def _parsed(kind: str, exact_numbers: bool) -> Column:
+    """``_text`` as the head of a list, whose only other element must be the text's own hash.
+
+    Spark's parsers stop after the first value, and would otherwise overlook whatever follows it.
+    """
+    text = F.col("_text")
+
+    def listed(given: Column) -> Column:
+        marked = F.concat(F.lit("["), given, F.lit(","), F.xxhash64(text), F.lit("]"))
+        return F.from_json(marked, "array<variant>", _STRICT)
+
+    would_round = text.rlike(_MAY_BE_ROUNDED) if exact_numbers else F.lit(False)
+    may_be_valid = would_round | (F.octet_length(text) > _MAX_NUMBER_LENGTH)
+    as_given = listed(F.when(~would_round, text))
+    with_stand_ins = listed(F.when(may_be_valid, _shallow(_with_short_tokens(text))))
+    return F.when(text.rlike(_OPENINGS[kind]), F.coalesce(as_given, with_stand_ins))
+
+
+def _with_short_tokens(text: Column) -> Column:
+    """The text with its numbers in exact forms, and with digests for overlong keys."""
+
+    def shortened(token: Column) -> Column:
+        is_long_key = token.endswith(":") & (F.octet_length(token) > _MAX_KEY_BYTES)
+        key = _value(F.left(token, F.length(token) - 1))
+        return (
+            F.when(token.startswith('"') & is_long_key, F.concat(_stand_in(key), F.lit(":")))
+            .when(token.rlike(_NUMBER) & token.rlike(_MAY_BE_ROUNDED), _exact_number(token))
+            .otherwise(token)
+        )
+
+    token = rf'(?s){_JSON_STRING}(?:[ \t\r\n]*+:)?|[-\d][-+.\deE]*+|[^-"\d]++|.+'
+    tokens = F.regexp_extract_all(text, F.lit(token), 0)
+    # An invalid key has no digest. What takes its place keeps the text invalid.
+    return F.array_join(F.transform(tokens, shortened), "", null_replacement="?")
+
+
+def _exact_number(token: Column) -> Column:
+    """The one spelling of a number's value: plain if a variant holds that, or else a stand-in."""
+    sign, whole, fraction, written = (F.regexp_extract(token, _NUMBER, n) for n in range(1, 5))
+    padded = F.concat(whole, fraction)
+    zeros = F.length(padded) - F.length(F.rtrim(padded, F.lit("0")))
+    exponent = F.when(written == "", "0").otherwise(written).try_cast("decimal(30)")
+    parts = F.struct(
+        F.btrim(padded, F.lit("0")).alias("digits"),
+        (exponent + zeros - F.length(fraction)).alias("power"),
+    )
+
+    def spelled(number: Column) -> Column:
+        digits, power, size = number["digits"], number["power"], F.length(number["digits"])
+        places = -power.cast("int")
+        filled = F.lpad(digits, F.greatest(size, places + 1), "0")
+        decimal = F.overlay(filled, F.lit("."), F.length(filled) - places + 1, 0)
+        scientific = F.coalesce(F.concat(sign, digits, F.lit("e"), power), token)
+        is_too_long = F.greatest(size, size + power, -power) > _EXACT_DIGITS
+        stand_in = F.concat(F.lit(json.dumps(_NUMBER_MARK)[:-1]), scientific, F.lit('"'))
+        return (
+            F.when(digits == "", "0")
+            .when(power.isNull() | is_too_long, stand_in)
+            .when(power < 0, F.concat(sign, decimal))
+            .otherwise(F.concat(sign, digits, F.repeat(F.lit("0"), -places)))
+        )
+
+    return _given(parts, spelled)
+
+
+def _shallow(text: Column) -> Column:
+    """The text with a digest for each list or object that lies too deep; null if one is invalid.
+
+    The text is cut into layers of the greatest depth. Each is parsed when it closes, and leaves its
+    fingerprint in the layer around it. Only a bracket that opens or closes a layer copies text.
+    """
+
+    def state(at: Column, depth: Column, copied: Column, layers: Column) -> Column:
+        fields = {"at": at, "depth": depth, "copied": copied, "layers": layers}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    def folded(data: Column) -> Column:
+        def innermost(before: Column, stop: Column) -> Column:
+            stretch = data.substr(before["copied"] + 1, stop - before["copied"])
+            return F.concat(before["layers"][0], stretch.cast("string"))
+
+        def step(before: Column, piece: Column) -> Column:
+            at, layers = before["at"] + F.octet_length(piece), before["layers"]
+            opens = piece.endswith("[") | piece.endswith("{")
+            depth = before["depth"] + F.when(opens, 1).otherwise(-1)
+            around = F.least(depth, before["depth"])
+            begun = F.array(F.lit(""), innermost(before, at - 1))
+            ended = F.array(F.concat(F.get(layers, 1), _stand_in(_value(innermost(before, at)))))
+
+            def with_layers(copied: Column, inner: Column, replaced: int) -> Column:
+                outer = F.slice(layers, replaced + 1, F.size(layers))
+                return state(at, depth, copied, F.concat(inner, outer))
+
+            is_within_layer = (around <= 0) | (around % _MAX_DEPTH != 0)
+            return (
+                F.when(is_within_layer, state(at, depth, before["copied"], layers))
+                .when(opens, with_layers(at - 1, begun, 1))
+                .otherwise(with_layers(at, ended, 2))
+            )
+
+        def finish(end: Column) -> Column:
+            return F.when(end["depth"] == 0, innermost(end, F.length(data)))
+
+        up_to_bracket = rf'\G(?:{_JSON_STRING}|[^"\[\]{{}}]++)*+[\[\]{{}}]'
+        pieces = F.regexp_extract_all(data.cast("string"), F.lit(up_to_bracket), 0)
+        start = state(F.lit(0), F.lit(0), F.lit(0), F.lit([""]).cast("array<string>"))
+        return F.aggregate(pieces, start, step, finish)
+
+    return _given(text.cast("binary"), folded)
+
+
+def _value(text: Column) -> Column:
+    return F.get(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<variant>", _STRICT), 0)
+
+
+def _stand_in(value: Column) -> Column:
+    return F.concat(F.lit('"sha256:'), fingerprint(value), F.lit('"'))
+
+
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` evaluated once."""
+    return F.transform(F.array(value), use)[0]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from vulnlake.functions.times import try_parse_timestamp
 from vulnlake.operators.documents import fingerprint, with_document
+from vulnlake.operators.evaluation import computed_once
 from vulnlake.operators.joins import skew_join
 from vulnlake.operators.nested import assign_row_lineage, unnest_child_tables
 from vulnlake.operators.responses import successful_body
@@ -35,12 +36,13 @@ ORIGIN = ("run_at", "page_id", "position")
 class Cursor:
     """How far the feed has been loaded.
 
-    The bound is inclusive, because more records may yet appear at the same instant. ``boundary``
-    holds the ``fingerprint`` and ``run_at`` of the loaded records from ``time`` on.
+    The bound is inclusive, because more records may yet appear at the same instant. ``index``
+    holds the ``fingerprint`` of every landed record from ``time`` on, with the ``run_at`` of the
+    run that loaded it, or null if it was recovered.
     """
 
     time: datetime = INITIAL_CURSOR
-    boundary: DataFrame | None = None
+    index: DataFrame | None = None
 
 
 @dataclass(frozen=True)
@@ -69,7 +71,16 @@ class FeedLoad:
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Add ``document``, which is null unless the page has status 200 and a JSON array as body."""
-    return with_document(pages, successful_body(), "array")
+    return with_document(pages, successful_body(), "array", exact_numbers=True)
+
+
+def dated_pages(pages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Each page, parsed once and materialised, as its ``elements`` and their ``times``."""
+    return materialize(
+        parse_pages(pages)
+        .select("run_at", "page_id", *keep, _elements().alias("elements"))
+        .withColumn("times", F.transform("elements", _updated))
+    )
 
 
 def page_records(
@@ -122,20 +133,20 @@ def track_cursor(pages: DataFrame, start: datetime) -> DataFrame:
     )
 
 
-def dedup_cursor_boundary(records: DataFrame, boundary: DataFrame | None) -> DataFrame:
-    """Change the ``outcome`` of records that another run has loaded to ``already_seen``.
+def dedup_cursor_boundary(records: DataFrame, index: DataFrame | None) -> DataFrame:
+    """Change the ``outcome`` of records that have landed outside their run to ``already_seen``.
 
-    Each ``fingerprint`` belongs to the run that loaded it before, or else to the first that has
-    it. Repeats within that run stay.
+    Each ``fingerprint`` belongs to whatever landed it before, by the ``index`` of a
+    :class:`Cursor`, or else to the first run that has it. Repeats within that run stay.
     """
-    claims = records.select("fingerprint", "run_at", F.lit(False).alias("is_saved"))
-    if boundary is not None:
-        claims = claims.union(boundary.select("fingerprint", "run_at", F.lit(True)))
-    owner = F.coalesce(F.min(F.when(F.col("is_saved"), F.col("run_at"))), F.min("run_at"))
-    is_repeat = F.col("owner") != F.col("run_at")
+    claims = records.select("fingerprint", F.lit(True).alias("is_new"), "run_at")
+    if index is not None:
+        claims = claims.union(index.select("fingerprint", F.lit(False), "run_at"))
+    owner = F.min(F.struct("is_new", "run_at"))["run_at"]
+    is_own = F.col("owner") == F.col("run_at")
     return (
         skew_join(records, claims.groupBy("fingerprint").agg(owner.alias("owner")), "fingerprint")
-        .withColumn("outcome", F.when(is_repeat, "already_seen").otherwise(F.col("outcome")))
+        .withColumn("outcome", F.when(is_own, F.col("outcome")).otherwise("already_seen"))
         .drop("owner")
     )
 
@@ -143,36 +154,33 @@ def dedup_cursor_boundary(records: DataFrame, boundary: DataFrame | None) -> Dat
 def incremental_load(pages: DataFrame, cursor: Cursor = Cursor()) -> FeedLoad:
     """Decide for every record of every run whether it is loaded, starting from ``cursor``.
 
-    Each page is parsed once. Only a record at exactly a cursor can repeat another or be repeated,
-    so only those get a fingerprint and are shuffled. Late records lose their ``element``.
+    Each page is parsed once, and every record that the cursor lets through gets a ``fingerprint``.
+    Among runs that are judged together, only a record at exactly a cursor can repeat another, so
+    without an index no other is shuffled. Late records lose their ``element``.
     """
-    parsed = materialize(
-        parse_pages(pages)
-        .select("run_at", "page_id", _elements().alias("elements"))
-        .withColumn("times", F.transform("elements", _updated))
-    )
+    parsed = dated_pages(pages)
     runs = materialize(track_cursor(parsed, cursor.time))
 
     updated, before = F.col("updated"), F.col("cursor_before")
     outcome = F.when(updated.isNull(), "undated").when(updated < before, "late").otherwise("loaded")
     # Parquet would first work out a schema for a bare variant; within a list it is just stored.
     listed = F.when(outcome != "late", F.array(F.col("elements")[F.col("position")]))
-    at_cursor = F.coalesce(updated.isin(before, F.col("cursor_after")), F.lit(False))
+    may_repeat = outcome == "loaded"
+    if cursor.index is None:
+        may_repeat &= updated.isin(before, F.col("cursor_after"))
+    element = F.get("listed", 0)
     records = (
         skew_join(parsed, runs.where(F.col("bad_pages") == 0), "run_at")
         .select("*", F.posexplode("times").alias("position", "updated"))
-        .withColumns({"outcome": outcome, "listed": listed, "at_cursor": at_cursor})
-        .select(*ORIGIN, updated, before, "outcome", "listed", "at_cursor")
-    )
-    element = F.get("listed", 0)
-    compared = records.where("at_cursor").withColumn("fingerprint", fingerprint(element))
-    judged = materialize(
-        records.where("NOT at_cursor").unionByName(
-            dedup_cursor_boundary(compared, cursor.boundary), allowMissingColumns=True
-        )
+        .withColumns({"outcome": outcome, "listed": listed, "may_repeat": may_repeat})
+        .select(*ORIGIN, updated, before, "outcome", "listed", "may_repeat")
     )
+    digest = F.when(F.col("outcome") == "loaded", fingerprint(element))
+    compared = computed_once(records.where("may_repeat"), fingerprint=digest)
+    others = records.where("NOT may_repeat").withColumn("fingerprint", digest)
+    judged = materialize(others.unionByName(dedup_cursor_boundary(compared, cursor.index)))
     release(parsed)
-    return FeedLoad(runs, judged.withColumn("element", element).drop("listed", "at_cursor"))
+    return FeedLoad(runs, judged.withColumn("element", element).drop("listed", "may_repeat"))
 
 
 def advisory_tables(records: DataFrame, inherit: Sequence[str] = ()) -> dict[str, DataFrame]:

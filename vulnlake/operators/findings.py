@@ -5,22 +5,25 @@ is an edge together with a match of its package. Names decide; versions are not
 finding means "this package has an advisory". Matches are worked out first, among distinct
 packages, and written out. The edges, by far the largest input, then pass through a single join,
 and as Spark knows the true size of the matches, they are not shuffled at all if that is small.
+If it is not, a Bloom filter of the matched packages keeps the other edges out of the shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from vulnlake.functions.ecosystems import FEED_ALIASES, accepted_ecosystems
 from vulnlake.functions.identity import dependency_key, is_uuid, surrogate_key
 from vulnlake.functions.severity import is_severe, severity_rank
 from vulnlake.functions.times import date_key, to_milliseconds, utc_day
+from vulnlake.operators.bloom import with_likely_partner
+from vulnlake.operators.changes import DELTA
 from vulnlake.operators.dimensions import distinct_packages, project_advisories
 from vulnlake.operators.history import current_edges
-from vulnlake.operators.joins import skew_join
+from vulnlake.operators.joins import restricted_to, skew_join
 from vulnlake.session import materialize
 
 
@@ -87,15 +90,25 @@ def package_matches(
     return gold_matches(packages, vulnerabilities, revisions, keep, aliases)
 
 
-def fact_edges(relations: DataFrame) -> DataFrame:
-    """The edges whose ``parent_id`` is a UUID, with its lower case as ``repo_id`` and their day."""
-    return relations.where(is_uuid(F.col("parent_id"))).select(
+def fact_edges(
+    relations: DataFrame, keep: Sequence[str] = (), tally: Observation | None = None
+) -> DataFrame:
+    """The edges whose ``parent_id`` is a UUID, with its lower case as ``repo_id`` and their day.
+
+    Their columns ``keep`` stay. The scan that reads them reports the others to ``tally``, as the
+    number ``malformed``.
+    """
+    checked = relations.withColumn("is_sound", is_uuid(F.col("parent_id")))
+    if tally is not None:
+        checked = checked.observe(tally, (F.count("*") - F.count_if("is_sound")).alias("malformed"))
+    return checked.where("is_sound").select(
         "parent_id",
         F.lower("parent_id").alias("repo_id"),
         F.col("child_id").alias("dependency_id"),
         "version",
         "detected_at",
         utc_day(F.col("detected_at")).alias("scanned_on"),
+        *keep,
     )
 
 
@@ -105,11 +118,19 @@ def malformed_edges(relations: DataFrame) -> DataFrame:
 
 
 def fact_from_matches(
-    relations: DataFrame, matches: DataFrame, keep: Sequence[str] = ()
+    relations: DataFrame,
+    matches: DataFrame,
+    keep: Sequence[str] = (),
+    tally: Observation | None = None,
 ) -> DataFrame:
-    """The fact rows of some edges, followed by the columns ``keep`` of their match."""
+    """The fact rows of some edges, followed by the columns ``keep`` of the edge or its match.
+
+    ``tally`` is that of :func:`fact_edges`.
+    """
+    edges = fact_edges(relations, [name for name in keep if name not in matches.columns], tally)
+    likely = with_likely_partner(edges, matches, "dependency_id")
     scan_id = surrogate_key(F.col("parent_id"), F.col("dependency_id"), F.col("internal_id"))
-    return skew_join(fact_edges(relations), matches, "dependency_id").select(
+    return skew_join(likely, matches, "dependency_id").select(
         scan_id.alias("scan_id"),
         date_key(F.col("scanned_on")).alias("date_id"),
         "repo_id",
@@ -124,22 +145,25 @@ def fact_from_matches(
     )
 
 
-def fact_from_dimensions(
-    relations: DataFrame,
-    dim_dependency: DataFrame,
-    vulnerabilities: DataFrame,
-    dim_advisory: DataFrame,
-    keep: Sequence[str] = (),
-    aliases: Mapping[str, str] = FEED_ALIASES,
+def fact_changes(
+    old_edges: DataFrame, edge_changes: DataFrame, matches: DataFrame, match_changes: DataFrame
 ) -> DataFrame:
-    """The fact from dimensions that were built from the same edges.
+    """The signed rows, not yet netted, by which the fact follows changes to both of its sides.
+
+    They are the changed edges with all matches, and the old edges with the changed matches. Of the
+    old edges, only those of the packages concerned are read.
 
-    Only the packages are taken from the dependency dimension. An edge's key in it is a hash of
-    the edge's own columns, and computing that again is cheaper than shuffling all edges to it.
+    Args:
+        old_edges: The edges that the fact was built from.
+        edge_changes: The signed rows that lead from those to the present ones.
+        matches: The present matches.
+        match_changes: The signed rows that have led to them, materialised.
     """
-    packages = dim_dependency.select("dependency_id", "name", "ecosystem").distinct()
-    matches = gold_matches(packages, vulnerabilities, dim_advisory, keep, aliases)
-    return fact_from_matches(relations, matches, keep)
+    packages = match_changes.select(F.col("dependency_id").alias("child_id"))
+    affected = restricted_to(old_edges, packages, "child_id")
+    return fact_from_matches(edge_changes, matches, [DELTA]).union(
+        fact_from_matches(affected, match_changes, [DELTA])
+    )
 
 
 def advisories_by_package(live_matches: DataFrame) -> DataFrame:

@@ -47,6 +47,16 @@ def skew_join(
     return rows.join(other, [*keys, _ROUTE], how).drop(_ROUTE)
 
 
+def with_keys_of(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows that equal one of ``keys`` in all its columns, or with ``left_anti`` the others.
+
+    Here null equals null.
+    """
+    key = F.struct(keys.columns).alias("_key")
+    chosen = skew_join(rows.select("*", key), keys.select(key).distinct(), "_key", how)
+    return chosen.select(rows.columns)
+
+
 def restricted_to(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The stored rows whose ``key``, a number or a text, occurs in ``batch``.
 

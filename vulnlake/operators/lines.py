@@ -54,7 +54,7 @@ def check_lines(lines: DataFrame, table: str) -> DataFrame:
     for name in REQUIRED_FIELDS[table]:
         is_lacking = F.col(name).isNull()
         if name in _OPTIONAL_FROM_FEED:
-            is_lacking &= ~F.col("file_name").contains(f".{FEED_WRITER}.jsonl/")
+            is_lacking &= ~F.col("file_name").contains(f".{FEED_WRITER}.jsonl")
         problem = problem.when(is_lacking, f"{name} is missing or unreadable")
 
     meant = lines.where((F.col("folder") == table) & is_data_file())

@@ -48,3 +48,43 @@ def bounded_bfs(links: DataFrame, seeds: DataFrame) -> DataFrame:
         if level % _LEVELS_PER_REWRITE == 0:
             visited = materialize(visited)
     return visited.drop("max_depth")
+
+
+def two_first_hops(links: DataFrame, seeds: DataFrame) -> DataFrame:
+    """For every other vertex that a seed reaches, the two first hops that lead to it soonest.
+
+    Without the link to any one of the seed's neighbours, a vertex is then as deep as the first of
+    these that begins elsewhere. The search costs at most twice as much as a plain one.
+
+    Args:
+        links: Distinct ``src`` and ``dst``. Read once per level, so best materialised.
+        seeds: Each vertex ``seed`` once, with its ``max_depth``. It has depth 1.
+
+    Returns:
+        ``seed``, ``vertex``, the first hop ``via``, and the least ``depth`` by that way.
+    """
+    place, level = ["seed", "vertex"], 2
+    starts = seeds.where(F.col("max_depth") > 1).select("seed", "max_depth")
+    neighbours = skew_join(links.select("src", "dst").toDF(*place), starts, "seed")
+    visited = frontier = materialize(
+        neighbours.where("vertex != seed").withColumns({"via": F.col("vertex"), "depth": F.lit(2)})
+    )
+    while not (unfinished := frontier.where(F.col("depth") < F.col("max_depth"))).isEmpty():
+        moved = skew_join(unfinished, links.select(F.col("src").alias("vertex"), "dst"), "vertex")
+        offers = (
+            moved.where("dst != seed")
+            .groupBy("seed", F.col("dst").alias("vertex"), "max_depth")
+            .agg(F.array(F.min("via"), F.max("via")).alias("offered"))
+        )
+        known = visited.groupBy(place).agg(F.collect_list("via").alias("known"))
+        held, level = F.coalesce("known", F.array()), level + 1
+        taken = F.slice(F.array_except("offered", held), 1, 2 - F.size(held))
+        frontier = materialize(
+            offers.join(known, place, "left").select(
+                *place, "max_depth", F.explode(taken).alias("via"), F.lit(level).alias("depth")
+            )
+        )
+        visited = visited.unionByName(frontier)
+        if level % _LEVELS_PER_REWRITE == 0:
+            visited = materialize(visited)
+    return visited.drop("max_depth")

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vulnlake.operators.documents import plain_json
 from vulnlake.operators.joins import skew_join
 from vulnlake.schemas import STRING, record
 from vulnlake.session import materialize
@@ -128,7 +129,7 @@ def _nodes(
             row.alias("row"),
             table.alias("table"),
             column.alias("column"),
-            F.when(is_plain, F.to_json(value)).alias("json"),
+            F.when(is_plain, plain_json(value)).alias("json"),
             F.col("below").alias("children"),
         )
     )

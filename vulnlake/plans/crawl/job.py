@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,8 @@ from vulnlake.schemas import BIGINT, INT, SILVER, STRING, record
 from vulnlake.session import materialize, run_together, work_folder
 from vulnlake.settings import Settings
 from vulnlake.sources.answers import AnswerStore
-from vulnlake.sources.bronze import read_bronze, route_tables
+from vulnlake.sources.bronze import ROUTED, load_note, read_bronze, route_tables
+from vulnlake.sources.files import Folder, Note, last_number
 from vulnlake.sources.lake import Lake
 from vulnlake.sources.stores import AppendTable
 from vulnlake.sources.tables import Tables
@@ -31,12 +33,13 @@ def run_crawl(
     load_id: int,
     settings: Settings = Settings(),
     keep: Sequence[str] = (),
+    note: Note | None = None,
 ) -> None:
     """Crawl all requests and land their vertices and edges in bronze as one load.
 
     Repositories that could not be fetched are reported in :func:`failed_fetches` and skipped.
     Running a load again completes it if it was interrupted, and otherwise adds nothing. Each row
-    also has the columns ``keep`` of its snapshot.
+    also has the columns ``keep`` of its snapshot, and the load is committed with ``note``.
     """
     spark = requests.sparkSession
     visits = materialize(crawl_visits(requests, snapshots))
@@ -44,7 +47,7 @@ def run_crawl(
     failures = failed_fetches(spark, lake)
     run_together(
         spark,
-        lambda: route_tables(graph._asdict(), lake.bronze, load_id),
+        lambda: route_tables(graph._asdict(), lake.bronze, load_id, note=note),
         lambda: failures.append(visits.where(F.col("status") != "fetched"), str(load_id)),
     )
     _log.info("load %d landed; failed fetches are listed in %s", load_id, failures.folder.path)
@@ -55,19 +58,40 @@ def run_crawl_with_answers(
     responses: DataFrame,
     store: str,
     lake: Lake,
-    load_id: int,
+    load_id: int | None,
     settings: Settings = Settings(),
     snapshots: DataFrame | None = None,
-) -> None:
+) -> int:
     """Add raw answers to the snapshots in the folder ``store``, then crawl over all that it holds.
 
     A repository's newest usable answer counts, so a failed one replaces nothing. It competes with
     any ready-parsed ``snapshots``, and wins a tie. Each row in bronze says where it came from.
+
+    Returns:
+        The load's ID. If none is given, loads are numbered from 1, and the last one is reused as
+        long as no usable answer has been added since.
+
+    Raises:
+        ValueError: The given load was made from fewer answers than are stored now.
     """
-    answers = AnswerStore(requests.sparkSession, store)
+    spark = requests.sparkSession
+    answers = AnswerStore(spark, store)
     answers.add(responses)
-    known = with_answers(snapshots, answers.snapshots.read())
-    run_crawl(requests, known, lake, load_id, settings, SNAPSHOT_ORIGIN.names)
+    usable = answers.snapshots.read()
+    count, landed = usable.count(), partial(load_note, Folder(spark, lake.bronze), writer=ROUTED)
+
+    def is_outdated(load: int) -> bool:
+        note = landed(load)
+        return note is not None and note.get("answers") != count
+
+    if load_id is None:
+        load_id = max(last_number(landed), 1)
+        load_id += is_outdated(load_id)
+    elif is_outdated(load_id):
+        raise ValueError(f"answers have been added since load {load_id}; take a new load ID")
+    known, origin = with_answers(snapshots, usable), SNAPSHOT_ORIGIN.names
+    run_crawl(requests, known, lake, load_id, settings, origin, {"answers": count})
+    return load_id
 
 
 def failed_fetches(spark: SparkSession, lake: Lake) -> AppendTable:
@@ -101,21 +125,21 @@ def crawl_raw_responses(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    load_id: int = 1,
+    load_id: int | None = None,
     settings: Settings = Settings(),
 ) -> DataFrame:
-    """Crawl over the snapshots and the raw answers together, and return the edges in bronze.
+    """Crawl over the snapshots and the raw answers together, and return that load's edges.
 
     Each edge's ``origin`` is ``snapshot`` or ``response``, and ``origin_id`` is the ID there.
     """
     lake, table = Lake.under(output or work_folder(spark, "crawl")), "dependency_relations"
     tables = Tables(spark, data_dir)
     responses = tables.read("dependency_responses")
-    run_crawl_with_answers(
+    load_id = run_crawl_with_answers(
         tables.requests, responses, lake.answers, lake, load_id, settings, tables.snapshots
     )
     schema = record(record(request_id=BIGINT), SILVER[table], SNAPSHOT_ORIGIN)
-    return read_bronze(spark, lake.bronze, table, schema)
+    return read_bronze(spark, lake.bronze, table, schema, load_id)
 
 
 def crawl_reach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,4 +159,5 @@ def _crawled(
     lake = Lake.under(output or work_folder(spark, "crawl"))
     tables = Tables(spark, data_dir)
     run_crawl(tables.requests, tables.snapshots, lake, load_id, settings)
-    return read_bronze(spark, lake.bronze, table, record(record(request_id=BIGINT), SILVER[table]))
+    schema = record(record(request_id=BIGINT), SILVER[table])
+    return read_bronze(spark, lake.bronze, table, schema, load_id)

@@ -1,17 +1,10 @@
--- uses: feed_records, feed_runs
+-- uses: feed_records, feed_runs, feed_contents
 -- What becomes of each record of the successful runs.
-WITH contents AS (
-    SELECT _row_id,
-           list((node.fullkey, coalesce(try_cast(node.atom AS DOUBLE)::VARCHAR, node.atom::VARCHAR, node.type))
-                ORDER BY node.fullkey) FILTER (node.type <> 'NULL') AS content
-    FROM feed_records, json_tree(doc) AS node
-    GROUP BY _row_id
-)
 SELECT r.*, cursor_before,
        CASE WHEN updated_at IS NULL THEN 'undated'
             WHEN updated_at < cursor_before THEN 'late'
             WHEN run_at > min(run_at) FILTER (updated_at >= cursor_before) OVER (PARTITION BY content)
                 THEN 'already_seen'
             ELSE 'loaded' END AS outcome
-FROM feed_records r JOIN feed_runs USING (run_at) JOIN contents USING (_row_id)
+FROM feed_records r JOIN feed_runs USING (run_at) JOIN feed_contents USING (_row_id)
 WHERE bad_pages = 0

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulnlake.functions.times import try_parse_timestamp
-from vulnlake.operators.documents import kind_of, storage_type
+from vulnlake.operators.documents import is_long_number, kind_of, storage_type
 from vulnlake.operators.feed import (
     Cursor,
     advisory_tables,
@@ -35,11 +35,16 @@ def load_advisory_feed(
     lake = Lake.under(output or work_folder(spark, "feed"))
     declared = replace(settings, whole_records=False)
     run_feed_load(Tables(spark, data_dir).pages, lake.state, lake.bronze, declared)
+    return landed_revisions(spark, lake.bronze)
+
+
+def landed_revisions(spark: SparkSession, bronze: str) -> DataFrame:
+    """The records that have landed with their declared fields, and the sizes of their lists."""
 
     def landed(table: str) -> DataFrame:
         kinds = {field.name: field.dataType for field in SILVER[table]} | {"updated_at": STRING}
         schema = record(page_id=BIGINT, position=INT, run_at=TIMESTAMP, **kinds)
-        return read_bronze(spark, lake.bronze, table, schema)
+        return read_bronze(spark, bronze, table, schema)
 
     lists = {
         "cwe_count": landed("advisories_cwes"),
@@ -70,6 +75,7 @@ def land_whole_advisories(
     run_feed_load(Tables(spark, data_dir).pages, lake.state, lake.bronze, whole)
 
     members, value, kind = F.col("members"), F.col("value"), F.col("kind")
+    stored_as = F.when(is_long_number(value), "DOUBLE").otherwise(storage_type(value))
     return (
         line_documents(read_bronze_lines(spark, lake.bronze))
         .select(F.col("document").cast("map<string, variant>").alias("members"))
@@ -82,7 +88,7 @@ def land_whole_advisories(
         )
         .where(F.col("table_name").isNotNull())
         .select("*", F.explode("cells").alias("column_name", "value"))
-        .withColumn("kind", kind_of(storage_type(value)))
+        .withColumn("kind", kind_of(stored_as))
         .withColumn("text_value", F.when(kind != "number", value.cast("string")))
         .withColumn("number_value", F.when(kind == "number", value.cast("double")))
         .drop("cells", "value")

@@ -15,9 +15,9 @@ from vulnlake.operators.whole_records import NAMES, new_names, record_nodes, row
 from vulnlake.schemas import FEED_WRITER
 from vulnlake.session import materialize, run_each, run_together
 from vulnlake.settings import Settings
-from vulnlake.sources.bronze import write_bronze, write_bronze_lines
+from vulnlake.sources.bronze import Landing, land_load
 from vulnlake.sources.feed_state import HANDLED_RECORD, FeedState
-from vulnlake.sources.files import entry_name
+from vulnlake.sources.files import Folder, entry_name
 from vulnlake.sources.stores import SplitTable
 
 _log = logging.getLogger(__name__)
@@ -36,8 +36,9 @@ def run_feed_load(
     that have no usable time. After a stop at any point, the next call loses and repeats nothing.
 
     A run that has gained pages since it was loaded is judged again, with all later ones, and what
-    has not landed yet is added. Nothing is ever taken back: if a late page fails its run, the
-    run's earlier records stay, and the cursor returns to where that run found it.
+    has not landed yet is added. An index of the contents of all landed records keeps any from
+    landing under two runs. Nothing is ever taken back: if a late page fails its run, the run's
+    earlier records stay, and the cursor returns to where that run found it.
 
     Args:
         pages: The landed pages, loaded or not. Runs before the first new page may be left out.
@@ -46,6 +47,7 @@ def run_feed_load(
         settings: Its ``first_cursor`` and ``whole_records`` apply.
     """
     state = FeedState(pages.sparkSession, state_folder)
+    land_recoveries(state, bronze, settings)
     if unfinished := state.unfinished_load():
         load_id, claimed = unfinished
         (first_run,) = _times(claimed, F.min("run_at"))
@@ -56,10 +58,18 @@ def run_feed_load(
     unseen = state.unseen(pages) if loads else pages
     first_run, last_run = _times(unseen, F.min("run_at"), F.max("run_at"))
     if first_run is not None:
-        load_id = max([(last_run - _EPOCH) // _MICROSECOND, *(load + 1 for load in loads[-1:])])
+        load_id = max((last_run - _EPOCH) // _MICROSECOND, max([0, *loads]) + 1)
         _load(pages, first_run, load_id, state, bronze, settings)
 
 
+def land_recoveries(state: FeedState, bronze: str, settings: Settings) -> None:
+    """Land the recovered records that are not in bronze yet."""
+    for load_id in state.unfinished_recoveries():
+        records = state.recoveries.read([str(load_id)]).withColumn("element", F.get("listed", 0))
+        _land(records, load_id, state, bronze, settings)
+        state.save(load_id)
+
+
 def _load(
     pages: DataFrame,
     first_run: datetime,
@@ -70,7 +80,7 @@ def _load(
 ) -> None:
     """Judge the runs from ``first_run`` on, and land what no earlier load has."""
     spark, is_judged = pages.sparkSession, F.col("run_at") >= first_run
-    pages, handled = pages.where(is_judged), state.read("records", HANDLED_RECORD)
+    pages = pages.where(is_judged)
     cursor, judged_before = Cursor(settings.first_cursor), None
     if state.finished_loads():
         saved_time, judged_before = _times(
@@ -79,7 +89,7 @@ def _load(
             F.max(F.when(is_judged, F.col("run_at"))),
         )
         time = saved_time or cursor.time
-        cursor = Cursor(time, handled.where(F.col("updated") >= time))
+        cursor = Cursor(time, state.index(time))
 
     load, _ = run_together(
         spark, partial(incremental_load, pages, cursor), partial(state.claim, pages, load_id)
@@ -87,7 +97,8 @@ def _load(
     fresh = load.with_outcome("loaded", "undated")
     if judged_before:
         _log.warning("the feed run of %s has gained pages and is judged again", first_run)
-        fresh = materialize(fresh.join(handled.where(is_judged), list(ORIGIN), "left_anti"))
+        handled = state.read("records", HANDLED_RECORD).where(is_judged)
+        fresh = materialize(fresh.join(handled, list(ORIGIN), "left_anti"))
 
     loaded, undated = (fresh.where(F.col("outcome") == name) for name in ("loaded", "undated"))
     reports = {
@@ -95,11 +106,10 @@ def _load(
         "records": fresh.select(HANDLED_RECORD.names),
         "undated": undated.select(*ORIGIN, F.to_json("element").alias("record")),
     }
-    land = partial(_land_whole, state) if settings.whole_records else _land_declared
     failed_runs, *_ = run_together(
         spark,
         load.runs.where(F.col("bad_pages") > 0).count,
-        partial(land, loaded, bronze, load_id),
+        partial(_land, loaded, load_id, state, bronze, settings),
         *(partial(state.report, name, rows, load_id) for name, rows in reports.items()),
     )
     state.save(load_id)
@@ -107,16 +117,19 @@ def _load(
         _log.warning("%d feed runs had bad pages and loaded nothing", failed_runs)
 
 
-def _land_declared(records: DataFrame, bronze: str, load_id: int) -> None:
+def _land(
+    records: DataFrame, load_id: int, state: FeedState, bronze: str, settings: Settings
+) -> None:
+    fill = partial(_write_whole, state, load_id) if settings.whole_records else _write_declared
+    land_load(Folder(records.sparkSession, bronze), load_id, FEED_WRITER, partial(fill, records))
+
+
+def _write_declared(records: DataFrame, landing: Landing) -> None:
     tables = advisory_tables(with_fields(records))
-    run_each(
-        records.sparkSession,
-        lambda name: write_bronze(tables[name], bronze, name, load_id, FEED_WRITER),
-        tables,
-    )
+    run_each(records.sparkSession, lambda name: landing.write(tables[name], name), tables)
 
 
-def _land_whole(state: FeedState, records: DataFrame, bronze: str, load_id: int) -> None:
+def _write_whole(state: FeedState, load_id: int, records: DataFrame, landing: Landing) -> None:
     nodes = record_nodes(assign_row_lineage(records, ORIGIN))
     known = state.read("names", NAMES)
     added = materialize(new_names(nodes, "advisories", known))
@@ -124,7 +137,7 @@ def _land_whole(state: FeedState, records: DataFrame, bronze: str, load_id: int)
     lines = SplitTable(row_lines(nodes, known.union(added)), "table_name")
 
     def land(table: str) -> None:
-        write_bronze_lines(lines.part(table), bronze, entry_name(table), load_id, FEED_WRITER)
+        landing.write_lines(lines.part(table), entry_name(table))
 
     tables = lines.rows.select("table_name").distinct()
     run_each(records.sparkSession, land, (name for (name,) in tables.toLocalIterator()))

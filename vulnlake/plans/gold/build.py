@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from vulnlake.operators import dimensions
-from vulnlake.operators.findings import fact_from_dimensions, fact_from_matches, malformed_edges
-from vulnlake.session import run_together, work_folder
+from vulnlake.operators.findings import fact_from_matches, gold_matches, malformed_edges
+from vulnlake.session import observed, release, run_together, work_folder
 from vulnlake.settings import Settings
+from vulnlake.sources.files import Note
 from vulnlake.sources.gold import (
     AUDIT_PREFIX,
     FACT,
     GOLD_KEYS,
     QUARANTINED_EDGES,
+    Draft,
+    Release,
+    name_release,
     publishing,
     replace_table,
 )
@@ -40,12 +44,18 @@ DIMENSIONS: dict[str, Callable[[Tables], DataFrame]] = {
 _READ_BY_FACT = ("dim_dependency", "dim_advisory")
 
 
+def gold_inputs(silver: Tables) -> Note:
+    """All that the fact and its dimensions depend on, for a release to record."""
+    return {"silver": silver.versions(), "aliases": dict(silver.settings.aliases)}
+
+
 def publish_gold(
     silver: Tables,
     gold: str,
     *,
     all_dimensions: bool = True,
     new_revisions: DataFrame | None = None,
+    only_if_changed: bool = False,
 ) -> dict[str, DataFrame]:
     """Rebuild the dimensions, then the fact from them, and publish all once all are written.
 
@@ -56,6 +66,7 @@ def publish_gold(
         gold: The folder to publish in.
         all_dimensions: Whether to rebuild more than the two that the fact reads.
         new_revisions: Silver revisions whose findings are to be marked in :data:`IS_NEW`.
+        only_if_changed: Keep the current release if it was built from the same inputs.
 
     Returns:
         Scans of the stored tables, by name.
@@ -63,10 +74,18 @@ def publish_gold(
     spark, settings = silver.spark, silver.settings
     others = [name for name in DIMENSIONS if all_dimensions and name not in _READ_BY_FACT]
     names = [*_READ_BY_FACT, *others, QUARANTINED_EDGES, FACT]
-    with publishing(spark, gold, names, settings.database) as release:
+    current = Release(spark, gold)
+    inputs = gold_inputs(silver) | {"marks_new": new_revisions is not None}
+    if only_if_changed and all(current.built_from(name) == inputs for name in names):
+        current.register(names)
+        if settings.database:
+            name_release(current, settings.database)
+        return {name: current.stored(name) for name in names}
+
+    with publishing(current, settings.database, inputs) as draft:
 
         def dimension(name: str) -> DataFrame:
-            return release.write(name, DIMENSIONS[name](silver))
+            return draft.write(name, DIMENSIONS[name](silver))
 
         def fact() -> None:
             builds = [partial(dimension, name) for name in _READ_BY_FACT]
@@ -75,16 +94,15 @@ def publish_gold(
                 marked = new_revisions.select("_row_id", F.lit(True)).toDF("internal_id", IS_NEW)
                 revisions = revisions.join(marked.distinct(), "internal_id", "left").fillna(False)
                 marks = [IS_NEW]
-            inputs = silver.relations, dependencies, silver.vulnerabilities, revisions
-            release.write(FACT, fact_from_dimensions(*inputs, marks, settings.aliases))
-
-        run_together(
-            spark,
-            fact,
-            lambda: release.write(QUARANTINED_EDGES, malformed_edges(silver.relations)),
-            *(partial(dimension, name) for name in others),
-        )
-    return release.tables
+            # An edge's key in the dimension is a hash of its own columns. Computing that again is
+            # cheaper than shuffling all edges to it, so only the packages are taken from there.
+            packages = dependencies.select("dependency_id", "name", "ecosystem").distinct()
+            entries = silver.vulnerabilities
+            matches = gold_matches(packages, entries, revisions, marks, settings.aliases)
+            _write_fact(draft, silver.relations, matches, marks)
+
+        run_together(spark, fact, *(partial(dimension, name) for name in others))
+    return draft.tables
 
 
 def build_gold(
@@ -112,15 +130,10 @@ def fact_vulnerability_scan(
     Repeated edges, entries and revisions all multiply, so ``scan_id`` is not unique.
     """
     silver = Tables(spark, data_dir, settings=settings)
-    edges = silver.relations
-    gold = output or work_folder(spark, "gold")
-    with publishing(spark, gold, [QUARANTINED_EDGES, FACT], settings.database) as release:
-        run_together(
-            spark,
-            lambda: release.write(FACT, fact_from_matches(edges, silver.matches)),
-            lambda: release.write(QUARANTINED_EDGES, malformed_edges(edges)),
-        )
-    return release.tables[FACT]
+    current = Release(spark, output or work_folder(spark, "gold"))
+    with publishing(current, settings.database, gold_inputs(silver)) as draft:
+        _write_fact(draft, silver.relations, silver.matches)
+    return draft.tables[FACT]
 
 
 def dim_repository(
@@ -144,6 +157,17 @@ def dim_advisory(
     return _replace_dimension(spark, data_dir, output, settings, "dim_advisory")
 
 
+def _write_fact(
+    draft: Draft, edges: DataFrame, matches: DataFrame, keep: Sequence[str] = ()
+) -> None:
+    """The fact's scan counts the malformed edges. They are looked for only if there are any."""
+    tally = Observation()
+    draft.write(FACT, fact_from_matches(edges, matches, keep, tally))
+    release(matches)
+    is_clean = observed(tally).get("malformed") == 0
+    draft.write(QUARANTINED_EDGES, edges.limit(0) if is_clean else malformed_edges(edges))
+
+
 def _replace_dimension(
     spark: SparkSession, data_dir: str, output: str | None, settings: Settings, name: str
 ) -> DataFrame:

@@ -27,7 +27,7 @@ def run_sync(
     """The two-hourly job: load new advisories, then refresh the gold tables that depend on them.
 
     The dependency dimension is rebuilt too, or edges to newly seen requirements would drop out
-    of the fact.
+    of the fact. If silver and the settings are those of the last sync, nothing is rebuilt.
 
     Args:
         pages: The landed pages of the feed, loaded or not.
@@ -49,6 +49,7 @@ def run_sync(
         lake.gold,
         all_dimensions=False,
         new_revisions=read_table(spark, lake.silver, "advisories"),
+        only_if_changed=True,
     )
 
 

@@ -1,39 +1,75 @@
-"""Keeping the fact up to date by adding to it instead of rebuilding it.
+"""Keeping the fact up to date by adding signed rows to it instead of rebuilding it.
 
-The fact is edges joined with matches, so what is new in it is the new edges with all matches,
-and the old edges with the new matches. Times alone cannot tell old from new, since loads arrive
-late. Each refresh therefore saves which edge files it read and which matches it added. A file
-that has been read to its end is opened again only for the packages of new matches.
+The fact is edges joined with matches, so it changes by the changed edges with all matches, and the
+old edges with the changed matches. Times alone cannot tell old from new, since loads arrive late.
+Each refresh therefore saves how far it has read the edges, and how the matches have changed.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vulnlake.operators.findings import fact_from_matches
-from vulnlake.operators.joins import restricted_to, skew_join
-from vulnlake.schemas import BIGINT, BOOLEAN, STRING, TIMESTAMP, record
-from vulnlake.session import materialize, run_together, work_folder
+from vulnlake.operators.changes import (
+    DELTA,
+    dated_retractions,
+    inverted,
+    net_changes,
+    resulting_rows,
+    retractions,
+    signed,
+)
+from vulnlake.operators.findings import fact_changes, fact_from_matches
+from vulnlake.operators.joins import skew_join
+from vulnlake.schemas import BIGINT, BOOLEAN, INT, SILVER, STRING, TIMESTAMP, record
+from vulnlake.session import literal_rows, materialize, run_each, run_together, work_folder
 from vulnlake.settings import Settings
-from vulnlake.sources.files import Folder
+from vulnlake.sources.files import Folder, Note
+from vulnlake.sources.loads import LoadTable
+from vulnlake.sources.silver import silver_table
 from vulnlake.sources.stores import scan_folders
 from vulnlake.sources.tables import Tables, read_table, table_files
 
 # The default schedule: two month starts, and then everything.
 MONTHLY_CUTOFFS = (datetime(2026, 5, 1, tzinfo=UTC), datetime(2026, 6, 1, tzinfo=UTC), None)
 
+_EDGES = "dependency_relations"
 _END_OF_TIME = datetime.max.replace(tzinfo=UTC)
 _EDGE_FILE = record(file=STRING, stamp=BIGINT, newest=TIMESTAMP, rows=BIGINT, is_finished=BOOLEAN)
 
 
 class RetractionError(RuntimeError):
-    """Rows that the fact was built on are gone, as after a redone load. It needs a rebuild."""
+    """A plain file that the fact was built on has lost rows, and nothing says which."""
+
+
+class Refresh(NamedTuple):
+    """A stored refresh, which saw the rows dated before ``reach``."""
+
+    folder: Folder
+    reach: datetime
+    note: Note
+
+
+class EdgeNews(NamedTuple):
+    """The edges as a refresh finds them.
+
+    Attributes:
+        old: Those that are in the fact.
+        changes: The signed rows that lead from them to those that are due.
+        note: What the next refresh must know of how far they have been read.
+        tables: The same, where it takes a table.
+    """
+
+    old: DataFrame
+    changes: DataFrame
+    note: Note
+    tables: dict[str, DataFrame]
 
 
 def refresh_fact_incrementally(
@@ -48,100 +84,134 @@ def refresh_fact_incrementally(
     A refresh sees the edges and revisions dated before its cutoff, or all of them for ``None``.
     """
     tables = Tables(spark, data_dir, settings=settings)
-    fact = GrowingFact(
-        Folder(spark, output or work_folder(spark, "fact")),
-        materialize(table_files(spark, data_dir, "dependency_relations")),
-        read_table(spark, data_dir, "dependency_relations", with_file=True),
-        tables.matches_with(tables.advisories, keep=["updated_at"]),
-    )
+    edges = silver_table(spark, data_dir, _EDGES)
+    if edges.exists():
+        news = partial(_news_of_log, edges)
+    else:
+        files = materialize(table_files(spark, data_dir, _EDGES))
+        news = partial(_news_of_files, files, read_table(spark, data_dir, _EDGES, with_file=True))
+    matches = tables.matches_with(tables.advisories, keep=["updated_at"])
+    fact = GrowingFact(Folder(spark, output or work_folder(spark, "fact")), news, matches)
     for cutoff in cutoffs:
         fact.refresh(cutoff)
     return fact.read()
 
 
 class GrowingFact:
-    """A fact table made of refreshes, each stored in one step together with its progress.
+    """A fact table made of refreshes, each committed in one step together with its progress.
 
     Args:
         folder: Where the refreshes are kept.
-        files: Each ``file`` of the edges with its ``stamp``, listed before the edges were opened.
-        edges: All silver edges, each with its ``file``.
+        news: Gives the edges for the last refresh, if any, and the reach of the next.
         matches: All matches, each with the ``updated_at`` of its revision.
     """
 
     def __init__(
-        self, folder: Folder, files: DataFrame, edges: DataFrame, matches: DataFrame
+        self,
+        folder: Folder,
+        news: Callable[[Refresh | None, datetime], EdgeNews],
+        matches: DataFrame,
     ) -> None:
         self._folder = folder
-        self._files = files
-        self._edges = edges
+        self._news = news
         self._matches = matches
 
     def read(self) -> DataFrame:
-        """The findings of all refreshes so far."""
-        schema = _findings(self._edges, self._matches, 0).schema
-        return self._saved("findings", schema, self._refreshes())
+        """The findings of all refreshes so far, less those that later ones have retracted."""
+        no_edges = literal_rows(self._folder.spark, SILVER[_EDGES], [])
+        finding = fact_from_matches(no_edges, self._matches).schema
+        schema = record(finding, refresh_no=INT, **{DELTA: BIGINT})
+        return resulting_rows(self._saved("findings", schema))
 
     def refresh(self, cutoff: datetime | None) -> None:
-        """Append the findings that are newly possible.
+        """Append the findings that are newly possible, and retract those that no longer are.
 
         A cutoff before the last one was dealt with long ago. The last one again makes a further
-        refresh only if rows have arrived since.
+        refresh only if the inputs have changed since.
 
         Raises:
-            RetractionError: An input has lost rows since the last refresh.
+            RetractionError: The edges are plain files, and one has lost rows.
         """
-        done = self._refreshes()
-        reach = (cutoff or _END_OF_TIME).timestamp()
-        reached = done[-1].read_note()["cutoff"] if done else -math.inf
-        if reach < reached:
+        spark, done, reach = self._folder.spark, self._refreshes(), cutoff or _END_OF_TIME
+        last = done[-1] if done else None
+        if last and reach < last.reach:
             return
-
-        read_before = self._saved("edge_files", _EDGE_FILE, done[-1:])
-        settled = read_before.where("is_finished").join(self._files, ["file", "stamp"], "left_semi")
-        unsettled = materialize(self._files.join(settled, "file", "left_anti"))
-        # As a list of names, the choice of files keeps the scan from opening any other.
-        is_unsettled = F.col("file").isin([row.file for row in unsettled.collect()])
-        is_old = (F.col("detected_at") <= F.col("newest")).eqNullSafe(True)
-        edges = skew_join(
-            self._edges.where(is_unsettled), read_before.select("file", "newest"), "file", "left"
-        ).withColumns({"is_old": is_old, "is_due": _before("detected_at", cutoff)})
-
-        reopened = read_before.join(settled, "file", "left_anti")
-        matches = self._matches.where(_before("updated_at", cutoff))
-        files, new_matches = run_together(
-            self._folder.spark,
-            lambda: _file_progress(edges, unsettled, reopened),
-            lambda: _added_rows(matches, self._saved("matches", matches.schema, done)),
+        matches = self._matches.where(_before("updated_at", reach))
+        old_matches = self._saved("matches", signed(matches).schema)
+        edges, match_changes = run_together(
+            spark,
+            lambda: self._news(last, reach),
+            lambda: materialize(net_changes(signed(matches), inverted(old_matches))),
         )
-        has_new_matches = not new_matches.isEmpty()
-        if reach == reached and not has_new_matches and files.where("rows > old_rows").isEmpty():
+        if last and reach == last.reach and match_changes.isEmpty() and edges.changes.isEmpty():
             return
 
-        number = len(done) + 1
-        added = _findings(edges.where("is_due AND NOT is_old"), matches, number)
-        if done and has_new_matches:
-            old_edges = edges.where("is_old").select(self._edges.columns)
-            old_edges = old_edges.union(self._edges.where(~is_unsettled))
-            packages = new_matches.select(F.col("dependency_id").alias("child_id"))
-            affected = restricted_to(old_edges, packages, "child_id")
-            known = skew_join(affected, read_before, "file", "left_semi")
-            added = added.union(_findings(known, new_matches, number))
-        files = settled.unionByName(files.drop("old_rows"))
-        with self._folder.creating(f"refresh={number:010d}") as staging:
-            staging.write_note({"cutoff": reach})
-            run_together(
-                self._folder.spark,
-                lambda: added.write.parquet(f"{staging.path}/findings"),
-                lambda: files.write.parquet(f"{staging.path}/edge_files"),
-                lambda: new_matches.write.parquet(f"{staging.path}/matches"),
-            )
-
-    def _refreshes(self) -> list[Folder]:
-        return [self._folder / f"refresh={name}" for name in self._folder.names("refresh=")]
-
-    def _saved(self, part: str, schema: T.StructType, refreshes: Sequence[Folder]) -> DataFrame:
-        return scan_folders(self._folder.spark, schema, [folder / part for folder in refreshes])
+        number = F.lit(len(done) + 1).alias("refresh_no")
+        changes = fact_changes(edges.old, edges.changes, matches, match_changes)
+        if last and not all(retractions(each).isEmpty() for each in (match_changes, edges.changes)):
+            changes = materialize(net_changes(changes))
+            gained = changes.where(F.col(DELTA) > 0).select("*", number)
+            findings = gained.unionByName(dated_retractions(self.read(), changes, "refresh_no"))
+        else:
+            findings = changes.select("*", number)
+        parts = {"findings": findings, "matches": match_changes, **edges.tables}
+        note = {"reach": reach.isoformat(), **edges.note}
+        with self._folder.creating(f"refresh={len(done) + 1}", note) as attempt:
+            run_each(spark, lambda name: parts[name].write.parquet((attempt / name).path), parts)
+
+    def _refreshes(self) -> list[Refresh]:
+        numbers = range(1, self._folder.last_commit("refresh=") + 1)
+        return [
+            Refresh(self._folder / note["folder"], datetime.fromisoformat(note["reach"]), note)
+            for note in (self._folder.note(f"refresh={number}") for number in numbers)
+        ]
+
+    def _saved(self, part: str, schema: T.StructType) -> DataFrame:
+        folders = [refresh.folder / part for refresh in self._refreshes()]
+        return scan_folders(self._folder.spark, schema, folders)
+
+
+def _news_of_log(edges: LoadTable, last: Refresh | None, reach: datetime) -> EdgeNews:
+    """A warehouse's table says itself what has changed since a position."""
+    position, is_due = edges.position(), _before("detected_at", reach)
+    seen = last.note["position"] if last else 0
+    was_due = _before("detected_at", last.reach) if last else is_due
+    changes = edges.changes(seen, position).where(was_due)
+    if last and reach > last.reach:
+        changes = changes.union(signed(edges.read(position).where(is_due & ~was_due)))
+    return EdgeNews(edges.read(seen).where(was_due), changes, {"position": position}, {})
+
+
+def _news_of_files(
+    files: DataFrame, edges: DataFrame, last: Refresh | None, reach: datetime
+) -> EdgeNews:
+    """Plain files are tracked one by one. One that has been read to its end is not read for news.
+
+    Args:
+        files: Each ``file`` with its ``stamp``, listed before the edges were opened.
+        edges: All edges, each with its ``file``.
+        last: The last refresh.
+        reach: That of the next.
+    """
+    saved = [last.folder / "edge_files"] if last else []
+    read_before = scan_folders(edges.sparkSession, _EDGE_FILE, saved)
+    settled = read_before.where("is_finished").join(files, ["file", "stamp"], "left_semi")
+    unsettled = materialize(files.join(settled, "file", "left_anti"))
+    # As a list of names, the choice of files keeps the scan from opening any other.
+    is_unsettled = F.col("file").isin([row.file for row in unsettled.collect()])
+    is_old = (F.col("detected_at") <= F.col("newest")).eqNullSafe(True)
+    opened = skew_join(
+        edges.where(is_unsettled), read_before.select("file", "newest"), "file", "left"
+    ).withColumns({"is_old": is_old, "is_due": _before("detected_at", reach)})
+    progress = _file_progress(opened, unsettled, read_before.join(settled, "file", "left_anti"))
+
+    old = opened.where("is_old").select(edges.columns).union(edges.where(~is_unsettled))
+    return EdgeNews(
+        skew_join(old, read_before, "file", "left_semi") if last else edges.limit(0),
+        signed(opened.where("is_due AND NOT is_old")),
+        {},
+        {"edge_files": settled.unionByName(progress.drop("old_rows"))},
+    )
 
 
 def _file_progress(edges: DataFrame, listed: DataFrame, read_before: DataFrame) -> DataFrame:
@@ -156,28 +226,9 @@ def _file_progress(edges: DataFrame, listed: DataFrame, read_before: DataFrame)
     files = materialize(listed.join(counts, "file", "left").fillna(if_empty))
     expected = read_before.where("rows > 0").select("file", "rows")
     if not expected.exceptAll(files.select("file", "old_rows")).isEmpty():
-        raise RetractionError("edges that are in the fact are no longer in silver")
+        raise RetractionError("edges that are in the fact are no longer in their files")
     return files
 
 
-def _added_rows(matches: DataFrame, old_matches: DataFrame) -> DataFrame:
-    """One comparison shows both what is new and whether anything is gone."""
-    gain = F.col("gain")
-    changes = materialize(
-        matches.withColumn("gain", F.lit(1))
-        .union(old_matches.withColumn("gain", F.lit(-1)))
-        .groupBy(matches.columns)
-        .agg(F.sum(gain).alias("gain"))
-        .where(gain != 0)
-    )
-    if not changes.where(gain < 0).isEmpty():
-        raise RetractionError("matches that are in the fact no longer follow from silver")
-    return changes.withColumn("gain", F.explode(F.sequence(F.lit(1), gain))).drop("gain")
-
-
-def _before(time: str, cutoff: datetime | None) -> Column:
-    return F.lit(True) if cutoff is None else F.col(time) < cutoff
-
-
-def _findings(edges: DataFrame, matches: DataFrame, number: int) -> DataFrame:
-    return fact_from_matches(edges, matches).withColumn("refresh_no", F.lit(number))
+def _before(time: str, reach: datetime) -> Column:
+    return F.lit(True) if reach == _END_OF_TIME else F.col(time) < reach

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vulnlake.operators.feed import ORIGIN, incremental_load, with_fields
+from vulnlake.operators.feed import ORIGIN, Cursor, incremental_load, with_fields
 from vulnlake.operators.joins import skew_join
 from vulnlake.operators.lines import accepted, check_lines
 from vulnlake.operators.ordering import latest_per_key
 from vulnlake.session import run_together, work_folder
+from vulnlake.settings import Settings
 from vulnlake.sources.stores import VersionedTable
 from vulnlake.sources.tables import Tables
 
@@ -32,11 +33,11 @@ def upsert_current_components(
     lines = tables.lines.where(F.col("folder") == "components")
 
     def save(components: DataFrame, files: DataFrame) -> None:
-        with table.next_version() as staging:
+        with table.next_version() as attempt:
             run_together(
                 spark,
-                lambda: merge_sightings(components).write.parquet(f"{staging.path}/components"),
-                lambda: files.distinct().write.parquet(f"{staging.path}/merged_files"),
+                lambda: merge_sightings(components).write.parquet(f"{attempt.path}/components"),
+                lambda: files.distinct().write.parquet(f"{attempt.path}/merged_files"),
             )
 
     def saved(part: str) -> DataFrame:
@@ -80,7 +81,7 @@ def merge_sightings(sightings: DataFrame) -> DataFrame:
 
 
 def upsert_latest_advisories(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
     """Keep the latest revision of each advisory, merging what the feed loads into silver's.
 
@@ -89,7 +90,7 @@ def upsert_latest_advisories(
     remembers where each winner came from, so repeating a merge changes nothing.
     """
     table = VersionedTable(spark, output or work_folder(spark, "latest-advisories"))
-    tables = Tables(spark, data_dir)
+    tables, cursor = Tables(spark, data_dir), Cursor(settings.first_cursor)
     is_withdrawn = F.col("withdrawn_at").isNotNull().alias("is_withdrawn")
 
     def stored() -> DataFrame:
@@ -102,7 +103,7 @@ def upsert_latest_advisories(
         return table.replace(latest.drop("_row_id").withColumn("was_stored", F.lit(True)))
 
     def incoming() -> DataFrame:
-        loaded = incremental_load(tables.pages).with_outcome("loaded")
+        loaded = incremental_load(tables.pages, cursor).with_outcome("loaded")
         return (
             with_fields(loaded, [*_REVISION, "cvss", "withdrawn_at"])
             .where(F.col("ghsa_id").isNotNull())

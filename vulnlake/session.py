@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import itertools
+import json
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import partial
@@ -13,7 +14,9 @@ from typing import Any
 from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vulnlake.sources.files import hadoop_path
 
@@ -30,6 +33,9 @@ SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # The default, INT96, has no statistics, so filters on time could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Tasks then move single files into place, and no folders. That is safe here, as nothing reads
+    # a folder before its whole job has succeeded.
+    "spark.hadoop.mapreduce.fileoutputcommitter.algorithm.version": "2",
     # One job generates more classes than the default of 100, and would compile them repeatedly.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression costs several JVM calls each.
@@ -76,6 +82,12 @@ def write_and_reread(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def literal_rows(spark: SparkSession, schema: T.StructType, rows: Sequence[dict]) -> DataFrame:
+    """A table of a few rows that the driver holds, made without a Python worker."""
+    listed = F.from_json(F.lit(json.dumps(rows)), T.ArrayType(schema))
+    return spark.range(1, numPartitions=1).select(F.inline(listed))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, in a way that survives lost executors.
 
@@ -99,6 +111,11 @@ def release(*steps: DataFrame) -> None:
             system.delete(path, True)
 
 
+def observed(observation: Observation) -> dict[str, Any]:
+    """The metrics of a finished action; none if Spark found that it could skip their scan."""
+    return observation.get if observation._jo.getRow().size() else {}
+
+
 @contextmanager
 def transient_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free each action's shuffle files when it ends, and not at some later time."""

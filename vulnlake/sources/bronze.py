@@ -1,25 +1,28 @@
 """The bronze layer: append-only JSON lines, plain or gzipped, in one folder per table.
 
 A load is an entry of that folder named ``<load id>.<anything>`` with ``.jsonl`` in its name.
-Other producers land single files there; this package lands a folder of parts.
+Other producers land single files there. This package lands a folder of parts in each table of a
+load, and commits them all by one marker, so that a stopped load is not seen in any of them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vulnlake.session import run_each
-from vulnlake.sources.files import Folder
+from vulnlake.sources.files import Folder, Listed, Note, literal_path
 
 # Spark's default format would cut timestamps to milliseconds.
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
-_LOADS = "*.jsonl*"
+# What :func:`route_tables` names its loads after.
+ROUTED = "routed"
 
 # A gzipped file is read by one task. Above this size its lines are dealt out for parsing.
 _LARGE_GZIP_BYTES = 32 << 20
@@ -27,71 +30,140 @@ _LARGE_GZIP_BYTES = 32 << 20
 _LINES = "folder string, file_name string, load_id bigint, landed_at timestamp, line string"
 
 
-def write_bronze(
-    rows: DataFrame, bronze: str, table: str, load_id: int, writer: str | None = None
+class LandedFile(NamedTuple):
+    """A file of a load, by its path below its table's folder."""
+
+    file_name: str
+    size: int
+
+
+class Landing:
+    """A load that is being written."""
+
+    def __init__(self, bronze: Folder, attempt: str) -> None:
+        self._bronze, self._attempt = bronze, attempt
+        self.folders: list[Folder] = []
+
+    def write(self, rows: DataFrame, table: str) -> None:
+        """Write the load's rows of one table. Nothing is merged or deduplicated."""
+        self._save(rows.write.format("json").options(**JSON_OPTIONS), table)
+
+    def write_lines(self, rows: DataFrame, table: str) -> None:
+        """Like :meth:`write`, for rows that each have their finished JSON ``line``."""
+        self._save(rows.select("line").write.format("text"), table)
+
+    def _save(self, files: DataFrameWriter, table: str) -> None:
+        folder = self._bronze / table / self._attempt
+        self.folders.append(folder)
+        files.save(folder.path, compression="gzip")
+
+
+def land_load(
+    bronze: Folder,
+    load_id: int,
+    writer: str,
+    fill: Callable[[Landing], None],
+    note: Note | None = None,
 ) -> None:
-    """Land ``rows`` as one load, unless it is there already. Nothing is merged or deduplicated.
+    """Have ``fill`` write a load, and commit it with ``note``, unless the writer has done so.
 
     A retry must not rewrite a load, since a watching stream would take the new files as well.
-    The ``writer`` becomes part of the load's name.
     """
-    files = rows.write.format("json").options(**JSON_OPTIONS)
-    _land(files, Folder(rows.sparkSession, bronze) / table, load_id, writer)
-
-
-def write_bronze_lines(
-    rows: DataFrame, bronze: str, table: str, load_id: int, writer: str | None = None
+    if load_note(bronze, load_id, writer) is not None:
+        return
+    with bronze.creating(_load_name(load_id, writer), note) as attempt:
+        landing = Landing(bronze, attempt.name)
+        try:
+            fill(landing)
+        except BaseException:
+            for folder in landing.folders:
+                folder.remove_own()
+            raise
+
+
+def load_note(bronze: Folder, load_id: int, writer: str) -> Note | None:
+    """What a load was committed with, if it has been."""
+    return bronze.note(_load_name(load_id, writer))
+
+
+def write_bronze(rows: DataFrame, bronze: str, table: str, load_id: int) -> None:
+    """Land ``rows`` as a load of one table, unless it is there already."""
+    root = Folder(rows.sparkSession, bronze)
+    land_load(root, load_id, table, lambda landing: landing.write(rows, table))
+
+
+def route_tables(
+    tables: Mapping[str, DataFrame],
+    bronze: str,
+    load_id: int,
+    writer: str = ROUTED,
+    note: Note | None = None,
 ) -> None:
-    """Like :func:`write_bronze`, for rows that each have their finished JSON ``line``."""
-    files = rows.select("line").write.format("text")
-    _land(files, Folder(rows.sparkSession, bronze) / table, load_id, writer)
+    """Land the tables of one load, all or none. A source that they share is best materialised."""
+    spark = next(iter(tables.values())).sparkSession
 
+    def fill(landing: Landing) -> None:
+        run_each(spark, lambda name: landing.write(tables[name], name), tables)
 
-def route_tables(tables: Mapping[str, DataFrame], bronze: str, load_id: int) -> None:
-    """Land the tables of one load side by side. A source that they share is best materialised."""
-    spark = next(iter(tables.values())).sparkSession
-    run_each(spark, lambda name: write_bronze(tables[name], bronze, name, load_id), tables)
+    land_load(Folder(spark, bronze), load_id, writer, fill, note)
 
 
-def read_bronze(spark: SparkSession, bronze: str, table: str, schema: T.StructType) -> DataFrame:
-    """A typed, unchecked scan of one table's loads.
+def read_bronze(
+    spark: SparkSession, bronze: str, table: str, schema: T.StructType, load_id: int | None = None
+) -> DataFrame:
+    """A typed, unchecked scan of one table's loads, or of just one.
 
     Unknown fields are dropped, whatever cannot be read is null, and text after a line's first
     value is overlooked. Silver does not rely on this scan; it checks whole lines, so that it can
     quarantine the bad ones.
     """
-    folder = Folder(spark, bronze) / table
-    paths = [f"{folder.path}/{_LOADS}"] if folder.has_match(_LOADS) else []
+    root, prefix = Folder(spark, bronze), "" if load_id is None else f"{load_id}."
+    names = (entry.name for entry in _finished(root, table, prefix) if ".jsonl" in entry.name)
+    paths = [literal_path((root / table / name).path) for name in names]
     return spark.read.schema(schema).option("timeZone", "UTC").json(paths)
 
 
 def read_bronze_lines(spark: SparkSession, bronze: str) -> DataFrame:
-    """Every line of every file in every folder, with where and when it landed."""
+    """Every line of every landed file in every folder, with where and when it landed."""
     root = Folder(spark, bronze)
     scans = [
-        _located(spark.read.text((root / name).path, recursiveFileLookup=True), name)
-        for name in root.names("")
-        if not name.startswith(("_", "."))
+        read_landed_lines(spark, bronze, table, [entry.name for entry in _finished(root, table)])
+        for table in sorted(entry.name for entry in root.entries() if entry.is_folder)
     ]
     return reduce(DataFrame.union, scans) if scans else spark.createDataFrame([], _LINES)
 
 
-def stream_bronze_files(
-    spark: SparkSession, bronze: str, table: str, options: Mapping[str, str]
+def read_landed_lines(
+    spark: SparkSession, bronze: str, table: str, names: Sequence[str]
 ) -> DataFrame:
-    """The lines of one table's loads as a stream, in the shape of :func:`read_bronze_lines`."""
-    folder = Folder(spark, bronze) / table
-    folder.create()
-    # Unfinished uploads are left out of the listing, as they may be gone when they are read.
-    files = spark.readStream.options(**options, pathGlobFilter=f"{{{_LOADS},part-*}}")
-    return _located(files.text(folder.path, recursiveFileLookup=True), table)
-
-
-def _land(files: DataFrameWriter, folder: Folder, load_id: int, writer: str | None) -> None:
-    name = f"{load_id}.{writer}.jsonl" if writer else f"{load_id}.jsonl"
-    if not (folder / name).exists():
-        with folder.creating(name) as staging:
-            files.save(staging.path, compression="gzip")
+    """The lines of some files or folders of a table, in the shape of :func:`read_bronze_lines`."""
+    paths = [literal_path(f"{bronze}/{table}/{name}") for name in names]
+    return _located(spark.read.text(paths, recursiveFileLookup=True), table)
+
+
+def landed_files(spark: SparkSession, bronze: str, table: str) -> Iterator[LandedFile]:
+    """The files of a table's loads, one at a time. Uploads that are under way are left out."""
+
+    def below(path: str, entry: Listed) -> Iterator[LandedFile]:
+        if entry.is_folder:
+            for child in (root / table / path).entries():
+                yield from below(f"{path}/{child.name}", child)
+        elif entry.size and not entry.name.endswith("._COPYING_"):
+            if ".jsonl" in entry.name or entry.name.startswith("part-"):
+                yield LandedFile(path, entry.size)
+
+    root = Folder(spark, bronze)
+    for load in _finished(root, table):
+        yield from below(load.name, load)
+
+
+def _finished(bronze: Folder, table: str, prefix: str = "") -> Iterator[Listed]:
+    entries = (entry for entry in (bronze / table).entries() if entry.name.startswith(prefix))
+    return (each for each in entries if not (each.is_folder and bronze.is_unfinished(each.name)))
+
+
+def _load_name(load_id: int, writer: str) -> str:
+    return f"{load_id}.{writer}.jsonl"
 
 
 def _located(text: DataFrame, folder: str) -> DataFrame:

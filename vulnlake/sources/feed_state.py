@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vulnlake.operators.feed import OUTCOMES
+from vulnlake.operators.joins import skew_join
 from vulnlake.operators.ordering import latest_per_key
 from vulnlake.schemas import BIGINT, INT, STRING, TIMESTAMP, record
 from vulnlake.sources.files import Folder
@@ -24,16 +28,51 @@ _RUN = record(
 # What is remembered of each record that was loaded or set aside.
 HANDLED_RECORD = record(_PAGE, position=INT, updated=TIMESTAMP, fingerprint=STRING)
 
+_RECOVERED_RECORD = record(
+    HANDLED_RECORD, copies=BIGINT, reason=STRING, listed=T.ArrayType(T.VariantType())
+)
+
 
 class FeedState:
-    """Small tables with one batch for each load. A batch counts once its load is finished."""
+    """Small tables with one batch for each load. A batch counts once its load is finished.
+
+    The loader's loads have IDs above zero. Recoveries count down from -1, and ``recoveries`` holds
+    their records from before they are landed.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._folder = Folder(spark, path)
+        self.recoveries = self._table("recovered", _RECOVERED_RECORD)
 
     def finished_loads(self) -> list[int]:
         """The IDs of the loads whose rows are all in bronze."""
-        return sorted(map(int, (self._folder / "finished").names("load=")))
+        return sorted(int(entry.name) for entry in (self._folder / "finished").entries())
+
+    def index(self, since: datetime) -> DataFrame:
+        """The ``fingerprint`` of every landed record from a time on, with the run that loaded it.
+
+        The ``run_at`` of a recovered record is null. A load covers little time, so its files are
+        skipped once the cursor has passed them.
+        """
+        loaded = self.read("records", HANDLED_RECORD).select("fingerprint", "updated", "run_at")
+        recovered = self.recoveries.read().select("fingerprint", "updated", F.lit(None))
+        return loaded.union(recovered).where(F.col("updated") >= since)
+
+    def with_progress(self, pages: DataFrame) -> DataFrame:
+        """Add whether a page's run ``is_judged``, and whether it ``is_claimed`` by an open load."""
+        _, claimed = self.unfinished_load() or (None, pages.limit(0))
+        judged = self.read("runs", _RUN).select("run_at", F.lit(True).alias("is_judged")).distinct()
+        claimed = claimed.select("page_id", F.lit(True).alias("is_claimed"))
+        marked = skew_join(pages, judged, "run_at", "left").join(claimed, "page_id", "left")
+        return marked.fillna(False, ["is_judged", "is_claimed"])
+
+    def add_recovery(self, records: DataFrame) -> None:
+        """Fix the records of the next recovery, which from then on are in the index."""
+        self.recoveries.append(records, str(-1 - len(self.recoveries.batches())))
+
+    def unfinished_recoveries(self) -> list[int]:
+        """The IDs of the recoveries that have yet to be landed."""
+        return sorted(set(map(int, self.recoveries.batches())) - set(self.finished_loads()))
 
     def unfinished_load(self) -> tuple[int, DataFrame] | None:
         """A load that was left unfinished, with the ``run_at`` and ``page_id`` of its pages."""
@@ -58,7 +97,7 @@ class FeedState:
 
     def save(self, load_id: int) -> None:
         """Finish a load, which in one step moves the cursor to where its last run left it."""
-        (self._folder / "finished" / f"load={load_id}").create()
+        (self._folder / "finished" / str(load_id)).write_text("")
 
     def read(self, table: str, schema: T.StructType) -> DataFrame:
         """What the finished loads have reported to a table."""

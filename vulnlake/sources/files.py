@@ -1,24 +1,48 @@
-"""Folder operations on any file system that Spark can reach.
+"""Folder operations on any file system that Spark can reach, buckets included.
 
-Every table writer here fills a staging folder and then renames it into place. Readers
-therefore see all of a write or none of it, and no existing file is ever changed or removed. The
-file system must rename folders atomically, as Structured Streaming's checkpoints also assume.
+Every table writer here fills a folder of its own, an *attempt*, and then commits it by creating a
+small *marker* file that names it. Readers go by the markers, so they see all of a write or none of
+it. Nothing is renamed, and no existing file is ever changed.
 """
 
 from __future__ import annotations
 
 import hashlib
+import itertools
 import json
+import re
+import threading
 import uuid
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cached_property
-from typing import Any
+from typing import Any, NamedTuple
 from urllib.parse import quote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+Note = dict[str, Any]
+
 _LONGEST_NAME = 200
+_MARKERS = "_commits"
+_ATTEMPT = ".attempt-"
+
+# The names of this run's attempts share a random part, by which it knows what it may remove.
+_OWN_ATTEMPT = f"{_ATTEMPT}{uuid.uuid4().hex[:16]}-"
+_ATTEMPT_NUMBERS = itertools.count()
+
+# A local file system does not create files exclusively, so threads take turns.
+_MARKING = threading.Lock()
+
+
+class Listed(NamedTuple):
+    """An entry of a folder."""
+
+    name: str
+    is_folder: bool
+    size: int
 
 
 def entry_name(text: str) -> str:
@@ -29,18 +53,33 @@ def entry_name(text: str) -> str:
     return f"{name[:_LONGEST_NAME]}-{hashlib.sha256(text.encode()).hexdigest()[:32]}"
 
 
+def literal_path(path: str) -> str:
+    """A path that Spark's readers do not take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def hadoop_path(spark: SparkSession, location: str) -> tuple[Any, Any]:
     """Hadoop's file system and path objects for a location."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def last_number(note_of: Callable[[int], Note | None]) -> int:
+    """The last of some markers that are numbered from 1 without gaps, found without a listing."""
+    beyond = 1
+    while note_of(beyond) is not None:
+        beyond *= 2
+    first_unknown = beyond // 2 + 1
+    return bisect_left(range(beyond), True, first_unknown, key=lambda at: note_of(at) is None) - 1
+
+
 class Folder:
-    """A folder that need not exist yet."""
+    """A folder, or a file, that need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self.name = self.path.rpartition("/")[2]
 
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
@@ -70,63 +109,114 @@ class Folder:
         system, path = self._handle
         return system.getFileStatus(path).getModificationTime()
 
-    def has_match(self, pattern: str) -> bool:
-        """Whether the name of any entry matches a glob pattern."""
-        system, path = (self / pattern)._handle
-        return bool(system.globStatus(path))
+    def extent(self) -> tuple[int, int]:
+        """The number of files at or below this path, and of their bytes."""
+        system, path = self._handle
+        summary = system.getContentSummary(path)
+        return summary.getFileCount(), summary.getLength()
 
-    def names(self, prefix: str) -> list[str]:
-        """The sorted names of the entries that start with ``prefix``, without that prefix."""
+    def entries(self) -> Iterator[Listed]:
+        """What the folder holds, fetched page by page. Like Spark, this hides ``_*`` and ``.*``."""
         system, path = self._handle
         if not system.exists(path):
-            return []
-        names = (status.getPath().getName() for status in system.listStatus(path))
-        return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
+            return
+        statuses = system.listStatusIterator(path)
+        while statuses.hasNext():
+            status = statuses.next()
+            if not (name := status.getPath().getName()).startswith(("_", ".")):
+                yield Listed(name, status.isDirectory(), status.getLen())
+
+    def write_text(self, text: str, *, overwrite: bool = False) -> None:
+        """Make a small file at this path."""
+        system, path = self._handle
+        stream = system.create(path, overwrite)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def write_marker(self, note: Note) -> None:
+        """Make a marker at this path.
+
+        Raises:
+            FileExistsError: Another writer made it first.
+        """
+        with _MARKING:
+            is_there = self.exists()
+            if is_there and self.read_marker() is not None:
+                raise FileExistsError(self.path)
+            try:
+                self.write_text(json.dumps(note), overwrite=is_there)
+            except Py4JJavaError as error:
+                if "FileAlreadyExists" in error.java_exception.toString():
+                    raise FileExistsError(self.path) from error
+                raise
+
+    def read_marker(self) -> Note | None:
+        """What the marker at this path says. One that a stop has cut short counts as none."""
+        system, path = self._handle
+        if not system.exists(path):
+            return None
+        stream = system.open(path)
+        try:
+            return json.loads(stream.readAllBytes())
+        except json.JSONDecodeError:
+            return None
+        finally:
+            stream.close()
+
+    def attempt(self, name: str) -> Folder:
+        """A path in this folder that no other attempt at the entry ``name`` has had."""
+        return self / f"{name}{_OWN_ATTEMPT}{next(_ATTEMPT_NUMBERS)}"
 
     @contextmanager
-    def creating(self, name: str, *, hidden: bool = True) -> Iterator[Folder]:
-        """Yield a staging folder that becomes the entry ``name`` if the block succeeds.
+    def creating(self, name: str, note: Note | None = None) -> Iterator[Folder]:
+        """Yield an attempt, and commit it as the entry ``name`` if the block succeeds.
 
-        Spark's scans of this folder pass over a ``hidden`` staging folder. On failure the staging
-        folder, and only that, is removed.
+        The marker also keeps ``note``, as it is when the block ends. On failure the attempt, and
+        only that, is removed.
 
         Raises:
-            FileExistsError: Another writer made the entry first.
+            FileExistsError: Another writer committed the entry first.
         """
-        staging_name = ("_" if hidden else "") + f"staging-{uuid.uuid4().hex}"
-        staging, target = self / staging_name, self / name
-        system, target_path = target._handle
+        attempt = self.attempt(name)
         try:
-            yield staging
-            if target.exists():
-                raise FileExistsError(target.path)
-            if not system.rename(staging._handle[1], target_path):
-                raise OSError(f"could not rename {staging.path} to {target.path}")
-            # Renaming onto a folder that has only just appeared puts the source inside it.
-            staging = target / staging_name
-            if staging.exists():
-                raise FileExistsError(target.path)
+            yield attempt
+            (self / _MARKERS / name).write_marker({**(note or {}), "folder": attempt.name})
         except BaseException:
-            system.delete(staging._handle[1], True)
+            if self.is_unfinished(attempt.name):
+                attempt.remove_own()
             raise
 
-    def write_note(self, note: dict[str, Any]) -> None:
-        """Keep a few values beside the folder's data, in a file that table scans pass over."""
-        system, path = (self / "_note.json")._handle
-        stream = system.create(path, False)
-        try:
-            stream.write(json.dumps(note).encode())
-        finally:
-            stream.close()
+    def note(self, name: str) -> Note | None:
+        """What the marker of an entry says, if that has been committed."""
+        return (self / _MARKERS / name).read_marker()
 
-    def read_note(self) -> dict[str, Any]:
-        """The values given to :meth:`write_note`."""
-        system, path = (self / "_note.json")._handle
-        stream = system.open(path)
-        try:
-            return json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
+    def committed(self, name: str) -> Folder | None:
+        """The attempt that became the entry ``name``, if any has."""
+        note = self.note(name)
+        return self / note["folder"] if note else None
+
+    def commits(self, prefix: str) -> list[str]:
+        """The sorted names of the committed entries that start with ``prefix``, without it."""
+        names = (marker.name for marker in (self / _MARKERS).entries() if marker.size)
+        return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
+
+    def last_commit(self, prefix: str) -> int:
+        """The number of the last of the entries ``<prefix>1``, ``<prefix>2`` and so on, or 0."""
+        return last_number(lambda number: self.note(f"{prefix}{number}"))
+
+    def is_unfinished(self, entry: str) -> bool:
+        """Whether something in this folder is an attempt that has not been committed."""
+        name, is_attempt, _ = entry.rpartition(_ATTEMPT)
+        return bool(is_attempt) and (self.note(name) or {}).get("folder") != entry
+
+    def remove_own(self) -> bool:
+        """Remove this folder if it is an attempt that this run made, and say whether it was."""
+        if is_own := _OWN_ATTEMPT in self.name:
+            system, path = self._handle
+            system.delete(path, True)
+        return is_own
 
     @cached_property
     def _handle(self) -> tuple[Any, Any]:

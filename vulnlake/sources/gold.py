@@ -1,15 +1,20 @@
-"""The gold layer: the star schema, replaced in full and published under its table names."""
+"""The gold layer: the star schema, published in releases and queried by its table names.
+
+A release's marker names the folder of every table, be it new or kept from the release before. All
+tables therefore switch in one step, and no stop can show new dimensions beside an old fact.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from vulnlake.session import write_and_reread
-from vulnlake.sources.files import Folder
-from vulnlake.sources.stores import VersionedTable, scan_folders
+from vulnlake.sources.files import Folder, Note
+from vulnlake.sources.stores import scan_folders
 
 FACT = "fact_vulnerability_scan"
 QUARANTINED_EDGES = "quarantined_edges"
@@ -26,73 +31,129 @@ GOLD_KEYS = {
     FACT: "scan_id",
 }
 
+_RELEASE = "release="
+_RELEASE_VIEW = "current_release"
+
 
 class Release:
+    """The tables that were current when this was made. Later releases do not affect it."""
+
+    def __init__(self, spark: SparkSession, gold: str) -> None:
+        self.root = Folder(spark, gold)
+        self.number = self.root.last_commit(_RELEASE)
+        note = self.root.note(f"{_RELEASE}{self.number}") if self.number else {"tables": {}}
+        self.contents: dict[str, Note] = note["tables"]
+
+    def stored(self, name: str) -> DataFrame:
+        """A table with its audit columns.
+
+        Raises:
+            FileNotFoundError: It has never been published.
+        """
+        if name not in self.contents:
+            raise FileNotFoundError(f"no table {name} has been published at {self.root.path}")
+        table = self.contents[name]
+        schema = T.StructType.fromJson(table["schema"])
+        return scan_folders(self.root.spark, schema, [self.root / table["folder"]])
+
+    def read(self, name: str) -> DataFrame:
+        """A table as it is published."""
+        return _published(self.stored(name))
+
+    def built_from(self, name: str) -> Note | None:
+        """What the job that published a table said of its inputs."""
+        return self.contents.get(name, {}).get("built_from")
+
+    def register(self, names: Iterable[str]) -> None:
+        """Give each of these tables a view of its name in the session."""
+        for name in names:
+            self.read(name).createOrReplaceTempView(name)
+
+
+class Draft:
     """New versions of some gold tables, which no reader sees until all are written."""
 
-    def __init__(self, folders: dict[str, Folder]) -> None:
-        self._folders = folders
+    def __init__(self, folder: Folder) -> None:
+        self._folder = folder
         self.tables: dict[str, DataFrame] = {}
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Write one table, and return a scan of it for the tables that are built on it."""
-        self.tables[name] = write_and_reread(rows, self._folders[name].path)
+        self.tables[name] = write_and_reread(rows, (self._folder / name).path)
         return self.tables[name]
 
 
 @contextmanager
 def publishing(
-    spark: SparkSession, gold: str, names: Sequence[str], database: str | None = None
-) -> Iterator[Release]:
-    """Yield a release for the tables ``names``, and publish them in that order if all goes well.
+    previous: Release, database: str | None = None, built_from: Note | None = None
+) -> Iterator[Draft]:
+    """Yield a draft, and if all goes well, publish its tables together as the next release.
+
+    Each of them then has a view of its name in the session. With a ``database``, all tables also
+    have lasting ones there, for the sessions that share the catalog.
 
-    Afterwards ``Release.tables`` holds scans of what was stored, and each table has a view of its
-    name in the session. With a ``database``, it also has a lasting one there, for all sessions
-    that share the catalog. After a failure the earlier versions stay current.
+    Raises:
+        FileExistsError: Another release has followed ``previous`` meanwhile.
     """
-    stores = {name: VersionedTable(spark, f"{gold}/{name}") for name in names}
-    with ExitStack() as stack:
-        # The stack unwinds last in, first out.
-        release = Release(
-            {name: stack.enter_context(stores[name].next_version()) for name in reversed(names)}
-        )
-        yield release
-    for name, store in stores.items():
-        release.tables[name] = scan_folders(spark, release.tables[name].schema, [store.current()])
-        published = _published(release.tables[name])
-        published.createOrReplaceTempView(name)
-        if database:
-            _create_lasting_view(store.current(), published.columns, database, name)
+    contents = dict(previous.contents)
+    with previous.root.creating(f"{_RELEASE}{previous.number + 1}", {"tables": contents}) as folder:
+        draft = Draft(folder)
+        yield draft
+        for name, rows in draft.tables.items():
+            place, schema = f"{folder.name}/{name}", rows.schema.jsonValue()
+            contents[name] = {"folder": place, "schema": schema, "built_from": built_from}
+    for name, rows in draft.tables.items():
+        _published(rows).createOrReplaceTempView(name)
+    if database:
+        name_release(Release(previous.root.spark, previous.root.path), database)
 
 
 def replace_table(rows: DataFrame, gold: str, name: str, database: str | None = None) -> DataFrame:
     """Publish ``rows`` in place of one gold table, and return a scan of what was published."""
-    with publishing(rows.sparkSession, gold, [name], database) as release:
-        release.write(name, rows)
-    return release.tables[name]
+    with publishing(Release(rows.sparkSession, gold), database) as draft:
+        return draft.write(name, rows)
 
 
 def read_gold(spark: SparkSession, gold: str, name: str) -> DataFrame:
-    """The current version of a gold table."""
-    return _published(VersionedTable(spark, f"{gold}/{name}").read())
+    """The current version of a gold table. To read several of one age, use a :class:`Release`."""
+    return Release(spark, gold).read(name)
 
 
 def register_gold(spark: SparkSession, gold: str) -> None:
     """Make the current star schema available to SQL in a session that did not build it."""
-    for name in GOLD_KEYS:
-        read_gold(spark, gold, name).createOrReplaceTempView(name)
+    Release(spark, gold).register(GOLD_KEYS)
+
+
+def name_release(release: Release, database: str) -> None:
+    """Point the lasting names of a database at a release.
+
+    A catalog cannot change several views at once. So one view unites all tables, each in a column
+    of its own, and the named views select from it; the optimiser drops the other branches.
+    """
+    spark, whole = release.root.spark, _quoted(database, _RELEASE_VIEW)
+
+    def branch(name: str) -> str:
+        row = f"struct({', '.join(map(_quoted, release.read(name).columns))})"
+        columns = (f"{row if to == name else 'NULL'} AS {_quoted(to)}" for to in release.contents)
+        files = _quoted((release.root / release.contents[name]["folder"]).location())
+        return f"SELECT {_text(name)} AS _table, {', '.join(columns)} FROM parquet.{files}"
+
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
+    branches = " UNION ALL ".join(map(branch, release.contents))
+    spark.sql(f"CREATE OR REPLACE VIEW {whole} AS {branches}")
+    for name in release.contents:
+        own = f"SELECT {_quoted(name)}.* FROM {whole} WHERE _table = {_text(name)}"
+        spark.sql(f"CREATE OR REPLACE VIEW {_quoted(database, name)} AS {own}")
 
 
 def _published(stored: DataFrame) -> DataFrame:
-    return stored.drop(*(name for name in stored.columns if name.startswith(AUDIT_PREFIX)))
+    audit = [name for name in stored.columns if name.startswith(AUDIT_PREFIX)]
+    return stored.drop(*audit) if audit else stored
+
 
+def _quoted(*parts: str) -> str:
+    return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
-def _create_lasting_view(files: Folder, columns: Sequence[str], database: str, name: str) -> None:
-    def quoted(identifier: str) -> str:
-        return "`" + identifier.replace("`", "``") + "`"
 
-    files.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
-    files.spark.sql(
-        f"CREATE OR REPLACE VIEW {quoted(database)}.{quoted(name)} AS "
-        f"SELECT {', '.join(map(quoted, columns))} FROM parquet.{quoted(files.location())}"
-    )
+def _text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

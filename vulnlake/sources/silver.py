@@ -1,17 +1,12 @@
-"""The silver layer: five typed, append-only Parquet tables that keep repeated rows."""
+"""The silver layer: five typed Parquet tables that grow by loads and keep repeated rows."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from vulnlake.operators.joins import skew_join
-from vulnlake.schemas import BIGINT, SILVER, STRING, record
-from vulnlake.session import materialize
-from vulnlake.sources.stores import AppendTable, scan_folders
+from vulnlake.schemas import SILVER, STRING, record
+from vulnlake.sources.loads import LoadTable
+from vulnlake.sources.stores import AppendTable
 
 # The order of the rows within each stored file, which lets lookups skip row groups.
 SORT_KEYS = {
@@ -23,70 +18,6 @@ SORT_KEYS = {
 }
 
 _REJECTED_LINE = record(file_name=STRING, line=STRING, problem=STRING)
-_REPLACED_LOAD = record(stored_in=STRING, load_id=BIGINT)
-
-
-class LoadTable:
-    """An append-only table whose rows carry their ``load_id``, so that a load can be redone.
-
-    Redoing a load rewrites nothing. If it is unchanged, nothing happens, and if it has only gained
-    rows, just those are appended. If it has lost any, all its rows are appended, and a small side
-    table lists the batches whose rows of that load no longer count; the list takes effect with
-    the append.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: T.StructType, sort_keys: tuple[str, ...] = ()
-    ) -> None:
-        self._spark = spark
-        self._rows = AppendTable(spark, path, record(schema, load_id=BIGINT))
-        self._replaced = AppendTable(spark, f"{path}.replaced", _REPLACED_LOAD)
-        self._sort_keys = sort_keys
-
-    def create(self) -> None:
-        """Make the table exist, so that readers can tell an empty table from a missing one."""
-        if not self._rows.batches():
-            self._rows.append(self._rows.read(), "empty")
-
-    def append(self, rows: DataFrame, batch: str) -> None:
-        """Add ``rows`` as a named batch; a batch that is already there is left alone."""
-        ordered = rows.sortWithinPartitions(*self._sort_keys) if self._sort_keys else rows
-        self._rows.append(ordered, batch)
-
-    def replace_loads(self, rows: DataFrame, loads: DataFrame) -> None:
-        """Make ``rows`` the only rows of each ``load_id`` in ``loads``, leaving other loads."""
-        batch, columns = f"loads-{uuid.uuid4().hex}", self._rows.schema.names
-        rows = rows.select(columns)
-        if self._rows.batches():
-            changed = _differing_loads(rows, _of_loads(self.read(), loads))
-            if changed.isEmpty():
-                return
-            rows, stored = _of_loads(rows, changed), _of_loads(self.read(), changed)
-            shrunk = materialize(stored.exceptAll(rows).select("load_id").distinct())
-            rows = rows.exceptAll(_of_loads(stored, shrunk, "left_anti"))
-            if not shrunk.isEmpty():
-                outdated = _of_loads(_with_batch(self._rows.read()), shrunk)
-                self._replaced.append(outdated.select(_REPLACED_LOAD.names).distinct(), batch)
-        self.append(rows, batch)
-
-    def replacements(self) -> list[str]:
-        """The batches that have taken back rows of earlier ones."""
-        lists = self._replaced.batches()
-        return [name for name in lists if self._rows.batch(name).exists()]
-
-    def read(self) -> DataFrame:
-        """The rows that count."""
-        return self.without_replaced(self._rows.read())
-
-    def without_replaced(self, scan: DataFrame) -> DataFrame:
-        """A scan or a stream of this table's files, less the rows that have been taken back."""
-        in_effect = list(map(self._replaced.batch, self.replacements()))
-        if not in_effect:
-            return scan
-        outdated = scan_folders(self._spark, _REPLACED_LOAD, in_effect)
-        located = _with_batch(scan)
-        kept = skew_join(located, outdated, "stored_in", "left_anti", null_safe=["load_id"])
-        return kept.select(*scan.columns)
 
 
 def silver_table(spark: SparkSession, silver: str, name: str) -> LoadTable:
@@ -107,29 +38,3 @@ def backfilled_files(spark: SparkSession, silver: str, name: str) -> AppendTable
 def append_silver(rows: DataFrame, silver: str, name: str, batch: str) -> None:
     """Append typed rows, which have a ``load_id``, to a silver table in its stored order."""
     silver_table(rows.sparkSession, silver, name).append(rows, batch)
-
-
-def _of_loads(rows: DataFrame, loads: DataFrame, how: str = "left_semi") -> DataFrame:
-    """Lines that name no load belong together, so here null is a load like any other."""
-    load = F.struct("load_id").alias("load")
-    chosen = skew_join(rows.select("*", load), loads.select(load).distinct(), "load", how)
-    return chosen.select(rows.columns)
-
-
-def _differing_loads(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each ``load_id`` whose two sets of rows differ in size or in the sum of their hashes."""
-    # A hash passes over nulls, so their places are hashed as well.
-    nulls = (F.col(name).isNull() for name in rows.columns)
-    digest = F.xxhash64(*rows.columns, *nulls).cast("decimal(19)").alias("digest")
-    sides = [
-        side.select("load_id", F.lit(sign).alias("sign"), digest)
-        for side, sign in ((rows, 1), (stored, -1))
-    ]
-    differs = (F.sum("sign") != 0) | (F.sum(F.col("sign") * F.col("digest")) != 0)
-    compared = DataFrame.union(*sides).groupBy("load_id").agg(differs.alias("differs"))
-    return materialize(compared.where("differs").select("load_id"))
-
-
-def _with_batch(scan: DataFrame) -> DataFrame:
-    folder = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-2))
-    return scan.withColumn("stored_in", folder)

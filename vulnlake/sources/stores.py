@@ -7,14 +7,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vulnlake.operators.joins import with_keys_of
 from vulnlake.session import work_folder
-from vulnlake.sources.files import Folder
+from vulnlake.sources.files import Folder, Note
 
 _SPLIT_FOLDERS = 256
 
@@ -46,7 +46,7 @@ class SplitTable:
 
 
 class AppendTable:
-    """A table that grows by named batches, ``<path>/batch=<name>``, each written at most once."""
+    """A table that grows by named batches, each committed at most once."""
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType) -> None:
         self.folder = Folder(spark, path)
@@ -54,29 +54,26 @@ class AppendTable:
 
     def batches(self) -> list[str]:
         """The names of the stored batches, sorted as text."""
-        return self.folder.names("batch=")
+        return self.folder.commits("batch=")
 
-    def batch(self, name: str) -> Folder:
-        """The folder of one batch."""
-        return self.folder / f"batch={name}"
+    def batch(self, name: str) -> Folder | None:
+        """The folder of one batch, if that is stored."""
+        return self.folder.committed(f"batch={name}")
 
-    def append(self, rows: DataFrame, name: str, note: dict[str, Any] | None = None) -> None:
-        """Store ``rows``, and ``note`` with them, unless a batch of this name is already there."""
-        if self.batch(name).exists():
-            return
-        with self.folder.creating(f"batch={name}") as staging:
-            rows.select(*self.schema.names).write.parquet(staging.path)
-            if note is not None:
-                staging.write_note(note)
+    def append(self, rows: DataFrame, name: str) -> None:
+        """Store ``rows``, unless a batch of this name is already there."""
+        if self.batch(name) is None:
+            with self.folder.creating(f"batch={name}") as attempt:
+                rows.select(*self.schema.names).write.parquet(attempt.path)
 
     def read(self, batches: Sequence[str] | None = None) -> DataFrame:
-        """The rows of some batches, by default of all that are stored so far."""
-        names = self.batches() if batches is None else batches
-        return scan_folders(self.folder.spark, self.schema, [self.batch(name) for name in names])
+        """The rows of those of some batches that are stored, by default of all."""
+        folders = map(self.batch, self.batches() if batches is None else batches)
+        return scan_folders(self.folder.spark, self.schema, list(filter(None, folders)))
 
 
 class VersionedTable:
-    """A table that is replaced in full; ``<path>/version=<n>`` with the highest number is current.
+    """A table that is replaced in full, in numbered versions.
 
     Earlier versions stay, so that queries that are still reading them can finish.
     """
@@ -84,21 +81,24 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.folder = Folder(spark, path)
 
+    def note(self) -> Note | None:
+        """What the current version was committed with, if there is one."""
+        return self.folder.note(f"version={self.folder.last_commit('version=')}")
+
     def current(self) -> Folder | None:
         """The folder of the current version, if there is one."""
-        number = self._current_number()
-        return self.folder / f"version={number}" if number else None
+        note = self.note()
+        return self.folder / note["folder"] if note else None
 
-    def next_version(self) -> AbstractContextManager[Folder]:
+    def next_version(self, note: Note | None = None) -> AbstractContextManager[Folder]:
         """A folder to fill, which becomes the current version if the block succeeds."""
-        # Readers only look at versions, and the writer may want to read back what it has staged.
-        return self.folder.creating(f"version={self._current_number() + 1}", hidden=False)
+        return self.folder.creating(f"version={self.folder.last_commit('version=') + 1}", note)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, note: Note | None = None) -> DataFrame:
         """Make ``rows`` the current version and return a scan of it."""
-        with self.next_version() as staging:
-            rows.write.parquet(staging.path)
-        return scan_folders(self.folder.spark, rows.schema, [self.current()])
+        with self.next_version(note) as attempt:
+            rows.write.parquet(attempt.path)
+        return scan_folders(self.folder.spark, rows.schema, [attempt])
 
     def read(self) -> DataFrame:
         """The rows of the current version."""
@@ -107,9 +107,6 @@ class VersionedTable:
             raise FileNotFoundError(f"no table has been published at {self.folder.path}")
         return self.folder.spark.read.parquet(current.path)
 
-    def _current_number(self) -> int:
-        return max(map(int, self.folder.names("version=")), default=0)
-
 
 class MergedTable:
     """A keyed table into which batches are upserted, each at most once and in any order.
@@ -138,24 +135,30 @@ class MergedTable:
     def merge(self, rows: DataFrame, name: str) -> None:
         """Upsert ``rows``, unless a batch of this name has been merged before."""
         self._changes.append(self._fold(rows), name)
-        batches = self._changes.batches()
-        if len(self._parts(batches)) > self._rewrite_after:
-            with self._table.next_version() as staging:
-                self._read(batches).write.parquet(staging.path)
-                staging.write_note({"batches": batches})
+        batches, parts = self._contents()
+        if len(parts) > self._rewrite_after:
+            self._table.replace(self._read(parts), {"batches": batches})
+
+    def reset(self, keys: DataFrame, rows: DataFrame, name: str) -> None:
+        """Like :meth:`merge`, but first forget the stored rows that agree with any of ``keys``."""
+        batches, parts = self._contents()
+        if name not in batches:
+            kept = with_keys_of(scan_folders(self._spark, self._schema, parts), keys, "left_anti")
+            folded = self._fold(kept.unionByName(rows)).select(self._schema.names)
+            self._table.replace(folded, {"batches": [*batches, name]})
 
     def read(self) -> DataFrame:
         """One row per key, covering all batches merged so far."""
-        return self._read(self._changes.batches())
+        return self._read(self._contents()[1])
 
-    def _read(self, batches: Sequence[str]) -> DataFrame:
-        parts = self._parts(batches)
+    def _read(self, parts: Sequence[Folder]) -> DataFrame:
         rows = scan_folders(self._spark, self._schema, parts)
         return self._fold(rows).select(*self._schema.names) if len(parts) > 1 else rows
 
-    def _parts(self, batches: Sequence[str]) -> list[Folder]:
-        table = self._table.current()
-        if table is None:
-            return list(map(self._changes.batch, batches))
-        included = set(table.read_note()["batches"])
-        return [table, *(self._changes.batch(name) for name in batches if name not in included)]
+    def _contents(self) -> tuple[list[str], list[Folder]]:
+        """The names of all batches so far, and the folders that together cover them."""
+        note = self._table.note()
+        included = note["batches"] if note else []
+        later = sorted(set(self._changes.batches()) - set(included))
+        table = [self._table.folder / note["folder"]] if note else []
+        return [*included, *later], [*table, *map(self._changes.batch, later)]

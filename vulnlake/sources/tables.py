@@ -1,12 +1,13 @@
 """Reading the landed and silver tables by name from a data folder.
 
-A data folder holds ``<name>.parquet``, a file or a folder, for each table that a job reads.
+A data folder holds ``<name>.parquet`` for each table that a job reads: a file, a folder of plain
+files, or a table that this package keeps, of which only what has been committed is read.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import cached_property, lru_cache, reduce
+from functools import cache, cached_property, lru_cache, partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,56 +21,60 @@ from vulnlake.schemas import SILVER, SNAPSHOT_SOURCES, STRING, TABLES, TIMESTAMP
 from vulnlake.settings import Settings
 from vulnlake.sources.files import Folder
 from vulnlake.sources.silver import silver_table
+from vulnlake.sources.stores import AppendTable
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether a table is in a data folder."""
-    return Folder(spark, _path(data_dir, name)).exists()
+    return Folder(spark, _path(data_dir, name)).exists() or _has_log(spark, data_dir, name)
+
+
+def table_version(spark: SparkSession, data_dir: str, name: str) -> int | list[int] | None:
+    """What changes with a table: a warehouse table's position, or else the size of the files."""
+    if _has_log(spark, data_dir, name):
+        return silver_table(spark, data_dir, name).position()
+    files = Folder(spark, _path(data_dir, name))
+    return [*files.extent(), files.modified()] if files.exists() else None
 
 
 def read_table(
     spark: SparkSession, data_dir: str, name: str, *, with_file: bool = False
 ) -> DataFrame:
-    """The declared columns of a table in their declared types, and if asked each row's ``file``.
+    """The declared columns of a table in their declared types.
+
+    The rows of a table of plain files can also be read ``with_file``.
 
     Raises:
         FileNotFoundError: The table is not in the folder.
         ValueError: It lacks a declared column.
     """
-    path, stored = _open(spark, data_dir, name)
-    rows, columns = spark.read.schema(stored).parquet(path), _declared_columns(name, stored)
+    if _has_log(spark, data_dir, name):
+        return silver_table(spark, data_dir, name).read().drop("load_id")
+    paths, stored = _open(spark, data_dir, name)
+    rows, columns = spark.read.schema(stored).parquet(*paths), _declared_columns(name, stored)
     if with_file:
-        rows, columns = rows.withColumn("file", F.col("_metadata.file_path")), [*columns, "file"]
-    if name in SILVER:
-        rows = silver_table(spark, data_dir, name).without_replaced(rows)
+        columns.append(F.col("_metadata.file_path").alias("file"))
     return rows.select(columns)
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, options: Mapping[str, str]
 ) -> DataFrame:
-    """A table as a stream of the files that are added to it.
-
-    Rows that a backfill has taken back by the time the stream starts are left out. What a stream
-    has passed on before that cannot be recalled; give its job a new output folder.
-    """
-    path, stored = _open(spark, data_dir, name)
+    """A table of plain files as a stream of those that are added to it."""
+    path, (_, stored) = _path(data_dir, name), _open(spark, data_dir, name)
     # The file source takes a single file only if it is given as a pattern.
     source = path if Folder(spark, path).is_folder() else f"{data_dir}/{{{name}}}.parquet"
     files = spark.readStream.schema(stored).options(**options).parquet(source)
-    if name in SILVER:
-        files = silver_table(spark, data_dir, name).without_replaced(files)
     return files.select(_declared_columns(name, stored))
 
 
 def table_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Each ``file`` of a silver table, with a ``stamp`` that changes whenever its rows may have.
+    """Each plain ``file`` of a table, with a ``stamp`` that changes whenever its rows may have.
 
     The files are only listed, not read.
     """
     listing = spark.read.load(_path(data_dir, name), "binaryFile", recursiveFileLookup=True)
-    replacements = len(silver_table(spark, data_dir, name).replacements())
-    stamp = F.xxhash64("length", "modificationTime", F.lit(replacements))
+    stamp = F.xxhash64("length", "modificationTime")
     return listing.select(F.col("_metadata.file_path").alias("file"), stamp.alias("stamp"))
 
 
@@ -77,7 +82,8 @@ class Tables:
     """The tables of one or more data folders, each opened on first use.
 
     Rows in later folders are added to those of the first, which must hold every table that is
-    read. That way new loads can extend a history without copying or changing it.
+    read. That way new loads can extend a history without copying or changing it. A warehouse's
+    table is read at the position that it had on first use, whatever is appended afterwards.
     """
 
     def __init__(
@@ -87,12 +93,28 @@ class Tables:
         self.settings = settings
         self._data_dir = data_dir
         self._additions = additions
+        self._version = cache(partial(table_version, spark))
 
     def read(self, name: str) -> DataFrame:
         """Any table by its name."""
+
+        def part(folder: str) -> DataFrame:
+            if not _has_log(self.spark, folder, name):
+                return read_table(self.spark, folder, name)
+            table = silver_table(self.spark, folder, name)
+            return table.read(self._version(folder, name)).drop("load_id")
+
         folders = [f for f in self._additions if has_table(self.spark, f, name)]
-        parts = [read_table(self.spark, folder, name) for folder in (self._data_dir, *folders)]
-        return reduce(DataFrame.union, parts)
+        return reduce(DataFrame.union, map(part, (self._data_dir, *folders)))
+
+    def versions(self) -> dict[str, dict[str, int | list[int] | None]]:
+        """For the location of each folder, the :func:`table_version` of each silver table."""
+        return {
+            Folder(self.spark, folder).location(): {
+                name: self._version(folder, name) for name in SILVER
+            }
+            for folder in (self._data_dir, *self._additions)
+        }
 
     @cached_property
     def requests(self) -> DataFrame:
@@ -110,8 +132,8 @@ class Tables:
 
         Spark does not prune fields inside a list of lists, so the scan is given a narrower schema.
         """
-        path, _ = _open(self.spark, self._data_dir, "dependency_snapshots")
-        return self.spark.read.schema(SNAPSHOT_SOURCES).parquet(path)
+        paths, _ = _open(self.spark, self._data_dir, "dependency_snapshots")
+        return self.spark.read.schema(SNAPSHOT_SOURCES).parquet(*paths)
 
     @cached_property
     def pages(self) -> DataFrame:
@@ -174,15 +196,21 @@ def _path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def _open(spark: SparkSession, data_dir: str, name: str) -> tuple[str, T.StructType]:
+def _has_log(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return name in SILVER and silver_table(spark, data_dir, name).exists()
+
+
+def _open(spark: SparkSession, data_dir: str, name: str) -> tuple[list[str], T.StructType]:
     table = Folder(spark, _path(data_dir, name))
     if not table.exists():
         raise FileNotFoundError(f"table {name} is missing from {data_dir}")
-    stored = _stored_schema(spark, table.path, table.modified())
+    kept = AppendTable(spark, table.path, TABLES[name])
+    parts = [kept.batch(batch) for batch in kept.batches()] or [table]
+    stored = _stored_schema(spark, parts[0].path, parts[0].modified())
     missing = [column for column in TABLES[name].names if column not in stored.names]
     if missing:
         raise ValueError(f"table {name} lacks the columns {', '.join(missing)}")
-    return table.path, stored
+    return [part.path for part in parts], stored
 
 
 @lru_cache(maxsize=64)

@@ -1,11 +1,13 @@
 """Tables that follow the edge stream: lifetimes, visits, hourly volume and resolved ends.
 
 Each job keeps its tables and its progress in ``output``, resumes when given the same folder
-again, and returns its table as it then stands.
+again, and returns its table as it then stands. Edges that silver takes back are taken out again,
+so a resumed job gives what a fresh one would.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 from functools import partial
 
@@ -14,14 +16,17 @@ from pyspark.sql import functions as F
 
 from vulnlake.functions.times import SECONDS_PER_HOUR
 from vulnlake.functions.versions import normalize_requirement
-from vulnlake.operators.joins import restricted_to, skew_join
+from vulnlake.operators.changes import DELTA, added_rows, retractions, signed
+from vulnlake.operators.joins import restricted_to, skew_join, with_keys_of
 from vulnlake.operators.lines import accepted, check_lines
-from vulnlake.schemas import BIGINT, STRING, record
-from vulnlake.session import materialize, release, run_together, work_folder
+from vulnlake.schemas import BIGINT, SILVER, STRING, record
+from vulnlake.session import literal_rows, materialize, release, run_together, work_folder
 from vulnlake.sources.stores import AppendTable, MergedTable
 from vulnlake.sources.tables import stream_table
+from vulnlake.streaming.follow import Update, follow_table
 from vulnlake.streaming.runner import Pace, run_batches
 
+_EDGES = "dependency_relations"
 _EDGE_LINE = record(
     line_id=BIGINT, load_id=BIGINT, parent_id=STRING, child_id=STRING, version=STRING
 )
@@ -33,18 +38,19 @@ def stream_edge_lifetimes(
     spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """One row per declared requirement: when it was first and last seen, how shallow, how often."""
-    sightings = _edge_stream(spark, data_dir, pace).select(
-        "parent_id",
-        "child_id",
-        "version",
-        F.col("detected_at").alias("first_seen"),
-        F.col("detected_at").alias("last_seen"),
-        F.col("depth").alias("min_depth"),
-        _one("sightings"),
-    )
+    requirement = ["parent_id", "child_id", "version"]
+
+    def sightings(edges: DataFrame) -> DataFrame:
+        return edges.select(
+            *requirement,
+            F.col("detected_at").alias("first_seen"),
+            F.col("detected_at").alias("last_seen"),
+            F.col("depth").alias("min_depth"),
+            _one("sightings"),
+        )
 
     def fold(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("parent_id", "child_id", "version").agg(
+        return rows.groupBy(requirement).agg(
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),
             F.min("min_depth").alias("min_depth"),
@@ -52,8 +58,9 @@ def stream_edge_lifetimes(
         )
 
     output = output or work_folder(spark, "lifetimes")
-    lifetimes = MergedTable(spark, f"{output}/lifetimes", sightings.schema, fold)
-    run_batches(sightings, lifetimes.merge, output, pace)
+    lifetimes = MergedTable(spark, f"{output}/lifetimes", sightings(_no_edges(spark)).schema, fold)
+    store = partial(_upsert, lifetimes, sightings, requirement)
+    run_batches(follow_table(spark, data_dir, _EDGES, output, pace), store, output, pace)
     return lifetimes.read()
 
 
@@ -69,17 +76,21 @@ def stream_fetch_sessions(
     Edges carry no crawl identifier, so a pause longer than ``gap`` is taken to end a visit.
     A late edge may join two visits into one.
     """
-    moments = _edge_stream(spark, data_dir, pace).select(
-        F.col("parent_id").alias("repo_id"),
-        F.col("detected_at").alias("started_at"),
-        F.col("detected_at").alias("ended_at"),
-        _one("edges"),
-        F.col("depth").alias("min_depth"),
-    )
+
+    def moments(edges: DataFrame) -> DataFrame:
+        return edges.select(
+            F.col("parent_id").alias("repo_id"),
+            F.col("detected_at").alias("started_at"),
+            F.col("detected_at").alias("ended_at"),
+            _one("edges"),
+            F.col("depth").alias("min_depth"),
+        )
+
     output = output or work_folder(spark, "sessions")
     fold = partial(merge_sessions, gap=gap)
-    sessions = MergedTable(spark, f"{output}/sessions", moments.schema, fold)
-    run_batches(moments, sessions.merge, output, pace)
+    sessions = MergedTable(spark, f"{output}/sessions", moments(_no_edges(spark)).schema, fold)
+    store = partial(_upsert, sessions, moments, ["repo_id"])
+    run_batches(follow_table(spark, data_dir, _EDGES, output, pace), store, output, pace)
     return sessions.read()
 
 
@@ -117,37 +128,42 @@ def stream_hourly_volume(
 ) -> DataFrame:
     """Edges, unversioned edges and distinct repositories per hour of detection and depth.
 
-    Distinct counts cannot be added up, so a second table remembers which repositories each hour
-    has seen, and a batch adds only those that are new to it.
+    Distinct counts cannot be added up, so a second table remembers how many edges each repository
+    has in each hour. A batch counts a repository in with its first edge, and out with its last.
     """
     visit = ["hour", "depth", "parent_id"]
-    edges = _edge_stream(spark, data_dir, pace).select(
-        F.floor(F.unix_seconds("detected_at") / SECONDS_PER_HOUR).alias("hour"),
-        "depth",
-        "parent_id",
-        _one("edges"),
-        normalize_requirement(F.col("version")).isNull().cast("bigint").alias("unversioned"),
-    )
+
+    def volumes(changes: DataFrame) -> DataFrame:
+        is_unversioned = normalize_requirement(F.col("version")).isNull()
+        return changes.select(
+            F.floor(F.unix_seconds("detected_at") / SECONDS_PER_HOUR).alias("hour"),
+            "depth",
+            "parent_id",
+            F.col(DELTA).alias("edges"),
+            (F.col(DELTA) * is_unversioned.cast("int")).alias("unversioned"),
+        )
 
     def summed(rows: DataFrame, keys: list[str]) -> DataFrame:
         return rows.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in rows.columns if c not in keys))
 
-    output = output or work_folder(spark, "volume")
-    visits = AppendTable(spark, f"{output}/visits", edges.schema)
-    counts_schema = record(edges.drop("parent_id").schema, repositories=BIGINT)
+    output, shape = output or work_folder(spark, "volume"), volumes(signed(_no_edges(spark)))
+    visits = AppendTable(spark, f"{output}/visits", shape.schema)
+    counts_schema = record(shape.drop("parent_id").schema, repositories=BIGINT)
     counts = MergedTable(spark, f"{output}/counts", counts_schema, partial(summed, keys=visit[:2]))
 
-    def store(batch: DataFrame, name: str) -> None:
-        visits.append(summed(batch, visit).sortWithinPartitions("hour"), name)
+    def store(update: Update, name: str) -> None:
+        visits.append(summed(volumes(update.changes), visit).sortWithinPartitions("hour"), name)
         fresh = visits.read([name])
         earlier = visits.read([other for other in visits.batches() if other < name])
-        known = restricted_to(earlier, fresh, "hour").select(*visit, F.lit(0).alias("repositories"))
-        marked = fresh.join(known.distinct(), visit, "left").fillna({"repositories": 1})
-        counts.merge(marked.drop("parent_id"), name)
+        known = restricted_to(earlier, fresh, "hour").select(*visit, F.col("edges").alias("before"))
+        before = F.zeroifnull("before")
+        gained = (before + F.col("edges") > 0).cast("bigint") - (before > 0).cast("bigint")
+        marked = fresh.join(summed(known, visit), visit, "left").withColumn("repositories", gained)
+        counts.merge(marked.drop("parent_id", "before"), name)
 
-    run_batches(edges, store, output, pace)
+    run_batches(follow_table(spark, data_dir, _EDGES, output, pace), store, output, pace)
     start = F.timestamp_seconds(F.col("hour") * SECONDS_PER_HOUR)
-    return counts.read().select(start.alias("hour_start"), "*").drop("hour")
+    return counts.read().where("edges > 0").select(start.alias("hour_start"), "*").drop("hour")
 
 
 def stream_resolve_edges(
@@ -208,8 +224,26 @@ def _with_ends(edges: DataFrame, purls: DataFrame) -> DataFrame:
     return edges
 
 
-def _edge_stream(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
-    return stream_table(spark, data_dir, "dependency_relations", pace.source_options())
+def _upsert(
+    table: MergedTable,
+    shaped: Callable[[DataFrame], DataFrame],
+    key: Sequence[str],
+    update: Update,
+    name: str,
+) -> None:
+    """Merge the added edges. A ``key`` that loses any starts again from all that it has left."""
+    added = shaped(added_rows(update.changes))
+    if update.whole is None:
+        table.merge(added, name)
+        return
+    shrunk = materialize(shaped(retractions(update.changes)).select(*key).distinct())
+    remaining = with_keys_of(shaped(update.whole), shrunk)
+    table.reset(shrunk, remaining.union(with_keys_of(added, shrunk, "left_anti")), name)
+    release(shrunk)
+
+
+def _no_edges(spark: SparkSession) -> DataFrame:
+    return literal_rows(spark, SILVER[_EDGES], [])
 
 
 def _one(name: str) -> Column:

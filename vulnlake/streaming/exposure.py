@@ -6,17 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulnlake.functions.severity import is_severe, stated_severity
+from vulnlake.operators.changes import DELTA, resulting_rows, signed
 from vulnlake.operators.dimensions import distinct_packages
 from vulnlake.operators.feed import page_records, parse_pages
 from vulnlake.operators.findings import fact_from_matches, malformed_edges, match_affected_packages
 from vulnlake.operators.history import current_edges
 from vulnlake.operators.joins import restricted_to, skew_join
 from vulnlake.operators.nested import flatten_structs
-from vulnlake.schemas import STRING, record
-from vulnlake.session import materialize, run_together, work_folder
+from vulnlake.schemas import SILVER, STRING, record
+from vulnlake.session import literal_rows, materialize, run_together, work_folder
 from vulnlake.settings import Settings
 from vulnlake.sources.stores import AppendTable
 from vulnlake.sources.tables import Tables, stream_table
+from vulnlake.streaming.follow import Update, follow_table
 from vulnlake.streaming.runner import Pace, run_batches
 
 
@@ -30,23 +32,25 @@ def stream_findings(
     """Append the fact rows of edges as they arrive, and return the table so far.
 
     Packages are matched with advisories once, when the stream starts. Edges whose parent is no
-    UUID go to ``<output>/quarantined_edges``. Running again on the same ``output`` resumes.
+    UUID go to ``<output>/quarantined_edges``. Both are stored as signed rows, so an edge that
+    silver takes back retracts what it gave. Running again on the same ``output`` resumes.
     """
-    output = output or work_folder(spark, "findings")
-    edges = stream_table(spark, data_dir, "dependency_relations", pace.source_options())
+    output, table = output or work_folder(spark, "findings"), "dependency_relations"
     matches = Tables(spark, data_dir, settings=settings).matches
-    findings = AppendTable(spark, f"{output}/findings", fact_from_matches(edges, matches).schema)
-    quarantine = AppendTable(spark, f"{output}/quarantined_edges", edges.schema)
+    shape = signed(literal_rows(spark, SILVER[table], []))
+    finding = fact_from_matches(shape, matches, [DELTA]).schema
+    findings = AppendTable(spark, f"{output}/findings", finding)
+    quarantine = AppendTable(spark, f"{output}/quarantined_edges", shape.schema)
 
-    def store(batch: DataFrame, name: str) -> None:
+    def store(update: Update, name: str) -> None:
         run_together(
             spark,
-            lambda: findings.append(fact_from_matches(batch, matches), name),
-            lambda: quarantine.append(malformed_edges(batch), name),
+            lambda: findings.append(fact_from_matches(update.changes, matches, [DELTA]), name),
+            lambda: quarantine.append(malformed_edges(update.changes), name),
         )
 
-    run_batches(edges, store, output, pace)
-    return findings.read()
+    run_batches(follow_table(spark, data_dir, table, output, pace), store, output, pace)
+    return resulting_rows(findings.read())
 
 
 def stream_advisory_alerts(

@@ -12,14 +12,14 @@ from vulnlake.operators.joins import skew_join
 from vulnlake.operators.lines import accepted, check_lines, rejected
 from vulnlake.schemas import SILVER
 from vulnlake.session import cached
-from vulnlake.sources.bronze import stream_bronze_files
 from vulnlake.sources.silver import append_silver, backfilled_files, quarantine_table, silver_table
 from vulnlake.sources.tables import Tables
-from vulnlake.streaming.runner import Pace, await_all, start_batches
+from vulnlake.streaming.runner import NoticeStream, Pace, await_all, start_batches
+from vulnlake.streaming.watch import stream_bronze_files
 
 
 def stream_to_silver(
-    lines: DataFrame,
+    lines: DataFrame | NoticeStream[DataFrame],
     silver: str,
     table: str,
     *,
@@ -60,11 +60,13 @@ def resume_ingest(
 
     The tables are independent streams, so child rows may enter before their parents.
     """
-    options = pace.source_options()
-    streams = {table: stream_bronze_files(spark, bronze, table, options) for table in tables}
-    await_all(stream_to_silver(lines, silver, table, pace=pace) for table, lines in streams.items())
-    for table in streams:
+
+    def start(table: str) -> StreamingQuery:
         silver_table(spark, silver, table).create()
+        lines = stream_bronze_files(spark, bronze, table, f"{silver}/ledgers/{table}", pace)
+        return stream_to_silver(lines, silver, table, pace=pace)
+
+    await_all(map(start, tables))
 
 
 def ingested_advisories(spark: SparkSession, silver: str) -> DataFrame:

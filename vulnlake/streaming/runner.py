@@ -14,9 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-BatchHandler = Callable[[DataFrame, str], None]
-
 _POLL_SECONDS = 1
+_FILES_AT_ONCE = 10_000
 
 
 @dataclass(frozen=True)
@@ -34,6 +33,11 @@ class Pace:
     max_files: int | None = None
     max_bytes: int = 16 << 30
 
+    @property
+    def files_at_once(self) -> int:
+        """The most files in a batch whose names pass through the driver."""
+        return self.max_files or _FILES_AT_ONCE
+
     def source_options(self) -> dict[str, str]:
         """Options for a file source."""
         # By default Spark would skip files that are a week older than the newest it has seen.
@@ -43,13 +47,37 @@ class Pace:
         return options | {"maxBytesPerTrigger": str(self.max_bytes)}
 
 
-def start_batches(
-    stream: DataFrame, handle: BatchHandler, checkpoint: str, pace: Pace
+@dataclass(frozen=True)
+class NoticeStream[Batch]:
+    """A stream whose rows only announce its input, such as the names of files.
+
+    Attributes:
+        notices: What Spark streams and keeps track of.
+        read: Given a batch of those and its name, the input that they announce, if any.
+    """
+
+    notices: DataFrame
+    read: Callable[[DataFrame, str], Batch | None]
+
+
+def start_batches[Batch](
+    stream: DataFrame | NoticeStream[Batch],
+    handle: Callable[[Batch, str], None],
+    checkpoint: str,
+    pace: Pace,
 ) -> StreamingQuery:
     """Start passing each batch to ``handle``, with a name that sorts in batch order."""
+    if isinstance(stream, DataFrame):
+        stream = NoticeStream(stream, lambda rows, _: rows)
+
+    def take(notices: DataFrame, number: int) -> None:
+        name = f"{number:010d}"
+        if (batch := stream.read(notices, name)) is not None:
+            handle(batch, name)
+
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(lambda rows, number: handle(rows, f"{number:010d}"))
+        stream.notices.writeStream.foreachBatch(take)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()
@@ -67,6 +95,11 @@ def await_all(queries: Iterable[StreamingQuery]) -> None:
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
 
 
-def run_batches(stream: DataFrame, handle: BatchHandler, output: str, pace: Pace) -> None:
+def run_batches[Batch](
+    stream: DataFrame | NoticeStream[Batch],
+    handle: Callable[[Batch, str], None],
+    output: str,
+    pace: Pace,
+) -> None:
     """Run one stream to its end, keeping its progress in the ``output`` folder that it fills."""
     await_all([start_batches(stream, handle, f"{output}/checkpoint", pace)])
