@@ -101,3 +101,10 @@ def test_either_bound_limits_the_sample(spark):
     for bound in ({"max_examples": 10}, {"max_terms": 21}):
         machine = train_toxicity(docs, labels, training=untrained, **bound)
         assert machine.bias == pytest.approx(math.log(0.5 / 11))
+
+
+def test_an_oversized_example_costs_only_itself(spark):
+    docs = documents(spark, [prose(number, 500 if number % 5 else 2) for number in range(50)])
+    labels = frame(spark, LABELS, [(number, 0) for number in range(50)])
+    machine = train_toxicity(docs, labels, max_terms=100, training=Training(epochs=0))
+    assert machine.bias == pytest.approx(math.log(0.5 / 11))

@@ -28,10 +28,10 @@ def train_toxicity(
 ) -> FactorizationMachine:
     """Learn from a bounded sample of the labelled documents, using nothing but their whole texts.
 
-    Labels are drawn in the order of a hash of ``doc_id`` until either bound is reached. Those with
-    a null ID, a value other than 0 or 1, or no document are passed over. An ID with both labels
-    counts as toxic, and one with several texts gives one of them. Without any examples, every
-    text gets the same score, below one half.
+    Labels are drawn in the order of a hash of ``doc_id``, and an example for whose terms there is
+    no room left costs only itself. Labels with a null ID, a value other than 0 or 1, or no document
+    are passed over. An ID with both labels counts as toxic, and one with several texts gives one
+    of them. Without any examples, every text gets the same score, below one half.
 
     Args:
         docs: The corpus.
@@ -57,9 +57,9 @@ def train_toxicity(
         .agg(F.min_by("terms", "document").alias("terms"))
     )
     sizes = examples.select("draw", F.size("terms").alias("size")).toArrow().sort_by("draw")
-    beyond = sizes["draw"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) > max_terms]
-    within = examples.where(F.col("draw") < int(beyond[0])) if len(beyond) else examples
-    sample = within.toArrow().sort_by("draw")
+    fitting = sizes.filter(_fits(sizes["size"].to_pylist(), max_terms)).select(["draw"])
+    within = F.broadcast(docs.sparkSession.createDataFrame(fitting))
+    sample = examples.join(within, "draw", "left_semi").toArrow().sort_by("draw")
     release(usable, examples)
     lists = [each.values.to_numpy() for each in sample["terms"]]
     return fit_machine(lists, sample["toxic"].to_numpy(), training)
@@ -89,3 +89,12 @@ def hashed_terms(text: bytes) -> np.ndarray:
     terms.update([word[:_STEM_BYTES] for word in terms if len(word) > _STEM_BYTES])
     hashes = np.sort(np.fromiter(map(xxh32_intdigest, terms), np.uint32, len(terms)).view(np.int32))
     return np.append(hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]])
+
+
+def _fits(sizes: list[int], room: int) -> np.ndarray:
+    """Which of some sizes are taken, if each is taken in its turn as long as it fits."""
+    is_taken = np.zeros(len(sizes), bool)
+    for at, size in enumerate(sizes):
+        if size <= room:
+            is_taken[at], room = True, room - size
+    return is_taken
