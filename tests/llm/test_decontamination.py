@@ -24,10 +24,10 @@ def table_distance(pattern, text):
     return int(row.min())
 
 
-def leaks(spark, texts, items, **options):
+def leaks(spark, texts, items, fields=("item_id", "is_whole", "edits"), **options):
     benchmark = frame(spark, "item_id long, text string", items)
     rows = by_id(find_benchmark_leaks(documents(spark, texts), benchmark, **options))
-    return [[tuple(leak.values()) for leak in row["leaks"]] for row in rows]
+    return [[tuple(map(leak.get, fields)) for leak in row["leaks"]] for row in rows]
 
 
 @settings(max_examples=300, deadline=None, database=None)
@@ -74,7 +74,7 @@ def test_formatting_excerpts_and_odd_items(spark):
         (item[100:150], []),
         (f"so {other[:40]}q{other[40:]}", [(None, True, 1)]),
         ("yes", [(3, True, 0)]),
-        ("yes and no", []),
+        ("yes and no", [(3, True, 0)]),
         *((text, []) for text in ODD_TEXTS),
     ]
     texts, expected = zip(*cases)
@@ -82,6 +82,40 @@ def test_formatting_excerpts_and_odd_items(spark):
     assert leaks(spark, [item], []) == [[]]
 
 
+def test_short_items_are_found_within_longer_texts(spark):
+    items = [(1, "Who wrote Romeo and Juliet?"), (2, "中国历史上第一个统一的封建王朝是哪一个朝代？")]
+    texts = [f"Quiz night. {item} Answer below." for _, item in items]
+    assert leaks(spark, texts, items, ("item_id", "length")) == [[(1, 22)], [(2, 21)]]
+
+
+def test_a_preamble_of_many_items_is_no_leak(spark):
+    preamble = "The following are multiple choice questions (with answers) about school mathematics"
+    questions = [f"{number} {prose(number, 10)}" for number in range(3)]
+    items = [(number, f"{preamble}: {question}") for number, question in enumerate(questions)]
+    texts = [f"{preamble}: {prose(7, 30)}", f"See {questions[1]}", items[2][1]]
+    found = leaks(spark, texts, items, block_length=1)
+    assert found == [[], [(1, False, 0)], [(2, True, 0)]]
+
+
+def test_excerpts_are_found_as_by_the_full_table(spark):
+    generator = random.Random(2)
+    item = "".join(generator.choices("abcdef", k=150))
+    starts = [0, 16, 32, 48, 64, 80, 86]
+
+    def damaged_part():
+        part = item[generator.randrange(20, 60) : generator.randrange(110, 151)]
+        return "".join("x" if generator.random() < 0.08 else letter for letter in part)
+
+    def expected(text):
+        edits = {start: table_distance(item[start : start + 64], text) for start in starts}
+        covered = {at for start in starts if edits[start] <= 5 for at in range(start, start + 64)}
+        return [(min(edits.values()), len(covered))] if covered else []
+
+    texts = [damaged_part() for _ in range(100)]
+    found = leaks(spark, texts, [(1, item)], ("edits", "covered"))
+    assert found == list(map(expected, texts)) and 30 < sum(map(bool, found)) < 90
+
+
 def test_the_sample_has_just_its_planted_items(spark, sample_dir):
     items = [item["text"] for item in stored(sample_dir, "benchmark")]
     planted = [any(item in doc["text"] for item in items) for doc in stored(sample_dir)]

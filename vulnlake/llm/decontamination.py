@@ -17,11 +17,15 @@ import ahocorasick
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vulnlake.llm.documents import document_key, per_text, whole_text, with_lookup, with_results
+from vulnlake.llm.documents import document_key, per_text, with_lookup, with_results
 from vulnlake.llm.words import fold
-from vulnlake.session import materialize
+from vulnlake.operators.joins import skew_join
+from vulnlake.session import materialize, release
 
-_LEAKS = "array<struct<item_id: long, is_whole: boolean, edits: int>>"
+_LEAKS = "array<struct<item_id: long, is_whole: boolean, edits: int, covered: int, length: int>>"
+
+# An item's ID, its letters, and where each stretch begins that it shares with many others.
+_Item = tuple[int | None, str, list[int]]
 
 
 @dataclass(frozen=True)
@@ -32,13 +36,13 @@ class Tolerance:
         error_rate: The edits allowed for each character of the item or excerpt.
         excerpt_length: A longer item is also sought in overlapping excerpts of this length, so
             that any stretch of it a quarter longer is found. None seeks whole items only.
-        min_length: A shorter item would turn up by chance, so it counts only where it is all
-            that the document says.
+        shared_by: Half an excerpt's length that so many different items have is a preamble or the
+            like, and is in no excerpt. What lies between is an excerpt if it is that long too.
     """
 
     error_rate: float = 0.08
     excerpt_length: int | None = 64
-    min_length: int = 24
+    shared_by: int = 3
 
     def __post_init__(self) -> None:
         if not 0 <= self.error_rate < 1:
@@ -51,11 +55,12 @@ def find_benchmark_leaks(
     tolerance: Tolerance = Tolerance(),
     block_length: int = 400_000,
 ) -> DataFrame:
-    """Add ``leaks``: for each item that the text contains, ``item_id``, ``is_whole`` and ``edits``.
+    """Add ``leaks``: the items that the text contains, whole or in part, in the order of their IDs.
 
-    Only letters and digits are compared, without regard to case, so formatting costs no edits.
-    ``edits`` is the least edit distance of the whole item if that is found, and otherwise of any
-    of its excerpts. Leaks are ordered by ``item_id``.
+    Only letters and digits are compared, without regard to case, so formatting costs no edits. A
+    leak has the ``item_id``, whether it ``is_whole``, the least ``edits`` of the item or else of
+    any excerpt, how many of the item's letters are ``covered``, and their number, its ``length``.
+    Items of any length are sought. A very short one turns up by chance; tell that by its length.
 
     Null and empty texts and items match nothing. An ``item_id`` may be null, and is listed more
     than once only for different texts that match differently. See :mod:`vulnlake.llm.documents`
@@ -69,7 +74,7 @@ def find_benchmark_leaks(
             read once for each. It bounds a task's memory and does not affect the result.
     """
 
-    def leaks_of(block: list[tuple[int | None, str]]) -> Column:
+    def leaks_of(block: list[_Item]) -> Column:
         index = docs.sparkSession.sparkContext.broadcast(_index(block, tolerance))
         return per_text(_LEAKS, lambda: partial(_leaks, **index.value))
 
@@ -77,7 +82,7 @@ def find_benchmark_leaks(
         return F.struct(F.sort_array(F.array_distinct(leaks)).alias("leaks"))
 
     # The last block is matched on the way to the result, so a single one needs no shuffle.
-    searches = map(leaks_of, _blocks(items, block_length))
+    searches = map(leaks_of, _blocks(_described(items, tolerance), block_length))
     last, earlier = next(searches), []
     for following in searches:
         earlier.append(materialize(docs.select(document_key(), F.explode(last).alias("leak"))))
@@ -122,35 +127,58 @@ def _letters(text: bytes) -> str:
     return fold(text).translate(None, b" ").decode()
 
 
-def _blocks(items: DataFrame, block_length: int) -> Iterator[list[tuple[int | None, str]]]:
-    """The IDs and letters of the items in at least one block, read one partition at a time."""
+def _described(items: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """Each item that has letters, as an :data:`_Item`."""
+    letters = per_text("string", lambda: _letters).alias("letters")
+    spelled = materialize(items.select(F.col("item_id").cast("long"), letters))
+    keyed = spelled.where("letters != ''").withColumn("item", F.xxhash64("letters"))
+    overlapping = F.lit(f"(?=(.{{{_shared_length(tolerance)}}})).")
+    stretches = keyed.select(
+        "item", F.posexplode(F.regexp_extract_all("letters", overlapping, 1)).alias("at", "stretch")
+    )
+    holders = stretches.groupBy("stretch").agg(F.count_distinct("item").alias("items"))
+    shared = (
+        skew_join(stretches, holders.where(F.col("items") >= tolerance.shared_by), "stretch")
+        .groupBy("item")
+        .agg(F.sort_array(F.collect_set("at")).alias("shared"))
+    )
+    described = materialize(skew_join(keyed, shared, "item", "left").drop("item"))
+    release(spelled)
+    return described.withColumn("shared", F.coalesce("shared", F.array()))
+
+
+def _shared_length(tolerance: Tolerance) -> int:
+    return max((tolerance.excerpt_length or Tolerance.excerpt_length) // 2, 1)
+
+
+def _blocks(items: DataFrame, block_length: int) -> Iterator[list[_Item]]:
+    """The items in at least one block, read one partition at a time."""
     block, length = [], 0
-    rows = items.select(F.col("item_id").cast("long"), whole_text().cast("binary"))
-    for item_id, text in rows.toLocalIterator():
-        if letters := _letters(bytes(text)):
-            if length >= block_length:
-                yield block
-                block, length = [], 0
-            block.append((item_id, letters))
-            length += len(letters)
+    for item in items.toLocalIterator():
+        if length >= block_length:
+            yield block
+            block, length = [], 0
+        block.append(tuple(item))
+        length += len(item.letters)
     yield block
 
 
-def _index(block: Iterable[tuple[int | None, str]], tolerance: Tolerance) -> dict:
+def _index(block: Iterable[_Item], tolerance: Tolerance) -> dict:
     """The tables that :func:`_leaks` searches by. Items with the same letters are sought once."""
-    item_ids = defaultdict(list)
-    for item_id, letters in block:
+    item_ids, spans = defaultdict(list), {}
+    for item_id, letters, shared in block:
         item_ids[letters].append(item_id)
+        spans[letters] = _sought_spans(len(letters), shared, tolerance)
     patterns, owners = [], defaultdict(list)
     for item in item_ids:
-        for pattern in _patterns(item, tolerance):
-            budget = int(len(pattern) * tolerance.error_rate)
+        for span in spans[item]:
+            pattern, budget = item[span.start : span.stop], int(len(span) * tolerance.error_rate)
             cuts = [len(pattern) * part // (budget + 1) for part in range(budget + 2)]
             for start, end in itertools.pairwise(cuts):
                 # How far a match may reach on either side of the piece's last character.
                 before, after = end - 1 + budget, len(pattern) - end + 1 + budget
                 owners[pattern[start:end]].append((len(patterns), before, after))
-            patterns.append((item, pattern, budget))
+            patterns.append((item, span, budget))
     pieces = ahocorasick.Automaton()
     for piece, places in owners.items():
         pieces.add_word(piece, places)
@@ -158,38 +186,40 @@ def _index(block: Iterable[tuple[int | None, str]], tolerance: Tolerance) -> dic
     return {"item_ids": dict(item_ids), "patterns": patterns, "pieces": pieces if owners else None}
 
 
-def _patterns(item: str, tolerance: Tolerance) -> list[str]:
-    """What is sought of an item: all of it first, then its excerpts."""
-    if len(item) < tolerance.min_length:
-        return []
-    length = min(tolerance.excerpt_length or len(item), len(item))
-    starts = [*range(0, len(item) - length, max(length // 4, 1)), len(item) - length]
-    return list(dict.fromkeys([item, *(item[start : start + length] for start in starts)]))
+def _sought_spans(length: int, shared: list[int], tolerance: Tolerance) -> list[range]:
+    """What is sought of an item: all of it first, then the excerpts of what is its own."""
+    spans, least = [range(length)], _shared_length(tolerance)
+    for first, stop in zip([0, *(at + least for at in shared)], [*shared, length], strict=True):
+        if tolerance.excerpt_length and stop - first >= least:
+            size = min(tolerance.excerpt_length, stop - first)
+            starts = [*range(first, stop - size, max(size // 4, 1)), stop - size]
+            spans += [range(start, start + size) for start in starts]
+    return list(dict.fromkeys(spans))
 
 
 def _leaks(
     text: bytes,
     item_ids: dict[str, list],
-    patterns: list[tuple[str, str, int]],
+    patterns: list[tuple[str, range, int]],
     pieces: ahocorasick.Automaton | None,
 ) -> list[tuple]:
     letters = _letters(text)
     hits = pieces.iter(letters) if pieces else ()
-    whole, in_part = {letters: 0} if letters in item_ids else {}, {}
+    whole, least, covered = set(), {}, defaultdict(set)
     for number, regions in sorted(_surroundings(hits).items()):
-        item, pattern, budget = patterns[number]
-        if item in whole or in_part.get(item) == 0:
+        item, span, budget = patterns[number]
+        if item in whole:
             continue
-        found = whole if pattern == item else in_part
-        for start, end in regions:
-            region = letters[start:end]
-            edits = 0 if pattern in region else least_edits(pattern, region)
-            if edits <= found.get(item, budget):
-                found[item] = edits
+        pattern, near = item[span.start : span.stop], (letters[start:end] for start, end in regions)
+        edits = min(0 if pattern in region else least_edits(pattern, region) for region in near)
+        if edits <= budget:
+            least[item] = min(edits, least.get(item, edits))
+            covered[item].update(span)
+            if pattern == item:
+                whole.add(item)
     return [
-        (item_id, is_whole, edits)
-        for is_whole, found in ((True, whole), (False, in_part))
-        for item, edits in found.items()
+        (item_id, item in whole, edits, len(covered[item]), len(item))
+        for item, edits in least.items()
         for item_id in item_ids[item]
     ]
 
