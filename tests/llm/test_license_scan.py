@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
 
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, stored
-from vulnlake.llm.license_scan import scan_licenses, word_rarity
+from vulnlake.llm.license_scan import LicenseIndex, scan_licenses, word_rarity
 from vulnlake.llm.license_templates import FAMILY_NAMES, NOTICES, Template
 from vulnlake.llm.queries import license_labels
+from vulnlake.llm.words import fold_ascii
 
 PHRASES = {
     "gpl": ["gnu", "general", "public", "license"],
@@ -64,6 +66,53 @@ def test_a_notice_may_vary_but_not_in_its_key_phrases(spark):
     assert altered["licenses"] == scrambled["licenses"] == []
 
 
+def full_text(label):
+    return max((each.text for each in NOTICES if each.label == label), key=len)
+
+
+def made_up_index():
+    words = fold_ascii(" ".join(each.text for each in NOTICES).encode()).split()
+    return LicenseIndex(NOTICES, {word: 1 + 9 / words.count(word) for word in words}, 0.6)
+
+
+def test_the_index_finds_what_trying_every_place_does():
+    index, generator, matched = made_up_index(), random.Random(1), 0
+    for _ in range(300):
+        words = fold_ascii(generator.choice(NOTICES[:34]).text.encode()).split()
+        for _ in range(generator.randrange(2 + len(words) // 8)):
+            at, removed = generator.randrange(len(words) + 1), generator.randrange(3)
+            added = generator.choices([b"other", *words], k=generator.randrange(4))
+            words[at : at + removed] = added
+        everywhere = itertools.product(range(len(words)), range(len(NOTICES)))
+        _, matches = index.search(b" ".join(words))
+        assert matches == index.verified(words, everywhere)
+        matched += bool(matches)
+    assert 150 < matched < 290
+
+
+@pytest.mark.parametrize(
+    "text, labels",
+    [
+        (full_text("bsd-2-clause"), {"bsd", "bsd-2-clause"}),
+        (full_text("bsd-3-clause"), {"bsd", "bsd-3-clause"}),
+        (full_text("bsd-3-clause").replace("endorse or ", ""), {"bsd"}),
+        (full_text("mit"), {"mit"}),
+        (full_text("isc"), {"isc"}),
+        (full_text("gpl-2.0-or-later"), {"gpl-2.0", "gpl-2.0-or-later"}),
+        (full_text("gpl-3.0-or-later").partition(", or (at")[0], {"gpl-3.0"}),
+        (full_text("lgpl-2.1-or-later"), {"lgpl", "lgpl-2.1-or-later"}),
+        ("// SPDX-License-Identifier: GPL-3.0-or-later", {"gpl-3.0", "gpl-3.0-or-later"}),
+    ],
+    ids=lambda value: "text" if isinstance(value, str) else ",".join(sorted(value)),
+)
+def test_licences_are_told_apart_whoever_grants_them(text, labels):
+    # The holder is made up for the test.
+    named = re.sub("the (copyright holders?|author)", "the Trustees of Example College Inc", text)
+    listed = named.replace("Redistributions", "\n * 1. Redistributions")
+    _, matches = made_up_index().search(f"Copyright (c) 1999-2031 Example. {listed}".encode())
+    assert {label for _, _, label, _ in matches} == labels
+
+
 def test_rarity_counts_documents_and_not_occurrences(spark):
     docs = documents(spark, ["mit mit mit mit", "license", "the License", None])
     rarity = word_rarity(docs, [Template("mit", "MIT License text")])

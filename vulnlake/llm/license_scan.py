@@ -1,10 +1,15 @@
-"""Finding licence notices through an index of their rarest words."""
+"""Finding licence notices by looking up each text's rarest licence words in a positional index.
+
+The index has every word of every mandatory phrase. A match needs all of those, so the places at
+which any two of them agree include all matches, and the rarest two leave the fewest to verify.
+"""
 
 from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from difflib import SequenceMatcher
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,11 +22,11 @@ _RESULTS = """struct<
     n_words: long,
     licenses: array<struct<start: long, template: int, label: string, score: double>>
 >"""
-# So many words of each template are indexed, and so many of them must be equally displaced.
-_RARE_WORDS = 4
+# For each template, the postings of so many of a text's words are intersected.
 _AGREEING_WORDS = 2
-# How far a word may stand from its place in the template, nearest first.
-_SHIFTS = (0, -1, 1, -2, 2, -3, 3)
+
+# Between two key phrases a text may have so many words more or fewer, and half of those there.
+_SLACK = 3
 
 
 def scan_licenses(
@@ -35,8 +40,8 @@ def scan_licenses(
     Words are runs of ASCII letters and digits and of all non-ASCII characters, with A-Z in lower
     case. A match has the ``start`` of its first key phrase in words from 0, the number of its
     ``template``, its ``label`` and a ``score``: the share of the template that is there, with
-    words weighted by their rarity. Matches are ordered by start, then by template. A template
-    that stands in a text word for word is always found, at every place.
+    words weighted by their rarity. Matches are ordered by start, then by template. The index loses
+    none: the result is that of trying every template at every place.
 
     A null or empty text has no words and no matches, and ``doc_id`` is not read. See
     :mod:`vulnlake.llm.documents` for the other rules.
@@ -68,78 +73,91 @@ def word_rarity(docs: DataFrame, templates: Iterable[Template]) -> dict[bytes, f
 
 
 class LicenseIndex:
-    """For each rare word, the templates that have it and where."""
+    """For each word of a key phrase, the templates that have it and how far from their start."""
 
     def __init__(
         self, templates: Sequence[Template], rarity: Mapping[bytes, float], min_score: float
     ) -> None:
-        self._min_score = min_score
+        self._rarity, self._min_score = rarity, min_score
         self._wordings = [_Wording(template, rarity) for template in templates]
         self._postings = defaultdict(list)
         for number, wording in enumerate(self._wordings):
-            for place in wording.rarest_places:
-                self._postings[wording.words[place]].append((number, place))
+            for word, distances in wording.mandatory.items():
+                self._postings[word].append((number, distances))
         self._indexed = frozenset(self._postings)
 
     def search(self, text: bytes) -> tuple[int, list[tuple[int, int, str, float]]]:
         """The number of words in a text, and its matches."""
         words = _words(text)
-        rare = self._indexed.intersection(words)
-        places = [place for place, word in enumerate(words) if word in rare] if rare else []
-        votes = Counter(
-            (number, place - expected)
-            for place in places
-            for number, expected in self._postings[words[place]]
-        )
-        scores: dict[tuple[int, int], float] = {}
-        for (number, offset), agreeing in votes.items():
-            wording = self._wordings[number]
-            if agreeing < min(_AGREEING_WORDS, len(wording.words)):
-                continue
-            start = wording.key_phrase_start(words, offset)
-            if start is not None:
-                score = wording.score(words, offset)
-                scores[start, number] = max(score, scores.get((start, number), 0.0))
-        return len(words), [
+        return len(words), self.verified(words, self._candidates(words))
+
+    def verified(
+        self, words: list[bytes], candidates: Iterable[tuple[int, int]]
+    ) -> list[tuple[int, int, str, float]]:
+        """The matches among some candidates, each a start and the number of a template."""
+        return [
             (start, number, self._wordings[number].label, score)
-            for (start, number), score in sorted(scores.items())
-            if score >= self._min_score
+            for start, number in sorted(candidates)
+            if (score := self._wordings[number].score(words, start)) and score >= self._min_score
         ]
 
+    def _candidates(self, words: list[bytes]) -> Iterator[tuple[int, int]]:
+        held, probes = self._indexed.intersection(words), {}
+        for word in sorted(held, key=self._rarity.get, reverse=True):
+            for number, distances in self._postings[word]:
+                if number not in probes:
+                    probes[number] = [] if self._wordings[number].mandatory.keys() <= held else None
+                if probes[number] is not None and len(probes[number]) < _AGREEING_WORDS:
+                    probes[number].append((word, distances))
+        places = {word: [] for own in probes.values() for word, _ in own or ()}
+        for place, word in enumerate(words if places else ()):
+            if word in places:
+                places[word].append(place)
+        for number, own in probes.items():
+            starts = [{at - far for at in places[word] for far in fars} for word, fars in own or ()]
+            yield from ((start, number) for start in set.intersection(*starts or [set()]))
+
 
 class _Wording:
-    """A template's words, to be compared with a text in which it would begin at some offset."""
+    """A template's words, and how far each ``mandatory`` one may be from the first key phrase."""
 
     def __init__(self, template: Template, rarity: Mapping[bytes, float]) -> None:
-        self.label, self.words = template.label, _words(template.text.encode())
-        self._weights = [rarity[word] for word in self.words]
-        places = range(len(self.words))
-        self.rarest_places = sorted(places, key=lambda place: -self._weights[place])[:_RARE_WORDS]
-        self._key_phrases = []
+        self.label, self._words = template.label, _words(template.text.encode())
+        self.mandatory: dict[bytes, range] = {}
+        self._weights = [rarity[word] for word in self._words]
+        self._phrases: list[tuple[int, list[bytes], int]] = []
+        end = reach = 0
         for text in template.key_phrases or (template.text,):
             phrase = _words(text.encode())
-            place = _first_occurrence(phrase, self.words, places)
+            place = _first_occurrence(phrase, self._words, range(end, len(self._words)))
             if not phrase or place is None:
                 raise ValueError(f"{text!r} is no phrase of the template for {template.label}")
-            self._key_phrases.append((place, phrase))
-
-    def key_phrase_start(self, words: list[bytes], offset: int) -> int | None:
-        """Where the first key phrase starts, provided that each is near its place."""
-        starts = [
-            _first_occurrence(phrase, words, (offset + place + shift for shift in _SHIFTS))
-            for place, phrase in self._key_phrases
-        ]
-        return None if None in starts else starts[0]
-
-    def score(self, words: list[bytes], offset: int) -> float:
-        """The weighted share of the template's words that are near their places."""
-        reach = max(_SHIFTS)
-        present = (
-            weight
-            for place, (word, weight) in enumerate(zip(self.words, self._weights), offset)
-            if word in words[max(place - reach, 0) : max(place + reach + 1, 0)]
-        )
-        return math.fsum(present) / math.fsum(self._weights)
+            slack = _SLACK + (place - end) // 2 if self._phrases else 0
+            self._phrases.append((place, phrase, slack))
+            end, reach = place + len(phrase), reach + slack
+            for distance, word in enumerate(phrase, place - self._phrases[0][0]):
+                self.mandatory.setdefault(word, range(distance - reach, distance + reach + 1))
+
+    def score(self, words: list[bytes], start: int) -> float:
+        """The weighted share of the template that is there in order; 0 if a key phrase is not."""
+        offset = start - self._phrases[0][0]
+        stretches, own_end, end = [], 0, max(offset - _SLACK, 0)
+        for place, phrase, slack in self._phrases:
+            nearby = (offset + place + shift for shift in sorted(range(-slack, slack + 1), key=abs))
+            found = _first_occurrence(phrase, words, (at for at in nearby if at >= end))
+            if found is None:
+                return 0.0
+            stretches.append((own_end, place, words[end:found]))
+            offset, own_end, end = found - place, place + len(phrase), found + len(phrase)
+        stop = len(self._words)
+        stretches.append((own_end, stop, words[end : offset + stop + _SLACK]))
+        return 1 - math.fsum(self._missing(*each) for each in stretches) / math.fsum(self._weights)
+
+    def _missing(self, first: int, stop: int, given: list[bytes]) -> float:
+        """The weight of the template's words in a stretch that the ``given`` ones lack."""
+        weights = self._weights[first:stop]
+        edits = SequenceMatcher(None, self._words[first:stop], given, autojunk=False).get_opcodes()
+        return math.fsum(sum(weights[low:high]) for kind, low, high, *_ in edits if kind != "equal")
 
 
 def _words(text: bytes) -> list[bytes]:
@@ -147,5 +165,5 @@ def _words(text: bytes) -> list[bytes]:
 
 
 def _first_occurrence(phrase: list[bytes], words: list[bytes], starts: Iterable[int]) -> int | None:
-    found = (at for at in starts if at >= 0 and words[at : at + len(phrase)] == phrase)
+    found = (at for at in starts if words[at : at + len(phrase)] == phrase)
     return next(found, None)

@@ -12,7 +12,8 @@ class Template:
     Attributes:
         label: The licence's short name.
         text: The wording. A text may depart from it a little.
-        key_phrases: The parts of it that must appear word for word. By default, all of it must.
+        key_phrases: The parts of it that must appear word for word, in their order. By default,
+            all of it must.
     """
 
     label: str
@@ -29,7 +30,7 @@ FAMILY_NAMES = (
 )
 
 # The titles and opening sentences of widely used public licences.
-NOTICES = (
+_OPENINGS = (
     Template("agpl", "GNU Affero General Public License"),
     Template("all-rights-reserved", "All rights reserved"),
     Template(
@@ -81,3 +82,92 @@ NOTICES = (
         ("unencumbered software", "public domain"),
     ),
 )
+
+# The texts of the short public licences, and the standard headers of the long ones.
+_BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are "
+    "permitted provided that the following conditions are met: Redistributions of source code must "
+    "retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "Redistributions in binary form must reproduce the above copyright notice, this list of "
+    "conditions and the following disclaimer in the documentation and/or other materials provided "
+    "with the distribution."
+)
+_BSD_ENDORSEMENT = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to "
+    "endorse or promote products derived from this software without specific prior written "
+    "permission."
+)
+_BSD_DISCLAIMER = (
+    "This software is provided by the copyright holders and contributors 'as is' and any express "
+    "or implied warranties, including, but not limited to, the implied warranties of "
+    "merchantability and fitness for a particular purpose are disclaimed."
+)
+_BSD_PHRASES = ("source and binary forms", "source code must retain", "binary form must reproduce")
+_GNU_LICENSES = (
+    ("gpl-2.0", "GNU General Public License", "2"),
+    ("gpl-3.0", "GNU General Public License", "3"),
+    ("lgpl-2.1", "GNU Lesser General Public License", "2.1"),
+    ("lgpl-3.0", "GNU Lesser General Public License", "3"),
+    ("agpl-3.0", "GNU Affero General Public License", "3"),
+)
+_TEXTS = (
+    Template(
+        "bsd-2-clause",
+        f"{_BSD_CONDITIONS} {_BSD_DISCLAIMER}",
+        (*_BSD_PHRASES, "with the distribution. This software is provided", "are disclaimed"),
+    ),
+    Template(
+        "bsd-3-clause",
+        f"{_BSD_CONDITIONS} {_BSD_ENDORSEMENT} {_BSD_DISCLAIMER}",
+        (*_BSD_PHRASES, "to endorse or promote", "prior written permission", "are disclaimed"),
+    ),
+    Template(
+        "mit",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
+        "software and associated documentation files (the 'Software'), to deal in the Software "
+        "without restriction, including without limitation the rights to use, copy, modify, merge, "
+        "publish, distribute, sublicense, and/or sell copies of the Software, and to permit "
+        "persons to whom the Software is furnished to do so, subject to the following conditions: "
+        "The above copyright notice and this permission notice shall be included in all copies or "
+        "substantial portions of the Software.",
+        ("free of charge", "without restriction", "sublicense", "shall be included in all copies"),
+    ),
+    Template(
+        "isc",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+        "without fee is hereby granted, provided that the above copyright notice and this "
+        "permission notice appear in all copies. The software is provided 'as is' and the author "
+        "disclaims all warranties with regard to this software including all implied warranties of "
+        "merchantability and fitness.",
+        ("with or without fee", "appear in all copies", "all warranties with regard to"),
+    ),
+    Template(
+        "apache-2.0",
+        "Licensed under the Apache License, Version 2.0 (the 'License'); you may not use this file "
+        "except in compliance with the License. You may obtain a copy of the License at",
+        ("Apache License", "Version 2.0", "except in compliance with the License"),
+    ),
+    *(
+        Template(
+            f"{label}-or-later",
+            "This program is free software: you can redistribute it and/or modify it under the "
+            f"terms of the {title} as published by the Free Software Foundation, either version "
+            f"{number} of the License, or (at your option) any later version.",
+            (title, f"version {number}", "any later version"),
+        )
+        for label, title, number in _GNU_LICENSES
+    ),
+)
+
+# The SPDX identifiers of those licences and a few more.
+_IDENTIFIERS = (
+    *("0BSD", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "BSL-1.0", "CC0-1.0", "EPL-2.0"),
+    *("ISC", "MIT", "MPL-2.0", "Unlicense", "Zlib"),
+    *(label + scope for label, _, _ in _GNU_LICENSES for scope in ("", "-only", "-or-later")),
+)
+
+NOTICES = (
+    *_OPENINGS,
+    *_TEXTS,
+    *(Template(name.lower(), f"SPDX-License-Identifier: {name}") for name in _IDENTIFIERS),
+)
