@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from tests.llm.corpus import by_id, defined_rows, documents
 from tests.support.comparison import assert_same_rows, bag
 from tests.support.sessions import frame
@@ -20,6 +22,27 @@ def test_the_sample_equals_its_definition(spark, sample_dir):
     assert_same_rows(deduplicated_lines(spark, sample_dir), expected)
 
 
+def test_random_texts_against_a_search_of_all_documents(spark):
+    generator = random.Random(1)
+    texts = ["".join(generator.choices("abAÉé \t\n\n", k=60)) for _ in range(200)]
+
+    def key(line):
+        return line.encode().strip().lower().decode()
+
+    keys = [set(map(key, text.split("\n"))) for text in texts]
+
+    def is_kept(line, doc_id):
+        holders = [other for other, own in enumerate(keys) if key(line) in own]
+        return len(key(line)) < 2 or len(holders) < 4 or doc_id == holders[-1]
+
+    expected = []
+    for doc_id, lines in enumerate(text.split("\n") for text in texts):
+        kept = [line for line in lines if is_kept(line, doc_id)]
+        expected.append((len(lines), len(lines) - len(kept), "\n".join(kept)))
+    assert sum(dropped for _, dropped, _ in expected) > 100
+    assert outcomes(spark, texts, min_documents=4, min_length=2) == expected
+
+
 def test_keys_thresholds_and_the_keeper(spark):
     cases = [
         ("own\nMenü bar\n\nmenü bar", (4, 2, "own\n")),
