@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 
 from tests.support import rows, story
 from tests.support.comparison import assert_same_rows, bag, defined_rows
 from vulnlake.plans.feed import job
+from vulnlake.plans.feed.loader import run_feed_load
 from vulnlake.sources.bronze import Landing
 from vulnlake.sources.feed_state import FeedState
+from vulnlake.sources.landed import read_advisory_pages
 
 
 def test_loading_run_by_run_equals_loading_at_once(spark, awkward_rows, awkward_dir, tmp_path):
@@ -79,3 +83,15 @@ def test_a_late_bad_page_sends_the_cursor_back(spark, tmp_path):
         data_dir = rows.write_tables(tmp_path, advisory_pages=arrived)
         loaded = job.load_advisory_feed(spark, data_dir, data_dir)
     assert bag(loaded.select("ghsa_id")) == {("GHSA-5",): 1, ("GHSA-2",): 1}
+
+
+def test_pages_beyond_the_limits_of_the_parser_load_their_records(spark, tmp_path):
+    run_folder = tmp_path / "pages" / "20260201T000000Z"
+    run_folder.mkdir(parents=True)
+    for number, extra in enumerate(["9" * 1001, "[" * 1000 + "]" * 1000]):
+        record = json.dumps(rows.feed_record(f"GHSA-{number}", rows.at(1), cvss={"score": 7.5}))
+        (run_folder / f"{number}.json").write_text(f'[{record}, {record[:-1]}, "x": {extra}}}]')
+    pages = read_advisory_pages(spark, f"{tmp_path}/pages")
+    run_feed_load(pages, f"{tmp_path}/state", f"{tmp_path}/bronze")
+    loaded = job.landed_revisions(spark, f"{tmp_path}/bronze").select("ghsa_id", "cvss__score")
+    assert bag(loaded) == {("GHSA-0", 7.5): 2, ("GHSA-1", 7.5): 2}

@@ -213,9 +213,12 @@ def test_resumed_followers_equal_fresh_ones_after_loads_shrink(
     table.replace_loads(redone.where("depth = 2").union(redone.where("version = ''")), redone)
     for folder in table.compact(500):
         folder.remove_own()
+    revisions = silver_table(spark, silver, "advisories")
+    revisions.apply(changes.signed(revisions.read().where("_row_id < 'r3'"), -1), "fewer")
 
     remaining = records(table.read().drop("load_id"))
     assert 0 < len(remaining) < len(awkward_rows[EDGES])
-    fresh = rows.write_tables(tmp_path / "fresh", **awkward_rows | {EDGES: remaining})
+    shrunk = {EDGES: remaining, "advisories": records(revisions.read())}
+    fresh = rows.write_tables(tmp_path / "fresh", **awkward_rows | shrunk)
     for name, result in zip([*(job.__name__ for job in streams), FACT], follow(), strict=True):
         assert_same_rows(result.drop("refresh_no"), defined_rows(fresh, name))

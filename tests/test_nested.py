@@ -66,6 +66,14 @@ def test_only_one_complete_value_is_a_document(spark):
     assert [row.text for row in parsed.select("text").collect()] == good
 
 
+def test_only_one_complete_array_is_a_list_of_documents(spark):
+    good = {"[]": 0, ' [null, 7, "x", [], {}]\n': 5}
+    bad = ["[1,]", "[{]", '[{"a": 01}, 2]', "[] []", "[],[1]", "[]]", "[1] x", "[NaN]", "{}", "["]
+    texts = frame(spark, "text string", [(text,) for text in (*good, *bad)])
+    sizes = with_document(texts, F.col("text"), "array").select("text", F.array_size("document"))
+    assert dict(sizes.collect()) == good | dict.fromkeys(bad)
+
+
 def test_repeated_keys_and_very_long_strings_are_valid_in_any_session(spark, tmp_path):
     plain = spark.newSession()
     texts = ['{"a": {"x": 1, "x": "last"}}', json.dumps({"a": {"x": "y" * 21_000_000}})]
@@ -100,8 +108,8 @@ def test_numbers_have_one_fingerprint_for_each_value(spark):
     numbers = list(map("".join, itertools.product(["", "-"], digits, exponents)))
     texts = frame(spark, "number string", [(number,) for number in numbers])
     parsed = with_document(texts, F.format_string("[%s ]", "number"), "array", exact_numbers=True)
-    value = F.variant_get("document", "$[0]", "variant")
-    found = bag(parsed.select("number", plain_json(value), fingerprint(F.col("document"))))
+    value = F.get("document", 0)
+    found = bag(parsed.select("number", plain_json(value), fingerprint(value)))
     assert all(Decimal(number) == Decimal(read) for number, read, _ in found)
     pairs = {(Decimal(number), digest) for number, _, digest in found}
     assert len(pairs) == len(set(map(Decimal, numbers))) == len({digest for _, digest in pairs})

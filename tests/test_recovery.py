@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
 import json
 from collections import Counter
+from random import Random
 
 import pytest
 
@@ -68,6 +70,21 @@ def test_every_record_lands_once_in_any_order_of_arrival(spark, tmp_path):
     run_each(spark, tell, stories)
 
 
+def test_no_record_lands_under_two_runs_in_random_orders(spark, tmp_path):
+    def tell(seed):
+        random, warehouse = Random(seed), Warehouse(spark, tmp_path / str(seed))
+        served = [random.sample(range(1, 8), 4) for _ in range(3)]
+        pages = [page(n, 30 + n // 2, *served[n // 2][n % 2 :: 2]) for n in range(6)]
+        random.shuffle(pages)
+        for arrived in itertools.batched(pages, 2):
+            random.choice([warehouse.load, warehouse.load, warehouse.recover])(*arrived)
+        warehouse.load()
+        warehouse.recover()
+        assert warehouse.days() == sorted(set(itertools.chain(*served))), seed
+
+    run_each(spark, tell, range(4))
+
+
 def test_a_stopped_recovery_is_unseen_and_lands_once(spark, tmp_path, monkeypatch):
     warehouse = Warehouse(spark, tmp_path)
     warehouse.load(page(1, 30, 10), page(2, 31, 5, 12), page(3, 31, status=503))

@@ -28,6 +28,11 @@ def table(name, *rows):
     return [dict(zip(SILVER[name].names, row)) for row in rows]
 
 
+def response(number, repo, days, status):
+    fetch = {"response_id": number, "owner": "acme", "repo": repo, "fetched_at": at(days)}
+    return fetch | {"http_status": status, "body": "{}"}
+
+
 TABLES = {
     "components": table(
         "components",
@@ -69,6 +74,11 @@ TABLES = {
         ("r4", "go", "mod"),
         ("r4", "pip", "Core"),
     ),
+    "dependency_responses": [
+        response(*each)
+        for each in [(1, "app", 0, 200), (2, "lib", 0, 502), (3, "lib", 0.5, 200)]
+        + [(4, "bad", 0, None), (5, "bad", 0.9, 502), (6, "bad", 1, 200)]
+    ],
     "crawl_requests": [request(1, "acme/app"), request(2, "acme/lib", 1)],
     "dependency_snapshots": [
         snapshot(
@@ -103,6 +113,14 @@ BUSY_DAYS = {
 
 EXPECTED = {
     "advisory_blast_radius": [("G1", "high", 1, 1, 0, 2), ("G2", "critical", 1, 1, 1, 3)],
+    "dependency_removal_impact": [
+        (1, "acme/lib", 1, 1, False, ["G1", "G2"], "critical", 0),
+        (1, "gone/away", 1, 1, False, [], None, 2),
+        (2, "acme/bad", 1, 0, False, ["G2"], "critical", 1),
+    ],
+    "fetch_reliability": [(day(0), 5, 1, 1, 1), (day(1), 1, 1, 0, 0)],
+    "outdated_pins": [(APP, "core", "= 1.0", "1.5.0.0", 1, 0)],
+    "superseded_findings": [("G1", 4, 0, 4), ("G2", 3, 0, 0)],
     "advisory_revision_history": [
         ("G1", at(-1), at(1), 1, "r1", "moderate", 5.0, False, "first"),
         ("G1", at(1), None, 2, "r2", "high", 7.5, False, "raised"),

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from vulnlake.operators.evaluation import computed_once
 
 _OPENINGS = {"object": r"^\s*\{", "array": r"^\s*\["}
+_READ_AS = {"object": "variant", "array": "array<variant>"}
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 # Spark's JSON reader, held to the standard and without its limit on the length of a string.
@@ -45,11 +46,14 @@ _NUMBER_MARK = "\x1f\x1e\x1d\x1c"
 def with_document(
     rows: DataFrame, text: Column, kind: str, *, exact_numbers: bool = False
 ) -> DataFrame:
-    """Add ``document``: ``text`` as a variant if it is one complete JSON ``kind``, else null.
+    """Add ``document``: what ``text`` says if it is one complete JSON ``kind``, else null.
+
+    An object becomes a variant, and an array a list of variants, so that only each element must
+    keep within :data:`MAX_DOCUMENT_BYTES`.
 
     Of a repeated key, the last value counts. Spark offers that only as a setting of the session,
     which is switched on here. An overlong key, and whatever lies more than 999 levels deep, is
-    checked and replaced by a digest. A document beyond :data:`MAX_DOCUMENT_BYTES` cannot be read.
+    checked and replaced by a digest.
 
     Args:
         rows: A batch or a stream.
@@ -60,7 +64,7 @@ def with_document(
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = computed_once(rows.withColumn("_text", text), _parsed=_parsed(kind, exact_numbers))
-    is_marked = F.try_variant_get(F.get("_parsed", 1), "$", "bigint") == F.xxhash64("_text")
+    is_marked = F.get("_parsed", 1).try_cast("array<bigint>") == F.array(F.xxhash64("_text"))
     document = F.when((F.size("_parsed") == 2) & is_marked, F.get("_parsed", 0))
     return parsed.withColumn("document", document).drop("_text", "_parsed")
 
@@ -114,15 +118,15 @@ def fingerprint(document: Column) -> Column:
 
 @cache
 def _parsed(kind: str, exact_numbers: bool) -> Column:
-    """``_text`` as the head of a list, whose only other element must be the text's own hash.
+    """``_text`` as the head of a list, whose only other element must hold the text's own hash.
 
     Spark's parsers stop after the first value, and would otherwise overlook whatever follows it.
     """
     text = F.col("_text")
 
     def listed(given: Column) -> Column:
-        marked = F.concat(F.lit("["), given, F.lit(","), F.xxhash64(text), F.lit("]"))
-        return F.from_json(marked, "array<variant>", _STRICT)
+        marked = F.concat(F.lit("["), given, F.lit(",["), F.xxhash64(text), F.lit("]]"))
+        return F.from_json(marked, f"array<{_READ_AS[kind]}>", _STRICT)
 
     would_round = text.rlike(_MAY_BE_ROUNDED) if exact_numbers else F.lit(False)
     may_be_valid = would_round | (F.octet_length(text) > _MAX_NUMBER_LENGTH)

@@ -78,7 +78,7 @@ def dated_pages(pages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each page, parsed once and materialised, as its ``elements`` and their ``times``."""
     return materialize(
         parse_pages(pages)
-        .select("run_at", "page_id", *keep, _elements().alias("elements"))
+        .select("run_at", "page_id", *keep, F.col("document").alias("elements"))
         .withColumn("times", F.transform("elements", _updated))
     )
 
@@ -91,7 +91,7 @@ def page_records(
     Adds ``position``, the declared ``fields``, ``updated`` (``updated_at`` as a timestamp) and the
     whole record as the variant ``element``.
     """
-    records = parsed_pages.select("*", F.posexplode(_elements()).alias("position", "element"))
+    records = parsed_pages.select("*", F.posexplode("document").alias("position", "element"))
     dated = records.withColumn("updated", _updated(F.col("element")))
     return with_fields(dated.drop("body", "document"), fields)
 
@@ -197,9 +197,5 @@ def with_child_counts(advisories: DataFrame, children: dict[str, DataFrame]) ->
     return advisories.fillna(0, list(children))
 
 
-def _elements() -> Column:
-    return F.try_variant_get("document", "$", "array<variant>")
-
-
 def _updated(element: Column) -> Column:
     return try_parse_timestamp(F.try_variant_get(element, "$.updated_at", "string"))

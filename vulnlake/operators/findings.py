@@ -11,6 +11,7 @@ If it is not, a Bloom filter of the matched packages keeps the other edges out o
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -95,12 +96,13 @@ def fact_edges(
 ) -> DataFrame:
     """The edges whose ``parent_id`` is a UUID, with its lower case as ``repo_id`` and their day.
 
-    Their columns ``keep`` stay. The scan that reads them reports the others to ``tally``, as the
-    number ``malformed``.
+    Their columns ``keep`` stay. The scan that reads them tells ``tally`` the number of all
+    ``edges`` and of the ``sound`` ones.
     """
     checked = relations.withColumn("is_sound", is_uuid(F.col("parent_id")))
     if tally is not None:
-        checked = checked.observe(tally, (F.count("*") - F.count_if("is_sound")).alias("malformed"))
+        counts = F.count("*").alias("edges"), F.count_if("is_sound").alias("sound")
+        checked = checked.observe(tally, *counts)
     return checked.where("is_sound").select(
         "parent_id",
         F.lower("parent_id").alias("repo_id"),
@@ -129,20 +131,7 @@ def fact_from_matches(
     """
     edges = fact_edges(relations, [name for name in keep if name not in matches.columns], tally)
     likely = with_likely_partner(edges, matches, "dependency_id")
-    scan_id = surrogate_key(F.col("parent_id"), F.col("dependency_id"), F.col("internal_id"))
-    return skew_join(likely, matches, "dependency_id").select(
-        scan_id.alias("scan_id"),
-        date_key(F.col("scanned_on")).alias("date_id"),
-        "repo_id",
-        dependency_key(F.col("dependency_id"), F.col("version")).alias("dependency_key"),
-        "advisory_id",
-        "severity_label",
-        "severity_score",
-        "is_vulnerable",
-        "has_patch",
-        to_milliseconds(F.col("detected_at")).alias("detected_at"),
-        *keep,
-    )
+    return skew_join(likely, matches, "dependency_id").select(*_fact_columns(), *keep)
 
 
 def fact_changes(
@@ -150,8 +139,7 @@ def fact_changes(
 ) -> DataFrame:
     """The signed rows, not yet netted, by which the fact follows changes to both of its sides.
 
-    They are the changed edges with all matches, and the old edges with the changed matches. Of the
-    old edges, only those of the packages concerned are read.
+    They are the changed edges with all matches, and the old edges with the changed matches.
 
     Args:
         old_edges: The edges that the fact was built from.
@@ -159,11 +147,14 @@ def fact_changes(
         matches: The present matches.
         match_changes: The signed rows that have led to them, materialised.
     """
+    of_edges = fact_from_matches(edge_changes, matches, [DELTA])
+    return of_edges.union(rematched_findings(old_edges, match_changes))
+
+
+def rematched_findings(edges: DataFrame, match_changes: DataFrame) -> DataFrame:
+    """The signed findings of changed matches. Only the edges of their packages are read."""
     packages = match_changes.select(F.col("dependency_id").alias("child_id"))
-    affected = restricted_to(old_edges, packages, "child_id")
-    return fact_from_matches(edge_changes, matches, [DELTA]).union(
-        fact_from_matches(affected, match_changes, [DELTA])
-    )
+    return fact_from_matches(restricted_to(edges, packages, "child_id"), match_changes, [DELTA])
 
 
 def advisories_by_package(live_matches: DataFrame) -> DataFrame:
@@ -242,6 +233,24 @@ def summarise_findings(totals: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+@cache
+def _fact_columns() -> list[Column | str]:
+    """Building these takes hundreds of calls into the JVM, which a stream would make per batch."""
+    scan_id = surrogate_key(F.col("parent_id"), F.col("dependency_id"), F.col("internal_id"))
+    return [
+        scan_id.alias("scan_id"),
+        date_key(F.col("scanned_on")).alias("date_id"),
+        "repo_id",
+        dependency_key(F.col("dependency_id"), F.col("version")).alias("dependency_key"),
+        "advisory_id",
+        "severity_label",
+        "severity_score",
+        "is_vulnerable",
+        "has_patch",
+        to_milliseconds(F.col("detected_at")).alias("detected_at"),
+    ]
+
+
 def _measures() -> list[Column]:
     sums = [F.sum(name).alias(name) for name in ("findings", "patched_findings", "severe_findings")]
     return sums + [F.max(name).alias(name) for name in ("max_score", "max_rank")]

@@ -57,13 +57,15 @@ def with_keys_of(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> Da
     return chosen.select(rows.columns)
 
 
-def restricted_to(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+def restricted_to(
+    stored: DataFrame, batch: DataFrame, key: str, max_listed: int = _MAX_LISTED_KEYS
+) -> DataFrame:
     """The stored rows whose ``key``, a number or a text, occurs in ``batch``.
 
     A few keys become a filter, with which the scan skips most of a long history; more are joined.
     """
     keys = batch.select(key).distinct()
-    listed = [row[key] for row in keys.take(_MAX_LISTED_KEYS + 1)]
-    if len(listed) <= _MAX_LISTED_KEYS:
+    listed = [row[key] for row in keys.take(max_listed + 1)]
+    if len(listed) <= max_listed:
         return stored.where(F.col(key).isin(listed))
     return skew_join(stored, keys, key, "left_semi")

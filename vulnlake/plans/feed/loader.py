@@ -131,7 +131,7 @@ def _write_declared(records: DataFrame, landing: Landing) -> None:
 
 def _write_whole(state: FeedState, load_id: int, records: DataFrame, landing: Landing) -> None:
     nodes = record_nodes(assign_row_lineage(records, ORIGIN))
-    known = state.read("names", NAMES)
+    known = state.read("names", NAMES).distinct()
     added = materialize(new_names(nodes, "advisories", known))
     state.report("names", added, load_id)
     lines = SplitTable(row_lines(nodes, known.union(added)), "table_name")

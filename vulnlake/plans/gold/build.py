@@ -20,7 +20,6 @@ from vulnlake.sources.gold import (
     QUARANTINED_EDGES,
     Draft,
     Release,
-    name_release,
     publishing,
     replace_table,
 )
@@ -76,10 +75,8 @@ def publish_gold(
     names = [*_READ_BY_FACT, *others, QUARANTINED_EDGES, FACT]
     current = Release(spark, gold)
     inputs = gold_inputs(silver) | {"marks_new": new_revisions is not None}
-    if only_if_changed and all(current.built_from(name) == inputs for name in names):
-        current.register(names)
-        if settings.database:
-            name_release(current, settings.database)
+    if only_if_changed and current.is_built_from(inputs, names):
+        current.register(names, settings.database)
         return {name: current.stored(name) for name in names}
 
     with publishing(current, settings.database, inputs) as draft:
@@ -164,7 +161,8 @@ def _write_fact(
     tally = Observation()
     draft.write(FACT, fact_from_matches(edges, matches, keep, tally))
     release(matches)
-    is_clean = observed(tally).get("malformed") == 0
+    counts = observed(tally)
+    is_clean = counts and counts["sound"] == counts["edges"] > 0
     draft.write(QUARANTINED_EDGES, edges.limit(0) if is_clean else malformed_edges(edges))
 
 

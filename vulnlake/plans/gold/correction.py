@@ -12,7 +12,7 @@ from vulnlake.plans.gold.build import DIMENSIONS, gold_inputs
 from vulnlake.session import materialize, run_together
 from vulnlake.settings import Settings
 from vulnlake.sources.files import Folder
-from vulnlake.sources.gold import FACT, QUARANTINED_EDGES, Release, name_release, publishing
+from vulnlake.sources.gold import FACT, GOLD_KEYS, QUARANTINED_EDGES, Release, publishing
 from vulnlake.sources.silver import silver_table
 from vulnlake.sources.tables import Tables
 
@@ -51,9 +51,8 @@ def correct_gold(
     if before is None:
         raise ValueError(f"{gold} was not built from the warehouse tables in {silver}")
     (now,), old_aliases = inputs["silver"].values(), current.built_from(FACT)["aliases"]
-    if (before, old_aliases) == (now, inputs["aliases"]):
-        if settings.database:
-            name_release(current, settings.database)
+    if current.is_built_from(inputs, GOLD_KEYS):
+        current.register(GOLD_KEYS, settings.database)
         return signed(current.read(FACT).limit(0))
 
     def earlier(name: str) -> DataFrame:

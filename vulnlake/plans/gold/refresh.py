@@ -41,6 +41,7 @@ MONTHLY_CUTOFFS = (datetime(2026, 5, 1, tzinfo=UTC), datetime(2026, 6, 1, tzinfo
 
 _EDGES = "dependency_relations"
 _END_OF_TIME = datetime.max.replace(tzinfo=UTC)
+_MAX_LISTED_FILES = 10_000
 _EDGE_FILE = record(file=STRING, stamp=BIGINT, newest=TIMESTAMP, rows=BIGINT, is_finished=BOOLEAN)
 
 
@@ -198,16 +199,15 @@ def _news_of_files(
     settled = read_before.where("is_finished").join(files, ["file", "stamp"], "left_semi")
     unsettled = materialize(files.join(settled, "file", "left_anti"))
     # As a list of names, the choice of files keeps the scan from opening any other.
-    is_unsettled = F.col("file").isin([row.file for row in unsettled.collect()])
+    chosen = restricted_to(edges, unsettled, "file", _MAX_LISTED_FILES)
     is_old = (F.col("detected_at") <= F.col("newest")).eqNullSafe(True)
-    opened = skew_join(
-        edges.where(is_unsettled), read_before.select("file", "newest"), "file", "left"
-    ).withColumns({"is_old": is_old, "is_due": _before("detected_at", reach)})
+    opened = skew_join(chosen, read_before.select("file", "newest"), "file", "left").withColumns(
+        {"is_old": is_old, "is_due": _before("detected_at", reach)}
+    )
     progress = _file_progress(opened, unsettled, read_before.join(settled, "file", "left_anti"))
-
-    old = opened.where("is_old").select(edges.columns).union(edges.where(~is_unsettled))
+    old = skew_join(edges, read_before.select("file", "newest"), "file").where(is_old)
     return EdgeNews(
-        skew_join(old, read_before, "file", "left_semi") if last else edges.limit(0),
+        old if last else edges.limit(0),
         signed(opened.where("is_due AND NOT is_old")),
         {},
         {"edge_files": settled.unionByName(progress.drop("old_rows"))},

@@ -13,7 +13,7 @@ from vulnlake.schemas import ADVISORY_TABLES, BIGINT, SILVER, STRING, record
 from vulnlake.session import materialize, release, run_each, run_together, work_folder
 from vulnlake.settings import Settings
 from vulnlake.sources.files import Folder
-from vulnlake.sources.gold import Release
+from vulnlake.sources.gold import FACT, Release
 from vulnlake.sources.silver import silver_table
 from vulnlake.sources.stores import scan_folders
 from vulnlake.sources.tables import Tables
@@ -26,15 +26,19 @@ def run_repair(
 ) -> DataFrame:
     """Repair silver, correct gold, and return the signed rows by which the fact has changed.
 
-    Gold that was not built from this silver alone is first built from it. If silver has had other
-    changes since gold was built, those are carried over and returned as well.
+    Gold that was not built from this silver is first built from it. If silver has had other changes
+    since gold was built, those are carried over and returned as well.
 
     Raises:
         FileExistsError: Silver is made of plain files. Import those into a warehouse first.
+        ValueError: Gold also rests on a history outside the warehouse, which it would lose.
     """
     for name in SILVER:
         silver_table(spark, silver, name).create()
-    if built_positions(Release(spark, gold), silver) is None:
+    current = Release(spark, gold)
+    if len((current.built_from(FACT) or {}).get("silver", ())) > 1:
+        raise ValueError(f"{gold} was built from several folders; import them into {silver} first")
+    if built_positions(current, silver) is None:
         publish_gold(Tables(spark, silver, settings=settings), gold)
     repair_silver(spark, silver)
     return correct_gold(spark, silver, gold, settings)

@@ -64,10 +64,16 @@ class Release:
         """What the job that published a table said of its inputs."""
         return self.contents.get(name, {}).get("built_from")
 
-    def register(self, names: Iterable[str]) -> None:
-        """Give each of these tables a view of its name in the session."""
+    def is_built_from(self, inputs: Note, names: Iterable[str]) -> bool:
+        """Whether all of that was said of each of these tables."""
+        return all(inputs.items() <= (self.built_from(name) or {}).items() for name in names)
+
+    def register(self, names: Iterable[str], database: str | None = None) -> None:
+        """Give these tables views in the session, and all tables lasting ones in a database."""
         for name in names:
             self.read(name).createOrReplaceTempView(name)
+        if database:
+            _create_lasting_views(self, database)
 
 
 class Draft:
@@ -105,7 +111,7 @@ def publishing(
     for name, rows in draft.tables.items():
         _published(rows).createOrReplaceTempView(name)
     if database:
-        name_release(Release(previous.root.spark, previous.root.path), database)
+        _create_lasting_views(Release(previous.root.spark, previous.root.path), database)
 
 
 def replace_table(rows: DataFrame, gold: str, name: str, database: str | None = None) -> DataFrame:
@@ -124,7 +130,7 @@ def register_gold(spark: SparkSession, gold: str) -> None:
     Release(spark, gold).register(GOLD_KEYS)
 
 
-def name_release(release: Release, database: str) -> None:
+def _create_lasting_views(release: Release, database: str) -> None:
     """Point the lasting names of a database at a release.
 
     A catalog cannot change several views at once. So one view unites all tables, each in a column

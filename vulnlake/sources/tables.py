@@ -60,7 +60,13 @@ def read_table(
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, options: Mapping[str, str]
 ) -> DataFrame:
-    """A table of plain files as a stream of those that are added to it."""
+    """A table of plain files as a stream of those that are added to it.
+
+    Raises:
+        ValueError: It is a warehouse's silver table, whose files come and go.
+    """
+    if _has_log(spark, data_dir, name):
+        raise ValueError(f"table {name} has a log; stream it with follow_table")
     path, (_, stored) = _path(data_dir, name), _open(spark, data_dir, name)
     # The file source takes a single file only if it is given as a pattern.
     source = path if Folder(spark, path).is_folder() else f"{data_dir}/{{{name}}}.parquet"

@@ -6,19 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulnlake.functions.severity import is_severe, stated_severity
-from vulnlake.operators.changes import DELTA, resulting_rows, signed
+from vulnlake.operators.changes import DELTA, inverted, net_changes, resulting_rows, signed
 from vulnlake.operators.dimensions import distinct_packages
 from vulnlake.operators.feed import page_records, parse_pages
-from vulnlake.operators.findings import fact_from_matches, malformed_edges, match_affected_packages
+from vulnlake.operators.findings import (
+    fact_from_matches,
+    malformed_edges,
+    match_affected_packages,
+    rematched_findings,
+)
 from vulnlake.operators.history import current_edges
 from vulnlake.operators.joins import restricted_to, skew_join
 from vulnlake.operators.nested import flatten_structs
 from vulnlake.schemas import SILVER, STRING, record
-from vulnlake.session import literal_rows, materialize, run_together, work_folder
+from vulnlake.session import literal_rows, materialize, release, run_together, work_folder
 from vulnlake.settings import Settings
+from vulnlake.sources.files import Folder
+from vulnlake.sources.silver import silver_table
 from vulnlake.sources.stores import AppendTable
 from vulnlake.sources.tables import Tables, stream_table
-from vulnlake.streaming.follow import Update, follow_table
+from vulnlake.streaming.follow import Update, follow_table, followed_rows
 from vulnlake.streaming.runner import Pace, run_batches
 
 
@@ -33,7 +40,8 @@ def stream_findings(
 
     Packages are matched with advisories once, when the stream starts. Edges whose parent is no
     UUID go to ``<output>/quarantined_edges``. Both are stored as signed rows, so an edge that
-    silver takes back retracts what it gave. Running again on the same ``output`` resumes.
+    silver takes back retracts what it gave. Running again on the same ``output`` resumes. On a
+    warehouse's silver, it first corrects the stored findings for any matches that have changed.
     """
     output, table = output or work_folder(spark, "findings"), "dependency_relations"
     matches = Tables(spark, data_dir, settings=settings).matches
@@ -49,6 +57,10 @@ def stream_findings(
             lambda: quarantine.append(malformed_edges(update.changes), name),
         )
 
+    if (edges := silver_table(spark, data_dir, table)).exists():
+        last = max((int(name) for name in findings.batches() if name.isdigit()), default=-1)
+        used = AppendTable(spark, f"{output}/matches", signed(matches).schema)
+        _rematch(findings, followed_rows(edges, Folder(spark, output), last), used, matches)
     run_batches(follow_table(spark, data_dir, table, output, pace), store, output, pace)
     return resulting_rows(findings.read())
 
@@ -91,6 +103,25 @@ def stream_advisory_alerts(
     return alerts.read()
 
 
+def _rematch(findings: AppendTable, edges: DataFrame, used: AppendTable, now: DataFrame) -> None:
+    """Bring the findings of ``edges`` from the matches that were ``used`` to those of ``now``.
+
+    A change of the matches is stored before its findings, which a stop may therefore still owe.
+    """
+
+    def settle(name: str) -> None:
+        if findings.batch(f"matches-{name}") is None:
+            findings.append(rematched_findings(edges, used.read([name])), f"matches-{name}")
+
+    if count := len(used.batches()):
+        settle(str(count))
+    changes = materialize(net_changes(signed(now), inverted(used.read())))
+    if not changes.isEmpty():
+        used.append(changes, str(count + 1))
+        settle(str(count + 1))
+    release(changes)
+
+
 def _severe_entries(pages: DataFrame) -> DataFrame:
     """The affected-package entries of alarming records, each pointing to its advisory's ID."""
     alarming = (

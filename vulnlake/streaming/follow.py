@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from vulnlake.operators.changes import signed
 from vulnlake.sources.files import Folder
+from vulnlake.sources.loads import LoadTable
 from vulnlake.sources.silver import silver_table
 from vulnlake.sources.tables import stream_table
 from vulnlake.streaming.runner import NoticeStream, Pace
@@ -35,27 +36,35 @@ def follow_table(
     A warehouse's table is followed by its log, so a replaced load arrives as retractions and a
     compaction not at all. A table of plain files can only gain files.
     """
-    table = silver_table(spark, data_dir, name)
+    table, progress = silver_table(spark, data_dir, name), Folder(spark, output)
     if not table.exists():
         files = stream_table(spark, data_dir, name, pace.source_options())
         return NoticeStream(files, lambda rows, _: Update(signed(rows)))
-    reached = Folder(spark, f"{output}/positions")
-
-    def position_after(batch: int) -> int | None:
-        note = (reached / str(batch)).read_marker()
-        return note and note["position"]
 
     def read(entries: DataFrame, batch: str) -> Update:
         # Spark may deliver entries of the same age in any order, so a batch covers all up to its
         # highest. That is saved first, for a replay to cover the same.
-        after, through = position_after(int(batch) - 1) or 0, position_after(int(batch))
-        if through is None:
+        after, through = (_position_after(progress, int(batch) - back) for back in (1, 0))
+        if not through:
             (highest,) = entries.select(F.max("number")).first()
             through = max(after, highest or table.position())
-            (reached / str(int(batch))).write_marker({"position": through})
+            _marker(progress, int(batch)).write_marker({"position": through})
         changes = table.changes(after, through).drop("load_id")
         if after and table.replacements(after, through):
             return Update(changes, table.read(through).drop("load_id"))
         return Update(changes)
 
     return NoticeStream(table.log_stream(pace.files_at_once), read)
+
+
+def followed_rows(table: LoadTable, output: Folder, batch: int) -> DataFrame:
+    """The rows of a table as the job in ``output`` has had them, up to and with a batch."""
+    return table.read(_position_after(output, batch)).drop("load_id")
+
+
+def _position_after(output: Folder, batch: int) -> int:
+    return (_marker(output, batch).read_marker() or {}).get("position", 0)
+
+
+def _marker(output: Folder, batch: int) -> Folder:
+    return output / "positions" / str(batch)
