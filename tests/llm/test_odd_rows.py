@@ -18,7 +18,7 @@ from vulnlake.llm.pretokens import vocabulary_file
 from vulnlake.llm.queries import PIECES_FILE, RANKS_FILE, TOKENIZER_FILE
 from vulnlake.llm.secret_scan import scan_secrets
 from vulnlake.llm.substring_dedup import remove_repeated_substrings
-from vulnlake.llm.token_alignment import align_documents, count_links, tokenizer_pair
+from vulnlake.llm.token_alignment import align_documents, count_links, score_links
 from vulnlake.llm.token_counts import count_tokens
 from vulnlake.llm.toxicity import score_toxicity, train_toxicity
 
@@ -50,8 +50,8 @@ def leaks(docs):
 
 
 def alignments(docs, **options):
-    tokenizers = tokenizer_pair(docs, *map(vocabulary_file, (TOKENIZER_FILE, PIECES_FILE)))
-    return align_documents(docs, tokenizers, dictionary=count_links(docs, tokenizers), **options)
+    aligned = align_documents(docs, *map(vocabulary_file, (TOKENIZER_FILE, PIECES_FILE)))
+    return score_links(aligned, count_links(aligned), **options)
 
 
 OPERATORS = {

@@ -7,6 +7,8 @@ import json
 from collections import Counter
 from functools import cache
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -20,8 +22,9 @@ from vulnlake.llm import token_spans
 from vulnlake.llm.byte_pairs import read_ranks
 from vulnlake.llm.pretokens import vocabulary_file
 from vulnlake.llm.queries import PIECES_FILE, RANKS_FILE, TOKENIZER_FILE, tokenizer_alignments
-from vulnlake.llm.token_alignment import align_documents, count_links, tokenizer_pair
-from vulnlake.llm.token_spans import Aligner, linked_pairs
+from vulnlake.llm.token_alignment import align_documents, count_links, score_links
+from vulnlake.llm.token_spans import Aligner, Links
+from vulnlake.session import materialize
 
 FILES = vocabulary_file(TOKENIZER_FILE), vocabulary_file(PIECES_FILE)
 MEASURES = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
@@ -30,6 +33,7 @@ FRAGMENTS = (
     *("a", "the", "X", "s", "'", "'ll", ".", "...", ",", "<", "-", "_", "1", "²"),
     *("é", "e\u0301", "中", "龘", "🫠", "<s>", "<|endoftext|>", "<0x41>", "\ufffd"),
 )
+TEXTS = st.lists(st.sampled_from([*FRAGMENTS * 2, "▁"]), max_size=14).map("".join) | st.text()
 
 
 @cache
@@ -106,20 +110,27 @@ def plain_corpus(texts):
     return grouped, measures, dictionary
 
 
-@settings(max_examples=1500, deadline=None, database=None)
-@given(st.lists(st.sampled_from([*FRAGMENTS * 2, "▁"]), max_size=14).map("".join) | st.text())
-def test_remembered_words_align_as_their_whole_text_does(text):
-    codes, groups = aligner().align(text.encode()), plain_groups(text)
-    assert aligner().notation(codes).decode() == notation(groups)
-    links = {(pair >> 32, pair & 0xFFFFFFFF): size for pair, size in zip(*linked_pairs(codes))}
-    assert links == plain_links(groups)
+def spelled(own, *texts):
+    return [each.decode() for each in own.align(pa.array(texts)).notation().to_pylist()]
+
+
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.lists(TEXTS, min_size=1, max_size=8))
+def test_remembered_words_align_as_their_whole_texts_do(texts):
+    grouped = list(map(plain_groups, texts))
+    assert spelled(aligner(), *texts) == list(map(notation, grouped))
+    unpacked = Links(aligner().align(pa.array(texts)).packed_links())
+    pairs, sizes = (each.to_pylist() for each in unpacked.lists())
+    for own_pairs, own_sizes, groups in zip(pairs, sizes, grouped, strict=True):
+        links = {divmod(pair, 2**Links.ID_BITS): size for pair, size in zip(own_pairs, own_sizes)}
+        assert links == plain_links(groups)
 
 
 def test_the_memo_is_bounded(monkeypatch):
     monkeypatch.setattr(token_spans, "_REMEMBERED_WORDS", 60)
     own = aligner.__wrapped__()
     for text in (prose(seed, 20, vocabulary=200) for seed in range(40)):
-        assert own.notation(own.align(text.encode())).decode() == notation(plain_groups(text))
+        assert spelled(own, text) == [notation(plain_groups(text))]
     assert len(own._memo) <= 80
 
 
@@ -128,23 +139,27 @@ def test_a_token_that_spans_words_turns_the_memo_off():
     phrase = {"id": 50257, "content": "of the", "special": False}
     described["added_tokens"].append(described["added_tokens"][0] | phrase)
     own = Aligner((json.dumps(described), FILES[1].read_bytes()))
-    assert b"50257|" in own.notation(own.align(b"one of the few"))
+    assert "50257|" in spelled(own, "one of the few")[0]
 
     with pytest.raises(ValueError, match="byte-level"):
         Aligner((json.dumps(described | {"decoder": None}), FILES[1].read_bytes()))
 
 
-@pytest.mark.parametrize("max_broadcast_pairs", [1_000_000, 0], ids=["broadcast", "joined"])
-def test_odd_texts(spark, max_broadcast_pairs):
+def test_a_pair_with_more_links_than_an_entry_holds():
+    links = Links(Links.pack(*map(np.array, ([5, 6, 5], [10**10, 1, 2**23 - 1], [2, 0, 1]))))
+    assert links.once_per_text().tolist() == [5, 6, 5]
+    assert links.sums(links.pairs).tolist() == [5 * 10**10 + 6, 0, 5 * (2**23 - 1)]
+
+
+def test_odd_texts(spark):
     texts = [*ODD_TEXTS, "one", "a ▁ b", prose(1, 200_000), "x" * 200_001]
     grouped, measures, expected = plain_corpus(texts)
-    docs = documents(spark, texts)
-    tokenizers = tokenizer_pair(docs, *FILES)
-    dictionary = count_links(docs, tokenizers)
+    aligned = materialize(align_documents(documents(spark, texts), *FILES))
+    dictionary = count_links(aligned)
     assert bag(dictionary) == expected
 
-    options = {"dictionary": dictionary, "max_broadcast_pairs": max_broadcast_pairs}
-    rows = by_id(align_documents(docs, tokenizers, **options))
+    rows = by_id(score_links(aligned, dictionary))
+    assert by_id(score_links(aligned, dictionary, max_broadcast_pairs=0)) == rows
     assert [[row[name] for name in MEASURES] for row in rows] == measures
     for row, groups in zip(rows, grouped):
         for side, name in enumerate("ab"):

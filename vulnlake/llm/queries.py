@@ -19,10 +19,11 @@ from vulnlake.llm.pretokens import vocabulary_file
 from vulnlake.llm.secret_scan import RULES, scan_secrets
 from vulnlake.llm.simhash import near_duplicate_groups
 from vulnlake.llm.substring_dedup import remove_repeated_substrings
-from vulnlake.llm.token_alignment import align_documents, count_links, tokenizer_pair
+from vulnlake.llm.token_alignment import SIZES, align_documents, count_links, score_links
 from vulnlake.llm.token_counts import count_tokens
 from vulnlake.llm.toxicity import score_toxicity, train_toxicity
 from vulnlake.llm.url_filter import ALLOW, BLOCK, filter_urls, rule_table
+from vulnlake.session import materialize
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -180,8 +181,8 @@ def tokenizer_alignments(
     """How two tokenizers' tokens group in each document, and how usual its links are."""
     docs = read_corpus_table(spark, data_dir)
     files = (vocabulary_file(name, tokenizer_dir) for name in (TOKENIZER_FILE, PIECES_FILE))
-    tokenizers = tokenizer_pair(docs, *files)
-    aligned = align_documents(docs, tokenizers, ["notation"], count_links(docs, tokenizers))
     digest = F.when(F.col("n_groups") > 0, F.sha2("notation", 256)).otherwise("")
-    sizes = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
-    return aligned.select("doc_id", *sizes, digest.alias("groups_sha256"))
+    aligned = align_documents(docs, *files, forms=[*SIZES, "notation", "links"])
+    stored = materialize(aligned.select("doc_id", *SIZES, "links", digest.alias("groups_sha256")))
+    scored = score_links(stored, count_links(stored))
+    return scored.select("doc_id", *SIZES, "n_best", "count_sum", "groups_sha256")

@@ -11,79 +11,99 @@ See :mod:`vulnlake.llm.documents` for the other rules.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+import itertools
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
-from vulnlake.llm.documents import (
-    document_key,
-    per_text,
-    per_worker,
-    whole_text,
-    with_lookup,
-    with_results,
-)
-from vulnlake.llm.token_spans import Aligner, linked_pairs, sides
+from vulnlake.llm.documents import per_worker, unused_name, whole_text, with_results
+from vulnlake.llm.token_spans import Aligner, Alignment, Links
 from vulnlake.operators.joins import skew_join
 from vulnlake.session import materialize
 
-TokenizerPair = Callable[[], Aligner]
-
-# The forms in which an alignment can be returned. A token's group is numbered from 0.
+# What can be returned of an alignment: the type of each form, and how it is made.
 FORMS = {
-    "a_ids": "array<int>",
-    "a_groups": "array<int>",
-    "b_ids": "array<int>",
-    "b_groups": "array<int>",
-    "notation": "string",
+    "n_a": ("long", lambda aligned: aligned.token_counts(0)),
+    "n_b": ("long", lambda aligned: aligned.token_counts(1)),
+    "n_groups": ("long", Alignment.group_counts),
+    "n_links": ("long", Alignment.link_counts),
+    "a_ids": ("array<int>", lambda aligned: aligned.tokens(0)[0]),
+    "a_groups": ("array<int>", lambda aligned: aligned.tokens(0)[1]),
+    "b_ids": ("array<int>", lambda aligned: aligned.tokens(1)[0]),
+    "b_groups": ("array<int>", lambda aligned: aligned.tokens(1)[1]),
+    "notation": ("string", Alignment.notation),
+    "links": ("binary", Alignment.packed_links),
 }
+SIZES = ("n_a", "n_b", "n_groups", "n_links")
+
+_AGREEMENT = {"n_best": "long", "count_sum": "long"}
+
+# A task works on about so many bytes at a time, and adds up its counts of pairs at so many.
+_BYTES_AT_ONCE = 2 << 20
+_COUNTS_AT_ONCE = 1_000_000
 
-_SIZES = ("n_a", "n_b", "n_groups", "n_links")
-_AGREEMENT = ("n_best", "count_sum")
 
-# A task adds up its documents' pairs whenever it holds so many.
-_PAIRS_AT_ONCE = 2_000_000
+def align_documents(
+    docs: DataFrame, a_file: str | Path, b_file: str | Path, forms: Sequence[str] = tuple(FORMS)
+) -> DataFrame:
+    """Add the alignment of each text in some :data:`FORMS`.
 
+    The IDs come with the number of each token's group, from 0. ``notation`` looks like
+    ``a1,a2|b1;a3|b2,b3``. ``links`` is what :func:`count_links` and :func:`score_links` read; store
+    it, and the texts are tokenized only once.
 
-def tokenizer_pair(docs: DataFrame, a_file: str | Path, b_file: str | Path) -> TokenizerPair:
-    """The tokenizers of a ``.json`` and a ``.model`` file, for use in the session of ``docs``."""
+    Args:
+        docs: The corpus.
+        a_file: The ``.json`` file of A.
+        b_file: The ``.model`` file of B.
+        forms: The columns to add.
+    """
     files = Path(a_file).read_text(encoding="utf-8"), Path(b_file).read_bytes()
-    return per_worker(docs, files, Aligner)
+    aligner = per_worker(docs, files, Aligner)
+
+    def describe(texts: pa.Array) -> list:
+        aligned = aligner().align(texts)
+        return [FORMS[form][1](aligned) for form in forms]
 
+    kinds = {form: FORMS[form][0] for form in forms}
+    return with_results(docs, _in_slices(describe, kinds, whole_text().cast("binary")))
 
-def count_links(docs: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
+
+def count_links(aligned: DataFrame) -> DataFrame:
     """A dictionary between the vocabularies: how many ``documents`` link an ``a_id`` to a ``b_id``.
 
     A pair ``is_best`` if no other of its ``a_id`` has more. The result is materialised.
     """
 
-    def tally(held: list[np.ndarray]) -> pa.RecordBatch:
-        pairs, documents = np.unique(np.concatenate(held), return_counts=True)
-        return pa.record_batch({"pair": pairs, "documents": documents})
+    def tally(held: list[pa.StructArray]) -> list[pa.RecordBatch]:
+        by_pair = pa.Table.from_struct_array(pa.chunked_array(held)).group_by("values", False)
+        totals = by_pair.aggregate([("counts", "sum")]).select(["values", "counts_sum"])
+        return totals.rename_columns(["pair", "documents"]).to_batches()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, held, size = tokenizers(), [], 0
-        for batch in batches:
-            for text in batch.column(0):
-                held.append(linked_pairs(aligner.align(text.as_py()))[0])
-                size += len(held[-1]) + 1
-                if size >= _PAIRS_AT_ONCE:
-                    yield tally(held)
-                    held, size = [], 0
+        held = []
+        for packed in _slices(batch.column(0) for batch in batches):
+            held.append(pc.value_counts(Links(packed).once_per_text()))
+            if sum(map(len, held)) >= _COUNTS_AT_ONCE:
+                yield from tally(held)
+                held = []
         if held:
-            yield tally(held)
+            yield from tally(held)
 
     pair = F.col("pair")
     counts = (
-        docs.select(whole_text().cast("binary").alias("text"))
+        aligned.select("links")
         .mapInArrow(count, "pair long, documents long")
         .groupBy(
-            F.shiftright(pair, 32).cast("int").alias("a_id"),
-            pair.bitwiseAND(0xFFFFFFFF).cast("int").alias("b_id"),
+            F.shiftright(pair, Links.ID_BITS).cast("int").alias("a_id"),
+            (pair % 2**Links.ID_BITS).cast("int").alias("b_id"),
         )
         .agg(F.sum("documents").alias("documents"))
     )
@@ -92,93 +112,71 @@ def count_links(docs: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
     return materialize(counts.withColumn("is_best", F.col("documents") == highest))
 
 
-def align_documents(
-    docs: DataFrame,
-    tokenizers: TokenizerPair,
-    forms: Sequence[str] = ("a_ids", "a_groups", "b_ids", "b_groups"),
-    dictionary: DataFrame | None = None,
-    max_broadcast_pairs: int = 2_000_000,
+def score_links(
+    aligned: DataFrame, dictionary: DataFrame, max_broadcast_pairs: int = 2_000_000
 ) -> DataFrame:
-    """Add ``n_a``, ``n_b``, ``n_groups`` and ``n_links``, and the alignment in some :data:`FORMS`.
+    """Add how well each row's ``links`` agree with a dictionary from :func:`count_links`.
 
-    Args:
-        docs: The corpus.
-        tokenizers: From :func:`tokenizer_pair`.
-        forms: The columns to add. ``notation`` looks like ``a1,a2|b1;a3|b2,b3``.
-        dictionary: From :func:`count_links`. It adds ``n_best``, the links whose pair is best,
-            and ``count_sum``, the documents of each link's pair summed. A pair that it lacks
-            counts as 0.
-        max_broadcast_pairs: A larger dictionary is joined instead, with the same result.
+    ``n_best`` counts the links whose pair is best, and ``count_sum`` adds up the documents of each
+    link's pair. A pair that the dictionary lacks has none. A dictionary with more than
+    ``max_broadcast_pairs`` is joined instead of broadcast, with the same result.
     """
-    table = None
-    if dictionary is not None:
-        pair = F.shiftleft(F.col("a_id").cast("long"), 32) + F.col("b_id")
-        dictionary = dictionary.select(pair.alias("pair"), "documents", "is_best")
-        if dictionary.count() <= max_broadcast_pairs:
-            columns = [each.to_numpy() for each in dictionary.toArrow().sort_by("pair").columns]
-            table = docs.sparkSession.sparkContext.broadcast(columns)
-
-    def prepare() -> Callable[[bytes], dict]:
-        aligner = tokenizers()
-
-        def describe(text: bytes) -> dict:
-            codes = aligner.align(text)
-            (a, a_groups), (b, b_groups) = sides(codes)
-            pairs, links = linked_pairs(codes)
-            sizes = len(a), len(b), a_groups.max(initial=-1) + 1, links.sum()
-            notation = aligner.notation(codes) if "notation" in forms else None
-            agreement = _agreement(pairs, links, *table.value) if table else ()
-            values = (*sizes, a, a_groups, b, b_groups, notation, *agreement)
-            return dict(zip((*_SIZES, *FORMS, *_AGREEMENT), values, strict=False))
-
-        return describe
-
-    kinds = dict.fromkeys(_SIZES, "long") | {form: FORMS[form] for form in forms}
-    kinds |= dict.fromkeys(_AGREEMENT if table else (), "long")
-    ddl = ", ".join(f"{name}: {kind}" for name, kind in kinds.items())
-    described = per_text(f"struct<{ddl}>", prepare)
-    if table or dictionary is None:
-        return with_results(docs, described)
-
-    def or_zeros(sums: Column) -> Column:
-        return F.struct(*(F.zeroifnull(sums[name]).alias(name) for name in _AGREEMENT))
-
-    # The texts pass through the join, as their alignments would be several times as large.
-    joined = with_lookup(docs, _joined_agreement(docs, tokenizers, dictionary), or_zeros)
-    return with_results(with_results(joined, described), F.struct(*_AGREEMENT))
-
-
-def _agreement(
-    pairs: np.ndarray,
-    links: np.ndarray,
-    known: np.ndarray,
-    documents: np.ndarray,
-    is_best: np.ndarray,
-) -> tuple[int, int]:
-    if not len(known):
-        return 0, 0
-    places = known[:-1].searchsorted(pairs)
-    links = links * (known[places] == pairs)
-    return links @ is_best[places], links @ documents[places]
-
-
-def _joined_agreement(
-    docs: DataFrame, tokenizers: TokenizerPair, dictionary: DataFrame
-) -> DataFrame:
-    """Each ``document`` with the sums of :func:`_agreement` as its ``value``."""
-
-    def prepare() -> Callable[[bytes], tuple]:
-        aligner = tokenizers()
-        return lambda text: linked_pairs(aligner.align(text))
-
-    found = per_text("struct<pair: array<long>, links: array<long>>", prepare)
+    pair = F.shiftleft(F.col("a_id").cast("long"), Links.ID_BITS) + F.col("b_id")
+    dictionary = dictionary.select(pair.alias("pair"), "is_best", "documents")
+    if dictionary.count() > max_broadcast_pairs:
+        return _scored_by_join(aligned, dictionary)
+    # A last row of zeros is where the search for a pair beyond all others ends.
+    columns = [np.append(each, 0) for each in dictionary.toArrow().sort_by("pair").columns]
+    table = aligned.sparkSession.sparkContext.broadcast(columns)
+
+    def score(packed: pa.Array) -> list[np.ndarray]:
+        links, (known, *measures) = Links(packed), table.value
+        encoded = pc.dictionary_encode(links.pairs)
+        pairs, numbers = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+        places = known[:-1].searchsorted(pairs)
+        return [links.sums((each[places] * (known[places] == pairs))[numbers]) for each in measures]
+
+    return with_results(aligned, _in_slices(score, _AGREEMENT, F.col("links")))
+
+
+def _scored_by_join(aligned: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Rows with the same links are scored once, under a digest of those."""
+    digest = F.unhex(F.md5("links")).alias("digest")
+    kinds = {"pair": "array<long>", "copies": "array<long>"}
+    listed = _in_slices(lambda packed: Links(packed).lists(), kinds, F.col("links"))
     links = (
-        docs.select(document_key(), F.inline(F.array(found)))
-        .select("document", F.inline(F.arrays_zip("pair", "links")))
+        aligned.select(digest, F.inline(F.array(listed)))
+        .select("digest", F.posexplode(F.arrays_zip(*kinds)))
         .distinct()
+        .select("digest", "col.*")
     )
     sums = F.struct(
-        F.sum(F.when(F.col("is_best"), F.col("links"))).alias("n_best"),
-        F.sum(F.col("links") * F.col("documents")).alias("count_sum"),
+        F.sum(F.when(F.col("is_best"), F.col("copies"))).alias("n_best"),
+        F.sum(F.col("copies") * F.col("documents")).alias("count_sum"),
     )
-    return skew_join(links, dictionary, "pair").groupBy("document").agg(sums.alias("value"))
+    found = skew_join(links, dictionary, "pair").groupBy("digest").agg(sums)
+    places = [f"column_{at}" for at in range(len(aligned.columns))]
+    keyed, name = aligned.select(digest, "*").toDF("digest", *places), unused_name(aligned, "sums")
+    joined = skew_join(keyed, found, "digest", "left").drop("digest").toDF(*aligned.columns, name)
+    or_zeros = F.struct(*(F.zeroifnull(F.col(name)[each]).alias(each) for each in _AGREEMENT))
+    return with_results(joined, or_zeros).drop(name)
+
+
+def _slices(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
+    for values in batches:
+        shares = np.cumsum(pc.binary_length(values).to_numpy()) // _BYTES_AT_ONCE
+        starts = np.flatnonzero(np.diff(shares, prepend=-1))
+        for start, stop in itertools.pairwise([*starts, len(values)]):
+            yield values[start:stop]
+
+
+def _in_slices(compute: Callable[[pa.Array], list], kinds: dict[str, str], data: Column) -> Column:
+    """A struct of the columns that ``compute`` makes of binary values."""
+    kind = T.StructType.fromDDL(", ".join(f"{name} {ddl}" for name, ddl in kinds.items()))
+    arrow_kind = to_arrow_type(kind)
+
+    def over(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for values in _slices(batches):
+            yield pa.StructArray.from_arrays(compute(values), list(kinds)).cast(arrow_kind)
+
+    return F.arrow_udf(over, kind)(data)

@@ -4,7 +4,7 @@ Both libraries report a span for each token, but only to the whole character: th
 a character all claim it in A, and all but the last claim nothing in B. Those spans are the coarse
 cuts. The cuts within a character are then counted back from them by the tokens' own bytes.
 
-An alignment is an array of *codes*, group by group, first A's tokens and then B's. A code is the
+Aligned tokens are kept as *codes*, group by group, first A's tokens and then B's. A code is the
 token's ID, followed by a bit for B and a bit for the last token of its side in the group.
 """
 
@@ -13,36 +13,149 @@ from __future__ import annotations
 import itertools
 import json
 from collections.abc import Iterable, Sequence
+from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from vulnlake.llm.arrays import concatenated_ranges
-from vulnlake.llm.pretokens import splitter
-
-# A word ends before a space or a line feed that follows no white space, and before a mark that
-# follows an ASCII letter.
-_MARKS = "!-/:-@"
-_WORD = (
-    rf"(?:\s++|\S)[^\s{_MARKS}]*+"
-    rf"(?:(?<=[A-Za-z])(?=[ \n{_MARKS}])|\S*+(?:(?![ \n])\s++\S*+)*+)"
-)
-_FILLER = " a"
 
+_FILLER = b" a"
 _REMEMBERED_WORDS = 750_000
-_LONGEST_REMEMBERED = 48
-_WORDS_AT_ONCE = 50_000
+_LONGEST_REMEMBERED = 64
+_WORDS_PER_CALL = 500
+_LOW_HALF = 0xFFFFFFFF
+
+
+class Links:
+    """The links of some texts, read from their packed form.
+
+    That is a long for each distinct pair of a text: A's ID, B's ID and the number of links. Where
+    that number does not fit, further entries of the pair each hold the most that does.
+    """
+
+    ID_BITS = 20
+    _COUNT_BITS = 63 - 2 * ID_BITS
+    _FULL = 2**_COUNT_BITS - 1
+
+    def __init__(self, packed: pa.Array) -> None:
+        offsets, data = _buffers(packed.cast(pa.large_binary()))
+        entries = np.frombuffer(data[offsets[0] : offsets[-1]], "<i8")
+        self.pairs, self._copies = entries >> self._COUNT_BITS, entries & self._FULL
+        self._sizes = np.diff(offsets) // 8
+
+    @classmethod
+    def pack(cls, pairs: np.ndarray, copies: np.ndarray, sizes: np.ndarray) -> pa.Array:
+        """The packed form of texts that have so many of these pairs each."""
+        further, rest = np.divmod(copies, cls._FULL)
+        firsts = _offsets(further + 1)
+        entries = np.repeat(pairs << cls._COUNT_BITS | cls._FULL, further + 1).astype("<i8")
+        entries[firsts[:-1]] -= cls._FULL - rest
+        return _strings(8 * firsts[_offsets(sizes)], pa.py_buffer(entries))
+
+    def once_per_text(self) -> np.ndarray:
+        """Each pair as often as there are texts that link it."""
+        return self.pairs[self._copies < self._FULL]
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """For each text, the sum over its links of a number that each of ``pairs`` has."""
+        return np.diff(_offsets(values * self._copies)[_offsets(self._sizes)])
+
+    def lists(self) -> list[pa.Array]:
+        """For each text, the pairs of its entries and their numbers of links."""
+        return [_lists(self.pairs, self._sizes), _lists(self._copies, self._sizes)]
+
+
+class Alignment:
+    """Some aligned texts. Whatever can be is worked out once for each of their distinct words.
+
+    Args:
+        texts: For each text, the numbers of its words.
+        words: For each word, its codes.
+        spellings: For each code, its ID with the mark that follows it in the notation.
+    """
+
+    def __init__(self, texts: pa.Array, words: pa.Array, spellings: pa.Array) -> None:
+        self._texts, self._words, self._spellings = texts, words, spellings
+        self._codes = words.values.to_numpy()
+
+    def token_counts(self, side: int) -> np.ndarray:
+        """How many tokens each text has in A (0) or in B (1)."""
+        return self._per_text(self._codes & 2 == 2 * side, self._words.offsets.to_numpy())
+
+    def group_counts(self) -> np.ndarray:
+        """How many groups each text has."""
+        return self._per_text(self._codes & 3 == 3, self._words.offsets.to_numpy())
+
+    def tokens(self, side: int) -> tuple[pa.Array, pa.Array]:
+        """For each text, the IDs of one side's tokens, and the number of each one's group."""
+        codes = self._words.take(self._texts.values).flatten().to_numpy()
+        own, sizes = codes[codes & 2 == 2 * side], self.token_counts(side)
+        numbers = _offsets(own & 1)[:-1] - np.repeat(_offsets(self.group_counts())[:-1], sizes)
+        return _lists(own >> 2, sizes), _lists(numbers, sizes)
+
+    def notation(self) -> pa.Array:
+        """Each text in the form ``a1,a2|b1;a3|b2,b3``."""
+        spelled = self._spellings.take(self._codes)
+        words = _joined(spelled, self._words.offsets.to_numpy())
+        texts = _joined(words.take(self._texts.values), self._texts.offsets.to_numpy())
+        return pc.binary_slice(texts, 0, -1)
+
+    def link_counts(self) -> np.ndarray:
+        """How many links each text has."""
+        return self._per_text(*self._links[1:])
+
+    def packed_links(self) -> pa.Array:
+        """The links of each text, in the form that :class:`Links` reads."""
+        pairs, copies, offsets = self._links
+        owners = pc.list_parent_indices(self._texts).to_numpy()
+        used, uses = np.unique(owners << 32 | self._texts.values.to_numpy(), return_counts=True)
+        starts, stops = offsets[:-1][used & _LOW_HALF], offsets[1:][used & _LOW_HALF]
+        links, sizes = concatenated_ranges(starts, stops), stops - starts
+        keys = np.repeat(used >> 32 << 2 * Links.ID_BITS, sizes) | pairs[links]
+        order = keys.argsort()
+        firsts = np.flatnonzero(np.diff(keys[order], prepend=-1))
+        totals = np.add.reduceat((copies[links] * np.repeat(uses, sizes))[order], firsts)
+        texts, distinct = np.divmod(keys[order[firsts]], 4**Links.ID_BITS)
+        return Links.pack(distinct, totals, np.bincount(texts, minlength=len(self._texts)))
+
+    @cached_property
+    def _links(self) -> tuple[np.ndarray, ...]:
+        """The pair and the number of copies of each link, and where each word's links begin.
+
+        In a long run of one character the two sides may never meet. Equal tokens of a group are
+        therefore counted first, and their links multiplied instead of listed.
+        """
+        groups = _offsets(self._codes & 3 == 3)
+        keys, is_b = groups[:-1] << 32 | self._codes >> 2, self._codes & 2 != 0
+        (a, a_copies), (b, b_copies) = (
+            np.unique(keys[is_own], return_counts=True) for is_own in (~is_b, is_b)
+        )
+        b_offsets = _offsets(np.bincount(b >> 32))
+        starts, stops = b_offsets[:-1][a >> 32], b_offsets[1:][a >> 32]
+        sizes, partners = stops - starts, concatenated_ranges(starts, stops)
+        pairs = np.repeat((a & _LOW_HALF) << Links.ID_BITS, sizes) | b[partners] & _LOW_HALF
+        offsets = _offsets(sizes)[a.searchsorted(groups[self._words.offsets.to_numpy()] << 32)]
+        copies = np.repeat(a_copies, sizes) * b_copies[partners]
+        return pairs, copies, offsets
+
+    def _per_text(self, values: np.ndarray, word_offsets: np.ndarray) -> np.ndarray:
+        of_words = np.diff(_offsets(values)[word_offsets])
+        running = _offsets(of_words[self._texts.values.to_numpy()])
+        return np.diff(running[self._texts.offsets.to_numpy()])
 
 
 class Aligner:
     """Aligns texts for one pair of tokenizers, given as the contents of their two files.
 
     If no token of either can reach across the end of a word, which is checked, each word is sent
-    through the tokenizers once and remembered. Otherwise every text is, as a whole.
+    through the tokenizers once and remembered. Otherwise every text is one word.
 
     Raises:
-        ValueError: A is not a byte-level tokenizer.
+        ValueError: A is not a byte-level tokenizer, or a vocabulary has over a million entries.
     """
 
     def __init__(self, files: tuple[str, bytes]) -> None:
@@ -56,113 +169,123 @@ class Aligner:
         self._b = SentencePieceProcessor(model_proto=files[1])
         self._a_bytes, self._b_bytes = _entry_bytes(self._a), _piece_bytes(self._b)
         ids = range(max(len(self._a_bytes), len(self._b_bytes)))
-        self._spellings = np.array([b"%d%c" % (number, mark) for number in ids for mark in b",|,;"])
-        self._memo: dict[str, bytes] = {}
-
-        self._split = splitter(_WORD)
-        pieces = (piece.decode(errors="ignore") for piece in self._b_bytes)
-        if not _keeps_to_words(described) or any(len(self._split(each)) > 1 for each in pieces):
-            self._split = lambda text: [text]
-
-    def align(self, text: bytes) -> np.ndarray:
-        """The codes of a space and the text; none if it is empty or either side alters it."""
-        try:
-            words = self._split(" " + text.decode()) if text else ()
-        except UnicodeDecodeError:
-            words = ()
-        parts = [self._packed(some) for some in itertools.batched(words, _WORDS_AT_ONCE)]
-        return np.frombuffer(b"".join(parts) if all(parts) else b"", np.int32)
-
-    def notation(self, codes: np.ndarray) -> bytes:
-        """An alignment in the form ``a1,a2|b1;a3|b2,b3``."""
-        return self._spellings[codes].tobytes().translate(None, b"\0")[:-1]
-
-    def _packed(self, words: Sequence[str]) -> bytes:
+        if len(ids) > 2**Links.ID_BITS:
+            raise ValueError("a vocabulary is too large")
+        spellings = [b"%d%c" % (number, mark) for number in ids for mark in b",|,;"]
+        self._spellings = pa.array(spellings, pa.large_binary())
+        has_wide_piece = len(_words(self._b_bytes).values) > len(self._b_bytes)
+        self._is_cut = _keeps_to_words(described) and not has_wide_piece
+        self._memo: dict[bytes, bytes] = {}
+
+    def align(self, texts: pa.Array) -> Alignment:
+        """Align a space and each text. One that is empty, or that a side alters, has no words."""
+        given = texts.cast(pa.large_binary())
+        spaced = pc.binary_replace_slice(given, 0, 0, b" ")
+        split = _words(spaced) if self._is_cut else _lists(spaced, np.ones(len(spaced), int))
+        encoded, offsets = split.values.dictionary_encode(), split.offsets.to_numpy()
+        parts = self._packed(encoded.dictionary)
+        sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
+        numbers, counts = encoded.indices.to_numpy(), np.diff(offsets)
+        is_sound = np.logical_and.reduceat((sizes > 0)[numbers], offsets[:-1])
+        is_sound &= pc.binary_length(given).to_numpy() > 0
+        return Alignment(
+            _lists(numbers[np.repeat(is_sound, counts)], counts * is_sound),
+            _lists(np.frombuffer(b"".join(parts), np.int32), sizes),
+            self._spellings,
+        )
+
+    def _packed(self, distinct: pa.LargeBinaryArray) -> list[bytes]:
+        """The codes of some words. Common ones are met first, so the newest are forgotten."""
+        words = distinct.to_numpy(zero_copy_only=False).tolist()
         parts = list(map(self._memo.get, words))
-        if unknown := [at for at, part in enumerate(parts) if part is None]:
-            fresh = self._align_words(list(dict.fromkeys(words[at] for at in unknown)))
-            for at in unknown:
-                parts[at] = fresh[words[at]]
-            self._remember(fresh.items())
-        return b"".join(parts) if all(parts) else b""
-
-    def _remember(self, entries: Iterable[tuple[str, bytes]]) -> None:
-        """Common words are met first, so room is made by forgetting the newest."""
-        if len(self._memo) >= _REMEMBERED_WORDS:
-            for _ in range(_REMEMBERED_WORDS // 3):
-                self._memo.popitem()
-        self._memo.update(entry for entry in entries if len(entry[0]) <= _LONGEST_REMEMBERED)
-
-    def _align_words(self, words: Sequence[str]) -> dict[str, bytes]:
+        unknown = np.array([at for at, part in enumerate(parts) if part is None], int)
+        # The last word of a text may end in white space, and would then run into a following one.
+        offsets, buffer = _buffers(distinct)
+        data, ends = np.frombuffer(buffer, np.uint8), offsets[unknown + 1]
+        is_closed = _is_no_white_space(data[ends - 2], data[ends - 1]) & self._is_cut
+        together = itertools.batched(unknown[is_closed].tolist(), _WORDS_PER_CALL)
+        for places in (*together, *unknown[~is_closed, None].tolist()):
+            if len(self._memo) >= _REMEMBERED_WORDS:
+                for _ in range(len(self._memo) - _REMEMBERED_WORDS * 4 // 5):
+                    self._memo.popitem()
+            for at, part in zip(places, self._align_words([words[at] for at in places])):
+                parts[at] = part
+                if len(words[at]) <= _LONGEST_REMEMBERED:
+                    self._memo[words[at]] = part
+        return parts
+
+    def _align_words(self, words: Sequence[bytes]) -> list[bytes]:
         """The packed codes of each word, from one call of each tokenizer on all of them."""
         # What could not begin a text gets a word before it, whose tokens are dropped again.
-        framed = [word if word[0] == " " and word != " " else _FILLER + word for word in words]
+        fillers = [b"" if word[:1] == b" " != word else _FILLER for word in words]
+        framed = [(filler + word).decode(errors="replace") for filler, word in zip(fillers, words)]
         text = "".join(framed)
-        data = text.encode()
-        is_first_byte = np.frombuffer(data + b" ", np.uint8) & 0xC0 != 0x80
-        offsets = np.flatnonzero(is_first_byte)
-        stops = np.cumsum(list(map(len, framed)))
-        bounds = offsets[np.stack([stops - list(map(len, words)), stops], axis=1)]
+        offsets = np.flatnonzero(np.frombuffer(text.encode() + b" ", np.uint8) & 0xC0 != 0x80)
+        edges = offsets[_offsets(list(map(len, framed)))]
+        bounds = np.stack([edges[:-1] + list(map(len, fillers)), edges[1:]], axis=1)
 
         (a, a_ends), (b, b_ends) = self._a_tokens(text, offsets), self._b_tokens(text)
         packed = _codes(a, a_ends, b, b_ends).tobytes()
         a_ranges, b_ranges = (ends.searchsorted(bounds, "right") for ends in (a_ends, b_ends))
         parts = [packed[start:stop] for start, stop in (4 * (a_ranges + b_ranges)).tolist()]
-        for tokens, ranges in ((self._a_bytes[a], a_ranges), (self._b_bytes[b], b_ranges)):
-            if b"".join(tokens) != data:
-                for at, (start, stop) in enumerate(ranges):
-                    if b"".join(tokens[start:stop]) != words[at].encode():
-                        parts[at] = b""
-        return dict(zip(words, parts, strict=True))
+        expected = pa.array(words, pa.large_binary())
+        for table, ids, ranges in ((self._a_bytes, a, a_ranges), (self._b_bytes, b, b_ranges)):
+            decoded = _joined(table.take(ids), ranges.ravel())[::2]
+            for at in pc.indices_nonzero(pc.not_equal(decoded, expected)).to_pylist():
+                parts[at] = b""
+        return parts
 
     def _a_tokens(self, text: str, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         encoding = self._a.encode(text, add_special_tokens=False)
-        ids = np.array(encoding.ids, np.int32)
-        starts, ends = np.array(encoding.offsets, np.int64).reshape(-1, 2).T
+        ids, (starts, ends) = np.array(encoding.ids, np.int32), _spans(encoding.offsets)
         is_exact = np.append(ends[:-1] <= starts[1:], True)
-        return ids, _refined_ends(offsets[ends], is_exact, self._a_bytes[ids])
+        return ids, _refined_ends(offsets[ends], is_exact, self._a_bytes.take(ids))
 
     def _b_tokens(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """B adds the first space itself, and counts its spans in bytes from after that."""
-        pieces = self._b.encode(text[1:], return_type="proto").pieces
-        spans = [(piece.id, piece.begin, piece.end) for piece in pieces]
-        ids, starts, ends = np.array(spans, np.int64).reshape(-1, 3).T
+        """B adds the first space itself, and counts its spans in bytes from after that.
+
+        The mapping holds the spans of the model's result proto, without an object for each piece.
+        """
+        mapping = self._b.encode(text[1:].encode(), return_type="offset_mapping")
+        ids, (starts, ends) = np.array(mapping["ids"], np.int32), _spans(mapping["offsets"])
         is_exact = np.append((starts < ends)[:-1], True)
-        return ids, _refined_ends(ends + 1, is_exact, self._b_bytes[ids])
+        return ids, _refined_ends(ends + 1, is_exact, self._b_bytes.take(ids))
 
 
-def sides(codes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For A and for B, the IDs of an alignment's tokens and the number of each one's group."""
-    is_b = codes & 2 != 0
-    return [(own >> 2, np.cumsum(own & 1) - (own & 1)) for own in (codes[~is_b], codes[is_b])]
+def _words(texts: pa.LargeBinaryArray) -> pa.LargeListArray:
+    """Each text, cut where the byte-level pattern would cut it whatever else is around.
 
+    That is before a space or a line feed that follows no white space, and before a full stop or a
+    comma that follows an ASCII letter.
+    """
+    offsets, buffer = _buffers(texts)
+    data = np.frombuffer(buffer, np.uint8, offsets[-1])
+    is_cut = np.zeros(len(data) + 1, bool)
+    for marks, may_precede in ((b" \n", _is_no_white_space), (b".,", _is_letter)):
+        places = np.flatnonzero((data[2:] == marks[0]) | (data[2:] == marks[1]))
+        is_cut[places + 2] = may_precede(data[places], data[places + 1])
+    is_cut[offsets] = False
+    cuts = np.flatnonzero(is_cut)
+    firsts = cuts.searchsorted(offsets)
+    return _lists(_strings(np.insert(cuts, firsts, offsets), buffer), np.diff(firsts) + 1)
 
-def linked_pairs(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs that share a group, ascending as ``a << 32 | b``, and the links of each.
 
-    In a long run of one character the two sides may never meet. Equal tokens of a group are
-    therefore counted first, and their links multiplied instead of listed.
-    """
-    (a, a_copies), (b, b_copies) = (
-        _totals(groups << 32 | ids, np.ones(len(ids), np.int64)) for ids, groups in sides(codes)
-    )
-    b_stops = np.append(0, np.cumsum(np.bincount(b >> 32)))
-    starts, stops = b_stops[a >> 32], b_stops[(a >> 32) + 1]
-    left, right = np.repeat(np.arange(len(a)), stops - starts), concatenated_ranges(starts, stops)
-    return _totals(a[left] << 32 | b[right] & 0xFFFFFFFF, a_copies[left] * b_copies[right])
+def _is_no_white_space(earlier: np.ndarray, last: np.ndarray) -> np.ndarray:
+    # Every white space character beyond ASCII has one of these as its last byte but one.
+    return (last > ord(" ")) & ((last < 0x80) | ~np.isin(earlier, (0x80, 0x81, 0x9A, 0xC2)))
 
 
-def _totals(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = keys.argsort()
-    keys, is_first = keys[order], np.ones(len(keys), bool)
-    is_first[1:] = keys[1:] != keys[:-1]
-    firsts = is_first.nonzero()[0]
-    return keys[firsts], np.add.reduceat(weights[order], firsts)
+def _is_letter(_: np.ndarray, last: np.ndarray) -> np.ndarray:
+    return (last | 0x20 >= ord("a")) & (last | 0x20 <= ord("z"))
 
 
-def _refined_ends(coarse: np.ndarray, is_exact: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+def _spans(pairs: Iterable[tuple[int, int]]) -> np.ndarray:
+    return np.fromiter(itertools.chain.from_iterable(pairs), np.int64).reshape(-1, 2).T
+
+
+def _refined_ends(coarse: np.ndarray, is_exact: np.ndarray, tokens: pa.Array) -> np.ndarray:
     """Each token ends where the next exact span does, less the bytes of the tokens between."""
-    decoded = np.cumsum(np.fromiter(map(len, tokens), np.int64, len(tokens)))
+    decoded = np.cumsum(pc.binary_length(tokens).to_numpy())
     exact = np.flatnonzero(is_exact)
     closing = exact[exact.searchsorted(np.arange(len(tokens)))]
     return coarse[closing] - (decoded[closing] - decoded)
@@ -187,16 +310,16 @@ def _keeps_to_words(described: dict) -> bool:
     )
 
 
-def _entry_bytes(tokenizer: Tokenizer) -> np.ndarray:
+def _entry_bytes(tokenizer: Tokenizer) -> pa.Array:
     """Byte-level entries show a visible byte as itself, and the others as U+0100 and upwards."""
     hidden = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
     shown = dict(enumerate(hidden, 0x100))
     entries = (tokenizer.id_to_token(number) or "" for number in range(tokenizer.get_vocab_size()))
     spelled = [entry.translate(shown).encode("latin-1", "replace") for entry in entries]
-    return np.array(spelled, object)
+    return pa.array(spelled, pa.large_binary())
 
 
-def _piece_bytes(model: SentencePieceProcessor) -> np.ndarray:
+def _piece_bytes(model: SentencePieceProcessor) -> pa.Array:
     def spelled(number: int) -> bytes:
         piece = model.id_to_piece(number)
         if model.is_byte(number):
@@ -204,4 +327,30 @@ def _piece_bytes(model: SentencePieceProcessor) -> np.ndarray:
         is_text = not (model.is_control(number) or model.is_unknown(number))
         return piece.replace("\u2581", " ").encode() if is_text else b""
 
-    return np.array([spelled(number) for number in range(model.get_piece_size())], object)
+    return pa.array(map(spelled, range(model.get_piece_size())), pa.large_binary())
+
+
+def _offsets(sizes: Sequence[int]) -> np.ndarray:
+    offsets = np.zeros(len(sizes) + 1, np.int64)
+    np.cumsum(sizes, out=offsets[1:])
+    return offsets
+
+
+def _lists(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.LargeListArray:
+    return pa.LargeListArray.from_arrays(_offsets(sizes), values)
+
+
+def _joined(strings: pa.LargeBinaryArray, edges: np.ndarray) -> pa.LargeBinaryArray:
+    """The strings from each edge to the next as one. They are adjacent, so nothing is copied."""
+    offsets, buffer = _buffers(strings)
+    return _strings(offsets[edges], buffer)
+
+
+def _buffers(strings: pa.LargeBinaryArray) -> tuple[np.ndarray, pa.Buffer]:
+    _, offsets, data = strings.buffers()
+    return np.frombuffer(offsets, np.int64, len(strings) + 1, 8 * strings.offset), data
+
+
+def _strings(offsets: np.ndarray, data: pa.Buffer) -> pa.LargeBinaryArray:
+    buffers = [None, pa.py_buffer(offsets), data]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
