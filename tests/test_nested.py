@@ -118,7 +118,7 @@ def test_numbers_have_one_fingerprint_for_each_value(spark):
 def test_fingerprints_tell_content_from_spelling(spark):
     same = [
         '{"a": 1, "b": [{"c": "x"}]}',
-        '{"z": null, "b": [{"d": null, "c": "\\u0078"}], "a": 1.0}',
+        '{"z": null, "b": [{"d": null, "a": null, "b": null, "c": "\\u0078"}], "a": 1.0}',
     ]
     others = [
         '{"a": [1, 2]}',
@@ -127,7 +127,7 @@ def test_fingerprints_tell_content_from_spelling(spark):
         '{"a": "\\"k\\":null"}',
         '{"a": ""}',
     ]
-    others += ['{"a": ",}"}', '{"a": "}"}']
+    others += ['{"a": ",}"}', '{"a": "}"}', '{"a": ["x,", ":null"]}', '{"a": "\\u0001"}']
     prints = [
         row[0]
         for row in documents(spark, same + others).select(fingerprint(F.col("document"))).collect()

@@ -51,7 +51,10 @@ def test_a_hot_key_is_split_where_a_plain_join_leaves_it_whole(spark, how):
 
 @pytest.mark.parametrize(
     "name",
-    ["build_gold", "crawl_reach", "advisory_cursor_log", "version_aware_findings", "outdated_pins"],
+    """
+    advisory_cursor_log build_gold crawl_reach dependency_removal_impact outdated_pins
+    recover_missed_advisories repair_silver_and_gold stream_findings version_aware_findings
+    """.split(),
 )
 def test_results_hold_without_broadcasts(spark, awkward_dir, name):
     with settings(spark, AS_IF_LARGE):

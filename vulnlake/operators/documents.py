@@ -107,13 +107,14 @@ def fingerprint(document: Column) -> Column:
 
     If the document was read with exact numbers, it also ignores how those were spelled.
 
-    A variant prints with sorted keys. Null members and the comma that they may leave behind
-    are then struck out; each pattern steps over whole strings so as to leave their content alone.
+    A variant prints with sorted keys. A pattern that steps over whole strings turns each null
+    member into a character that JSON never has bare, which is then struck out with its comma.
     """
-    to_null_member = rf'\G((?:[^"]++|{_JSON_STRING}(?!:null))*+)(?:{_JSON_STRING}:null,?)?'
-    to_last_comma = rf'\G((?:[^",]++|{_JSON_STRING}|,(?!\}}))*+),?'
-    text = F.regexp_replace(F.to_json(document), to_null_member, "$1")
-    return F.sha2(F.regexp_replace(text, to_last_comma, "$1"), 256)
+    to_null_member = rf'\G((?:[^"]++|{_JSON_STRING}(?!:null))*+)(?:{_JSON_STRING}:null)?'
+    text = F.regexp_replace(F.to_json(document), to_null_member, "$1\x01")
+    for struck in (",\x01", "\x01,", "\x01"):
+        text = F.replace(text, F.lit(struck))
+    return F.sha2(text, 256)
 
 
 @cache

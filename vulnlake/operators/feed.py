@@ -175,12 +175,18 @@ def incremental_load(pages: DataFrame, cursor: Cursor = Cursor()) -> FeedLoad:
         .withColumns({"outcome": outcome, "listed": listed, "may_repeat": may_repeat})
         .select(*ORIGIN, updated, before, "outcome", "listed", "may_repeat")
     )
-    digest = F.when(F.col("outcome") == "loaded", fingerprint(element))
+    digest = fingerprint(element)
     compared = computed_once(records.where("may_repeat"), fingerprint=digest)
-    others = records.where("NOT may_repeat").withColumn("fingerprint", digest)
-    judged = materialize(others.unionByName(dedup_cursor_boundary(compared, cursor.index)))
+    judged = materialize(
+        records.where("NOT may_repeat").unionByName(
+            dedup_cursor_boundary(compared, cursor.index), allowMissingColumns=True
+        )
+    )
     release(parsed)
-    return FeedLoad(runs, judged.withColumn("element", element).drop("listed", "may_repeat"))
+    # The other fingerprints are computed only by a query that reads them.
+    digest = F.coalesce("fingerprint", F.when(F.col("outcome") == "loaded", digest))
+    completed = judged.withColumns({"element": element, "fingerprint": digest})
+    return FeedLoad(runs, completed.drop("listed", "may_repeat"))
 
 
 def advisory_tables(records: DataFrame, inherit: Sequence[str] = ()) -> dict[str, DataFrame]:

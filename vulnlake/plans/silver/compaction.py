@@ -27,20 +27,20 @@ _TIMES = {
 
 def import_history(
     spark: SparkSession,
-    data_dir: str,
+    history: str,
     silver: str,
     tables: Sequence[str] = tuple(SILVER),
     *,
     daily_batches: bool = False,
 ) -> None:
-    """Copy the silver tables of a data folder into a warehouse, once, with their rows unchanged.
+    """Copy the silver tables of the data folder ``history`` into a warehouse, once, unchanged.
 
     Each day becomes a load with the ID YYYYMMDD, and child rows join the load of their revision.
     With ``daily_batches``, each load is also a batch of its own, for followers to take one by one.
     """
 
     def with_load(name: str) -> DataFrame:
-        rows = read_table(spark, data_dir, name)
+        rows = read_table(spark, history, name)
         if name in _TIMES:
             return rows.withColumn("load_id", date_key(utc_day(F.col(_TIMES[name]))).cast("bigint"))
         parents = with_load("advisories").groupBy(F.col("_row_id").alias("_parent_id"))

@@ -29,16 +29,16 @@ class Update(NamedTuple):
 
 
 def follow_table(
-    spark: SparkSession, data_dir: str, name: str, output: str, pace: Pace = Pace()
+    spark: SparkSession, silver: str, name: str, output: str, pace: Pace = Pace()
 ) -> NoticeStream[Update]:
     """Every change to a silver table, once, for the job that keeps its progress in ``output``.
 
     A warehouse's table is followed by its log, so a replaced load arrives as retractions and a
     compaction not at all. A table of plain files can only gain files.
     """
-    table, progress = silver_table(spark, data_dir, name), Folder(spark, output)
+    table, progress = silver_table(spark, silver, name), Folder(spark, output)
     if not table.exists():
-        files = stream_table(spark, data_dir, name, pace.source_options())
+        files = stream_table(spark, silver, name, pace.source_options())
         return NoticeStream(files, lambda rows, _: Update(signed(rows)))
 
     def read(entries: DataFrame, batch: str) -> Update:
