@@ -95,12 +95,16 @@ def test_each_file_enters_once_however_late(spark, tmp_path):
 
 def test_files_are_remembered_in_the_ledger_and_not_by_the_stream(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("vulnlake.streaming.watch._NAMES_AT_ONCE", 2)
+    monkeypatch.setattr("vulnlake.streaming.watch._LISTS_PER_FOLD", 2)
     for letter in "abc":
         land(tmp_path, f"1.[{letter}]{{*}}.jsonl", edge_line(letter))
     resume(spark, tmp_path)
     land(tmp_path, "2.jsonl", edge_line("d"))
-    (tmp_path / "silver" / "ledgers" / EDGES / "stopped.json").write_text('{"file_name": "2.js')
+    ledger = tmp_path / "silver" / "ledgers" / EDGES
+    (ledger / "lists" / "0000000002.json").write_text('{"file_name": "2.jsonl", "si')
     resume(spark, tmp_path)
+    resume(spark, tmp_path)
+    assert any(ledger.glob("folded/version=1.*"))
     assert parents(spark, tmp_path) == "abcd"
     checkpoint = [path for path in tmp_path.glob("silver/checkpoints/**/*") if path.is_file()]
     assert checkpoint and not any(b".jsonl" in path.read_bytes() for path in checkpoint)

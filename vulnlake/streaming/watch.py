@@ -1,16 +1,15 @@
 """Watching a bronze folder without remembering its files in the driver.
 
 Spark's file source keeps the name of every file that it has seen, or else skips files by their
-age. Here the names are kept in a *ledger*, a folder of JSON lines, and new ones are found by a
-join with it. Each file of the ledger lists one batch, and those lists are what Spark streams. They
-are made in order of time, so Spark can forget old ones however old the files in a new one are.
+age. Here the names are kept in a *ledger*, and new ones are found by a join with it. They enter it
+in lists of one batch each, and those lists are what Spark streams. Lists are made in order of time,
+so Spark can forget old ones however old the files in a new one are.
 """
 
 from __future__ import annotations
 
 import itertools
 import json
-import uuid
 from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +18,8 @@ from pyspark.sql import functions as F
 from vulnlake.schemas import BIGINT, STRING, record
 from vulnlake.session import shared_folder
 from vulnlake.sources.bronze import LandedFile, landed_files, read_landed_lines
-from vulnlake.sources.files import Folder
+from vulnlake.sources.files import Folder, last_number
+from vulnlake.sources.stores import VersionedTable, scan_folders
 from vulnlake.streaming.runner import NoticeStream, Pace
 
 _ENTRY = record(file_name=STRING, size=BIGINT)
@@ -27,6 +27,58 @@ _ENTRY = record(file_name=STRING, size=BIGINT)
 # The driver holds no more of a listing than this at a time.
 _NAMES_AT_ONCE = 50_000
 
+# So many lists are folded into one table, so that a join does not open them all.
+_LISTS_PER_FOLD = 32
+
+
+class Ledger:
+    """The files that one stream has taken on."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
+        self._lists = Folder(spark, f"{path}/lists")
+        self._folded = VersionedTable(spark, f"{path}/folded")
+
+    def take_on(self, files: Iterator[LandedFile], pace: Pace) -> None:
+        """Enter those of the files that are new, in lists of the size of a batch."""
+        count = last_number(lambda number: {} if self._list(number).exists() else None)
+        new = self._unknown(files, count) if count else files
+        for number, batch in enumerate(_batches(new, pace), count + 1):
+            # A line that a stop cuts off names no file, so that one is simply found again.
+            _write_entries(batch, self._list(number))
+
+    def stream(self) -> DataFrame:
+        """Each ``file_name``, one list to a batch."""
+        self._lists.create()
+        lists = self._spark.readStream.schema(_ENTRY).option("maxFilesPerTrigger", 1)
+        return lists.json(self._lists.path).select("file_name")
+
+    def _unknown(self, files: Iterator[LandedFile], count: int) -> Iterator[LandedFile]:
+        """The listing passes through the driver page by page, on its way into the join."""
+        listing = Folder(self._spark, shared_folder(self._spark)).attempt("vulnlake-listing")
+        listing.create()
+        try:
+            for number, page in enumerate(itertools.batched(files, _NAMES_AT_ONCE)):
+                _write_entries(page, listing / f"{number}.json")
+            listed = self._spark.read.schema(_ENTRY).json(listing.path)
+            new = listed.join(self._known(count), "file_name", "left_anti")
+            yield from itertools.starmap(LandedFile, new.toLocalIterator())
+        finally:
+            listing.remove_own()
+
+    def _known(self, count: int) -> DataFrame:
+        note = self._folded.note()
+        folded, tables = (note["lists"], [self._folded.current()]) if note else (0, [])
+        recent = [self._list(number).path for number in range(folded + 1, count + 1)]
+        known = scan_folders(self._spark, _ENTRY, tables)
+        known = known.union(self._spark.read.schema(_ENTRY).json(recent))
+        if len(recent) < _LISTS_PER_FOLD:
+            return known
+        return self._folded.replace(known, {"lists": count})
+
+    def _list(self, number: int) -> Folder:
+        return self._lists / f"{number:010d}.json"
+
 
 def stream_bronze_files(
     spark: SparkSession, bronze: str, table: str, ledger: str, pace: Pace = Pace()
@@ -41,24 +93,17 @@ def stream_bronze_files(
             stream's checkpoint.
         pace: The size of a batch, and whether to keep looking for files.
     """
-    lists = Folder(spark, ledger)
-
-    def take_on_new_files() -> None:
-        for batch in _batches(_unknown(landed_files(spark, bronze, table), lists), pace):
-            # A line that a stop cuts off names no file, so that one is simply found again.
-            _write_entries(batch, lists / f"{uuid.uuid4().hex}.json")
+    files = Ledger(spark, ledger)
 
     def read(notices: DataFrame, _: str) -> DataFrame | None:
         if names := [name for (name,) in notices.collect() if name]:
             return read_landed_lines(spark, bronze, table, names)
         if pace.every:
-            take_on_new_files()
+            files.take_on(landed_files(spark, bronze, table), pace)
         return None
 
-    lists.create()
-    take_on_new_files()
-    entries = spark.readStream.schema(_ENTRY).option("maxFilesPerTrigger", 1).json(ledger)
-    notices = entries.select("file_name")
+    files.take_on(landed_files(spark, bronze, table), pace)
+    notices = files.stream()
     if pace.every:
         # The ticks of a clock give the stream occasion to look when it has nothing else to do.
         ticks = spark.readStream.format("rate").option("numPartitions", 1).load()
@@ -66,24 +111,6 @@ def stream_bronze_files(
     return NoticeStream(notices, read)
 
 
-def _unknown(files: Iterator[LandedFile], ledger: Folder) -> Iterator[LandedFile]:
-    """The files that the ledger lacks. Their listing passes through the driver page by page."""
-    if not any(ledger.entries()):
-        yield from files
-        return
-    spark = ledger.spark
-    listing = Folder(spark, shared_folder(spark)).attempt("vulnlake-listing")
-    listing.create()
-    try:
-        for number, page in enumerate(itertools.batched(files, _NAMES_AT_ONCE)):
-            _write_entries(page, listing / f"{number}.json")
-        listed, known = (spark.read.schema(_ENTRY).json(each.path) for each in (listing, ledger))
-        new = listed.join(known, "file_name", "left_anti")
-        yield from itertools.starmap(LandedFile, new.toLocalIterator())
-    finally:
-        listing.remove_own()
-
-
 def _batches(files: Iterable[LandedFile], pace: Pace) -> Iterator[list[LandedFile]]:
     batch, size = [], 0
     for file in files:
