@@ -127,7 +127,7 @@ class LoadTable:
             self.append(added_rows(changes), batch)
             return
         position = self.position()
-        old = materialize(_of_loads(self._dated(position).drop("place"), retractions(changes)))
+        old = materialize(_of_loads(self._dated(position), retractions(changes)))
         rows = old.drop("stored_in")
         dated = signed_rows.dated_retractions(rows, changes, "added_in").unionByName(
             changes.where(F.col(DELTA) > 0), allowMissingColumns=True
@@ -155,7 +155,8 @@ class LoadTable:
         if not merged:
             return []
         replacements = [*earlier.replacements, *(each.number for each in merged if each.replaces)]
-        files = dealt_to_files(self._dated(position), self._sort_keys, target_rows)
+        place = F.struct("_metadata.file_path", "_metadata.row_index").alias("place")
+        files = dealt_to_files(self._dated(position, place), self._sort_keys, target_rows)
         note = {"position": position, "replacements": replacements}
         with self._data.creating(f"{_COMPACTED}{number + 1}", note) as attempt:
             files.write.partitionBy(FILE_NO).option("maxRecordsPerFile", 0).parquet(attempt.path)
@@ -215,11 +216,11 @@ class LoadTable:
         entries = self._spark.readStream.option("maxFilesPerTrigger", batches_at_once)
         return entries.schema(record(number=BIGINT)).json(self._log.path)
 
-    def _added(self, after: int, through: int) -> DataFrame:
+    def _added(self, after: int, through: int, *extras: Column) -> DataFrame:
         """The rows that were added after one position and still counted at another."""
         base = self._compaction()
         files = [base.folder] if after < min(base.position, through) else []
-        rows = self._scan(files, self._batches(max(after, base.position), through))
+        rows = self._scan(files, self._batches(max(after, base.position), through), *extras)
         if through < base.position and (undone := self.replacements(through, base.position)):
             restored = added_rows(signed_rows.inverted(self._retracted(undone)))
             rows = rows.unionByName(restored, allowMissingColumns=True)
@@ -228,20 +229,19 @@ class LoadTable:
             rows = rows.where(added_in.isNull() | added_in.between(after + 1, through))
         return rows
 
-    def _dated(self, position: int) -> DataFrame:
+    def _dated(self, position: int, *extras: Column) -> DataFrame:
         """The stored rows at a position, none without its ``added_in``."""
         batches = self._batches(self._compaction().position, position)
         numbers = [{"stored_in": each.name, "number": each.number} for each in batches]
         known = literal_rows(self._spark, record(stored_in=STRING, number=BIGINT), numbers)
-        rows = skew_join(self._added(0, position), known, "stored_in", "left")
+        rows = skew_join(self._added(0, position, *extras), known, "stored_in", "left")
         return rows.withColumn("added_in", F.coalesce("added_in", "number")).drop("number")
 
-    def _scan(self, compacted: Sequence[str], batches: Sequence[Batch]) -> DataFrame:
-        """What some folders hold, with each row's ``place``, less what the batches replace."""
-        paths = [(self._data / name).path for name in (*compacted, *(b.folder for b in batches))]
+    def _scan(self, files: Sequence[str], batches: Sequence[Batch], *extras: Column) -> DataFrame:
+        """The rows of compacted files and of batches, less what those batches replace."""
+        paths = [(self._data / name).path for name in (*files, *(each.folder for each in batches))]
         reader = self._spark.read.schema(self._stored_schema).option("recursiveFileLookup", True)
-        place = F.struct("_metadata.file_path", "_metadata.row_index")
-        rows = reader.parquet(*paths).select("*", place.alias("place"))
+        rows = reader.parquet(*paths).select("*", *extras)
         if lists := [self._details / each.folder / "replaced" for each in batches if each.replaces]:
             replaced = scan_folders(self._spark, _REPLACED_LOAD, lists)
             rows = skew_join(rows, replaced, "stored_in", "left_anti", null_safe=["load_id"])
