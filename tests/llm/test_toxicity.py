@@ -14,7 +14,13 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, stored
 from tests.support.sessions import frame
-from vulnlake.llm.factorization import FactorizationMachine, Training, fit_machine
+from vulnlake.llm.factorization import (
+    FactorizationMachine,
+    Training,
+    fit_machine,
+    pair_gradients,
+    pair_sums,
+)
 from vulnlake.llm.queries import toxicity_scores
 from vulnlake.llm.toxicity import hashed_terms, score_toxicity, train_toxicity
 
@@ -25,10 +31,49 @@ def test_the_score_sums_weights_and_all_pairs():
     factors = np.random.default_rng(1).standard_normal((4, 3))
     machine = FactorizationMachine(-1.0, np.array([2, 4, 6, 8]), np.array([0.5, 1, 0, 9]), factors)
     pairs = sum(factors[a] @ factors[b] for a, b in itertools.combinations(range(3), 2))
-    expected = 1 / (1 + math.exp(1.0 - 1.5 - pairs / math.sqrt(6)))
+    expected = 1 / (1 + math.exp(1.0 - 1.5 - pairs))
     assert machine.probability(np.array([1, 2, 4, 5, 6, 99])) == pytest.approx(expected)
 
 
+def test_sums_and_gradients_equal_those_taken_pair_by_pair():
+    generator = np.random.default_rng(2)
+    present, errors = generator.integers(0, 2, (9, 6)), generator.standard_normal(9)
+    factors = generator.standard_normal((6, 3))
+    sums, gradients = np.zeros(9), np.zeros((6, 3))
+    for row, terms in enumerate(present):
+        for a, b in itertools.combinations(np.flatnonzero(terms), 2):
+            sums[row] += factors[a] @ factors[b]
+            gradients[[a, b]] += errors[row] * factors[[b, a]]
+    assert pair_sums(present, factors) == pytest.approx(sums)
+    assert pair_gradients(present, factors, errors) == pytest.approx(gradients)
+
+
+def insult_with_any_group(generator):
+    insult, group = generator.random() < 0.45, generator.random() < 0.45
+    words = insult * f"snarf{generator.randrange(6)} " + group * f"blorg{generator.randrange(6)}"
+    return words, insult and group
+
+
+def insult_with_its_own_group(generator):
+    insult, group = generator.randrange(2), generator.randrange(2)
+    return f"snarf{insult} blorg{group}", insult == group
+
+
+@pytest.mark.parametrize("rule", [insult_with_any_group, insult_with_its_own_group])
+def test_pairs_are_learned_within_whole_documents(large_sample_dir, rule):
+    generator = random.Random(1)
+    planted = [(doc["text"], *rule(generator)) for doc in stored(large_sample_dir)[:3000]]
+    examples = [hashed_terms(f"{text} {words}".encode()) for text, words, _ in planted]
+    labels = np.array([is_toxic for _, _, is_toxic in planted], int)
+
+    def worse_recall(training):
+        machine = fit_machine(examples[:2000], labels[:2000], training)
+        predicted = np.array([machine.probability(terms) >= 0.5 for terms in examples[2000:]])
+        return min(np.mean(predicted[labels[2000:] == label] == label) for label in (0, 1))
+
+    assert worse_recall(Training()) > 0.95 > worse_recall(Training(rank=0))
+
+
 def test_factors_learn_what_no_sum_of_weights_can():
     generator = random.Random(1)
     slurs, groups = ["grobble", "snarf"], ["blorgs", "wumpets"]

@@ -1,41 +1,53 @@
 """A factorization machine over sets of hashed terms (Rendle, "Factorization Machines", 2010).
 
 A text's log-odds are a bias, a weight for each of its terms, and for each pair of its terms the
-dot product of their factors. Pairs are scaled down by the root of the number of terms, so that
-they do not drown the weights in a long text.
+dot product of their factors. A text of ordinary length has some hundred thousand pairs, which would
+drown the few that matter. So the weights are fitted first. Factors then go only to the heaviest
+terms, and to those of pairs that explain, beyond chance, what the weights get wrong.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
+_VALIDATE_EVERY = 5
+
+# The squared error that factors must save: that of one wrong verdict. Weights carry over to unseen
+# texts better than pairs do, so they win a near tie.
+_LEAST_GAIN = 1.0
+
 
 @dataclass(frozen=True)
 class Training:
     """How a machine is fitted.
 
     Attributes:
-        rank: The number of factors of each term. With 0, the model is logistic regression.
+        rank: The number of factors of a term that has any. With 0, this is logistic regression.
         epochs: The number of passes over the examples.
         batches: The number of steps in each pass.
         weight_rate: The step size for the bias and the weights.
         factor_rate: The step size for the factors.
         weight_penalty: The evidence that a term needs for a weight, in units of the root of its
             number of examples, which is how chance agreement with the labels grows.
-        factor_penalty: The same for its factors.
+        penalty_trials: The multiples of that penalty that are tried together with factors.
+        heavy_terms: So many terms with the greatest weights get factors without further evidence.
+        screened_terms: Pairs are sought among so many of the most frequent terms, together with
+            half as many of those that go best with the labels.
     """
 
-    rank: int = 4
+    rank: int = 8
     epochs: int = 12
     batches: int = 64
     weight_rate: float = 1.0
-    factor_rate: float = 0.3
+    factor_rate: float = 1.0
     weight_penalty: float = 0.2
-    factor_penalty: float = 0.3
+    penalty_trials: tuple[float, ...] = (0.5, 1, 4)
+    heavy_terms: int = 32
+    screened_terms: int = 1024
 
 
 @dataclass(frozen=True)
@@ -55,7 +67,7 @@ class FactorizationMachine:
             places = places[self.terms.take(places, mode="clip") == terms]
             factors = self.factors[places]
             pairs = (np.square(factors.sum(axis=0)).sum() - np.square(factors).sum()) / 2
-            log_odds += float(self.weights[places].sum() + pairs / math.sqrt(len(terms)))
+            log_odds += float(self.weights[places].sum() + pairs)
         return float(_sigmoid(log_odds))
 
 
@@ -64,44 +76,123 @@ def fit_machine(
 ) -> FactorizationMachine:
     """Minimise the penalised logistic loss on some examples, each an array of distinct terms.
 
-    The penalties leave most terms with no parameters at all, so that neither wrong labels nor the
-    mere length of a text add up to a verdict. The same examples in the same order give the same
+    The penalty leaves most terms with no weight at all, so that neither wrong labels nor the mere
+    length of a text add up to a verdict. Factors are kept only if they lower the loss on a fifth of
+    the examples that trial fits leave out. The same examples in the same order give the same
     machine.
     """
-    terms, frequencies = np.unique(_joined(examples), return_counts=True)
+    terms = np.unique(_joined(examples), return_counts=True)[0]
     count = min(training.batches, len(examples))
     batches = [_Batch(examples[at::count], labels[at::count], terms) for at in range(count)]
-    chance = np.sqrt(frequencies + 4, dtype=np.float32)
-    start = np.random.default_rng(0).standard_normal((len(terms), training.rank), np.float32) / 20
+    paired = np.empty(0, np.intp)
+    if training.rank and count >= _VALIDATE_EVERY:
+        paired, training = _best_trial(batches, terms, training)
+    return _descend(batches, terms, paired, training)
+
+
+def pair_sums(present: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """For each row of zeros and ones, the summed products of all pairs of the terms it has."""
+    squares = present @ np.square(factors).sum(axis=1)
+    return (np.square(present @ factors).sum(axis=1) - squares) / 2
+
+
+def pair_gradients(present: np.ndarray, factors: np.ndarray, errors: np.ndarray) -> np.ndarray:
+    """The gradient of ``errors @ pair_sums(present, factors)`` in the factors."""
+    weighted = present.T * errors
+    return weighted @ (present @ factors) - factors * weighted.sum(axis=1, keepdims=True)
+
+
+def _best_trial(
+    batches: list[_Batch], terms: np.ndarray, training: Training
+) -> tuple[np.ndarray, Training]:
+    """The terms to give factors and the settings that do best on the examples left out."""
+    fitted = [batch for at, batch in enumerate(batches) if at % _VALIDATE_EVERY]
+
+    def loss(machine: FactorizationMachine) -> float:
+        return sum(np.square(batch.errors(machine)).sum() for batch in batches[::_VALIDATE_EVERY])
+
+    unpaired = np.empty(0, np.intp)
+    additive = _descend(fitted, terms, unpaired, training)
+    trials = [(loss(additive) - _LEAST_GAIN, unpaired, training)]
+    paired = _paired_terms(fitted, additive, _screened(fitted, len(terms), training.screened_terms))
+    heaviest = np.argsort(-np.abs(additive.weights), kind="stable")[: training.heavy_terms]
+    paired = np.union1d(paired, terms.searchsorted(additive.terms[heaviest]))
+    for multiple in training.penalty_trials:
+        tried = replace(training, weight_penalty=training.weight_penalty * multiple)
+        trials.append((loss(_descend(fitted, terms, paired, tried)), paired, tried))
+    return min(trials, key=lambda trial: trial[0])[1:]
+
+
+def _screened(batches: list[_Batch], size: int, count: int) -> np.ndarray:
+    """The ``count`` most frequent terms, and half as many that go best with the labels."""
+    rate = np.concatenate([batch.labels for batch in batches]).mean()
+    frequencies, excess = _frequencies(batches, size), np.zeros(size)
+    for batch in batches:
+        excess[batch.terms] += batch.by_term(batch.labels - rate)
+    telling = np.argsort(-np.abs(excess) / np.sqrt(frequencies + 4), kind="stable")
+    return np.union1d(np.argsort(-frequencies, kind="stable")[:count], telling[: count // 2])
+
+
+def _paired_terms(
+    batches: list[_Batch], additive: FactorizationMachine, screened: np.ndarray
+) -> np.ndarray:
+    """The terms of the pairs whose gradient is greater than the greatest that chance would give.
+
+    This is the score test of each pair. Terms are centred, so that one term's own effect is not
+    taken for that of its pairs.
+    """
+    totals = sum(batch.present(screened).sum(axis=0) for batch in batches)
+    shares = totals / sum(len(batch.labels) for batch in batches)
+    gradients, variances = np.zeros((2, len(screened), len(screened)), np.float32)
+    for batch in batches:
+        centred = batch.present(screened) - shares
+        weighted = centred.T * batch.errors(additive)
+        gradients += weighted @ centred
+        variances += np.square(weighted) @ np.square(centred)
+    np.fill_diagonal(gradients, 0)
+    chance = 4 * math.log(len(screened) + 1)
+    return screened[(np.square(gradients) > chance * (variances + 0.05)).any(axis=1)]
+
+
+def _descend(
+    batches: list[_Batch], terms: np.ndarray, paired: np.ndarray, training: Training
+) -> FactorizationMachine:
+    """Fit the bias, the weights of all terms and the factors of the ``paired`` ones together."""
+    chance = np.sqrt(_frequencies(batches, len(terms)) + 4, dtype=np.float32)
+    chance[paired] = 0
+    labels = _joined([batch.labels for batch in batches])
     prior = math.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 1))
+    start = np.random.default_rng(0).standard_normal((len(paired), training.rank), np.float32) / 10
     bias = _DualAveraging(np.full((1, 1), prior, np.float32), training.weight_rate)
     weights = _DualAveraging(np.zeros((len(terms), 1), np.float32), training.weight_rate)
     factors = _DualAveraging(start, training.factor_rate)
+    presence, every = [batch.present(paired) for batch in batches], slice(None)
 
-    for epoch in range(training.epochs):
+    for _ in range(training.epochs):
         weights.charge(training.weight_penalty * chance)
-        # Factors at zero have no gradient, so they get some time to grow before they must pay.
-        if epoch >= training.epochs // 4:
-            factors.charge(training.factor_penalty * chance)
-        for batch in batches:
-            own = factors.values(batch.terms)
-            sums = batch.by_example(own)
-            squares = batch.by_example(np.square(own).sum(axis=1, keepdims=True))
-            pairs = (np.square(sums).sum(axis=1, keepdims=True) - squares) / 2
-            linear = bias.values([0]) + batch.by_example(weights.values(batch.terms))
-            errors = _sigmoid(linear + pairs * batch.scales) - batch.labels
-            scaled = errors * batch.scales
-            bias.step([0], errors.sum(keepdims=True))
-            weights.step(batch.terms, batch.by_term(errors))
-            factors.step(batch.terms, batch.by_term(scaled * sums) - own * batch.by_term(scaled))
-
-    weight, factor = weights.values(slice(None))[:, 0], factors.values(slice(None))
+        for batch, present in zip(batches, presence, strict=True):
+            own = factors.values(every)
+            linear = bias.values(every).item() + batch.by_example(weights.values(batch.terms)[:, 0])
+            errors = _sigmoid(linear + pair_sums(present, own)) - batch.labels
+            bias.step(every, errors.sum().reshape(1, 1))
+            weights.step(batch.terms, batch.by_term(errors)[:, None])
+            factors.step(every, pair_gradients(present, own, errors))
+
+    weight, factor = weights.values(every)[:, 0], np.zeros((len(terms), training.rank), np.float32)
+    factor[paired] = factors.values(every)
     matters = (weight != 0) | factor.any(axis=1)
     return FactorizationMachine(
-        bias.values([0]).item(), terms[matters], weight[matters], factor[matters]
+        bias.values(every).item(), terms[matters], weight[matters], factor[matters]
     )
 
 
+def _frequencies(batches: list[_Batch], size: int) -> np.ndarray:
+    frequencies = np.zeros(size)
+    for batch in batches:
+        frequencies[batch.terms] += batch.by_term(np.ones_like(batch.labels))
+    return frequencies
+
+
 class _DualAveraging:
     """Rows of parameters that are zero until their summed gradient outweighs their penalty.
 
@@ -135,8 +226,8 @@ class _Batch:
         sizes = np.array([len(example) for example in examples])
         distinct, columns = np.unique(_joined(examples), return_inverse=True)
         self.terms = known.searchsorted(distinct)
-        self.labels = labels[:, None].astype(np.float32)
-        self.scales = 1 / np.sqrt(np.maximum(sizes, 1), dtype=np.float32)[:, None]
+        self.labels = labels.astype(np.float32)
+        self._examples = examples
         self._rows = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
         self._columns = columns.astype(np.int32)
 
@@ -146,13 +237,20 @@ class _Batch:
     def by_term(self, of_examples: np.ndarray) -> np.ndarray:
         return _sums(of_examples, self._rows, self._columns, len(self.terms))
 
+    def present(self, chosen: np.ndarray) -> np.ndarray:
+        """The dense columns of some ascending terms."""
+        is_chosen = np.isin(self.terms, chosen)[self._columns]
+        places = chosen.searchsorted(self.terms)[self._columns[is_chosen]]
+        dense = np.zeros((len(self.labels), len(chosen)), np.float32)
+        dense[self._rows[is_chosen], places] = 1
+        return dense
+
+    def errors(self, machine: FactorizationMachine) -> np.ndarray:
+        return np.fromiter(map(machine.probability, self._examples), np.float32) - self.labels
+
 
 def _sums(values: np.ndarray, sources: np.ndarray, targets: np.ndarray, size: int) -> np.ndarray:
-    sources, targets = sources.astype(np.intp), targets.astype(np.intp)
-    sums = np.empty((size, values.shape[1]), np.float32)
-    for number, column in enumerate(values.T):
-        sums[:, number] = np.bincount(targets, column.astype(np.float64)[sources], size)
-    return sums
+    return np.bincount(targets, values.astype(np.float64).take(sources), size).astype(np.float32)
 
 
 def _joined(examples: Sequence[np.ndarray]) -> np.ndarray:
