@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, stored
 from tests.support.sessions import executed_plan, frame
+from vulnlake.llm import piece_index
 from vulnlake.llm.decontamination import Tolerance, find_benchmark_leaks, least_edits
 from vulnlake.llm.queries import benchmark_contamination
 
@@ -65,6 +66,37 @@ def test_pieces_lead_to_every_match_within_the_budget(spark, block_length):
     assert leaks(spark, texts, items, tolerance=tolerance, block_length=block_length) == expected
 
 
+@pytest.mark.parametrize("at_once", [7, 1000])
+def test_the_best_match_lies_around_a_candidate(monkeypatch, at_once):
+    monkeypatch.setattr(piece_index, "_PLACES_AT_ONCE", at_once)
+    monkeypatch.setattr(piece_index, "_HITS_AT_ONCE", at_once // 3)
+    generator = random.Random(3)
+    for _ in range(1500):
+        alphabet = generator.choice(["ab", "abcdefghijklmnopqé中"])
+        text = pattern = "".join(generator.choices(alphabet, k=generator.randint(1, 70)))
+        budget = generator.randrange(min(len(pattern), 8))
+        for _ in range(budget):
+            at = generator.randrange(len(text))
+            added, removed = generator.choice([("x", 0), ("x", 1), ("", 1)])
+            text = text[:at] + added + text[at + removed :]
+        text = "y" * generator.choice([0, 20]) + text + "y" * generator.choice([0, 20])
+        index = piece_index.build_piece_index(f"zz{pattern}z", [(2, len(pattern), budget)])
+        regions = (
+            text[max(place - budget, 0) : place + len(pattern) + budget]
+            for place, _ in index.candidates(text)
+        )
+        assert table_distance(pattern, text) in (least_edits(pattern, each) for each in regions)
+
+
+def test_twenty_thousand_items_take_one_scan(spark):
+    items = [(number, prose(number, 16)) for number in range(20_000)]
+    docs = frame(spark, "doc_id long, text string", [items[0], items[-1], (-1, prose(-30_000, 99))])
+    found = find_benchmark_leaks(docs, frame(spark, "item_id long, text string", items))
+    assert "Join" not in executed_plan(found)
+    leaked = [[leak["item_id"] for leak in row["leaks"]] for row in by_id(found)]
+    assert leaked == [[], [0], [19_999]]
+
+
 def test_formatting_excerpts_and_odd_items(spark):
     item, other = prose(1, 60), prose(2, 20)
     items = [(1, item), (1, item), (2, item), (None, other), (3, "Yes!"), (4, None), (5, " ?")]

@@ -1,7 +1,7 @@
 """Finding documents that contain a benchmark's test items, even with some edits.
 
 A string that matches with at most ``k`` edits keeps at least one of its ``k + 1`` pieces intact. So
-one automaton looks for the pieces of all items, and only their surroundings are compared, by the
+one index looks for the pieces of all items, and only their surroundings are compared, by the
 algorithm of Myers, "A Fast Bit-Vector Algorithm for Approximate String Matching" (1999).
 """
 
@@ -9,15 +9,15 @@ from __future__ import annotations
 
 import itertools
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
-import ahocorasick
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vulnlake.llm.documents import document_key, per_text, with_lookup, with_results
+from vulnlake.llm.piece_index import PieceIndex, build_piece_index
 from vulnlake.llm.words import fold
 from vulnlake.operators.joins import skew_join
 from vulnlake.session import materialize, release
@@ -27,6 +27,11 @@ _LEAKS = "array<struct<item_id: long, is_whole: boolean, edits: int, covered: in
 # An item's ID, its letters, and where each stretch begins that it shares with many others.
 _Item = tuple[int | None, str, list[int]]
 
+# An item's letters, the span of them that is sought, and the edits that it may have.
+_Pattern = tuple[str, range, int]
+
+_GRAM_LENGTH = 4
+
 
 @dataclass(frozen=True)
 class Tolerance:
@@ -53,7 +58,7 @@ def find_benchmark_leaks(
     docs: DataFrame,
     items: DataFrame,
     tolerance: Tolerance = Tolerance(),
-    block_length: int = 400_000,
+    block_length: int = 4_000_000,
 ) -> DataFrame:
     """Add ``leaks``: the items that the text contains, whole or in part, in the order of their IDs.
 
@@ -76,7 +81,12 @@ def find_benchmark_leaks(
 
     def leaks_of(block: list[_Item]) -> Column:
         index = docs.sparkSession.sparkContext.broadcast(_index(block, tolerance))
-        return per_text(_LEAKS, lambda: partial(_leaks, **index.value))
+
+        def prepare() -> Callable[[bytes], list[tuple]]:
+            item_ids, patterns, pieces = index.value
+            return partial(_leaks, item_ids, patterns, PieceIndex(**pieces))
+
+        return per_text(_LEAKS, prepare)
 
     def in_order(leaks: Column) -> Column:
         return F.struct(F.sort_array(F.array_distinct(leaks)).alias("leaks"))
@@ -163,27 +173,20 @@ def _blocks(items: DataFrame, block_length: int) -> Iterator[list[_Item]]:
     yield block
 
 
-def _index(block: Iterable[_Item], tolerance: Tolerance) -> dict:
+def _index(block: Iterable[_Item], tolerance: Tolerance) -> tuple[dict, list[_Pattern], dict]:
     """The tables that :func:`_leaks` searches by. Items with the same letters are sought once."""
     item_ids, spans = defaultdict(list), {}
     for item_id, letters, shared in block:
         item_ids[letters].append(item_id)
         spans[letters] = _sought_spans(len(letters), shared, tolerance)
-    patterns, owners = [], defaultdict(list)
+    patterns, stretches, start = [], [], 0
     for item in item_ids:
         for span in spans[item]:
-            pattern, budget = item[span.start : span.stop], int(len(span) * tolerance.error_rate)
-            cuts = [len(pattern) * part // (budget + 1) for part in range(budget + 2)]
-            for start, end in itertools.pairwise(cuts):
-                # How far a match may reach on either side of the piece's last character.
-                before, after = end - 1 + budget, len(pattern) - end + 1 + budget
-                owners[pattern[start:end]].append((len(patterns), before, after))
+            budget = int(len(span) * tolerance.error_rate)
             patterns.append((item, span, budget))
-    pieces = ahocorasick.Automaton()
-    for piece, places in owners.items():
-        pieces.add_word(piece, places)
-    pieces.make_automaton()
-    return {"item_ids": dict(item_ids), "patterns": patterns, "pieces": pieces if owners else None}
+            stretches.append((start + span.start, len(span), budget))
+        start += len(item)
+    return dict(item_ids), patterns, vars(build_piece_index("".join(item_ids), stretches))
 
 
 def _sought_spans(length: int, shared: list[int], tolerance: Tolerance) -> list[range]:
@@ -198,20 +201,16 @@ def _sought_spans(length: int, shared: list[int], tolerance: Tolerance) -> list[
 
 
 def _leaks(
-    text: bytes,
-    item_ids: dict[str, list],
-    patterns: list[tuple[str, range, int]],
-    pieces: ahocorasick.Automaton | None,
+    item_ids: dict[str, list], patterns: list[_Pattern], pieces: PieceIndex, text: bytes
 ) -> list[tuple]:
     letters = _letters(text)
-    hits = pieces.iter(letters) if pieces else ()
     whole, least, covered = set(), {}, defaultdict(set)
-    for number, regions in sorted(_surroundings(hits).items()):
+    for number, regions in sorted(_surroundings(pieces.candidates(letters), patterns).items()):
         item, span, budget = patterns[number]
         if item in whole:
             continue
         pattern, near = item[span.start : span.stop], (letters[start:end] for start, end in regions)
-        edits = min(0 if pattern in region else least_edits(pattern, region) for region in near)
+        edits = min(_edits_within(budget, pattern, region) for region in near)
         if edits <= budget:
             least[item] = min(edits, least.get(item, edits))
             covered[item].update(span)
@@ -224,14 +223,26 @@ def _leaks(
     ]
 
 
-def _surroundings(hits: Iterable[tuple[int, list]]) -> dict[int, list[tuple[int, int]]]:
-    """Where each pattern may lie, given the hits of its pieces. Regions that meet are merged."""
+def _edits_within(budget: int, pattern: str, region: str) -> int:
+    """The least edits if they are within the budget, and otherwise some greater number."""
+    if pattern in region:
+        return 0
+    # Grams that do not overlap each take an edit of their own to go missing.
+    starts = range(0, len(pattern), _GRAM_LENGTH)
+    missing = sum(pattern[at : at + _GRAM_LENGTH] not in region for at in starts)
+    return missing if missing > budget else least_edits(pattern, region)
+
+
+def _surroundings(
+    candidates: Iterable[tuple[int, int]], patterns: list[_Pattern]
+) -> dict[int, list[tuple[int, int]]]:
+    """Where each pattern may lie, given where it may start. Regions that meet are merged."""
     regions = defaultdict(list)
-    for last, owners in hits:
-        for number, before, after in owners:
-            start, end, own = max(last - before, 0), last + after, regions[number]
-            while own and start <= own[-1][1]:
-                earlier_start, earlier_end = own.pop()
-                start, end = min(start, earlier_start), max(end, earlier_end)
-            own.append((start, end))
+    for place, number in candidates:
+        _, span, budget = patterns[number]
+        start, end, own = max(place - budget, 0), place + len(span) + budget, regions[number]
+        while own and start <= own[-1][1]:
+            earlier_start, earlier_end = own.pop()
+            start, end = min(start, earlier_start), max(end, earlier_end)
+        own.append((start, end))
     return regions
