@@ -16,7 +16,7 @@ import pytest
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, sha256, stored
 from tests.support.sessions import evaluate, executed_plan
 from vulnlake.llm.queries import secret_spans
-from vulnlake.llm.secret_scan import peak_entropy, scan_secrets
+from vulnlake.llm.secret_scan import CharacterClass, peak_entropy, scan_secrets
 
 ASSIGNMENT = (
     r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
@@ -97,6 +97,35 @@ def test_the_allow_list_suppresses_random_strings_but_no_known_form(spark):
     ]
 
 
+def test_short_and_lower_case_keys_are_found_even_after_a_harmless_folder(spark):
+    generator = random.Random(6)
+    mixed, lower = string.ascii_letters + string.digits, string.ascii_lowercase + string.digits
+    forms = [("/sample/", mixed, 40), ("", mixed, 24), ("", mixed, 31), ("", lower, 32)]
+    texts = [
+        f"see {folder}{''.join(generator.choices(alphabet, k=length))}"
+        for folder, alphabet, length in forms
+        for _ in range(100)
+    ]
+    found = [
+        any(end == len(text) for _, _, end in spans)
+        for text, spans in zip(texts, found_spans(spark, texts), strict=True)
+    ]
+    assert min(sum(found[at : at + 100]) for at in range(0, len(found), 100)) >= 90
+
+
+def test_long_names_are_no_keys(spark):
+    names = ["getQuickBrownFox2JumpsOverLazyDog", "quickbrownfoxjumps2024overlazydog"]
+    assert all(found_spans(spark, names, allow_list=()))
+    assert found_spans(spark, names) == [[], []]
+
+
+def test_a_key_is_found_wherever_a_long_run_is_cut(spark):
+    texts = ["z" * before + RANDOM_KEY[:32] + "z" * (before % 3) for before in range(90, 270)]
+    all_different = CharacterClass("key", string.ascii_letters + string.digits, 32, 4.99)
+    spans = found_spans(spark, texts, classes=[all_different])
+    assert spans == [[("key", 0, len(text))] for text in texts]
+
+
 def test_very_long_candidate_strings(spark):
     blob = "".join(random.Random(4).choices(string.ascii_letters + string.digits, k=100_000))
     spans = found_spans(spark, [blob, "ab1/" * 30_000])

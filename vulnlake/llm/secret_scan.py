@@ -29,12 +29,16 @@ class Rule:
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """A run of ``alphabet`` is random if its :func:`peak_entropy` reaches ``min_entropy``."""
+    """A run of ``alphabet`` is random if its :func:`peak_entropy` reaches ``min_entropy``.
+
+    A class that ``is_fallback`` looks only at candidate strings in which the others find nothing.
+    """
 
     kind: str
     alphabet: str
     window: int
     min_entropy: float
+    is_fallback: bool = False
 
 
 RULES = (
@@ -53,22 +57,29 @@ CHARACTER_CLASSES = (
     CharacterClass("random_hex", string.hexdigits, 32, 3.3),
     CharacterClass("random_upper", string.ascii_uppercase + string.digits, 20, 3.45),
     CharacterClass("random_base64", string.ascii_letters + string.digits + "+/_-", 32, 4.3),
+    CharacterClass("random_mixed", string.ascii_letters + string.digits, 24, 3.95, True),
+    CharacterClass("random_lower", string.ascii_lowercase + string.digits, 24, 3.65, True),
 )
 
-# Strings that may look random but are no secrets: text without digits, UUIDs, placeholders,
-# spelled-out alphabets, integrity checksums, and names or paths made of words and numbers.
+# Strings that may look random but are no secrets: text without digits, UUIDs, the steps of a path
+# that hold a placeholder or a spelled-out alphabet, integrity checksums, and names or paths made of
+# words and numbers.
 ALLOW_LIST = (
     r"^\D*$",
     r"^\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}$",
-    r"(?i)example|sample|dummy|placeholder|changeme",
-    r"(?i)abcdefgh|01234567",
-    r"^sha(1|256|384|512)-",
+    r"(?i)(?<![^/])[^/]*?(?:example|sample|dummy|placeholder|changeme|abcdefgh|01234567)[^/]*+",
+    r"^sha(1|256|384|512)-.*",
+    r"^[a-z]*+(?:[A-Z][a-z]{2,}+\d*+){3,}+$",
+    r"^[a-z]*+\d++[a-z]*+$",
     r"^(?:(?:[A-Z]?[a-z]++\d?|\d++)?+(?:[/_-]|$))++$",
 )
 
 # Entropy is summed in integers of this many to the bit, so that no error builds up along a run.
 _UNITS_PER_BIT = 2**32
 
+# A long run is judged in stretches of so many windows, up to the first that is random.
+_WINDOWS_AT_ONCE = 128
+
 
 def scan_secrets(
     docs: DataFrame,
@@ -79,8 +90,8 @@ def scan_secrets(
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of every suspected secret in the text.
 
     Each rule gives its leftmost non-overlapping matches. Each character class gives its runs that
-    are random somewhere, so padding around a key does not hide it. A pattern of ``allow_list``
-    suppresses the runs within a candidate string that it matches, but never a rule's match.
+    are random somewhere, so padding around a key does not hide it. What a pattern of ``allow_list``
+    matches of a candidate string is hidden from the classes, but never from the rules.
 
     Offsets count code points from 0, with ``end`` exclusive. Spans are ordered by ``start``, then
     as their rules and classes are given. A null or empty text has none, and ``doc_id`` is not
@@ -159,25 +170,48 @@ def _random_spans(
 
     def class_spans(candidate: Column, each: CharacterClass, order: int) -> Column:
         runs = _located_matches(candidate["value"], _run_pattern(each.alphabet, each.window))
-        random_runs = F.filter(
-            runs,
-            lambda run: peak_entropy(run["value"], each.alphabet, each.window) >= each.min_entropy,
-        )
+        random_runs = F.filter(runs, lambda run: _is_random(run["value"], each))
         return F.transform(random_runs, lambda run: _span(run, order, candidate["start"]))
 
     def spans_within(candidate: Column) -> Column:
-        ordered = enumerate(classes, first_order)
-        return F.concat(*(class_spans(candidate, each, order) for order, each in ordered))
+        spans: dict[bool, list[Column]] = {False: [], True: []}
+        for order, each in enumerate(classes, first_order):
+            spans[each.is_fallback].append(class_spans(candidate, each, order))
+        first, fallback = (F.concat(F.array(), *spans[turn]) for turn in (False, True))
+        return bind(first, lambda found: F.when(F.size(found) > 0, found).otherwise(fallback))
 
     alphabet = "".join(each.alphabet for each in classes)
     shortest = min(each.window for each in classes)
     candidates = _located_matches(text, _run_pattern(alphabet, shortest))
     if allow_list:
         allowed = "|".join(f"(?:{pattern})" for pattern in allow_list)
-        candidates = F.filter(candidates, lambda candidate: ~candidate["value"].rlike(allowed))
+        candidates = F.transform(
+            candidates, lambda each: each.withField("value", _blanked(each["value"], allowed))
+        )
     return F.flatten(F.transform(candidates, spans_within))
 
 
+def _is_random(run: Column, of: CharacterClass) -> Column:
+    """The stretches overlap so that every window is in one. Too few characters rule one out."""
+    most = _WINDOWS_AT_ONCE + of.window - 1
+    stretches = f"(?s)(?=(.{{{of.window},{most}}})).{{1,{_WINDOWS_AT_ONCE}}}"
+    return F.exists(
+        F.regexp_extract_all(run, F.lit(stretches), 1),
+        lambda stretch: (F.log2(F.size(F.array_distinct(F.split(stretch, "")))) >= of.min_entropy)
+        & (peak_entropy(stretch, of.alphabet, of.window) >= of.min_entropy),
+    )
+
+
+def _blanked(text: Column, pattern: str) -> Column:
+    """The text with a space for each character of each match, so that offsets stay as they are."""
+    parts = F.zip_with(
+        F.split(text, pattern),
+        F.regexp_extract_all(text, F.lit(pattern), 0),
+        lambda gap, match: F.concat_ws("", gap, F.repeat(F.lit(" "), F.length(match))),
+    )
+    return F.array_join(parts, "")
+
+
 def _run_pattern(alphabet: str, min_length: int) -> str:
     return f"[{re.escape(''.join(sorted(set(alphabet))))}]{{{min_length},}}"
 
