@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import random
 import sys
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -55,6 +56,18 @@ def test_odd_texts_encode_as_the_library_does_and_decode_again(spark, name):
         assert row["decoded"] == (text or "").encode()
 
 
+def test_an_unbroken_run_takes_under_twenty_bytes_a_letter():
+    ranks = read_ranks(vocabulary_file(RANKS_FILE))
+    encode = piece_encoder(build_vocabulary(ranks))
+    run = "".join(random.Random(2).choices("acgt", k=200_000))
+    tracemalloc.start()
+    packed = encode(run)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 20 * len(run)
+    assert np.frombuffer(packed, "<i4").tolist() == library_encoder(ranks)(run)
+
+
 @settings(max_examples=300, deadline=None, database=None)
 @given(
     st.lists(st.text("abc", min_size=2, max_size=5), unique=True, max_size=30),

@@ -155,19 +155,24 @@ def piece_encoder(vocabulary: Vocabulary) -> Callable[[str], bytes]:
             return packed[piece]
         size = len(piece)
         # Matches come in the order of their ends, so the longest from each place comes last.
-        longest = {last - back: token for last, (back, token) in matches(piece)}
-        tokens, dead_ends = [""], set()
-        place, token = 0, longest.get(0)
+        longest = [""] * (size + 1)
+        for last, (back, token) in matches(piece):
+            longest[last - back] = token
+        tokens, dead_ends = [""], bytearray(size + 1)
+        place, token = 0, longest[0]
         while place < size:
             end = place + len(token)
-            if end not in dead_ends and compatible[tokens[-1], token]:
+            if not dead_ends[end] and compatible[tokens[-1], token]:
                 tokens.append(token)
-                place, token = end, longest.get(end)
+                place, token = end, longest[end]
             elif not (token := shorter[token]):
-                dead_ends.add(place)
+                dead_ends[place] = True
                 token = tokens.pop()
                 place -= len(token)
-        return b"".join(map(packed.__getitem__, tokens[1:]))
+        # Joining bytes would take eighty more for each token of a long piece.
+        ids = io.BytesIO()
+        ids.writelines(map(packed.__getitem__, filter(None, tokens)))
+        return ids.getvalue()
 
     return encode
 
