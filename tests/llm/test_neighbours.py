@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import stored
-from tests.support.sessions import frame
+from tests.support.sessions import executed_plan, frame, settings, shuffled_rows
 from vulnlake.llm.binary_codes import Coder, MultiIndex, learn_coder
 from vulnlake.llm.neighbours import (
     build_index,
@@ -17,6 +17,7 @@ from vulnlake.llm.neighbours import (
     exact_neighbours,
     measured_recall,
     nearest_neighbours,
+    neighbours_within,
 )
 from vulnlake.llm.queries import embedding_neighbours
 
@@ -83,13 +84,50 @@ def test_clustered_vectors_over_many_shards_and_blocks_need_a_small_radius(spark
     assert measured_recall(nearest_neighbours(index, queries, 5, radius), truth) >= 0.9
 
 
+def clustered(count):
+    generator = np.random.default_rng(4)
+    centers = generator.standard_normal((count // 20, 64))
+    return np.repeat(centers, 20, axis=0) + generator.standard_normal((count, 64)) / 10
+
+
+@pytest.mark.parametrize("radius", [1, 5])
+def test_cells_give_every_row_within_the_radius_once_despite_many_copies(spark, radius):
+    matrix = clustered(900)
+    matrix[::3] = matrix[0]
+    ids = np.append(np.arange(900), 1)
+    vectors = frame(spark, VECTORS, [(int(at), matrix[at].tolist()) for at in ids])
+    index = build_index(vectors, shard_values=64 * 15)
+    codes, expected = index.coder(matrix).view(np.uint64), []
+    for query in range(0, 900, 5):
+        near = ids[(np.bitwise_count(codes[ids] ^ codes[query]) <= radius) & (ids != query)]
+        best = sorted((math.dist(matrix[query], matrix[at]), at) for at in near)[:12]
+        expected += [(query, rank, at) for rank, (_, at) in enumerate(best, 1)]
+    found = neighbours_within(index, vectors.where("vec_id % 5 = 0"), 12, radius)
+    assert "cell" in executed_plan(found)
+    assert [row[:3] for row in ranked(found)] == expected
+
+
+def test_the_shuffle_grows_with_the_sum_of_clustered_rows_and_queries(spark):
+    def shuffled(count):
+        vectors = frame(spark, VECTORS, list(enumerate(clustered(count).tolist())))
+        index, queries = build_index(vectors, shard_values=64 * 40), vectors.where("vec_id % 5 = 0")
+        with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            found = neighbours_within(index, queries, 5, radius=4)
+            assert found.toArrow().num_rows > 0.8 * count
+        return shuffled_rows(found)
+
+    assert shuffled(10_000) < 15 * shuffled(1000)
+
+
 def test_odd_vectors_ties_and_too_few_candidates(spark):
     usable = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (3, [1.0, 2.0]), (2, [1.0, -2.0]), (1, [-9.0, 0.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0]]
     rows = [*usable, (None, [1.0, 0.0]), *enumerate(unusable, 10)]
     vectors = frame(spark, VECTORS, rows).withColumns({"code": F.lit("x"), "score": F.lit("y")})
     queries = vectors.where("vec_id NOT IN (2, 3)")
-    assert ranked(nearest_neighbours(build_index(vectors), queries, radius=30)) == [
+    index = build_index(vectors)
+    assert index.other_lengths == 1
+    assert ranked(nearest_neighbours(index, queries, radius=30)) == [
         (0, 1, 2, 2.0),
         (0, 2, 3, 2.0),
         (0, 3, 1, 10.0),

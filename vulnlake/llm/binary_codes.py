@@ -15,6 +15,8 @@ import numpy as np
 from vulnlake.llm.arrays import concatenated_ranges
 
 CODE_BITS = 64
+# The substrings by which the codes are spread over a cluster have so many bits.
+TABLE_BITS = 16
 _ROTATION_STEPS = 30
 _LEAST_SUBSTRING_BITS = 8
 
@@ -49,6 +51,25 @@ def learn_coder(sample: np.ndarray) -> Coder:
     return Coder(center, directions @ rotation)
 
 
+def table_probes(radius: int) -> dict[int, list[int]]:
+    """For each substring of :data:`TABLE_BITS` that is probed, the sets of bits to flip in it."""
+    flips = np.arange(1 << TABLE_BITS)
+    shares = enumerate(_table_shares(radius))
+    return {at: flips[np.bitwise_count(flips) < share].tolist() for at, share in shares if share}
+
+
+def first_table(differences: np.ndarray, radius: int) -> np.ndarray:
+    """The first substring whose :func:`table_probes` find codes that differ in these bits."""
+    substrings = differences.astype("<i8").view(f"<u{TABLE_BITS // 8}")
+    distances = np.bitwise_count(substrings).reshape(-1, CODE_BITS // TABLE_BITS)
+    return (distances < _table_shares(radius)).argmax(axis=1)
+
+
+def _table_shares(radius: int) -> np.ndarray:
+    count = CODE_BITS // TABLE_BITS
+    return (radius + 1 + np.arange(count)) // count
+
+
 class MultiIndex:
     """One hash table for each substring of the codes, probed for a fixed ``radius``.
 

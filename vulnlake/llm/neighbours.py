@@ -5,36 +5,51 @@ part if its ID is null, or if its vector is null, empty or zero, holds a null or
 component, or has another length than most. Rows that share an ID are each a candidate, but are
 one query, and no query finds its own ID. Without candidates or queries there are no rows.
 
-Rows are dealt to shards by ID, so many equal vectors cannot crowd one. Each task probes one shard
-for one block of queries and passes on only their nearest rows.
+Rows are dealt to cells by each substring of their codes, and a query goes only to the cells that it
+probes. If the radius is so wide that this would shuffle more, all rows form one cell; the result is
+the same. A cell's rows are split into shards by ID, so many equal vectors cannot crowd one. Each
+task probes one shard for one block of its cell's queries and passes on only their nearest rows.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vulnlake.llm.binary_codes import CODE_BITS, Coder, MultiIndex, learn_coder
+from vulnlake.llm.binary_codes import (
+    CODE_BITS,
+    TABLE_BITS,
+    Coder,
+    MultiIndex,
+    first_table,
+    learn_coder,
+    table_probes,
+)
 from vulnlake.llm.sampling import hash_sample
 from vulnlake.session import materialize
 
 _CALIBRATION_QUERIES = 256
+_CELL = ["table", "cell"]
 _FOUND = "query_id long, vec_id long, score double, code_distance int"
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """Stored ``rows`` of ``vec_id``, ``embedding`` and ``code``, and how to code others."""
+    """Stored ``rows`` of ``vec_id``, ``embedding`` and ``code``, and how to code others.
+
+    ``other_lengths`` counts the vectors that were left out only because of their length.
+    """
 
     rows: DataFrame
     coder: Coder
     shard_rows: int
+    other_lengths: int
 
 
 def build_index(
@@ -49,12 +64,14 @@ def build_index(
     """
     usable = _usable(vectors)
     lengths = usable.groupBy(F.size("embedding").alias("length")).count()
-    dimensions, total = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
+    commonest = F.min_by("length", F.struct(-F.col("count"), "length"))
+    counts = lengths.agg(commonest, F.max("count"), F.sum("count")).first()
+    dimensions, total, of_any_length = counts if counts[0] else (1, 0, 0)
     fitting = usable.where(F.size("embedding") == dimensions)
     sample = hash_sample(fitting, "vec_id", max(sample_values // dimensions, 1), total).toArrow()
     coder = learn_coder(_matrix(sample) if len(sample) else np.zeros((1, dimensions)))
     rows = materialize(_coded(usable, coder))
-    return VectorIndex(rows, coder, max(shard_values // dimensions, 1))
+    return VectorIndex(rows, coder, max(shard_values // dimensions, 1), of_any_length - total)
 
 
 def nearest_neighbours(
@@ -85,6 +102,11 @@ def nearest_neighbours(
     return reduce(DataFrame.union, answers, _search(index, waiting, k, CODE_BITS))
 
 
+def neighbours_within(index: VectorIndex, queries: DataFrame, k: int, radius: int) -> DataFrame:
+    """As :func:`nearest_neighbours`, but with a fixed radius, so that a query may get fewer."""
+    return _search(index, _as_queries(queries, index.coder), k, radius)
+
+
 def exact_neighbours(index: VectorIndex, queries: DataFrame, k: int = 10) -> DataFrame:
     """What :func:`nearest_neighbours` should find, by comparing each query with every row."""
     return _search(index, _as_queries(queries, index.coder), k, radius=None)
@@ -140,18 +162,17 @@ def _search(index: VectorIndex, queries: DataFrame, k: int, radius: int | None)
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         return _nearest_in_shard(shard, block, k, radius)
 
-    def one_of(parts: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id", "code"), F.lit(parts)).cast("int")
+    def one_of(parts: str) -> Column:
+        return F.pmod(F.xxhash64("vec_id", "code"), parts).cast("int")
 
-    def each_of(parts: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+    def each_of(parts: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(parts).cast("int") - 1))
 
-    cores = queries.sparkSession.sparkContext.defaultParallelism
-    shards = max(math.ceil(index.rows.count() / index.shard_rows), cores)
-    blocks = max(math.ceil(queries.count() / index.shard_rows), 1)
-    rows = index.rows.withColumn("shard", one_of(shards)).withColumn("block", each_of(blocks))
-    asking = queries.withColumn("shard", each_of(shards)).withColumn("block", one_of(blocks))
-    tasks = rows.groupBy("shard", "block").cogroup(asking.groupBy("shard", "block"))
+    rows, asking = _in_cells(index, queries, radius)
+    rows = rows.withColumn("shard", one_of("shards")).withColumn("block", each_of("blocks"))
+    asking = asking.withColumn("shard", each_of("shards")).withColumn("block", one_of("blocks"))
+    task = [name for name in (*_CELL, "shard", "block") if name in rows.columns]
+    tasks = rows.groupBy(task).cogroup(asking.groupBy(task))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return (
         tasks.applyInArrow(search, _FOUND)
@@ -160,15 +181,50 @@ def _search(index: VectorIndex, queries: DataFrame, k: int, radius: int | None)
     )
 
 
+def _in_cells(index: VectorIndex, queries: DataFrame, radius: int | None) -> list[DataFrame]:
+    """Rows and queries, once for each of their cells, with its ``shards`` and ``blocks``."""
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    n_rows, n_queries = index.rows.count(), queries.count()
+    shards = max(math.ceil(n_rows / index.shard_rows), cores)
+    blocks = max(math.ceil(n_queries / index.shard_rows), 1)
+    probes = {} if radius is None else table_probes(radius)
+    copies = n_rows * len(probes) + n_queries * sum(map(len, probes.values()))
+    if not probes or copies >= n_rows * blocks + n_queries * shards:
+        parts = {"shards": F.lit(shards), "blocks": F.lit(blocks)}
+        return [side.withColumns(parts) for side in (index.rows, queries)]
+
+    def cell(table: int, flip: Column) -> Column:
+        substring = F.shiftright("code", table * TABLE_BITS).bitwiseAND(2**TABLE_BITS - 1)
+        # A cell is half a shard on average, so that only crowded ones are split.
+        number = F.pmod(F.xxhash64(substring.bitwiseXOR(flip)), F.lit(2 * shards))
+        return F.struct(F.lit(table).alias("table"), number.alias("cell"))
+
+    def parts_of(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy(_CELL).agg(F.ceil(F.count("*") / index.shard_rows).alias(name))
+
+    filed = F.array(*(cell(table, F.lit(0)) for table in probes))
+    probed = (F.transform(F.lit(flips), partial(cell, table)) for table, flips in probes.items())
+    rows = index.rows.select("*", F.inline(filed))
+    asking = queries.select("*", F.inline(F.array_distinct(F.concat(*probed))))
+    # There are no more cells than substring values, which is 262,144 over all tables.
+    sizes = materialize(parts_of(rows, "shards").join(parts_of(asking, "blocks"), _CELL))
+    # Each side gets columns of its own, as a cogroup cannot tell shared ones apart.
+    return [side.join(F.broadcast(sizes.toDF(*sizes.columns)), _CELL) for side in (rows, asking)]
+
+
 def _nearest_in_shard(shard: pa.Table, block: pa.Table, k: int, radius: int | None) -> pa.Table:
     found = [[np.empty(0, kind) for kind in (np.int64, np.int64, np.float64, np.int32)]]
     if len(shard) and len(block):
         ids, codes, vectors = shard["vec_id"].to_numpy(), shard["code"].to_numpy(), _matrix(shard)
         tables = None if radius is None else MultiIndex(codes, radius)
+        table = shard["table"][0].as_py() if "table" in shard.column_names else None
         queries = zip(block["vec_id"].to_numpy(), block["code"].to_numpy(), _matrix(block))
         for query_id, code, vector in queries:
             rows = tables.within_radius(code) if tables else np.arange(len(ids))
             rows = rows[ids[rows] != query_id]
+            if table is not None:
+                # A row is in a cell of each table, and only one of them may report it.
+                rows = rows[first_table(codes[rows] ^ code, radius) == table]
             offsets = vectors[rows]
             offsets -= vector
             scores = np.sqrt(np.square(offsets, out=offsets).sum(axis=1))
