@@ -10,6 +10,8 @@ import pytest
 
 from tests.support import rows
 from tests.support.comparison import bag, defined_rows
+from tests.support.sessions import written_plans
+from vulnlake.operators import stacks
 from vulnlake.plans.models import adoption, ecosystems, ratings
 
 
@@ -176,3 +178,13 @@ def test_later_and_repeated_edges_do_not_affect_suggestions(spark, sample_dir, t
     altered = rows.write_tables(tmp_path, dependency_relations=earlier + earlier[::3])
     before, after = (adoption.predict_next_dependencies(spark, d) for d in (sample_dir, altered))
     assert bag(before) == bag(after)
+
+
+def test_the_passes_over_stacks_move_no_ids(spark, awkward_dir, monkeypatch):
+    with written_plans() as plans:
+        result = bag(adoption.cluster_repository_stacks(spark, awkward_dir))
+    passes = [plan for plan in plans if "votes#" in plan]
+    assert passes and not any("repo_id#" in plan or "dependency_id#" in plan for plan in passes)
+
+    monkeypatch.setattr(stacks, "_LIST_LENGTH", 2)
+    assert bag(adoption.cluster_repository_stacks(spark, awkward_dir)) == result
