@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 from statistics import mean
 
@@ -10,7 +11,7 @@ import pytest
 
 from tests.support import rows
 from tests.support.comparison import bag, defined_rows
-from tests.support.sessions import written_plans
+from tests.support.sessions import executed_plan, settings, written_plans
 from vulnlake.operators import stacks
 from vulnlake.plans.models import adoption, ecosystems, ratings
 
@@ -188,3 +189,10 @@ def test_the_passes_over_stacks_move_no_ids(spark, awkward_dir, monkeypatch):
 
     monkeypatch.setattr(stacks, "_LIST_LENGTH", 2)
     assert bag(adoption.cluster_repository_stacks(spark, awkward_dir)) == result
+
+
+def test_candidates_are_not_shuffled_by_their_ids(spark, awkward_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = executed_plan(adoption.predict_next_dependencies(spark, awkward_dir))
+    keys = " ".join(re.findall(r"hashpartitioning\((.*?)\)", plan))
+    assert keys and "repo_id" not in keys and "dependency_id" not in keys
