@@ -12,8 +12,10 @@ from tests.support.comparison import assert_same_rows, bag, defined_rows
 from tests.support.sessions import executed_plan, settings, shuffled_rows, written_plans
 from vulnlake.catalog import all_queries
 from vulnlake.operators.bloom import might_be_among
+from vulnlake.operators.changes import apply_changes, dated_retractions, signed
 from vulnlake.operators.findings import fact_from_matches
 from vulnlake.operators.joins import restricted_to, skew_join
+from vulnlake.operators.repairs import edge_repairs
 from vulnlake.session import materialize
 from vulnlake.sources.gold import FACT
 from vulnlake.sources.tables import Tables
@@ -133,3 +135,29 @@ def test_links_are_made_without_reading_package_names(spark, sample_dir):
 
 def test_failed_snapshots_are_dropped_in_the_scan(spark, sample_dir):
     assert "DataFilters: [isnull(errors" in executed_plan(Tables(spark, sample_dir).entries)
+
+
+def test_rows_that_no_change_touches_stay_out_of_the_shuffle(spark):
+    stored, retracted = spark.range(20_000), signed(spark.range(0, 20_000, 200), -1)
+    with settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
+        left = apply_changes(stored, retracted)
+        dated = dated_retractions(stored.withColumn("age", F.lit(7)), retracted, "age")
+        assert sorted(left.collect()) == [(n,) for n in range(20_000) if n % 200]
+        assert sorted(dated.collect()) == [(n, 7, -1) for n in range(0, 20_000, 200)]
+    assert shuffled_rows(left) < 2000 and shuffled_rows(dated) < 2000
+
+
+def test_sound_edges_stay_out_of_the_shuffle_of_a_repair(spark):
+    edges = spark.range(20_001).select(
+        F.lit(rows.purl_id("app")).alias("parent_id"),
+        (F.col("id") % 20_000).cast("string").alias("child_id"),
+        F.lit("1.0").alias("version"),
+        F.lit(1).alias("depth"),
+        F.lit(rows.at()).alias("detected_at"),
+        F.col("id").alias("load_id"),
+    )
+    with settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
+        repairs = edge_repairs(edges)
+        (repair,) = repairs.collect()
+    assert (repair.load_id, repair.delta, repair.problem) == (20_000, -1, "repeated edge")
+    assert shuffled_rows(repairs) < 2000

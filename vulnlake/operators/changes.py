@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vulnlake.operators.bloom import might_be_among
+from vulnlake.operators.evaluation import computed_once
 from vulnlake.operators.joins import skew_join
 from vulnlake.session import materialize
 
@@ -62,15 +64,18 @@ def added_rows(changes: DataFrame) -> DataFrame:
 def apply_changes(rows: DataFrame, changes: DataFrame) -> DataFrame:
     """The rows after the changes, which are read twice.
 
-    Only the rows that share a hash with a change are regrouped. While those hashes are few enough
-    to broadcast, no other row is shuffled.
+    Only the rows that share a hash with a change are regrouped. A Bloom filter of those hashes
+    keeps nearly all other rows out of the shuffle, also where they are too many to broadcast.
     """
-    digest = F.xxhash64(*rows.columns).alias("_digest")
-    changed = materialize(changes.select(digest).distinct())
-    untouched, touched = (
-        skew_join(rows.select("*", digest), changed, "_digest", how).select(rows.columns)
+    digest = F.xxhash64(*rows.columns)
+    changed = materialize(changes.select(digest.alias("_digest")).distinct())
+    hashed = computed_once(rows, _digest=digest)
+    is_likely = might_be_among(F.col("_digest"), changed)
+    spared, touched = (
+        skew_join(hashed.where(is_likely), changed, "_digest", how).select(rows.columns)
         for how in ("left_anti", "left_semi")
     )
+    untouched = hashed.where(~is_likely).select(rows.columns).union(spared)
     return untouched.unionByName(added_rows(net_changes(signed(touched), changes)))
 
 
@@ -86,9 +91,12 @@ def dated_retractions(rows: DataFrame, changes: DataFrame, age: str) -> DataFram
     ``rows`` have that further column, and the changes lack it. The latest copies go first.
     """
     content = F.struct(changes.drop(DELTA).columns).alias("_content")
-    owed = retractions(changes).select(content, DELTA)
+    owed = materialize(retractions(changes).select(content, DELTA))
+    stored = rows.select(content, age)
+    digest = F.xxhash64(F.col("_content").cast(stored.schema["_content"].dataType.simpleString()))
+    is_likely = might_be_among(F.col("_digest"), owed.select(digest.alias("_digest")))
     stock = (
-        skew_join(rows.select(content, age), owed, "_content")
+        skew_join(computed_once(stored, _digest=digest).where(is_likely), owed, "_content")
         .groupBy("_content", age, DELTA)
         .agg(F.count("*").alias("_copies"))
     )

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vulnlake.functions.identity import canonical_uuid, is_uuid
+from vulnlake.operators.bloom import might_be_among
 from vulnlake.operators.changes import DELTA, difference, net_changes, signed
+from vulnlake.operators.evaluation import computed_once
 from vulnlake.operators.joins import skew_join
 from vulnlake.schemas import DOUBLE, SILVER, TIMESTAMP
 from vulnlake.session import materialize
@@ -28,8 +30,9 @@ def edge_repairs(edges: DataFrame) -> DataFrame:
     parent = F.col("parent_id")
     mended = F.coalesce(canonical_uuid(parent), parent).alias("parent_id")
     others = [name for name in SILVER["dependency_relations"].names if name != "parent_id"]
-    keyed = edges.withColumn("edge", F.struct(mended, *others))
+    edge = F.struct(mended, *others)
     is_flawed = ~F.coalesce(canonical_uuid(parent) == parent, F.lit(False))
+    keyed = _suspects(edges, edge, is_flawed).withColumn("edge", edge)
     best = F.min(F.struct(is_flawed.alias("is_flawed"), "load_id"))
     faulty = materialize(
         keyed.groupBy("edge")
@@ -64,6 +67,21 @@ def revision_repairs(
     return {"advisories": removed(advisories, "_row_id")} | of_children
 
 
+def _suspects(rows: DataFrame, content: Column, is_flawed: Column) -> DataFrame:
+    """All rows that are flawed or share their ``content`` with another, and few besides.
+
+    Only a hash of each row is shuffled to find them.
+    """
+    hashed = computed_once(rows, digest=F.xxhash64(content))
+    digests = materialize(
+        hashed.groupBy("digest")
+        .agg(((F.count("*") > 1) | F.bool_or(is_flawed)).alias("is_suspect"))
+        .where("is_suspect")
+        .select("digest")
+    )
+    return materialize(hashed.where(might_be_among(F.col("digest"), digests)).select(rows.columns))
+
+
 def _surplus_revisions(advisories: DataFrame, children: Mapping[str, DataFrame]) -> DataFrame:
     """Child rows are compared by two sums of hashes, so that no task gathers a revision's rows."""
 

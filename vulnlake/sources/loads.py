@@ -299,7 +299,8 @@ class LoadTable:
 
 def _of_loads(rows: DataFrame, loads: DataFrame) -> DataFrame:
     """Lines that name no load belong together, so here null is a load like any other."""
-    return with_keys_of(rows, loads.select("load_id"))
+    # Written out, the loads are known to be few, and the rows are not shuffled to meet them.
+    return with_keys_of(rows, materialize(loads.select("load_id").distinct()))
 
 
 def _differing_loads(rows: DataFrame, stored: DataFrame) -> DataFrame:
