@@ -32,6 +32,7 @@ from vulnlake.streaming.runner import Pace
 from vulnlake.streaming.watch import stream_bronze_files
 
 EDGES = "dependency_relations"
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def land(root: Path, name: str, *lines: str, table: str = EDGES) -> Path:
@@ -270,3 +271,31 @@ def test_the_audit_keeps_the_failing_rows(spark, awkward_dir, tmp_path):
     silver_integrity_audit(spark, awkward_dir, str(tmp_path))
     orphans = spark.read.parquet(f"{tmp_path}/orphan_vulnerability")
     assert set(bag(orphans.select("_parent_id", "copies"))) == {("orphan", 1)}
+
+
+@pytest.fixture
+def many_files(spark, tmp_path):
+    """The number of some landed files, in a session that leaves their listing to Spark."""
+    count = 8 * max(spark.sparkContext.defaultParallelism, 16)
+    for number in range(count):
+        land(tmp_path, f"{number}.a.jsonl", edge_line("a"))
+    with settings(spark, {LISTING_TASKS: "1"}):
+        spark.conf.unset(LISTING_TASKS)
+        yield count
+
+
+def widest_stage(spark, query) -> int:
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(query.runId))
+    stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+    return max(stage.numTasks for stage in stages if stage)
+
+
+def test_an_ingest_starts_no_task_for_each_file(spark, tmp_path, many_files, monkeypatch):
+    queries = []
+    monkeypatch.setattr(ingest, "await_all", queries.extend)
+    resume(spark, tmp_path)
+    (query,) = queries
+    query.awaitTermination()
+    assert parents(spark, tmp_path) == "a" * many_files
+    assert widest_stage(spark, query) < many_files / 2

@@ -54,10 +54,18 @@ def build_session(
     """Start or join a session. Without ``master``, the one given to spark-submit is used."""
     builder = SparkSession.builder.appName("vulnlake").config(map={**SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    # A scan of many paths would otherwise start a task for each, just to list it.
+    limit_listing_tasks(spark)
+    return spark
+
+
+def limit_listing_tasks(spark: SparkSession) -> None:
+    """Have a few tasks list the paths of a scan, unless the session says how many.
+
+    Spark would otherwise start a task for each path, whose report to the driver is many times
+    the size of what it has found.
+    """
     if spark.conf.get(_LISTING_TASKS, None) is None:
         spark.conf.set(_LISTING_TASKS, max(spark.sparkContext.defaultParallelism, 16))
-    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

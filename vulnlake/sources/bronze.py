@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vulnlake.session import run_each
+from vulnlake.session import limit_listing_tasks, run_each
 from vulnlake.sources.files import Folder, Listed, Note, literal_path
 
 # Spark's default format would cut timestamps to milliseconds.
@@ -120,6 +120,7 @@ def read_bronze(
     root, prefix = Folder(spark, bronze), "" if load_id is None else f"{load_id}."
     names = (entry.name for entry in _finished(root, table, prefix) if ".jsonl" in entry.name)
     paths = [literal_path((root / table / name).path) for name in names]
+    limit_listing_tasks(spark)
     return spark.read.schema(schema).option("timeZone", "UTC").json(paths)
 
 
@@ -138,6 +139,7 @@ def read_landed_lines(
 ) -> DataFrame:
     """The lines of some files or folders of a table, in the shape of :func:`read_bronze_lines`."""
     paths = [literal_path(f"{bronze}/{table}/{name}") for name in names]
+    limit_listing_tasks(spark)
     return _located(spark.read.text(paths, recursiveFileLookup=True), table)
 
 
