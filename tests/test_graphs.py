@@ -149,6 +149,34 @@ def test_small_ancestor_counts_are_exact(tangled):
     assert {row.name: row.ancestors for row in result.collect()} == expected
 
 
+def test_full_sketches_equal_those_of_the_true_ancestors(spark, tangled):
+    backward = {link[::-1] for link in tangle()}
+    pairs = [(name, other) for name in vertices_of(backward) for other in distances(backward, name)]
+    expected = (
+        frame(spark, "name string, other string", pairs)
+        .groupBy("name", "other")
+        .agg(F.theta_sketch_agg("other", 4).alias("sketch"))
+        .groupBy("name")
+        .agg(F.theta_sketch_estimate(F.theta_union_agg("sketch", 4)) - 1)
+    )
+    result = graphs.estimate_ancestors(tangled, precision=4).join(tangled.vertices, "id")
+    assert any(len(distances(backward, name)) > 2**4 for name in vertices_of(backward))
+    assert bag(result.select("name", "ancestors")) == bag(expected)
+
+
+def test_a_vertex_passes_on_only_the_hashes_that_are_new_to_it(spark):
+    held = [(1, n) for n in range(50)] + [(2, n) for n in range(48)] + [(3, 99)]
+    state = (
+        frame(spark, "id bigint, item bigint", held)
+        .groupBy("id")
+        .agg(F.theta_sketch_agg("item", 10).alias("sketch"))
+        .withColumn("news", F.when(F.col("id") == 1, F.col("sketch")))
+    )
+    routes = frame(spark, "id bigint, dst bigint", [(1, 2), (2, 3)])
+    after = graphs._pass_on_news(state, routes, steps=2, precision=10)
+    assert dict(after.select("id", F.theta_sketch_estimate("news")).dropna().collect()) == {3: 2}
+
+
 def test_pagerank_equals_plain_power_iteration(spark, awkward_dir):
     links = [(a, b) for a, b, _ in bag(defined_rows(awkward_dir, "repository_links")) if a != b]
     names = {row[0] for row in bag(defined_rows(awkward_dir, "snapshot_units"))}

@@ -16,12 +16,15 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vulnlake.operators.evaluation import computed_once
 from vulnlake.operators.joins import skew_join
 from vulnlake.operators.ordering import numbered
 from vulnlake.session import materialize, release, run_together
 
 # Steps that are planned as one job. More save job starts but may overshoot the last needed step.
 _STEPS_PER_PASS = 5
+# Until sketches have been stored once, all that arrives counts as new, so that pass is shorter.
+_FIRST_SKETCH_STEPS = 3
 _PASSES_BEFORE_SHORTCUTS = 4
 _SHORTCUT_LEVELS = 24
 _RANDOM_MARKS = 3
@@ -74,7 +77,6 @@ def propagate(
     combine: Callable[[Column], Column],
     *,
     count_hops: bool = False,
-    is_bulky: bool = False,
 ) -> DataFrame:
     """Let values flow from ``src`` to ``dst`` until no vertex learns anything new.
 
@@ -85,8 +87,6 @@ def propagate(
         links: ``src`` and ``dst``. Like ``values``, it is read repeatedly.
         combine: An aggregate that ignores nulls, repeats and order, such as ``min``.
         count_hops: Add 1 to a value for each link that it crosses.
-        is_bulky: The values are large and often equal, so the size of their files understates
-            them. This keeps Spark from broadcasting them on the strength of it.
     """
     names = [name for name in values.columns if name != "id"]
     carried = {name: F.col(name) + F.col("hops") if count_hops else F.col(name) for name in names}
@@ -101,8 +101,6 @@ def propagate(
         return _winning_links(links, state, combine) if count_hops else links
 
     for routes in _routes_by_pass(values.select("id"), links, worthwhile_links):
-        if is_bulky:
-            senders = senders.hint("merge")
         for _ in range(_STEPS_PER_PASS - 1):
             senders = skew_join(routes, senders, "id").groupBy(receiver).agg(*combined)
         messages = skew_join(routes, senders, "id").select("dst", "hops", *names)
@@ -328,15 +326,55 @@ def pagerank(graph: Graph, damping: float, iterations: int) -> DataFrame:
 def estimate_ancestors(graph: Graph, precision: int) -> DataFrame:
     """For each ``id``, about how many other vertices (``ancestors``) can reach it.
 
-    Each vertex passes on a theta sketch of those behind it, of at most ``2 ** precision`` hashes.
-    Smaller sets are exact; for larger ones the standard error is ``2 ** (-precision / 2)``.
+    Each vertex keeps a theta sketch of those behind it, of at most ``2 ** precision`` hashes, and
+    passes on only the hashes that are new to it. Smaller sets are exact; for larger ones the
+    standard error is ``2 ** (-precision / 2)``.
     """
-    sketches = materialize(
-        graph.vertices.groupBy("id").agg(F.theta_sketch_agg("name", precision).alias("sketch"))
-    )
-    union = partial(F.theta_union_agg, lgNomEntries=precision)
-    merged = propagate(sketches, graph.links, union, is_bulky=True)
-    return merged.select("id", (F.theta_sketch_estimate("sketch") - 1).alias("ancestors"))
+    own = graph.vertices.groupBy("id").agg(F.theta_sketch_agg("name", precision).alias("sketch"))
+    state, steps = materialize(own.withColumn("news", F.col("sketch"))), _FIRST_SKETCH_STEPS
+    for routes in _routes_by_pass(graph.vertices, graph.links, lambda: graph.links):
+        onward = routes.where(F.col("hops") > 0).select("id", "dst")
+        earlier, state = state, materialize(_pass_on_news(state, onward, steps, precision))
+        release(earlier)
+        if state.where(F.col("news").isNotNull()).isEmpty():
+            break
+        steps = _STEPS_PER_PASS
+    return state.select("id", (F.theta_sketch_estimate("sketch") - 1).alias("ancestors"))
+
+
+def _pass_on_news(state: DataFrame, routes: DataFrame, steps: int, precision: int) -> DataFrame:
+    """Each ``id`` with its ``sketch`` after so many steps, and the ``news`` it has yet to send.
+
+    The sketches are shuffled once for all steps. A vertex drops what it had when the pass began,
+    and what its sketch has no room for, as no vertex beyond it has room for that either.
+    """
+    gather = partial(F.theta_union_agg, lgNomEntries=precision)
+    unite = partial(F.theta_union, lgNomEntries=precision)
+    # The joins would add these filters to only some copies, which then could not share a shuffle.
+    routes = routes.where(F.col("dst").isNotNull())
+    state = state.where(F.col("id").isNotNull() & F.col("sketch").isNotNull())
+    # Sketches are often equal, so the size of their files would mislead Spark into a broadcast.
+    known = state.select("id", F.col("sketch").alias("known")).hint("merge")
+    senders = state.where(F.col("news").isNotNull()).select("id", "news")
+
+    def arrivals(senders: DataFrame) -> DataFrame:
+        messages = skew_join(routes, senders.hint("merge"), "id")
+        return messages.groupBy(F.col("dst").alias("id")).agg(gather("news").alias("arrived"))
+
+    def news_since(before: str) -> Column:
+        is_changed = F.col("sketch") != F.col(before)
+        return F.when(is_changed, F.theta_difference("sketch", before)).alias("news")
+
+    sent = []
+    for _ in range(steps - 1):
+        heard = computed_once(arrivals(senders).join(known, "id"), sketch=unite("known", "arrived"))
+        senders = heard.where("sketch != known").select("id", news_since("known"))
+        sent.append(senders)
+    all_sent = reduce(DataFrame.union, sent).groupBy("id").agg(gather("news").alias("sent"))
+    merged = known.join(all_sent, "id", "left").join(arrivals(senders), "id", "left")
+    merged = computed_once(merged, told=F.coalesce(unite("known", "sent"), "known"))
+    merged = computed_once(merged, sketch=F.coalesce(unite("told", "arrived"), "told"))
+    return merged.select("id", "sketch", news_since("told"))
 
 
 def ancestor_bitmaps(graph: Graph, max_links: int) -> DataFrame:
