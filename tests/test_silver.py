@@ -28,7 +28,7 @@ from vulnlake.sources.silver import quarantine_table, silver_table
 from vulnlake.sources.tables import read_table
 from vulnlake.streaming import ingest
 from vulnlake.streaming.edges import stream_edge_lifetimes
-from vulnlake.streaming.runner import Pace
+from vulnlake.streaming.runner import Pace, start_batches
 from vulnlake.streaming.watch import stream_bronze_files
 
 EDGES = "dependency_relations"
@@ -299,3 +299,12 @@ def test_an_ingest_starts_no_task_for_each_file(spark, tmp_path, many_files, mon
     query.awaitTermination()
     assert parents(spark, tmp_path) == "a" * many_files
     assert widest_stage(spark, query) < many_files / 2
+
+
+def test_a_watch_starts_no_task_for_each_file(spark, tmp_path, many_files):
+    lines = stream_bronze_files(spark, f"{tmp_path}/bronze", EDGES, f"{tmp_path}/ledger")
+    counts, checkpoint = [], f"{tmp_path}/checkpoint"
+    query = start_batches(lines, lambda batch, _: counts.append(batch.count()), checkpoint, Pace())
+    query.awaitTermination()
+    assert counts == [many_files]
+    assert widest_stage(spark, query) < many_files / 2
