@@ -9,12 +9,14 @@ from random import Random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import rows
 from tests.support.bucket import on_bucket
 from tests.support.comparison import assert_same_rows, bag, defined_rows, records
-from tests.support.sessions import frame
+from tests.support.sessions import frame, settings
 from vulnlake.operators import changes
+from vulnlake.operators.key_ranges import FILE_NO, dealt_to_files
 from vulnlake.plans.gold.refresh import refresh_fact_incrementally
 from vulnlake.plans.silver.compaction import compact_silver, import_history, run_compaction
 from vulnlake.schemas import BIGINT, STRING, record
@@ -222,3 +224,14 @@ def test_resumed_followers_equal_fresh_ones_after_loads_shrink(
     fresh = rows.write_tables(tmp_path / "fresh", **awkward_rows | shrunk)
     for name, result in zip([*(job.__name__ for job in streams), FACT], follow(), strict=True):
         assert_same_rows(result.drop("refresh_no"), defined_rows(fresh, name))
+
+
+def test_a_task_sorts_a_bounded_part_of_a_table_however_few_partitions_are_set(spark):
+    place = F.struct(F.lit("file").alias("file_path"), F.col("id").alias("row_index"))
+    key = F.greatest("id", F.lit(299_999))
+    table = spark.range(600_000).select(key.alias("key"), place.alias("place"))
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        dealt = dealt_to_files(table, ["key"], 50_000)
+        files = dealt.groupBy(F.spark_partition_id(), FILE_NO).count().collect()
+    assert sorted(row[1:] for row in files) == [(number, 50_000) for number in range(1, 13)]
+    assert max(Counter(task for task, _, _ in files).values()) <= 4

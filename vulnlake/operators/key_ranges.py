@@ -17,6 +17,9 @@ from vulnlake.session import materialize
 
 FILE_NO = "file_no"
 
+# A task sorts about so many rows, or one file if that has more, however large the table is.
+_ROWS_PER_TASK = 200_000
+
 
 def dealt_to_files(rows: DataFrame, keys: Sequence[str], target_rows: int) -> DataFrame:
     """The rows with a ``file_no`` from 1, each file's together in one task and in key order.
@@ -51,11 +54,23 @@ def dealt_to_files(rows: DataFrame, keys: Sequence[str], target_rows: int) -> Da
         .select("_key", "_piece", (F.sum("_rows").over(in_key) - F.col("_rows")).alias("_within"))
     )
 
-    placed = skew_join(keyed.join(pieces, ["_key", "_piece"], "left"), starts, "_key")
-    number = F.floor((F.col("_before") + F.zeroifnull("_within")) / target_rows) + 1
+    (total,) = starts.select(F.zeroifnull(F.sum("_rows"))).first()
+    tasks = total // _ROWS_PER_TASK + 1
+    # A key or piece has at most ``target_rows`` rows, so this join has no hot key.
+    unit, within = ["_key", "_within"], F.zeroifnull("_within")
+    number = (F.floor((F.col("_before") + within) / target_rows) + 1).cast("int").alias(FILE_NO)
+    contents, numbers = (
+        side.withColumn("_within", within).repartition(tasks, *unit)
+        for side in (
+            keyed.join(pieces, ["_key", "_piece"], "left").drop("_piece", *keys),
+            starts.join(pieces, "_key", "left").select(*unit, number),
+        )
+    )
     return (
-        placed.select(*rows.drop("place").columns, number.cast("int").alias(FILE_NO))
-        .repartition(FILE_NO)
+        contents.join(numbers.hint("merge"), unit)
+        .select("*", "_key.*")
+        .select(*rows.drop("place").columns, FILE_NO)
+        .repartitionById(tasks, FILE_NO)
         .sortWithinPartitions(FILE_NO, *keys)
     )
 
