@@ -308,3 +308,22 @@ def test_a_watch_starts_no_task_for_each_file(spark, tmp_path, many_files):
     query.awaitTermination()
     assert counts == [many_files]
     assert widest_stage(spark, query) < many_files / 2
+
+
+def test_all_lines_are_read_without_fetching_each_file_name(spark, tmp_path, monkeypatch):
+    land(tmp_path, "1.a.jsonl", "plain")
+    land(tmp_path, "2.a b+c.jsonl/part-0.gz", "in a folder")
+    land(tmp_path, "3.attempt-1.jsonl", "only named like an attempt")
+    land(tmp_path, "4.own.jsonl.attempt-1/part-0", "committed")
+    Folder(spark, f"{tmp_path}/bronze/_commits/4.own.jsonl").write_marker(
+        {"folder": "4.own.jsonl.attempt-1"}
+    )
+    # A made-up broken archive, which would fail any scan that opened it.
+    land(tmp_path, "4.own.jsonl.attempt-0/part-0.gz", "stopped").write_bytes(b"no archive")
+    land(tmp_path, "_upload=5/5.a.jsonl", "hidden")
+
+    walked, entries = [], Folder.entries
+    monkeypatch.setattr(Folder, "entries", lambda self: walked.append(self.name) or entries(self))
+    lines = read_bronze_lines(spark, f"{tmp_path}/bronze").collect()
+    assert sorted(row.load_id for row in lines) == [1, 2, 3, 4]
+    assert EDGES not in walked

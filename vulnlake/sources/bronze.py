@@ -7,16 +7,17 @@ load, and commits them all by one marker, so that a stopped load is not seen in
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vulnlake.session import limit_listing_tasks, run_each
-from vulnlake.sources.files import Folder, Listed, Note, literal_path
+from vulnlake.sources.files import ATTEMPT, Folder, Listed, Note, literal_path
 
 # Spark's default format would cut timestamps to milliseconds.
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
@@ -127,10 +128,8 @@ def read_bronze(
 def read_bronze_lines(spark: SparkSession, bronze: str) -> DataFrame:
     """Every line of every landed file in every folder, with where and when it landed."""
     root = Folder(spark, bronze)
-    scans = [
-        read_landed_lines(spark, bronze, table, [entry.name for entry in _finished(root, table)])
-        for table in sorted(entry.name for entry in root.entries() if entry.is_folder)
-    ]
+    tables = sorted(entry.name for entry in root.entries() if entry.is_folder)
+    scans = [_table_lines(root, table) for table in tables]
     return reduce(DataFrame.union, scans) if scans else spark.createDataFrame([], _LINES)
 
 
@@ -168,10 +167,29 @@ def _load_name(load_id: int, writer: str) -> str:
     return f"{load_id}.{writer}.jsonl"
 
 
-def _located(text: DataFrame, folder: str) -> DataFrame:
+def _table_lines(bronze: Folder, table: str) -> DataFrame:
+    """Spark lists the table's folder in one go, which is far faster than naming each file to it.
+
+    Only the attempts that were committed before that listing are read, as only those are whole.
+    """
+    folder = bronze / table
+    committed = [name for name in folder.attempts() if not bronze.is_unfinished(name)]
+    limit_listing_tasks(bronze.spark)
+    text = bronze.spark.read.text(literal_path(folder.path), recursiveFileLookup=True)
+    hidden_or_attempt = rf"^(_|[^/]*{re.escape(ATTEMPT)}[^/]*(?=/))"
+    # This filter chooses whole files, so the others are never opened.
+    is_landed = F.regexp_extract(_file_name(table), hidden_or_attempt, 1).isin("", *committed)
+    return _located(text.where(is_landed), table)
+
+
+def _file_name(folder: str) -> Column:
     # The path is a URI, in which a plus stands for itself and not for a space.
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    file_name = F.substring_index(path, f"/{folder}/", -1)
+    return F.substring_index(path, f"/{folder}/", -1)
+
+
+def _located(text: DataFrame, folder: str) -> DataFrame:
+    file_name = _file_name(folder)
     columns = [
         F.lit(folder).alias("folder"),
         file_name.alias("file_name"),

@@ -28,10 +28,12 @@ Note = dict[str, Any]
 
 _LONGEST_NAME = 200
 _MARKERS = "_commits"
-_ATTEMPT = ".attempt-"
+
+# What stands between the name of an entry and that of an attempt at it.
+ATTEMPT = ".attempt-"
 
 # The names of this run's attempts share a random part, by which it knows what it may remove.
-_OWN_ATTEMPT = f"{_ATTEMPT}{uuid.uuid4().hex[:16]}-"
+_OWN_ATTEMPT = f"{ATTEMPT}{uuid.uuid4().hex[:16]}-"
 _ATTEMPT_NUMBERS = itertools.count()
 
 # A local file system does not create files exclusively, so threads take turns.
@@ -128,6 +130,13 @@ class Folder:
             if not (name := status.getPath().getName()).startswith(("_", ".")):
                 yield Listed(name, status.isDirectory(), status.getLen())
 
+    def attempts(self) -> list[str]:
+        """The names of the attempts in this folder, found without fetching its other entries."""
+        system, path = self._handle
+        pattern = self.spark.sparkContext._jvm.org.apache.hadoop.fs.GlobFilter(f"*{ATTEMPT}*")
+        statuses = system.listStatus(path, pattern)
+        return [status.getPath().getName() for status in statuses if status.isDirectory()]
+
     def write_text(self, text: str, *, overwrite: bool = False) -> None:
         """Make a small file at this path."""
         system, path = self._handle
@@ -210,7 +219,7 @@ class Folder:
 
     def is_unfinished(self, entry: str) -> bool:
         """Whether something in this folder is an attempt that has not been committed."""
-        name, is_attempt, _ = entry.rpartition(_ATTEMPT)
+        name, is_attempt, _ = entry.rpartition(ATTEMPT)
         return bool(is_attempt) and (self.note(name) or {}).get("folder") != entry
 
     def remove_own(self) -> bool:
