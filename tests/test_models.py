@@ -8,11 +8,13 @@ from statistics import mean
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from tests.support import rows
 from tests.support.comparison import bag, defined_rows
-from tests.support.sessions import executed_plan, settings, written_plans
-from vulnlake.operators import stacks
+from tests.support.sessions import executed_plan, frame, settings, written_plans
+from vulnlake.operators import learning, stacks
 from vulnlake.plans.models import adoption, ecosystems, ratings
 
 
@@ -196,3 +198,11 @@ def test_candidates_are_not_shuffled_by_their_ids(spark, awkward_dir):
         plan = executed_plan(adoption.predict_next_dependencies(spark, awkward_dir))
     keys = " ".join(re.findall(r"hashpartitioning\((.*?)\)", plan))
     assert keys and "repo_id" not in keys and "dependency_id" not in keys
+
+
+def test_two_labels_are_predicted_in_a_session_that_has_observed_a_query(spark):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    given = [("train", [label], label) for label in ("low", "high")] * 10
+    examples = frame(spark, "role string, tokens array<string>, target string", given)
+    result = learning.classify(examples.repartition(2), learning.logistic_regression, fallback="")
+    assert bag(result.select("target", "prediction")) == {("low", "low"): 10, ("high", "high"): 10}

@@ -15,6 +15,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vulnlake.session import work_folder
+
 _FEATURES = 2**16
 
 
@@ -43,6 +45,12 @@ def classify(
     label_number = F.array_position(F.lit(labels), F.col("target")) - 1
     learner = classifier(sum(row["count"] for row in counts))
     model = learner.fit(_with_features(training).withColumn("label", label_number))
+    if len(labels) == 2:
+        # The training summary of a binary model holds the session, which cannot be sent to the
+        # executors once it has observed a query. A stored model comes back without its summary.
+        folder = work_folder(examples.sparkSession, "model")
+        model.save(folder)
+        model = type(model).load(folder)
     model.setRawPredictionCol("").setProbabilityCol("")
     label = F.get(F.lit(labels), F.col("prediction").cast("int"))
     return model.transform(_with_features(examples)).withColumn("prediction", label)
