@@ -310,6 +310,38 @@ def test_a_watch_starts_no_task_for_each_file(spark, tmp_path, many_files):
     assert widest_stage(spark, query) < many_files / 2
 
 
+def watched_by_task(spark, root) -> list:
+    """Each line that a watch delivers, with the ``task`` that has read it."""
+    delivered = []
+
+    def keep(batch, _):
+        delivered.extend(batch.withColumn("task", F.spark_partition_id()).collect())
+
+    lines = stream_bronze_files(spark, f"{root}/bronze", EDGES, f"{root}/ledger")
+    start_batches(lines, keep, f"{root}/checkpoint", Pace()).awaitTermination()
+    return delivered
+
+
+def test_a_watch_packs_small_files_and_still_splits_large_ones(spark, tmp_path, many_files):
+    long_lines = [edge_line(f"{number:01000d}") for number in range(1024)]
+    land(tmp_path, f"{many_files}.large.jsonl", *long_lines)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "256k"}):
+        delivered = watched_by_task(spark, tmp_path)
+    small = [row for row in delivered if row.load_id != many_files]
+    large = [row for row in delivered if row.load_id == many_files]
+    assert sorted(row.load_id for row in small) == list(range(many_files))
+    assert sorted(row.line for row in large) == long_lines
+    assert len({row.task for row in small}) == spark.sparkContext.defaultParallelism
+    assert len({row.task for row in large}) > 4
+
+
+def test_more_small_files_get_more_tasks(spark, tmp_path, many_files, monkeypatch):
+    monkeypatch.setattr("vulnlake.sources.bronze._SMALL_FILES_PER_TASK", 2)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "256k"}):
+        delivered = watched_by_task(spark, tmp_path)
+    assert (len(delivered), len({row.task for row in delivered})) == (many_files, many_files / 2)
+
+
 def test_all_lines_are_read_without_fetching_each_file_name(spark, tmp_path, monkeypatch):
     land(tmp_path, "1.a.jsonl", "plain")
     land(tmp_path, "2.a b+c.jsonl/part-0.gz", "in a folder")

@@ -7,6 +7,7 @@ load, and commits them all by one marker, so that a stopped load is not seen in
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import reduce
@@ -28,6 +29,10 @@ ROUTED = "routed"
 # A gzipped file is read by one task. Above this size its lines are dealt out for parsing.
 _LARGE_GZIP_BYTES = 32 << 20
 
+# One task may read so many files of up to this size, which together fill an ordinary split.
+_SMALL_FILES_PER_TASK = 1024
+_SMALL_FILE_BYTES = 128 << 10
+
 _LINES = "folder string, file_name string, load_id bigint, landed_at timestamp, line string"
 
 
@@ -136,10 +141,16 @@ def read_bronze_lines(spark: SparkSession, bronze: str) -> DataFrame:
 def read_landed_lines(
     spark: SparkSession, bronze: str, table: str, names: Sequence[str]
 ) -> DataFrame:
-    """The lines of some files or folders of a table, in the shape of :func:`read_bronze_lines`."""
+    """The lines of some files or folders of a table, in the shape of :func:`read_bronze_lines`.
+
+    Spark counts every file as at least 4 MB, so it would start a task, with its report to the
+    driver and its output file, for every few small ones. Those are packed into fewer tasks.
+    """
     paths = [literal_path(f"{bronze}/{table}/{name}") for name in names]
     limit_listing_tasks(spark)
-    return _located(spark.read.text(paths, recursiveFileLookup=True), table)
+    cores = spark.sparkContext.defaultParallelism
+    small_file_tasks = max(cores, math.ceil(len(paths) / _SMALL_FILES_PER_TASK))
+    return _located(spark.read.text(paths, recursiveFileLookup=True), table, small_file_tasks)
 
 
 def landed_files(spark: SparkSession, bronze: str, table: str) -> Iterator[LandedFile]:
@@ -188,7 +199,7 @@ def _file_name(folder: str) -> Column:
     return F.substring_index(path, f"/{folder}/", -1)
 
 
-def _located(text: DataFrame, folder: str) -> DataFrame:
+def _located(text: DataFrame, folder: str, small_file_tasks: int | None = None) -> DataFrame:
     file_name = _file_name(folder)
     columns = [
         F.lit(folder).alias("folder"),
@@ -201,4 +212,10 @@ def _located(text: DataFrame, folder: str) -> DataFrame:
     is_gzipped = F.col("_metadata.file_name").endswith(".gz")
     is_large = is_gzipped & (F.col("_metadata.file_size") > _LARGE_GZIP_BYTES)
     dealt_out = text.where(is_large).select(columns).hint("rebalance")
-    return text.where(~is_large).select(columns).union(dealt_out)
+    others = text.where(~is_large)
+    if small_file_tasks is None:
+        return others.select(columns).union(dealt_out)
+    # Coalescing takes no account of sizes, so the splits of larger files stay out of it.
+    is_small = F.col("_metadata.file_size") <= _SMALL_FILE_BYTES
+    packed = others.where(is_small).select(columns).coalesce(small_file_tasks)
+    return others.where(~is_small).select(columns).union(packed).union(dealt_out)
