@@ -175,3 +175,8 @@ def test_the_sample(spark, sample_dir):
     digests = [sha256(notation(groups)) if groups else "" for groups in grouped]
     assert [row["groups_sha256"] for row in rows] == digests
     assert "Exchange" not in executed_plan(result)
+
+
+def test_a_text_that_ends_in_the_space_mark_leaves_the_next_one_whole():
+    texts = ["marked▁", "²following"]
+    assert spelled(aligner(), *texts) == ["", notation(plain_groups(texts[1]))]

@@ -203,6 +203,8 @@ class Aligner:
         offsets, buffer = _buffers(distinct)
         data, ends = np.frombuffer(buffer, np.uint8), offsets[unknown + 1]
         is_closed = _is_no_white_space(data[ends - 2], data[ends - 1]) & self._is_cut
+        # So would one that ends in U+2581, which B takes for a space.
+        is_closed &= ~pc.ends_with(distinct, "\u2581").to_numpy(zero_copy_only=False)[unknown]
         together = itertools.batched(unknown[is_closed].tolist(), _WORDS_PER_CALL)
         for places in (*together, *unknown[~is_closed, None].tolist()):
             if len(self._memo) >= _REMEMBERED_WORDS:
