@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.support import rows
 from tests.support.bucket import on_bucket
 from tests.support.comparison import assert_same_rows, bag, defined_rows, records
-from tests.support.sessions import frame, settings
+from tests.support.sessions import frame, settings, written_plans
 from vulnlake.operators import changes
 from vulnlake.operators.key_ranges import FILE_NO, dealt_to_files
 from vulnlake.plans.gold.refresh import refresh_fact_incrementally
@@ -169,6 +169,21 @@ def test_a_compaction_that_stops_or_meets_an_append(spark, tmp_path, monkeypatch
     assert (set(tmp_path.rglob("*")), bag(table.read())) == (before, everything)
 
 
+@pytest.mark.parametrize("keys", [[], [*[None] * 9, *["hot"] * 13, "", *"aabcdé"]])
+def test_a_compaction_knows_its_ranges_without_reading_its_files(spark, tmp_path, keys):
+    table = table_at(spark, tmp_path)
+    table.append(frame(spark, DDL, [(key, None, None) for key in keys]), "only")
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}), written_plans() as plans:
+        table.compact(4)
+    assert not any("/compacted=" in plan for plan in plans)
+
+    key = F.struct("key")
+    stored = table.compacted().groupBy(FILE_NO).agg(F.min(key), F.max(key), F.count("*"))
+    (ranges,) = tmp_path.glob("table.details/compacted=*/ranges")
+    assert sorted(spark.read.parquet(str(ranges)).collect()) == sorted(stored.collect())
+    assert bag(table.read().select("key")) == Counter((key,) for key in keys)
+
+
 def test_compacted_silver_has_every_key_where_it_says(spark, awkward_rows, awkward_dir, tmp_path):
     result = records(compact_silver(spark, awkward_dir, on_bucket(spark, tmp_path), target_rows=12))
     for name, time in {"components": "last_update", EDGES: "detected_at"}.items():

@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tests.support import rows
 from tests.support.bucket import on_bucket
 from tests.support.comparison import assert_same_rows, bag, defined_rows, records
+from tests.support.sessions import frame, settings, written_plans
 from vulnlake.cli import main
+from vulnlake.operators import dimensions
 from vulnlake.plans.gold import correction
+from vulnlake.plans.gold.build import publish_gold
+from vulnlake.plans.silver.compaction import import_history
 from vulnlake.plans.silver.repair import removed_rows, run_repair
 from vulnlake.schemas import SILVER
 from vulnlake.sources.gold import GOLD_KEYS, QUARANTINED_EDGES, Release
 from vulnlake.sources.loads import LoadTable
 from vulnlake.sources.silver import silver_table
-from vulnlake.sources.tables import read_table
+from vulnlake.sources.tables import Tables, read_table
 
 EDGES = "dependency_relations"
 APP = rows.component("github", "app", rows.at(), "url")
@@ -93,3 +99,36 @@ def test_a_repair_that_stops_twice_applies_each_change_once(spark, tmp_path, mon
 
     assert run_repair(spark, silver, gold).isEmpty()
     assert (Release(spark, gold).number, silver_table(spark, silver, EDGES).position()) == (2, 2)
+
+
+def test_a_correction_reads_components_once_and_sees_later_ones(spark, tmp_path):
+    silver, gold = f"{tmp_path}/silver", f"{tmp_path}/gold"
+    import_history(spark, flawed_silver(tmp_path / "given"), silver)
+    publish_gold(Tables(spark, silver), gold)
+
+    def add_package_to(name):
+        table = silver_table(spark, silver, name)
+        table.append(table.read().replace(PACKAGE["id"], rows.purl_id("other")), "other")
+
+    add_package_to(EDGES)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}), written_plans() as plans:
+        assert correction.correct_gold(spark, silver, gold).isEmpty()
+    scans = re.findall(r"FileScan parquet .*?/silver/(\w+)\.parquet/", "\n".join(plans))
+    assert scans.count("components") == 1
+
+    add_package_to("components")
+    assert not correction.correct_gold(spark, silver, gold).isEmpty()
+    tables = {name: records(read_table(spark, silver, name)) for name in SILVER}
+    assert_gold_of(Release(spark, gold), rows.write_tables(tmp_path / "later", **tables))
+
+
+def test_dimensions_are_the_same_from_distinct_rows_with_nulls_and_repeats(spark):
+    sighted = [("r", "app", "github", "url"), ("r", None, None, ""), ("p", "a", "npm", None)]
+    sighted += [("q", None, "npm", "url"), (None, "a", "npm", "url")]
+    declared = [("r", "p", None), ("r", None, "1"), (None, "q", "2"), (None, None, None)]
+    ddl = "id string, name string, ecosystem string, github_url string"
+    components = frame(spark, ddl, sighted * 2)
+    edges = frame(spark, "parent_id string, child_id string, version string", declared * 2)
+    reduced = dimensions.distinct_components(components), dimensions.edge_ends(edges)
+    for dimension in (dimensions.dim_repository, dimensions.dim_dependency):
+        assert bag(dimension(*reduced)) == bag(dimension(components, edges)) != {}

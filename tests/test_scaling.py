@@ -147,6 +147,17 @@ def test_rows_that_no_change_touches_stay_out_of_the_shuffle(spark):
     assert shuffled_rows(left) < 2000 and shuffled_rows(dated) < 2000
 
 
+def test_changes_are_applied_in_two_scans_and_leave_other_rows_as_they_are(spark):
+    key = F.nullif(F.col("id") % 10_000, F.lit(0)).alias("key")
+    stored = materialize(spark.range(20_000).select(key, F.lit(-0.0).alias("score")))
+    retracted = signed(spark.range(0, 10_000, 10).select(key, F.lit(0.0).alias("score")), -2)
+    with written_plans() as plans:
+        left = materialize(apply_changes(stored, retracted))
+    assert sum(len(re.findall(r"FileScan parquet \[key#\w+,score#\w+\]", p)) for p in plans) == 2
+    texts = left.select("key", F.col("score").cast("string"))
+    assert bag(texts) == {(n, "-0.0"): 2 for n in range(10_000) if n % 10}
+
+
 def test_sound_edges_stay_out_of_the_shuffle_of_a_repair(spark):
     edges = spark.range(20_001).select(
         F.lit(rows.purl_id("app")).alias("parent_id"),

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from copy import copy
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vulnlake.operators.changes import apply_changes, difference, net_changes, signed
+from vulnlake.operators.dimensions import distinct_components, edge_ends
 from vulnlake.operators.findings import fact_changes, malformed_edges, package_matches
 from vulnlake.plans.gold.build import DIMENSIONS, gold_inputs
 from vulnlake.session import materialize, run_together
@@ -55,7 +57,11 @@ def correct_gold(
         current.register(GOLD_KEYS, settings.database)
         return signed(current.read(FACT).limit(0))
 
+    reduced = _with_distinct_graph(tables)
+
     def earlier(name: str) -> DataFrame:
+        if name == "components" and before[name] == now[name]:
+            return reduced.components
         return silver_table(spark, silver, name).read(before[name]).drop("load_id")
 
     edges = silver_table(spark, silver, _EDGES).changes(before[_EDGES], now[_EDGES]).drop("load_id")
@@ -64,7 +70,9 @@ def correct_gold(
         def fact() -> None:
             sides = map(earlier, ("components", "advisories_vulnerabilities", "advisories"))
             old_matches, matches = run_together(
-                spark, partial(package_matches, *sides, aliases=old_aliases), lambda: tables.matches
+                spark,
+                partial(package_matches, *sides, aliases=old_aliases),
+                lambda: reduced.matches,
             )
             changed_matches = materialize(difference(matches, old_matches))
             changes = net_changes(fact_changes(earlier(_EDGES), edges, matches, changed_matches))
@@ -74,6 +82,17 @@ def correct_gold(
             stored = current.read(QUARANTINED_EDGES)
             draft.write(QUARANTINED_EDGES, apply_changes(stored, malformed_edges(edges)))
 
-        dimensions = (partial(draft.write, name, rows(tables)) for name, rows in DIMENSIONS.items())
-        run_together(spark, fact, quarantine, *dimensions)
+        writes = (partial(draft.write, name, rows(reduced)) for name, rows in DIMENSIONS.items())
+        run_together(spark, fact, quarantine, *writes)
     return draft.tables[FACT_CHANGES]
+
+
+def _with_distinct_graph(tables: Tables) -> Tables:
+    """The tables for dimensions and matches, which all share one pass over each graph table."""
+    reduced = copy(tables)
+    reduced.components, reduced.relations = run_together(
+        tables.spark,
+        lambda: materialize(distinct_components(tables.components)),
+        lambda: materialize(edge_ends(tables.relations)),
+    )
+    return reduced
