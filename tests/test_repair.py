@@ -12,6 +12,7 @@ from tests.support.comparison import assert_same_rows, bag, defined_rows, record
 from tests.support.sessions import frame, settings, written_plans
 from vulnlake.cli import main
 from vulnlake.operators import dimensions
+from vulnlake.operators.changes import net_changes, signed
 from vulnlake.plans.gold import correction
 from vulnlake.plans.gold.build import publish_gold
 from vulnlake.plans.silver.compaction import import_history
@@ -132,3 +133,24 @@ def test_dimensions_are_the_same_from_distinct_rows_with_nulls_and_repeats(spark
     reduced = dimensions.distinct_components(components), dimensions.edge_ends(edges)
     for dimension in (dimensions.dim_repository, dimensions.dim_dependency):
         assert bag(dimension(*reduced)) == bag(dimension(components, edges)) != {}
+
+
+def test_a_first_build_and_its_correction_share_their_pass_over_the_graph(spark, tmp_path):
+    silver, gold = f"{tmp_path}/silver", f"{tmp_path}/gold"
+    import_history(spark, flawed_silver(tmp_path / "given"), silver)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}), written_plans() as plans:
+        run_repair(spark, silver, gold)
+    scans = re.findall(r"FileScan parquet .*?/silver/(\w+)\.parquet/", "\n".join(plans))
+    assert scans.count("components") == 1
+    assert sum("Expand" in plan and f"{EDGES}.parquet/batch=history" in plan for plan in plans) == 1
+    tables = {name: records(read_table(spark, silver, name)) for name in SILVER}
+    assert_gold_of(Release(spark, gold), rows.write_tables(tmp_path / "repaired", **tables))
+
+
+def test_an_edge_end_stays_until_its_last_edge_is_retracted(spark):
+    ddl = "parent_id string, child_id string, version string"
+    kept = [("r", "p", None), (None, "q", "2"), (None, None, None)]
+    gone, new = [("r", "p", None), ("s", "p", ""), ("s", None, "1")], [("t", "q", None)]
+    changes = signed(frame(spark, ddl, gone), -1).union(signed(frame(spark, ddl, new)))
+    before, after = (dimensions.edge_ends(frame(spark, ddl, kept + rest)) for rest in (gone, new))
+    assert bag(net_changes(before, dimensions.edge_ends(changes))) == bag(net_changes(after))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from vulnlake.functions.identity import dependency_key
 from vulnlake.functions.severity import normalize_severity
 from vulnlake.functions.times import calendar_names, calendar_parts, date_key, weekend_flag
+from vulnlake.operators.changes import DELTA
 from vulnlake.operators.joins import skew_join
 
 # The span of the date dimension, which ends on 2028-02-08.
@@ -45,10 +46,12 @@ def edge_ends(relations: DataFrame) -> DataFrame:
     """Each ``parent_id``, and each ``child_id`` with each ``version``, found in one pass.
 
     A row holds one end and has nulls for the other. As a null ID joins nothing, the dimensions of
-    these rows are those of the edges.
+    these rows are those of the edges. Its ``delta`` counts the edges, which may be signed rows, so
+    that the ends of a table and those of its changes add up.
     """
     parent, child = ["parent_id"], ["child_id", "version"]
-    return relations.groupingSets([parent, child], *parent, *child).count().drop("count")
+    edges = F.sum(DELTA) if DELTA in relations.columns else F.count("*")
+    return relations.groupingSets([parent, child], *parent, *child).agg(edges.alias(DELTA))
 
 
 def component_purls(components: DataFrame) -> DataFrame:

@@ -55,6 +55,7 @@ def publish_gold(
     all_dimensions: bool = True,
     new_revisions: DataFrame | None = None,
     only_if_changed: bool = False,
+    reduced: Tables | None = None,
 ) -> dict[str, DataFrame]:
     """Rebuild the dimensions, then the fact from them, and publish all once all are written.
 
@@ -66,6 +67,7 @@ def publish_gold(
         all_dimensions: Whether to rebuild more than the two that the fact reads.
         new_revisions: Silver revisions whose findings are to be marked in :data:`IS_NEW`.
         only_if_changed: Keep the current release if it was built from the same inputs.
+        reduced: The same tables without the repeats that the dimensions ignore, if at hand.
 
     Returns:
         Scans of the stored tables, by name.
@@ -82,7 +84,7 @@ def publish_gold(
     with publishing(current, settings.database, inputs) as draft:
 
         def dimension(name: str) -> DataFrame:
-            return draft.write(name, DIMENSIONS[name](silver))
+            return draft.write(name, DIMENSIONS[name](reduced or silver))
 
         def fact() -> None:
             builds = [partial(dimension, name) for name in _READ_BY_FACT]

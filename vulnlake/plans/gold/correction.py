@@ -34,13 +34,18 @@ def built_positions(release: Release, silver: str) -> dict[str, int] | None:
 
 
 def correct_gold(
-    spark: SparkSession, silver: str, gold: str, settings: Settings = Settings()
+    spark: SparkSession,
+    silver: str,
+    gold: str,
+    settings: Settings = Settings(),
+    known: Tables | None = None,
 ) -> DataFrame:
     """Carry all that has changed in silver, or in the aliases, into one new release of gold.
 
     The stored fact gets the findings that those changes add and loses those that they retract, and
     the dimensions are rebuilt. A release says how far into silver it reaches, so each change is
-    applied once however often this stops.
+    applied once however often this stops. ``known`` is an earlier :func:`with_distinct_graph` of
+    this silver, if the caller has one; it saves a pass over each graph table.
 
     Returns:
         Each distinct fact row whose number of copies has changed, with that ``delta``.
@@ -57,7 +62,7 @@ def correct_gold(
         current.register(GOLD_KEYS, settings.database)
         return signed(current.read(FACT).limit(0))
 
-    reduced = _with_distinct_graph(tables)
+    reduced = with_distinct_graph(tables, known)
 
     def earlier(name: str) -> DataFrame:
         if name == "components" and before[name] == now[name]:
@@ -87,12 +92,28 @@ def correct_gold(
     return draft.tables[FACT_CHANGES]
 
 
-def _with_distinct_graph(tables: Tables) -> Tables:
-    """The tables for dimensions and matches, which all share one pass over each graph table."""
+def with_distinct_graph(tables: Tables, known: Tables | None = None) -> Tables:
+    """The tables for dimensions and matches, which all share one pass over each graph table.
+
+    ``known`` is an earlier result for the same warehouse. Its components are taken over unless they
+    have changed since, and its edge ends are brought up to date from the changed edges alone.
+    """
+    ((silver, now),) = tables.versions().items()
+    before = known.versions()[silver] if known else None
+
+    def components() -> DataFrame:
+        if known and before["components"] == now["components"]:
+            return known.components
+        return materialize(distinct_components(tables.components))
+
+    def ends() -> DataFrame:
+        if not known:
+            return materialize(edge_ends(tables.relations))
+        if before[_EDGES] == now[_EDGES]:
+            return known.relations
+        changes = silver_table(tables.spark, silver, _EDGES).changes(before[_EDGES], now[_EDGES])
+        return materialize(net_changes(known.relations, edge_ends(changes)))
+
     reduced = copy(tables)
-    reduced.components, reduced.relations = run_together(
-        tables.spark,
-        lambda: materialize(distinct_components(tables.components)),
-        lambda: materialize(edge_ends(tables.relations)),
-    )
+    reduced.components, reduced.relations = run_together(tables.spark, components, ends)
     return reduced

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vulnlake.operators.changes import DELTA, added_rows, inverted
 from vulnlake.operators.repairs import edge_repairs, revision_repairs
 from vulnlake.plans.gold.build import publish_gold
-from vulnlake.plans.gold.correction import built_positions, correct_gold
+from vulnlake.plans.gold.correction import built_positions, correct_gold, with_distinct_graph
 from vulnlake.plans.silver.compaction import import_history
 from vulnlake.schemas import ADVISORY_TABLES, BIGINT, SILVER, STRING, record
 from vulnlake.session import materialize, release, run_each, run_together, work_folder
@@ -38,10 +38,13 @@ def run_repair(
     current = Release(spark, gold)
     if len((current.built_from(FACT) or {}).get("silver", ())) > 1:
         raise ValueError(f"{gold} was built from several folders; import them into {silver} first")
+    reduced = None
     if built_positions(current, silver) is None:
-        publish_gold(Tables(spark, silver, settings=settings), gold)
+        tables = Tables(spark, silver, settings=settings)
+        reduced = with_distinct_graph(tables)
+        publish_gold(tables, gold, reduced=reduced)
     repair_silver(spark, silver)
-    return correct_gold(spark, silver, gold, settings)
+    return correct_gold(spark, silver, gold, settings, reduced)
 
 
 def repair_silver(spark: SparkSession, silver: str) -> None:
