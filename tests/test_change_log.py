@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from tests.support import rows
 from tests.support.comparison import assert_same_rows, defined_rows
+from vulnlake.operators import findings
 from vulnlake.plans.exposure import changes
 from vulnlake.session import materialize
 
@@ -37,3 +38,32 @@ def test_packages_without_advisories_get_no_periods_but_their_scans_count(
     assert [row.change for row in log.orderBy("changed_on").collect()] == ["opened", "closed"] * 2
     assert_same_rows(log, defined_rows(data_dir, "finding_change_log"))
     assert max(step.count() for step in steps) < 20
+
+
+def test_components_that_no_advisory_names_are_dropped_before_they_are_shuffled(
+    spark, tmp_path, monkeypatch
+):
+    others = [rows.component("npm", f"other-{number}", rows.at()) for number in range(500)]
+    empty, nameless = rows.component("npm", "", rows.at()), PACKAGE | {"id": "x", "name": None}
+    packages = [PACKAGE, PACKAGE, empty, nameless, *others]
+    data_dir = rows.write_tables(
+        tmp_path,
+        components=packages,
+        dependency_relations=[rows.edge(APP, each["id"], rows.at(1)) for each in packages],
+        advisories=[{"_row_id": "r", "ghsa_id": "GHSA-1", "summary": "", "updated_at": rows.at()}],
+        advisories_vulnerabilities=[
+            {"_parent_id": "r", "package__ecosystem": "npm", "package__name": name}
+            for name in ("a", "a", "", None)
+        ],
+    )
+    shuffled, distinct_packages = [], findings.distinct_packages
+
+    def counted(components):
+        shuffled.append(components.count())
+        return distinct_packages(components)
+
+    monkeypatch.setattr(findings, "distinct_packages", counted)
+    log = changes.finding_change_log(spark, data_dir)
+    assert_same_rows(log, defined_rows(data_dir, "finding_change_log"))
+    assert {row.dependency_id for row in log.collect()} == {PACKAGE["id"], empty["id"]}
+    assert max(shuffled) < 20

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from copy import copy
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -137,11 +138,19 @@ def _named_periods(tables: Tables) -> DataFrame:
     in_force = dated.where(F.col("withdrawn_at").isNull()).join(
         standing.select("_row_id", following.alias("next_on")), "_row_id"
     )
-    matches = tables.matches_with(in_force, ["day", "next_on"])
+    matches = _with_named_components(tables).matches_with(in_force, ["day", "next_on"])
     spans = matches.select("advisory_id", "dependency_id", "day", "next_on").distinct()
     return _unbroken_periods(spans, "advisory_id")
 
 
+def _with_named_components(tables: Tables) -> Tables:
+    """The tables without most components that no advisory names, which then are not shuffled."""
+    names = tables.vulnerabilities.select("package__name")
+    narrowed = copy(tables)
+    narrowed.components = tables.components.where(might_be_among(F.col("name"), names))
+    return narrowed
+
+
 def _unbroken_periods(spans: DataFrame, holder: str) -> DataFrame:
     """Join a holder's spans of a package, each from ``day`` until ``next_on``, where they touch."""
     # A holder and a package have at most one row per calendar day here.
